@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import nan_to_null, percent_of, sum_or_zero
-from tallymill.operators.conform import without_nan
+from tallymill.operators.conform import union_all, without_nan
 from tallymill.operators.numbering import with_running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -30,6 +30,14 @@ def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def count_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The ``row_count`` of each table, with the table's name in the column ``label``."""
+    return union_all(
+        rows.select(F.lit(name).alias(label), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
 def repeated_rows(columns: Sequence[str]) -> Column:
     """Aggregate: how many rows repeat an earlier one in ``columns``, where null equals null."""
     return F.count("*") - F.count_distinct(F.struct(*columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import nan_to_null
 from tallymill.operators.ranking import top_k_per_key
-from tallymill.plans.prices.bars import BAR_KEY, PRICES, price_range_pct, read_bars
+from tallymill.plans.prices.bars import BAR_KEY, PRICES, SERIES, price_range_pct, read_bars
 
 # What counts as unusual: a change rate (a fraction), a multiple of the series' mean volume, and a
 # range in percent of the close.
