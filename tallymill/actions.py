@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,14 +34,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run ``write`` on ``rows`` and return their number, without a second pass."""
+def measure_while(
+    rows: DataFrame, write: Callable[[DataFrame], None], **aggregates: Column
+) -> dict[str, Any]:
+    """Run ``write`` on ``rows`` and return the named aggregates of them, without a second pass."""
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return observation.get
 
 
-def count_labels(rows: DataFrame, column: str, labels: Sequence[str]) -> dict[str, int]:
-    """Count the rows that carry each of ``labels`` in ``column``."""
-    counts = [F.count_if(F.col(column) == label).alias(label) for label in labels]
-    return rows.agg(*counts).first().asDict()
+def count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``rows`` and return their number."""
+    return measure_while(rows, write, row_count=F.count("*"))["row_count"]

@@ -35,12 +35,6 @@ def date_parts(day: Column | str) -> dict[str, Column]:
     }
 
 
-def hour_start(moment: Column | str) -> Column:
-    """The first moment of the clock hour. ``date_trunc`` would pass through the session's zone."""
-    day = (F.year(moment), F.month(moment), F.dayofmonth(moment))
-    return F.make_timestamp_ntz(*day, F.hour(moment), F.lit(0), F.lit(0))
-
-
 def date_folder(moment: Column) -> Column:
     """The folder of a date or timestamp, such as ``2025/12/08``."""
     return F.date_format(moment.cast("date"), "yyyy/MM/dd")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 INTEGER = r"\A-?[0-9]+\z"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# Programs write small fractions with an exponent, as in 5e-05.
+FLOAT = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_PATTERN_OF_TYPE = {"int": INTEGER, "bigint": INTEGER, "double": NUMBER, "date": ISO_DATE}
+_PATTERN_OF_TYPE = {"int": INTEGER, "bigint": INTEGER, "double": FLOAT, "date": ISO_DATE}
 
 
 def parse_strict(text: Column, data_type: str) -> Column:

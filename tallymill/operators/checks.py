@@ -33,12 +33,6 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     return counts.join(parent.select(F.col(parent_key).alias(column)), column, "anti")
 
 
-def flag_parent(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the flag ``name``: whether ``parent``, in which ``key`` is unique, has the row's key."""
-    known = parent.select(key, F.lit(True).alias(name))
-    return child.join(known, key, "left").fillna({name: False})
-
-
 @dataclass(frozen=True)
 class Unique:
     """Fails once for each non-null value that occurs more than once."""

@@ -1,6 +1,6 @@
 """Set-based equivalents of a database's upserts and conditional inserts.
 
-``stored`` and ``changes`` each hold a key at most once. Reduce a raw batch with :func:`split_by_key`
+``stored`` and ``changes`` each hold a key at most once. Reduce a raw batch with ``split_by_key``
 and ``latest_per_key`` first, which also leaves the joins without skew.
 """
 
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import is_small
+
 
 def split_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that have a whole key, and the others with a ``reject_reason``."""
@@ -21,7 +23,11 @@ def split_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
 
 def unseen(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``changes`` whose key is not stored."""
-    return changes.join(stored, list(keys), "anti")
+    known = stored.select(*keys)
+    if not is_small(known) and is_small(changes.select(*keys)):
+        # An anti join cannot broadcast its left side and would shuffle every stored key.
+        known = known.join(changes, list(keys), "semi")
+    return changes.join(known, list(keys), "anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

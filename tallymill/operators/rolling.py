@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import nan_to_null
+
 
 @dataclass(frozen=True)
 class DailySeries:
     """Series identified by ``key`` that have at most one row per ``day``.
 
-    The calendar bounds such a series at 366 rows a year, however large the table grows, so one
-    shuffle by key serves all its windows. Reduce raw events to one row per key and day first.
-    Frames count rows, not calendar days.
+    The calendar bounds such a series at 366 rows a year, however large the table grows, so no key
+    can be hot and one shuffle serves all windows. Reduce raw events to one row per key and day
+    first. Frames count rows, not calendar days.
     """
 
     key: str
@@ -32,17 +35,27 @@ class DailySeries:
         """A window over a row and up to ``size - 1`` rows before it."""
         return self.in_order().rowsBetween(1 - size, 0)
 
-    def moving_average(self, value: Column | str, size: int, *, partial: bool = False) -> Column:
-        """The mean over a frame that holds ``size`` values or, if ``partial``, any at all."""
-        frame = self.frame(size)
-        mean = F.avg(value).over(frame)
-        return mean if partial else F.when(F.count(value).over(frame) == size, mean)
+    def moving_average(self, column: str, size: int) -> Column:
+        """The mean over a frame; null unless it holds ``size`` values."""
+        return self._over_full_frame(F.sum, column, size) / size
+
+    def partial_average(self, column: str, size: int) -> Column:
+        """The mean of whatever values a frame holds."""
+        return F.avg(column).over(self.frame(size))
 
-    def moving_deviation(self, value: Column | str, size: int) -> Column:
-        """The sample standard deviation over a frame that holds ``size`` values."""
-        frame = self.frame(size)
-        return F.when(F.count(value).over(frame) == size, F.stddev_samp(value).over(frame))
+    def moving_deviation(self, column: str, size: int) -> Column:
+        """The sample standard deviation over a frame; null unless it holds ``size`` values."""
+        return self._over_full_frame(F.stddev_samp, column, size)
 
-    def percent_change(self, value: Column | str) -> Column:
+    def percent_change(self, column: str) -> Column:
         """The change from the previous row in percent; null without a non-zero previous value."""
-        return (F.try_divide(value, F.lag(value).over(self.in_order())) - 1) * 100
+        return (F.try_divide(column, F.lag(column).over(self.in_order())) - 1) * 100
+
+    def _over_full_frame(
+        self, aggregate: Callable[[Column], Column], column: str, size: int
+    ) -> Column:
+        # Spark walks the frame once per row and aggregate. A gap that is NaN spoils the result by
+        # itself, which saves a second walk to count the values.
+        value = F.expr(f"coalesce(double(`{column}`), double('NaN'))")
+        is_full = F.row_number().over(self.in_order()) >= size
+        return F.when(is_full, nan_to_null(aggregate(value).over(self.frame(size))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import top_k, top_k_per_key
 from tallymill.operators.statistics import count_by
@@ -12,11 +13,13 @@ from tallymill.sources.inputs import USER_LOGS, read_table
 from tallymill.sources.workspace import Workspace
 
 
+@job
 def user_point_lookup(spark: SparkSession, data_dir: str, *, user_id: int = 5000) -> DataFrame:
     """Fetch all activity of one user."""
     return read_table(spark, data_dir, USER_LOGS).where(F.col("user_id") == user_id)
 
 
+@job
 def user_range_counts(
     spark: SparkSession, data_dir: str, *, first_user: int = 1000, last_user: int = 2000
 ) -> DataFrame:
@@ -26,6 +29,7 @@ def user_range_counts(
     return count_by(in_range, ["user_id"], "event_count")
 
 
+@job
 def recent_user_events(
     spark: SparkSession, data_dir: str, *, user_id: int = 1234, count: int = 10
 ) -> DataFrame:
@@ -33,6 +37,7 @@ def recent_user_events(
     return top_k(user_point_lookup(spark, data_dir, user_id=user_id), _newest_first(), count)
 
 
+@job
 def recent_events_all_users(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Fetch every user's latest events, each with that user's total number of events.
 
@@ -45,11 +50,13 @@ def recent_events_all_users(spark: SparkSession, data_dir: str, *, count: int =
     return latest.join(totals, "user_id").select(*latest.columns, "event_count")
 
 
+@job
 def sorted_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole log from the newest event to the oldest."""
     return with_row_number(read_table(spark, data_dir, USER_LOGS), _newest_first(), "place")
 
 
+@job
 def user_log_lookup_layout(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

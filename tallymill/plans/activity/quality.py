@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.checks import unaccepted_values
 from tallymill.sources.inputs import USER_LOGS, read_table
 
@@ -14,6 +15,7 @@ from tallymill.sources.inputs import USER_LOGS, read_table
 ACTIONS = ("login", "logout", "view", "click", "purchase", "search", "download", "upload")
 
 
+@job
 def check_accepted_actions(
     spark: SparkSession, data_dir: str, *, accepted: Sequence[str] = ACTIONS
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def check_accepted_actions(
     return unaccepted_values(read_table(spark, data_dir, USER_LOGS), "action_name", accepted)
 
 
+@job
 def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that were logged under several ids, with the first id and the surplus rows."""
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv_text import split_fields, split_records
 from tallymill.functions.parsing import INTEGER, NUMBER, parse_strict
 from tallymill.functions.paths import manifest_key
+from tallymill.jobs import job
 from tallymill.sources.inputs import LANDED_FILES, read_table
 from tallymill.sources.landed import record_chunks
 
@@ -36,11 +37,13 @@ def build_manifests(notices: DataFrame) -> DataFrame:
     )
 
 
+@job
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows and columns of every file that has landed, without storing manifests."""
     return build_manifests(read_table(spark, data_dir, LANDED_FILES)).drop("manifest_key")
 
 
+@job
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every landed file, and count its missing values."""
     records = (

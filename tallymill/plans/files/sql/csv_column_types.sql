@@ -13,8 +13,8 @@ SELECT
     column_name,
     CASE
         WHEN count(cell) = 0 THEN 'empty'
-        WHEN bool_and(cell ~ '-?[0-9]+') THEN 'integer'
-        WHEN bool_and(cell ~ '-?[0-9]+(\.[0-9]+)?') THEN 'number'
+        WHEN bool_and(cell ~ '^-?[0-9]+$') THEN 'integer'
+        WHEN bool_and(cell ~ '^-?[0-9]+(\.[0-9]+)?$') THEN 'number'
         WHEN count(*) FILTER (length(cell) = 10 AND try_cast(cell AS DATE)::VARCHAR = cell) = count(cell)
             THEN 'date'
         ELSE 'text'

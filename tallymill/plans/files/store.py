@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv_text import has_bom, strip_bom
 from tallymill.functions.numbers import kilobytes
 from tallymill.functions.paths import file_name, landing_key
+from tallymill.jobs import job
 from tallymill.sources.inputs import LANDED_FILES, read_table
 from tallymill.sources.landed import ARRIVAL_ORDER, current_files
 from tallymill.sources.objects import write_objects
 from tallymill.sources.workspace import Workspace
 
 
+@job
 def file_inventory(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, prefix: str = "bars/"
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def file_inventory(
     )
 
 
+@job
 def dated_folder_landing(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def dated_folder_landing(
     return workspace.save(filed, "reports", "filed_arrivals")
 
 
+@job
 def csv_strip_bom(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store a copy of each current file without its byte-order mark, and show its first line.
 

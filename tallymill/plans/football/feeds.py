@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import is_absent, json_quoted_integer, json_text, json_typed
+from tallymill.jobs import job
 from tallymill.operators.ranking import latest_per_key, top_k_per_key
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.inputs import API_RESPONSES, read_table
@@ -43,6 +44,7 @@ FIXTURES = Feed(
 STANDINGS = Feed("standings", "table", ("intRank", "strTeam", *STANDING_FIGURES.values()))
 
 
+@job
 def football_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the code table of leagues, each as its latest listing has it."""
     listings = read_entries(read_table(spark, data_dir, API_RESPONSES), LEAGUES).select(
@@ -76,6 +78,7 @@ def flatten_fixtures(responses: DataFrame) -> DataFrame:
     )
 
 
+@job
 def football_fixtures_export(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +95,7 @@ def football_fixtures_export(
     return fixtures
 
 
+@job
 def football_standings_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -102,6 +106,7 @@ def football_standings_export(
     return standings
 
 
+@job
 def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each league's current table, with the places and points gained since the one before."""
     responses = read_table(spark, data_dir, API_RESPONSES).where(F.isnotnull("league_id"))

@@ -2,7 +2,7 @@ WITH lines AS (
     SELECT
         *,
         [
-            CASE WHEN text ~ '-?[0-9]+' THEN try_cast(text AS INT) END
+            CASE WHEN text ~ '^-?[0-9]+$' THEN try_cast(text AS INT) END
             FOR text IN json_extract_string(entry, [
                 'intRank', 'intPoints', 'intPlayed', 'intWin', 'intDraw', 'intLoss',
                 'intGoalsFor', 'intGoalsAgainst', 'intGoalDifference'

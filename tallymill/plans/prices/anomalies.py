@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import nan_to_null
+from tallymill.jobs import job
 from tallymill.operators.ranking import top_k_per_key
 from tallymill.plans.prices.bars import BAR_KEY, PRICES, SERIES, price_range_pct, read_bars
 
@@ -78,6 +79,7 @@ def with_mean_volume(bars: DataFrame) -> DataFrame:
     return bars.join(bars.groupBy("symbol").agg(F.avg("volume").alias("mean_volume")), "symbol")
 
 
+@job
 def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each bar once for every validity rule that it breaks."""
     broken = F.array(*(F.when(breaks, name) for name, breaks in validity_rules().items()))
@@ -85,6 +87,7 @@ def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.where(F.isnotnull("rule_name"))
 
 
+@job
 def sharp_moves(spark: SparkSession, data_dir: str, *, threshold: float = SHARP_MOVE) -> DataFrame:
     """Find the days on which the reported change rate, a fraction, reaches the threshold."""
     direction = move_direction("change_rate", threshold)
@@ -92,12 +95,14 @@ def sharp_moves(spark: SparkSession, data_dir: str, *, threshold: float = SHARP_
     return moves.select(*BAR_KEY, "close_price", "change_rate", direction.alias("direction"))
 
 
+@job
 def volume_spikes(spark: SparkSession, data_dir: str, *, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Find the days whose volume is a multiple of the series' mean, spikes included in that mean."""
     bars = with_mean_volume(read_bars(spark, data_dir))
     return bars.where(is_volume_spike(factor)).select(*BAR_KEY, "volume", "mean_volume")
 
 
+@job
 def wide_range_bars(
     spark: SparkSession, data_dir: str, *, threshold_pct: float = WIDE_RANGE_PCT
 ) -> DataFrame:
@@ -108,6 +113,7 @@ def wide_range_bars(
     )
 
 
+@job
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each series' most extreme days for every kind of anomaly; ties go to the earlier day."""
     kinds = anomalies()
@@ -132,6 +138,7 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def market_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken and unusual bars per trading day, to tell market events from feed faults."""
     is_invalid = F.greatest(*validity_rules().values())
@@ -146,6 +153,7 @@ def market_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def settled_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spikes that larger ones hide, by taking spikes out of the mean until none is left.
 

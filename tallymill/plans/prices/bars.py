@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import nan_to_null, percent_of
+from tallymill.functions.numbers import percent_of
 from tallymill.operators.conform import without_nan
 from tallymill.operators.rolling import DailySeries
 from tallymill.sources.inputs import DAILY_BARS, read_table
@@ -53,7 +53,7 @@ def rolling_indicators() -> dict[str, Column]:
     return {
         "ma_5": SERIES.moving_average("close_price", SHORT_FRAME),
         "ma_20": SERIES.moving_average("close_price", LONG_FRAME),
-        "volatility_20": SERIES.moving_deviation(nan_to_null("change_rate"), LONG_FRAME),
+        "volatility_20": SERIES.moving_deviation("change_rate", LONG_FRAME),
         "volume_ma_5": SERIES.moving_average("volume", SHORT_FRAME),
     }
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import percent_of, sum_or_zero
+from tallymill.jobs import job
 from tallymill.operators.ranking import top_k_per_key
 from tallymill.plans.prices.bars import (
     BAR_KEY,
@@ -26,6 +27,7 @@ from tallymill.sources.workspace import Workspace
 DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY = date(2024, 11, 28), date(2025, 11, 27)
 
 
+@job
 def price_history_slice(
     spark: SparkSession,
     data_dir: str,
@@ -39,6 +41,7 @@ def price_history_slice(
     return bars if symbols is None else bars.where(F.col("symbol").isin(*symbols))
 
 
+@job
 def price_history_extract(
     spark: SparkSession,
     data_dir: str,
@@ -63,12 +66,14 @@ def price_history_extract(
     return extract
 
 
+@job
 def last_bars(spark: SparkSession, data_dir: str, *, count: int = RECENT_BARS) -> DataFrame:
     """Fetch the last bars of every series, numbered in date order."""
     latest = top_k_per_key(read_bars(spark, data_dir), ["symbol"], [F.desc("trade_date")], count)
     return latest.drop("place").withColumn("bar_no", F.row_number().over(SERIES.in_order()))
 
 
+@job
 def price_change_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -78,6 +83,7 @@ def price_change_export(
     return bars.select(*BAR_KEY, "close_price", "change_pct")
 
 
+@job
 def price_indicators(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +93,7 @@ def price_indicators(
     return bars
 
 
+@job
 def price_derived_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive averages and the daily range from raw bars, with values from a series' first bar on.
 
@@ -96,9 +103,9 @@ def price_derived_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, data_dir).select(
         *BAR_KEY,
         "close_price",
-        SERIES.moving_average("close_price", SHORT_FRAME, partial=True).alias("ma_5"),
-        SERIES.moving_average("close_price", LONG_FRAME, partial=True).alias("ma_20"),
-        SERIES.moving_average("volume", SHORT_FRAME, partial=True).alias("volume_ma_5"),
+        SERIES.partial_average("close_price", SHORT_FRAME).alias("ma_5"),
+        SERIES.partial_average("close_price", LONG_FRAME).alias("ma_20"),
+        SERIES.partial_average("volume", SHORT_FRAME).alias("volume_ma_5"),
         price_range().alias("price_range"),
         percent_of(price_range(), "open_price").alias("price_range_pct_open"),
     )

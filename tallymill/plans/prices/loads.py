@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, run_together
+from tallymill.jobs import job
 from tallymill.operators.checks import duplicate_keys
 from tallymill.operators.merge import split_by_key, upsert, upsert_columns
 from tallymill.operators.ranking import latest_per_key
@@ -39,11 +40,13 @@ BAR_INDICATORS = replace(
 )
 
 
+@job
 def check_unique_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the symbols and days that occur more than once among the downloaded bars."""
     return duplicate_keys(read_table(spark, data_dir, BAR_UPDATES), BAR_KEY)
 
 
+@job
 def price_bar_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def price_bar_upsert(
     return table.read()
 
 
+@job
 def bar_column_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +76,7 @@ def bar_column_upsert(
     return table.read()
 
 
+@job
 def price_etl_run(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, prefix: str = "bars/"
 ) -> DataFrame:
@@ -121,13 +126,15 @@ def transform_bars(workspace: Workspace, incoming: DataFrame) -> None:
     )
 
 
+@job
 def indicator_refresh(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored rolling indicators up to date with new and corrected bars."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(BAR_INDICATORS)
-    table.create_if_absent(read_bars(spark, data_dir).withColumns(rolling_indicators()))
+    before = read_bars(spark, data_dir).withColumns(rolling_indicators())
+    table = workspace.table(BAR_INDICATORS, starts_as=before)
+    table.create_if_absent()
     table.upsert(affected_indicators(table.read(), _latest_updates(workspace, data_dir, BAR_KEY)))
     return table.read().select(*BAR_KEY, "close_price", *_INDICATORS)
 
@@ -149,10 +156,9 @@ def affected_indicators(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _bar_table(workspace: Workspace, data_dir: str, key: Sequence[str] = BAR_KEY) -> StoredTable:
-    """The stored bars, which start as a copy of the input's."""
-    table = workspace.table(replace(DAILY_BARS, key=tuple(key)))
-    table.create_if_absent(read_bars(workspace.spark, data_dir))
-    return table
+    """The stored bars. If the table is absent, the first merge creates it from the input's."""
+    spec = replace(DAILY_BARS, key=tuple(key))
+    return workspace.table(spec, starts_as=read_bars(workspace.spark, data_dir))
 
 
 def _latest_updates(workspace: Workspace, data_dir: str, key: Sequence[str]) -> DataFrame:

@@ -24,9 +24,9 @@ SELECT
     record_no,
     coalesce(
         symbol IS NOT NULL AND length(day) = 10 AND trade_date::VARCHAR = day
-        AND len([a FOR a IN amounts IF a !~ '-?[0-9]+' OR (a <> '' AND try_cast(a AS BIGINT) IS NULL)]) = 0,
+        AND len([a FOR a IN amounts IF a !~ '^-?[0-9]+$' OR (a <> '' AND try_cast(a AS BIGINT) IS NULL)]) = 0,
         false
     ) AS has_prices,
-    list_contains(header, 'Change') AND coalesce(rate ~ '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?', true)
+    list_contains(header, 'Change') AND coalesce(rate ~ '^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,2})?$', true)
         AS has_rate
 FROM texts

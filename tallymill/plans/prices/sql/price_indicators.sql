@@ -8,7 +8,7 @@ SELECT
     high_price - low_price AS price_range,
     price_range / nullif(close_price, 0) * 100 AS price_range_pct,
     (close_price - low_price) / nullif(price_range, 0) * 100 AS close_position
-FROM (SELECT * REPLACE (nullif(change_rate, 'NaN') AS change_rate) FROM daily_bars)
+FROM (SELECT * REPLACE (if(isnan(change_rate), NULL, change_rate) AS change_rate) FROM daily_bars)
 WINDOW
     last_5 AS (PARTITION BY symbol ORDER BY trade_date ROWS 4 PRECEDING),
     last_20 AS (PARTITION BY symbol ORDER BY trade_date ROWS 19 PRECEDING)

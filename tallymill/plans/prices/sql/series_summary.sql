@@ -11,5 +11,5 @@ SELECT
         - count(volume) - count(rate) AS missing_values,
     count(*) - count(DISTINCT (open_price, high_price, low_price, close_price, volume, rate))
         AS repeated_bars
-FROM (SELECT *, nullif(change_rate, 'NaN') AS rate FROM daily_bars)
+FROM (SELECT *, if(isnan(change_rate), NULL, change_rate) AS rate FROM daily_bars)
 GROUP BY symbol

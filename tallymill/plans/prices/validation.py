@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import band, with_thousands
+from tallymill.jobs import job
 from tallymill.operators.conform import without_nan
 from tallymill.operators.statistics import (
     describe,
@@ -80,11 +81,13 @@ def build_reports(bars: DataFrame) -> DataFrame:
     )
 
 
+@job
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each price series: period, extremes, mean volume, gaps and repeated bars."""
     return summarize_series(read_bars(spark, data_dir))
 
 
+@job
 def price_validation_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -94,16 +97,19 @@ def price_validation_report(
     return stored.drop(*_DETAIL_SECTIONS)
 
 
+@job
 def indicator_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every raw and indicator column, over all series."""
     return null_counts(with_indicators(read_bars(spark, data_dir)))
 
 
+@job
 def describe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics, with quartiles, of the numeric columns of all bars."""
     return describe(read_bars(spark, data_dir), BAR_VALUES)
 
 
+@job
 def approx_bar_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the numeric columns of all bars in a single scan, with approximate quartiles."""
     return describe_approximately(read_bars(spark, data_dir), BAR_VALUES)

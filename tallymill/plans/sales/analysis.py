@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_name
 from tallymill.functions.numbers import exact_mean, sum_or_zero
+from tallymill.jobs import job
 from tallymill.operators.rolling import DailySeries
 from tallymill.operators.statistics import describe
 from tallymill.plans.sales.lines import AMOUNTS, daily_totals, line_total, read_lines
@@ -14,12 +15,14 @@ from tallymill.plans.sales.lines import AMOUNTS, daily_totals, line_total, read_
 CATEGORY_SERIES = DailySeries("category", "sale_date")
 
 
+@job
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the total and the mean line value of each category."""
     lines = read_lines(spark, data_dir).where(F.isnotnull("category"))
     return lines.groupBy("category").agg(*_total_and_mean())
 
 
+@job
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the total and the mean line value of each day of the week, where Monday is 0."""
     return (
@@ -31,22 +34,26 @@ def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def date_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the total of each day and category, as a long table."""
     return daily_totals(read_lines(spark, data_dir))
 
 
+@job
 def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that have sales, in ascending order."""
     days = read_lines(spark, data_dir).select("sale_date").where(F.isnotnull("sale_date"))
     return days.distinct().orderBy("sale_date")
 
 
+@job
 def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics, with quartiles, of quantity and price."""
     return describe(read_lines(spark, data_dir), AMOUNTS)
 
 
+@job
 def sales_trend_spikes(
     spark: SparkSession, data_dir: str, *, spike_factor: float = 2.0
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.actions import cached, run_together
 from tallymill.functions.dates import wall_clock
 from tallymill.functions.numbers import sum_or_zero
+from tallymill.jobs import job
 from tallymill.operators.conform import require_columns
 from tallymill.plans.sales.lines import (
     LINE_COLUMNS,
@@ -61,6 +62,7 @@ def summarize_days(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sales_for_date(
     spark: SparkSession, data_dir: str, *, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
@@ -68,6 +70,7 @@ def sales_for_date(
     return read_lines(spark, data_dir).where(F.col("sale_date") == day).select(*LINE_COLUMNS)
 
 
+@job
 def daily_category_report(
     spark: SparkSession, data_dir: str, *, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
@@ -75,6 +78,7 @@ def daily_category_report(
     return summarize_days(sales_for_date(spark, data_dir, day=day))
 
 
+@job
 def daily_sales_report(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +121,7 @@ def days_changed_since(lines: DataFrame, moment: datetime) -> DataFrame:
     return lines.join(F.broadcast(late.select("sale_date").distinct()), "sale_date", "semi")
 
 
+@job
 def daily_sales_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import band
+from tallymill.jobs import job
 from tallymill.plans.sales.lines import line_total, read_lines, reportable
 
 # Percent off the unit price, by the smallest quantity that earns it.
@@ -20,6 +21,7 @@ def percent_off(tiers: Mapping[int, int]) -> Column:
     return band(F.col("quantity"), tiers, below=0)
 
 
+@job
 def tiered_discount(
     spark: SparkSession, data_dir: str, *, tiers: Mapping[int, int] = DISCOUNT_TIERS
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def tiered_discount(
     )
 
 
+@job
 def monthly_discount_impact(
     spark: SparkSession, data_dir: str, *, tiers: Mapping[int, int] = DISCOUNT_TIERS
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
+from tallymill.jobs import job
 from tallymill.operators.conform import require_columns
 from tallymill.operators.statistics import aggregate_to_rows, repeated_rows
 from tallymill.sources.inputs import SHOP_SALES, read_table
@@ -48,6 +49,7 @@ def warn_about_negatives(lines: DataFrame) -> None:
             logger.warning("%d sales lines have a negative %s", count, name)
 
 
+@job
 def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values, negative amounts and lines that were loaded more than once."""
     lines = read_lines(spark, data_dir)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.plans.sales.lines import daily_totals, read_lines
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.scratch import Snapshot
@@ -15,6 +16,7 @@ from tallymill.sources.workspace import Workspace
 MAIN_CATEGORIES = ("audio", "beauty", "kitchen", "outdoor", "pets", "toys")
 
 
+@job
 def sales_pivot(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = MAIN_CATEGORIES
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def sales_pivot(
     return daily_totals(read_lines(spark, data_dir)).groupBy("sale_date").agg(*cells, unlisted)
 
 
+@job
 def sales_pivot_filled(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = MAIN_CATEGORIES
 ) -> DataFrame:
@@ -35,6 +38,7 @@ def sales_pivot_filled(
     return sales_pivot(spark, data_dir, categories=categories).fillna(0)
 
 
+@job
 def sales_pivot_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -23,5 +23,5 @@ SELECT
     try_cast(price AS INT) AS price
 FROM texts
 WHERE (day IS NULL OR (length(day) = 10 AND try_cast(day AS DATE)::VARCHAR = day))
-    AND (quantity IS NULL OR (quantity ~ '-?[0-9]+' AND try_cast(quantity AS INT) IS NOT NULL))
-    AND (price IS NULL OR (price ~ '-?[0-9]+' AND try_cast(price AS INT) IS NOT NULL))
+    AND (quantity IS NULL OR (quantity ~ '^-?[0-9]+$' AND try_cast(quantity AS INT) IS NOT NULL))
+    AND (price IS NULL OR (price ~ '^-?[0-9]+$' AND try_cast(price AS INT) IS NOT NULL))

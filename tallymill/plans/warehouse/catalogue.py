@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.json_values import has_value, is_absent, json_text, json_typed
+from tallymill.jobs import job
 from tallymill.operators.ranking import latest_per_key
 from tallymill.sources.inputs import API_RESPONSES, MOVIES, read_table
 from tallymill.sources.responses import (
@@ -86,6 +87,7 @@ def latest_details(responses: DataFrame) -> DataFrame:
     return latest.where("is_usable").select("movie_id", "response_id", "genre_ids")
 
 
+@job
 def movie_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the paged movie listings to typed records, with the reason why any would not load."""
     return movie_records(read_table(spark, data_dir, API_RESPONSES))

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.actions import cached, count_labels, run_together
+from tallymill.actions import cached, run_together
 from tallymill.functions.dates import wall_clock
-from tallymill.operators.checks import flag_parent
+from tallymill.jobs import job
 from tallymill.operators.conform import union_all
-from tallymill.operators.merge import flag_inserts
+from tallymill.operators.joins import flag_parents
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import earliest_per_key
 from tallymill.plans.warehouse.catalogue import genre_records, latest_details, movie_records
@@ -24,12 +24,24 @@ from tallymill.sources.inputs import (
     VIEWERS,
     read_table,
 )
+from tallymill.sources.ledger import insert_with_ledger
 from tallymill.sources.responses import ENTRY_ORDER
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
 # One row per reload with the last id that it gave out. It outlives the dimension being emptied.
 VIEWER_IDS_USED = TableSpec("viewer_ids_used", {"user_id": "bigint"}, key=("user_id",))
+MOVIE_OUTCOMES = TableSpec(
+    "movie_outcomes",
+    {
+        **API_RESPONSES.pick("fetched_at", "response_id"),
+        "entry_no": "int",
+        "outcome": "string",
+        "reject_reason": "string",
+        **MOVIES.columns,
+    },
+    key=ENTRY_ORDER,
+)
 
 
 def reload_dimension(
@@ -57,10 +69,12 @@ def reload_bridge(
     with cached(known):
         movie_count, documented = known.agg(F.count("*"), F.count("response_id")).first()
         listed = known.select("movie_id", "response_id", F.explode("genre_ids").alias("genre_id"))
-        checked = flag_parent(listed, genres, "genre_id", "is_known")
-        pairs = checked.where("is_known").select(*MOVIE_GENRES.key).distinct()
+        checked = flag_parents(listed, {"genre_id": genres})
+        pairs = checked.where("has_genre_id").select(*MOVIE_GENRES.key).distinct()
         reason = F.when(F.isnull("genre_id"), "bad_genre_id").otherwise("unknown_genre")
-        refused = checked.where("NOT is_known").drop("is_known").withColumn("reject_reason", reason)
+        refused = checked.where("NOT has_genre_id").select(
+            *listed.columns, reason.alias("reject_reason")
+        )
         stored, rejected = run_together(
             workspace.spark,
             lambda: workspace.table(MOVIE_GENRES).replace(pairs),
@@ -75,6 +89,7 @@ def reload_bridge(
     )
 
 
+@job
 def load_genres(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +105,7 @@ def load_genres(
     return workspace.table(GENRES).read().drop("created_at")
 
 
+@job
 def load_movies(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +121,7 @@ def load_movies(
     return workspace.table(MOVIES).read().drop("created_at")
 
 
+@job
 def load_movie_genres(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -115,6 +132,7 @@ def load_movie_genres(
     return workspace.table(MOVIE_GENRES).read()
 
 
+@job
 def movie_insert_ignore(
     spark: SparkSession,
     data_dir: str,
@@ -124,23 +142,21 @@ def movie_insert_ignore(
 ) -> DataFrame:
     """Add unseen movies from the saved pages to the dimension, and give every record's outcome."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(MOVIES)
-    table.create_if_absent(read_table(spark, data_dir, MOVIES))
-
-    outcome = (
-        F.when(F.isnotnull("reject_reason"), "rejected")
-        .when(F.col("is_inserted"), "inserted")
-        .otherwise("skipped")
+    table = workspace.table(MOVIES, starts_as=read_table(spark, data_dir, MOVIES))
+    ledger = workspace.table(MOVIE_OUTCOMES)
+    records = movie_records(read_table(spark, data_dir, API_RESPONSES))
+    counts = insert_with_ledger(
+        table,
+        ledger,
+        records.withColumn("created_at", wall_clock(load_time)),
+        refusal=F.when(F.isnotnull("reject_reason"), "rejected").otherwise("skipped"),
+        refusals=("skipped", "rejected"),
     )
-    with cached(movie_records(read_table(spark, data_dir, API_RESPONSES))) as records:
-        decided = flag_inserts(table.read(), records, MOVIES.key, ENTRY_ORDER)
-        ledger = workspace.save(decided.withColumn("outcome", outcome), "reports", "movie_outcomes")
-    table.append(ledger.where("is_inserted").withColumn("created_at", wall_clock(load_time)))
-    counts = count_labels(ledger, "outcome", ("inserted", "skipped", "rejected"))
     workspace.report("movie_insert_ignore", **counts)
-    return ledger.select("response_id", "entry_no", "movie_id", "outcome")
+    return ledger.read().select("response_id", "entry_no", "movie_id", "outcome")
 
 
+@job
 def load_viewers(
     spark: SparkSession,
     data_dir: str,

@@ -7,25 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.actions import cached, count_labels, run_together
 from tallymill.functions.dates import wall_clock
-from tallymill.operators.checks import flag_parent
+from tallymill.jobs import job
 from tallymill.operators.conform import fill_defaults, union_all
-from tallymill.operators.merge import after_mark, flag_inserts, split_by_key
+from tallymill.operators.joins import flag_parents
+from tallymill.operators.merge import after_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
 from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY
 from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEW_UPDATES, VIEWERS, read_table
+from tallymill.sources.ledger import INSERTED, insert_with_ledger
+from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
 REQUIRED_VALUES = ("view_id", "movie_id", "user_id", "view_date")
-OUTCOMES = (
-    "inserted",
-    "missing_value",
-    "unknown_movie",
-    "unknown_user",
-    "unknown_date",
-    "duplicate_id",
+REFUSALS = ("missing_value", "unknown_movie", "unknown_user", "unknown_date", "duplicate_id")
+
+VIEWING_OUTCOMES = TableSpec(
+    "viewing_outcomes",
+    {"update_id": "bigint", "outcome": "string", **VIEW_LOGS.columns},
+    key=VIEW_UPDATES.key,
 )
 
 
@@ -33,15 +34,15 @@ def check_viewings(viewings: DataFrame, movies: DataFrame, viewers: DataFrame) -
     """Add a ``reject_reason`` to viewings that lack a required value or one of their parents."""
     reason = (
         F.when(F.greatest(*map(F.isnull, REQUIRED_VALUES)), "missing_value")
-        .when(~F.col("has_movie"), "unknown_movie")
-        .when(~F.col("has_viewer"), "unknown_user")
+        .when(~F.col("has_movie_id"), "unknown_movie")
+        .when(~F.col("has_user_id"), "unknown_user")
         .when(~F.col("view_date").between(FIRST_DAY, LAST_DAY), "unknown_date")
     )
-    flagged = flag_parent(viewings, movies, "movie_id", "has_movie")
-    flagged = flag_parent(flagged, viewers, "user_id", "has_viewer")
+    flagged = flag_parents(viewings, {"movie_id": movies, "user_id": viewers})
     return flagged.select(*viewings.columns, reason.alias("reject_reason"))
 
 
+@job
 def load_view_facts(
     spark: SparkSession,
     data_dir: str,
@@ -49,38 +50,31 @@ def load_view_facts(
     out_dir: str | None = None,
     load_time: datetime = datetime(2026, 1, 2),
 ) -> DataFrame:
-    """Append the arriving viewings that meet the fact table's constraints; give each one's outcome.
+    """Append the arriving viewings that meet the table's constraints, and give each one's outcome.
 
-    Outcomes are judged against the table as it is stored, so a rerun finds its earlier inserts to
-    be duplicates and appends nothing twice.
+    A viewing needs its required values, a known movie, viewer and date, and an unused id. A missing
+    view count becomes 1 and a missing time the ``load_time``.
     """
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(VIEW_LOGS)
-    table.create_if_absent(read_table(spark, data_dir, VIEW_LOGS))
+    table = workspace.table(VIEW_LOGS, starts_as=read_table(spark, data_dir, VIEW_LOGS))
+    ledger = workspace.table(VIEWING_OUTCOMES)
 
     updates = fill_defaults(
-        read_table(spark, data_dir, VIEW_UPDATES).drop("run_no").distinct(),
+        read_table(spark, data_dir, VIEW_UPDATES).drop("run_no"),
         {"view_count": F.lit(1), "created_at": wall_clock(load_time)},
     )
     movies, viewers = read_table(spark, data_dir, MOVIES), read_table(spark, data_dir, VIEWERS)
-    outcome = F.coalesce(
-        "reject_reason", F.when(F.col("is_inserted"), "inserted").otherwise("duplicate_id")
-    )
-    with cached(check_viewings(updates, movies, viewers)) as checked:
-        decided = flag_inserts(table.read(), checked, VIEW_LOGS.key, ["update_id"])
-        decided = decided.select("update_id", outcome.alias("outcome"), *VIEW_LOGS.columns)
-        ledger = workspace.save(decided, "reports", "viewing_outcomes")
-
-    counts, *_ = run_together(
-        spark,
-        lambda: count_labels(ledger, "outcome", OUTCOMES),
-        lambda: table.append(ledger.where("outcome = 'inserted'")),
-        lambda: workspace.set_aside("view_updates", ledger.where("outcome <> 'inserted'")),
-    )
+    checked = check_viewings(updates.distinct(), movies, viewers)
+    refusal = F.coalesce("reject_reason", F.lit("duplicate_id"))
+    counts = insert_with_ledger(table, ledger, checked, refusal, REFUSALS)
+
+    outcomes = ledger.read()
+    workspace.set_aside("view_updates", outcomes.where(F.col("outcome") != INSERTED))
     workspace.report("load_view_facts", **counts)
-    return ledger
+    return outcomes
 
 
+@job
 def incremental_view_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,8 +83,8 @@ def incremental_view_facts(
     A row that is stamped at or before that mark never loads; ``stream_view_merge`` keeps those too.
     """
     workspace = Workspace(spark, out_dir)
-    table = model_table(workspace, FACT_VIEWLOG)
-    table.create_if_absent(read_table(spark, data_dir, VIEW_LOGS))
+    table = model_table(workspace, FACT_VIEWLOG, read_table(spark, data_dir, VIEW_LOGS))
+    table.create_if_absent()
 
     updates, keyless = split_by_key(read_table(spark, data_dir, VIEW_UPDATES), VIEW_LOGS.key)
     without_id = workspace.set_aside("incremental_view_facts", keyless)
@@ -103,6 +97,7 @@ def incremental_view_facts(
     return table.read()
 
 
+@job
 def view_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put stored and newly arrived viewings into one history, marked by origin; drop nothing."""
     return union_all(

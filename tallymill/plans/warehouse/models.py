@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.actions import run_together
 from tallymill.functions.numbers import band
+from tallymill.jobs import job
 from tallymill.operators.conform import conform, union_all
+from tallymill.operators.joins import star_join
 from tallymill.operators.merge import after_mark
 from tallymill.operators.statistics import null_counts
 from tallymill.plans.warehouse.star import CALENDAR, read_star
@@ -54,9 +56,10 @@ COPIED_MODELS = (
 
 
 def movie_mart(movies: DataFrame, bridge: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each movie with its sorted genre names (null if it has none), their count and its category."""
+    """Each movie with its sorted genre names (null without any), their count and its category."""
+    # Only known genres are gathered, so no list is longer than the genre dimension.
     genre_lists = (
-        bridge.join(genres, "genre_id")
+        star_join(bridge, {"genre_id": genres})
         .groupBy("movie_id")
         .agg(
             F.array_join(F.sort_array(F.collect_list("genre_name")), ", ").alias("genres"),
@@ -78,9 +81,11 @@ def define_models(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {**models, MOVIE_WITH_GENRE.name: _mart_of(models)}
 
 
-def model_table(workspace: Workspace, spec: TableSpec) -> StoredTable:
+def model_table(
+    workspace: Workspace, spec: TableSpec, starts_as: DataFrame | None = None
+) -> StoredTable:
     """Where a model is stored, which is apart from the tables that it is built from."""
-    return workspace.table(spec, area="models")
+    return workspace.table(spec, area="models", starts_as=starts_as)
 
 
 def store_models(
@@ -115,6 +120,7 @@ def store_models(
     return {**stored, MOVIE_WITH_GENRE.name: store(MOVIE_WITH_GENRE, _mart_of(stored))}
 
 
+@job
 def movie_with_genre(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +131,7 @@ def movie_with_genre(
     return table.read()
 
 
+@job
 def warehouse_models(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, views: Sequence[str] = ()
 ) -> DataFrame:
@@ -135,6 +142,7 @@ def warehouse_models(
     )
 
 
+@job
 def export_models(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Export every model as CSV, and give each export's header and record count as read back."""
     workspace = Workspace(spark, out_dir)

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sum_or_zero
+from tallymill.jobs import job
+from tallymill.operators.joins import star_join
 from tallymill.operators.ranking import top_k
 from tallymill.operators.statistics import count_by
 from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, read_table
 
 
+@job
 def movie_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the bridge to movie titles and genre names, dropping pairs that lack a parent."""
-    return (
-        read_table(spark, data_dir, MOVIE_GENRES)
-        .join(read_table(spark, data_dir, MOVIES), "movie_id")
-        .join(read_table(spark, data_dir, GENRES), "genre_id")
-        .select("movie_id", "genre_id", "title", "genre_name")
-    )
+    labels = {
+        "genre_id": read_table(spark, data_dir, GENRES).select("genre_id", "genre_name"),
+        "movie_id": read_table(spark, data_dir, MOVIES).select("movie_id", "title"),
+    }
+    pairs = star_join(read_table(spark, data_dir, MOVIE_GENRES), labels)
+    return pairs.select("movie_id", "genre_id", "title", "genre_name")
 
 
+@job
 def avg_genres_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean number of genres of the movies that have any."""
     per_movie = count_by(read_table(spark, data_dir, MOVIE_GENRES), ["movie_id"], "pairs")
@@ -31,6 +35,7 @@ def avg_genres_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_popular_movies(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the most popular movies."""
     movies = read_table(spark, data_dir, MOVIES).select(
@@ -39,6 +44,7 @@ def top_popular_movies(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     return top_k(movies, [F.desc_nulls_last("popularity"), "movie_id"], count)
 
 
+@job
 def top_genres(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the genre names with the most movies; genres that share a name are merged."""
     per_name = (

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.checks import AcceptedValues, NotNull, Unique, orphan_keys, run_checks
 from tallymill.operators.conform import union_all
 from tallymill.operators.statistics import count_tables
@@ -42,11 +43,13 @@ def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@job
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests on the models and count the failures of each."""
     return run_data_tests(define_models(read_star(spark, data_dir)))
 
 
+@job
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys in the bridge and the fact that have no parent, and count their rows."""
     star = read_star(spark, data_dir)
@@ -61,12 +64,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the arriving viewings that lack each required value, before they are loaded."""
     updates = read_table(spark, data_dir, VIEW_UPDATES)
     return run_checks(updates, [NotNull(name) for name in REQUIRED_VALUES])
 
 
+@job
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each table of the star, as a first look after a load."""
     return count_tables(read_star(spark, data_dir), "table_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, run_together
+from tallymill.jobs import job
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.catalogue import genre_records, movie_records
 from tallymill.plans.warehouse.dimensions import reload_bridge, reload_dimension
@@ -25,6 +26,7 @@ from tallymill.sources.inputs import API_RESPONSES, GENRES, MOVIES, VIEW_LOGS, V
 from tallymill.sources.workspace import Workspace
 
 
+@job
 def warehouse_reload(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.ranking import top_k
 from tallymill.operators.statistics import count_by
 from tallymill.sources.inputs import VIEWERS, read_table
@@ -21,6 +22,7 @@ VIEWERS_BY_AGE_AND_REGION = """
 THIRTY_AND_OVER = {"age_groups": ["30s", "40s", "50s", "60+"]}
 
 
+@job
 def viewer_sql_report(
     spark: SparkSession,
     data_dir: str,
@@ -36,11 +38,13 @@ def viewer_sql_report(
     return spark.sql(sql, args=dict(parameters))
 
 
+@job
 def viewers_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the viewers of each age group as it is spelled, a missing one included."""
     return count_by(read_table(spark, data_dir, VIEWERS), ["age_group"], "user_count")
 
 
+@job
 def top_regions(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the regions with the most viewers; those without a region form one too."""
     per_region = count_by(read_table(spark, data_dir, VIEWERS), ["region"], "user_count")

@@ -1,8 +1,7 @@
 """Reports on the viewings.
 
 One movie or viewer can hold a large share of the fact table. Where the result allows it, viewings
-are totalled per key before a dimension is joined. The row-level joins are plain equi-joins, which
-adaptive execution turns into broadcasts or splits around the hot key, depending on measured sizes.
+are totalled per key before a dimension is joined; elsewhere ``star_join`` spreads the hot keys.
 """
 
 from __future__ import annotations
@@ -11,30 +10,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_mean, sum_or_zero
+from tallymill.jobs import job
+from tallymill.operators.joins import is_small, star_join
 from tallymill.operators.ranking import top_k, top_k_per_key
 from tallymill.operators.statistics import count_by, value_distribution
 from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY, calendar
-from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_table
+from tallymill.sources.inputs import (
+    GENRES,
+    MOVIE_GENRES,
+    MOVIES,
+    VIEW_LOGS,
+    VIEWERS,
+    read_table,
+    read_tables,
+)
+from tallymill.sources.scratch import Snapshot
 
 # 2^13 registers give a distinct count a standard error of about 1.2%.
 AUDIENCE_SKETCH_BITS = 13
+# How many viewings a preview tries for each row that it needs, before it labels all of them.
+PREVIEW_TRIES = 100
 
+_VIEWING = ("view_id", "movie_id", "user_id", "view_date", "rating", "view_count")
 
+
+def label_viewings(viewings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
+    """The viewings that have a known movie and viewer, with title and name in place of the ids."""
+    labels = {
+        "user_id": viewers.select("user_id", "username"),
+        "movie_id": movies.select("movie_id", "title"),
+    }
+    labelled = star_join(viewings.select(*_VIEWING), labels)
+    return labelled.select("view_id", "title", "username", "view_date", "rating", "view_count")
+
+
+@job
 def view_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each viewing with its movie's title and its viewer's name, if it has both."""
-    return (
-        read_table(spark, data_dir, VIEW_LOGS)
-        .join(read_table(spark, data_dir, VIEWERS), "user_id")
-        .join(read_table(spark, data_dir, MOVIES), "movie_id")
-        .select("view_id", "title", "username", "view_date", "rating", "view_count")
-    )
+    return label_viewings(*read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS))
 
 
+@job
 def first_viewings(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Preview the first labelled viewings in id order."""
-    return top_k(view_star_join(spark, data_dir), ["view_id"], count)
+    """Preview the first labelled viewings in id order.
+
+    In a large table the lowest ids are tried first, which takes a scan and no shuffle. Only if too
+    many of those lack a parent is the whole table joined.
+    """
+    viewings, *parents = read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS)
+    if not is_small(viewings):
+        lowest = viewings.orderBy("view_id").limit(count * PREVIEW_TRIES)
+        tried = Snapshot(label_viewings(lowest, *parents), "first-viewings")
+        if tried.count >= count:
+            return top_k(tried.rows, ["view_id"], count)
+    return top_k(label_viewings(viewings, *parents), ["view_id"], count)
 
 
+@job
 def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all viewings and give their mean, lowest and highest rating."""
     return read_table(spark, data_dir, VIEW_LOGS).agg(
@@ -45,11 +77,13 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def view_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the viewings divide over their view counts, in rows and in percent."""
     return value_distribution(read_table(spark, data_dir, VIEW_LOGS), "view_count")
 
 
+@job
 def top_viewed_titles(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the titles with the most viewings; movies that share a title are merged."""
     per_movie = (
@@ -70,12 +104,13 @@ def top_viewed_titles(spark: SparkSession, data_dir: str, *, count: int = 5) ->
     return top_k(per_title, [F.desc("view_rows"), "title"], count)
 
 
+@job
 def top_movies_per_region(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List each region's most viewed movies."""
-    located = read_table(spark, data_dir, VIEWERS).where(F.isnotnull("region"))
+    viewings, viewers = read_tables(spark, data_dir, VIEW_LOGS, VIEWERS)
+    located = viewers.select("user_id", "region").dropna()
     per_movie = (
-        read_table(spark, data_dir, VIEW_LOGS)
-        .join(located, "user_id")
+        star_join(viewings.select("view_id", "movie_id", "user_id", "rating"), {"user_id": located})
         .groupBy("region", "movie_id")
         .agg(F.count("*").alias("view_rows"), exact_mean("rating").alias("avg_rating"))
         .join(read_table(spark, data_dir, MOVIES), "movie_id")
@@ -84,6 +119,7 @@ def top_movies_per_region(spark: SparkSession, data_dir: str, *, count: int = 5)
     return ranked.select("region", "place", "movie_id", "title", "view_rows", "avg_rating")
 
 
+@job
 def viewing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every day of the date dimension with its attributes and its number of viewings."""
     viewings = read_table(spark, data_dir, VIEW_LOGS).withColumnRenamed("view_date", "date_id")
@@ -91,6 +127,7 @@ def viewing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar(spark).join(per_day, "date_id", "left").fillna({"view_rows": 0})
 
 
+@job
 def weekend_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each quarter's weekend and weekday viewings with its number of such days."""
     weekend = F.col("is_weekend")
@@ -110,13 +147,24 @@ def weekend_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give viewings, exact audience and mean rating by month, genre and age group.
 
     A viewing counts once under every genre of its movie, and a missing view count counts as 1.
     """
-    movies = read_table(spark, data_dir, MOVIES)
-    bridge = read_table(spark, data_dir, MOVIE_GENRES).join(movies, "movie_id", "semi")
+    viewings, bridge, movies, genres, viewers = read_tables(
+        spark, data_dir, VIEW_LOGS, MOVIE_GENRES, MOVIES, GENRES, VIEWERS
+    )
+    # Genres travel as one short list per movie and are unfolded only after the last join.
+    genre_lists = (
+        star_join(bridge, {"genre_id": genres}, "semi")
+        .groupBy("movie_id")
+        .agg(F.collect_list("genre_id").alias("genre_ids"))
+        .join(movies, "movie_id", "semi")
+    )
+    in_calendar = viewings.select(*_VIEWING).where(F.col("view_date").between(FIRST_DAY, LAST_DAY))
+    age_groups = viewers.select("user_id", "age_group")
     measures = {
         "view_rows": F.count("*"),
         "total_views": F.sum(F.coalesce("view_count", F.lit(1))),
@@ -124,18 +172,17 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_rating": exact_mean("rating"),
     }
     return (
-        read_table(spark, data_dir, VIEW_LOGS)
-        .where(F.col("view_date").between(FIRST_DAY, LAST_DAY))
+        star_join(in_calendar, {"movie_id": genre_lists, "user_id": age_groups})
         .withColumn("month_start", F.trunc("view_date", "month"))
-        .join(read_table(spark, data_dir, VIEWERS), "user_id")
-        .join(bridge, "movie_id")
+        .withColumn("genre_id", F.explode("genre_ids"))
         .groupBy("month_start", "genre_id", "age_group")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(read_table(spark, data_dir, GENRES), "genre_id")
+        .join(genres, "genre_id")
         .select("month_start", "genre_id", "age_group", "genre_name", *measures)
     )
 
 
+@job
 def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different people watched each movie, from a small sketch per movie."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS))

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark session that the jobs are tuned for. They give the same results on any other."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
+    # Adaptive execution broadcasts by measured size and evens out partitions, cached ones too.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A JSON object may repeat a key. The last value counts, as in most parsers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +26,8 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tallymill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

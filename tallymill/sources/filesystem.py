@@ -20,12 +20,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder."""
-    system, location = _locate(spark, path)
-    return [status.getPath().getName() for status in system.listStatus(location)]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)
@@ -52,7 +46,8 @@ class FreshFolder:
     """A folder under a new random name: the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
 
     def remove(self) -> None:

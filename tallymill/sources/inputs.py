@@ -5,8 +5,11 @@ A declared partitioning applies when a job stores its own copy; inputs may have
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.actions import run_together
 from tallymill.sources.schema import TableSpec, by_month
 
 USER_LOGS = TableSpec(
@@ -132,6 +135,24 @@ VIEW_UPDATES = TableSpec(
     key=("update_id",),
 )
 
+INPUTS = {
+    spec.name: spec
+    for spec in (
+        USER_LOGS,
+        SHOP_SALES,
+        DAILY_BARS,
+        BAR_UPDATES,
+        LANDED_FILES,
+        API_RESPONSES,
+        MOVIES,
+        GENRES,
+        MOVIE_GENRES,
+        VIEWERS,
+        VIEW_LOGS,
+        VIEW_UPDATES,
+    )
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """An input table under its declared types.
@@ -145,3 +166,8 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     if list(found.items()) == list(declared.items()):
         return rows
     return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in declared.items()))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Several input tables, whose files are listed side by side."""
+    return run_together(spark, *(partial(read_table, spark, data_dir, spec) for spec in specs))

@@ -5,15 +5,16 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.actions import measure_while
 from tallymill.sources.filesystem import FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, FreshFolder] = {}
+_open_spaces: list[FreshFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,43 +30,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
-    """A new folder among this application's working files."""
-    application = _application_folders.setdefault(
-        spark.sparkContext.applicationId, FreshFolder(spark, shared_folder(spark), "tallymill")
-    )
-    return FreshFolder(spark, application.path, label)
+    """A new folder for working files."""
+    parent = _open_spaces[-1].path if _open_spaces else f"{shared_folder(spark)}/tallymill"
+    return FreshFolder(spark, parent, label)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove this application's working files when the block ends.
+    """Remove the working files of the jobs that run inside the block when it ends.
 
     Results are lazy and may read those files, so they have to be consumed inside the block.
     """
+    _open_spaces.append(scratch_folder(spark, "run"))
     try:
         yield
     finally:
-        application = _application_folders.pop(spark.sparkContext.applicationId, None)
-        if application:
-            application.remove()
+        _open_spaces.pop().remove()
 
 
 class Snapshot:
     """Rows written to the shared folder, which cuts their lineage and fixes their values.
 
-    ``figures`` holds the named aggregates, which are computed in passing while the rows are written.
+    Their ``count`` and the named aggregates, in ``figures``, are computed while they are written.
     """
 
     def __init__(self, rows: DataFrame, label: str, **aggregates: Column) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
-        observation = Observation()
-        if aggregates:
-            rows = rows.observe(observation, *(a.alias(name) for name, a in aggregates.items()))
-        rows.write.parquet(self._folder.path)
-        self.figures: dict[str, Any] = observation.get if aggregates else {}
+        self.figures = measure_while(rows, self._write, count=F.count("*"), **aggregates)
+        self.count: int = self.figures.pop("count")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def discard(self) -> None:
         """Free the space once nothing reads ``rows`` any more."""
         self._folder.remove()
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,52 +15,62 @@ from tallymill.operators.merge import unseen, upsert
 from tallymill.sources import filesystem
 from tallymill.sources.schema import TableSpec
 
+# Spark would cut the timestamps in JSON to milliseconds.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
 class StoredTable:
     """A declared table at a path, which any Spark reader can open.
 
-    A merge rewrites only the partitions that it touches. Spark replaces a partition by dropping
-    it first, so the new content is staged and noted as pending before anything is replaced. If the
-    job stops in between, the next use of the table finishes the replacement from the staged copy.
+    Until its first write the table holds the rows of ``starts_as``, or none. That write stores them
+    together with the first change, so that they are not copied and then rewritten at once.
+
+    A later merge rewrites only the partitions that it touches. Spark replaces a partition by
+    dropping it first, so the new content is staged and noted as pending before anything is
+    replaced. If the job stops in between, the next use of the table finishes from the staged copy.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, starts_as: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = path
+        self._starts_as = starts_as
         self._levels = dict(spec.partitioning.levels) if spec.partitioning else {}
-        self._pending_note = f"{path}/_staging/pending.json"
+        self._options = _FORMAT_OPTIONS[spec.file_format]
+        self._staging = f"{path}/_staging"
+        # Present once the table is complete, and empty except while a merge is being published.
+        self._pending_note = f"{path}/_pending"
 
     def exists(self) -> bool:
-        """Whether the table has been written in full at least once."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the table has been written in full."""
+        markers = (self._pending_note, f"{self.path}/_SUCCESS")
+        return any(filesystem.exists(self.spark, marker) for marker in markers)
 
     def read(self) -> DataFrame:
-        """All stored rows; none if the table does not exist."""
-        if not self.exists():
+        """All rows of the table."""
+        if self.exists():
+            self._publish_pending()
+            return self._load([self.path])
+        if self._starts_as is None:
             return self._load([])
-        self._publish_pending()
-        return self._load([self.path])
+        return conform(self._starts_as, self.spec.columns)
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        if not self._levels or not self.exists():
-            return self.read()
-        self._publish_pending()
-        return self._load_partitions(self._partitions_of(rows))
+    def create_if_absent(self) -> None:
+        """Store the rows that the table starts as, unless it exists."""
+        if not self.exists():
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which must not come from this table, its whole content, and count them."""
-        return count_while(
-            self._arrange(rows), lambda counted: self._writer(counted).save(self.path, mode="overwrite")
-        )
 
-    def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Start the table with ``rows``, or empty, unless it exists."""
-        if not self.exists():
-            self.replace(self._load([]) if rows is None else rows)
+        def write(arranged: DataFrame) -> None:
+            self._writer(arranged).save(self.path, mode="overwrite")
+
+        count = count_while(self._arrange(rows), write)
+        filesystem.write_text(self.spark, self._pending_note, "")
+        return count
 
     def clear(self) -> None:
         """Empty the table if it exists."""
@@ -70,17 +80,21 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones untouched."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(self.read().unionByName(conform(rows, self.spec.columns)))
             return
         self._publish_pending()
         # Under the default attempt id, this write would also commit the files of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(self._arrange(rows)).options(**attempt).mode("append").save(self.path)
+        self._writer(self._arrange(rows)).save(self.path, mode="append", **attempt)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append those of ``rows``, one per key, whose key is not stored yet."""
+        """Append those of ``rows``, which holds each key once, whose key is not stored yet."""
+        if not self.exists():
+            self.append(unseen(self.read(), rows, self.spec.key))
+            return
         with cached(rows):
-            stored = self.read() if self._rows_can_move() else self.read_alongside(rows)
+            is_local = self._key_fixes_partition()
+            stored = self._read(self._partitions_of(rows)) if is_local else self.read()
             self.append(unseen(stored, rows, self.spec.key))
 
     def upsert(self, changes: DataFrame) -> None:
@@ -91,36 +105,35 @@ class StoredTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``."""
-        if not self.exists():
-            self.replace(combine(self._load([]), changes))
-            return
-        self._publish_pending()
+        if not self._levels:
+            raise ValueError(f"Table {self.spec.name} needs a partitioning to be merged into")
         with cached(changes):
+            if not self.exists():
+                self.replace(combine(self.read(), changes))
+                return
             affected = changes
-            if self._rows_can_move():
-                superseded = self._load([self.path]).join(changes, list(self.spec.key), "semi")
-                affected = changes.unionByName(superseded, allowMissingColumns=True)
-            touched = self._partitions_of(affected)
-            if touched:
-                self._rewrite(combine(self._load_partitions(touched), changes), touched)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong in."""
+            if not self._key_fixes_partition():
+                superseded = self.read().join(changes, list(self.spec.key), "semi")
+                affected = superseded.unionByName(changes, allowMissingColumns=True)
+            if touched := self._partitions_of(affected):
+                self._rewrite(combine(self._read(touched), changes), touched)
+
+    def replace_partition(self, value: Column, rows: DataFrame) -> None:
+        """Make ``rows``, even none, the content of the partition that ``value`` falls in."""
         self.create_if_absent()
         self._publish_pending()
-        self._rewrite(rows, set())
+        member = self.spark.range(1).select(value.alias(self.spec.partitioning.column))
+        self._rewrite(rows, self._partitions_of(member))
 
-    def _rows_can_move(self) -> bool:
-        """Whether a new version of a row can belong in another partition than the old one."""
-        return bool(self._levels) and self.spec.partitioning.column not in self.spec.key
+    def _key_fixes_partition(self) -> bool:
+        """Whether all versions of a row belong in the same partition."""
+        return bool(self._levels) and self.spec.partitioning.column in self.spec.key
 
-    def _rewrite(self, rows: DataFrame, partitions: set[str]) -> None:
-        staged = filesystem.FreshFolder(self.spark, f"{self.path}/_staging", "merge")
+    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
+        staged = filesystem.FreshFolder(self.spark, self._staging, "merge")
         self._writer(self._arrange(rows)).save(staged.path)
-        note = {
-            "folder": staged.path.rsplit("/", 1)[1],
-            "emptied": sorted(partitions - self._partitions_under(staged.path)),
-        }
+        emptied = set(partitions) - set(self._present(staged.path, partitions))
+        note = {"staged": staged.name, "emptied": sorted(emptied)}
         filesystem.write_text(self.spark, self._pending_note, json.dumps(note))
         self._publish_pending()
         staged.remove()
@@ -129,47 +142,33 @@ class StoredTable:
         note = json.loads(filesystem.read_text(self.spark, self._pending_note) or "null")
         if not note:
             return
-        staged = self._load([f"{self.path}/_staging/{note['folder']}"])
-        writer = self._writer(staged.withColumns(self._level_values()))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        staged = self._load([f"{self._staging}/{note['staged']}"]).withColumns(self._level_values())
+        self._writer(staged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for partition in note["emptied"]:
-            no_rows = self._load([]).write.format(self.spec.file_format)
-            no_rows.mode("overwrite").save(f"{self.path}/{partition}")
+            self._load([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
         filesystem.write_text(self.spark, self._pending_note, "")
 
     def _level_values(self) -> dict[str, Column]:
         return {name: F.expr(f"coalesce({value}, 0)") for name, value in self._levels.items()}
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Relative folders of ``rows``. The calendar or the bucket count bounds their number."""
-        if not self._levels:
-            raise ValueError(f"Table {self.spec.name} needs a partitioning to be merged into")
-        pattern = "/".join(f"{name}=%s" for name in self._levels)
-        folders = rows.select(F.format_string(pattern, *self._level_values().values())).distinct()
-        return {folder for (folder,) in folders.collect()}
-
-    def _partitions_under(self, root: str) -> set[str]:
-        folders = [""]
-        for level in self._levels:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in filesystem.child_names(self.spark, root + parent)
-                if name.startswith(f"{level}=")
-            ]
-        return {folder.lstrip("/") for folder in folders}
-
-    def _load_partitions(self, partitions: set[str]) -> DataFrame:
-        stored = sorted(partitions & self._partitions_under(self.path))
-        return self._load([f"{self.path}/{partition}" for partition in stored])
+        levels = [value.alias(name) for name, value in self._level_values().items()]
+        found = rows.select(*levels).distinct().collect()
+        return sorted("/".join(f"{name}={row[name]}" for name in self._levels) for row in found)
+
+    def _present(self, root: str, partitions: Iterable[str]) -> list[str]:
+        return [name for name in partitions if filesystem.exists(self.spark, f"{root}/{name}")]
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        """The rows of some partitions, without listing the files of the others."""
+        self._publish_pending()
+        return self._load([f"{self.path}/{name}" for name in self._present(self.path, partitions)])
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.spec.columns)
-        file_format = self.spec.file_format
-        rows = self.spark.read.load(
-            paths, file_format, self.spec.ddl, **_FORMAT_OPTIONS[file_format]
-        )
+        rows = self.spark.read.load(paths, self.spec.file_format, self.spec.ddl, **self._options)
         return rows.selectExpr(*self.spec.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -180,9 +179,5 @@ class StoredTable:
         return rows.withColumns(self._level_values()).hint("rebalance", *self._levels)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = {
-            **_FORMAT_OPTIONS[self.spec.file_format],
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        return rows.write.format(self.spec.file_format).options(**options).partitionBy(*self._levels)
+        writer = rows.write.format(self.spec.file_format).partitionBy(*self._levels)
+        return writer.options(**self._options, partitionOverwriteMode="static")

@@ -36,9 +36,12 @@ class Workspace:
         """The path of an export that is named after its run date, by default today."""
         return self.path("exports", f"{name}_{run_date or date.today():%Y%m%d}")
 
-    def table(self, spec: TableSpec, area: str = "tables") -> StoredTable:
+    def table(
+        self, spec: TableSpec, *, area: str = "tables", starts_as: DataFrame | None = None
+    ) -> StoredTable:
         """A stored table. It is named like an input table, so an area can feed other jobs."""
-        return StoredTable(self.spark, spec, self.path(area, f"{spec.name}.{spec.file_format}"))
+        path = self.path(area, f"{spec.name}.{spec.file_format}")
+        return StoredTable(self.spark, spec, path, starts_as)
 
     def save(self, rows: DataFrame, *parts: str) -> DataFrame:
         """Replace a Parquet result of this run and return it as stored."""

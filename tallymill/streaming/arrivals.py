@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached
+from tallymill.jobs import job
+from tallymill.operators.joins import star_join
 from tallymill.operators.merge import upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.files.profiles import build_manifests
@@ -51,19 +53,25 @@ STREAMED_BARS = replace(
 )
 
 _PRICES_CSV = tuple(column for column in BAR_CSV if column.name != "change_rate")
+_STREAMED_COLUMNS = (*BAR_KEY, *PRICES_AND_VOLUME, *RECORD_ORDER)
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:
-    """One audit row per parsed file. It is a success if its header and all its records are good."""
+    """One audit row per parsed file: a success if its header and all its records are good."""
     status = F.when(F.count("reject_reason") == 0, "success").otherwise("failed")
     return parsed.groupBy(
         "arrival_id",
         F.col("object_key").alias("original_file"),
         F.col("landed_at").alias("processed_time"),
         "column_count",
-    ).agg(F.count("record_no").alias("row_count"), status.alias("status"))
+    ).agg(
+        F.count("record_no").alias("row_count"),
+        status.alias("status"),
+        F.min(F.when(F.isnotnull("reject_reason"), F.col("record_no"))).alias("first_bad_record"),
+    )
 
 
+@job
 def stream_file_manifest(
     spark: SparkSession,
     data_dir: str,
@@ -84,6 +92,7 @@ def stream_file_manifest(
     return table.read()
 
 
+@job
 def stream_audit_log(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +114,7 @@ def stream_audit_log(
     return table.read()
 
 
+@job
 def stream_bar_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -117,24 +127,24 @@ def stream_bar_upsert(
     """Upsert the prices and volume of each arriving bar file, a whole file or none of it.
 
     Stored change rates stay. A file is logged only after its bars are stored, so the load log never
-    claims a load that did not happen.
+    claims a load that did not happen. Failed files are set aside with their first bad record.
     """
     workspace = Workspace(spark, out_dir)
-    table, load_log = workspace.table(STREAMED_BARS), workspace.table(LOAD_LOG)
-    unversioned = dict.fromkeys(RECORD_ORDER, F.lit(None))
-    table.create_if_absent(read_bars(spark, data_dir).withColumns(unversioned))
+    before = read_bars(spark, data_dir).withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None)))
+    table, load_log = workspace.table(STREAMED_BARS, starts_as=before), workspace.table(LOAD_LOG)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return upsert_columns(stored, changes, BAR_KEY, PRICES_AND_VOLUME, version=RECORD_ORDER)
 
-    def write_batch(notices: DataFrame, _: int) -> None:
+    def write_batch(notices: DataFrame, batch_id: int) -> None:
         parsed = landed.parse_records(notices, _PRICES_CSV).drop("record")
         with cached(parsed), cached(audit_files(parsed)) as audit:
-            failed = audit.where(F.col("status") == "failed")
-            records = landed.accepted_records(parsed).join(failed, "arrival_id", "anti")
-            versions = records.select(*BAR_KEY, *PRICES_AND_VOLUME, *RECORD_ORDER)
-            table.merge(latest_per_key(versions, BAR_KEY, RECORD_ORDER), keep_newer)
-            load_log.insert_new(audit)
+            failed = audit.where("status = 'failed'")
+            workspace.set_aside(f"streamed_bar_files/batch={batch_id}", failed)
+            records = landed.accepted_records(parsed).select(*_STREAMED_COLUMNS)
+            loadable = star_join(records, {"arrival_id": failed.select("arrival_id")}, "anti")
+            table.merge(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_newer)
+            load_log.insert_new(audit.where("status = 'success'"))
 
     arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)
     run_stream(landed.under_prefix(arrivals, prefix), workspace, "bar_upsert", write_batch, every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.conform import conform
 from tallymill.operators.merge import split_by_key
 from tallymill.operators.ranking import latest_per_key, top_k_per_key
@@ -64,6 +65,7 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_indicators(bars).unionByName(stored.join(symbols, "symbol", "anti"))
 
 
+@job
 def stream_latest_indicators(
     spark: SparkSession,
     data_dir: str,
@@ -74,9 +76,10 @@ def stream_latest_indicators(
 ) -> DataFrame:
     """Keep each symbol's latest close, moving averages and sharp-move alert current."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(LATEST_INDICATORS)
     history = read_bars(spark, data_dir).withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
-    table.create_if_absent(latest_indicators(conform(history, _VERSIONED_BAR)))
+    before = latest_indicators(conform(history, _VERSIONED_BAR))
+    table = workspace.table(LATEST_INDICATORS, starts_as=before)
+    table.create_if_absent()
 
     updates, _ = split_by_key(read_stream(spark, data_dir, BAR_UPDATES, files_per_batch), BAR_KEY)
     run_stream(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import hour_start
+from tallymill.jobs import job
 from tallymill.plans.sales.daily import DAILY_REPORTS, summarize_days
 from tallymill.sources.inputs import SHOP_SALES, USER_LOGS
 from tallymill.sources.schema import TableSpec, by_month
@@ -24,6 +24,7 @@ HOURLY_ACTIVITY = TableSpec(
 )
 
 
+@job
 def stream_daily_sales(
     spark: SparkSession,
     data_dir: str,
@@ -40,6 +41,7 @@ def stream_daily_sales(
     return table.read()
 
 
+@job
 def stream_hourly_activity(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +56,8 @@ def stream_hourly_activity(
     counts = (
         read_stream(spark, data_dir, USER_LOGS, files_per_batch)
         .where(F.isnotnull("created_at"))
-        .groupBy(hour_start("created_at").alias("hour_start"), "action_name")
+        .select(F.window("created_at", "1 hour")["start"].alias("hour_start"), "action_name")
+        .groupBy("hour_start", "action_name")
         .agg(F.count("*").alias("event_count"))
     )
     run_stream(counts, workspace, "hourly_activity", lambda rows, _: table.upsert(rows), every)

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import job
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES, read_table
@@ -20,6 +21,7 @@ STREAMED_VIEWINGS = replace(
 _VERSION = ("created_at", "update_id")
 
 
+@job
 def stream_view_merge(
     spark: SparkSession,
     data_dir: str,
@@ -30,9 +32,8 @@ def stream_view_merge(
 ) -> DataFrame:
     """Keep the newest version of every viewing. A late row loads but never replaces a newer one."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(STREAMED_VIEWINGS)
-    stored_before = read_table(spark, data_dir, VIEW_LOGS)
-    table.create_if_absent(stored_before.withColumn("update_id", F.lit(None)))
+    before = read_table(spark, data_dir, VIEW_LOGS).withColumn("update_id", F.lit(None))
+    table = workspace.table(STREAMED_VIEWINGS, starts_as=before)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
         values = list(VIEW_LOGS.without(*VIEW_LOGS.key))
