@@ -70,7 +70,7 @@ def _parsing_of(hint: Any) -> dict[str, Any]:
     if isinstance(hint, UnionType):
         hint = get_args(hint)[0]
     if get_origin(hint) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", **_parsing_of(get_args(hint)[0])}
     if get_origin(hint) is Mapping:
         key_type = get_args(hint)[0]
 

@@ -23,3 +23,8 @@ def parse_strict(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return text
     return F.when(text.rlike(_PATTERN_OF_TYPE[data_type]), text.try_cast(data_type))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a generated column, which Spark does not copy into later filters."""
+    return F.explode(F.array(value))

@@ -30,11 +30,19 @@ def unseen(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return changes.join(known, list(keys), "anti")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert new keys and replace every column of known ones. Here a null can be part of a key."""
+def by_changed_key(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key is among ``changes``, and the others. Here null equals null."""
     changed_keys = changes.selectExpr(*(f"`{key}` AS `_changed_{key}`" for key in keys))
     same_key = F.expr(" AND ".join(f"`{key}` <=> `_changed_{key}`" for key in keys))
-    return stored.join(changed_keys, same_key, "anti").unionByName(changes.select(*stored.columns))
+    return stored.join(changed_keys, same_key, "semi"), stored.join(changed_keys, same_key, "anti")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert new keys and replace every column of known ones."""
+    _, unchanged = by_changed_key(stored, changes, keys)
+    return unchanged.unionByName(changes.select(*stored.columns))
 
 
 def upsert_columns(

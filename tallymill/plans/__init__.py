@@ -1,6 +1,6 @@
 """The batch jobs and reports, one package per subject.
 
 A job takes ``(spark, data_dir)`` and keyword parameters and returns a DataFrame. One that stores
-anything also takes ``out_dir`` and returns what it stored. The ``sql`` folder of each package states
-the expected results in DuckDB's SQL; the tests compare the jobs with those statements.
+anything also takes ``out_dir`` and returns what it stored. The ``sql`` folder of each package
+states the expected results in DuckDB's SQL; the tests compare the jobs with those statements.
 """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,24 @@ from tallymill.functions.paths import file_name, landing_key
 from tallymill.jobs import job
 from tallymill.sources.inputs import LANDED_FILES, read_table
 from tallymill.sources.landed import ARRIVAL_ORDER, current_files
-from tallymill.sources.objects import write_objects
+from tallymill.sources.objects import read_objects, write_objects
 from tallymill.sources.workspace import Workspace
 
 
+@job
+def collect_landed_files(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Add the new and changed files under a folder to the table ``landed_files``.
+
+    Here ``data_dir`` is the drop folder itself, with subfolders such as ``bars`` and ``sales``.
+    Give ``<out_dir>/tables`` to the other file jobs as their ``data_dir``.
+    """
+    table = Workspace(spark, out_dir).table(LANDED_FILES)
+    table.insert_new(read_objects(spark, data_dir))
+    return table.read()
+
+
 @job
 def file_inventory(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, prefix: str = "bars/"
@@ -44,14 +61,21 @@ def file_inventory(
 
 @job
 def dated_folder_landing(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """File each arrival, unchanged, under a folder for the day that it landed on.
 
-    Only the files of the given arrivals are written, so other days' folders stay as they are.
+    With ``days``, only the arrivals of those days are filed. Other folders stay as they are.
     """
     workspace = Workspace(spark, out_dir)
-    notices = read_table(spark, data_dir, LANDED_FILES).select(
+    arrivals = read_table(spark, data_dir, LANDED_FILES)
+    if days is not None:
+        arrivals = arrivals.where(F.to_date("landed_at").isin(*days))
+    notices = arrivals.select(
         landing_key(F.col("object_key"), F.col("landed_at")).alias("landing_key"),
         *ARRIVAL_ORDER,
         "csv_text",

@@ -91,8 +91,7 @@ def football_fixtures_export(
     fixtures = flatten_fixtures(read_table(spark, data_dir, API_RESPONSES))
     if leagues is not None:
         fixtures = fixtures.where(F.col("league_name").isin(*leagues))
-    write_csv(fixtures, Workspace(spark, out_dir).dated_export("fixtures", run_date), bom=True)
-    return fixtures
+    return _store_and_export(Workspace(spark, out_dir), "fixtures", fixtures, run_date)
 
 
 @job
@@ -102,8 +101,7 @@ def football_standings_export(
     """Export the saved league tables, typed but uncorrected, under the run date (today)."""
     entries = read_entries(read_table(spark, data_dir, API_RESPONSES), STANDINGS)
     standings = entries.select("response_id", "entry_no", "league_id", *_standing())
-    write_csv(standings, Workspace(spark, out_dir).dated_export("standings", run_date), bom=True)
-    return standings
+    return _store_and_export(Workspace(spark, out_dir), "standings", standings, run_date)
 
 
 @job
@@ -136,6 +134,14 @@ def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _store_and_export(
+    workspace: Workspace, name: str, rows: DataFrame, run_date: date | None
+) -> DataFrame:
+    table = workspace.save(rows, "tables", f"{name}.parquet")
+    write_csv(table, workspace.dated_export(name, run_date), bom=True)
+    return table
+
+
 def _value(key: str) -> Column:
     return F.col(f"entry.{key}")
 

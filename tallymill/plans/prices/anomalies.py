@@ -97,7 +97,7 @@ def sharp_moves(spark: SparkSession, data_dir: str, *, threshold: float = SHARP_
 
 @job
 def volume_spikes(spark: SparkSession, data_dir: str, *, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Find the days whose volume is a multiple of the series' mean, spikes included in that mean."""
+    """Find the days whose volume is a multiple of the series' mean, which includes the spikes."""
     bars = with_mean_volume(read_bars(spark, data_dir))
     return bars.where(is_volume_spike(factor)).select(*BAR_KEY, "volume", "mean_volume")
 
@@ -160,40 +160,29 @@ def settled_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     This needs no loop over the table. Every pass removes the largest volumes, so what remains is
     always the bars up to some volume. Removal therefore ends at the largest volume that is no spike
     among the bars up to itself, which running sums find. The largest bar that a pass leaves sets
-    the next pass's threshold, so a fold over the flagged bars gives the number of each pass.
+    the next pass's limit, so a fold over the flagged bars gives the number of each pass.
     """
-    volume, exact_volume = F.col("volume"), F.col("volume").cast("decimal(19,0)")
-    up_to_volume = SERIES.whole().orderBy("volume")
-    is_no_spike = volume < F.col("threshold")
-    running = (
+    volume, mean = F.col("volume"), F.col("mean_volume")
+    # The mean never falls as larger volumes are added, so the last stable mean is the largest.
+    settled_mean = F.max(F.when(~is_volume_spike(), mean)).over(SERIES.whole())
+    flagged = (
         read_bars(spark, data_dir)
         .where(volume > 0)
-        .select(
-            *BAR_KEY,
-            volume,
-            F.sum(exact_volume).over(up_to_volume).alias("total"),
-            F.count("*").over(up_to_volume).alias("bars"),
-        )
-        .withColumn("threshold", F.ceil(F.col("total") * SPIKE_FACTOR / F.col("bars")))
-        .withColumn("mean", F.col("total").cast("double") / F.col("bars"))
+        .withColumn("mean_volume", F.avg(volume).over(SERIES.whole().orderBy(volume)))
+        .withColumn("settled_mean", settled_mean)
+        .where(volume >= F.col("settled_mean") * SPIKE_FACTOR)
     )
-    flagged = running.withColumns(
-        {
-            "settled_volume": F.max(F.when(is_no_spike, volume)).over(SERIES.whole()),
-            "settled_mean": F.max(F.when(is_no_spike, F.col("mean"))).over(SERIES.whole()),
-        }
-    ).where(volume > F.col("settled_volume"))
-
-    def extend(thresholds: Column, bar: Column) -> Column:
-        is_covered = bar["volume"] >= F.try_element_at(thresholds, F.lit(-1))
-        return F.when(is_covered, thresholds).otherwise(F.array_append(thresholds, bar["threshold"]))
-
-    spike = F.struct("volume", F.col("threshold").cast("bigint").alias("threshold"), "trade_date")
-    passes_survived = F.size(F.filter("thresholds", lambda threshold: volume < threshold))
+
+    def extend(limits: Column, bar: Column) -> Column:
+        is_covered = bar["volume"] >= F.try_element_at(limits, F.lit(-1))
+        return F.when(is_covered, limits).otherwise(F.array_append(limits, bar["limit"]))
+
+    spike = F.struct("volume", (mean * SPIKE_FACTOR).alias("limit"), "trade_date")
+    passes_survived = F.size(F.filter("limits", lambda limit: volume < limit))
     return (
         flagged.groupBy("symbol", "settled_mean")
         .agg(F.sort_array(F.collect_list(spike), asc=False).alias("spikes"))
-        .withColumn("thresholds", F.aggregate("spikes", F.array().cast("array<bigint>"), extend))
-        .select("symbol", "settled_mean", "thresholds", F.inline("spikes"))
+        .withColumn("limits", F.aggregate("spikes", F.array().cast("array<double>"), extend))
+        .select("symbol", "settled_mean", "limits", F.inline("spikes"))
         .select(*BAR_KEY, "volume", (passes_survived + 1).alias("round_no"), "settled_mean")
     )

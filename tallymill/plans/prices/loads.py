@@ -69,7 +69,7 @@ def bar_column_upsert(
     """Merge only some columns of the downloaded bars; stored bars keep their other values."""
     workspace = Workspace(spark, out_dir)
     table = _bar_table(workspace, data_dir, key)
-    table.merge(
+    table.upsert(
         _latest_updates(workspace, data_dir, key),
         lambda stored, changes: upsert_columns(stored, changes, key, columns),
     )
@@ -82,17 +82,16 @@ def price_etl_run(
 ) -> DataFrame:
     """Run the whole price job on landed bar files: extract, transform, create the table, load.
 
-    The quality score is reported but does not gate the load, and the table gets the raw bars.
-    Every stage replaces its own output, so a stopped run can simply be started again.
+    The job fails before it writes anything if an input table is missing. The quality score is
+    reported but does not gate the load, and the table gets the raw bars. Every stage replaces its
+    own output, so a stopped run can simply be started again.
     """
     workspace = Workspace(spark, out_dir)
     notices = landed.under_prefix(read_table(spark, data_dir, LANDED_FILES), prefix)
-    if notices.isEmpty():
-        raise FileNotFoundError(f"No file has landed under {prefix!r}")
+    table = _bar_table(workspace, data_dir)
 
     incoming = extract_bar_files(workspace, notices)
     transform_bars(workspace, incoming)
-    table = _bar_table(workspace, data_dir)
     table.upsert(incoming)
     return table.read()
 
@@ -141,7 +140,15 @@ def indicator_refresh(
 
 def affected_indicators(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The new indicator rows of the changed bars and of the later bars whose frames reach them."""
-    history = stored.join(changes, "symbol", "semi").select(*_INDICATOR_INPUTS)
+    first_changes = changes.groupBy("symbol").agg(F.min("trade_date").alias("first_change"))
+    # All bars from the first change on tie for rank 1. Of the earlier ones, one frame is enough.
+    going_back = SERIES.whole().orderBy(F.least("trade_date", "first_change").desc())
+    history = (
+        stored.join(first_changes, "symbol")
+        .withColumn("distance", F.dense_rank().over(going_back))
+        .where(F.col("distance") <= LONG_FRAME)
+        .select(*_INDICATOR_INPUTS)
+    )
     merged = upsert(
         history.withColumn("is_changed", F.lit(False)),
         changes.withColumn("is_changed", F.lit(True)),

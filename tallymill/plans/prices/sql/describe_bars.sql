@@ -2,8 +2,8 @@ WITH cells AS (
     SELECT
         unnest(['open_price', 'high_price', 'low_price', 'close_price', 'volume', 'change_rate'])
             AS column_name,
-        unnest([open_price, high_price, low_price, close_price, volume, if(isnan(change_rate), NULL, change_rate)])
-            AS value
+        if(isnan(change_rate), NULL, change_rate) AS rate,
+        unnest([open_price, high_price, low_price, close_price, volume, rate]) AS value
     FROM (SELECT 1)
     LEFT JOIN daily_bars ON true
 )

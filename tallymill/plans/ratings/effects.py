@@ -11,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached
 from tallymill.operators.joins import SaltedKey, star_join
-from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import Snapshot
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
@@ -24,6 +23,7 @@ PAIR = ("movie_id", "user_id")
 
 # Fewer than ten steps are usual. Reaching this many is an error, never an inexact result.
 _MOST_STEPS = 500
+_PAIRS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,8 @@ def fit_effects(viewings: DataFrame, shrinkage: float, tolerance: float) -> Rati
 
     movie, viewer = (SaltedKey.measure(pairs, key) for key in PAIR)
     weight = F.sum("ratings") + shrinkage
-    with cached(_laid_out(pairs, movie)) as by_movie, cached(_laid_out(pairs, viewer)) as by_viewer:
+    by_movie, by_viewer = (_laid_out(pairs, totals.count, key) for key in (movie, viewer))
+    with cached(by_movie), cached(by_viewer):
 
         def through_viewers(directions: DataFrame) -> DataFrame:
             shifts = (
@@ -91,9 +92,14 @@ def fit_effects(viewings: DataFrame, shrinkage: float, tolerance: float) -> Rati
         return RatingEffects(mean, shrinkage, pairs, _solve(equations, through_viewers, tolerance))
 
 
-def _laid_out(pairs: DataFrame, key: SaltedKey) -> DataFrame:
+def tasks_for(spark: SparkSession, pair_count: int) -> int:
+    """Over how many tasks to lay out that many pairs for repeated passes."""
+    return max(spark.sparkContext.defaultParallelism, pair_count // _PAIRS_PER_TASK)
+
+
+def _laid_out(pairs: DataFrame, pair_count: int, key: SaltedKey) -> DataFrame:
     """The pairs partitioned and sorted for joins on ``key``, so that no step has to move them."""
-    partitions = shuffle_partitions(pairs.sparkSession)
+    partitions = tasks_for(pairs.sparkSession, pair_count)
     spread = key.spread(pairs, PAIR).repartition(partitions, *key.columns)
     return spread.sortWithinPartitions(*key.columns)
 

@@ -24,7 +24,6 @@ from tallymill.plans.ratings.estimates import (
     on_rating_scale,
 )
 from tallymill.plans.ratings.tastes import appeal, group_tastes, learn_factors, with_taste_group
-from tallymill.session import shuffle_partitions
 from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEWERS, read_table
 from tallymill.sources.scratch import Snapshot
 
@@ -48,7 +47,8 @@ def movie_recommendations(spark: SparkSession, data_dir: str, *, count: int = 5)
     movie_factors, viewer_factors = learn_factors(Snapshot(surprises, "rating-surprises"))
 
     grouped = with_taste_group(viewer_factors)
-    catalogue = movies.join(model.movies, "movie_id", "left").join(movie_factors, "movie_id", "left")
+    learned = model.movies.join(movie_factors, "movie_id")
+    catalogue = movies.join(learned, "movie_id", "left")
     members = (
         read_table(spark, data_dir, VIEWERS)
         .join(grouped, "user_id", "left")
@@ -92,7 +92,7 @@ def first_unwatched(
         .where(last >= 0)
         .select("user_id", first_slot.alias("first_slot"), (first_slot + last).alias("last_slot"))
         .withColumn("start", F.explode(block_starts))
-        .repartition(shuffle_partitions(members.sparkSession), "user_id", "start")
+        .repartition("user_id", "start")
         .select("user_id", F.explode(F.sequence("start", block_end)).alias("slot"))
     )
     candidates = star_join(Snapshot(slots, "candidates").rows, {"slot": rankings})

@@ -10,13 +10,12 @@ from tallymill.actions import run_together
 from tallymill.operators.conform import empty_table
 from tallymill.operators.joins import SaltedKey
 from tallymill.operators.numbering import with_row_number
-from tallymill.plans.ratings.effects import PAIR
+from tallymill.plans.ratings.effects import PAIR, tasks_for
 from tallymill.sources.scratch import Snapshot
 
 # A dozen ratings per viewer support only a few dimensions of taste.
 DIMENSIONS = 3
 _ALS_SETTINGS = {"rank": DIMENSIONS, "regParam": 0.15, "maxIter": 12, "seed": 0}
-_PAIRS_PER_BLOCK = 5_000_000
 
 # Cutting a normal variable at this many deviations either side of 0 gives the best three levels.
 _LEANING = 0.612
@@ -39,7 +38,7 @@ def learn_factors(surprises: Snapshot) -> list[DataFrame]:
         lambda: with_row_number(pairs.select(movie.columns).distinct(), movie.columns, "item"),
         lambda: with_row_number(pairs.select(viewer.columns).distinct(), viewer.columns, "user"),
     )
-    blocks = max(spark.sparkContext.defaultParallelism, surprises.count // _PAIRS_PER_BLOCK)
+    blocks = tasks_for(spark, surprises.count)
     learner = ALS(ratingCol="surprise", **_ALS_SETTINGS).setNumBlocks(blocks)
     model = learner.fit(pairs.join(items, movie.columns).join(users, viewer.columns))
 

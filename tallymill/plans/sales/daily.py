@@ -48,7 +48,7 @@ def summarize_days(lines: DataFrame) -> DataFrame:
 
     ``avg_price`` is not weighted by quantity, and ``product_count`` counts lines, not products.
     """
-    # Dividing decimals rounds half a cent correctly, which a mean of doubles does not.
+    # A mean of doubles can land on the wrong side of half a cent, so decimals are divided.
     mean_price = F.try_divide(F.sum("price").cast("decimal(20,0)"), F.count("price"))
     return (
         reportable(lines)
@@ -90,11 +90,13 @@ def daily_sales_report(
 
     Both outputs are replaced by key, so the job can be run again after a stop.
     """
-    day = run_date - REPORT_LAG
-    lines = sales_for_date(spark, data_dir, day=day)
-    warn_about_negatives(lines)
+    return report_day(Workspace(spark, out_dir), read_lines(spark, data_dir), run_date - REPORT_LAG)
 
-    workspace = Workspace(spark, out_dir)
+
+def report_day(workspace: Workspace, lines: DataFrame, day: date) -> DataFrame:
+    """Store, export and return one day's report. The lines may as well come from a database."""
+    lines = require_columns(lines, LINE_COLUMNS).where(F.col("sale_date") == day)
+    warn_about_negatives(lines)
     table = workspace.table(DAILY_REPORTS)
     with cached(summarize_days(lines).hint("rebalance")) as report:
         table.upsert(report)

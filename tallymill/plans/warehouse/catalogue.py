@@ -80,11 +80,9 @@ def latest_details(responses: DataFrame) -> DataFrame:
     """Per movie, the ``genre_ids`` of its latest usable detail document; null for a bad id."""
     genre_ids = F.transform("entries", lambda entry: json_typed(entry["id"], "bigint"))
     details = parse_responses(responses.where(F.isnotnull("movie_id")), MOVIE_DETAILS).select(
-        "movie_id", "is_usable", *RESPONSE_ORDER, genre_ids.alias("genre_ids")
+        "movie_id", *RESPONSE_ORDER, genre_ids.alias("genre_ids")
     )
-    # Filtering after the aggregate, rather than before it, keeps each body to one parse.
-    latest = latest_per_key(details, ["movie_id"], ["is_usable", *RESPONSE_ORDER])
-    return latest.where("is_usable").select("movie_id", "response_id", "genre_ids")
+    return latest_per_key(details, ["movie_id"], RESPONSE_ORDER).drop("fetched_at")
 
 
 @job

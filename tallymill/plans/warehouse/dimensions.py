@@ -23,6 +23,7 @@ from tallymill.sources.inputs import (
     MOVIES,
     VIEWERS,
     read_table,
+    read_tables,
 )
 from tallymill.sources.ledger import insert_with_ledger
 from tallymill.sources.responses import ENTRY_ORDER
@@ -127,8 +128,7 @@ def load_movie_genres(
 ) -> DataFrame:
     """Rebuild the bridge between the known movies and genres from the saved detail documents."""
     workspace = Workspace(spark, out_dir)
-    inputs = (read_table(spark, data_dir, spec) for spec in (API_RESPONSES, MOVIES, GENRES))
-    reload_bridge(workspace, *inputs)
+    reload_bridge(workspace, *read_tables(spark, data_dir, API_RESPONSES, MOVIES, GENRES))
     return workspace.table(MOVIE_GENRES).read()
 
 

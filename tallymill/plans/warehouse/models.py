@@ -18,7 +18,7 @@ from tallymill.operators.merge import after_mark
 from tallymill.operators.statistics import null_counts
 from tallymill.plans.warehouse.star import CALENDAR, read_star
 from tallymill.sources.csv_files import read_export, read_header, write_csv
-from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_table
+from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
@@ -125,9 +125,8 @@ def movie_with_genre(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build and store the movie mart: each movie with its genres and its rating category."""
-    inputs = (read_table(spark, data_dir, spec) for spec in (MOVIES, MOVIE_GENRES, GENRES))
     table = model_table(Workspace(spark, out_dir), MOVIE_WITH_GENRE)
-    table.replace(movie_mart(*inputs))
+    table.replace(movie_mart(*read_tables(spark, data_dir, MOVIES, MOVIE_GENRES, GENRES)))
     return table.read()
 
 

@@ -13,7 +13,7 @@ from tallymill.operators.conform import union_all
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.facts import REQUIRED_VALUES
 from tallymill.plans.warehouse.models import LOWEST_CATEGORY, RATING_CATEGORIES, define_models
-from tallymill.plans.warehouse.star import FOREIGN_KEYS, read_star
+from tallymill.plans.warehouse.star import FOREIGN_KEYS, ForeignKey, read_star
 from tallymill.sources.inputs import VIEW_UPDATES, read_table
 
 DATA_TESTS = {
@@ -53,15 +53,17 @@ def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys in the bridge and the fact that have no parent, and count their rows."""
     star = read_star(spark, data_dir)
-    return union_all(
-        orphan_keys(star[key.child.name], key.column, star[key.parent.name], *key.parent.key).select(
-            F.lit(key.child.name).alias("child_table"),
-            F.lit(key.column).alias("child_column"),
-            F.col(key.column).cast("string").alias("missing_key"),
+
+    def orphans(link: ForeignKey) -> DataFrame:
+        child, parent = star[link.child.name], star[link.parent.name]
+        return orphan_keys(child, link.column, parent, *link.parent.key).select(
+            F.lit(link.child.name).alias("child_table"),
+            F.lit(link.column).alias("child_column"),
+            F.col(link.column).cast("string").alias("missing_key"),
             "orphan_rows",
         )
-        for key in FOREIGN_KEYS
-    )
+
+    return union_all(map(orphans, FOREIGN_KEYS))
 
 
 @job

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_parts
-from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_table
+from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
@@ -63,8 +63,8 @@ def calendar(
 
 def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All six tables of the star by name."""
-    tables = {spec.name: read_table(spark, data_dir, spec) for spec in INPUT_TABLES}
-    return {**tables, CALENDAR.name: calendar(spark)}
+    tables = zip(INPUT_TABLES, read_tables(spark, data_dir, *INPUT_TABLES))
+    return {spec.name: rows for spec, rows in tables} | {CALENDAR.name: calendar(spark)}
 
 
 def clear_children(workspace: Workspace, parent: TableSpec) -> None:

@@ -15,7 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine of the cluster."""
+    """``path`` in the absolute form in which Spark lists files."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same to any library on any machine."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 

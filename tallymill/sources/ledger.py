@@ -26,23 +26,23 @@ def insert_with_ledger(
     The ledger's key identifies a record and gives the order of arrival. A record that has a
     ``reject_reason`` or whose key is taken gets the outcome ``refusal``, one of ``refusals``.
 
-    Each record is judged once, and its outcome is in the ledger before the table changes. A rerun
+    Each record is decided once, and its outcome is in the ledger before the table changes. A rerun
     therefore gives the same outcomes and adds only what a stopped run left out.
     """
     key = table.spec.key
     was_inserted = F.col("outcome") == INSERTED
-    judged = ledger.read()
-    taken = table.read().select(*key).union(judged.where(was_inserted).select(*key))
-    with cached(unseen(judged, records, ledger.spec.key)) as new_records:
+    entries = ledger.read()
+    taken = table.read().select(*key).union(entries.where(was_inserted).select(*key))
+    with cached(unseen(entries, records, ledger.spec.key)) as new_records:
         outcome = F.when(F.col("is_inserted"), INSERTED).otherwise(refusal)
         decided = flag_inserts(taken, new_records, key, ledger.spec.key)
         ledger.append(decided.withColumn("outcome", outcome))
 
-    judged = ledger.read()
+    entries = ledger.read()
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in (INSERTED, *refusals)]
     figures, _ = run_together(
         table.spark,
-        judged.agg(*counts).first,
-        lambda: table.insert_new(judged.where(was_inserted)),
+        entries.agg(*counts).first,
+        lambda: table.insert_new(entries.where(was_inserted)),
     )
     return figures.asDict()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.sources import filesystem
 
 _LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 1_000
 
 
 def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame:
@@ -15,39 +16,40 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
 
     Returns a receipt per file: the row without its text, plus the ``stored_bytes`` and the
     ``stored_first_line`` as read back. Files are written when the receipts are computed, so save
-    these once. A retried task writes the same bytes again. ``root`` can be any URI that both Spark
-    and Arrow understand (file, hdfs, s3a, gs).
+    these once. A file that already has the right content is left alone, so a retried task or a
+    rerun writes only what is missing. ``root`` is a URI that both Spark and Arrow understand.
     """
-    root_uri = filesystem.qualify(files.sparkSession, root).replace("s3a://", "s3://", 1)
+    root_uri = filesystem.as_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
     carried = files.drop(text)
 
     # Nested and self-contained, so that executors need not have this package installed.
     def store(batches):
         import posixpath
+        import re
+        from functools import cache
 
         import pyarrow as pa
         from pyarrow import fs
 
         system, base = fs.FileSystem.from_uri(root_uri)
-        known_folders = set()
-        for batch in batches:
-            sizes, first_lines = [], []
-            for relative, content in zip(batch["_path"], batch["_content"]):
-                path = f"{base}/{relative.as_py()}"
-                folder = posixpath.dirname(path)
-                if folder not in known_folders:
-                    system.create_dir(folder)
-                    known_folders.add(folder)
+        make_folder = cache(system.create_dir)
+
+        def read(path):
+            with system.open_input_file(path) as source:
+                return source.read()
+
+        def store_one(relative, content):
+            path, wanted = f"{base}/{relative.as_py()}", content.as_py()
+            stored = read(path) if system.get_file_info(path).size == len(wanted) else None
+            if stored != wanted:
+                make_folder(posixpath.dirname(path))
                 with system.open_output_stream(path, compression=None) as sink:
-                    sink.write(content.as_py())
-                with system.open_input_file(path) as stored:
-                    sizes.append(stored.size())
-                    head = b""
-                    while block := stored.read(65_536):
-                        head += block
-                        if b"\n" in block or b"\r" in block:
-                            break
-                    first_lines.append(head.splitlines()[0].decode() if head else "")
+                    sink.write(wanted)
+                stored = read(path)
+            return len(stored), re.match(rb"[^\r\n]*", stored)[0].decode()
+
+        for batch in filter(len, batches):
+            sizes, first_lines = zip(*map(store_one, batch["_path"], batch["_content"]))
             yield (
                 batch.append_column("stored_bytes", pa.array(sizes, pa.int64()))
                 .append_column("stored_first_line", pa.array(first_lines, pa.string()))
@@ -74,6 +76,10 @@ def safe_path(key: Column) -> Column:
     def escape(text: Column, character: str) -> Column:
         return F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
 
+    def within(text: Column, size: int) -> Column:
+        digest = F.concat(F.lit("%%"), F.sha2(text, 256))
+        return F.when(F.octet_length(text) > size, digest).otherwise(text)
+
     names = F.split(escape(escape(key, "%"), "\0"), "/")
 
     def safe_name(name: Column, position: Column) -> Column:
@@ -81,22 +87,21 @@ def safe_path(key: Column) -> Column:
         is_plain = name.contains(".") & ~name.isin(".", "..")
         as_file = F.when(is_plain, name).otherwise(F.concat(name, F.lit("%")))
         safe = F.when(position < F.size(names) - 1, as_folder).otherwise(as_file)
-        digest = F.concat(F.lit("%%"), F.sha2(safe, 256))
-        return F.when(F.octet_length(safe) > _LONGEST_NAME_BYTES, digest).otherwise(safe)
+        return within(safe, _LONGEST_NAME_BYTES)
 
-    return F.array_join(F.transform(names, safe_name), "/")
+    return within(F.array_join(F.transform(names, safe_name), "/"), _LONGEST_PATH_BYTES)
 
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The files under a folder as ``landed_files`` notices, so that any file job can run on them.
+    """The files under a folder as ``landed_files`` notices. A changed file is a new arrival.
 
     Spark does not list files that are empty or whose name starts with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    root_length = F.length(F.url_decode(F.lit(filesystem.qualify(spark, root).replace("+", "%2B"))))
+    key = F.substr("path", F.lit(len(filesystem.qualify(spark, root).rstrip("/")) + 2))
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("arrival_id"),
-        F.substr("path", root_length + 2).alias("object_key"),
+        F.xxhash64(key, "modificationTime").alias("arrival_id"),
+        key.alias("object_key"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )

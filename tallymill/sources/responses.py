@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.parsing import computed_once
+
 RESPONSE_ORDER = ("fetched_at", "response_id")
 ENTRY_ORDER = (*RESPONSE_ORDER, "entry_no")
 
@@ -30,10 +32,10 @@ class Feed:
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's successful responses, with ``is_usable`` and the list's ``entries``.
+    """The feed's usable responses, with the list's ``entries`` in place of the body.
 
-    A body is usable if it is one well-formed JSON object. ``entries`` is null for other bodies, and
-    where the list is absent or null.
+    A response is usable if the call succeeded and its body is one well-formed JSON object.
+    ``entries`` is null where the list is absent or null.
     """
     # Spark's parser stops after the first value. A mark behind the body exposes trailing junk.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
@@ -42,23 +44,17 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return (
         responses.where((F.col("endpoint") == feed.endpoint) & (F.col("http_status") == _HTTP_OK))
         .withColumn("framed", framed)
-        .withColumn("document", document)
-        .withColumns(
-            {"is_usable": F.isnotnull("document"), "entries": F.col("document")[feed.list_key]}
-        )
+        .withColumn("document", computed_once(document))
+        .where(F.isnotnull("document"))
+        .withColumn("entries", F.col("document")[feed.list_key])
         .drop("body", "framed", "document")
     )
 
 
 def explode_entries(parsed: DataFrame) -> DataFrame:
     """One row per list element: the response's columns, ``entry_no`` from 1, and ``entry``."""
-    # A plain explode would make Spark add a filter that parses every body again.
-    exploded = parsed.select("*", F.posexplode_outer("entries").alias("position", "entry"))
-    return (
-        exploded.where(F.isnotnull("position"))
-        .withColumn("entry_no", F.col("position") + 1)
-        .drop("entries", "position", "is_usable")
-    )
+    exploded = parsed.select("*", F.posexplode("entries").alias("position", "entry"))
+    return exploded.withColumn("entry_no", F.col("position") + 1).drop("entries", "position")
 
 
 def read_entries(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, count_while
 from tallymill.operators.conform import conform, empty_table
-from tallymill.operators.merge import unseen, upsert
+from tallymill.operators.joins import is_small
+from tallymill.operators.merge import by_changed_key, unseen, upsert
 from tallymill.sources import filesystem
 from tallymill.sources.schema import TableSpec
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 # Spark would cut the timestamps in JSON to milliseconds.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
@@ -69,6 +73,9 @@ class StoredTable:
             self._writer(arranged).save(self.path, mode="overwrite")
 
         count = count_while(self._arrange(rows), write)
+        if self._levels and not count:
+            # Without a file, readers could not tell the table's columns.
+            self._write_empty("/".join(f"{name}=0" for name in self._levels))
         filesystem.write_text(self.spark, self._pending_note, "")
         return count
 
@@ -97,41 +104,52 @@ class StoredTable:
             stored = self._read(self._partitions_of(rows)) if is_local else self.read()
             self.append(unseen(stored, rows, self.spec.key))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or wholly replace the rows of ``changes``, which holds each key once."""
-        self.merge(changes, lambda stored, incoming: upsert(stored, incoming, self.spec.key))
+    def upsert(self, changes: DataFrame, combine: Combine | None = None) -> None:
+        """Insert or wholly replace the rows of ``changes``, which holds each key once.
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``."""
+        With ``combine``, the new rows are instead ``combine(stored rows, changes)``. It is given at
+        least the stored rows of the changed keys, and has to pass any others through.
+        """
         if not self._levels:
             raise ValueError(f"Table {self.spec.name} needs a partitioning to be merged into")
+        key = list(self.spec.key)
+        merge = combine or partial(upsert, keys=key)
         with cached(changes):
             if not self.exists():
-                self.replace(combine(self.read(), changes))
+                self.replace(merge(self.read(), changes))
+                return
+            touched = self._partitions_touched_by(changes)
+            if not touched:
                 return
-            affected = changes
-            if not self._key_fixes_partition():
-                superseded = self.read().join(changes, list(self.spec.key), "semi")
-                affected = superseded.unionByName(changes, allowMissingColumns=True)
-            if touched := self._partitions_of(affected):
-                self._rewrite(combine(self._read(touched), changes), touched)
+            stored = self._read(touched)
+            if is_small(changes.select(key)):
+                # The keys are broadcast, so unchanged rows go from file to file without a shuffle.
+                old, unchanged = by_changed_key(stored, changes, key)
+                new = self._arrange(combine(old, changes) if combine else changes)
+                self._rewrite(unchanged.withColumns(self._level_values()).union(new), touched)
+            else:
+                self._rewrite(self._arrange(merge(stored, changes)), touched)
 
     def replace_partition(self, value: Column, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of the partition that ``value`` falls in."""
         self.create_if_absent()
         self._publish_pending()
         member = self.spark.range(1).select(value.alias(self.spec.partitioning.column))
-        self._rewrite(rows, self._partitions_of(member))
+        self._rewrite(self._arrange(rows), self._partitions_of(member))
 
     def _key_fixes_partition(self) -> bool:
         """Whether all versions of a row belong in the same partition."""
         return bool(self._levels) and self.spec.partitioning.column in self.spec.key
 
-    def _rewrite(self, rows: DataFrame, partitions: list[str]) -> None:
+    def _partitions_touched_by(self, changes: DataFrame) -> list[str]:
+        if self._key_fixes_partition():
+            return self._partitions_of(changes)
+        superseded, _ = by_changed_key(self.read(), changes, self.spec.key)
+        return self._partitions_of(superseded.unionByName(changes, allowMissingColumns=True))
+
+    def _rewrite(self, arranged: DataFrame, partitions: list[str]) -> None:
         staged = filesystem.FreshFolder(self.spark, self._staging, "merge")
-        self._writer(self._arrange(rows)).save(staged.path)
+        self._writer(arranged).save(staged.path)
         emptied = set(partitions) - set(self._present(staged.path, partitions))
         note = {"staged": staged.name, "emptied": sorted(emptied)}
         filesystem.write_text(self.spark, self._pending_note, json.dumps(note))
@@ -145,9 +163,12 @@ class StoredTable:
         staged = self._load([f"{self._staging}/{note['staged']}"]).withColumns(self._level_values())
         self._writer(staged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for partition in note["emptied"]:
-            self._load([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
+            self._write_empty(partition)
         filesystem.write_text(self.spark, self._pending_note, "")
 
+    def _write_empty(self, partition: str) -> None:
+        self._load([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
+
     def _level_values(self) -> dict[str, Column]:
         return {name: F.expr(f"coalesce({value}, 0)") for name, value in self._levels.items()}
 

@@ -143,7 +143,7 @@ def stream_bar_upsert(
             workspace.set_aside(f"streamed_bar_files/batch={batch_id}", failed)
             records = landed.accepted_records(parsed).select(*_STREAMED_COLUMNS)
             loadable = star_join(records, {"arrival_id": failed.select("arrival_id")}, "anti")
-            table.merge(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_newer)
+            table.upsert(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_newer)
             load_log.insert_new(audit.where("status = 'success'"))
 
     arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)

@@ -86,7 +86,7 @@ def stream_latest_indicators(
         updates.select(*_VERSIONED_BAR),
         workspace,
         "latest_indicators",
-        lambda batch, _: table.merge(batch, apply_updates),
+        lambda batch, _: table.upsert(batch, apply_updates),
         every,
     )
     return table.read().drop("recent_bars")

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import SHUFFLE_PARTITIONS, briefly, shuffle_partitions
+from tallymill.sources import filesystem
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
@@ -17,6 +19,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
+    if not filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet"):
+        raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
     reader = spark.readStream.schema(spec.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -33,16 +37,23 @@ def run_stream(
     name: str,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass each batch of new or changed rows to ``write_batch``, resuming where ``name`` stopped."""
+    """Pass each batch of new or changed rows to ``write_batch``, from where ``name`` stopped.
+
+    A stream that has state commits every partition of it in every batch, and keeps the number that
+    it first started with. ``state_partitions`` holds that number down where the state is small.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", workspace.path("checkpoints", name))
         .foreachBatch(write_batch)
         .trigger(**trigger)
-        .start()
     )
+    usual = shuffle_partitions(workspace.spark)
+    with briefly(workspace.spark, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

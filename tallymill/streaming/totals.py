@@ -16,6 +16,8 @@ from tallymill.sources.schema import TableSpec, by_month
 from tallymill.sources.workspace import Workspace
 from tallymill.streaming.runner import read_stream, run_stream
 
+STATE_PARTITIONS = 32
+
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
     {"hour_start": "timestamp_ntz", "action_name": "string", "event_count": "bigint"},
@@ -34,11 +36,8 @@ def stream_daily_sales(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the daily category report current as sales lines arrive, however late."""
-    workspace = Workspace(spark, out_dir)
-    table = workspace.table(DAILY_REPORTS)
     report = summarize_days(read_stream(spark, data_dir, SHOP_SALES, files_per_batch))
-    run_stream(report, workspace, "daily_sales", lambda rows, _: table.upsert(rows), every)
-    return table.read()
+    return _keep_current(report, Workspace(spark, out_dir), DAILY_REPORTS, every)
 
 
 @job
@@ -51,8 +50,6 @@ def stream_hourly_activity(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the hourly count of each action current as the activity log grows."""
-    workspace = Workspace(spark, out_dir)
-    table = workspace.table(HOURLY_ACTIVITY)
     counts = (
         read_stream(spark, data_dir, USER_LOGS, files_per_batch)
         .where(F.isnotnull("created_at"))
@@ -60,5 +57,17 @@ def stream_hourly_activity(
         .groupBy("hour_start", "action_name")
         .agg(F.count("*").alias("event_count"))
     )
-    run_stream(counts, workspace, "hourly_activity", lambda rows, _: table.upsert(rows), every)
+    return _keep_current(counts, Workspace(spark, out_dir), HOURLY_ACTIVITY, every)
+
+
+def _keep_current(
+    totals: DataFrame, workspace: Workspace, spec: TableSpec, every: str | None
+) -> DataFrame:
+    """Upsert the totals that each batch changed. They are whole totals, so a replay is harmless."""
+    table = workspace.table(spec)
+
+    def write_batch(changed: DataFrame, _: int) -> None:
+        table.upsert(changed)
+
+    run_stream(totals, workspace, spec.name, write_batch, every, STATE_PARTITIONS)
     return table.read()

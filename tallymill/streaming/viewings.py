@@ -42,7 +42,7 @@ def stream_view_merge(
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         keyed, keyless = split_by_key(updates, VIEW_LOGS.key)
         workspace.set_aside(f"streamed_viewings/batch={batch_id}", keyless)
-        table.merge(latest_per_key(keyed, VIEW_LOGS.key, _VERSION), keep_newer)
+        table.upsert(latest_per_key(keyed, VIEW_LOGS.key, _VERSION), keep_newer)
 
     arrivals = read_stream(spark, data_dir, VIEW_UPDATES, files_per_batch)
     run_stream(arrivals, workspace, "view_merge", write_batch, every)

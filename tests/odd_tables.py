@@ -67,11 +67,12 @@ def _shop(random: Random) -> dict[str, list]:
     categories = [None, "Toys", "toys ", "", "date", "a.b`", "공예", "pets", *["toys"] * 9]
     quantities = [None, -2, 0, 1, 4, 5, 9, 10, 100_000]
     prices = [None, -1, 0, 1, 2, 99, 2**31 - 1]
-    lines = [_draw(random, days, categories, [None, *TEXTS], quantities, prices) for _ in range(300)]
+    products, times = [None, *TEXTS], [None, *TIMES]
+    lines = [_draw(random, days, categories, products, quantities, prices) for _ in range(300)]
     return {
-        "user_logs": [(n * 2**33, *_draw(random, users, actions, [None, *TIMES])) for n in range(90)],
+        "user_logs": [(n * 2**33, *_draw(random, users, actions, times)) for n in range(90)],
         "shop_sales": [
-            (n * n - 50, *line, random.choice([None, *TIMES]))
+            (n * n - 50, *line, random.choice(times))
             for n, line in enumerate(_with_copies(random, lines))
         ],
     }
@@ -79,7 +80,8 @@ def _shop(random: Random) -> dict[str, list]:
 
 def _prices(random: Random) -> dict[str, list]:
     def values() -> tuple:
-        usual = _draw(random, [98, 100], [100, 103], [95, 98, 100], [100], [1, 1, 2, 4, 9, 30, 1001])
+        volumes = [1, 1, 2, 4, 9, 30, 1001]
+        usual = _draw(random, [98, 100], [100, 103], [95, 98, 100], [100], volumes)
         rate = random.choice([0.0, -0.0, 0.05, -0.05, 0.0499, 0.3, 1e-7])
         amounts = [_mostly(random, value, None, 0, -5, 200, odds=0.03) for value in usual]
         return (*amounts, _mostly(random, rate, None, math.nan, odds=0.03))
@@ -184,7 +186,8 @@ def _responses(random: Random) -> dict[str, list]:
             for _ in range(random.randrange(8))
         ]
         document = _mostly(random, {list_key: entries}, {}, {list_key: None}, {list_key: "none"})
-        good = json.dumps(document, ensure_ascii=random.random() < 0.5, indent=_mostly(random, None, 1))
+        style = {"ensure_ascii": random.random() < 0.5, "indent": _mostly(random, None, 1)}
+        good = json.dumps(document, **style)
         return _mostly(random, good, None, "", "null", "<html>", good[:-1], good + "}", f"[{good}]")
 
     feeds = {

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tallymill.expected import expected_sql
@@ -34,6 +38,26 @@ _ARROW_TYPES = {
 }
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+BOM = "\N{BYTE ORDER MARK}"
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: Any, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
+    """Expect the block to be stopped by the first call of ``owner.name`` that ``when`` accepts."""
+    original = getattr(owner, name)
+
+    def stop_or_call(*arguments: Any, **keywords: Any) -> Any:
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped by the"):
+        yield
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
@@ -105,6 +129,13 @@ def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def data_files(folder: Path, suffix: str) -> list[Path]:
     """The files that a reader of ``folder`` sees."""
     return sorted(

@@ -12,11 +12,12 @@ JOBS = all_jobs()
 every_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
 
 
-def test_only_approximate_and_learned_results_lack_a_statement():
+def test_every_exact_result_over_the_input_tables_has_a_statement():
     assert set(JOBS) - set(STATEMENTS) == {
         "adjusted_movie_ratings",
         "approx_bar_quartiles",
         "approx_movie_audience",
+        "collect_landed_files",
         "movie_recommendations",
         "rating_prediction",
         "sales_demand_forecast",
