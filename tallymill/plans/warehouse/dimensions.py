@@ -15,7 +15,7 @@ from tallymill.operators.joins import flag_parents
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import earliest_per_key
 from tallymill.plans.warehouse.catalogue import genre_records, latest_details, movie_records
-from tallymill.plans.warehouse.star import STORED_VIEWERS, clear_children
+from tallymill.plans.warehouse.star import MOVIE_OUTCOMES, STORED_VIEWERS, clear_dependents
 from tallymill.sources.inputs import (
     API_RESPONSES,
     GENRES,
@@ -32,17 +32,6 @@ from tallymill.sources.workspace import Workspace
 
 # One row per reload with the last id that it gave out. It outlives the dimension being emptied.
 VIEWER_IDS_USED = TableSpec("viewer_ids_used", {"user_id": "bigint"}, key=("user_id",))
-MOVIE_OUTCOMES = TableSpec(
-    "movie_outcomes",
-    {
-        **API_RESPONSES.pick("fetched_at", "response_id"),
-        "entry_no": "int",
-        "outcome": "string",
-        "reject_reason": "string",
-        **MOVIES.columns,
-    },
-    key=ENTRY_ORDER,
-)
 
 
 def reload_dimension(
@@ -101,7 +90,7 @@ def load_genres(
     """Reload the genre dimension from the saved genre lists, after emptying the bridge."""
     workspace = Workspace(spark, out_dir)
     records = genre_records(read_table(spark, data_dir, API_RESPONSES))
-    clear_children(workspace, GENRES)
+    clear_dependents(workspace, GENRES)
     reload_dimension(workspace, GENRES, records, load_time)
     return workspace.table(GENRES).read().drop("created_at")
 
@@ -117,7 +106,7 @@ def load_movies(
     """Reload the movie dimension from the saved pages, after emptying the fact and the bridge."""
     workspace = Workspace(spark, out_dir)
     records = movie_records(read_table(spark, data_dir, API_RESPONSES))
-    clear_children(workspace, MOVIES)
+    clear_dependents(workspace, MOVIES)
     reload_dimension(workspace, MOVIES, records, load_time)
     return workspace.table(MOVIES).read().drop("created_at")
 
@@ -182,6 +171,6 @@ def load_viewers(
         start=last_id + 1,
     )
     ids_used.append(renumbered.agg(F.max("user_id").alias("user_id")))
-    clear_children(workspace, VIEWERS)
+    clear_dependents(workspace, VIEWERS)
     table.replace(renumbered.withColumn("created_at", wall_clock(load_time)))
     return table.read().select("user_id", "source_user_id", "username", "age_group", "region")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.actions import cached
 from tallymill.functions.dates import wall_clock
 from tallymill.jobs import job
 from tallymill.operators.conform import fill_defaults, union_all
@@ -14,21 +15,15 @@ from tallymill.operators.joins import flag_parents
 from tallymill.operators.merge import after_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
-from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY
-from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEW_UPDATES, VIEWERS, read_table
+from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY, VIEWING_OUTCOMES
+from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEW_UPDATES, VIEWERS, read_tables
 from tallymill.sources.ledger import INSERTED, insert_with_ledger
-from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
 REQUIRED_VALUES = ("view_id", "movie_id", "user_id", "view_date")
+VERSION_ORDER = ("created_at", "update_id")
 REFUSALS = ("missing_value", "unknown_movie", "unknown_user", "unknown_date", "duplicate_id")
 
-VIEWING_OUTCOMES = TableSpec(
-    "viewing_outcomes",
-    {"update_id": "bigint", "outcome": "string", **VIEW_LOGS.columns},
-    key=VIEW_UPDATES.key,
-)
-
 
 def check_viewings(viewings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Add a ``reject_reason`` to viewings that lack a required value or one of their parents."""
@@ -55,18 +50,17 @@ def load_view_facts(
     A viewing needs its required values, a known movie, viewer and date, and an unused id. A missing
     view count becomes 1 and a missing time the ``load_time``.
     """
+    stored, updates, movies, viewers = read_tables(
+        spark, data_dir, VIEW_LOGS, VIEW_UPDATES, MOVIES, VIEWERS
+    )
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(VIEW_LOGS, starts_as=read_table(spark, data_dir, VIEW_LOGS))
-    ledger = workspace.table(VIEWING_OUTCOMES)
+    table, ledger = workspace.table(VIEW_LOGS, starts_as=stored), workspace.table(VIEWING_OUTCOMES)
 
-    updates = fill_defaults(
-        read_table(spark, data_dir, VIEW_UPDATES).drop("run_no"),
-        {"view_count": F.lit(1), "created_at": wall_clock(load_time)},
-    )
-    movies, viewers = read_table(spark, data_dir, MOVIES), read_table(spark, data_dir, VIEWERS)
-    checked = check_viewings(updates.distinct(), movies, viewers)
+    defaults = {"view_count": F.lit(1), "created_at": wall_clock(load_time)}
     refusal = F.coalesce("reject_reason", F.lit("duplicate_id"))
-    counts = insert_with_ledger(table, ledger, checked, refusal, REFUSALS)
+    with cached(updates.drop("run_no").distinct()) as arrived:
+        checked = check_viewings(fill_defaults(arrived, defaults), movies, viewers)
+        counts = insert_with_ledger(table, ledger, checked, refusal, REFUSALS)
 
     outcomes = ledger.read()
     workspace.set_aside("view_updates", outcomes.where(F.col("outcome") != INSERTED))
@@ -82,25 +76,32 @@ def incremental_view_facts(
 
     A row that is stamped at or before that mark never loads; ``stream_view_merge`` keeps those too.
     """
+    stored, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)
     workspace = Workspace(spark, out_dir)
-    table = model_table(workspace, FACT_VIEWLOG, read_table(spark, data_dir, VIEW_LOGS))
+    table = model_table(workspace, FACT_VIEWLOG, starts_as=stored)
     table.create_if_absent()
 
-    updates, keyless = split_by_key(read_table(spark, data_dir, VIEW_UPDATES), VIEW_LOGS.key)
+    pending, keyless = split_by_key(updates, VIEW_LOGS.key)
     without_id = workspace.set_aside("incremental_view_facts", keyless)
-    # Each run's mark depends on the run before it, so runs are applied one after the other.
-    runs = sorted(run_no for (run_no,) in updates.select("run_no").distinct().collect())
-    for run_no in runs:
-        fresh = after_mark(table.read(), updates.where(F.col("run_no") == run_no), "created_at")
-        table.upsert(latest_per_key(fresh, VIEW_LOGS.key, ["created_at", "update_id"]))
-    workspace.report("incremental_view_facts", runs=len(runs), without_id=without_id)
+    runs = []
+    # Each mark depends on the run before, so runs take turns. One with nothing new is passed over.
+    while True:
+        fresh = after_mark(table.read(), pending, "created_at")
+        (run_no,) = fresh.agg(F.min("run_no")).first()
+        if run_no is None:
+            break
+        taken = fresh.where(F.col("run_no") == run_no)
+        table.upsert(latest_per_key(taken, VIEW_LOGS.key, VERSION_ORDER))
+        pending = pending.where(F.col("run_no") > run_no)
+        runs.append(run_no)
+    workspace.report("incremental_view_facts", runs=runs, without_id=without_id)
     return table.read()
 
 
 @job
 def view_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put stored and newly arrived viewings into one history, marked by origin; drop nothing."""
+    tables = zip(("stored", "update"), read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES))
     return union_all(
-        read_table(spark, data_dir, spec).select(F.lit(origin).alias("origin"), *VIEW_LOGS.columns)
-        for origin, spec in (("stored", VIEW_LOGS), ("update", VIEW_UPDATES))
+        rows.select(F.lit(origin).alias("origin"), *VIEW_LOGS.columns) for origin, rows in tables
     )

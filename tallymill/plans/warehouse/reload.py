@@ -7,8 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.actions import cached, run_together
+from tallymill.actions import run_together
 from tallymill.jobs import job
+from tallymill.operators.joins import is_small
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.catalogue import genre_records, movie_records
 from tallymill.plans.warehouse.dimensions import reload_bridge, reload_dimension
@@ -20,9 +21,10 @@ from tallymill.plans.warehouse.star import (
     INPUT_TABLES,
     STORED_VIEWERS,
     calendar,
-    clear_children,
+    clear_dependents,
 )
-from tallymill.sources.inputs import API_RESPONSES, GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_table
+from tallymill.sources.inputs import API_RESPONSES, GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
+from tallymill.sources.scratch import Snapshot
 from tallymill.sources.workspace import Workspace
 
 
@@ -41,11 +43,10 @@ def warehouse_reload(
     """
     workspace = Workspace(spark, out_dir)
     load_time = load_time or datetime.now(timezone.utc)
-    responses = read_table(spark, data_dir, API_RESPONSES)
-    people = read_table(spark, data_dir, VIEWERS).withColumn("source_user_id", F.col("user_id"))
-    viewings = read_table(spark, data_dir, VIEW_LOGS)
+    responses, people, viewings = read_tables(spark, data_dir, API_RESPONSES, VIEWERS, VIEW_LOGS)
+    people = people.withColumn("source_user_id", F.col("user_id"))
 
-    clear_children(workspace, MOVIES)
+    clear_dependents(workspace, MOVIES)
     run_together(
         spark,
         lambda: reload_dimension(workspace, MOVIES, movie_records(responses), load_time),
@@ -57,7 +58,7 @@ def warehouse_reload(
     run_together(
         spark,
         lambda: reload_bridge(workspace, responses, movies, genres),
-        lambda: _reload_fact(workspace, check_viewings(viewings, movies, viewers)),
+        lambda: reload_fact(workspace, viewings, movies, viewers),
     )
 
     star = {spec.name: workspace.table(spec).read() for spec in (*INPUT_TABLES, CALENDAR)}
@@ -66,8 +67,17 @@ def warehouse_reload(
     return count_tables(models, "model")
 
 
-def _reload_fact(workspace: Workspace, checked: DataFrame) -> None:
-    with cached(checked):
-        inserted = workspace.table(VIEW_LOGS).replace(checked.where(F.isnull("reject_reason")))
-        rejected = workspace.set_aside(VIEW_LOGS.name, checked.where(F.isnotnull("reject_reason")))
+def reload_fact(
+    workspace: Workspace, viewings: DataFrame, movies: DataFrame, viewers: DataFrame
+) -> None:
+    """Replace the fact table by the viewings that have all their parents; set the others aside."""
+    checked = check_viewings(viewings, movies, viewers)
+    if not (is_small(movies.select("movie_id")) and is_small(viewers.select("user_id"))):
+        # Joins that shuffle cost more to repeat for the second output than to keep.
+        checked = Snapshot(checked, "checked-viewings").rows
+    inserted, rejected = run_together(
+        workspace.spark,
+        lambda: workspace.table(VIEW_LOGS).replace(checked.where(F.isnull("reject_reason"))),
+        lambda: workspace.set_aside(VIEW_LOGS.name, checked.where(F.isnotnull("reject_reason"))),
+    )
     workspace.report("load_view_logs", inserted=inserted, rejected=rejected)

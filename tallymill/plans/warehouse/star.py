@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_parts
 from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
+from tallymill.sources.responses import ENTRY_ORDER
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
@@ -31,6 +32,26 @@ CALENDAR = TableSpec(
 )
 STORED_VIEWERS = replace(VIEWERS, columns={**VIEWERS.columns, "source_user_id": "bigint"})
 
+# What became of each record that was offered to a table. A ledger is emptied with its table.
+MOVIE_OUTCOMES = TableSpec(
+    "movie_outcomes",
+    {
+        "fetched_at": "timestamp_ntz",
+        "response_id": "bigint",
+        "entry_no": "int",
+        "outcome": "string",
+        "reject_reason": "string",
+        **MOVIES.columns,
+    },
+    key=ENTRY_ORDER,
+)
+VIEWING_OUTCOMES = TableSpec(
+    "viewing_outcomes",
+    {"update_id": "bigint", "outcome": "string", **VIEW_LOGS.columns},
+    key=("update_id",),
+)
+_LEDGERS = {MOVIES.name: MOVIE_OUTCOMES, VIEW_LOGS.name: VIEWING_OUTCOMES}
+
 INPUT_TABLES = (MOVIES, GENRES, MOVIE_GENRES, VIEWERS, VIEW_LOGS)
 
 
@@ -67,8 +88,11 @@ def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {spec.name: rows for spec, rows in tables} | {CALENDAR.name: calendar(spark)}
 
 
-def clear_children(workspace: Workspace, parent: TableSpec) -> None:
-    """Empty the stored tables that point to ``parent``, so that reloading it leaves no orphans."""
-    for foreign_key in FOREIGN_KEYS:
-        if foreign_key.parent.name == parent.name:
-            workspace.table(foreign_key.child).clear()
+def clear_dependents(workspace: Workspace, table: TableSpec) -> None:
+    """Empty whatever is stored about the rows of ``table``, so that a reload leaves no orphans."""
+    if table.name in _LEDGERS:
+        workspace.table(_LEDGERS[table.name]).clear()
+    for link in FOREIGN_KEYS:
+        if link.parent.name == table.name:
+            clear_dependents(workspace, link.child)
+            workspace.table(link.child).clear()

@@ -135,24 +135,6 @@ VIEW_UPDATES = TableSpec(
     key=("update_id",),
 )
 
-INPUTS = {
-    spec.name: spec
-    for spec in (
-        USER_LOGS,
-        SHOP_SALES,
-        DAILY_BARS,
-        BAR_UPDATES,
-        LANDED_FILES,
-        API_RESPONSES,
-        MOVIES,
-        GENRES,
-        MOVIE_GENRES,
-        VIEWERS,
-        VIEW_LOGS,
-        VIEW_UPDATES,
-    )
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """An input table under its declared types.

@@ -21,7 +21,8 @@ def read_stream(
     """An input table as a stream of its files, under its declared schema."""
     if not filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet"):
         raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
-    reader = spark.readStream.schema(spec.ddl)
+    # By default, a file that turns up with a week-old modification time would be passed over.
+    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

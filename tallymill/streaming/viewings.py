@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import job
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
+from tallymill.plans.warehouse.facts import VERSION_ORDER
 from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES, read_table
 from tallymill.sources.workspace import Workspace
 from tallymill.streaming.runner import read_stream, run_stream
@@ -18,7 +19,6 @@ from tallymill.streaming.runner import read_stream, run_stream
 STREAMED_VIEWINGS = replace(
     VIEW_LOGS, name="streamed_viewings", columns={**VIEW_LOGS.columns, "update_id": "bigint"}
 )
-_VERSION = ("created_at", "update_id")
 
 
 @job
@@ -37,12 +37,12 @@ def stream_view_merge(
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
         values = list(VIEW_LOGS.without(*VIEW_LOGS.key))
-        return upsert_columns(stored, changes, VIEW_LOGS.key, values, version=_VERSION)
+        return upsert_columns(stored, changes, VIEW_LOGS.key, values, version=VERSION_ORDER)
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         keyed, keyless = split_by_key(updates, VIEW_LOGS.key)
         workspace.set_aside(f"streamed_viewings/batch={batch_id}", keyless)
-        table.upsert(latest_per_key(keyed, VIEW_LOGS.key, _VERSION), keep_newer)
+        table.upsert(latest_per_key(keyed, VIEW_LOGS.key, VERSION_ORDER), keep_newer)
 
     arrivals = read_stream(spark, data_dir, VIEW_UPDATES, files_per_batch)
     run_stream(arrivals, workspace, "view_merge", write_batch, every)

@@ -7,7 +7,7 @@ import pytest
 from tallymill import build_session
 from tallymill.sources.scratch import scratch_space
 from tests.odd_tables import fill_with_odd_rows
-from tests.support import InputFolder
+from tests.support import AS_IF_LARGE, InputFolder
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +45,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Make small tables take the paths of large ones: no broadcast, and several partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

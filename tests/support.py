@@ -23,7 +23,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallymill.expected import expected_sql
-from tallymill.sources.inputs import INPUTS
+from tallymill.sources import inputs
+from tallymill.sources.schema import TableSpec
+
+INPUTS = {spec.name: spec for spec in vars(inputs).values() if isinstance(spec, TableSpec)}
+BOM = "\N{BYTE ORDER MARK}"
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -38,8 +46,6 @@ _ARROW_TYPES = {
 }
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
-BOM = "\N{BYTE ORDER MARK}"
-
 
 class Stop(Exception):
     """Stands for a job being killed."""
@@ -72,7 +78,7 @@ class InputFolder:
         for name in INPUTS:
             self.add(name, [])
 
-    def add(self, table: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> None:
+    def add(self, table: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> Path:
         """Add one file. Dates and times may be ISO text, and columns that a row omits are null."""
         columns = INPUTS[table].columns
         records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
@@ -80,9 +86,10 @@ class InputFolder:
             name: pa.array([_typed(row.get(name), kind) for row in records], _ARROW_TYPES[kind])
             for name, kind in columns.items()
         }
-        folder = Path(self.path, f"{table}.parquet")
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.table(arrays), folder / f"{uuid4().hex}.parquet")
+        path = Path(self.path, f"{table}.parquet", f"{uuid4().hex}.parquet")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(arrays), path)
+        return path
 
 
 def response(response_id: int, endpoint: str, body: Any, **columns: Any) -> dict[str, Any]:

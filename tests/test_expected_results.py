@@ -1,15 +1,51 @@
-"""Every job against the SQL statement of its result, on usual, odd and empty tables."""
+"""Every job against the SQL statement of its result, on sample, odd and empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.expected import STATEMENTS
 from tallymill.jobs import all_jobs
-from tests.support import assert_as_stated, sample_dir
+from tests.support import AS_IF_LARGE, InputFolder, assert_as_stated, sample_dir
 
 JOBS = all_jobs()
-every_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+
+# The odd rows also go through the joins of large tables, in a zone with daylight saving time.
+SETTINGS = {
+    "sample": {},
+    "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, tmp_path_factory):
+    """The selected cases, run a few at a time because each leaves most cores idle."""
+    folders = {
+        "sample": sample_dir("sf0.01"),
+        "odd": odd_dir,
+        "empty": InputFolder(tmp_path_factory.mktemp("empty")).path,
+    }
+
+    def compare(tables, name):
+        session = spark.newSession()
+        for setting, value in SETTINGS[tables].items():
+            session.conf.set(setting, value)
+        assert_as_stated(JOBS[name](session, folders[tables]), name, folders[tables])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_the_result_is_as_stated(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_every_exact_result_over_the_input_tables_has_a_statement():
@@ -22,21 +58,3 @@ def test_every_exact_result_over_the_input_tables_has_a_statement():
         "rating_prediction",
         "sales_demand_forecast",
     }
-
-
-@every_stated_job
-def test_on_the_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
-
-
-@every_stated_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_rows_with_shuffled_joins_in_another_time_zone(spark, configure, odd_dir, name):
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    assert_as_stated(JOBS[name](spark, odd_dir), name, odd_dir)
-
-
-@every_stated_job
-def test_on_empty_tables(spark, inputs, name):
-    assert_as_stated(JOBS[name](spark, inputs.path), name, inputs.path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,7 +42,8 @@ def test_a_restart_reads_only_new_files_and_counts_late_events(spark, configure,
     configure("spark.sql.shuffle.partitions", "100")
     inputs.add("user_logs", [(1, 1, None, "2025-01-01 10:59:59"), (2, 1, "view", "2025-12-31")])
     stream_hourly_activity(spark, inputs.path, out_dir=out)
-    inputs.add("user_logs", [(3, 1, None, "2025-01-01 10:00:00")])
+    late_file = inputs.add("user_logs", [(3, 1, None, "2025-01-01 10:00:00")])
+    os.utime(late_file, (0, 86_400))
     for _ in range(2):
         counts = stream_hourly_activity(spark, inputs.path, out_dir=out)
         assert rows_of(counts, "action_name", "event_count") == [("view", 1), (None, 2)]

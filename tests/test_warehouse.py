@@ -151,6 +151,24 @@ def test_a_stopped_fact_load_is_completed_without_inserting_twice(spark, sources
     assert counts == {"inserted": 2, "unknown_movie": 1, "duplicate_id": 1}
 
 
+def test_viewings_are_decided_anew_once_a_reload_has_emptied_the_fact(spark, sources, out):
+    sources.add("view_updates", [(1, 1, 2, 1, 5, "2025-02-01")])
+    assert load_view_facts(spark, sources.path, out_dir=out).first().outcome == "duplicate_id"
+    load_movies(spark, sources.path, out_dir=out)
+    assert load_view_facts(spark, sources.path, out_dir=out).first().outcome == "inserted"
+
+
+def test_without_a_mark_a_run_takes_all_rows_that_have_an_id(spark, inputs):
+    def update(number, run_no, view_id, time):
+        return {"update_id": number, "run_no": run_no, "view_id": view_id, "created_at": time}
+
+    inputs.add("view_logs", [(1, 1, 1, "2025-01-01")])
+    inputs.add("view_updates", [update(1, 1, 1, None), update(2, 2, 2, None)])
+    inputs.add("view_updates", [update(3, 2, 3, "2025-01-01"), update(4, 3, 4, None)])
+    facts = incremental_view_facts(spark, inputs.path)
+    assert rows_of(facts, "view_id", "movie_id") == [(1, None), (2, None), (3, None)]
+
+
 def test_incremental_runs_resume_after_a_stop_in_the_middle_of_one(spark, odd_dir, out):
     note = out / "models/fact_viewlog.parquet/_pending"
     staged_merges = set()
