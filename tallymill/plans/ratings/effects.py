@@ -1,144 +1,96 @@
 """Explaining ratings as the overall mean, plus an effect of the movie, plus one of the viewer.
 
 An effect is the sum of what the mean and the other effect leave unexplained in its ratings, divided
-by their number plus ``shrinkage``, which pulls thinly supported effects towards 0. Putting the
-viewers' equations into those of the movies leaves one symmetric positive definite system. It is
-solved by conjugate gradients, with every vector a table and every product two joins.
+by their number plus ``shrinkage``, which pulls thinly supported effects towards 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.actions import cached
-from tallymill.operators.joins import SaltedKey, star_join
+from tallymill.operators.joins import star_join
 from tallymill.sources.scratch import Snapshot
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 PAIR = ("movie_id", "user_id")
 
-# Fewer than ten steps are usual. Reaching this many is an error, never an inexact result.
-_MOST_STEPS = 500
+# Predictions gain from trusting a few ratings more than a published ranking may.
+PREDICTION_SHRINKAGE = 3.0
+
 _PAIRS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
-class RatingEffects:
-    """The fitted model.
+class History:
+    """Viewings reduced to one row per movie and viewer.
 
-    ``pairs`` holds, per movie and viewer, the number of ``ratings`` and their ``excess`` over the
-    mean in total. ``movies`` holds each rated movie's ``rating_count`` and ``movie_effect``.
+    ``watched`` lists all these pairs. ``rated`` has the ``rated_count`` pairs with any rating, each
+    with its number of ``ratings`` and their ``excess`` over the ``mean`` in total.
     """
 
     mean: float
-    shrinkage: float
-    pairs: DataFrame
+    watched: DataFrame
+    rated: DataFrame
+    rated_count: int
+
+
+@dataclass(frozen=True)
+class Effects:
+    """The ``movie_effect`` of each rated movie and the ``viewer_effect`` of everyone who rated."""
+
     movies: DataFrame
+    viewers: DataFrame
 
-    def viewers(self) -> DataFrame:
-        """The ``viewer_effect`` of everyone who has rated."""
-        unexplained = F.sum(F.expr("excess - ratings * movie_effect"))
-        effect = unexplained / (F.sum("ratings") + self.shrinkage)
-        rated = star_join(self.pairs, {"movie_id": self.movies})
-        return rated.groupBy("user_id").agg(effect.alias("viewer_effect"))
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add both effects to rows that name a movie and a viewer; an unknown effect is null."""
+        return star_join(rows, {"movie_id": self.movies, "user_id": self.viewers}, "left")
 
 
-def fit_effects(viewings: DataFrame, shrinkage: float, tolerance: float) -> RatingEffects:
-    """Fit the model to all rated viewings, with every effect provably within ``tolerance``."""
-    if shrinkage <= 0 or tolerance <= 0:
-        raise ValueError("The shrinkage and the tolerance must be positive")
+def summarize_history(viewings: DataFrame) -> History:
+    """Total the viewings per movie and viewer. Without any rating, the mean is mid-scale."""
     totals = Snapshot(
-        viewings.where(F.isnotnull("rating"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("ratings"), F.sum("rating").cast("double").alias("total")),
+        viewings.groupBy(*PAIR).agg(
+            F.count("rating").alias("ratings"), F.sum("rating").cast("double").alias("total")
+        ),
         "rating-pairs",
         mean=F.try_divide(F.sum("total"), F.sum("ratings")),
+        rated=F.count("total"),
     )
-    mean = totals.figures["mean"] if totals.count else (LOWEST_RATING + HIGHEST_RATING) / 2
-    excess = F.col("total") - F.col("ratings") * mean
-    pairs = totals.rows.select(*PAIR, "ratings", excess.alias("excess"))
-
-    movie, viewer = (SaltedKey.measure(pairs, key) for key in PAIR)
-    weight = F.sum("ratings") + shrinkage
-    by_movie, by_viewer = (_laid_out(pairs, totals.count, key) for key in (movie, viewer))
-    with cached(by_movie), cached(by_viewer):
-
-        def through_viewers(directions: DataFrame) -> DataFrame:
-            shifts = (
-                movie.join(by_movie, directions)
-                .groupBy("user_id")
-                .agg((F.sum(F.expr("ratings * direction")) / weight).alias("shift"))
-            )
-            absorbed = F.sum(F.expr("ratings * shift")).alias("absorbed")
-            return viewer.join(by_viewer, shifts).groupBy("movie_id").agg(absorbed)
-
-        viewers_alone = by_viewer.groupBy("user_id").agg(
-            (F.sum("excess") / weight).alias("viewer_effect"), (shrinkage / weight).alias("slack")
-        )
-        equations = (
-            viewer.join(by_viewer, viewers_alone)
-            .groupBy("movie_id")
-            .agg(
-                F.sum("ratings").alias("rating_count"),
-                weight.alias("weight"),
-                (F.sum(F.expr("ratings * slack")) + shrinkage).alias("margin"),
-                F.sum(F.expr("excess - ratings * viewer_effect")).alias("residual"),
-            )
-        )
-        return RatingEffects(mean, shrinkage, pairs, _solve(equations, through_viewers, tolerance))
+    rated_count = totals.figures["rated"]
+    mean = totals.figures["mean"] if rated_count else (LOWEST_RATING + HIGHEST_RATING) / 2
+    excess = (F.col("total") - F.col("ratings") * mean).alias("excess")
+    rated = totals.rows.where("ratings > 0").select(*PAIR, "ratings", excess)
+    return History(mean, totals.rows.select(*PAIR), rated, rated_count)
 
 
-def tasks_for(spark: SparkSession, pair_count: int) -> int:
-    """Over how many tasks to lay out that many pairs for repeated passes."""
-    return max(spark.sparkContext.defaultParallelism, pair_count // _PAIRS_PER_TASK)
+def estimate_effects(history: History, shrinkage: float = PREDICTION_SHRINKAGE) -> Effects:
+    """Estimate the movies' effects alone, the viewers' given those, and then the movies' again.
 
+    These three passes predict as well as the exact solution does, at a fraction of its cost.
+    """
 
-def _laid_out(pairs: DataFrame, pair_count: int, key: SaltedKey) -> DataFrame:
-    """The pairs partitioned and sorted for joins on ``key``, so that no step has to move them."""
-    partitions = tasks_for(pairs.sparkSession, pair_count)
-    spread = key.spread(pairs, PAIR).repartition(partitions, *key.columns)
-    return spread.sortWithinPartitions(*key.columns)
+    def effects_of(key: str, name: str, pairs: DataFrame, other: Column) -> DataFrame:
+        unexplained = F.sum(F.col("excess") - F.col("ratings") * other)
+        effect = (unexplained / (F.sum("ratings") + shrinkage)).alias(name)
+        return Snapshot(pairs.groupBy(key).agg(effect), "effects").rows
 
+    movies = effects_of("movie_id", "movie_effect", history.rated, F.lit(0))
+    with_movies = star_join(history.rated, {"movie_id": movies})
+    viewers = effects_of("user_id", "viewer_effect", with_movies, F.col("movie_effect"))
+    with_viewers = star_join(history.rated, {"user_id": viewers})
+    movies = effects_of("movie_id", "movie_effect", with_viewers, F.col("viewer_effect"))
+    return Effects(movies, viewers)
 
-def _solve(
-    equations: DataFrame, through_viewers: Callable[[DataFrame], DataFrame], tolerance: float
-) -> DataFrame:
-    """Conjugate gradients from effects of 0, preconditioned by each movie's ``weight``.
 
-    ``through_viewers`` tells how much of a change in the movies' effects the viewers' effects
-    absorb. A movie's weight exceeds the rest of its equation by ``margin``, so no effect is further
-    from the solution than the largest ``|residual| / margin``.
-    """
-    progress = {
-        "size": F.expr("sum(residual * residual / weight)"),
-        "error": F.expr("coalesce(max(abs(residual) / margin), 0)"),
-    }
-    descent = F.col("residual") / F.col("weight")
-    saved = Snapshot(equations, "movie-effects", **progress)
-    size, error = saved.figures["size"], saved.figures["error"]
-    state = saved.rows.withColumns({"movie_effect": F.lit(0.0), "direction": descent})
-
-    for _ in range(_MOST_STEPS):
-        if error <= tolerance:
-            return state.select("movie_id", "rating_count", "movie_effect")
-        tried = state.join(through_viewers(state.select("movie_id", "direction")), "movie_id")
-        tried = tried.select(*state.columns, F.expr("weight * direction - absorbed AS response"))
-        earlier = saved
-        saved = Snapshot(tried, "movie-effects", curvature=F.expr("sum(direction * response)"))
-        earlier.discard()
-
-        length = size / saved.figures["curvature"]
-        stepped = saved.rows.withColumns(
-            {
-                "movie_effect": F.col("movie_effect") + F.col("direction") * length,
-                "residual": F.col("residual") - F.col("response") * length,
-            }
-        )
-        earlier_size, (size, error) = size, stepped.agg(*progress.values()).first()
-        direction = descent + F.col("direction") * (size / earlier_size)
-        state = stepped.withColumn("direction", direction).drop("response")
-    raise ArithmeticError(f"The rating effects are still off by up to {error}")
+def on_rating_scale(mean: float, *effects: str) -> Column:
+    """The mean plus the effects, of which an unknown one is 0, kept within the scale."""
+    rating = sum((F.zeroifnull(effect) for effect in effects), F.lit(mean))
+    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+
+
+def tasks_for(spark: SparkSession, pair_count: int) -> int:
+    """Over how many tasks to lay out that many pairs for repeated passes."""
+    return max(spark.sparkContext.defaultParallelism, pair_count // _PAIRS_PER_TASK)

@@ -8,31 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import job
-from tallymill.operators.joins import star_join
-from tallymill.plans.ratings.effects import HIGHEST_RATING, LOWEST_RATING, PAIR, fit_effects
+from tallymill.plans.ratings.effects import (
+    PAIR,
+    estimate_effects,
+    on_rating_scale,
+    summarize_history,
+)
+from tallymill.plans.ratings.exact_effects import solve_movie_effects
 from tallymill.sources.inputs import VIEW_LOGS, read_table
 from tallymill.sources.scratch import Snapshot
 from tallymill.sources.workspace import Workspace
 
-# Predictions gain from trusting a few ratings more than a published ranking may, and nothing from
-# effects that are far more precise than the ratings themselves.
-PREDICTION_SHRINKAGE, PREDICTION_TOLERANCE = 3.0, 0.25
-
-
-def on_rating_scale(mean: float, *effects: str) -> Column:
-    """The mean plus the effects, of which an unknown one is 0, kept within the scale."""
-    rating = sum((F.zeroifnull(effect) for effect in effects), F.lit(mean))
-    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-
 
 @job
 def adjusted_movie_ratings(
     spark: SparkSession, data_dir: str, *, shrinkage: float = 10.0, tolerance: float = 1e-8
 ) -> DataFrame:
     """Rate each movie, correcting for harsh and generous viewers and for having few ratings."""
-    model = fit_effects(read_table(spark, data_dir, VIEW_LOGS), shrinkage, tolerance)
-    adjusted = F.col("movie_effect") + model.mean
-    return model.movies.select("movie_id", "rating_count", adjusted.alias("adjusted_rating"))
+    history = summarize_history(read_table(spark, data_dir, VIEW_LOGS))
+    movies = solve_movie_effects(history, shrinkage, tolerance)
+    adjusted = F.col("movie_effect") + history.mean
+    return movies.select("movie_id", "rating_count", adjusted.alias("adjusted_rating"))
 
 
 @job
@@ -49,11 +45,11 @@ def rating_prediction(
     """
     viewings = read_table(spark, data_dir, VIEW_LOGS)
     is_past = F.col("view_date") < first_day
-    model = fit_effects(viewings.where(is_past), PREDICTION_SHRINKAGE, PREDICTION_TOLERANCE)
+    history = summarize_history(viewings.where(is_past))
 
     held_out = viewings.where(~is_past).select("view_id", *PAIR, "rating")
-    known = star_join(held_out, {"movie_id": model.movies, "user_id": model.viewers()}, "left")
-    predicted = on_rating_scale(model.mean, "movie_effect", "viewer_effect")
+    known = estimate_effects(history).attach(held_out)
+    predicted = on_rating_scale(history.mean, "movie_effect", "viewer_effect")
 
     def error_of(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(guess - F.col("rating"), 2)))
@@ -63,7 +59,7 @@ def rating_prediction(
         "predicted-ratings",
         held_out_ratings=F.count("rating"),
         rmse=error_of(F.col("predicted_rating")),
-        baseline_rmse=error_of(F.lit(model.mean)),
+        baseline_rmse=error_of(F.lit(history.mean)),
     )
     Workspace(spark, out_dir).report("rating_prediction", **predictions.figures)
     return predictions.rows.drop("rating")

@@ -17,14 +17,14 @@ from tallymill.operators.joins import star_join
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import top_k_per_key
 from tallymill.operators.statistics import count_by
-from tallymill.plans.ratings.effects import PAIR, fit_effects
-from tallymill.plans.ratings.estimates import (
-    PREDICTION_SHRINKAGE,
-    PREDICTION_TOLERANCE,
+from tallymill.plans.ratings.effects import (
+    PAIR,
+    estimate_effects,
     on_rating_scale,
+    summarize_history,
 )
 from tallymill.plans.ratings.tastes import appeal, group_tastes, learn_factors, with_taste_group
-from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEWERS, read_table
+from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEWERS, read_tables
 from tallymill.sources.scratch import Snapshot
 
 # The candidates of someone who has watched very much are made in blocks, on different tasks.
@@ -37,32 +37,23 @@ def movie_recommendations(spark: SparkSession, data_dir: str, *, count: int = 5)
 
     Viewers who have rated nothing get the movies that are liked most by everyone.
     """
-    viewings = read_table(spark, data_dir, VIEW_LOGS)
-    movies = read_table(spark, data_dir, MOVIES).select("movie_id", "title")
-    model = fit_effects(viewings, PREDICTION_SHRINKAGE, PREDICTION_TOLERANCE)
-    viewer_effects = Snapshot(model.viewers(), "viewer-effects").rows
-    surprises = star_join(
-        model.pairs, {"movie_id": model.movies, "user_id": viewer_effects}
-    ).selectExpr(*PAIR, "excess / ratings - movie_effect - viewer_effect AS surprise")
+    viewings, movies, viewers = read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS)
+    history = summarize_history(viewings)
+    effects = estimate_effects(history)
+    surprises = effects.attach(history.rated).selectExpr(
+        *PAIR, "excess / ratings - movie_effect - viewer_effect AS surprise"
+    )
     movie_factors, viewer_factors = learn_factors(Snapshot(surprises, "rating-surprises"))
 
     grouped = with_taste_group(viewer_factors)
-    learned = model.movies.join(movie_factors, "movie_id")
-    catalogue = movies.join(learned, "movie_id", "left")
-    members = (
-        read_table(spark, data_dir, VIEWERS)
-        .join(grouped, "user_id", "left")
-        .select("user_id", F.zeroifnull("taste_group").alias("taste_group"))
-    )
-    picks = first_unwatched(
-        members,
-        rank_for_groups(catalogue, group_tastes(grouped)),
-        viewings.select(*PAIR).distinct(),
-        movies.count(),
-        count,
+    catalogue = movies.join(effects.movies.join(movie_factors, "movie_id"), "movie_id", "left")
+    rankings = rank_for_groups(catalogue, group_tastes(grouped))
+    members = viewers.join(grouped, "user_id", "left").select(
+        "user_id", F.zeroifnull("taste_group").alias("taste_group")
     )
-    predicted = on_rating_scale(model.mean, "score", "viewer_effect")
-    return picks.join(viewer_effects, "user_id", "left").select(
+    picks = first_unwatched(members, rankings, history.watched, movies.count(), count)
+    predicted = on_rating_scale(history.mean, "score", "viewer_effect")
+    return picks.join(effects.viewers, "user_id", "left").select(
         "user_id", "place", "movie_id", "title", predicted.alias("predicted_rating")
     )
 
