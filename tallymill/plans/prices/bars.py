@@ -10,6 +10,7 @@ from tallymill.operators.conform import without_nan
 from tallymill.operators.rolling import DailySeries
 from tallymill.sources.inputs import DAILY_BARS, read_table
 from tallymill.sources.landed import CsvColumn
+from tallymill.sources.schema import Period
 
 BAR_KEY = DAILY_BARS.key
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -33,9 +34,9 @@ BAR_CSV = (
 )
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored bars."""
-    return read_table(spark, data_dir, DAILY_BARS)
+def read_bars(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """All stored bars, or a period's."""
+    return read_table(spark, data_dir, DAILY_BARS, period)
 
 
 def price_range() -> Column:

@@ -37,7 +37,7 @@ def price_history_slice(
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fetch the bars of a period that includes both ends, for some symbols or for all."""
-    bars = read_bars(spark, data_dir).where(F.col("trade_date").between(first_day, last_day))
+    bars = read_bars(spark, data_dir, (first_day, last_day))
     return bars if symbols is None else bars.where(F.col("symbol").isin(*symbols))
 
 

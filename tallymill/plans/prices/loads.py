@@ -53,7 +53,7 @@ def price_bar_upsert(
     """Merge downloaded bars into the stored table; the latest version of a bar wins."""
     workspace = Workspace(spark, out_dir)
     table = _bar_table(workspace, data_dir)
-    table.upsert(_latest_updates(workspace, data_dir, BAR_KEY))
+    table.upsert_differences(_latest_updates(workspace, data_dir, BAR_KEY))
     return table.read()
 
 
@@ -69,7 +69,7 @@ def bar_column_upsert(
     """Merge only some columns of the downloaded bars; stored bars keep their other values."""
     workspace = Workspace(spark, out_dir)
     table = _bar_table(workspace, data_dir, key)
-    table.upsert(
+    table.upsert_differences(
         _latest_updates(workspace, data_dir, key),
         lambda stored, changes: upsert_columns(stored, changes, key, columns),
     )
@@ -92,7 +92,7 @@ def price_etl_run(
 
     incoming = extract_bar_files(workspace, notices)
     transform_bars(workspace, incoming)
-    table.upsert(incoming)
+    table.upsert_differences(incoming)
     return table.read()
 
 

@@ -67,7 +67,7 @@ def sales_for_date(
     spark: SparkSession, data_dir: str, *, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """Extract the sales lines of one day."""
-    return read_lines(spark, data_dir).where(F.col("sale_date") == day).select(*LINE_COLUMNS)
+    return read_lines(spark, data_dir, (day, day)).select(*LINE_COLUMNS)
 
 
 @job
@@ -90,7 +90,8 @@ def daily_sales_report(
 
     Both outputs are replaced by key, so the job can be run again after a stop.
     """
-    return report_day(Workspace(spark, out_dir), read_lines(spark, data_dir), run_date - REPORT_LAG)
+    day = run_date - REPORT_LAG
+    return report_day(Workspace(spark, out_dir), read_lines(spark, data_dir, (day, day)), day)
 
 
 def report_day(workspace: Workspace, lines: DataFrame, day: date) -> DataFrame:
@@ -101,7 +102,7 @@ def report_day(workspace: Workspace, lines: DataFrame, day: date) -> DataFrame:
     with cached(summarize_days(lines).hint("rebalance")) as report:
         table.upsert(report)
         write_csv(report.drop("report_date"), f"{_export_root(workspace)}/report_date={day}")
-    return table.read().where(F.col("report_date") == day)
+    return table.read((day, day))
 
 
 def report_days(workspace: Workspace, lines: DataFrame) -> None:

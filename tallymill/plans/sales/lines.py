@@ -12,6 +12,7 @@ from tallymill.jobs import job
 from tallymill.operators.conform import require_columns
 from tallymill.operators.statistics import aggregate_to_rows, repeated_rows
 from tallymill.sources.inputs import SHOP_SALES, read_table
+from tallymill.sources.schema import Period
 
 logger = logging.getLogger(__name__)
 
@@ -19,9 +20,9 @@ LINE_COLUMNS = ("sale_date", "category", "product", "quantity", "price")
 AMOUNTS = ("quantity", "price")
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sales lines. Fails if one of the columns that make up a line is absent."""
-    return require_columns(read_table(spark, data_dir, SHOP_SALES), LINE_COLUMNS)
+def read_lines(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """All sales lines, or a period's. Fails if one of the columns that make up a line is absent."""
+    return require_columns(read_table(spark, data_dir, SHOP_SALES, period), LINE_COLUMNS)
 
 
 def line_total() -> Column:

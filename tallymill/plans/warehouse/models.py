@@ -93,12 +93,13 @@ def store_models(
     star: Mapping[str, DataFrame],
     *,
     views: Sequence[str] = (),
-    full_refresh: bool = False,
+    reloaded: bool = False,
 ) -> dict[str, DataFrame]:
     """Store the six copies side by side, then the mart from those, and return all by name.
 
-    Models named in ``views`` become session views instead of tables. Unless ``full_refresh`` is
-    set, a stored fact model takes only the rows that are newer than its latest load time.
+    Models named in ``views`` become session views instead of tables. A stored fact model takes only
+    the rows that are newer than its latest load time, unless the star has just been ``reloaded``.
+    Then it is copied in full, and without a shuffle because both tables have the same layout.
     """
     models = define_models(star)
     if unknown := set(views) - set(models):
@@ -109,10 +110,10 @@ def store_models(
             rows.createOrReplaceTempView(spec.name)
             return workspace.spark.table(spec.name)
         table = model_table(workspace, spec)
-        if spec is FACT_VIEWLOG and table.exists() and not full_refresh:
+        if spec is FACT_VIEWLOG and table.exists() and not reloaded:
             table.upsert(after_mark(table.read(), rows, "created_at"))
         else:
-            table.replace(rows)
+            table.replace(rows, shuffle=not reloaded)
         return table.read()
 
     steps = {spec.name: partial(store, spec, models[spec.name]) for spec, _ in COPIED_MODELS}

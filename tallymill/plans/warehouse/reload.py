@@ -62,7 +62,7 @@ def warehouse_reload(
     )
 
     star = {spec.name: workspace.table(spec).read() for spec in (*INPUT_TABLES, CALENDAR)}
-    models = store_models(workspace, star, full_refresh=True)
+    models = store_models(workspace, star, reloaded=True)
     workspace.save(run_data_tests(models), "reports", "data_tests")
     return count_tables(models, "model")
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import run_together
-from tallymill.sources.schema import TableSpec, by_month
+from tallymill.sources.schema import Period, TableSpec, by_month
 
 USER_LOGS = TableSpec(
     "user_logs",
@@ -136,13 +136,17 @@ VIEW_UPDATES = TableSpec(
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """An input table under its declared types.
+def read_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, period: Period | None = None
+) -> DataFrame:
+    """An input table, or a period of one that has a date, under its declared types.
 
     The files' own schema is read first. Imposing the declared one would turn a column that the
     files lack into nulls, whereas this way the job that needs the column fails.
     """
     rows = spark.read.parquet(f"{data_dir}/{spec.name}.parquet")
+    if period:
+        rows = spec.partitioning.within(rows, period)
     found = dict(rows.dtypes)
     declared = {name: kind for name, kind in spec.columns.items() if name in found}
     if list(found.items()) == list(declared.items()):

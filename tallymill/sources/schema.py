@@ -4,32 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.conform import require_columns
+
+# A first and a last day, both included.
+Period = tuple[date, date]
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """How rows are spread over folders.
 
-    ``levels`` maps each folder level's name to an integer SQL expression over ``column``.
+    ``levels`` maps each folder level's name to an integer SQL expression, in which ``{0}`` stands
+    for the value of ``column``.
     """
 
     column: str
     levels: Mapping[str, str]
 
+    def folder_values(self, day: date | None = None) -> dict[str, Column]:
+        """Each level's value for the current row, or for a given day. Null gives 0."""
+        value = f"DATE '{day}'" if day else f"`{self.column}`"
+        return {name: F.zeroifnull(F.expr(sql.format(value))) for name, sql in self.levels.items()}
+
+    def within(self, rows: DataFrame, period: Period) -> DataFrame:
+        """The rows of a period. If they are read from these folders, the others stay unopened."""
+        first, last = period
+        require_columns(rows, [self.column])
+        if set(self.levels) <= set(rows.columns):
+            lowest, highest = (F.array(*self.folder_values(day).values()) for day in period)
+            rows = rows.where(F.array(*self.levels).between(lowest, highest))
+        day = F.col(self.column).cast("date")
+        return rows.where(day == first if first == last else day.between(first, last))
+
 
 def by_month(column: str) -> Partitioning:
-    """Folders such as ``month=202511``; rows without a date go to ``month=0``."""
-    return Partitioning(column, {"month": f"year({column}) * 100 + month({column})"})
+    """Folders such as ``sale_date_month=202511``."""
+    return Partitioning(column, {f"{column}_month": "year({0}) * 100 + month({0})"})
 
 
 def by_day(column: str) -> Partitioning:
     """Folders such as ``year=2025/month=11/day=3``."""
-    return Partitioning(column, {part: f"{part}({column})" for part in ("year", "month", "day")})
+    return Partitioning(column, {"year": "year({0})", "month": "month({0})", "day": "day({0})"})
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, for tables that have no date."""
-    return Partitioning(column, {"bucket": f"pmod(xxhash64({column}), {buckets})"})
+    return Partitioning(column, {"bucket": f"pmod(xxhash64({{0}}), {buckets})"})
 
 
 @dataclass(frozen=True)
@@ -42,6 +67,10 @@ class TableSpec:
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.partitioning and set(self.partitioning.levels) & set(self.columns):
+            raise ValueError(f"A folder level of {self.name} would hide the column of its name")
+
     @property
     def ddl(self) -> str:
         """The schema as Spark's readers take it."""

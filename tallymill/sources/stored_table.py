@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallymill.actions import cached, count_while
 from tallymill.operators.conform import conform, empty_table
 from tallymill.operators.joins import is_small
 from tallymill.operators.merge import by_changed_key, unseen, upsert
 from tallymill.sources import filesystem
-from tallymill.sources.schema import TableSpec
+from tallymill.sources.schema import Period, TableSpec
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -41,7 +41,7 @@ class StoredTable:
         self.spec = spec
         self.path = path
         self._starts_as = starts_as
-        self._levels = dict(spec.partitioning.levels) if spec.partitioning else {}
+        self._levels = spec.partitioning.folder_values() if spec.partitioning else {}
         self._options = _FORMAT_OPTIONS[spec.file_format]
         self._staging = f"{path}/_staging"
         # Present once the table is complete, and empty except while a merge is being published.
@@ -52,27 +52,32 @@ class StoredTable:
         markers = (self._pending_note, f"{self.path}/_SUCCESS")
         return any(filesystem.exists(self.spark, marker) for marker in markers)
 
-    def read(self) -> DataFrame:
-        """All rows of the table."""
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All rows of the table, or those of a period if it is partitioned by a date."""
         if self.exists():
             self._publish_pending()
-            return self._load([self.path])
-        if self._starts_as is None:
-            return self._load([])
-        return conform(self._starts_as, self.spec.columns)
+            rows = self._open([self.path])
+        else:
+            rows = self._open([]) if self._starts_as is None else self._starts_as
+        if period:
+            rows = self.spec.partitioning.within(rows, period)
+        return conform(rows, self.spec.columns)
 
     def create_if_absent(self) -> None:
         """Store the rows that the table starts as, unless it exists."""
         if not self.exists():
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which must not come from this table, its whole content, and count them."""
+    def replace(self, rows: DataFrame, *, shuffle: bool = True) -> int:
+        """Make ``rows``, which must not come from this table, its whole content, and count them.
+
+        Turn ``shuffle`` off if each task's rows fall into few of the table's partitions anyway.
+        """
 
         def write(arranged: DataFrame) -> None:
             self._writer(arranged).save(self.path, mode="overwrite")
 
-        count = count_while(self._arrange(rows), write)
+        count = count_while(self._arrange(rows, shuffle=shuffle), write)
         if self._levels and not count:
             # Without a file, readers could not tell the table's columns.
             self._write_empty("/".join(f"{name}=0" for name in self._levels))
@@ -82,7 +87,7 @@ class StoredTable:
     def clear(self) -> None:
         """Empty the table if it exists."""
         if self.exists():
-            self.replace(self._load([]))
+            self.replace(self._open([]))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones untouched."""
@@ -100,9 +105,7 @@ class StoredTable:
             self.append(unseen(self.read(), rows, self.spec.key))
             return
         with cached(rows):
-            is_local = self._key_fixes_partition()
-            stored = self._read(self._partitions_of(rows)) if is_local else self.read()
-            self.append(unseen(stored, rows, self.spec.key))
+            self.append(unseen(self._read_around(rows), rows, self.spec.key))
 
     def upsert(self, changes: DataFrame, combine: Combine | None = None) -> None:
         """Insert or wholly replace the rows of ``changes``, which holds each key once.
@@ -122,25 +125,43 @@ class StoredTable:
             if not touched:
                 return
             stored = self._read(touched)
-            if is_small(changes.select(key)):
+            if is_small(changes.select(key)) and not is_small(stored):
                 # The keys are broadcast, so unchanged rows go from file to file without a shuffle.
                 old, unchanged = by_changed_key(stored, changes, key)
                 new = self._arrange(combine(old, changes) if combine else changes)
-                self._rewrite(unchanged.withColumns(self._level_values()).union(new), touched)
+                self._rewrite(self._arrange(unchanged, shuffle=False).union(new), touched)
             else:
                 self._rewrite(self._arrange(merge(stored, changes)), touched)
 
-    def replace_partition(self, value: Column, rows: DataFrame) -> None:
-        """Make ``rows``, even none, the content of the partition that ``value`` falls in."""
+    def upsert_differences(self, changes: DataFrame, combine: Combine | None = None) -> None:
+        """Like :meth:`upsert`, but first drop the changes that leave their row as it is.
+
+        This costs an extra read, and pays where a batch repeats much of history: only the
+        partitions in which something really differs are rewritten.
+        """
+        if not self.exists():
+            self.upsert(changes, combine)
+            return
+        with cached(changes):
+            old, _ = by_changed_key(self._read_around(changes), changes, self.spec.key)
+            new = conform(combine(old, changes) if combine else changes, self.spec.columns)
+            self.upsert(new.subtract(old))
+
+    def replace_partition(self, day: date, rows: DataFrame) -> None:
+        """Make ``rows``, even none, the content of the partition that ``day`` falls in."""
         self.create_if_absent()
         self._publish_pending()
-        member = self.spark.range(1).select(value.alias(self.spec.partitioning.column))
+        member = self.spark.sql(f"SELECT ? AS `{self.spec.partitioning.column}`", [day])
         self._rewrite(self._arrange(rows), self._partitions_of(member))
 
     def _key_fixes_partition(self) -> bool:
         """Whether all versions of a row belong in the same partition."""
         return bool(self._levels) and self.spec.partitioning.column in self.spec.key
 
+    def _read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of every partition that may hold one of the keys of ``rows``."""
+        return self._read(self._partitions_of(rows)) if self._key_fixes_partition() else self.read()
+
     def _partitions_touched_by(self, changes: DataFrame) -> list[str]:
         if self._key_fixes_partition():
             return self._partitions_of(changes)
@@ -160,21 +181,18 @@ class StoredTable:
         note = json.loads(filesystem.read_text(self.spark, self._pending_note) or "null")
         if not note:
             return
-        staged = self._load([f"{self._staging}/{note['staged']}"]).withColumns(self._level_values())
+        staged = self._arrange(self._open([f"{self._staging}/{note['staged']}"]), shuffle=False)
         self._writer(staged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for partition in note["emptied"]:
             self._write_empty(partition)
         filesystem.write_text(self.spark, self._pending_note, "")
 
     def _write_empty(self, partition: str) -> None:
-        self._load([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
-
-    def _level_values(self) -> dict[str, Column]:
-        return {name: F.expr(f"coalesce({value}, 0)") for name, value in self._levels.items()}
+        self._open([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Relative folders of ``rows``. The calendar or the bucket count bounds their number."""
-        levels = [value.alias(name) for name, value in self._level_values().items()]
+        levels = [value.alias(name) for name, value in self._levels.items()]
         found = rows.select(*levels).distinct().collect()
         return sorted("/".join(f"{name}={row[name]}" for name in self._levels) for row in found)
 
@@ -184,20 +202,21 @@ class StoredTable:
     def _read(self, partitions: Iterable[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         self._publish_pending()
-        return self._load([f"{self.path}/{name}" for name in self._present(self.path, partitions)])
+        return self._open([f"{self.path}/{name}" for name in self._present(self.path, partitions)])
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _open(self, paths: list[str]) -> DataFrame:
+        """The rows under ``paths``, followed by a column for each folder level below those."""
         if not paths:
             return empty_table(self.spark, self.spec.columns)
-        rows = self.spark.read.load(paths, self.spec.file_format, self.spec.ddl, **self._options)
-        return rows.selectExpr(*self.spec.columns)
+        return self.spark.read.load(paths, self.spec.file_format, self.spec.ddl, **self._options)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into well-sized files; a large one is split over many tasks."""
+    def _arrange(self, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
+        """Add the folder levels. The shuffle makes well-sized files, splitting large partitions."""
         rows = conform(rows, self.spec.columns)
         if not self._levels:
             return rows
-        return rows.withColumns(self._level_values()).hint("rebalance", *self._levels)
+        rows = rows.withColumns(self._levels)
+        return rows.hint("rebalance", *self._levels) if shuffle else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.spec.file_format).partitionBy(*self._levels)

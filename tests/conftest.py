@@ -9,6 +9,9 @@ from tallymill.sources.scratch import scratch_space
 from tests.odd_tables import fill_with_odd_rows
 from tests.support import AS_IF_LARGE, InputFolder
 
+# Thousands of tiny queries gain nothing from the optimising compiler or a concurrent collector.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,9 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -101,3 +101,16 @@ def test_the_lookup_layout_narrows_files_to_few_users_and_splits_a_busy_one(
     assert files_to_read(5000) <= 2 and files_to_read(1234) >= 4
     on_copy = JOBS["user_point_lookup"](spark, str(out / "tables"))
     assert_as_stated(on_copy, "user_point_lookup", inputs.path)
+
+
+@pytest.mark.parametrize(
+    ("load", "extract", "folders"),
+    [
+        ("sales_csv_load", "daily_category_report", "sale_date_month"),
+        ("price_bar_upsert", "price_history_slice", "trade_date_month"),
+    ],
+)
+def test_an_extract_from_a_stored_table_skips_other_months(spark, out, load, extract, folders):
+    JOBS[load](spark, sample_dir("sf0.001"), out_dir=out)
+    scan = plan_of(JOBS[extract](spark, str(out / "tables")))
+    assert folders in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
-from tallymill.sources.schema import TableSpec, by_month
+from tallymill.operators.merge import upsert_columns
+from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.stored_table import StoredTable
-from tests.support import Stop, data_files, rows_of, stopping_at
+from tests.support import Stop, data_files, plan_of, rows_of, stopping_at
 
 SPEC = TableSpec("things", {"id": "bigint", "day": "date", "v": "string"}, ("id",), by_month("day"))
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -23,8 +24,11 @@ def things(spark):
     return lambda *rows: spark.createDataFrame(list(rows), SPEC.ddl)
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def table(request, spark, things, out):
+@pytest.fixture(params=["small", "broadcast", "shuffled"])
+def table(request, spark, configure, things, out):
+    if request.param == "broadcast":
+        # Enough for a few keys, but less than any Parquet file.
+        configure("spark.sql.autoBroadcastJoinThreshold", "300")
     if request.param == "shuffled":
         request.getfixturevalue("as_if_large")
     stored = StoredTable(spark, SPEC, str(out), starts_as=things(*STORED))
@@ -40,10 +44,10 @@ def test_the_first_change_is_stored_together_with_the_starting_rows(spark, thing
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, things, out):
-    january = data_files(out / "month=202501", ".parquet")
+    january = data_files(out / "day_month=202501", ".parquet")
     table.upsert(things((2, FEB, "new"), (5, MAR, "new")))
     assert rows_of(table.read()) == [STORED[0], (2, FEB, "new"), *STORED[2:], (5, MAR, "new")]
-    assert data_files(out / "month=202501", ".parquet") == january
+    assert data_files(out / "day_month=202501", ".parquet") == january
     assert not list((out / "_staging").iterdir())
 
 
@@ -65,7 +69,7 @@ def test_a_stop_after_a_partition_was_dropped_loses_no_row(spark, table, things,
 
     def drop_partition_and_stop(writer, path, *arguments, **options):
         if path == str(out):
-            shutil.rmtree(out / "month=202502")
+            shutil.rmtree(out / "day_month=202502")
             (out / "_SUCCESS").unlink()
             raise Stop
         save(writer, path, *arguments, **options)
@@ -87,14 +91,14 @@ def test_inserting_adds_unseen_keys_once_and_leaves_stored_files_alone(table, th
 
 
 def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(table, things, out):
-    leftover = out / "_temporary" / "0" / "task_1_0001_m_000000" / "month=202503"
-    shutil.copytree(out / "month=202501", leftover)
+    leftover = out / "_temporary" / "0" / "task_1_0001_m_000000" / "day_month=202503"
+    shutil.copytree(out / "day_month=202501", leftover)
     table.append(things((5, FEB, "new")))
     assert rows_of(table.read()) == [*STORED, (5, FEB, "new")]
 
 
 def test_a_partition_can_be_replaced_by_nothing(table, things):
-    table.replace_partition(F.lit(FEB), things())
+    table.replace_partition(FEB, things())
     assert rows_of(table.read()) == [STORED[0], STORED[3]]
 
 
@@ -102,4 +106,48 @@ def test_many_small_merges_do_not_pile_up_files(table, things, out):
     for n in range(10, 17):
         table.upsert(things((n, FEB, "new")))
     assert table.read().count() == len(STORED) + 7
-    assert len(data_files(out / "month=202502", ".parquet")) <= 5
+    assert len(data_files(out / "day_month=202502", ".parquet")) <= 5
+
+
+@pytest.mark.parametrize("table", ["broadcast"], indirect=True)
+def test_a_few_changes_do_not_shuffle_the_stored_rows(table, things, monkeypatch):
+    plans = []
+    monkeypatch.setattr(table, "_rewrite", lambda rows, _: plans.append(plan_of(rows)))
+    table.upsert(things((2, FEB, "new")))
+    above_the_scan, found, _ = plans[0].partition("FileScan")
+    assert found and "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+
+
+def test_changes_that_make_no_difference_rewrite_nothing(table, things, out):
+    def files_outside_february():
+        return [path for path in data_files(out, ".parquet") if "202502" not in path.parent.name]
+
+    before = files_outside_february()
+    table.upsert_differences(things(STORED[0], (2, FEB, None), *STORED[2:]))
+    assert rows_of(table.read()) == [STORED[0], (2, FEB, None), *STORED[2:]]
+    assert files_outside_february() == before
+
+    before = data_files(out, ".parquet")
+    table.upsert_differences(
+        things((1, MAR, "old"), (2, MAR, None)),
+        lambda stored, changes: upsert_columns(stored, changes, ["id"], ["v"]),
+    )
+    assert data_files(out, ".parquet") == before
+
+
+@pytest.mark.parametrize("layout", [by_month, by_day])
+def test_reading_a_period_opens_only_its_folders(spark, out, layout):
+    spec = TableSpec("dues", {"id": "bigint", "due": "date"}, ("id",), layout("due"))
+    table = StoredTable(spark, spec, str(out))
+    table.replace(spark.createDataFrame([(0, date(2024, 11, 30)), (1, MAR), (2, None)], spec.ddl))
+    for path in data_files(out, ".parquet"):
+        path.write_text("Made unreadable for the test.")
+    inside = [(3, date(2024, 12, 31)), (4, JAN), (5, FEB)]
+    table.append(spark.createDataFrame([*inside, (6, date(2025, 2, 2))], spec.ddl))
+    assert rows_of(table.read((date(2024, 12, 31), FEB))) == inside
+    assert rows_of(table.read((JAN, JAN))) == [inside[1]]
+
+
+def test_a_folder_level_may_not_share_a_columns_name():
+    with pytest.raises(ValueError, match="would hide"):
+        replace(SPEC, partitioning=by_day("day"))
