@@ -18,14 +18,20 @@ _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Lineage stays, so lost partitions are recomputed."""
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached inside the block. Lineage stays, so lost partitions are recomputed.
+
+    ``eager`` fills the cache first. Actions that start together would otherwise each compute the
+    rows, on different executors.
+    """
     if rows.is_cached:
         yield rows
         return
     with briefly(rows.sparkSession, _ADAPTIVE_CACHING):
         rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -15,6 +15,11 @@ from tallymill.jobs import Job, all_jobs
 from tallymill.session import build_session
 from tallymill.sources.scratch import scratch_space
 
+_HELP = {
+    "data_dir": "the folder that holds the input tables",
+    "out_dir": "the folder for everything that the job stores",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of it."""
@@ -45,7 +50,6 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=run)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
@@ -55,14 +59,26 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, run: Job) -> None:
     hints = get_type_hints(run)
-    for name, default in (run.__kwdefaults__ or {}).items():
-        flag = f"--{name.replace('_', '-')}"
-        if name == "out_dir":
-            # The library's default is scratch space, which is gone when the command ends.
-            command.add_argument(flag, required=True, help="the folder for everything it stores")
+    _, source, *parameters = inspect.signature(run).parameters.values()
+    command.add_argument(source.name, help=_HELP.get(source.name))
+    for parameter in parameters:
+        name, default = parameter.name, parameter.default
+        flag, parsing = f"--{name.replace('_', '-')}", _parsing_of(hints[name])
+        if _is_required(parameter):
+            command.add_argument(flag, required=True, help=_HELP.get(name), **parsing)
         else:
             remark = None if default is None else f"default: {' '.join(str(default).split())}"
-            command.add_argument(flag, default=default, help=remark, **_parsing_of(hints[name]))
+            command.add_argument(flag, default=default, help=remark, **parsing)
+
+
+def _is_required(parameter: inspect.Parameter) -> bool:
+    """Some defaults suit only trials from Python.
+
+    Scratch space is gone when the command ends, and with a fixed date a scheduled job would
+    silently work on the same day for ever.
+    """
+    has_no_default = parameter.default is parameter.empty
+    return has_no_default or parameter.name == "out_dir" or isinstance(parameter.default, date)
 
 
 def _parsing_of(hint: Any) -> dict[str, Any]:

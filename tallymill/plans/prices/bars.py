@@ -22,16 +22,24 @@ SERIES = DailySeries(*BAR_KEY)
 # Frame sizes in bars: a trading week and a trading month.
 SHORT_FRAME, LONG_FRAME = 5, 20
 
-BAR_CSV = (
-    CsvColumn("Symbol", "symbol", "string", required=True),
-    CsvColumn("Date", "trade_date", "date", required=True),
-    CsvColumn("Open", "open_price", "bigint"),
-    CsvColumn("High", "high_price", "bigint"),
-    CsvColumn("Low", "low_price", "bigint"),
-    CsvColumn("Close", "close_price", "bigint"),
-    CsvColumn("Volume", "volume", "bigint"),
-    CsvColumn("Change", "change_rate", "double"),
-)
+CHANGE_CSV = CsvColumn("Change", "change_rate", "double")
+
+
+def prices_csv(symbol_pattern: str | None = None) -> list[CsvColumn]:
+    """The columns of a bar file, apart from the change rate.
+
+    A download of a single symbol often names it only in its path. A ``symbol_pattern`` such as
+    ``bars/([0-9]+)_`` finds it there for the files that have no such column.
+    """
+    return [
+        CsvColumn("Symbol", "symbol", "string", required=True, path_pattern=symbol_pattern),
+        CsvColumn("Date", "trade_date", "date", required=True),
+        CsvColumn("Open", "open_price", "bigint"),
+        CsvColumn("High", "high_price", "bigint"),
+        CsvColumn("Low", "low_price", "bigint"),
+        CsvColumn("Close", "close_price", "bigint"),
+        CsvColumn("Volume", "volume", "bigint"),
+    ]
 
 
 def read_bars(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

@@ -14,12 +14,13 @@ from tallymill.operators.checks import duplicate_keys
 from tallymill.operators.merge import split_by_key, upsert, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.prices.bars import (
-    BAR_CSV,
     BAR_KEY,
+    CHANGE_CSV,
     LONG_FRAME,
     PRICES_AND_VOLUME,
     SERIES,
     UPDATE_ORDER,
+    prices_csv,
     read_bars,
     rolling_indicators,
     with_indicators,
@@ -78,25 +79,33 @@ def bar_column_upsert(
 
 @job
 def price_etl_run(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, prefix: str = "bars/"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    prefix: str = "bars/",
+    symbol_pattern: str | None = None,
 ) -> DataFrame:
     """Run the whole price job on landed bar files: extract, transform, create the table, load.
 
     The job fails before it writes anything if an input table is missing. The quality score is
     reported but does not gate the load, and the table gets the raw bars. Every stage replaces its
-    own output, so a stopped run can simply be started again.
+    own output, so a stopped run can simply be started again. For a file without a Symbol column,
+    the first group of ``symbol_pattern`` finds the symbol in its path.
     """
     workspace = Workspace(spark, out_dir)
     notices = landed.under_prefix(read_table(spark, data_dir, LANDED_FILES), prefix)
     table = _bar_table(workspace, data_dir)
 
-    incoming = extract_bar_files(workspace, notices)
+    incoming = extract_bar_files(workspace, notices, symbol_pattern)
     transform_bars(workspace, incoming)
     table.upsert_differences(incoming)
     return table.read()
 
 
-def extract_bar_files(workspace: Workspace, notices: DataFrame) -> DataFrame:
+def extract_bar_files(
+    workspace: Workspace, notices: DataFrame, symbol_pattern: str | None = None
+) -> DataFrame:
     """Stage the last good record of each bar, and set aside bad files and records."""
 
     def stage(records: DataFrame) -> DataFrame:
@@ -104,7 +113,8 @@ def extract_bar_files(workspace: Workspace, notices: DataFrame) -> DataFrame:
         latest = latest_per_key(versions, BAR_KEY, landed.RECORD_ORDER)
         return workspace.save(latest.select(*DAILY_BARS.columns), "staging", "incoming_bars")
 
-    with cached(landed.parse_records(notices, BAR_CSV)) as parsed:
+    layout = [*prices_csv(symbol_pattern), CHANGE_CSV]
+    with cached(landed.parse_records(notices, layout), eager=True) as parsed:
         incoming, bad_files, bad_records = run_together(
             workspace.spark,
             lambda: stage(landed.accepted_records(parsed)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import job
 from tallymill.operators.ranking import top_k
 from tallymill.operators.statistics import count_by
-from tallymill.sources.inputs import VIEWERS, read_table
+from tallymill.sources.inputs import VIEWERS, input_spec, read_table
 
 VIEWERS_BY_AGE_AND_REGION = """
     SELECT age_group, region, count(*) AS user_count
@@ -29,12 +29,14 @@ def viewer_sql_report(
     *,
     sql: str = VIEWERS_BY_AGE_AND_REGION,
     parameters: Mapping[str, Any] = THIRTY_AND_OVER,
+    tables: Sequence[str] = (VIEWERS.name,),
 ) -> DataFrame:
-    """Answer SQL on the view ``viewers``; by default, count those aged 30 or more.
+    """Answer SQL that names input ``tables``; by default, count the viewers aged 30 or more.
 
     ``parameters`` fill the statement's ``:name`` markers as values, never as SQL text.
     """
-    read_table(spark, data_dir, VIEWERS).createOrReplaceTempView(VIEWERS.name)
+    for name in tables:
+        read_table(spark, data_dir, input_spec(name)).createOrReplaceTempView(name)
     return spark.sql(sql, args=dict(parameters))
 
 

@@ -14,8 +14,6 @@ SETTINGS = {
     # Adaptive execution broadcasts by measured size and evens out partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object may repeat a key. The last value counts, as in most parsers.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

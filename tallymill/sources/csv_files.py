@@ -50,15 +50,20 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    infer_types: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Read files that share a header, with or without a byte-order mark.
 
-    Types are inferred only if no schema is given. A missing path, a header that differs from the
-    schema or a value that does not fit its type is an error.
+    Without a schema, types are inferred in an extra pass, or else every column is text. A missing
+    path, a header that differs from the others or a value that does not fit its type is an error.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.options(**options).csv(path, schema=schema, inferSchema=schema is None)
+    return reader.options(**options).csv(path, schema=schema, inferSchema=infer_types)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

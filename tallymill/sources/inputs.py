@@ -134,6 +134,30 @@ VIEW_UPDATES = TableSpec(
     {"update_id": "bigint", "run_no": "int", **VIEW_LOGS.columns},
     key=("update_id",),
 )
+INPUTS = {
+    spec.name: spec
+    for spec in (
+        USER_LOGS,
+        SHOP_SALES,
+        DAILY_BARS,
+        BAR_UPDATES,
+        LANDED_FILES,
+        API_RESPONSES,
+        MOVIES,
+        GENRES,
+        MOVIE_GENRES,
+        VIEWERS,
+        VIEW_LOGS,
+        VIEW_UPDATES,
+    )
+}
+
+
+def input_spec(name: str) -> TableSpec:
+    """The declaration of the input table of that name."""
+    if name not in INPUTS:
+        raise ValueError(f"There is no input table {name}; choose from {', '.join(INPUTS)}")
+    return INPUTS[name]
 
 
 def read_table(

@@ -25,12 +25,17 @@ _NOTICE = ("arrival_id", "object_key", "landed_at")
 
 @dataclass(frozen=True)
 class CsvColumn:
-    """A declared CSV column: its exact header, and the name and type that it is loaded under."""
+    """A declared CSV column: its exact header, and the name and type that it is loaded under.
+
+    With a ``path_pattern``, a file may lack the column. Its records then take the value that the
+    pattern's first group finds in the file's path.
+    """
 
     header: str
     name: str
     data_type: str
     required: bool = False
+    path_pattern: str | None = None
 
 
 def under_prefix(notices: DataFrame, prefix: str) -> DataFrame:
@@ -67,15 +72,15 @@ def record_chunks(notices: DataFrame) -> DataFrame:
 def parse_records(notices: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
     """Read each distinct arrival against ``layout``, binding columns by their exact header.
 
-    A row holds the notice's ids, the header's ``column_count``, the ``record_no`` from 1, the
-    ``record`` as written, the typed columns, and a ``reject_reason`` unless all is well. Empty and
+    A row holds the notice's ids, the header's ``column_count``, the ``record_no`` from 1 and the
+    typed columns. A faulty one has a ``reject_reason`` and its ``record`` as written. Empty and
     missing fields are null, and surplus ones are ignored. A file without records gives one row
     with a null ``record_no``. If ``has_layout`` is false, the header lacks a declared column.
 
     Cache or store the result before filtering on it, or Spark repeats the parsing in the filter.
     """
     places = F.array(*(F.array_position("header", c.header).cast("int") - 1 for c in layout))
-    lacking = F.array_except(F.lit([column.header for column in layout]), "header")
+    lacking = F.array_except(F.lit([c.header for c in layout if not c.path_pattern]), "header")
     of_file = (*_NOTICE, "column_count", "lacking")
     records = (
         record_chunks(notices)
@@ -84,10 +89,7 @@ def parse_records(notices: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
         .withColumn("record_no", F.col("chunk_no") * RECORDS_PER_CHUNK + F.col("n") + 1)
         .withColumn("fields", split_fields(F.col("record")))
     )
-    texts = {
-        column.name: F.expr(f"nullif(get(fields, places[{n}]), '')")
-        for n, column in enumerate(layout)
-    }
+    texts = {c.name: _text(c, F.col("places")[n]) for n, c in enumerate(layout)}
     values = {_value_of(c): parse_strict(F.col(c.name), c.data_type) for c in layout}
     has_layout = F.size("lacking") == 0
     bad_header = F.concat(F.lit("header_lacks_"), F.array_join("lacking", "_"))
@@ -95,14 +97,15 @@ def parse_records(notices: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
     return (
         records.withColumns(texts)
         .withColumns(values)
+        .withColumn("reject_reason", reason)
         .select(
             *_NOTICE,
             "column_count",
             has_layout.alias("has_layout"),
             "record_no",
-            "record",
+            F.when(F.isnotnull("reject_reason"), F.col("record")).alias("record"),
             *(F.col(_value_of(column)).alias(column.name) for column in layout),
-            reason.alias("reject_reason"),
+            "reject_reason",
         )
     )
 
@@ -124,6 +127,14 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return first_rows.select(*_NOTICE, "reject_reason")
 
 
+def _text(column: CsvColumn, place: Column) -> Column:
+    text = F.get("fields", place)
+    if column.path_pattern:
+        in_path = F.regexp_extract("object_key", column.path_pattern, 1)
+        text = F.when(place < 0, in_path).otherwise(text)
+    return F.nullif(text, F.lit(""))
+
+
 def _value_of(column: CsvColumn) -> str:
     return f"_{column.name}_value"
 

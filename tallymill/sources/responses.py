@@ -37,6 +37,9 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     A response is usable if the call succeeded and its body is one well-formed JSON object.
     ``entries`` is null where the list is absent or null.
     """
+    # An object may repeat a key, and the last value counts. Spark offers this only as a session
+    # setting, without which such a response would be skipped as malformed.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value. A mark behind the body exposes trailing junk.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     ends_cleanly = F.try_variant_get("framed", "$[1]", "string") == _END_MARK

@@ -13,7 +13,7 @@ from tallymill.operators.joins import star_join
 from tallymill.operators.merge import upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.files.profiles import build_manifests
-from tallymill.plans.prices.bars import BAR_CSV, BAR_KEY, PRICES_AND_VOLUME, read_bars
+from tallymill.plans.prices.bars import BAR_KEY, PRICES_AND_VOLUME, prices_csv, read_bars
 from tallymill.sources import landed
 from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES
 from tallymill.sources.landed import RECORD_ORDER
@@ -52,7 +52,6 @@ STREAMED_BARS = replace(
     columns={**DAILY_BARS.columns, **LANDED_FILES.pick(*landed.ARRIVAL_ORDER), "record_no": "int"},
 )
 
-_PRICES_CSV = tuple(column for column in BAR_CSV if column.name != "change_rate")
 _STREAMED_COLUMNS = (*BAR_KEY, *PRICES_AND_VOLUME, *RECORD_ORDER)
 
 
@@ -99,6 +98,7 @@ def stream_audit_log(
     *,
     out_dir: str | None = None,
     prefix: str = "bars/",
+    symbol_pattern: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -107,7 +107,7 @@ def stream_audit_log(
     table = workspace.table(AUDIT_LOG)
 
     def write_batch(notices: DataFrame, _: int) -> None:
-        table.insert_new(audit_files(landed.parse_records(notices, _PRICES_CSV)))
+        table.insert_new(audit_files(landed.parse_records(notices, prices_csv(symbol_pattern))))
 
     arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)
     run_stream(landed.under_prefix(arrivals, prefix), workspace, "audit_log", write_batch, every)
@@ -121,6 +121,7 @@ def stream_bar_upsert(
     *,
     out_dir: str | None = None,
     prefix: str = "bars/",
+    symbol_pattern: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -137,7 +138,7 @@ def stream_bar_upsert(
         return upsert_columns(stored, changes, BAR_KEY, PRICES_AND_VOLUME, version=RECORD_ORDER)
 
     def write_batch(notices: DataFrame, batch_id: int) -> None:
-        parsed = landed.parse_records(notices, _PRICES_CSV).drop("record")
+        parsed = landed.parse_records(notices, prices_csv(symbol_pattern)).drop("record")
         with cached(parsed), cached(audit_files(parsed)) as audit:
             failed = audit.where("status = 'failed'")
             workspace.set_aside(f"streamed_bar_files/batch={batch_id}", failed)

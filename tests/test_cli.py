@@ -11,6 +11,8 @@ from tallymill.cli import build_parser, main
 from tallymill.jobs import all_jobs
 from tests.support import rows_of
 
+JANUARY = "--first-day 2025-01-01 --last-day 2025-01-31"
+
 
 @pytest.mark.parametrize(
     ("line", "name", "value"),
@@ -19,7 +21,7 @@ from tests.support import rows_of
         ("sharp_moves d --threshold 0.1", "threshold", 0.1),
         ("sales_for_date d --day 2025-01-02", "day", date(2025, 1, 2)),
         ("load_genres d --out-dir o --load-time 2026-01-02", "load_time", datetime(2026, 1, 2)),
-        ("price_history_slice d --symbols 007 08", "symbols", ["007", "08"]),
+        (f"price_history_slice d {JANUARY} --symbols 007 08", "symbols", ["007", "08"]),
         ('tiered_discount d --tiers {"3":20}', "tiers", {3: 20}),
         ("top_genres d", "count", 5),
     ],
@@ -34,6 +36,19 @@ def test_a_job_that_stores_something_needs_an_output_folder(capsys):
     assert "--out-dir" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("line", "lacking"),
+    [
+        ("daily_sales_report d --out-dir o", "--run-date"),
+        ("import_csv_files p --out-dir o", "--into"),
+    ],
+)
+def test_dates_and_parameters_without_a_default_must_be_given(capsys, line, lacking):
+    with pytest.raises(SystemExit):
+        main(line.split())
+    assert f"required: {lacking}" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     parser = build_parser()
     assert all(name in parser.format_help() for name in all_jobs())
@@ -52,6 +67,15 @@ def test_an_analysts_statement_is_answered_with_its_parameters(spark, inputs, ca
     assert "O'NEIL" in shown and "OTHER" not in shown
 
 
+def test_an_analyst_can_join_any_of_the_input_tables(spark, inputs, capsys):
+    inputs.add("viewers", [(1, "watcher"), (2, "other")])
+    inputs.add("view_logs", [(7, 5, 1, "2025-01-01")])
+    sql = "SELECT username FROM viewers JOIN view_logs USING (user_id)"
+    main(["viewer_sql_report", inputs.path, "--sql", sql, "--tables", "viewers", "view_logs"])
+    shown = capsys.readouterr().out
+    assert "watcher" in shown and "other" not in shown
+
+
 def test_a_saved_result_outlives_the_working_files(spark, inputs, out):
     inputs.add("user_logs", [(8, 1, None, "2025-01-01"), (9, 1, None, "2025-01-02")])
     main(["sorted_activity_log", inputs.path, "--save", str(out)])

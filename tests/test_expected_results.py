@@ -54,6 +54,8 @@ def test_every_exact_result_over_the_input_tables_has_a_statement():
         "approx_bar_quartiles",
         "approx_movie_audience",
         "collect_landed_files",
+        "import_csv_files",
+        "import_database_table",
         "movie_recommendations",
         "rating_prediction",
         "sales_demand_forecast",

@@ -30,6 +30,7 @@ from tallymill.plans.prices.validation import approx_bar_quartiles, price_valida
 from tallymill.sources.inputs import DAILY_BARS
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
+from tallymill.streaming.arrivals import stream_bar_upsert
 from tests.support import (
     BOM,
     assert_as_stated,
@@ -147,6 +148,19 @@ def test_the_price_job_gives_the_same_outputs_after_a_stop_at_any_stage(spark, i
     assert rows_of(report, "bar_count", "quality_score") == [(1, -300.0)]
 
 
+@pytest.mark.parametrize("run", [price_etl_run, stream_bar_upsert])
+def test_a_file_without_a_symbol_column_takes_the_symbol_from_its_path(spark, inputs, run):
+    header, record = "Date,Open,High,Low,Close,Volume,Change", "2025-01-21,1,2,1,2,9,0.5"
+    files = {
+        "bars/007_year.csv": f"{header}\n{record}",
+        "bars/008_year.csv": f"Symbol,{header}\nown,{record}",
+        "bars/unnamed.csv": f"{header}\n{record}",
+    }
+    inputs.add("landed_files", [(n, key, "2025-12-01", files[key]) for n, key in enumerate(files)])
+    stored = run(spark, inputs.path, symbol_pattern="bars/([0-9]+)_")
+    assert rows_of(stored, "symbol", "volume") == [("007", 9), ("own", 9)]
+
+
 def test_the_price_job_fails_without_its_input(spark, tmp_path, out):
     with pytest.raises(AnalysisException, match="landed_files"):
         price_etl_run(spark, str(tmp_path), out_dir=out)

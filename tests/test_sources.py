@@ -13,13 +13,14 @@ from pyspark.sql import DataFrameWriter
 
 from tallymill.sources import jdbc, landed, scratch
 from tallymill.sources.csv_files import read_csv, read_export, write_csv
-from tallymill.sources.inputs import LANDED_FILES, read_table
+from tallymill.sources.inputs import API_RESPONSES, LANDED_FILES, read_table
 from tallymill.sources.jdbc import Database, in_memory_url
 from tallymill.sources.landed import CsvColumn
 from tallymill.sources.objects import write_objects
+from tallymill.sources.responses import Feed, read_entries
 from tallymill.sources.scratch import Snapshot, scratch_space, shared_folder
 from tests.odd_tables import TEXTS
-from tests.support import BOM, data_files, plan_of, read_csv_export, rows_of
+from tests.support import BOM, data_files, plan_of, read_csv_export, response, rows_of
 
 AWKWARD_TEXTS = [*TEXTS, '"', '""', '\\"', "a\r\nb", "a\rb", "\n", "\t", "null", "x" * 100_000]
 
@@ -70,6 +71,13 @@ def test_a_large_landed_file_is_parsed_once_in_order_and_by_several_tasks(spark,
     assert parsed.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_the_last_value_of_a_repeated_json_key_counts_on_any_session(spark, inputs):
+    inputs.add("api_responses", [response(1, "things", '{"list": [{"id": 1, "id": 2}]}')])
+    responses = read_table(spark.newSession(), inputs.path, API_RESPONSES)
+    entries = read_entries(responses, Feed("things", "list", ("id",)))
+    assert rows_of(entries.selectExpr("int(entry.id)")) == [(2,)]
+
+
 def test_object_keys_can_neither_leave_the_root_nor_collide(spark, tmp_path):
     keys = ["a", "a/b", "a/", "a//b", "/a", "../x.csv", "..", ".", "", "%", "a.b/c", "a%2Eb/c"]
     keys += ["x.gz", "n" * 300, "deep/" * 1000, "nul\0.csv"]
