@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.actions import run_together
 from tallymill.functions.numbers import percent_of, sum_or_zero
 from tallymill.jobs import job
 from tallymill.operators.ranking import top_k_per_key
@@ -51,19 +52,18 @@ def price_history_extract(
     last_day: date = DEFAULT_LAST_DAY,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Export the bars of a period as CSV, report on the files, and return them as read back."""
+    """Export the bars of a period as CSV, report on them, and return them as read back."""
     bars = price_history_slice(
         spark, data_dir, first_day=first_day, last_day=last_day, symbols=symbols
     )
     workspace = Workspace(spark, out_dir)
     name = f"bars_{first_day}_{last_day}"
-    write_csv(bars, workspace.path("exports", name), bom=True)
-
-    extract = read_export(spark, workspace.path("exports", name), bars.schema)
-    figures = ("bar_count", "missing_values", "repeated_bars")
-    totals = summarize_series(extract).agg(*(sum_or_zero(f).alias(f) for f in figures))
-    workspace.report(name, **totals.first().asDict())
-    return extract
+    path = workspace.path("exports", name)
+    counts = ("bar_count", "missing_values", "repeated_bars")
+    totals = summarize_series(bars).agg(*(sum_or_zero(count).alias(count) for count in counts))
+    _, figures = run_together(spark, lambda: write_csv(bars, path, bom=True), totals.first)
+    workspace.report(name, **figures.asDict())
+    return read_export(spark, path, bars.schema)
 
 
 @job

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, run_together
 from tallymill.jobs import job
 from tallymill.operators.checks import duplicate_keys
-from tallymill.operators.merge import split_by_key, upsert, upsert_columns
+from tallymill.operators.conform import union_all
+from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.prices.bars import (
     BAR_KEY,
@@ -149,25 +150,33 @@ def indicator_refresh(
 
 
 def affected_indicators(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new indicator rows of the changed bars and of the later bars whose frames reach them."""
-    first_changes = changes.groupBy("symbol").agg(F.min("trade_date").alias("first_change"))
-    # All bars from the first change on tie for rank 1. Of the earlier ones, one frame is enough.
-    going_back = SERIES.whole().orderBy(F.least("trade_date", "first_change").desc())
-    history = (
-        stored.join(first_changes, "symbol")
-        .withColumn("distance", F.dense_rank().over(going_back))
-        .where(F.col("distance") <= LONG_FRAME)
-        .select(*_INDICATOR_INPUTS)
-    )
-    merged = upsert(
-        history.withColumn("is_changed", F.lit(False)),
-        changes.withColumn("is_changed", F.lit(True)),
-        BAR_KEY,
+    """The new indicator rows of the changed bars and of the later bars whose frames reach them.
+
+    A running count of the changes tells whether any lies within a frame's length of a bar. Only
+    such bars go into the rolling measures, and all steps share one shuffle by symbol.
+    """
+    history = stored.join(changes.select("symbol").distinct(), "symbol", "semi")
+    versions = union_all(
+        rows.select(*_INDICATOR_INPUTS, F.lit(rows is changes).alias("is_changed"))
+        for rows in (history, changes)
     )
-    is_affected = F.max("is_changed").over(SERIES.frame(LONG_FRAME))
+    in_order = SERIES.whole().orderBy("trade_date", "is_changed")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = versions.withColumns(
+        {
+            "is_replaced": F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date")),
+            "changes": F.count_if("is_changed").over(so_far),
+        }
+    ).where("NOT is_replaced")
+    near_a_change = merged.withColumns(
+        {
+            "changes_behind": F.lag("changes", LONG_FRAME, 0).over(SERIES.in_order()),
+            "changes_ahead": F.lead("changes", LONG_FRAME - 1).over(SERIES.in_order()),
+        }
+    ).where("changes_ahead IS NULL OR changes_ahead > changes_behind")
     return (
-        merged.withColumns({**rolling_indicators(), "is_affected": is_affected})
-        .where("is_affected")
+        near_a_change.withColumns(rolling_indicators())
+        .where("changes > changes_behind")
         .select(*BAR_INDICATORS.columns)
     )
 

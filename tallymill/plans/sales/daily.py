@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, run_together
@@ -15,6 +15,7 @@ from tallymill.operators.conform import require_columns
 from tallymill.plans.sales.lines import (
     LINE_COLUMNS,
     line_total,
+    negative_counts,
     read_lines,
     reportable,
     warn_about_negatives,
@@ -48,18 +49,7 @@ def summarize_days(lines: DataFrame) -> DataFrame:
 
     ``avg_price`` is not weighted by quantity, and ``product_count`` counts lines, not products.
     """
-    # A mean of doubles can land on the wrong side of half a cent, so decimals are divided.
-    mean_price = F.try_divide(F.sum("price").cast("decimal(20,0)"), F.count("price"))
-    return (
-        reportable(lines)
-        .groupBy(F.col("sale_date").alias("report_date"), "category")
-        .agg(
-            sum_or_zero(line_total()).alias("total_sales"),
-            sum_or_zero("quantity").alias("total_quantity"),
-            mean_price.cast(DAILY_REPORTS.columns["avg_price"]).alias("avg_price"),
-            F.count("product").alias("product_count"),
-        )
-    )
+    return _total_by_day_and_category(reportable(lines))
 
 
 @job
@@ -97,11 +87,16 @@ def daily_sales_report(
 def report_day(workspace: Workspace, lines: DataFrame, day: date) -> DataFrame:
     """Store, export and return one day's report. The lines may as well come from a database."""
     lines = require_columns(lines, LINE_COLUMNS).where(F.col("sale_date") == day)
-    warn_about_negatives(lines)
-    table = workspace.table(DAILY_REPORTS)
-    with cached(summarize_days(lines).hint("rebalance")) as report:
-        table.upsert(report)
-        write_csv(report.drop("report_date"), f"{_export_root(workspace)}/report_date={day}")
+    table, export = workspace.table(DAILY_REPORTS), f"{_export_root(workspace)}/report_date={day}"
+    # The check covers lines without a category too, and shares the report's one pass over the day.
+    with cached(_total_by_day_and_category(lines, *negative_counts()).hint("rebalance")) as totals:
+        warn_about_negatives(totals)
+        report = totals.where(F.isnotnull("category")).select(*DAILY_REPORTS.columns)
+        run_together(
+            workspace.spark,
+            lambda: table.upsert(report),
+            lambda: write_csv(report.drop("report_date"), export),
+        )
     return table.read((day, day))
 
 
@@ -145,5 +140,17 @@ def daily_sales_backfill(
     return workspace.table(DAILY_REPORTS).read()
 
 
+def _total_by_day_and_category(lines: DataFrame, *more: Column) -> DataFrame:
+    # A mean of doubles can land on the wrong side of half a cent, so decimals are divided.
+    mean_price = F.try_divide(F.sum("price").cast("decimal(20,0)"), F.count("price"))
+    return lines.groupBy(F.col("sale_date").alias("report_date"), "category").agg(
+        sum_or_zero(line_total()).alias("total_sales"),
+        sum_or_zero("quantity").alias("total_quantity"),
+        mean_price.cast(DAILY_REPORTS.columns["avg_price"]).alias("avg_price"),
+        F.count("product").alias("product_count"),
+        *more,
+    )
+
+
 def _export_root(workspace: Workspace) -> str:
     return workspace.path("exports", DAILY_REPORTS.name)

@@ -41,11 +41,15 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     return reportable(lines).groupBy("sale_date", "category").agg(total)
 
 
-def warn_about_negatives(lines: DataFrame) -> None:
-    """Log negative quantities and prices. They may be returns, so the lines stay."""
-    negative = lines.where(" OR ".join(f"{name} < 0" for name in AMOUNTS))
-    counts = negative.agg(*_negative_counts().values()).first()
-    for name, count in zip(AMOUNTS, counts):
+def negative_counts() -> list[Column]:
+    """Aggregates: the number of lines with a ``negative_quantity`` and a ``negative_price``."""
+    return [count.alias(name) for name, count in _negative_checks().items()]
+
+
+def warn_about_negatives(counted: DataFrame) -> None:
+    """Log the totals of :func:`negative_counts`. Such lines may be returns, so they stay."""
+    totals = counted.agg(*map(F.sum, _negative_checks())).first()
+    for name, count in zip(AMOUNTS, totals):
         if count:
             logger.warning("%d sales lines have a negative %s", count, name)
 
@@ -54,17 +58,17 @@ def warn_about_negatives(lines: DataFrame) -> None:
 def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values, negative amounts and lines that were loaded more than once."""
     lines = read_lines(spark, data_dir)
-    warn_about_negatives(lines)
+    warn_about_negatives(lines.agg(*negative_counts()))
     nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in LINE_COLUMNS}
     checks = {
         "rows": F.count("*"),
         **nulls,
         "null_total": sum(nulls.values()),
-        **_negative_counts(),
+        **_negative_checks(),
         "repeated_lines": repeated_rows(LINE_COLUMNS),
     }
     return aggregate_to_rows(lines, checks, "check_name", "found")
 
 
-def _negative_counts() -> dict[str, Column]:
+def _negative_checks() -> dict[str, Column]:
     return {f"negative_{name}": F.count_if(F.col(name) < 0) for name in AMOUNTS}

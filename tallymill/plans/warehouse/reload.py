@@ -45,6 +45,8 @@ def warehouse_reload(
     load_time = load_time or datetime.now(timezone.utc)
     responses, people, viewings = read_tables(spark, data_dir, API_RESPONSES, VIEWERS, VIEW_LOGS)
     people = people.withColumn("source_user_id", F.col("user_id"))
+    workspace.table(VIEWERS).require_other_source(people)
+    workspace.table(VIEW_LOGS).require_other_source(viewings)
 
     clear_dependents(workspace, MOVIES)
     run_together(

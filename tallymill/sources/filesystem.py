@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,6 +27,19 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def is_read_from(rows: DataFrame, path: str) -> bool:
+    """Whether any of the files behind ``rows`` is, or lies under, ``path``."""
+
+    def as_folder(uri: str) -> str:
+        parts = urlsplit(uri)
+        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+    if not exists(rows.sparkSession, path):
+        return False
+    folder = as_folder(as_uri(rows.sparkSession, path))
+    return any(as_folder(name).startswith(folder) for name in rows.inputFiles())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)

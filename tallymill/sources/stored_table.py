@@ -68,11 +68,17 @@ class StoredTable:
         if not self.exists():
             self.replace(self.read())
 
+    def require_other_source(self, rows: DataFrame) -> None:
+        """Fail if ``rows`` come from this table, which Spark would empty before it read them."""
+        if filesystem.is_read_from(rows, self.path):
+            raise ValueError(f"{self.path} cannot be replaced by its own rows: use another out_dir")
+
     def replace(self, rows: DataFrame, *, shuffle: bool = True) -> int:
         """Make ``rows``, which must not come from this table, its whole content, and count them.
 
         Turn ``shuffle`` off if each task's rows fall into few of the table's partitions anyway.
         """
+        self.require_other_source(rows)
 
         def write(arranged: DataFrame) -> None:
             self._writer(arranged).save(self.path, mode="overwrite")
@@ -152,7 +158,8 @@ class StoredTable:
         self.create_if_absent()
         self._publish_pending()
         member = self.spark.sql(f"SELECT ? AS `{self.spec.partitioning.column}`", [day])
-        self._rewrite(self._arrange(rows), self._partitions_of(member))
+        evenly_spread = self._arrange(rows, shuffle=False).hint("rebalance")
+        self._rewrite(evenly_spread, self._partitions_of(member))
 
     def _key_fixes_partition(self) -> bool:
         """Whether all versions of a row belong in the same partition."""

@@ -128,6 +128,21 @@ def test_a_correction_affects_its_bar_and_the_nineteen_after_it(spark, inputs):
     assert rows_of(affected, "trade_date", "ma_20") == [(day(n), 101.0) for n in range(30, 50)]
 
 
+def test_corrections_far_apart_leave_the_bars_between_them_alone(spark, inputs):
+    closes = [n * n for n in range(150)]
+    inputs.add("daily_bars", [bar(n, close=close) for n, close in enumerate(closes)])
+    corrected = (2, 60, 85, 145)
+    for n in corrected:
+        closes[n] = 7
+    corrections = spark.createDataFrame([bar(n, close=7) for n in corrected], DAILY_BARS.ddl)
+    affected = affected_indicators(read_bars(spark, inputs.path), corrections)
+    assert rows_of(affected, "trade_date", "ma_20") == [
+        (day(n), sum(closes[n - 19 : n + 1]) / 20 if n >= 19 else None)
+        for first in corrected
+        for n in range(first, min(first + 20, 150))
+    ]
+
+
 @pytest.mark.parametrize(
     "stage", [(Workspace, "set_aside"), (loads, "write_csv"), (StoredTable, "upsert")]
 )

@@ -9,10 +9,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallymill.jobs import all_jobs
 from tallymill.operators.merge import upsert_columns
 from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.stored_table import StoredTable
-from tests.support import Stop, data_files, plan_of, rows_of, stopping_at
+from tests.support import InputFolder, Stop, data_files, plan_of, rows_of, stopping_at
 
 SPEC = TableSpec("things", {"id": "bigint", "day": "date", "v": "string"}, ("id",), by_month("day"))
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
@@ -151,3 +152,14 @@ def test_reading_a_period_opens_only_its_folders(spark, out, layout):
 def test_a_folder_level_may_not_share_a_columns_name():
     with pytest.raises(ValueError, match="would hide"):
         replace(SPEC, partitioning=by_day("day"))
+
+
+@pytest.mark.parametrize("name", ["user_log_lookup_layout", "price_bar_upsert", "warehouse_reload"])
+def test_a_job_refuses_to_overwrite_the_files_that_it_reads(spark, tmp_path, name):
+    out = tmp_path / "a 폴더+%41"
+    inputs = InputFolder(out / "tables")
+    inputs.add("view_logs", [(1, 1, 1, "2025-01-01")]).with_name("_SUCCESS").touch()
+    before = data_files(out / "tables", ".parquet")
+    with pytest.raises(ValueError, match="its own rows"):
+        all_jobs()[name](spark, inputs.path, out_dir=out)
+    assert data_files(out / "tables", ".parquet") == before
