@@ -15,7 +15,11 @@ from tallymill.sources.workspace import Workspace
 
 @job
 def user_point_lookup(spark: SparkSession, data_dir: str, *, user_id: int = 5000) -> DataFrame:
-    """Fetch all activity of one user."""
+    """Fetch all activity of one user.
+
+    Rows come back unchanged, and an unknown user has none. On the copy that
+    ``user_log_lookup_layout`` stores, this reads only a few pages of the log.
+    """
     return read_table(spark, data_dir, USER_LOGS).where(F.col("user_id") == user_id)
 
 
@@ -23,7 +27,10 @@ def user_point_lookup(spark: SparkSession, data_dir: str, *, user_id: int = 5000
 def user_range_counts(
     spark: SparkSession, data_dir: str, *, first_user: int = 1000, last_user: int = 2000
 ) -> DataFrame:
-    """Count the events of each user in an id range that includes both ends."""
+    """Count the events of each user in an id range that includes both ends.
+
+    Every row counts, whatever its action or time. Users without events do not appear.
+    """
     logs = read_table(spark, data_dir, USER_LOGS)
     in_range = logs.where(F.col("user_id").between(first_user, last_user))
     return count_by(in_range, ["user_id"], "event_count")
@@ -33,7 +40,10 @@ def user_range_counts(
 def recent_user_events(
     spark: SparkSession, data_dir: str, *, user_id: int = 1234, count: int = 10
 ) -> DataFrame:
-    """Fetch one user's latest events, numbered from the newest."""
+    """Fetch one user's latest events, numbered from the newest.
+
+    Events without a time come last, and of two at the same time the lower id comes first.
+    """
     return top_k(user_point_lookup(spark, data_dir, user_id=user_id), _newest_first(), count)
 
 
@@ -52,7 +62,11 @@ def recent_events_all_users(spark: SparkSession, data_dir: str, *, count: int =
 
 @job
 def sorted_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the whole log from the newest event to the oldest."""
+    """Number the whole log from the newest event to the oldest.
+
+    ``place`` runs from 1 without gaps, so the log can be paged through. Events without a time come
+    last, and ties go to the lower id.
+    """
     return with_row_number(read_table(spark, data_dir, USER_LOGS), _newest_first(), "place")
 
 

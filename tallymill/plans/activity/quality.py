@@ -19,13 +19,21 @@ ACTIONS = ("login", "logout", "view", "click", "purchase", "search", "download",
 def check_accepted_actions(
     spark: SparkSession, data_dir: str, *, accepted: Sequence[str] = ACTIONS
 ) -> DataFrame:
-    """Count the rows of every action that is not spelled exactly like an accepted one."""
+    """Count the rows of every action that is not spelled exactly like an accepted one.
+
+    Case and padding matter, because reports would treat such spellings as actions of their own. A
+    missing action passes. A clean log gives no rows.
+    """
     return unaccepted_values(read_table(spark, data_dir, USER_LOGS), "action_name", accepted)
 
 
 @job
 def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events that were logged under several ids, with the first id and the surplus rows."""
+    """Find events that were logged under several ids, with the first id and the surplus rows.
+
+    Two rows are the same event if user, action and time agree, missing values included. Such
+    repeats inflate every count of the log.
+    """
     return (
         read_table(spark, data_dir, USER_LOGS)
         .groupBy("user_id", "action_name", "created_at")

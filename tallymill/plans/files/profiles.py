@@ -39,13 +39,22 @@ def build_manifests(notices: DataFrame) -> DataFrame:
 
 @job
 def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows and columns of every file that has landed, without storing manifests."""
+    """Give the rows and columns of every file that has landed, without storing manifests.
+
+    Each arrival counts once. Rows are the records after the header, empty lines included; a line
+    break inside quotes starts none.
+    """
     return build_manifests(read_table(spark, data_dir, LANDED_FILES)).drop("manifest_key")
 
 
 @job
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every landed file, and count its missing values."""
+    """Infer the type of every column of every landed file, and count its missing values.
+
+    This helps to declare a schema for files that come without one. A column is empty, integer,
+    number or date if all of its values are, and text otherwise. Every record is examined, and an
+    empty or absent field counts as missing.
+    """
     records = (
         record_chunks(read_table(spark, data_dir, LANDED_FILES))
         .select("arrival_id", "header", F.explode_outer("records").alias("record"))

@@ -22,7 +22,11 @@ from tallymill.sources.workspace import Workspace
 def file_inventory(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, prefix: str = "bars/"
 ) -> DataFrame:
-    """List the files in the store with size and time, and report how many lie under ``prefix``."""
+    """List the files in the store with size and time, and report how many lie under ``prefix``.
+
+    A path that landed several times is listed as its latest arrival. Sizes are in UTF-8 bytes and
+    in KB, and ``under_prefix`` compares plain text.
+    """
     notices = read_table(spark, data_dir, LANDED_FILES)
     under_prefix = F.col("object_key").startswith(prefix)
 
@@ -56,6 +60,9 @@ def dated_folder_landing(
     """File each arrival, unchanged, under a folder for the day that it landed on.
 
     With ``days``, only the arrivals of those days are filed. Other folders stay as they are.
+
+    A file that lands on 8 December 2025 goes under ``files/raw/2025/12/08_월``. If a path lands
+    twice on a day, the later arrival is kept. Returns each file's key, arrival and size.
     """
     workspace = Workspace(spark, out_dir)
     arrivals = read_table(spark, data_dir, LANDED_FILES)

@@ -46,7 +46,11 @@ STANDINGS = Feed("standings", "table", ("intRank", "strTeam", *STANDING_FIGURES.
 
 @job
 def football_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the code table of leagues, each as its latest listing has it."""
+    """Build the code table of leagues, each as its latest listing has it.
+
+    Failed or malformed responses are skipped, and so are entries without an integer id. Older
+    listings do not fill in a name or sport that the latest one lacks.
+    """
     listings = read_entries(read_table(spark, data_dir, API_RESPONSES), LEAGUES).select(
         json_quoted_integer(_value("idLeague"), "bigint").alias("league_id"),
         json_text(_value("strLeague")).alias("league_name"),
@@ -87,7 +91,12 @@ def football_fixtures_export(
     run_date: date | None = None,
     leagues: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Export the saved match schedules of some or all leagues, under the run date (today)."""
+    """Export the saved match schedules of some or all leagues, under the run date (today).
+
+    Returns one row per listed match, identified by its response and its position there. A match
+    needs keys for its date and both teams. A time, venue or league that is left out becomes the
+    empty string, and a date that is not real becomes null.
+    """
     fixtures = flatten_fixtures(read_table(spark, data_dir, API_RESPONSES))
     if leagues is not None:
         fixtures = fixtures.where(F.col("league_name").isin(*leagues))
@@ -98,7 +107,11 @@ def football_fixtures_export(
 def football_standings_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Export the saved league tables, typed but uncorrected, under the run date (today)."""
+    """Export the saved league tables, typed but uncorrected, under the run date (today).
+
+    Returns one row per line of every saved table. Figures may be quoted; whatever is no integer
+    becomes null. Nothing is derived, so a goal difference may disagree with the goals.
+    """
     entries = read_entries(read_table(spark, data_dir, API_RESPONSES), STANDINGS)
     standings = entries.select("response_id", "entry_no", "league_id", *_standing())
     return _store_and_export(Workspace(spark, out_dir), "standings", standings, run_date)
@@ -106,7 +119,11 @@ def football_standings_export(
 
 @job
 def standings_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each league's current table, with the places and points gained since the one before."""
+    """Give each league's current table, with the places and points gained since the one before.
+
+    The last two responses that hold a table are compared, team by team. The gains are null for a
+    new team and for a league with a single table. Of a team listed twice, the first line counts.
+    """
     responses = read_table(spark, data_dir, API_RESPONSES).where(F.isnotnull("league_id"))
     snapshots = parse_responses(responses, STANDINGS).where(F.size("entries") > 0)
     last_two = top_k_per_key(snapshots, ["league_id"], [*map(F.desc, RESPONSE_ORDER)], 2)

@@ -81,7 +81,11 @@ def with_mean_volume(bars: DataFrame) -> DataFrame:
 
 @job
 def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each bar once for every validity rule that it breaks."""
+    """List each bar once for every validity rule that it breaks.
+
+    A bar is impossible if its high is below its low, its open or close lies outside the two, its
+    volume is not positive, or a price is negative. A missing value breaks no rule by itself.
+    """
     broken = F.array(*(F.when(breaks, name) for name, breaks in validity_rules().items()))
     findings = read_bars(spark, data_dir).select(*BAR_KEY, F.explode(broken).alias("rule_name"))
     return findings.where(F.isnotnull("rule_name"))
@@ -89,7 +93,11 @@ def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sharp_moves(spark: SparkSession, data_dir: str, *, threshold: float = SHARP_MOVE) -> DataFrame:
-    """Find the days on which the reported change rate, a fraction, reaches the threshold."""
+    """Find the days on which the reported change rate, a fraction, reaches the threshold.
+
+    The default of 0.05 means 5% either way, and ``direction`` is rise or fall. The rate is taken as
+    the feed gives it; a missing one never qualifies.
+    """
     direction = move_direction("change_rate", threshold)
     moves = read_bars(spark, data_dir).where(direction.isNotNull())
     return moves.select(*BAR_KEY, "close_price", "change_rate", direction.alias("direction"))
@@ -97,7 +105,11 @@ def sharp_moves(spark: SparkSession, data_dir: str, *, threshold: float = SHARP_
 
 @job
 def volume_spikes(spark: SparkSession, data_dir: str, *, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Find the days whose volume is a multiple of the series' mean, which includes the spikes."""
+    """Find the days whose volume is a multiple of the series' mean, which includes the spikes.
+
+    Returns each bar that reaches ``factor`` times the mean, with that ``mean_volume``. The mean
+    covers all of the symbol's volumes that are not missing.
+    """
     bars = with_mean_volume(read_bars(spark, data_dir))
     return bars.where(is_volume_spike(factor)).select(*BAR_KEY, "volume", "mean_volume")
 
@@ -106,7 +118,11 @@ def volume_spikes(spark: SparkSession, data_dir: str, *, factor: float = SPIKE_F
 def wide_range_bars(
     spark: SparkSession, data_dir: str, *, threshold_pct: float = WIDE_RANGE_PCT
 ) -> DataFrame:
-    """Find the days whose trading range is a large percentage of the close."""
+    """Find the days whose trading range is a large percentage of the close.
+
+    The range is high minus low, and reaching ``threshold_pct`` is enough. A bar that lacks one of
+    the three prices, or closes at 0, never qualifies.
+    """
     bars = read_bars(spark, data_dir).where(price_range_pct() >= threshold_pct)
     return bars.select(
         *BAR_KEY, "high_price", "low_price", price_range_pct().alias("price_range_pct")
@@ -115,7 +131,11 @@ def wide_range_bars(
 
 @job
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each series' most extreme days for every kind of anomaly; ties go to the earlier day."""
+    """Rank each series' most extreme days for every kind of anomaly; ties go to the earlier day.
+
+    Returns up to 3 rises, 3 falls, 5 volume spikes and 5 wide ranges per symbol, each with its
+    ``place``. Their ``severity`` is the size of the move, the volume, or the range in percent.
+    """
     kinds = anomalies()
     candidates = [
         F.struct(
@@ -140,7 +160,11 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def market_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count broken and unusual bars per trading day, to tell market events from feed faults."""
+    """Count broken and unusual bars per trading day, to tell market events from feed faults.
+
+    Many sharp moves on one day point to the market, and many invalid bars to the feed. A bar counts
+    once as invalid however many rules it breaks, and may count under several anomalies.
+    """
     is_invalid = F.greatest(*validity_rules().values())
     return (
         with_mean_volume(read_bars(spark, data_dir))
@@ -161,6 +185,9 @@ def settled_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     always the bars up to some volume. Removal therefore ends at the largest volume that is no spike
     among the bars up to itself, which running sums find. The largest bar that a pass leaves sets
     the next pass's limit, so a fold over the flagged bars gives the number of each pass.
+
+    Only positive volumes take part. Returns each spike with the number of the pass that removes it,
+    and the ``settled_mean`` of the bars that stay.
     """
     volume, mean = F.col("volume"), F.col("mean_volume")
     # The mean never falls as larger volumes are added, so the last stable mean is the largest.

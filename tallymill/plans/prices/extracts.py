@@ -37,7 +37,11 @@ def price_history_slice(
     last_day: date = DEFAULT_LAST_DAY,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fetch the bars of a period that includes both ends, for some symbols or for all."""
+    """Fetch the bars of a period that includes both ends, for some symbols or for all.
+
+    Bars come back unchanged. Both filters reach the scan, and a table that is stored by month is
+    read only in the months of the period.
+    """
     bars = read_bars(spark, data_dir, (first_day, last_day))
     return bars if symbols is None else bars.where(F.col("symbol").isin(*symbols))
 
@@ -52,7 +56,12 @@ def price_history_extract(
     last_day: date = DEFAULT_LAST_DAY,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Export the bars of a period as CSV, report on them, and return them as read back."""
+    """Export the bars of a period as CSV, report on them, and return them as read back.
+
+    The export is named after the period and has a byte-order mark for spreadsheets. Symbols keep
+    their leading zeros, and NaN comes back as null. The report counts bars, missing values and bars
+    that repeat another's values.
+    """
     bars = price_history_slice(
         spark, data_dir, first_day=first_day, last_day=last_day, symbols=symbols
     )
@@ -68,7 +77,10 @@ def price_history_extract(
 
 @job
 def last_bars(spark: SparkSession, data_dir: str, *, count: int = RECENT_BARS) -> DataFrame:
-    """Fetch the last bars of every series, numbered in date order."""
+    """Fetch the last bars of every series, numbered in date order.
+
+    A series that has ended still gives its own last bars, and a short one gives all that it has.
+    """
     latest = top_k_per_key(read_bars(spark, data_dir), ["symbol"], [F.desc("trade_date")], count)
     return latest.drop("place").withColumn("bar_no", F.row_number().over(SERIES.in_order()))
 
@@ -77,7 +89,12 @@ def last_bars(spark: SparkSession, data_dir: str, *, count: int = RECENT_BARS) -
 def price_change_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Export all bars with the percent change of their close, under the run date (today)."""
+    """Export all bars with the percent change of their close, under the run date (today).
+
+    ``change_pct`` compares with the symbol's previous bar, however many days lie between. It is
+    null for a first bar, a missing close or a previous close of 0. Unlike the feed's change rate,
+    it always agrees with the closes.
+    """
     bars = read_bars(spark, data_dir).withColumn("change_pct", SERIES.percent_change("close_price"))
     write_csv(bars, Workspace(spark, out_dir).dated_export("price_changes", run_date), bom=True)
     return bars.select(*BAR_KEY, "close_price", "change_pct")
@@ -87,7 +104,12 @@ def price_change_export(
 def price_indicators(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Export all bars with their moving averages, volatility and range measures."""
+    """Export all bars with their moving averages, volatility and range measures.
+
+    Adds the 5- and 20-bar mean close, the 5-bar mean volume and the 20-bar deviation of the change
+    rate, each null until its frame is full of values. The day's range comes as a difference, as a
+    percentage of the close, and as the close's position within it.
+    """
     bars = with_indicators(read_bars(spark, data_dir))
     write_csv(bars, Workspace(spark, out_dir).path("exports", "price_indicators"), bom=True)
     return bars

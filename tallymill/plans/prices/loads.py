@@ -44,7 +44,11 @@ BAR_INDICATORS = replace(
 
 @job
 def check_unique_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the symbols and days that occur more than once among the downloaded bars."""
+    """Find the symbols and days that occur more than once among the downloaded bars.
+
+    Returns each such key with its ``row_count``, in which repeated deliveries count too. Rows
+    without a whole key are ignored. A plain insert would fail on any key listed here.
+    """
     return duplicate_keys(read_table(spark, data_dir, BAR_UPDATES), BAR_KEY)
 
 
@@ -52,7 +56,12 @@ def check_unique_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_bar_upsert(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge downloaded bars into the stored table; the latest version of a bar wins."""
+    """Merge downloaded bars into the stored table; the latest version of a bar wins.
+
+    New days are inserted, and a known day gets all six new values, missing ones too. Updates
+    without a symbol or a date are set aside and counted. If the table is absent, it starts from the
+    input's bars. Returns the whole table.
+    """
     workspace = Workspace(spark, out_dir)
     table = _bar_table(workspace, data_dir)
     table.upsert_differences(_latest_updates(workspace, data_dir, BAR_KEY))
@@ -68,7 +77,12 @@ def bar_column_upsert(
     key: Sequence[str] = BAR_KEY,
     columns: Sequence[str] = PRICES_AND_VOLUME,
 ) -> DataFrame:
-    """Merge only some columns of the downloaded bars; stored bars keep their other values."""
+    """Merge only some columns of the downloaded bars; stored bars keep their other values.
+
+    This suits a feed that lacks some values: by default the change rate stays as stored, and is
+    null on a new bar. In the merged ``columns``, a missing value does replace a stored one. Returns
+    the whole table.
+    """
     workspace = Workspace(spark, out_dir)
     table = _bar_table(workspace, data_dir, key)
     table.upsert_differences(
@@ -93,6 +107,9 @@ def price_etl_run(
     reported but does not gate the load, and the table gets the raw bars. Every stage replaces its
     own output, so a stopped run can simply be started again. For a file without a Symbol column,
     the first group of ``symbol_pattern`` finds the symbol in its path.
+
+    Bad files and records are set aside, and the last good record of a bar wins. The incoming bars
+    are exported with their indicators and get validation reports. Returns the whole bar table.
     """
     workspace = Workspace(spark, out_dir)
     notices = landed.under_prefix(read_table(spark, data_dir, LANDED_FILES), prefix)
@@ -140,7 +157,11 @@ def transform_bars(workspace: Workspace, incoming: DataFrame) -> None:
 def indicator_refresh(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored rolling indicators up to date with new and corrected bars."""
+    """Bring the stored rolling indicators up to date with new and corrected bars.
+
+    A changed bar also alters the 19 after it, and only those are computed again. The result is the
+    whole table, the same as if every indicator had been computed from the merged bars.
+    """
     workspace = Workspace(spark, out_dir)
     before = read_bars(spark, data_dir).withColumns(rolling_indicators())
     table = workspace.table(BAR_INDICATORS, starts_as=before)

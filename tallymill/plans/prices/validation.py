@@ -83,7 +83,11 @@ def build_reports(bars: DataFrame) -> DataFrame:
 
 @job
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each price series: period, extremes, mean volume, gaps and repeated bars."""
+    """Summarise each price series: period, extremes, mean volume, gaps and repeated bars.
+
+    This is the first look at a download. ``missing_values`` counts null and NaN cells.
+    ``repeated_bars`` counts bars whose six values equal an earlier bar's, a sign of a stuck feed.
+    """
     return summarize_series(read_bars(spark, data_dir))
 
 
@@ -91,7 +95,12 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_validation_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a validation report for each price series and return the reports' summaries."""
+    """Store a validation report for each price series and return the reports' summaries.
+
+    The ``quality_score`` is 100 less the rule violations per hundred bars. It earns the grade
+    perfect at 100, very good from 95, fair from 90, and otherwise review. The stored reports add
+    the count of each rule, the last five bars, the missing values and the worst anomalies.
+    """
     reports = build_reports(with_indicators(read_bars(spark, data_dir)))
     stored = Workspace(spark, out_dir).save(reports, "reports", "price_validation")
     return stored.drop(*_DETAIL_SECTIONS)
@@ -99,19 +108,31 @@ def price_validation_report(
 
 @job
 def indicator_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every raw and indicator column, over all series."""
+    """Count the missing values in every raw and indicator column, over all series.
+
+    Rolling indicators are missing at the start of every series, so only a count beyond that points
+    to gaps in the feed.
+    """
     return null_counts(with_indicators(read_bars(spark, data_dir)))
 
 
 @job
 def describe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact summary statistics, with quartiles, of the numeric columns of all bars."""
+    """Give exact summary statistics, with quartiles, of the numeric columns of all bars.
+
+    Each column gets a row, and null and NaN are skipped. This shuffles every distinct value;
+    ``approx_bar_quartiles`` is far cheaper where close quartiles will do.
+    """
     return describe(read_bars(spark, data_dir), BAR_VALUES)
 
 
 @job
 def approx_bar_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the numeric columns of all bars in a single scan, with approximate quartiles."""
+    """Describe the numeric columns of all bars in a single scan, with approximate quartiles.
+
+    Count and extremes are exact, and each quartile is off by about a ten-thousandth of the values
+    at most. Null and NaN are skipped.
+    """
     return describe_approximately(read_bars(spark, data_dir), BAR_VALUES)
 
 

@@ -24,7 +24,12 @@ from tallymill.sources.workspace import Workspace
 def adjusted_movie_ratings(
     spark: SparkSession, data_dir: str, *, shrinkage: float = 10.0, tolerance: float = 1e-8
 ) -> DataFrame:
-    """Rate each movie, correcting for harsh and generous viewers and for having few ratings."""
+    """Rate each movie, correcting for harsh and generous viewers and for having few ratings.
+
+    A plain mean flatters a movie that only generous viewers saw. Here each rating is explained as
+    the overall mean plus an effect of the movie and one of the viewer, and ``adjusted_rating`` is
+    the mean plus the movie's effect. ``shrinkage`` acts like that many neutral ratings.
+    """
     history = summarize_history(read_table(spark, data_dir, VIEW_LOGS))
     movies = solve_movie_effects(history, shrinkage, tolerance)
     adjusted = F.col("movie_effect") + history.mean
@@ -42,6 +47,9 @@ def rating_prediction(
     """Predict the rating of each viewing from ``first_day`` on, from the ratings before that day.
 
     The report sets the error on the ratings that were held out beside that of guessing the mean.
+
+    A prediction is the mean rating plus the movie's and the viewer's usual distance from it, kept
+    between 1 and 10. New movies and viewers count as average.
     """
     viewings = read_table(spark, data_dir, VIEW_LOGS)
     is_past = F.col("view_date") < first_day

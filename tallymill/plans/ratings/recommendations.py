@@ -36,6 +36,8 @@ def movie_recommendations(spark: SparkSession, data_dir: str, *, count: int = 5)
     """Recommend to each viewer the known movies that suit their taste and that they have not seen.
 
     Viewers who have rated nothing get the movies that are liked most by everyone.
+
+    Returns ``count`` movies per viewer, best first, each with its title and ``predicted_rating``.
     """
     viewings, movies, viewers = read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS)
     history = summarize_history(viewings)

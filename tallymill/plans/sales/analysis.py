@@ -17,14 +17,22 @@ CATEGORY_SERIES = DailySeries("category", "sale_date")
 
 @job
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the total and the mean line value of each category."""
+    """Give the total and the mean line value of each category.
+
+    Categories are taken as they are spelled, and lines without one are left out. A line that lacks
+    its quantity or price has no value; a category of only such lines totals 0 and has no mean.
+    """
     lines = read_lines(spark, data_dir).where(F.isnotnull("category"))
     return lines.groupBy("category").agg(*_total_and_mean())
 
 
 @job
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the total and the mean line value of each day of the week, where Monday is 0."""
+    """Give the total and the mean line value of each day of the week, where Monday is 0.
+
+    This shows the shop's weekly rhythm. The mean is per line, not per day. Lines without a date are
+    left out, while those without a category count.
+    """
     return (
         read_lines(spark, data_dir)
         .where(F.isnotnull("sale_date"))
@@ -36,20 +44,31 @@ def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def date_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the total of each day and category, as a long table."""
+    """Give the total of each day and category, as a long table.
+
+    This is the pivot's content in a form that suits any number of categories. Only combinations
+    that have lines appear.
+    """
     return daily_totals(read_lines(spark, data_dir))
 
 
 @job
 def distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days that have sales, in ascending order."""
+    """List the days that have sales, in ascending order.
+
+    Use it to see which days can be reported before asking for one.
+    """
     days = read_lines(spark, data_dir).select("sale_date").where(F.isnotnull("sale_date"))
     return days.distinct().orderBy("sale_date")
 
 
 @job
 def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact summary statistics, with quartiles, of quantity and price."""
+    """Give exact summary statistics, with quartiles, of quantity and price.
+
+    Each of the two columns gets a row with count, mean, sample deviation, extremes and quartiles.
+    Nulls are skipped, and quartiles are interpolated between neighbouring values.
+    """
     return describe(read_lines(spark, data_dir), AMOUNTS)
 
 
@@ -57,7 +76,11 @@ def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_trend_spikes(
     spark: SparkSession, data_dir: str, *, spike_factor: float = 2.0
 ) -> DataFrame:
-    """Add moving averages to each category's daily totals and flag days far above its mean."""
+    """Add moving averages to each category's daily totals and flag days far above its mean.
+
+    The averages span 5 and 20 days with sales and are null until there are that many. A day is a
+    spike if it reaches ``spike_factor`` times the mean of all of the category's days.
+    """
     series_mean = F.avg("total_sales").over(CATEGORY_SERIES.whole())
     return daily_totals(read_lines(spark, data_dir)).select(
         "category",

@@ -56,7 +56,11 @@ def summarize_days(lines: DataFrame) -> DataFrame:
 def sales_for_date(
     spark: SparkSession, data_dir: str, *, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Extract the sales lines of one day."""
+    """Extract the sales lines of one day.
+
+    Returns date, category, product, quantity and price. The filter reaches the scan, so a table
+    that is stored by date is hardly read.
+    """
     return read_lines(spark, data_dir, (day, day)).select(*LINE_COLUMNS)
 
 
@@ -64,7 +68,11 @@ def sales_for_date(
 def daily_category_report(
     spark: SparkSession, data_dir: str, *, day: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    """Total one day's sales by category, without storing anything."""
+    """Total one day's sales by category, without storing anything.
+
+    Returns per category the value and units sold, the plain mean of the unit prices, and the number
+    of lines that name a product. Negative and repeated lines count like any others.
+    """
     return summarize_days(sales_for_date(spark, data_dir, day=day))
 
 
@@ -79,6 +87,9 @@ def daily_sales_report(
     """Report the day ten days before the run date, into the report table and as CSV.
 
     Both outputs are replaced by key, so the job can be run again after a stop.
+
+    The lines are checked first: an absent column fails the job, whereas negative amounts only cause
+    a warning. Other days stay in the table. Returns the day's stored rows, one per category.
     """
     day = run_date - REPORT_LAG
     return report_day(Workspace(spark, out_dir), read_lines(spark, data_dir, (day, day)), day)
@@ -130,6 +141,9 @@ def daily_sales_backfill(
     """Report all of history as of ``loaded_until``, then correct the days that gained lines since.
 
     The first pass is skipped once it has completed in this workspace for the same moment.
+
+    Late lines would otherwise leave old reports too low. A line without a load time counts as late.
+    Every reported day also gets its CSV. Returns the whole report table.
     """
     lines = require_columns(read_lines(spark, data_dir), ["created_at"])
     workspace = Workspace(spark, out_dir)

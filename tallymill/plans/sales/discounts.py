@@ -25,7 +25,11 @@ def percent_off(tiers: Mapping[int, int]) -> Column:
 def tiered_discount(
     spark: SparkSession, data_dir: str, *, tiers: Mapping[int, int] = DISCOUNT_TIERS
 ) -> DataFrame:
-    """Give each line its total before discount, and its unit price and saving after it."""
+    """Give each line its total before discount, and its unit price and saving after it.
+
+    ``tiers`` gives the percent off from each quantity on: by default 5 from five units and 10 from
+    ten. A line without a quantity pays the full price.
+    """
     price = F.col("price").cast("bigint")
     saving = _hundredths(price * percent_off(tiers))
     return read_lines(spark, data_dir).select(
@@ -40,7 +44,11 @@ def tiered_discount(
 def monthly_discount_impact(
     spark: SparkSession, data_dir: str, *, tiers: Mapping[int, int] = DISCOUNT_TIERS
 ) -> DataFrame:
-    """Show what the discounts cost in each month and category."""
+    """Show what the discounts cost in each month and category.
+
+    Returns how many lines there are and how many earn a discount, with gross sales, the discount
+    and net sales. Only lines with a date, a category, a quantity and a price count.
+    """
     priced = reportable(read_lines(spark, data_dir)).where(line_total().isNotNull())
     gross = F.sum(line_total())
     discount = _hundredths(F.sum(line_total().cast("decimal(19,0)") * percent_off(tiers)))

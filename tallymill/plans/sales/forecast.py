@@ -32,6 +32,10 @@ def sales_demand_forecast(
     """Forecast each category's daily units for a period, from the sales before that period.
 
     The report sets the error on the period's actual sales beside that of guessing the daily mean.
+
+    Returns ``forecast_units`` for every day of the period and every category that was sold before
+    it. The forecast follows the weekly pattern at the recent level of demand, and is never
+    negative.
     """
     if last_day < first_day:
         raise ValueError("The period ends before it starts")

@@ -56,7 +56,12 @@ def warn_about_negatives(counted: DataFrame) -> None:
 
 @job
 def sales_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing values, negative amounts and lines that were loaded more than once."""
+    """Count missing values, negative amounts and lines that were loaded more than once.
+
+    Returns one row per ``check_name`` with the number ``found``, 0 included. A line is a repeat if
+    it equals another in everything but id and load time. An absent column fails the job; negative
+    amounts only cause a warning.
+    """
     lines = read_lines(spark, data_dir)
     warn_about_negatives(lines.agg(*negative_counts()))
     nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in LINE_COLUMNS}

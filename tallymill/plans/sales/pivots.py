@@ -34,7 +34,10 @@ def sales_pivot(
 def sales_pivot_filled(
     spark: SparkSession, data_dir: str, *, categories: Sequence[str] = MAIN_CATEGORIES
 ) -> DataFrame:
-    """Show the daily totals of the listed categories with 0 in the cells that have no lines."""
+    """Show the daily totals of the listed categories with 0 in the cells that have no lines.
+
+    Spreadsheets and charts can then add up or plot the columns without treating gaps.
+    """
     return sales_pivot(spark, data_dir, categories=categories).fillna(0)
 
 
@@ -46,6 +49,9 @@ def sales_pivot_export(
 
     Columns go by number until they are written, because Spark would take categories that differ
     only in case for one column.
+
+    The export has a line per day, and a column per category in code point order. The result has a
+    row for every cell, with the category's ``column_no`` from 1.
     """
     totals = Snapshot(daily_totals(read_lines(spark, data_dir)), "daily-totals").rows
     categories = _categories_in(totals)

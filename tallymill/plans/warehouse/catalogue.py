@@ -87,7 +87,11 @@ def latest_details(responses: DataFrame) -> DataFrame:
 
 @job
 def movie_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the paged movie listings to typed records, with the reason why any would not load."""
+    """Flatten the paged movie listings to typed records, with the reason why any would not load.
+
+    This previews ``load_movies`` and stores nothing. A record is refused if it lacks its id or a
+    title, or if a value has the wrong type or does not fit its column.
+    """
     return movie_records(read_table(spark, data_dir, API_RESPONSES))
 
 

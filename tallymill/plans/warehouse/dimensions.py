@@ -87,7 +87,11 @@ def load_genres(
     out_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Reload the genre dimension from the saved genre lists, after emptying the bridge."""
+    """Reload the genre dimension from the saved genre lists, after emptying the bridge.
+
+    An entry needs an integer id and a name of at most 50 characters, and the first such entry of an
+    id wins. The report counts inserted, skipped and rejected entries. Returns the dimension.
+    """
     workspace = Workspace(spark, out_dir)
     records = genre_records(read_table(spark, data_dir, API_RESPONSES))
     clear_dependents(workspace, GENRES)
@@ -103,7 +107,12 @@ def load_movies(
     out_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Reload the movie dimension from the saved pages, after emptying the fact and the bridge."""
+    """Reload the movie dimension from the saved pages, after emptying the fact and the bridge.
+
+    Failed pages are skipped and faulty records set aside with a reason; of the rest, the first of
+    each id wins. Keys that a record leaves out get defaults, and decimals are rounded to their
+    columns. The report counts inserted, skipped and rejected records. Returns the dimension.
+    """
     workspace = Workspace(spark, out_dir)
     records = movie_records(read_table(spark, data_dir, API_RESPONSES))
     clear_dependents(workspace, MOVIES)
@@ -115,7 +124,11 @@ def load_movies(
 def load_movie_genres(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the bridge between the known movies and genres from the saved detail documents."""
+    """Rebuild the bridge between the known movies and genres from the saved detail documents.
+
+    Only a movie's latest usable document counts, even if it lists no genre. An unknown genre is set
+    aside without costing the movie its other pairs. Returns the distinct pairs.
+    """
     workspace = Workspace(spark, out_dir)
     reload_bridge(workspace, *read_tables(spark, data_dir, API_RESPONSES, MOVIES, GENRES))
     return workspace.table(MOVIE_GENRES).read()
@@ -129,7 +142,12 @@ def movie_insert_ignore(
     out_dir: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Add unseen movies from the saved pages to the dimension, and give every record's outcome."""
+    """Add unseen movies from the saved pages to the dimension, and give every record's outcome.
+
+    Stored movies never change. A record is rejected if it is faulty, skipped if its id is stored or
+    came in an earlier sound record, and otherwise inserted. A rerun repeats these outcomes and adds
+    nothing twice.
+    """
     workspace = Workspace(spark, out_dir)
     table = workspace.table(MOVIES, starts_as=read_table(spark, data_dir, MOVIES))
     ledger = workspace.table(MOVIE_OUTCOMES)
@@ -157,6 +175,9 @@ def load_viewers(
 
     The ids continue after the highest one ever used. They are recorded as used before any row is
     stored under them, so even a stopped run cannot lead to an id being given out twice.
+
+    New ids follow the order of the old ones, which stay as ``source_user_id``. Returns the
+    dimension.
     """
     workspace = Workspace(spark, out_dir)
     table, ids_used = workspace.table(STORED_VIEWERS), workspace.table(VIEWER_IDS_USED)

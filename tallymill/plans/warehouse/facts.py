@@ -49,6 +49,9 @@ def load_view_facts(
 
     A viewing needs its required values, a known movie, viewer and date, and an unused id. A missing
     view count becomes 1 and a missing time the ``load_time``.
+
+    The ``outcome`` is inserted, or else the first constraint that the viewing breaks; those are set
+    aside. Stored viewings never change, and a rerun adds nothing twice.
     """
     stored, updates, movies, viewers = read_tables(
         spark, data_dir, VIEW_LOGS, VIEW_UPDATES, MOVIES, VIEWERS
@@ -75,6 +78,9 @@ def incremental_view_facts(
     """Keep the fact model current run by run, taking only rows newer than its latest load time.
 
     A row that is stamped at or before that mark never loads; ``stream_view_merge`` keeps those too.
+
+    The model starts as all stored viewings. In each run the newest row of a view id is inserted or
+    replaces the stored one, and rows without an id are set aside. Returns the whole model.
     """
     stored, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)
     workspace = Workspace(spark, out_dir)
@@ -100,7 +106,11 @@ def incremental_view_facts(
 
 @job
 def view_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put stored and newly arrived viewings into one history, marked by origin; drop nothing."""
+    """Put stored and newly arrived viewings into one history, marked by origin; drop nothing.
+
+    ``origin`` is stored or update. Every version and every repeated delivery stays, so the history
+    shows what a merge would have to choose from.
+    """
     tables = zip(("stored", "update"), read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES))
     return union_all(
         rows.select(F.lit(origin).alias("origin"), *VIEW_LOGS.columns) for origin, rows in tables

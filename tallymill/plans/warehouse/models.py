@@ -125,7 +125,11 @@ def store_models(
 def movie_with_genre(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the movie mart: each movie with its genres and its rating category."""
+    """Build and store the movie mart: each movie with its genres and its rating category.
+
+    Genre names are sorted and joined by commas; a movie without any keeps its row, with null. The
+    category is Excellent from a vote average of 8, Good from 7, Average from 6, and otherwise Poor.
+    """
     table = model_table(Workspace(spark, out_dir), MOVIE_WITH_GENRE)
     table.replace(movie_mart(*read_tables(spark, data_dir, MOVIES, MOVIE_GENRES, GENRES)))
     return table.read()
@@ -135,7 +139,11 @@ def movie_with_genre(
 def warehouse_models(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, views: Sequence[str] = ()
 ) -> DataFrame:
-    """Build all models, and give the row count and the null count of each of their columns."""
+    """Build all models, and give the row count and the null count of each of their columns.
+
+    Models are stored under ``models``, except that those named in ``views`` become session views.
+    The fact model loads in full at first and afterwards takes only newer rows.
+    """
     models = store_models(Workspace(spark, out_dir), read_star(spark, data_dir), views=views)
     return union_all(
         null_counts(rows).select(F.lit(name).alias("model"), "*") for name, rows in models.items()
@@ -144,7 +152,11 @@ def warehouse_models(
 
 @job
 def export_models(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Export every model as CSV, and give each export's header and record count as read back."""
+    """Export every model as CSV, and give each export's header and record count as read back.
+
+    The files are plain UTF-8 in the form that databases copy from: quotes are doubled, null is an
+    empty field, the empty string is quoted, and booleans are t and f.
+    """
     workspace = Workspace(spark, out_dir)
 
     def export(name: str, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, read_table
 
 @job
 def movie_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the bridge to movie titles and genre names, dropping pairs that lack a parent."""
+    """Resolve the bridge to movie titles and genre names, dropping pairs that lack a parent.
+
+    Returns one row per pair, so a movie without genres does not appear.
+    """
     labels = {
         "genre_id": read_table(spark, data_dir, GENRES).select("genre_id", "genre_name"),
         "movie_id": read_table(spark, data_dir, MOVIES).select("movie_id", "title"),
@@ -26,7 +29,11 @@ def movie_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def avg_genres_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean number of genres of the movies that have any."""
+    """Give the mean number of genres of the movies that have any.
+
+    Returns one row with the numbers of pairs and of movies beside the mean. Only the bridge is
+    read, so pairs without a parent count too.
+    """
     per_movie = count_by(read_table(spark, data_dir, MOVIE_GENRES), ["movie_id"], "pairs")
     return per_movie.agg(
         sum_or_zero("pairs").alias("pair_count"),
@@ -37,7 +44,10 @@ def avg_genres_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_popular_movies(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List the most popular movies."""
+    """List the most popular movies.
+
+    Ties go to the lower id, and movies without a popularity come last.
+    """
     movies = read_table(spark, data_dir, MOVIES).select(
         "movie_id", "title", "release_date", "vote_average", "popularity"
     )
@@ -46,7 +56,10 @@ def top_popular_movies(spark: SparkSession, data_dir: str, *, count: int = 5) ->
 
 @job
 def top_genres(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List the genre names with the most movies; genres that share a name are merged."""
+    """List the genre names with the most movies; genres that share a name are merged.
+
+    Pairs of the bridge are counted, whether or not their movie is known. Ties go by name.
+    """
     per_name = (
         count_by(read_table(spark, data_dir, MOVIE_GENRES), ["genre_id"], "pairs")
         .join(read_table(spark, data_dir, GENRES), "genre_id")

@@ -45,13 +45,22 @@ def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
 
 @job
 def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared data tests on the models and count the failures of each."""
+    """Run the declared data tests on the models and count the failures of each.
+
+    Keys must be unique and present, names and ratings present, and rating categories among the four
+    known ones. Returns a row for each of the fifteen tests, passed or not.
+    """
     return run_data_tests(define_models(read_star(spark, data_dir)))
 
 
 @job
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys in the bridge and the fact that have no parent, and count their rows."""
+    """Find the keys in the bridge and the fact that have no parent, and count their rows.
+
+    Files enforce no constraints, and the tables are copied at different moments. Pairs need their
+    movie and genre, and viewings their movie, viewer and calendar day. An intact star gives no
+    rows.
+    """
     star = read_star(spark, data_dir)
 
     def orphans(link: ForeignKey) -> DataFrame:
@@ -68,12 +77,18 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the arriving viewings that lack each required value, before they are loaded."""
+    """Count the arriving viewings that lack each required value, before they are loaded.
+
+    Returns a test result for each of view id, movie, viewer and date.
+    """
     updates = read_table(spark, data_dir, VIEW_UPDATES)
     return run_checks(updates, [NotNull(name) for name in REQUIRED_VALUES])
 
 
 @job
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of each table of the star, as a first look after a load."""
+    """Count the rows of each table of the star, as a first look after a load.
+
+    The generated calendar is counted with the five tables that are read.
+    """
     return count_tables(read_star(spark, data_dir), "table_name")

@@ -40,6 +40,9 @@ def warehouse_reload(
 
     Children are emptied before their parents change and are loaded after them, so at no moment
     does a stored row lack its parent. Every table is replaced, so a stopped run can be repeated.
+
+    Movies, genres and the bridge come from the saved responses. Viewers keep their ids, and
+    viewings that lack a parent are set aside. The test results go to ``reports/data_tests``.
     """
     workspace = Workspace(spark, out_dir)
     load_time = load_time or datetime.now(timezone.utc)

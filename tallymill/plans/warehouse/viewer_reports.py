@@ -48,6 +48,9 @@ def viewers_per_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_regions(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List the regions with the most viewers; those without a region form one too."""
+    """List the regions with the most viewers; those without a region form one too.
+
+    Regions are taken as they are spelled. Ties go by name, with the missing region last.
+    """
     per_region = count_by(read_table(spark, data_dir, VIEWERS), ["region"], "user_count")
     return top_k(per_region, [F.desc("user_count"), F.asc_nulls_last("region")], count)

@@ -46,7 +46,10 @@ def label_viewings(viewings: DataFrame, movies: DataFrame, viewers: DataFrame) -
 
 @job
 def view_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each viewing with its movie's title and its viewer's name, if it has both."""
+    """Label each viewing with its movie's title and its viewer's name, if it has both.
+
+    Viewings of an unknown movie or viewer are dropped; ``check_foreign_keys`` lists their keys.
+    """
     return label_viewings(*read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS))
 
 
@@ -68,7 +71,10 @@ def first_viewings(spark: SparkSession, data_dir: str, *, count: int = 10) -> Da
 
 @job
 def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all viewings and give their mean, lowest and highest rating."""
+    """Count all viewings and give their mean, lowest and highest rating.
+
+    Returns one row. Every rated viewing weighs the same, whatever its view count.
+    """
     return read_table(spark, data_dir, VIEW_LOGS).agg(
         F.count("*").alias("row_count"),
         exact_mean("rating").alias("avg_rating"),
@@ -79,13 +85,20 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def view_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the viewings divide over their view counts, in rows and in percent."""
+    """Show how the viewings divide over their view counts, in rows and in percent.
+
+    A missing view count has a row of its own, so the shares add up to 100.
+    """
     return value_distribution(read_table(spark, data_dir, VIEW_LOGS), "view_count")
 
 
 @job
 def top_viewed_titles(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List the titles with the most viewings; movies that share a title are merged."""
+    """List the titles with the most viewings; movies that share a title are merged.
+
+    Viewings are counted as rows, whatever their view count, and come with their mean rating. Ties
+    go by title.
+    """
     per_movie = (
         read_table(spark, data_dir, VIEW_LOGS)
         .groupBy("movie_id")
@@ -106,7 +119,11 @@ def top_viewed_titles(spark: SparkSession, data_dir: str, *, count: int = 5) ->
 
 @job
 def top_movies_per_region(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List each region's most viewed movies."""
+    """List each region's most viewed movies.
+
+    A viewing counts for its viewer's region if movie and viewer are known. Movies come with their
+    number of viewings and mean rating there, and ties go to the lower id.
+    """
     viewings, viewers = read_tables(spark, data_dir, VIEW_LOGS, VIEWERS)
     located = viewers.select("user_id", "region").dropna()
     per_movie = (
@@ -121,7 +138,10 @@ def top_movies_per_region(spark: SparkSession, data_dir: str, *, count: int = 5)
 
 @job
 def viewing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every day of the date dimension with its attributes and its number of viewings."""
+    """Give every day of the date dimension with its attributes and its number of viewings.
+
+    Days without viewings appear with 0. Weekdays count from 0 for Monday.
+    """
     viewings = read_table(spark, data_dir, VIEW_LOGS).withColumnRenamed("view_date", "date_id")
     per_day = count_by(viewings, ["date_id"], "view_rows")
     return calendar(spark).join(per_day, "date_id", "left").fillna({"view_rows": 0})
@@ -129,7 +149,11 @@ def viewing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def weekend_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each quarter's weekend and weekday viewings with its number of such days."""
+    """Compare each quarter's weekend and weekday viewings with its number of such days.
+
+    Dividing the two gives viewings per day, which is the fair comparison. Every quarter of the
+    calendar appears, and viewings outside the calendar are left out.
+    """
     weekend = F.col("is_weekend")
 
     def viewings_on(days: Column) -> Column:
@@ -152,6 +176,9 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give viewings, exact audience and mean rating by month, genre and age group.
 
     A viewing counts once under every genre of its movie, and a missing view count counts as 1.
+
+    Only viewings with a known movie, viewer and calendar day count. A missing age group is a group
+    of its own.
     """
     viewings, bridge, movies, genres, viewers = read_tables(
         spark, data_dir, VIEW_LOGS, MOVIE_GENRES, MOVIES, GENRES, VIEWERS
@@ -184,7 +211,11 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different people watched each movie, from a small sketch per movie."""
+    """Estimate how many different people watched each movie, from a small sketch per movie.
+
+    ``view_rows`` is exact. ``audience`` counts repeated viewings by one person once; it is all but
+    exact for small audiences and within a few percent for large ones.
+    """
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS))
     return (
         read_table(spark, data_dir, VIEW_LOGS)

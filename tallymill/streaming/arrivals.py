@@ -79,7 +79,11 @@ def stream_file_manifest(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Profile each CSV file as it lands and store its manifest as JSON under that day's folder."""
+    """Profile each CSV file as it lands and store its manifest as JSON under that day's folder.
+
+    A manifest gives the file's path, time, rows and columns. Each arrival gets exactly one, however
+    often its notice is delivered. Returns all manifests.
+    """
     workspace = Workspace(spark, out_dir)
     table = workspace.table(MANIFESTS, area="processed")
 
@@ -102,7 +106,11 @@ def stream_audit_log(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Log every arriving bar file with its rows and columns and whether it is fit to load."""
+    """Log every arriving bar file with its rows and columns and whether it is fit to load.
+
+    The ``status`` is success if the header has the symbol, date, price and volume columns and every
+    record is well-formed, and failed otherwise. Each arrival is logged once. Returns the whole log.
+    """
     workspace = Workspace(spark, out_dir)
     table = workspace.table(AUDIT_LOG)
 
@@ -129,6 +137,8 @@ def stream_bar_upsert(
 
     Stored change rates stay. A file is logged only after its bars are stored, so the load log never
     claims a load that did not happen. Failed files are set aside with their first bad record.
+
+    The record that landed last wins, in whatever order files are read. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
     before = read_bars(spark, data_dir).withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None)))

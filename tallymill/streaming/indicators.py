@@ -74,7 +74,12 @@ def stream_latest_indicators(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each symbol's latest close, moving averages and sharp-move alert current."""
+    """Keep each symbol's latest close, moving averages and sharp-move alert current.
+
+    History starts as the stored bars, and corrections of earlier days count however late they come.
+    The ``alert`` is rise or fall if the latest bar moved by 5% or more, and otherwise none. Returns
+    one row per symbol.
+    """
     workspace = Workspace(spark, out_dir)
     history = read_bars(spark, data_dir).withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
     before = latest_indicators(conform(history, _VERSIONED_BAR))

@@ -35,7 +35,11 @@ def stream_daily_sales(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the daily category report current as sales lines arrive, however late."""
+    """Keep the daily category report current as sales lines arrive, however late.
+
+    Each batch upserts only the days and categories that it changed. Returns the whole report table,
+    with the figures of ``daily_category_report`` for every day.
+    """
     report = summarize_days(read_stream(spark, data_dir, SHOP_SALES, files_per_batch))
     return _keep_current(report, Workspace(spark, out_dir), DAILY_REPORTS, every)
 
@@ -49,7 +53,11 @@ def stream_hourly_activity(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the hourly count of each action current as the activity log grows."""
+    """Keep the hourly count of each action current as the activity log grows.
+
+    A late event counts in its own hour. Events without a time are left out, and a missing action is
+    counted as an action of its own. Returns the whole table of counts.
+    """
     counts = (
         read_stream(spark, data_dir, USER_LOGS, files_per_batch)
         .where(F.isnotnull("created_at"))

@@ -30,7 +30,11 @@ def stream_view_merge(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the newest version of every viewing. A late row loads but never replaces a newer one."""
+    """Keep the newest version of every viewing. A late row loads but never replaces a newer one.
+
+    The table starts as the stored viewings. Versions are ordered by load time and then by arrival,
+    and updates without a view id are set aside. Returns the whole table.
+    """
     workspace = Workspace(spark, out_dir)
     before = read_table(spark, data_dir, VIEW_LOGS).withColumn("update_id", F.lit(None))
     table = workspace.table(STREAMED_VIEWINGS, starts_as=before)
