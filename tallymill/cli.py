@@ -39,7 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="tallymill", description="Run a batch or streaming job.")
+    parser = argparse.ArgumentParser(
+        prog="tallymill",
+        description="Run a batch or streaming job.",
+        epilog="@FILE stands for the arguments in that file, one per line. Use it for passwords.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, run in all_jobs().items():
         description = inspect.getdoc(run)

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.sizes import estimated_bytes, is_small
 from tallymill.session import shuffle_partitions
 
 # No key with a smaller share of the rows counts as hot, so there are at most 1,000 hot keys.
@@ -42,7 +43,7 @@ class SaltedKey:
             return cls(name)
         partitions = shuffle_partitions(facts.sparkSession)
         keys = facts.select(name)
-        fraction = min(max(_SAMPLE_BYTES / max(_estimated_bytes(keys), 1), _SMALLEST_SAMPLE), 1.0)
+        fraction = min(max(_SAMPLE_BYTES / max(estimated_bytes(keys), 1), _SMALLEST_SAMPLE), 1.0)
         counts = keys.sample(fraction, seed=0).groupBy(name).count()
         least = counts.agg(F.sum("count")).scalar() * max(0.5 / partitions, SMALLEST_HOT_SHARE)
         hot = counts.where(F.col("count") >= least).collect()
@@ -96,12 +97,3 @@ def flag_parents(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     flags = {key: f"has_{key}" for key in parents}
     known = {key: rows.select(key, F.lit(True).alias(flags[key])) for key, rows in parents.items()}
     return star_join(facts, known, "left").fillna(False, list(flags.values()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import is_small
+from tallymill.operators.sizes import is_small
 
 
 def split_by_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

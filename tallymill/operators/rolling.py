@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import nan_to_null
 
 
+def day_number(day: str) -> Column:
+    """Positions from 1 in a table with one row per ``day``, which the calendar keeps small."""
+    return F.row_number().over(Window.orderBy(day))
+
+
 @dataclass(frozen=True)
 class DailySeries:
     """Series identified by ``key`` that have at most one row per ``day``.

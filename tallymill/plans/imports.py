@@ -24,14 +24,19 @@ from tallymill.sources.workspace import Workspace
 
 @job
 def collect_landed_files(
-    spark: SparkSession, drop_folder: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    *,
+    out_dir: str | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Add the new and changed files under a folder to the table ``landed_files``.
 
     The paths below the folder, such as ``bars/a.csv`` and ``sales/b.csv``, become the object keys.
+    In a large folder, pass the start of the previous run as ``since`` to skip the older files.
     """
     table = Workspace(spark, out_dir).table(LANDED_FILES)
-    table.insert_new(read_objects(spark, drop_folder))
+    table.insert_new(read_objects(spark, drop_folder, since))
     return table.read()
 
 

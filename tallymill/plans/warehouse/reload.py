@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.actions import run_together
 from tallymill.jobs import job
-from tallymill.operators.joins import is_small
+from tallymill.operators.sizes import is_small
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.catalogue import genre_records, movie_records
 from tallymill.plans.warehouse.dimensions import reload_bridge, reload_dimension

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import exact_mean, sum_or_zero
 from tallymill.jobs import job
-from tallymill.operators.joins import is_small, star_join
+from tallymill.operators.joins import star_join
 from tallymill.operators.ranking import top_k, top_k_per_key
+from tallymill.operators.sizes import is_small
 from tallymill.operators.statistics import count_by, value_distribution
 from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY, calendar
 from tallymill.sources.inputs import (

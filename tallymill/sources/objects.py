@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import wall_clock
 from tallymill.sources import filesystem
 
 _LONGEST_NAME_BYTES = 255
@@ -92,12 +95,15 @@ def safe_path(key: Column) -> Column:
     return within(F.array_join(F.transform(names, safe_name), "/"), _LONGEST_PATH_BYTES)
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
+def read_objects(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
     """The files under a folder as ``landed_files`` notices. A changed file is a new arrival.
 
-    Spark does not list files that are empty or whose name starts with a dot or an underscore.
+    Files that were last changed before ``since`` stay unopened. Spark does not list files that are
+    empty or whose name starts with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    if since:
+        files = files.where(F.col("modificationTime") >= wall_clock(since).cast("timestamp"))
     key = F.substr("path", F.lit(len(filesystem.qualify(spark, root).rstrip("/")) + 2))
     return files.select(
         F.xxhash64(key, "modificationTime").alias("arrival_id"),

@@ -12,7 +12,8 @@ from tallymill.functions.parsing import computed_once
 RESPONSE_ORDER = ("fetched_at", "response_id")
 ENTRY_ORDER = (*RESPONSE_ORDER, "entry_no")
 
-_HTTP_OK = 200
+HTTP_OK = 200
+
 _END_MARK = "end of response body"
 
 
@@ -31,11 +32,10 @@ class Feed:
         return f"struct<`{self.list_key}`: array<struct<{entry}>>>"
 
 
-def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's usable responses, with the list's ``entries`` in place of the body.
+def with_document(responses: DataFrame, shape: str) -> DataFrame:
+    """Replace each body by its ``document`` of that SQL type, which is null unless it is usable.
 
     A response is usable if the call succeeded and its body is one well-formed JSON object.
-    ``entries`` is null where the list is absent or null.
     """
     # An object may repeat a key, and the last value counts. Spark offers this only as a session
     # setting, without which such a response would be skipped as malformed.
@@ -43,14 +43,22 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     # Spark's parser stops after the first value. A mark behind the body exposes trailing junk.
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     ends_cleanly = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    document = F.when(ends_cleanly, F.try_variant_get("framed", "$[0]", feed.shape))
+    document = F.when(ends_cleanly, F.try_variant_get("framed", "$[0]", shape))
     return (
-        responses.where((F.col("endpoint") == feed.endpoint) & (F.col("http_status") == _HTTP_OK))
-        .withColumn("framed", framed)
+        responses.withColumn("framed", F.when(F.col("http_status") == HTTP_OK, framed))
         .withColumn("document", computed_once(document))
+        .drop("body", "framed")
+    )
+
+
+def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's usable responses, with the list's ``entries`` (or null) in place of the body."""
+    is_candidate = (F.col("endpoint") == feed.endpoint) & (F.col("http_status") == HTTP_OK)
+    return (
+        with_document(responses.where(is_candidate), feed.shape)
         .where(F.isnotnull("document"))
         .withColumn("entries", F.col("document")[feed.list_key])
-        .drop("body", "framed", "document")
+        .drop("document")
     )
 
 

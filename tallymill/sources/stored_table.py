@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallymill.actions import cached, count_while
 from tallymill.operators.conform import conform, empty_table
-from tallymill.operators.joins import is_small
 from tallymill.operators.merge import by_changed_key, unseen, upsert
+from tallymill.operators.sizes import estimated_bytes, is_small
 from tallymill.sources import filesystem
 from tallymill.sources.schema import Period, TableSpec
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Partitions are compacted once they have this many surplus files, of less than this mean size.
+MOST_SMALL_FILES, SMALL_FILE_BYTES = 200, 1024**2
+
 # Spark would cut the timestamps in JSON to milliseconds.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
@@ -106,11 +109,16 @@ class StoredTable:
         self._writer(self._arrange(rows)).save(self.path, mode="append", **attempt)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append those of ``rows``, which holds each key once, whose key is not stored yet."""
+        """Append those of ``rows``, which holds each key once, whose key is not stored yet.
+
+        A stream adds small files with every batch, so fragmented partitions are compacted first.
+        """
         if not self.exists():
             self.append(unseen(self.read(), rows, self.spec.key))
             return
         with cached(rows):
+            if self._levels:
+                self._compact(self._partitions_of(rows))
             self.append(unseen(self._read_around(rows), rows, self.spec.key))
 
     def upsert(self, changes: DataFrame, combine: Combine | None = None) -> None:
@@ -175,6 +183,13 @@ class StoredTable:
         superseded, _ = by_changed_key(self.read(), changes, self.spec.key)
         return self._partitions_of(superseded.unionByName(changes, allowMissingColumns=True))
 
+    def _compact(self, partitions: list[str]) -> None:
+        stored = self._read(partitions)
+        files = len(stored.inputFiles())
+        is_fragmented = files - len(partitions) >= MOST_SMALL_FILES
+        if is_fragmented and estimated_bytes(stored) < files * SMALL_FILE_BYTES:
+            self._rewrite(self._arrange(stored), partitions)
+
     def _rewrite(self, arranged: DataFrame, partitions: list[str]) -> None:
         staged = filesystem.FreshFolder(self.spark, self._staging, "merge")
         self._writer(arranged).save(staged.path)

@@ -49,6 +49,13 @@ def test_dates_and_parameters_without_a_default_must_be_given(capsys, line, lack
     assert f"required: {lacking}" in capsys.readouterr().err
 
 
+def test_options_can_be_kept_out_of_the_process_list(tmp_path):
+    # A made-up password.
+    (tmp_path / "login").write_text('--properties\n{"password": "two words"}\n')
+    options = build_parser().parse_args(["sales_database_round_trip", "d", f"@{tmp_path}/login"])
+    assert options.properties == {"password": "two words"}
+
+
 def test_every_job_has_help(capsys):
     parser = build_parser()
     assert all(name in parser.format_help() for name in all_jobs())

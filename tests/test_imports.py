@@ -31,6 +31,14 @@ def test_real_files_are_collected_once_and_feed_the_file_jobs(spark, tmp_path, o
     assert rows_of(loaded, "object_key", "product") == [("sales/12월 1+1%41.csv", "second")]
 
 
+def test_files_from_before_the_previous_run_are_skipped(spark, tmp_path):
+    for name, seconds in {"old.csv": 59, "new.csv": 60}.items():
+        (tmp_path / name).write_text("a")
+        os.utime(tmp_path / name, (0, seconds))
+    collected = collect_landed_files(spark, str(tmp_path), since=datetime(1970, 1, 1, 0, 1))
+    assert rows_of(collected, "object_key") == [("new.csv",)]
+
+
 def test_csv_files_get_the_declared_types_and_a_bad_one_changes_nothing(spark, tmp_path, out):
     path = tmp_path / "bars.csv"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallymill.jobs import all_jobs
 from tallymill.operators.merge import upsert_columns
+from tallymill.sources import stored_table
 from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.stored_table import StoredTable
 from tests.support import InputFolder, Stop, data_files, plan_of, rows_of, stopping_at
@@ -91,6 +92,17 @@ def test_inserting_adds_unseen_keys_once_and_leaves_stored_files_alone(table, th
     assert before < set(data_files(out, ".parquet"))
 
 
+@pytest.mark.parametrize("table", ["small"], indirect=True)
+def test_many_small_inserts_are_compacted(table, things, out, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_SMALL_FILES", 3)
+    inserted, file_counts = [(n, FEB, "new") for n in range(10, 15)], []
+    for row in inserted:
+        table.insert_new(things(row))
+        file_counts.append(len(data_files(out / "day_month=202502", ".parquet")))
+    assert file_counts == [2, 3, 4, 2, 3]
+    assert rows_of(table.read()) == STORED + inserted
+
+
 def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(table, things, out):
     leftover = out / "_temporary" / "0" / "task_1_0001_m_000000" / "day_month=202503"
     shutil.copytree(out / "day_month=202501", leftover)
