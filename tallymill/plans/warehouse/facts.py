@@ -15,7 +15,7 @@ from tallymill.operators.joins import flag_parents
 from tallymill.operators.merge import after_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
-from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY, VIEWING_OUTCOMES
+from tallymill.plans.warehouse.star import VIEWING_OUTCOMES, calendar_period
 from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEW_UPDATES, VIEWERS, read_tables
 from tallymill.sources.ledger import INSERTED, insert_with_ledger
 from tallymill.sources.workspace import Workspace
@@ -27,11 +27,12 @@ REFUSALS = ("missing_value", "unknown_movie", "unknown_user", "unknown_date", "d
 
 def check_viewings(viewings: DataFrame, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Add a ``reject_reason`` to viewings that lack a required value or one of their parents."""
+    in_calendar = F.col("view_date").between(*calendar_period(viewings.sparkSession))
     reason = (
         F.when(F.greatest(*map(F.isnull, REQUIRED_VALUES)), "missing_value")
         .when(~F.col("has_movie_id"), "unknown_movie")
         .when(~F.col("has_user_id"), "unknown_user")
-        .when(~F.col("view_date").between(FIRST_DAY, LAST_DAY), "unknown_date")
+        .when(~in_calendar, "unknown_date")
     )
     flagged = flag_parents(viewings, {"movie_id": movies, "user_id": viewers})
     return flagged.select(*viewings.columns, reason.alias("reject_reason"))

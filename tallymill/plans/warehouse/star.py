@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import date_parts
 from tallymill.sources.inputs import GENRES, MOVIE_GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
 from tallymill.sources.responses import ENTRY_ORDER
-from tallymill.sources.schema import TableSpec
+from tallymill.sources.schema import Period, TableSpec
 from tallymill.sources.workspace import Workspace
 
-FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2025, 12, 31)
+# All jobs have to agree on the calendar, so its ends are session settings, with these defaults.
+CALENDAR_SETTINGS = {
+    "spark.tallymill.calendar.firstDay": "2024-01-01",
+    "spark.tallymill.calendar.lastDay": "2025-12-31",
+}
 
 CALENDAR = TableSpec(
     "calendar",
@@ -73,10 +77,15 @@ FOREIGN_KEYS = (
 )
 
 
-def calendar(
-    spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
-    """The date dimension for a period that includes both ends."""
+def calendar_period(spark: SparkSession) -> Period:
+    """The first and the last day of the date dimension."""
+    first, last = (spark.conf.get(name, default) for name, default in CALENDAR_SETTINGS.items())
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
+def calendar(spark: SparkSession) -> DataFrame:
+    """The date dimension."""
+    first_day, last_day = calendar_period(spark)
     offsets = spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
     days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("date_id"))
     return days.withColumns(date_parts("date_id"))

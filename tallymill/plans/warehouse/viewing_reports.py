@@ -15,7 +15,7 @@ from tallymill.operators.joins import star_join
 from tallymill.operators.ranking import top_k, top_k_per_key
 from tallymill.operators.sizes import is_small
 from tallymill.operators.statistics import count_by, value_distribution
-from tallymill.plans.warehouse.star import FIRST_DAY, LAST_DAY, calendar
+from tallymill.plans.warehouse.star import calendar, calendar_period
 from tallymill.sources.inputs import (
     GENRES,
     MOVIE_GENRES,
@@ -181,8 +181,9 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     Only viewings with a known movie, viewer and calendar day count. A missing age group is a group
     of its own.
     """
-    viewings, bridge, movies, genres, viewers = read_tables(
-        spark, data_dir, VIEW_LOGS, MOVIE_GENRES, MOVIES, GENRES, VIEWERS
+    viewings = read_table(spark, data_dir, VIEW_LOGS, calendar_period(spark)).select(*_VIEWING)
+    bridge, movies, genres, viewers = read_tables(
+        spark, data_dir, MOVIE_GENRES, MOVIES, GENRES, VIEWERS
     )
     # Genres travel as one short list per movie and are unfolded only after the last join.
     genre_lists = (
@@ -191,7 +192,6 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_list("genre_id").alias("genre_ids"))
         .join(movies, "movie_id", "semi")
     )
-    in_calendar = viewings.select(*_VIEWING).where(F.col("view_date").between(FIRST_DAY, LAST_DAY))
     age_groups = viewers.select("user_id", "age_group")
     measures = {
         "view_rows": F.count("*"),
@@ -200,7 +200,7 @@ def genre_audience_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_rating": exact_mean("rating"),
     }
     return (
-        star_join(in_calendar, {"movie_id": genre_lists, "user_id": age_groups})
+        star_join(viewings, {"movie_id": genre_lists, "user_id": age_groups})
         .withColumn("month_start", F.trunc("view_date", "month"))
         .withColumn("genre_id", F.explode("genre_ids"))
         .groupBy("month_start", "genre_id", "age_group")

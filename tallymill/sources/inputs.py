@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import run_together
 from tallymill.sources.schema import Period, TableSpec, by_month
+from tallymill.sources.stored_table import StoredTable
 
 USER_LOGS = TableSpec(
     "user_logs",
@@ -168,7 +169,11 @@ def read_table(
     The files' own schema is read first. Imposing the declared one would turn a column that the
     files lack into nulls, whereas this way the job that needs the column fails.
     """
-    rows = spark.read.parquet(f"{data_dir}/{spec.name}.parquet")
+    path = f"{data_dir}/{spec.name}.parquet"
+    rows = spark.read.parquet(path)
+    is_maintained = spec.partitioning and spec.partitioning.is_layout_of(rows)
+    if is_maintained and StoredTable(spark, spec, path).has_pending_merge():
+        raise RuntimeError(f"{path} is in the middle of a merge: finish or rerun that job first")
     if period:
         rows = spec.partitioning.within(rows, period)
     found = dict(rows.dtypes)

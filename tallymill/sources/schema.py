@@ -31,11 +31,15 @@ class Partitioning:
         value = f"DATE '{day}'" if day else f"`{self.column}`"
         return {name: F.zeroifnull(F.expr(sql.format(value))) for name, sql in self.levels.items()}
 
+    def is_layout_of(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from such folders, and so have a column for each level."""
+        return set(self.levels) <= set(rows.columns)
+
     def within(self, rows: DataFrame, period: Period) -> DataFrame:
         """The rows of a period. If they are read from these folders, the others stay unopened."""
         first, last = period
         require_columns(rows, [self.column])
-        if set(self.levels) <= set(rows.columns):
+        if self.is_layout_of(rows):
             lowest, highest = (F.array(*self.folder_values(day).values()) for day in period)
             rows = rows.where(F.array(*self.levels).between(lowest, highest))
         day = F.col(self.column).cast("date")

@@ -55,6 +55,10 @@ class StoredTable:
         markers = (self._pending_note, f"{self.path}/_SUCCESS")
         return any(filesystem.exists(self.spark, marker) for marker in markers)
 
+    def has_pending_merge(self) -> bool:
+        """Whether a merge is being published, or was stopped while it was."""
+        return bool(filesystem.read_text(self.spark, self._pending_note))
+
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows of the table, or those of a period if it is partitioned by a date."""
         if self.exists():

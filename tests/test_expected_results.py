@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.expected import STATEMENTS
 from tallymill.jobs import all_jobs
-from tests.support import AS_IF_LARGE, InputFolder, assert_as_stated, sample_dir
+from tests.support import AS_IF_LARGE, InputFolder, assert_as_stated, plan_of, sample_dir
 
 JOBS = all_jobs()
 
@@ -18,6 +18,8 @@ SETTINGS = {
     "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
     "empty": {},
 }
+# Steps that compare all pairs of rows or call Python for each one.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,9 @@ def comparisons(request, spark, odd_dir, tmp_path_factory):
         session = spark.newSession()
         for setting, value in SETTINGS[tables].items():
             session.conf.set(setting, value)
-        assert_as_stated(JOBS[name](session, folders[tables]), name, folders[tables])
+        result = JOBS[name](session, folders[tables])
+        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+        assert_as_stated(result, name, folders[tables])
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]

@@ -10,6 +10,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tallymill.plans.prices import loads
 from tallymill.plans.prices.anomalies import settled_volume_spikes
@@ -115,6 +116,18 @@ def test_later_downloads_are_merged_into_the_stored_table(spark, inputs, out, ru
     assert read_report(out, "bar_updates") == {"without_key": 1}
 
 
+def test_other_jobs_do_not_read_a_half_merged_table(spark, inputs, out):
+    inputs.add("daily_bars", [bar(0)])
+    price_bar_upsert(spark, inputs.path, out_dir=out)
+    inputs.add("bar_updates", [(1, *bar(0, close=5), "2025-12-01")])
+    with stopping_at(DataFrameWriter, "save", lambda _, path: path.endswith("daily_bars.parquet")):
+        price_bar_upsert(spark, inputs.path, out_dir=out)
+    with pytest.raises(RuntimeError, match="middle of a merge"):
+        read_bars(spark, str(out / "tables"))
+    price_bar_upsert(spark, inputs.path, out_dir=out)
+    assert rows_of(read_bars(spark, str(out / "tables"))) == [bar(0, close=5)]
+
+
 def test_the_caller_chooses_which_columns_are_merged(spark, inputs):
     inputs.add("daily_bars", [bar(0)])
     inputs.add("bar_updates", [(1, *bar(0, close=5, volume=77), "2025-12-01")])

@@ -79,6 +79,15 @@ def test_the_calendar_has_every_day_of_both_years(spark):
     assert rows_of(calendar(spark).groupBy("is_weekend").count()) == [(False, 523), (True, 208)]
 
 
+def test_a_longer_calendar_admits_later_viewings_in_every_job(spark, configure, sources):
+    configure("spark.tallymill.calendar.lastDay", "2026-01-31")
+    sources.add("view_logs", [(3, 1, 5, "2026-01-31"), (4, 1, 5, "2026-02-01")])
+    sources.add("view_updates", [(1, 1, 7, 1, 5, "2026-01-31"), (2, 1, 8, 1, 5, "2026-02-01")])
+    assert rows_of(check_foreign_keys(spark, sources.path), "missing_key") == [("2026-02-01",)]
+    outcomes = rows_of(load_view_facts(spark, sources.path), "view_id", "outcome")
+    assert outcomes == [(7, "inserted"), (8, "unknown_date")]
+
+
 @pytest.mark.parametrize(
     ("run", "pairs_left", "viewings_left"),
     [(load_genres, 0, 2), (load_movies, 0, 0), (load_viewers, 1, 0)],
