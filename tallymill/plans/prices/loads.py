@@ -5,42 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import cached, run_together
 from tallymill.jobs import job
 from tallymill.operators.checks import duplicate_keys
-from tallymill.operators.conform import union_all
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.prices.bars import (
     BAR_KEY,
     CHANGE_CSV,
-    LONG_FRAME,
     PRICES_AND_VOLUME,
-    SERIES,
     UPDATE_ORDER,
     prices_csv,
-    read_bars,
-    rolling_indicators,
     with_indicators,
 )
 from tallymill.plans.prices.validation import build_reports
 from tallymill.sources import landed
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.inputs import BAR_UPDATES, DAILY_BARS, LANDED_FILES, read_table
-from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 
-_INDICATOR_INPUTS = DAILY_BARS.pick(*BAR_KEY, "close_price", "volume", "change_rate")
-_INDICATORS = dict.fromkeys(("ma_5", "ma_20", "volatility_20", "volume_ma_5"), "double")
-
-# The inputs are stored beside the indicators, so that one merge keeps both in step.
-BAR_INDICATORS = replace(
-    DAILY_BARS, name="bar_indicators", columns={**_INDICATOR_INPUTS, **_INDICATORS}
-)
-
 
 @job
 def check_unique_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +48,8 @@ def price_bar_upsert(
     input's bars. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    table = _bar_table(workspace, data_dir)
-    table.upsert_differences(_latest_updates(workspace, data_dir, BAR_KEY))
+    table = workspace.continued_table(DAILY_BARS, data_dir)
+    table.upsert_differences(latest_updates(workspace, data_dir, BAR_KEY))
     return table.read()
 
 
@@ -84,9 +69,9 @@ def bar_column_upsert(
     the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    table = _bar_table(workspace, data_dir, key)
+    table = workspace.continued_table(replace(DAILY_BARS, key=tuple(key)), data_dir)
     table.upsert_differences(
-        _latest_updates(workspace, data_dir, key),
+        latest_updates(workspace, data_dir, key),
         lambda stored, changes: upsert_columns(stored, changes, key, columns),
     )
     return table.read()
@@ -103,7 +88,7 @@ def price_etl_run(
 ) -> DataFrame:
     """Run the whole price job on landed bar files: extract, transform, create the table, load.
 
-    The job fails before it writes anything if an input table is missing. The quality score is
+    The job fails before it writes anything if ``landed_files`` is missing. The quality score is
     reported but does not gate the load, and the table gets the raw bars. Every stage replaces its
     own output, so a stopped run can simply be started again. For a file without a Symbol column,
     the first group of ``symbol_pattern`` finds the symbol in its path.
@@ -113,7 +98,7 @@ def price_etl_run(
     """
     workspace = Workspace(spark, out_dir)
     notices = landed.under_prefix(read_table(spark, data_dir, LANDED_FILES), prefix)
-    table = _bar_table(workspace, data_dir)
+    table = workspace.continued_table(DAILY_BARS, data_dir)
 
     incoming = extract_bar_files(workspace, notices, symbol_pattern)
     transform_bars(workspace, incoming)
@@ -153,62 +138,7 @@ def transform_bars(workspace: Workspace, incoming: DataFrame) -> None:
     )
 
 
-@job
-def indicator_refresh(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
-) -> DataFrame:
-    """Bring the stored rolling indicators up to date with new and corrected bars.
-
-    A changed bar also alters the 19 after it, and only those are computed again. The result is the
-    whole table, the same as if every indicator had been computed from the merged bars.
-    """
-    workspace = Workspace(spark, out_dir)
-    before = read_bars(spark, data_dir).withColumns(rolling_indicators())
-    table = workspace.table(BAR_INDICATORS, starts_as=before)
-    table.create_if_absent()
-    table.upsert(affected_indicators(table.read(), _latest_updates(workspace, data_dir, BAR_KEY)))
-    return table.read().select(*BAR_KEY, "close_price", *_INDICATORS)
-
-
-def affected_indicators(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new indicator rows of the changed bars and of the later bars whose frames reach them.
-
-    A running count of the changes tells whether any lies within a frame's length of a bar. Only
-    such bars go into the rolling measures, and all steps share one shuffle by symbol.
-    """
-    history = stored.join(changes.select("symbol").distinct(), "symbol", "semi")
-    versions = union_all(
-        rows.select(*_INDICATOR_INPUTS, F.lit(rows is changes).alias("is_changed"))
-        for rows in (history, changes)
-    )
-    in_order = SERIES.whole().orderBy("trade_date", "is_changed")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = versions.withColumns(
-        {
-            "is_replaced": F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date")),
-            "changes": F.count_if("is_changed").over(so_far),
-        }
-    ).where("NOT is_replaced")
-    near_a_change = merged.withColumns(
-        {
-            "changes_behind": F.lag("changes", LONG_FRAME, 0).over(SERIES.in_order()),
-            "changes_ahead": F.lead("changes", LONG_FRAME - 1).over(SERIES.in_order()),
-        }
-    ).where("changes_ahead IS NULL OR changes_ahead > changes_behind")
-    return (
-        near_a_change.withColumns(rolling_indicators())
-        .where("changes > changes_behind")
-        .select(*BAR_INDICATORS.columns)
-    )
-
-
-def _bar_table(workspace: Workspace, data_dir: str, key: Sequence[str] = BAR_KEY) -> StoredTable:
-    """The stored bars. If the table is absent, the first merge creates it from the input's."""
-    spec = replace(DAILY_BARS, key=tuple(key))
-    return workspace.table(spec, starts_as=read_bars(workspace.spark, data_dir))
-
-
-def _latest_updates(workspace: Workspace, data_dir: str, key: Sequence[str]) -> DataFrame:
+def latest_updates(workspace: Workspace, data_dir: str, key: Sequence[str]) -> DataFrame:
     """The latest downloaded version of each bar. Updates without a key are set aside."""
     keyed, keyless = split_by_key(read_table(workspace.spark, data_dir, BAR_UPDATES), key)
     workspace.report("bar_updates", without_key=workspace.set_aside("bar_updates", keyless))

@@ -140,17 +140,20 @@ def daily_sales_backfill(
 ) -> DataFrame:
     """Report all of history as of ``loaded_until``, then correct the days that gained lines since.
 
-    The first pass is skipped once it has completed in this workspace for the same moment.
+    Only a workspace's first run reports all of history. A later one corrects the days that gained
+    lines since the previous run's moment, so the job can be scheduled with the present time.
 
     Late lines would otherwise leave old reports too low. A line without a load time counts as late.
     Every reported day also gets its CSV. Returns the whole report table.
     """
     lines = require_columns(read_lines(spark, data_dir), ["created_at"])
     workspace = Workspace(spark, out_dir)
-    if workspace.last_report("daily_sales_backfill").get("loaded_until") != str(loaded_until):
+    if not workspace.last_report("daily_sales_backfill"):
         report_days(workspace, lines.where(F.col("created_at") < wall_clock(loaded_until)))
         workspace.report("daily_sales_backfill", loaded_until=loaded_until)
-    report_days(workspace, days_changed_since(lines, loaded_until))
+    previous = datetime.fromisoformat(workspace.last_report("daily_sales_backfill")["loaded_until"])
+    report_days(workspace, days_changed_since(lines, min(previous, loaded_until)))
+    workspace.report("daily_sales_backfill", loaded_until=loaded_until)
     return workspace.table(DAILY_REPORTS).read()
 
 

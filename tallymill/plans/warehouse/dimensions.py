@@ -23,7 +23,6 @@ from tallymill.sources.inputs import (
     MOVIES,
     VIEWERS,
     read_table,
-    read_tables,
 )
 from tallymill.sources.ledger import insert_with_ledger
 from tallymill.sources.responses import ENTRY_ORDER
@@ -130,7 +129,8 @@ def load_movie_genres(
     aside without costing the movie its other pairs. Returns the distinct pairs.
     """
     workspace = Workspace(spark, out_dir)
-    reload_bridge(workspace, *read_tables(spark, data_dir, API_RESPONSES, MOVIES, GENRES))
+    movies, genres = (workspace.read_current(spec, data_dir) for spec in (MOVIES, GENRES))
+    reload_bridge(workspace, read_table(spark, data_dir, API_RESPONSES), movies, genres)
     return workspace.table(MOVIE_GENRES).read()
 
 
@@ -149,7 +149,7 @@ def movie_insert_ignore(
     nothing twice.
     """
     workspace = Workspace(spark, out_dir)
-    table = workspace.table(MOVIES, starts_as=read_table(spark, data_dir, MOVIES))
+    table = workspace.continued_table(MOVIES, data_dir)
     ledger = workspace.table(MOVIE_OUTCOMES)
     records = movie_records(read_table(spark, data_dir, API_RESPONSES))
     counts = insert_with_ledger(

@@ -16,7 +16,14 @@ from tallymill.operators.merge import after_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
 from tallymill.plans.warehouse.star import VIEWING_OUTCOMES, calendar_period
-from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEW_UPDATES, VIEWERS, read_tables
+from tallymill.sources.inputs import (
+    MOVIES,
+    VIEW_LOGS,
+    VIEW_UPDATES,
+    VIEWERS,
+    read_table,
+    read_tables,
+)
 from tallymill.sources.ledger import INSERTED, insert_with_ledger
 from tallymill.sources.workspace import Workspace
 
@@ -54,11 +61,11 @@ def load_view_facts(
     The ``outcome`` is inserted, or else the first constraint that the viewing breaks; those are set
     aside. Stored viewings never change, and a rerun adds nothing twice.
     """
-    stored, updates, movies, viewers = read_tables(
-        spark, data_dir, VIEW_LOGS, VIEW_UPDATES, MOVIES, VIEWERS
-    )
     workspace = Workspace(spark, out_dir)
-    table, ledger = workspace.table(VIEW_LOGS, starts_as=stored), workspace.table(VIEWING_OUTCOMES)
+    updates = read_table(spark, data_dir, VIEW_UPDATES)
+    movies, viewers = (workspace.read_current(spec, data_dir) for spec in (MOVIES, VIEWERS))
+    table = workspace.continued_table(VIEW_LOGS, data_dir)
+    ledger = workspace.table(VIEWING_OUTCOMES)
 
     defaults = {"view_count": F.lit(1), "created_at": wall_clock(load_time)}
     refusal = F.coalesce("reject_reason", F.lit("duplicate_id"))

@@ -5,14 +5,19 @@ A declared partitioning applies when a job stores its own copy; inputs may have
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import run_together
+from tallymill.operators.conform import empty_table
+from tallymill.sources import filesystem
 from tallymill.sources.schema import Period, TableSpec, by_month
 from tallymill.sources.stored_table import StoredTable
 
+logger = logging.getLogger(__name__)
+
 USER_LOGS = TableSpec(
     "user_logs",
     {
@@ -183,6 +188,19 @@ def read_table(
     return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in declared.items()))
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether an input table is there."""
+    return filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet")
+
+
+def read_history(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An input table for a stored one to start from. A new installation has none: no rows."""
+    if has_table(spark, data_dir, spec):
+        return read_table(spark, data_dir, spec)
+    logger.warning("There is no table %s in %s, so history starts empty", spec.name, data_dir)
+    return empty_table(spark, spec.columns)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     """Several input tables, whose files are listed side by side."""
     return run_together(spark, *(partial(read_table, spark, data_dir, spec) for spec in specs))

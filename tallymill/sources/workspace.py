@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import count_while
 from tallymill.sources import filesystem
+from tallymill.sources.inputs import read_history, read_table
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.stored_table import StoredTable
@@ -43,6 +44,18 @@ class Workspace:
         path = self.path(area, f"{spec.name}.{spec.file_format}")
         return StoredTable(self.spark, spec, path, starts_as)
 
+    def continued_table(self, spec: TableSpec, data_dir: str) -> StoredTable:
+        """The stored successor of an input table. The input is read only until that one exists."""
+        table = self.table(spec)
+        if table.exists():
+            return table
+        return self.table(spec, starts_as=read_history(self.spark, data_dir, spec))
+
+    def read_current(self, spec: TableSpec, data_dir: str) -> DataFrame:
+        """A table as it is stored here, or else as the input has it."""
+        table = self.table(spec)
+        return table.read() if table.exists() else read_table(self.spark, data_dir, spec)
+
     def save(self, rows: DataFrame, *parts: str) -> DataFrame:
         """Replace a Parquet result of this run and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(*parts))

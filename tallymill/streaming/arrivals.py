@@ -13,9 +13,9 @@ from tallymill.operators.joins import star_join
 from tallymill.operators.merge import upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.files.profiles import build_manifests
-from tallymill.plans.prices.bars import BAR_KEY, PRICES_AND_VOLUME, prices_csv, read_bars
+from tallymill.plans.prices.bars import BAR_KEY, PRICES_AND_VOLUME, prices_csv
 from tallymill.sources import landed
-from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES
+from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_history
 from tallymill.sources.landed import RECORD_ORDER
 from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.workspace import Workspace
@@ -141,7 +141,8 @@ def stream_bar_upsert(
     The record that landed last wins, in whatever order files are read. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    before = read_bars(spark, data_dir).withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None)))
+    history = read_history(spark, data_dir, DAILY_BARS)
+    before = history.withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None)))
     table, load_log = workspace.table(STREAMED_BARS, starts_as=before), workspace.table(LOAD_LOG)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:

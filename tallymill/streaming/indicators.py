@@ -10,8 +10,8 @@ from tallymill.operators.conform import conform
 from tallymill.operators.merge import split_by_key
 from tallymill.operators.ranking import latest_per_key, top_k_per_key
 from tallymill.plans.prices.anomalies import move_direction
-from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SHORT_FRAME, UPDATE_ORDER, read_bars
-from tallymill.sources.inputs import BAR_UPDATES
+from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SHORT_FRAME, UPDATE_ORDER
+from tallymill.sources.inputs import BAR_UPDATES, DAILY_BARS, read_history
 from tallymill.sources.schema import TableSpec, by_hash
 from tallymill.sources.workspace import Workspace
 from tallymill.streaming.runner import read_stream, run_stream
@@ -81,7 +81,8 @@ def stream_latest_indicators(
     one row per symbol.
     """
     workspace = Workspace(spark, out_dir)
-    history = read_bars(spark, data_dir).withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None)))
+    unversioned = dict.fromkeys(UPDATE_ORDER, F.lit(None))
+    history = read_history(spark, data_dir, DAILY_BARS).withColumns(unversioned)
     before = latest_indicators(conform(history, _VERSIONED_BAR))
     table = workspace.table(LATEST_INDICATORS, starts_as=before)
     table.create_if_absent()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import SHUFFLE_PARTITIONS, briefly, shuffle_partitions
-from tallymill.sources import filesystem
+from tallymill.sources.inputs import has_table
 from tallymill.sources.schema import TableSpec
 from tallymill.sources.workspace import Workspace
 
@@ -19,7 +19,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    if not filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet"):
+    if not has_table(spark, data_dir, spec):
         raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
     # By default, a file that turns up with a week-old modification time would be passed over.
     reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")

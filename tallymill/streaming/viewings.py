@@ -11,7 +11,7 @@ from tallymill.jobs import job
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.facts import VERSION_ORDER
-from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES, read_table
+from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES, read_history
 from tallymill.sources.workspace import Workspace
 from tallymill.streaming.runner import read_stream, run_stream
 
@@ -36,7 +36,7 @@ def stream_view_merge(
     and updates without a view id are set aside. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    before = read_table(spark, data_dir, VIEW_LOGS).withColumn("update_id", F.lit(None))
+    before = read_history(spark, data_dir, VIEW_LOGS).withColumn("update_id", F.lit(None))
     table = workspace.table(STREAMED_VIEWINGS, starts_as=before)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:

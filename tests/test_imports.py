@@ -6,14 +6,17 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.operators.conform import MissingColumnsError
 from tallymill.plans.imports import collect_landed_files, import_csv_files, import_database_table
 from tallymill.plans.prices.bars import read_bars
+from tallymill.plans.prices.loads import price_etl_run
 from tallymill.plans.sales.daily import daily_category_report
 from tallymill.plans.sales.loads import sales_csv_load, sales_database_round_trip
 from tallymill.sources.jdbc import Database, in_memory_url
-from tests.support import BOM, assert_as_stated, read_report, rows_of
+from tallymill.streaming.arrivals import stream_bar_upsert
+from tests.support import BOM, assert_as_stated, read_report, rows_of, stopping_at
 
 BAR_HEADER = "Code,trade_date,open_price,high_price,low_price,close_price,volume,change_rate\n"
 
@@ -31,6 +34,24 @@ def test_real_files_are_collected_once_and_feed_the_file_jobs(spark, tmp_path, o
     assert rows_of(loaded, "object_key", "product") == [("sales/12월 1+1%41.csv", "second")]
 
 
+def test_a_new_installation_needs_only_bar_files_and_one_folder(spark, tmp_path, out):
+    drop, tables = tmp_path / "drop", str(out / "tables")
+    (drop / "bars").mkdir(parents=True)
+
+    def land(close):
+        text = f"Symbol,Date,Open,High,Low,Close,Volume,Change\n007,2025-01-02,1,9,1,{close},5,"
+        (drop / "bars" / f"{close}.csv").write_text(text)
+        collect_landed_files(spark, str(drop), out_dir=out)
+
+    land(2)
+    assert rows_of(price_etl_run(spark, tables, out_dir=out), "close_price") == [(2,)]
+    land(3)
+    with stopping_at(DataFrameWriter, "save", lambda _, path: path.endswith("daily_bars.parquet")):
+        price_etl_run(spark, tables, out_dir=out)
+    for run in (price_etl_run, stream_bar_upsert):
+        assert rows_of(run(spark, tables, out_dir=out), "close_price") == [(3,)]
+
+
 def test_files_from_before_the_previous_run_are_skipped(spark, tmp_path):
     for name, seconds in {"old.csv": 59, "new.csv": 60}.items():
         (tmp_path / name).write_text("a")

@@ -20,13 +20,8 @@ from tallymill.plans.prices.extracts import (
     price_history_extract,
     price_indicators,
 )
-from tallymill.plans.prices.loads import (
-    affected_indicators,
-    bar_column_upsert,
-    indicator_refresh,
-    price_bar_upsert,
-    price_etl_run,
-)
+from tallymill.plans.prices.loads import bar_column_upsert, price_bar_upsert, price_etl_run
+from tallymill.plans.prices.refresh import affected_indicators, indicator_refresh
 from tallymill.plans.prices.validation import approx_bar_quartiles, price_validation_report
 from tallymill.sources.inputs import DAILY_BARS
 from tallymill.sources.stored_table import StoredTable
@@ -36,6 +31,7 @@ from tests.support import (
     BOM,
     assert_as_stated,
     assert_same_rows,
+    data_files,
     read_csv_export,
     read_report,
     rows_of,
@@ -111,8 +107,11 @@ def test_later_downloads_are_merged_into_the_stored_table(spark, inputs, out, ru
     run(spark, inputs.path, out_dir=out)
     later = [bar(45, close=7), bar(60, volume=None, rate=0.5), bar(90, close=1), bar(0, "new")]
     inputs.add("bar_updates", [(n, *update, "2025-12-02") for n, update in enumerate(later, 3)])
+    files = []
     for _ in range(2):
         assert_as_stated(run(spark, inputs.path, out_dir=out), run.__name__, inputs.path)
+        files.append(data_files(out / "tables", ".parquet"))
+    assert files[0] == files[1]
     assert read_report(out, "bar_updates") == {"without_key": 1}
 
 

@@ -101,6 +101,16 @@ def test_the_backfill_corrects_only_the_days_that_gained_lines(spark, shop, out)
     assert ["toys", "99", "1", "100.50", "2"] in read_csv_export(exports)[1]
 
 
+def test_a_later_backfill_goes_on_from_the_previous_one(spark, shop, out):
+    daily_sales_backfill(spark, shop.path, out_dir=out)
+    quiet_day = out / "exports/daily_reports/report_date=2025-11-10"
+    before = data_files(quiet_day, ".csv")
+    shop.add("shop_sales", [(7, "2025-11-09", "toys", "late", 1, 1, "2025-11-20")])
+    later = daily_sales_backfill(spark, shop.path, out_dir=out, loaded_until=datetime(2025, 12, 1))
+    assert_as_stated(later, "daily_sales_backfill", shop.path)
+    assert data_files(quiet_day, ".csv") == before
+
+
 def test_a_csv_load_sets_faults_aside_and_repeats_its_ids(spark, inputs, out):
     # Made-up files, two of them deliberately faulty.
     header = "date,category,product,quantity,price\n"

@@ -126,6 +126,16 @@ def test_genres_and_the_bridge_report_their_counts(spark, sources, out):
     }
 
 
+def test_children_are_checked_against_a_dimension_as_it_was_reloaded(spark, sources, out):
+    body = {"genres": [{"id": 10}]}
+    sources.add("api_responses", [response(-n, "movie_detail", body, movie_id=n) for n in (2, 3)])
+    sources.add("view_updates", [(n, 1, n, n, 5, "2025-02-01") for n in (2, 3)])
+    assert rows_of(load_movies(spark, sources.path, out_dir=out), "movie_id") == [(1,), (3,)]
+    assert rows_of(load_movie_genres(spark, sources.path, out_dir=out)) == [(1, 10), (3, 10)]
+    outcomes = rows_of(load_view_facts(spark, sources.path, out_dir=out), "movie_id", "outcome")
+    assert outcomes == [(2, "unknown_movie"), (3, "inserted")]
+
+
 def test_unseen_movies_are_added_once_and_keep_their_outcome(spark, sources, out, stored):
     for _ in range(2):
         outcomes = movie_insert_ignore(spark, sources.path, out_dir=out)
