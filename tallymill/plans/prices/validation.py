@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import band, with_thousands
@@ -52,23 +52,27 @@ def build_reports(bars: DataFrame) -> DataFrame:
     computed on the partitioning that the indicators already have.
     """
     rules = validity_rules()
+    every_bar = SERIES.in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_recent = F.lead("trade_date", RECENT_BARS).over(SERIES.in_order()).isNull()
+    # Spark compiles these as columns, but would interpret them as arguments of collect_list.
+    listed = {
+        "recent": F.when(F.col("is_recent"), F.struct(*_RECENT_COLUMNS)),
+        **{anomaly.plural: _finding(anomaly) for anomaly in anomalies()},
+    }
     missing = F.map_from_arrays(
         F.lit(bars.columns), F.array(*(F.count_if(F.isnull(name)) for name in bars.columns))
     )
     sections = {
         "rule_counts": F.struct(*(F.count_if(rules[name]).alias(name) for name in rules)),
-        "last_bars": F.sort_array(
-            F.collect_list(F.when(F.col("is_recent"), F.struct(*_RECENT_COLUMNS)))
-        ),
+        "last_bars": F.sort_array(F.collect_list("recent")),
         "missing_counts": F.map_filter(missing, lambda _, count: count > 0),
         "top_anomalies": F.struct(*(_most_severe(a).alias(a.plural) for a in anomalies())),
     }
     violations = sum(F.count_if(breaks) for breaks in rules.values())
     score = (1 - violations / F.count("*")) * 100
     return (
-        bars.withColumn("is_recent", is_recent)
-        .withColumn("mean_volume", F.avg("volume").over(SERIES.whole()))
+        bars.withColumns({"is_recent": is_recent, "mean_volume": F.avg("volume").over(every_bar)})
+        .withColumns(listed)
         .groupBy("symbol")
         .agg(
             *_period(),
@@ -144,9 +148,12 @@ def _period() -> list[Column]:
     ]
 
 
+def _finding(anomaly: Anomaly) -> Column:
+    return F.when(anomaly.applies, F.struct((-anomaly.severity).alias("order"), "trade_date"))
+
+
 def _most_severe(anomaly: Anomaly) -> Column:
-    finding = F.struct((-anomaly.severity).alias("order"), "trade_date")
-    ranked = F.sort_array(F.collect_list(F.when(anomaly.applies, finding)))
+    ranked = F.sort_array(F.collect_list(anomaly.plural))
     return F.transform(
         F.slice(ranked, 1, anomaly.listed),
         lambda bar: F.struct(
