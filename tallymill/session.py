@@ -14,6 +14,10 @@ SETTINGS = {
     # Adaptive execution broadcasts by measured size and evens out partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job generates more classes than the default of 100 holds, and streams need them each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars, so sessions can share one class loader and with it the generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
