@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.actions import cached
 from tallymill.operators.joins import SaltedKey
+from tallymill.operators.sizes import is_small
 from tallymill.plans.ratings.effects import PAIR, History, tasks_for
 from tallymill.sources.scratch import Snapshot
 
@@ -30,8 +31,13 @@ def solve_movie_effects(history: History, shrinkage: float, tolerance: float) ->
     weight = F.sum("ratings") + shrinkage
 
     def through_viewers(directions: DataFrame) -> DataFrame:
+        if is_small(directions):
+            # A broadcast leaves the pairs grouped by viewer, which saves shuffling their sums.
+            moved = by_viewer.join(directions, "movie_id")
+        else:
+            moved = movie.join(by_movie, directions)
         shift = (F.sum(F.expr("ratings * direction")) / weight).alias("shift")
-        shifts = movie.join(by_movie, directions).groupBy("user_id").agg(shift)
+        shifts = moved.groupBy("user_id").agg(shift)
         absorbed = F.sum(F.expr("ratings * shift")).alias("absorbed")
         return viewer.join(by_viewer, shifts).groupBy("movie_id").agg(absorbed)
 

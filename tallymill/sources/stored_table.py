@@ -51,9 +51,14 @@ class StoredTable:
         self._pending_note = f"{path}/_pending"
 
     def exists(self) -> bool:
-        """Whether the table has been written in full."""
-        markers = (self._pending_note, f"{self.path}/_SUCCESS")
-        return any(filesystem.exists(self.spark, marker) for marker in markers)
+        """Whether the table has been written in full. Fails on one that merges would corrupt."""
+        if filesystem.exists(self.spark, self._pending_note):
+            return True
+        if not filesystem.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return False
+        if self._levels and not self.spec.partitioning.is_layout_of(self._open([self.path])):
+            raise ValueError(f"{self.path} is not partitioned by {', '.join(self._levels)}")
+        return True
 
     def has_pending_merge(self) -> bool:
         """Whether a merge is being published, or was stopped while it was."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs import job
 from tallymill.operators.conform import conform
-from tallymill.operators.merge import split_by_key
 from tallymill.operators.ranking import latest_per_key, top_k_per_key
 from tallymill.plans.prices.anomalies import move_direction
 from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SHORT_FRAME, UPDATE_ORDER
@@ -58,11 +57,9 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Recompute the symbols that have updates from their recent bars, and keep the others."""
-    symbols = updates.select("symbol").distinct()
-    recent = stored.join(symbols, "symbol", "semi").select("symbol", F.inline("recent_bars"))
-    bars = latest_per_key(recent.unionByName(updates), BAR_KEY, UPDATE_ORDER)
-    return latest_indicators(bars).unionByName(stored.join(symbols, "symbol", "anti"))
+    """Recompute the stored symbols from their recent bars and the updates, and add new symbols."""
+    recent = stored.select("symbol", F.inline("recent_bars"))
+    return latest_indicators(latest_per_key(recent.unionByName(updates), BAR_KEY, UPDATE_ORDER))
 
 
 @job
@@ -85,14 +82,11 @@ def stream_latest_indicators(
     history = read_history(spark, data_dir, DAILY_BARS).withColumns(unversioned)
     before = latest_indicators(conform(history, _VERSIONED_BAR))
     table = workspace.table(LATEST_INDICATORS, starts_as=before)
-    table.create_if_absent()
-
-    updates, _ = split_by_key(read_stream(spark, data_dir, BAR_UPDATES, files_per_batch), BAR_KEY)
-    run_stream(
-        updates.select(*_VERSIONED_BAR),
-        workspace,
-        "latest_indicators",
-        lambda batch, _: table.upsert(batch, apply_updates),
-        every,
-    )
+
+    def write_batch(updates: DataFrame, _: int) -> None:
+        keyed = updates.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
+        table.upsert(keyed.select(*_VERSIONED_BAR), apply_updates)
+
+    arrivals = read_stream(spark, data_dir, BAR_UPDATES, files_per_batch)
+    run_stream(arrivals, workspace, "latest_indicators", write_batch, every)
     return table.read().drop("recent_bars")

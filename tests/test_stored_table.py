@@ -175,3 +175,10 @@ def test_a_job_refuses_to_overwrite_the_files_that_it_reads(spark, tmp_path, nam
     with pytest.raises(ValueError, match="its own rows"):
         all_jobs()[name](spark, inputs.path, out_dir=out)
     assert data_files(out / "tables", ".parquet") == before
+
+
+def test_another_programs_table_with_another_layout_is_not_merged_into(spark, things, out):
+    things(*STORED).write.parquet(str(out))
+    with pytest.raises(ValueError, match="not partitioned by day_month"):
+        StoredTable(spark, SPEC, str(out)).upsert(things((1, JAN, "new")))
+    assert rows_of(spark.read.parquet(str(out))) == STORED
