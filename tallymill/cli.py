@@ -18,6 +18,13 @@ from tallymill.sources.scratch import scratch_space
 _HELP = {
     "data_dir": "the folder that holds the input tables",
     "out_dir": "the folder for everything that the job stores",
+    "load_time": "the time that loaded rows are stamped with",
+    "prefix": "the start of the paths of the files in question",
+    "symbol_pattern": "a regular expression whose first group finds the symbol in a file's path",
+    "files_per_batch": "the most input files that one batch takes",
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "url": "the database's JDBC address",
+    "properties": "JDBC connection properties, such as user and password",
 }
 
 
@@ -73,7 +80,8 @@ def _add_parameters(command: argparse.ArgumentParser, run: Job) -> None:
             command.add_argument(flag, required=True, help=_HELP.get(name), **parsing)
         else:
             remark = None if default is None else f"default: {' '.join(str(default).split())}"
-            command.add_argument(flag, default=default, help=remark, **parsing)
+            text = "; ".join(filter(None, [_HELP.get(name), remark]))
+            command.add_argument(flag, default=default, help=text, **parsing)
 
 
 def _is_required(parameter: inspect.Parameter) -> bool:

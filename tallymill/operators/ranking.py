@@ -24,8 +24,8 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``place``. End ``order`` with a unique column."""
-    # The limit leaves its rows sorted in one partition, where these ids count up from 0.
-    place = (F.monotonically_increasing_id() + 1).cast("int")
+    # The window comes after the limit, so it sees only ``k`` rows.
+    place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 

@@ -16,7 +16,7 @@ from tallymill.operators.conform import MissingColumnsError, conform, fill_defau
 from tallymill.operators.joins import SaltedKey, star_join
 from tallymill.operators.merge import after_mark, flag_inserts, upsert, upsert_columns
 from tallymill.operators.numbering import with_row_number
-from tallymill.operators.ranking import earliest_per_key, latest_per_key
+from tallymill.operators.ranking import earliest_per_key, latest_per_key, top_k
 from tallymill.operators.rolling import DailySeries
 from tallymill.operators.statistics import describe
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -125,6 +125,13 @@ def test_picking_per_key_takes_whole_rows_and_ranks_null_lowest(spark):
     assert rows_of(earliest_per_key(rows, ["k"], ["t", "n"])) == [(1, None, 9, "first")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("k", [3, 9])
+def test_a_top_list_is_numbered_even_if_spark_knows_that_all_rows_fit(spark, k):
+    top = top_k(spark.range(8), [F.desc("id")], k)
+    assert rows_of(top) == list(enumerate(reversed(range(8)), 1))[:k]
+
+
 def test_upsert_replaces_known_keys_even_null_ones(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "old"), (None, "old")], "k int, v string")
     changes = spark.createDataFrame([(None, 2), ("new", 3), ("new", None)], "v string, k int")
