@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -16,12 +17,15 @@ ROWS_PER_SALT = 200
 # Any other key holds less than a ten-thousandth of the rows, and is joined without salt.
 MOST_HOT_KEYS = 10_000
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees a query's shuffle files as soon as the query ends."""
+    return briefly(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def checkpoint(rows: DataFrame, label: str, **aggregates: Column) -> Snapshot:
-    """Write rows to the shared folder, and have Spark free the shuffle files that led to them."""
-    with briefly(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write rows to the shared folder, and free the shuffle files that led to them."""
+    with freeing_shuffle_files(rows.sparkSession):
         return Snapshot(rows, label, **aggregates)
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.bpe import BytePairCodec, packed_ids
+from tallymill.llm.chat import format_chats
 from tallymill.llm.language_id import identify_language, learn_dictionaries
+from tallymill.llm.language_model import LanguageModel
 from tallymill.llm.minhash import Similarity
 from tallymill.llm.mixing import Mixer
 from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.quality import judge_quality, train_line_labeller
-from tallymill.llm.tables import DOCUMENTS, LABELS, in_fold
+from tallymill.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, in_fold
 from tallymill.sources.inputs import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -38,6 +40,11 @@ def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixer.takings(mixer.plan(mixer.weights_in_turn(SOURCE_WEIGHTS), max_epochs=3))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as ChatML, with the roles repaired at the least cost."""
+    return format_chats(read_table(spark, data_dir, CONVERSATIONS))
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A third is ``held_out`` from learning, to measure by."""
     documents = read_table(spark, data_dir, DOCUMENTS).withColumn("held_out", in_fold(1, 3))
@@ -58,6 +65,22 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     )
 
 
+def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a trigram model of the corpus. A seventh is ``held_out`` from it."""
+    documents, held_out = read_table(spark, data_dir, DOCUMENTS), in_fold(2, 7)
+    model = LanguageModel.train(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.settings.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document, with a line labeller that is trained on ``labels``."""
     documents = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
