@@ -19,7 +19,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.expected import expected_sql
 from tallymill.sources.inputs import INPUTS
@@ -62,6 +62,15 @@ def stopping_at(owner: Any, name: str, when: Callable[..., bool] = lambda *_: Tr
         yield
 
 
+def lose_what_executors_hold(spark: SparkSession) -> None:
+    """Drop all cached blocks and shuffle output."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

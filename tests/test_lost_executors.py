@@ -6,15 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.jobs import all_jobs
-from tests.support import assert_as_stated
-
-
-def lose_what_executors_hold(spark):
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import assert_as_stated, lose_what_executors_hold
 
 
 @pytest.mark.usefixtures("as_if_large")
