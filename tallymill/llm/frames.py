@@ -79,7 +79,7 @@ def salted_join(
     row_hash = F.xxhash64(F.spark_partition_id(), *filter(str.isidentifier, numbers))
     spread = with_salt(rows, F.pmod(row_hash, salts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(spread, repeated.hint(strategy), [key, salt], how)
+    return _join(spread, repeated.hint(strategy), [key, salt], how).drop(salt)
 
 
 def with_group_figures(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:

@@ -166,7 +166,8 @@ class _Level:
     def encode(parents: np.ndarray, symbols: np.ndarray) -> tuple[bytes, ...]:
         is_first = np.diff(parents, prepend=-1) > 0
         values = offsets_of(np.where(is_first, symbols + 1, np.diff(symbols, prepend=0)))
-        return *EliasFano.encode(offsets_of(np.bincount(parents))), *EliasFano.encode(values)
+        pointers = offsets_of(np.bincount(parents, minlength=1))
+        return *EliasFano.encode(pointers), *EliasFano.encode(values)
 
     def find(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The child of each parent that has the symbol. -1 stands for no node, in both."""
