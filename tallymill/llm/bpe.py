@@ -1,24 +1,12 @@
-"""Byte-level BPE encoding by backtracking, and decoding from an offset table.
-
-A sequence of tokens is the BPE encoding of its text exactly if every two neighbours are compatible,
-which means that they are the encoding of their own joint text. So instead of replaying merges, the
-encoder takes the longest token at each place that is compatible with the one before, and steps back
-where none is. A place that led nowhere is never tried again, which makes the time linear (Berglund
-and van der Merwe, "Formalizing BPE Tokenization", 2023; van Antwerpen and Neubeck, 2024).
-"""
+"""Byte-level BPE: encoding by backtracking, and decoding from an offset table."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
-from hashlib import sha256
-from math import inf
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
-from struct import pack
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,188 +14,129 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import lists_of, map_texts, prepare_workers
+from tallymill.llm.backtracking import BacktrackingEncoder
+from tallymill.llm.tasks import as_text, lists_of, offsets_of, pieces, prepare_workers, struct_of
 
 # How byte-level BPE cuts a text into chunks, across which nothing is merged.
-_CHUNK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# No chunk runs from another character on into white space.
-_SAFE_CUT = regex.compile(r"(?<=\S)\s|\Z")
-_SLAB_CHARS = 2**18
-_CACHED_CHUNKS = _CACHED_PAIRS = 2**18
-
+_CHUNK = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # Vocabulary files spell these bytes as themselves, and the others as U+0100 and up.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
-@dataclass(frozen=True, eq=False)
-class Vocabulary:
-    """The tokens' bytes by id, each merge as ids (left, right, result), and the special tokens."""
-
-    spellings: list[bytes]
-    merges: list[tuple[int, int, int]]
-    special: dict[str, int]
-    digest: str
-
-    @classmethod
-    def read(cls, path: str) -> Vocabulary:
-        """Read a byte-level BPE file in the JSON format of the ``tokenizers`` library."""
-        content = Path(path).read_bytes()
-        config = json.loads(content)
-        _require_plain_byte_bpe(config, path)
-        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-        to_latin = {0x100 + place: byte for place, byte in enumerate(hidden)}
-        ids = config["model"]["vocab"]
-        special = {token["content"]: token["id"] for token in config["added_tokens"]}
-        spellings = [b""] * (max(*ids.values(), *special.values()) + 1)
-        for text, token in (ids | special).items():
-            is_special = text in special
-            spellings[token] = text.encode() if is_special else text.translate(to_latin).encode("l1")
-        pairs = (p.split(" ") if isinstance(p, str) else p for p in config["model"]["merges"])
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls(spellings, merges, special, sha256(content).hexdigest())
-
-
 class BytePairCodec:
-    """Column functions for the vocabulary file at ``path``, which only this process has to see."""
+    """Column functions for the vocabulary file at ``path``, which only this process has to see.
+
+    They work row by row and shuffle nothing, so other columns and repeated rows do not matter.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         prepare_workers(spark)
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary.read(path))
+        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(path))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text of any length; none for a null or empty one.
 
         A special token that is spelled out in the text gets its own id, and none is added.
         """
-        vocabulary = self._vocabulary
-
-        def encode_all(texts: pa.Array) -> pa.Array:
-            packed = list(map(_encoder_of(vocabulary.value).encode, texts.to_pylist()))
-            ids = np.frombuffer(b"".join(packed), "<i4")
-            return lists_of([len(own) // ids.itemsize for own in packed], ids)
-
-        return map_texts(encode_all, text, "array<int>", once=True)
+        return self._column(Vocabulary.encode, as_text(text), "array<int>")
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of an array of ids; empty for null.
 
         Null and unknown ids are skipped, and bytes that are not valid UTF-8 become U+FFFD.
         """
+        return self._column(Vocabulary.decode, token_ids, "string")
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``token_ids`` and what they are ``decoded`` to, made in one call.
+
+        ``packed`` gives the ids as the bytes of little-endian unsigned 32-bit integers, which is
+        their usual form in training files.
+        """
+
+        def there_and_back(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+            ids = vocabulary.encode(texts)
+            return struct_of(token_ids=_pack(ids) if packed else ids, decoded=vocabulary.decode(ids))
+
+        fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+        return self._column(there_and_back, as_text(text), fields)
+
+    def _column(
+        self, convert: Callable[[Vocabulary, pa.Array], pa.Array], given: Column | str, returns: str
+    ) -> Column:
         vocabulary = self._vocabulary
 
-        def decode_all(ids: pa.Array) -> pa.Array:
-            # Arrow keeps the spellings as one buffer and a table of offsets, which take() follows.
-            table = pa.array([*vocabulary.value.spellings, b""], pa.large_binary())
-            tokens = ids.flatten().fill_null(-1).to_numpy()
-            known = np.where((tokens >= 0) & (tokens < len(table)), tokens, len(table) - 1)
-            spelled = lists_of(ids.value_lengths().fill_null(0).to_numpy(), table.take(known))
-            texts = pc.binary_join(spelled, table[-1]).to_pylist()
-            return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-        return F.arrow_udf(decode_all, "string")(token_ids)
-
-
-def packed_ids(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the usual form in training files."""
-
-    def pack_all(ids: pa.Array) -> pa.Array:
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-        rows = np.split(ids.flatten().to_numpy().astype("<u4"), ends)[:-1]
-        return pa.array([row.tobytes() for row in rows], pa.binary())
-
-    return F.arrow_udf(pack_all, "binary")(token_ids)
-
-
-class BacktrackingEncoder:
-    """Encodes texts within one Python worker, remembering recent chunks and pairs."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._special = vocabulary.special
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '?!'})")
-        self._lengths = list(map(len, vocabulary.spellings))
-        self._pair_ranks = {merge[:2]: rank for rank, merge in enumerate(vocabulary.merges)}
-        # For each token that BPE can produce: its merge's rank and parts. Bytes come before all.
-        self._origins = {token: (-1, 0, 0) for token, size in enumerate(self._lengths) if size == 1}
-        for rank, (left, right, token) in enumerate(vocabulary.merges):
-            has_parts = left in self._origins and right in self._origins
-            if has_parts and self._stay_apart(left, right, until=rank):
-                self._origins.setdefault(token, (rank, left, right))
-
-        # The automaton reports matches by their end, so it reads backwards to find their starts.
-        tokens = {vocabulary.spellings[token].decode("l1"): token for token in self._origins}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._shorter = {}
-        for text, token in tokens.items():
-            self._automaton.add_word(text[::-1], token)
-            prefixes = (text[:end] for end in range(len(text) - 1, 0, -1))
-            self._shorter[token] = next((tokens[p] for p in prefixes if p in tokens), None)
-        self._automaton.make_automaton()
-
-        # The full compatibility table has billions of cells, so it is filled in on demand.
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._encode_chunk = lru_cache(_CACHED_CHUNKS)(self._backtrack)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        return b"".join(self._encode_slabs(text))
-
-    def _encode_slabs(self, text: str) -> Iterator[bytes]:
+        # Results are several times the size of the text, so each piece is sent back at once.
+        def convert_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for values in batches:
+                yield from (convert(vocabulary.value, values[piece]) for piece in pieces(values))
+
+        return F.arrow_udf(convert_pieces, returns)(given)
+
+
+class Vocabulary:
+    """A byte-level BPE file in the JSON format of the ``tokenizers`` library."""
+
+    def __init__(self, path: str) -> None:
+        config = json.loads(Path(path).read_bytes())
+        _require_plain_byte_bpe(config, path)
+        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+        unhide = {0x100 + place: byte for place, byte in enumerate(hidden)}
+        ids = config["model"]["vocab"]
+        self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
+        spellings = {token: text.encode() for text, token in self._special.items()}
+        for text, token in ids.items():
+            if token not in spellings:
+                spellings[token] = text.translate(unhide).encode("latin-1")
+        self._spellings = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
+        pairs = (p.split(" ") if isinstance(p, str) else p for p in config["model"]["merges"])
+        self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        choices = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
+        self._at_special = regex.compile(f"({choices})" if choices else "(?!)")
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A chunk that occurs several times is encoded once."""
+        chunks = pa.array(map(self._chunks_of, texts.to_pylist()), pa.list_(pa.string()))
+        distinct = chunks.flatten().dictionary_encode()
+        special = pa.array([[token] for token in self._special.values()], pa.list_(pa.int32()))
+        special_place = pc.index_in(distinct.dictionary, pa.array(list(self._special), pa.string()))
+        encoded = pa.concat_arrays([special, self._encoder.encode(distinct.dictionary)])
+        place = pc.coalesce(special_place, np.arange(len(special), len(encoded), dtype=np.int32))
+        of_chunks = encoded.take(place.take(distinct.indices))
+        return pa.ListArray.from_arrays(of_chunks.offsets.take(chunks.offsets), of_chunks.values)
+
+    def decode(self, ids: pa.Array) -> pa.StringArray:
+        """The text of each array of ids."""
+        table, tokens = self._offset_table, ids.flatten().fill_null(-1).to_numpy()
+        known = np.where((tokens >= 0) & (tokens < len(table)), tokens, len(table) - 1)
+        spelled = lists_of(ids.value_lengths().fill_null(0).to_numpy(), table.take(known))
+        texts = pc.binary_join(spelled, table[-1]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _chunks_of(self, text: str) -> list[str]:
+        chunks = []
         for part in self._at_special.split(text):
-            if part in self._special:
-                yield pack("<I", self._special[part])
-                continue
-            start = 0
-            while start < len(part):
-                end = _SAFE_CUT.search(part, min(start + _SLAB_CHARS, len(part))).start()
-                yield b"".join(map(self._encode_chunk, _CHUNK.findall(part[start:end])))
-                start = end
-
-    def _backtrack(self, chunk: str) -> bytes:
-        backwards = chunk.encode().decode("l1")[::-1]
-        # Places count down to -1. At each, the automaton names the longest match first.
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
-        lengths, tokens, dead_ends = self._lengths, [], set()
-        place = len(backwards) - 1
-        token = longest[place]
-        while place >= 0:
-            after = place - lengths[token]
-            if after not in dead_ends and (not tokens or self._compatible(tokens[-1], token)):
-                tokens.append(token)
-                place, token = after, longest.get(after)
-            elif (token := self._shorter[token]) is None:
-                dead_ends.add(place)
-                token = tokens.pop()
-                place += lengths[token]
-        return pack(f"<{len(tokens)}I", *tokens)
-
-    def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
-        """Whether no merge of a rank below ``until`` would reach across two neighbouring tokens.
-
-        Their merges are undone, latest first, to meet every pair of parts that ever touched. Of
-        two merges with the same rank, the left one happens first.
-        """
-        while self._pair_ranks.get((left, right), inf) >= until:
-            left_rank, _, left_end = self._origins[left]
-            right_rank, right_start, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            elif right_rank >= 0:
-                right, until = right_start, right_rank + 1
-            else:
-                return True
-        return False
-
-
-_latest_encoder: dict[str, BacktrackingEncoder] = {}
-
-
-def _encoder_of(vocabulary: Vocabulary) -> BacktrackingEncoder:
-    """The worker's encoder, which outlives a task so that its tables are built only once."""
-    if vocabulary.digest not in _latest_encoder:
-        _latest_encoder.clear()
-        _latest_encoder[vocabulary.digest] = BacktrackingEncoder(vocabulary)
-    return _latest_encoder[vocabulary.digest]
+            chunks += [part] if part in self._special else _CHUNK.findall(part)
+        return chunks
+
+    @cached_property
+    def _encoder(self) -> BacktrackingEncoder:
+        """Built where it is first used, and so once in each Python worker."""
+        return BacktrackingEncoder(self._spellings, self._merges)
+
+    @cached_property
+    def _offset_table(self) -> pa.BinaryArray:
+        """All spellings in one buffer with the offset of each, followed by an empty one."""
+        offsets = offsets_of([*map(len, self._spellings), 0]).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(self._spellings))]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _pack(ids: pa.ListArray) -> pa.BinaryArray:
+    rows = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
 def _require_plain_byte_bpe(config: dict, path: str) -> None:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import BytePairCodec, packed_ids
+from tallymill.llm.bpe import BytePairCodec
 from tallymill.llm.chat import format_chats
 from tallymill.llm.language_id import identify_language, learn_dictionaries
 from tallymill.llm.language_model import LanguageModel
@@ -56,12 +56,12 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document, and give SHA-256 digests of the ids and of the text."""
     codec = BytePairCodec(spark, tokenizer or default_tokenizer())
-    encoded = read_table(spark, data_dir, DOCUMENTS).withColumn("ids", codec.encode("text"))
-    return encoded.select(
+    trip = codec.round_trip("text", packed=True)
+    return read_table(spark, data_dir, DOCUMENTS).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length(trip["token_ids"]) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(trip["token_ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 

@@ -38,28 +38,22 @@ def as_text(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``size`` bytes."""
-    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, or arrays, of about ``size`` bytes, or elements."""
+    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    piece = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = np.flatnonzero(np.diff(piece)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, once: bool = False
-) -> Column:
-    """Apply ``function``, which gives one value for each text and never sees a null.
-
-    Spark copies a Python call into every other one that uses its result, unless it is marked as
-    non-deterministic. ``once`` does that.
-    """
+def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+    """Apply ``function``, which gives one value for each text and never sees a null."""
 
     def piece_by_piece(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts)])
 
     prepare_workers(SparkSession.active())
-    call = F.arrow_udf(piece_by_piece, returns)
-    return (call.asNondeterministic() if once else call)(as_text(text))
+    return F.arrow_udf(piece_by_piece, returns)(as_text(text))
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

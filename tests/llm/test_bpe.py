@@ -9,12 +9,13 @@ from itertools import product
 from random import Random
 from struct import pack
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallymill.llm.bpe import BacktrackingEncoder, BytePairCodec, Vocabulary
+from tallymill.llm.bpe import BytePairCodec, Vocabulary
 from tallymill.llm.queries import default_tokenizer, token_report
 from tests.llm.support import ODD_DOCUMENTS, documents_of, sample_table, with_clashing_columns
 from tests.support import plan_of, rows_of, sample_dir
@@ -29,8 +30,13 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return BacktrackingEncoder(Vocabulary.read(default_tokenizer()))
+def vocabulary():
+    return Vocabulary(default_tokenizer())
+
+
+def assert_same_ids(vocabulary, library, *texts):
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [own.ids for own in expected]
 
 
 def packed(tokenizer, text):
@@ -40,20 +46,20 @@ def packed(tokenizer, text):
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join))
-def test_any_text_gets_the_librarys_ids(encoder, library, text):
-    assert encoder.encode(text) == packed(library, text)
+def test_any_text_gets_the_librarys_ids(vocabulary, library, text):
+    assert_same_ids(vocabulary, library, text)
 
 
-def test_neighbouring_tokens_that_tempt_a_greedy_encoder(encoder, library):
+def test_neighbouring_tokens_that_tempt_a_greedy_encoder(vocabulary, library):
     random = Random(1)
     text = library.decode([random.randrange(50_257) for _ in range(50_000)])
-    for variant in (text, text.replace(" ", "")):
-        assert encoder.encode(variant) == packed(library, variant)
+    letters = "".join(filter(str.isalpha, text))
+    assert_same_ids(vocabulary, library, text, "", text.replace(" ", ""), letters)
 
 
 @pytest.mark.parametrize("unit", ["a", "-", " ", "\n", "0", "ab", "é", "a \n "])
-def test_very_long_runs(encoder, library, unit):
-    assert encoder.encode(unit * 100_001) == packed(library, unit * 100_001)
+def test_very_long_runs(vocabulary, library, unit):
+    assert_same_ids(vocabulary, library, unit * 100_001)
 
 
 def test_a_token_that_no_merging_reaches_is_never_used(tmp_path):
@@ -62,15 +68,15 @@ def test_a_token_that_no_merging_reaches_is_never_used(tmp_path):
     config["model"]["vocab"] = {text: n for n, text in enumerate("abc bc ab aa aab a b c".split())}
     config["model"]["merges"] = ["b c", "a b", "a a", "ab c", "a ab"]
     (tmp_path / "small.json").write_text(json.dumps(config))
-    small = BacktrackingEncoder(Vocabulary.read(str(tmp_path / "small.json")))
-    library = Tokenizer.from_str(json.dumps(config))
-    for text in map("".join, product("abc", repeat=7)):
-        assert small.encode(text) == packed(library, text)
+    small, library = Vocabulary(str(tmp_path / "small.json")), Tokenizer.from_str(json.dumps(config))
+    assert_same_ids(small, library, *map("".join, product("abc", repeat=7)))
+    with pytest.raises(ValueError, match="lacks a byte"):
+        small.encode(pa.array(["d"]))
 
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def test_the_report_digests_the_librarys_ids_and_encodes_once(spark, library):
@@ -79,7 +85,7 @@ def test_the_report_digests_the_librarys_ids_and_encodes_once(spark, library):
     for row in sample_table("documents", "sf0.001").to_pylist():
         ids, text = packed(library, row["text"]), row["text"].encode()
         expected.append((row["doc_id"], len(ids) // 4, *(sha256(x).hexdigest() for x in (ids, text))))
-    assert plan_of(report).count("piece_by_piece") == 1 and "Exchange" not in plan_of(report)
+    assert plan_of(report).count("convert_pieces") == 1 and "Exchange" not in plan_of(report)
     assert rows_of(report) == sorted(expected)
 
 
