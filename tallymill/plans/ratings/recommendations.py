@@ -1,93 +1,92 @@
-"""Recommending movies without scoring every movie for every viewer.
-
-Viewers of similar taste form a fixed number of groups, and the catalogue is ranked once per group.
-Someone who has watched ``w`` movies finds their best ``k`` others among the first ``w + k`` of
-their group's ranking. So the work grows with movies plus viewings, and no candidate is missed.
-"""
+"""Recommending movies by each viewer's own taste, and measuring what that gains."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import job
 from tallymill.operators.joins import star_join
-from tallymill.operators.numbering import with_row_number
-from tallymill.operators.ranking import top_k_per_key
-from tallymill.operators.statistics import count_by
 from tallymill.plans.ratings.effects import (
     PAIR,
+    Effects,
     estimate_effects,
     on_rating_scale,
     summarize_history,
 )
-from tallymill.plans.ratings.tastes import appeal, group_tastes, learn_factors, with_taste_group
+from tallymill.plans.ratings.shortlists import best_unwatched
+from tallymill.plans.ratings.tastes import FACTOR_STEP, Tastes, appeal, learn_tastes, on_grid
 from tallymill.sources.inputs import MOVIES, VIEW_LOGS, VIEWERS, read_tables
 from tallymill.sources.scratch import Snapshot
+from tallymill.sources.workspace import Workspace
 
-# The candidates of someone who has watched very much are made in blocks, on different tasks.
-CANDIDATES_PER_BLOCK = 10_000
+# One rated pair in this many is held out until the model has been measured.
+FOLDS = 10
+SWEEPS, FINAL_SWEEPS = 10, 2
 
 
 @job
-def movie_recommendations(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def movie_recommendations(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, count: int = 5
+) -> DataFrame:
     """Recommend to each viewer the known movies that suit their taste and that they have not seen.
 
     Viewers who have rated nothing get the movies that are liked most by everyone.
 
+    The model is first fitted without a tenth of the ratings. The report compares it on those with a
+    ranking that is the same for everyone: by the error of the predicted ratings, and by how each
+    viewer rated the held-out movie that it ranks first. Then it learns from that tenth too.
+
     Returns ``count`` movies per viewer, best first, each with its title and ``predicted_rating``.
     """
     viewings, movies, viewers = read_tables(spark, data_dir, VIEW_LOGS, MOVIES, VIEWERS)
     history = summarize_history(viewings)
-    effects = estimate_effects(history)
-    surprises = effects.attach(history.rated).selectExpr(
-        *PAIR, "excess / ratings - movie_effect - viewer_effect AS surprise"
-    )
-    movie_factors, viewer_factors = learn_factors(Snapshot(surprises, "rating-surprises"))
+    is_held_out = F.pmod(F.xxhash64(*PAIR), F.lit(FOLDS)) == 0
+    training, held_out = history.rated.where(~is_held_out), history.rated.where(is_held_out)
 
-    grouped = with_taste_group(viewer_factors)
-    catalogue = movies.join(effects.movies.join(movie_factors, "movie_id"), "movie_id", "left")
-    rankings = rank_for_groups(catalogue, group_tastes(grouped))
-    members = viewers.join(grouped, "user_id", "left").select(
-        "user_id", F.zeroifnull("taste_group").alias("taste_group")
-    )
-    picks = first_unwatched(members, rankings, history.watched, movies.count(), count)
-    predicted = on_rating_scale(history.mean, "score", "viewer_effect")
-    return picks.join(effects.viewers, "user_id", "left").select(
-        "user_id", "place", "movie_id", "title", predicted.alias("predicted_rating")
-    )
+    effects = estimate_effects(replace(history, rated=training))
+    tastes = learn_tastes(_surprises(training, effects), SWEEPS)
+    figures = _measure(held_out, history.mean, effects, tastes)
+    Workspace(spark, out_dir).report("movie_recommendations", **figures)
 
+    effects = estimate_effects(history)
+    tastes = learn_tastes(_surprises(history.rated, effects), FINAL_SWEEPS, start=tastes)
+    catalogue = movies.join(effects.movies.join(tastes.movies, "movie_id"), "movie_id", "left")
+    picks = best_unwatched(
+        viewers.join(tastes.viewers, "user_id", "left"),
+        catalogue.withColumn("movie_effect", on_grid(F.col("movie_effect"), FACTOR_STEP**2)),
+        history.watched,
+        count,
+    ).join(effects.viewers, "user_id", "left")
+    predicted = on_rating_scale(history.mean, "score", "viewer_effect").alias("predicted_rating")
+    rated = Snapshot(picks.select("user_id", "place", "movie_id", predicted), "picks").rows
+    titled = star_join(rated, {"movie_id": movies.select("movie_id", "title")})
+    return titled.select("user_id", "place", "movie_id", "title", "predicted_rating")
 
-def rank_for_groups(catalogue: DataFrame, tastes: Sequence[Sequence[float]]) -> DataFrame:
-    """The rankings of all groups one after the other, numbered by ``slot`` from 0."""
-    literal = ", ".join(f"array({', '.join(f'{x!r}D' for x in taste)})" for taste in tastes)
-    per_group = F.posexplode(F.expr(f"array({literal})")).alias("taste_group", "taste")
-    score = F.zeroifnull("movie_effect") + appeal(F.col("taste"))
-    scored = catalogue.select("*", per_group).select(
-        "taste_group", "movie_id", "title", score.alias("score")
-    )
-    order = ["taste_group", F.desc("score"), "movie_id"]
-    return with_row_number(scored, order, "slot", start=0).drop("taste_group")
 
+def _surprises(rated: DataFrame, effects: Effects) -> DataFrame:
+    """Add the effects, and what they leave unexplained in each pair's mean rating."""
+    expected = F.zeroifnull("movie_effect") + F.zeroifnull("viewer_effect")
+    return effects.attach(rated).withColumn("surprise", F.expr("excess / ratings") - expected)
 
-def first_unwatched(
-    members: DataFrame, rankings: DataFrame, watched: DataFrame, movie_count: int, count: int
-) -> DataFrame:
-    """For each member, the first ``count`` movies of their group's ranking that are not watched."""
-    last = F.least(F.zeroifnull("seen") + count, F.lit(movie_count)) - 1
-    first_slot = F.col("taste_group").cast("bigint") * movie_count
-    block_starts = F.sequence("first_slot", "last_slot", F.lit(CANDIDATES_PER_BLOCK))
-    block_end = F.least(F.col("start") + CANDIDATES_PER_BLOCK - 1, "last_slot")
-    slots = (
-        members.join(count_by(watched, ["user_id"], "seen"), "user_id", "left")
-        .where(last >= 0)
-        .select("user_id", first_slot.alias("first_slot"), (first_slot + last).alias("last_slot"))
-        .withColumn("start", F.explode(block_starts))
-        .repartition("user_id", "start")
-        .select("user_id", F.explode(F.sequence("start", block_end)).alias("slot"))
+
+def _measure(held_out: DataFrame, mean: float, effects: Effects, tastes: Tastes) -> dict:
+    rating, common = mean + F.expr("excess / ratings"), F.zeroifnull("movie_effect")
+    per_viewer = (
+        tastes.attach(_surprises(held_out, effects))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.sum((F.col("surprise") - appeal()) ** 2).alias("personal_error"),
+            F.sum(F.col("surprise") ** 2).alias("common_error"),
+            F.max_by(rating, F.struct(common + appeal(), "movie_id")).alias("personal_pick"),
+            F.max_by(rating, F.struct(common, "movie_id")).alias("common_pick"),
+        )
     )
-    candidates = star_join(Snapshot(slots, "candidates").rows, {"slot": rankings})
-    unwatched = candidates.join(watched, list(PAIR), "anti")
-    return top_k_per_key(unwatched, ["user_id"], ["slot"], count)
+    figures = {"held_out_pairs": F.sum("pairs")}
+    for model in ("personal", "common"):
+        figures[f"{model}_rmse"] = F.sqrt(F.sum(f"{model}_error") / F.sum("pairs"))
+        figures[f"{model}_top_rating"] = F.avg(F.when(F.col("pairs") > 1, F.col(f"{model}_pick")))
+    return dict(zip(figures, per_viewer.agg(*figures.values()).first()))

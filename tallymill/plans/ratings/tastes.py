@@ -1,86 +1,99 @@
-"""Learning what kinds of movie each viewer likes, beyond how good a movie is for everyone."""
+"""Learning what kinds of movie each viewer likes, beyond how good a movie is for everyone.
+
+Alternating least squares finds a few factors per movie and per viewer whose dot product is close to
+the pair's ``surprise``. Each id's normal equations are plain sums over its ratings, so Spark's
+partial aggregation splits a hot movie or viewer exactly. All values are kept on a binary grid, on
+which those sums have no rounding error. The model is therefore the same under any partitioning.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from dataclasses import dataclass
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.actions import run_together
-from tallymill.operators.conform import empty_table
-from tallymill.operators.joins import SaltedKey
-from tallymill.operators.numbering import with_row_number
-from tallymill.plans.ratings.effects import PAIR, tasks_for
+from tallymill.operators.joins import SaltedKey, star_join
+from tallymill.plans.ratings.effects import PAIR
 from tallymill.sources.scratch import Snapshot
 
 # A dozen ratings per viewer support only a few dimensions of taste.
-DIMENSIONS = 3
-_ALS_SETTINGS = {"rank": DIMENSIONS, "regParam": 0.15, "maxIter": 12, "seed": 0}
+DIMENSIONS = range(3)
+# What pulls an id's factors towards 0: a fixed amount, and a further one for each rating.
+RIDGE, RIDGE_PER_RATING = 3.0, 0.1
+FACTOR_STEP = 2.0**-10
 
-# Cutting a normal variable at this many deviations either side of 0 gives the best three levels.
-_LEANING = 0.612
 
+@dataclass(frozen=True)
+class Tastes:
+    """The ``traits`` of each rated movie and the ``taste`` of everyone who rated, as arrays."""
 
-def learn_factors(surprises: Snapshot) -> list[DataFrame]:
-    """``factors`` per movie and per viewer whose dot product is close to a pair's ``surprise``.
+    movies: DataFrame
+    viewers: DataFrame
 
-    Alternating least squares solves for one id in one task and takes 32-bit ids. So the ratings of
-    a hot movie or viewer are split into parts, the parts are numbered, and their factors averaged.
-    """
-    pairs, spark = surprises.rows, surprises.rows.sparkSession
-    if not surprises.count:
-        return [empty_table(spark, {key: "bigint", "factors": "array<double>"}) for key in PAIR]
-
-    movie, viewer = (SaltedKey.measure(pairs, key) for key in PAIR)
-    pairs = viewer.spread(movie.spread(pairs, PAIR), PAIR)
-    items, users = run_together(
-        spark,
-        lambda: with_row_number(pairs.select(movie.columns).distinct(), movie.columns, "item"),
-        lambda: with_row_number(pairs.select(viewer.columns).distinct(), viewer.columns, "user"),
-    )
-    blocks = tasks_for(spark, surprises.count)
-    learner = ALS(ratingCol="surprise", **_ALS_SETTINGS).setNumBlocks(blocks)
-    model = learner.fit(pairs.join(items, movie.columns).join(users, viewer.columns))
-
-    def averaged(parts: DataFrame, factors: DataFrame, number: str, key: str) -> DataFrame:
-        of_parts = parts.join(factors.toDF(number, "factors"), number)
-        return Snapshot(of_parts.groupBy(key).agg(mean_factors().alias("factors")), "factors").rows
-
-    return run_together(
-        spark,
-        lambda: averaged(items, model.itemFactors, "item", "movie_id"),
-        lambda: averaged(users, model.userFactors, "user", "user_id"),
-    )
-
-
-def with_taste_group(viewer_factors: DataFrame) -> DataFrame:
-    """Add the ``taste_group`` of viewers who lean the same way, or not at all, in each dimension.
-
-    Group 0 leans nowhere, which makes it the group for viewers whose taste is unknown as well.
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add both to rows that name a movie and a viewer; unknown factors are null."""
+        return star_join(rows, {"movie_id": self.movies, "user_id": self.viewers}, "left")
+
+
+def learn_tastes(surprises: DataFrame, sweeps: int, start: Tastes | None = None) -> Tastes:
+    """Solve for the viewers and then for the movies, ``sweeps`` times.
+
+    Movies begin with their traits in ``start``, or else with a hash of their id.
     """
-    spreads = viewer_factors.agg(*(F.sqrt(F.avg(factor**2)) for factor in _factors())).first()
-    group = F.lit(0)
-    for factor, spread in zip(_factors(), spreads):
-        edge = _LEANING * (spread or 0.0)
-        group = group * 3 + F.when(factor > edge, 1).when(factor < -edge, 2).otherwise(0)
-    return viewer_factors.withColumn("taste_group", group)
+    rounded = surprises.select(*PAIR, on_grid(F.col("surprise")).alias("surprise"))
+    pairs = Snapshot(rounded, "rating-surprises").rows
+    keys = {name: SaltedKey.measure(pairs, name) for name in PAIR}
+    sums = {given: _normal_equations(given) for given in ("traits", "taste")}
+    solution = _solution()
+
+    def solve(name: str, result: str, others: DataFrame) -> DataFrame:
+        other_key, given = keys[others.columns[0]], others.columns[1]
+        joined = other_key.join(other_key.spread(pairs, PAIR), others)
+        equations = joined.groupBy(name).agg(*sums[given])
+        return Snapshot(equations.select(name, solution.alias(result)), "factors").rows
+
+    draws = (F.xxhash64("movie_id", F.lit(n)) / 2.0**63 for n in DIMENSIONS)
+    traits, movies = F.array(*map(on_grid, draws)), pairs.select("movie_id").distinct()
+    if start:
+        traits, movies = F.coalesce("traits", traits), movies.join(start.movies, "movie_id", "left")
+    movies = movies.withColumn("traits", traits)
+    for _ in range(sweeps):
+        viewers = solve("user_id", "taste", movies)
+        movies = solve("movie_id", "traits", viewers)
+    return Tastes(movies, viewers)
+
+
+def appeal(taste: str = "taste") -> Column:
+    """How much more than others someone of this taste likes a movie; 0 if either is unknown."""
+    return F.zeroifnull(sum(F.col(taste)[n] * F.col("traits")[n] for n in DIMENSIONS))
+
 
+def on_grid(value: Column, step: float = FACTOR_STEP) -> Column:
+    """The nearest multiple of ``step``."""
+    return F.rint(value / step) * step
 
-def group_tastes(grouped: DataFrame) -> list[list[float]]:
-    """The mean factors of each of the ``3 ** DIMENSIONS`` groups; zeros for an empty one."""
-    means = dict(grouped.groupBy("taste_group").agg(mean_factors()).collect())
-    return [means.get(group, [0.0] * DIMENSIONS) for group in range(3**DIMENSIONS)]
 
+def _normal_equations(given: str) -> list[Column]:
+    """Aggregates: the matrix ``a<i><j>`` and the right side ``b<i>`` of one id's ridge regression."""
+    factor, ridge = F.col(given), RIDGE + RIDGE_PER_RATING * F.count("*")
+    matrix = [
+        (F.sum(factor[i] * factor[j]) + (ridge if i == j else 0)).alias(f"a{i}{j}")
+        for i, j in product(DIMENSIONS, DIMENSIONS)
+    ]
+    return [*matrix, *(F.sum(factor[i] * F.col("surprise")).alias(f"b{i}") for i in DIMENSIONS)]
 
-def appeal(taste: Column) -> Column:
-    """How much more than others someone of this taste likes a movie; 0 if it has no factors."""
-    return F.zeroifnull(sum(factor * taste[n] for n, factor in enumerate(_factors())))
 
+def _solution() -> Column:
+    """The factors that solve the normal equations, by Cramer's rule."""
 
-def mean_factors() -> Column:
-    """Aggregate: the mean of ``factors`` in each dimension."""
-    return F.array(*map(F.avg, _factors()))
+    def determinant(replaced: int | None = None) -> Column:
+        def cell(row: int, column: int) -> Column:
+            return F.col(f"b{row}" if column % 3 == replaced else f"a{row}{column % 3}")
 
+        minors = [cell(1, n + 1) * cell(2, n + 2) - cell(1, n + 2) * cell(2, n + 1) for n in DIMENSIONS]
+        return sum(cell(0, n) * minors[n] for n in DIMENSIONS)
 
-def _factors() -> list[Column]:
-    return [F.col("factors")[n] for n in range(DIMENSIONS)]
+    whole = determinant()
+    return F.array(*(on_grid(determinant(n) / whole) for n in DIMENSIONS))

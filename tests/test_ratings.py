@@ -8,13 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallymill.plans.ratings import recommendations
+from tallymill.plans.ratings import shortlists
 from tallymill.plans.ratings.estimates import adjusted_movie_ratings, rating_prediction
-from tallymill.plans.ratings.recommendations import (
-    first_unwatched,
-    movie_recommendations,
-    rank_for_groups,
-)
+from tallymill.plans.ratings.recommendations import movie_recommendations
+from tallymill.plans.ratings.shortlists import best_unwatched
 from tests.support import InputFolder, assert_same_rows, read_report, rows_of, run_sql, sample_dir
 
 
@@ -90,27 +87,29 @@ def test_held_out_ratings_do_not_influence_predictions(spark, tmp_path):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_picks_equal_those_from_scoring_every_movie(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "CANDIDATES_PER_BLOCK", 4)
+    monkeypatch.setattr(shortlists, "LONGEST_SHORTLIST", 64)
     random = Random(7)
-    tastes = [[0.0, 0.0, 0.0], [1.0, -2.0, 0.5], [-1.0, 0.25, 0.0]]
-    movies = {n: (random.randint(-2, 2) / 2, random.choices([-1.0, 2.0], k=3)) for n in range(25)}
-    watched = {user: random.sample(range(26), user) for user in range(27)}
+
+    def factors():
+        return [round(random.gauss(0, 4)) / 8 for _ in range(3)] if random.random() < 0.9 else None
+
+    tastes = {user: factors() for user in range(200)}
+    movies = {n: (random.randint(-4, 4) / 2, factors()) for n in range(-150, 150)}
+    watched = {user: random.sample(list(movies), random.choice([0, 3, 20, 297])) for user in tastes}
 
     def best_five(user):
-        taste = tastes[user % 3]
-        scores = {n: own + np.dot(factors, taste) for n, (own, factors) in movies.items()}
+        taste = tastes[user] or [0] * 3
+        scores = {n: own + np.dot(traits or [0] * 3, taste) for n, (own, traits) in movies.items()}
         return sorted(set(movies) - set(watched[user]), key=lambda n: (-scores[n], n))[:5]
 
-    catalogue = spark.createDataFrame(
-        [(n, "", *movies[n]) for n in movies],
-        "movie_id long, title string, movie_effect double, factors array<double>",
-    )
-    pairs = [(movie, user) for user in watched for movie in watched[user]]
-    picks = first_unwatched(
-        spark.createDataFrame([(n, n % 3) for n in watched], "user_id long, taste_group int"),
-        rank_for_groups(catalogue, tastes),
-        spark.createDataFrame(pairs, "movie_id long, user_id long"),
-        movie_count=len(movies),
+    for user in range(0, 200, 4):
+        watched[user] += best_five(user)[:3]
+    picks = best_unwatched(
+        spark.createDataFrame(list(tastes.items()), "user_id long, taste array<double>"),
+        spark.createDataFrame(
+            [(n, *movies[n]) for n in movies], "movie_id long, movie_effect double, traits array<double>"
+        ),
+        spark.createDataFrame([(m, u) for u in watched for m in watched[u]], "movie_id long, user_id long"),
         count=5,
     )
     assert rows_of(picks, "user_id", "place", "movie_id") == [
@@ -132,14 +131,14 @@ def test_two_camps_of_viewers_each_get_their_own_kind_of_movie(spark, inputs):
     assert np.mean([pick.movie_id % 2 == pick.user_id % 2 for pick in picks]) > 0.95
 
 
-def assert_recommends_unseen_known_movies(spark, data_dir):
+def assert_recommends_unseen_known_movies(spark, data_dir, out_dir=None):
     statement = """
         SELECT user_id, list(movie_id)
         FROM viewers CROSS JOIN movies ANTI JOIN view_logs USING (user_id, movie_id) GROUP BY 1
     """
     unseen = dict(run_sql(statement, data_dir).fetchall())
     picks = defaultdict(list)
-    for user_id, *pick in rows_of(movie_recommendations(spark, data_dir)):
+    for user_id, *pick in rows_of(movie_recommendations(spark, data_dir, out_dir=out_dir)):
         picks[user_id].append(pick)
     assert set(picks) == set(unseen)
     for user_id, own in picks.items():
@@ -148,15 +147,23 @@ def assert_recommends_unseen_known_movies(spark, data_dir):
         assert len(set(movie_ids).intersection(unseen[user_id])) == len(places)
         assert list(ratings) == sorted(ratings, reverse=True)
         assert 1 <= ratings[-1] <= ratings[0] <= 10
+    return picks
 
 
-def test_recommendations_on_the_sample_tables(spark):
-    assert_recommends_unseen_known_movies(spark, sample_dir("sf0.01"))
+def test_personal_tastes_beat_one_ranking_for_all_on_held_out_ratings(spark, out):
+    picks = assert_recommends_unseen_known_movies(spark, sample_dir("sf0.01"), out)
+    assert len({tuple(pick[1] for pick in own) for own in picks.values()}) > len(picks) / 4
+    figures = read_report(out, "movie_recommendations")
+    assert figures["personal_rmse"] < 0.97 * figures["common_rmse"]
+    assert figures["personal_top_rating"] > figures["common_top_rating"]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_recommendations_on_odd_rows_with_hot_keys(spark, odd_dir):
-    assert_recommends_unseen_known_movies(spark, odd_dir)
+def test_recommendations_do_not_depend_on_broadcasts_or_partitions(request, spark, configure, odd_dir):
+    usual = assert_recommends_unseen_known_movies(spark, odd_dir)
+    request.getfixturevalue("as_if_large")
+    configure("spark.sql.shuffle.partitions", "3")
+    expected = [(user_id, *pick) for user_id, own in usual.items() for pick in own]
+    assert_same_rows(rows_of(movie_recommendations(spark, odd_dir)), expected)
 
 
 @pytest.mark.parametrize(("movie_count", "rating"), [(0, None), (7, None), (7, 8.0)])
