@@ -62,7 +62,8 @@ def dated_folder_landing(
     With ``days``, only the arrivals of those days are filed. Other folders stay as they are.
 
     A file that lands on 8 December 2025 goes under ``files/raw/2025/12/08_월``. If a path lands
-    twice on a day, the later arrival is kept. Returns each file's key, arrival and size.
+    twice on a day, the later arrival is kept. Returns each file's key, arrival and size. For a key
+    that no file system could hold, ``reports/filed_arrivals`` has the ``stored_path``.
     """
     workspace = Workspace(spark, out_dir)
     arrivals = read_table(spark, data_dir, LANDED_FILES)
@@ -75,8 +76,8 @@ def dated_folder_landing(
     )
     files = current_files(notices, "landing_key").drop("landed_at")
     receipts = write_objects(files, workspace.path("files"), "landing_key", "csv_text")
-    filed = receipts.select("landing_key", "arrival_id", F.col("stored_bytes").alias("size_bytes"))
-    return workspace.save(filed, "reports", "filed_arrivals")
+    filed = receipts.drop("stored_first_line").withColumnRenamed("stored_bytes", "size_bytes")
+    return workspace.save(filed, "reports", "filed_arrivals").drop("stored_path")
 
 
 @job
@@ -100,4 +101,4 @@ def csv_strip_bom(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
         F.count_if(has_bom(F.col("first_line"))).alias("marks_left"),
     )
     workspace.report("csv_strip_bom", **figures.first().asDict())
-    return cleaned
+    return cleaned.drop("stored_path")

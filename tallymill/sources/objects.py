@@ -11,18 +11,27 @@ from tallymill.functions.dates import wall_clock
 from tallymill.sources import filesystem
 
 _LONGEST_NAME_BYTES = 255
-_LONGEST_PATH_BYTES = 1_000
+# The longest path on a mounted file system, and in an object store.
+_LONGEST_LOCAL_PATH_BYTES, _LONGEST_REMOTE_PATH_BYTES = 4_095, 1_024
 
 
 def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame:
     """Have the executors store each row's ``text`` as the UTF-8 file ``<root>/<key>``.
 
-    Returns a receipt per file: the row without its text, plus the ``stored_bytes`` and the
-    ``stored_first_line`` as read back. Files are written when the receipts are computed, so save
-    these once. A file that already has the right content is left alone, so a retried task or a
-    rerun writes only what is missing. ``root`` is a URI that both Spark and Arrow understand.
+    Returns a receipt per file: the row without its text, plus the ``stored_path`` below the root and
+    the ``stored_bytes`` and ``stored_first_line`` as read back. Files are written when the receipts
+    are computed, so save these once. A file that already has the right content is left alone, so a
+    retried task or a rerun writes only what is missing. ``root`` is a URI that both Spark and Arrow
+    understand.
+
+    The stored path is the key, unless a file system cannot hold that. A name that is empty, ``.``
+    or ``..``, has a NUL, is too long, or would be both a file and a folder gets a stand-in: its
+    start, a tilde and a hash. The end of a path that is too long gets one too. The folders before
+    such a name always stay as they are.
     """
     root_uri = filesystem.as_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
+    is_mounted = root_uri.startswith("file:")
+    longest_path = _LONGEST_LOCAL_PATH_BYTES if is_mounted else _LONGEST_REMOTE_PATH_BYTES
     carried = files.drop(text)
 
     # Nested and self-contained, so that executors need not have this package installed.
@@ -30,6 +39,7 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
         import posixpath
         import re
         from functools import cache
+        from hashlib import sha256
 
         import pyarrow as pa
         from pyarrow import fs
@@ -37,62 +47,72 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
         system, base = fs.FileSystem.from_uri(root_uri)
         make_folder = cache(system.create_dir)
 
+        def stand_in(name, kind="file"):
+            start = re.sub(r"[/\0.]", "_", name[:20])
+            return f"{start}~{sha256(f'{kind} {name}'.encode()).hexdigest()[:32]}"
+
+        def is_legal(name):
+            is_special = name in ("", ".", "..") or re.search(r"\0|~[0-9a-f]{32}\Z", name)
+            return not is_special and len(name.encode()) <= _LONGEST_NAME_BYTES
+
+        @cache
+        def enter(folder, name):
+            is_free = is_legal(name) and not system.get_file_info(f"{folder}/{name}").is_file
+            return f"{folder}/{name if is_free else stand_in(name, 'folder')}"
+
+        def place(object_key, is_also_folder):
+            names, folders = object_key.split("/"), [base]
+            while len(folders) < len(names) and fits(f"{folders[-1]}/{names[len(folders) - 1]}"):
+                folders.append(enter(folders[-1], names[len(folders) - 1]))
+            path = f"{folders[-1]}/{names[-1]}"
+            if len(folders) == len(names) and is_legal(names[-1]) and fits(path):
+                found = system.get_file_info(path).type
+                if found == fs.FileType.File or (found == fs.FileType.NotFound and not is_also_folder):
+                    return path
+            rests = ("/".join(names[depth:]) for depth in range(len(folders)))
+            return list(filter(fits, map(posixpath.join, folders, map(stand_in, rests))))[-1]
+
+        def fits(path):
+            return len(path.encode()) <= longest_path
+
         def read(path):
             with system.open_input_file(path) as source:
                 return source.read()
 
-        def store_one(relative, content):
-            path, wanted = f"{base}/{relative.as_py()}", content.as_py()
+        def store_one(object_key, is_also_folder, content):
+            path, wanted = place(object_key.as_py(), is_also_folder.as_py()), content.as_py()
             stored = read(path) if system.get_file_info(path).size == len(wanted) else None
             if stored != wanted:
                 make_folder(posixpath.dirname(path))
                 with system.open_output_stream(path, compression=None) as sink:
                     sink.write(wanted)
                 stored = read(path)
-            return len(stored), re.match(rb"[^\r\n]*", stored)[0].decode()
+            return path[len(base) + 1 :], len(stored), re.match(rb"[^\r\n]*", stored)[0].decode()
 
         for batch in filter(len, batches):
-            sizes, first_lines = zip(*map(store_one, batch["_path"], batch["_content"]))
+            stored = map(store_one, batch[key], batch["_is_folder"], batch["_content"])
+            paths, sizes, first_lines = zip(*stored)
             yield (
-                batch.append_column("stored_bytes", pa.array(sizes, pa.int64()))
+                batch.append_column("stored_path", pa.array(paths, pa.string()))
+                .append_column("stored_bytes", pa.array(sizes, pa.int64()))
                 .append_column("stored_first_line", pa.array(first_lines, pa.string()))
-                .drop_columns(["_path", "_content"])
+                .drop_columns(["_is_folder", "_content"])
             )
 
     columns = [f"`{name}` {data_type}" for name, data_type in carried.dtypes]
-    receipt = ", ".join([*columns, "stored_bytes bigint", "stored_first_line string"])
-    return files.select(
-        *carried.columns,
-        safe_path(F.col(key)).alias("_path"),
-        F.col(text).cast("binary").alias("_content"),
-    ).mapInArrow(store, receipt)
-
-
-def safe_path(key: Column) -> Column:
-    """A relative path for an object key. Usual keys such as ``bars/a 1.csv`` stay as they are.
-
-    Keys come from the data, and a file system is stricter than an object store. Escaping the dots
-    in folder names keeps ``..`` from leaving the root, and marking file names that have no dot
-    keeps the keys ``a`` and ``a/b`` from needing one name for a file and a folder.
-    """
-
-    def escape(text: Column, character: str) -> Column:
-        return F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
-
-    def within(text: Column, size: int) -> Column:
-        digest = F.concat(F.lit("%%"), F.sha2(text, 256))
-        return F.when(F.octet_length(text) > size, digest).otherwise(text)
-
-    names = F.split(escape(escape(key, "%"), "\0"), "/")
+    receipt = [*columns, "stored_path string", "stored_bytes bigint", "stored_first_line string"]
+    return (
+        files.join(_folders_of(files, key), key, "left")
+        .select(*carried.columns, "_is_folder", F.col(text).cast("binary").alias("_content"))
+        .mapInArrow(store, ", ".join(receipt))
+    )
 
-    def safe_name(name: Column, position: Column) -> Column:
-        as_folder = F.when(name == "", "%2F").otherwise(escape(name, "."))
-        is_plain = name.contains(".") & ~name.isin(".", "..")
-        as_file = F.when(is_plain, name).otherwise(F.concat(name, F.lit("%")))
-        safe = F.when(position < F.size(names) - 1, as_folder).otherwise(as_file)
-        return within(safe, _LONGEST_NAME_BYTES)
 
-    return within(F.array_join(F.transform(names, safe_name), "/"), _LONGEST_PATH_BYTES)
+def _folders_of(files: DataFrame, key: str) -> DataFrame:
+    """The folders that the keys need, known in advance so that no task puts a file there."""
+    depths = F.sequence(F.lit(0), F.regexp_count(key, F.lit("/")))
+    folders = F.transform(depths, lambda n: F.call_function("substring_index", F.col(key), F.lit("/"), n))
+    return files.select(F.explode(folders).alias(key), F.lit(True).alias("_is_folder")).distinct()
 
 
 def read_objects(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:

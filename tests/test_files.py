@@ -40,6 +40,27 @@ def test_landing_another_day_leaves_the_earlier_folder_alone(spark, inputs, out)
     assert filed.stat().st_mtime_ns == written_at
 
 
+def test_a_landing_key_opens_its_file_and_others_stay_in_their_dated_folder(spark, inputs, out):
+    legal = ["misc/v1.2/a.csv", "misc/README", "50% off.csv", "..a", "long/" * 300 + "a.csv"]
+    impossible = ["../../../../../../a.csv", "misc", "n" * 300, "long/" * 900 + "a.csv"]
+    arrivals = [(n, key, "2025-12-08", key) for n, key in enumerate(legal + impossible)]
+    inputs.add("landed_files", arrivals)
+    for _ in range(2):
+        filed = rows_of(dated_folder_landing(spark, inputs.path, out_dir=out), "arrival_id", "landing_key")
+        assert [(out / "files" / key).read_text() for _, key in filed[: len(legal)]] == legal
+        assert sorted(contents(out / "files/raw/2025/12/08_월").values()) == sorted(legal + impossible)
+    receipts = rows_of(spark.read.parquet(str(out / "reports/filed_arrivals")), "arrival_id", "stored_path")
+    assert [(out / "files" / path).read_text() for _, path in receipts] == legal + impossible
+
+
+def test_a_stored_file_keeps_its_name_when_a_later_key_needs_it_for_a_folder(spark, inputs, out):
+    for arrival_id, key in enumerate(["a", "a/b"]):
+        inputs.add("landed_files", [(arrival_id, key, "2025-12-08", key)])
+        csv_strip_bom(spark, inputs.path, out_dir=out)
+    stored = contents(out / "files/clean")
+    assert stored["a"] == "a" and sorted(stored.values()) == ["a", "a/b"]
+
+
 def test_the_inventory_reports_how_many_files_lie_under_the_prefix(spark, inputs, out):
     keys = ["b_rs/a", "b_rs/a", "bars/a", "B_RS/a"]
     inputs.add("landed_files", [(n, key, "2025-12-01", "") for n, key in enumerate(keys)])
