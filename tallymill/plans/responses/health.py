@@ -23,8 +23,9 @@ def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     is failed for an unsuccessful call, malformed unless the body is one JSON object, empty if that
     object lists nothing, and otherwise usable.
     """
-    list_key = F.coalesce(*(F.when(F.col("endpoint") == f.endpoint, f.list_key) for f in FEEDS))
-    entries = F.array_size(F.try_element_at("document", list_key).try_cast("array<variant>"))
+    fields = {feed.list_key: feed.field for feed in FEEDS}
+    sizes = {feed.endpoint: F.array_size(F.col("document")[feed.list_key]) for feed in FEEDS}
+    entries = F.coalesce(*(F.when(F.col("endpoint") == name, n) for name, n in sizes.items()))
     state = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed")
         .when(F.isnull("document"), "malformed")
@@ -32,7 +33,7 @@ def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("empty")
     )
     return (
-        with_document(read_table(spark, data_dir, API_RESPONSES), "map<string, variant>")
+        with_document(read_table(spark, data_dir, API_RESPONSES), ", ".join(fields.values()))
         .withColumn("entries", entries)
         .groupBy("endpoint", state.alias("state"))
         .agg(

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars, so sessions can share one class loader and with it the generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A JSON object may repeat a key, and then its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

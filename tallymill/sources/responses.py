@@ -14,7 +14,15 @@ ENTRY_ORDER = (*RESPONSE_ORDER, "entry_no")
 
 HTTP_OK = 200
 
-_END_MARK = "end of response body"
+_END_MARK = "end_of_body"
+# Standard JSON only, with texts and numbers of any length.
+_NO_LIMIT = str(2**31 - 1)
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
 
 
 @dataclass(frozen=True)
@@ -26,28 +34,41 @@ class Feed:
     keys: tuple[str, ...]
 
     @property
-    def shape(self) -> str:
-        """The body's SQL type. Values stay ``variant`` so that a bad one spoils only itself."""
+    def field(self) -> str:
+        """The list as a struct field. Values stay ``variant``, so a bad one spoils only itself."""
         entry = ", ".join(f"`{key}`: variant" for key in self.keys)
-        return f"struct<`{self.list_key}`: array<struct<{entry}>>>"
+        return f"`{self.list_key}`: array<struct<{entry}>>"
 
 
-def with_document(responses: DataFrame, shape: str) -> DataFrame:
-    """Replace each body by its ``document`` of that SQL type, which is null unless it is usable.
+def with_document(responses: DataFrame, fields: str) -> DataFrame:
+    """Replace each body by its ``document``, a struct of these fields, or by null if it is unusable.
 
-    A response is usable if the call succeeded and its body is one well-formed JSON object.
+    A response is usable if the call succeeded and its body is one well-formed JSON object. Such a
+    body is never passed over: if Spark cannot hold it, the job fails and names the response.
     """
-    # An object may repeat a key, and the last value counts. Spark offers this only as a session
-    # setting, without which such a response would be skipped as malformed.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value. A mark behind the body exposes trailing junk.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    ends_cleanly = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    document = F.when(ends_cleanly, F.try_variant_get("framed", "$[0]", shape))
+    # Spark's parser stops after the first value. A mark behind the body exposes trailing junk, and
+    # since it is the body's own hash, no body can imitate it.
+    mark = F.xxhash64("body")
+    framed = F.format_string(f'[%s,{{"{_END_MARK}":%d}}]', "body", mark)
+    is_candidate = (F.col("http_status") == HTTP_OK) & F.col("body").rlike(r"\A\s*\{")
+
+    def parse(element: str, **options: str) -> Column:
+        return F.from_json(framed, f"array<{element}>", _JSON_OPTIONS | options)
+
+    ends_cleanly = F.try_variant_get(F.get("parsed", 1), f"$.{_END_MARK}", "bigint") == mark
+    skimmed = parse(f"struct<{_END_MARK}: bigint>", maxNestingDepth=_NO_LIMIT)
+    # A variant holds at most 128 MB, and on most sessions no key twice. Field by field, both work.
+    by_fields = F.get(parse(f"struct<{fields}>"), 0)
+    failure = F.format_string("Response %d is well-formed but cannot be parsed", "response_id")
+    document = (
+        F.when(~is_candidate.eqNullSafe(True), None)
+        .when(ends_cleanly, F.get("parsed", 0).try_cast(f"struct<{fields}>"))
+        .when(F.get(skimmed, 1)[_END_MARK] == mark, F.coalesce(by_fields, F.raise_error(failure)))
+    )
     return (
-        responses.withColumn("framed", F.when(F.col("http_status") == HTTP_OK, framed))
+        responses.withColumn("parsed", F.when(is_candidate, parse("variant")))
         .withColumn("document", computed_once(document))
-        .drop("body", "framed")
+        .drop("body", "parsed")
     )
 
 
@@ -55,7 +76,7 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The feed's usable responses, with the list's ``entries`` (or null) in place of the body."""
     is_candidate = (F.col("endpoint") == feed.endpoint) & (F.col("http_status") == HTTP_OK)
     return (
-        with_document(responses.where(is_candidate), feed.shape)
+        with_document(responses.where(is_candidate), feed.field)
         .where(F.isnotnull("document"))
         .withColumn("entries", F.col("document")[feed.list_key])
         .drop("document")

@@ -75,7 +75,7 @@ def test_numbering_the_whole_log_uses_no_single_task(plan):
 
 @pytest.mark.parametrize("name", ["football_leagues", "movie_page_records", "standings_movement"])
 def test_each_response_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+    assert plan(name).count("from_json(ArrayType(VariantType") == 1
 
 
 @pytest.mark.usefixtures("as_if_large")

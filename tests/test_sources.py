@@ -71,11 +71,41 @@ def test_a_large_landed_file_is_parsed_once_in_order_and_by_several_tasks(spark,
     assert parsed.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
-def test_the_last_value_of_a_repeated_json_key_counts_on_any_session(spark, inputs):
-    inputs.add("api_responses", [response(1, "things", '{"list": [{"id": 1, "id": 2}]}')])
-    responses = read_table(spark.newSession(), inputs.path, API_RESPONSES)
-    entries = read_entries(responses, Feed("things", "list", ("id",)))
-    assert rows_of(entries.selectExpr("int(entry.id)")) == [(2,)]
+def things_in(spark, inputs, *bodies):
+    inputs.add("api_responses", [response(n, "things", body) for n, body in enumerate(bodies, 1)])
+    responses = read_table(spark, inputs.path, API_RESPONSES)
+    return read_entries(responses, Feed("things", "list", ("id",)))
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_the_last_value_of_a_repeated_json_key_counts_on_any_session(spark, configure, inputs, allowed):
+    configure("spark.sql.variant.allowDuplicateKeys", allowed)
+    entries = things_in(spark, inputs, '{"list": [{"id": 1, "id": 2}, {"id": null}, {}]}')
+    assert rows_of(entries.selectExpr("entry_no", "to_json(entry.id)")) == [(1, "2"), (2, "null"), (3, None)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == allowed
+
+
+def test_a_response_with_a_very_long_text_or_number_loads(spark, inputs):
+    body = {"list": [{"id": "x" * 21_000_000}, {"id": "short"}], "number": 10**2_000}
+    assert rows_of(things_in(spark, inputs, body).selectExpr("length(string(entry.id))")) == [
+        (5,),
+        (21_000_000,),
+    ]
+
+
+def test_a_well_formed_response_that_cannot_be_parsed_fails_by_name(spark, inputs):
+    deep = '{"list": [{"id": 1}], "other": ' + "[" * 5_000 + "]" * 5_000 + "}"
+    with pytest.raises(Exception, match="Response 2 is well-formed"):
+        things_in(spark, inputs, {}, deep).collect()
+
+
+def test_nothing_may_follow_or_loosen_a_responses_object(spark, inputs):
+    # Deliberately malformed bodies, some of which imitate the parser's end mark.
+    good = '{"list": [{"id": 1}]}'
+    tails = [" x", "]", f",{good}", ',{"end_of_body": 0}] <html>', ',"end of response body"] <html>']
+    loose = ["{'list': [{'id': 1}]}", '{"list": [{"id": NaN}]}', f"[{good}]", good[:-1], None]
+    entries = things_in(spark, inputs, f" \n{good}\n", *(good + tail for tail in tails), *loose)
+    assert rows_of(entries, "response_id") == [(1,)]
 
 
 def test_object_keys_can_neither_leave_the_root_nor_collide(spark, tmp_path):
