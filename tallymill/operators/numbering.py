@@ -19,6 +19,11 @@ from tallymill.sources.scratch import Snapshot
 _POSITION_MASK = (1 << 33) - 1
 
 
+def position_in_partition() -> Column:
+    """A row's position within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def with_row_number(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
@@ -27,9 +32,8 @@ def with_row_number(
     End ``order`` with a unique column. That makes the numbers repeatable and lets a much repeated
     sort value spread over several ranges.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = _fix_ranges(in_order.withColumn("_position", position))
+    ranges = _fix_ranges(in_order.withColumn("_position", position_in_partition()))
     number = _total_of_earlier_ranges(ranges, F.count("*")) + F.col("_position") + start
     return ranges.select(number.alias(name), *rows.columns)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import job
+from tallymill.operators.numbering import with_row_number
 from tallymill.plans.sales.lines import daily_totals, read_lines
-from tallymill.sources.csv_files import write_csv
+from tallymill.sources.csv_files import as_field, write_csv_lines
 from tallymill.sources.scratch import Snapshot
 from tallymill.sources.workspace import Workspace
 
@@ -47,40 +48,28 @@ def sales_pivot_export(
 ) -> DataFrame:
     """Export the zero-filled matrix of all categories as CSV, and return it cell by cell.
 
-    Columns go by number until they are written, because Spark would take categories that differ
-    only in case for one column.
+    The cells stay rows and each line is assembled as text, so there may be any number of categories.
 
     The export has a line per day, and a column per category in code point order. The result has a
     row for every cell, with the category's ``column_no`` from 1.
     """
     totals = Snapshot(daily_totals(read_lines(spark, data_dir)), "daily-totals").rows
-    categories = _categories_in(totals)
-    names = F.lit(categories).cast("array<string>")
-    numbers = list(range(1, len(categories) + 1))
-    matrix = (
-        totals.withColumn("column_no", F.array_position(names, F.col("category")))
-        .groupBy("sale_date")
-        .pivot("column_no", numbers)
-        .sum("total_sales")
-        .fillna(0)
-    )
-    path = Workspace(spark, out_dir).path("exports", "sales_pivot")
-    write_csv(matrix.orderBy("sale_date").toDF("date", *categories), path)
-
-    cells = F.posexplode(F.array(*map(str, numbers)).cast("array<bigint>"))
-    return matrix.select("sale_date", cells.alias("position", "total_sales")).select(
-        "sale_date",
-        F.get(names, "position").alias("category"),
-        (F.col("position") + 1).alias("column_no"),
-        "total_sales",
+    categories = with_row_number(totals.select("category").distinct(), ["category"], "column_no")
+    # The calendar bounds this list.
+    days = totals.agg(F.collect_set("sale_date")).scalar()
+    cells = (
+        categories.withColumn("days", days)
+        .select(F.explode("days").alias("sale_date"), "category", F.col("column_no").cast("int"))
+        .join(totals, ["sale_date", "category"], "left")
+        .fillna({"total_sales": 0})
     )
 
+    def line(first: Column, field: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("column_no", field.alias("field"))))
+        return F.concat_ws(",", first, in_order["field"]).alias("line")
 
-def _categories_in(totals: DataFrame) -> list[str]:
-    """The header of the matrix, in code point order and no wider than Spark allows a pivot."""
-    setting = "spark.sql.pivotMaxValues"
-    widest = int(totals.sparkSession.conf.get(setting))
-    found = totals.select("category").distinct().orderBy("category").take(widest + 1)
-    if len(found) > widest:
-        raise ValueError(f"Over {widest} categories: raise {setting} or use date_category_sales")
-    return [name for (name,) in found]
+    header = categories.agg(line(F.lit("date"), as_field(F.col("category"))))
+    lines = cells.groupBy("sale_date").agg(line(F.col("sale_date"), cells.total_sales.cast("string")))
+    path = Workspace(spark, out_dir).path("exports", "sales_pivot")
+    write_csv_lines(header.scalar(), lines, "sale_date", path)
+    return cells

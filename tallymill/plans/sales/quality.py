@@ -14,13 +14,14 @@ from tallymill.plans.sales.lines import LINE_COLUMNS, line_total, read_lines, re
 
 @job
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total the lines by how many days after their sale they were loaded.
+    """Count and total the dated lines by how many days after their sale they were loaded.
 
     ``misses_report`` marks those that were not there by the start of their report's run date, which
     only a backfill picks up. Both it and ``days_late`` are null for lines without a load time.
     """
     return (
-        reportable(read_lines(spark, data_dir))
+        read_lines(spark, data_dir)
+        .where(F.isnotnull("sale_date"))
         .groupBy(F.datediff("created_at", "sale_date").alias("days_late"))
         .agg(F.count("*").alias("line_count"), sum_or_zero(line_total()).alias("total_sales"))
         .withColumn("misses_report", F.col("days_late") >= REPORT_LAG.days)

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallymill.functions.csv_text import BYTE_ORDER_MARK
 from tallymill.operators.conform import without_nan
+from tallymill.operators.numbering import position_in_partition
 
 # Spark's own defaults escape with a backslash, trim padding and cut timestamps to milliseconds.
 _DIALECT = {
@@ -49,6 +50,24 @@ def write_csv(
     writer.mode("overwrite").csv(path)
 
 
+def as_field(text: Column) -> Column:
+    """A text as a CSV field, in quotes if it is empty or holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+
+def write_csv_lines(header: Column, lines: DataFrame, order: str, path: str) -> None:
+    """Replace an export by records that are already text, in the column ``line``.
+
+    Every part file starts with ``header``. A row without a line makes sure that there is one.
+    """
+    blank = lines.sparkSession.range(1).drop("id")
+    in_order = lines.unionByName(blank, allowMissingColumns=True).orderBy(order)
+    placed = in_order.withColumn("position", position_in_partition())
+    text = F.concat_ws("\n", F.when(F.col("position") == 0, header), "line")
+    placed.select(text).write.mode("overwrite").text(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
