@@ -109,3 +109,24 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         .select(F.inline("results"))
         .withColumn("passed", F.col("failures") == 0)
     )
+
+
+def failing_ids(rows: DataFrame, checks: Sequence[Check], id_column: str) -> DataFrame:
+    """``column_name``, ``test_name``, ``row_id`` and ``failing_rows`` for each check and id that fail.
+
+    All rows that share an id fail its uniqueness, and no other column can be checked for that here.
+    """
+    if any(isinstance(check, Unique) and check.column != id_column for check in checks):
+        raise ValueError(f"Failures by id can show the uniqueness of {id_column} only")
+
+    def result(check: Check) -> Column:
+        concerned = F.count_if(check.concerns())
+        return F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("test_name"),
+            F.col(id_column).alias("row_id"),
+            F.when(check.failures(concerned) > 0, concerned).alias("failing_rows"),
+        )
+
+    per_id = rows.groupBy(id_column).agg(F.array(*map(result, checks)).alias("results"))
+    return per_id.select(F.inline("results")).dropna(subset="failing_rows")

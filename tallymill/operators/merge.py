@@ -84,13 +84,13 @@ def flag_inserts(
     return records.join(taken, list(order), "left").fillna({"is_inserted": False})
 
 
-def after_mark(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The rows strictly after the highest stored value of ``column``; all if there is none.
+def high_mark(rows: DataFrame, column: str) -> str | None:
+    """The highest value of ``column``, if any. It travels as text, which no time zone can shift."""
+    return rows.agg(F.max(column).cast("string")).first()[0]
 
-    The mark is fetched first so that it reaches the scan of ``rows`` as a pushed filter. It travels
-    as text, which no time zone can shift.
-    """
-    (mark,) = stored.agg(F.max(column).cast("string")).first()
+
+def after_mark(rows: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """The rows strictly after the mark, by a filter that reaches the scan; all if there is none."""
     if mark is None:
         return rows
-    return rows.where(F.col(column) > F.lit(mark).cast(stored.schema[column].dataType))
+    return rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import percent_of
 from tallymill.operators.conform import without_nan
 from tallymill.operators.rolling import DailySeries
-from tallymill.sources.inputs import DAILY_BARS, read_table
-from tallymill.sources.landed import CsvColumn
+from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_table
+from tallymill.sources.landed import ARRIVAL_ORDER, CsvColumn
 from tallymill.sources.schema import Period
 
 BAR_KEY = DAILY_BARS.key
@@ -18,6 +18,9 @@ PRICES_AND_VOLUME = (*PRICES, "volume")
 BAR_VALUES = (*PRICES_AND_VOLUME, "change_rate")
 UPDATE_ORDER = ("received_at", "update_id")
 
+# A streamed bar remembers the record that set it, so a file that is read late cannot undo a newer.
+STORED_BARS = DAILY_BARS.with_optional({**LANDED_FILES.pick(*ARRIVAL_ORDER), "record_no": "int"})
+
 SERIES = DailySeries(*BAR_KEY)
 # Frame sizes in bars: a trading week and a trading month.
 SHORT_FRAME, LONG_FRAME = 5, 20

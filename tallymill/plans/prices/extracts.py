@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import run_together
@@ -85,6 +85,32 @@ def last_bars(spark: SparkSession, data_dir: str, *, count: int = RECENT_BARS) -
     return latest.drop("place").withColumn("bar_no", F.row_number().over(SERIES.in_order()))
 
 
+@job
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the daily bars up to one bar per symbol and month.
+
+    A month opens with its earliest open and closes with its latest close, and has the highest high,
+    the lowest low and the total volume. Missing values are skipped, but ``bar_count`` counts every
+    bar.
+    """
+
+    def day_of(value: str) -> Column:
+        return F.when(F.isnotnull(value), F.col("trade_date"))
+
+    return (
+        read_bars(spark, data_dir)
+        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.min_by("open_price", day_of("open_price")).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", day_of("close_price")).alias("close_price"),
+            F.sum("volume").alias("volume"),
+        )
+    )
+
+
 @job
 def price_change_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date | None = None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,13 @@ from tallymill.jobs import job
 from tallymill.operators.checks import duplicate_keys
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
+from tallymill.operators.statistics import count_by
 from tallymill.plans.prices.bars import (
     BAR_KEY,
+    BAR_VALUES,
     CHANGE_CSV,
     PRICES_AND_VOLUME,
+    STORED_BARS,
     UPDATE_ORDER,
     prices_csv,
     with_indicators,
@@ -24,6 +28,7 @@ from tallymill.plans.prices.validation import build_reports
 from tallymill.sources import landed
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.inputs import BAR_UPDATES, DAILY_BARS, LANDED_FILES, read_table
+from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 
 
@@ -48,9 +53,8 @@ def price_bar_upsert(
     input's bars. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    table = workspace.continued_table(DAILY_BARS, data_dir)
-    table.upsert_differences(latest_updates(workspace, data_dir, BAR_KEY))
-    return table.read()
+    table = workspace.continued_table(STORED_BARS, data_dir)
+    return load_bars(table, latest_updates(workspace, data_dir, BAR_KEY))
 
 
 @job
@@ -65,16 +69,20 @@ def bar_column_upsert(
     """Merge only some columns of the downloaded bars; stored bars keep their other values.
 
     This suits a feed that lacks some values: by default the change rate stays as stored, and is
-    null on a new bar. In the merged ``columns``, a missing value does replace a stored one. Returns
-    the whole table.
+    null on a new bar. In the merged ``columns``, a missing value does replace a stored one. A
+    ``key`` that several stored bars share is refused before anything is written. Returns the whole
+    table.
     """
     workspace = Workspace(spark, out_dir)
-    table = workspace.continued_table(replace(DAILY_BARS, key=tuple(key)), data_dir)
+    table = workspace.continued_table(replace(STORED_BARS, key=tuple(key)), data_dir)
+    if not set(key) >= set(BAR_KEY):
+        if shared := count_by(table.read(), key, "bars").where("bars > 1").first():
+            raise ValueError(f"The key does not identify a stored bar: {shared.asDict()}")
     table.upsert_differences(
         latest_updates(workspace, data_dir, key),
         lambda stored, changes: upsert_columns(stored, changes, key, columns),
     )
-    return table.read()
+    return table.read().select(*DAILY_BARS.columns)
 
 
 @job
@@ -98,12 +106,11 @@ def price_etl_run(
     """
     workspace = Workspace(spark, out_dir)
     notices = landed.under_prefix(read_table(spark, data_dir, LANDED_FILES), prefix)
-    table = workspace.continued_table(DAILY_BARS, data_dir)
+    table = workspace.continued_table(STORED_BARS, data_dir)
 
     incoming = extract_bar_files(workspace, notices, symbol_pattern)
     transform_bars(workspace, incoming)
-    table.upsert_differences(incoming)
-    return table.read()
+    return load_bars(table, incoming)
 
 
 def extract_bar_files(
@@ -130,12 +137,22 @@ def extract_bar_files(
 
 def transform_bars(workspace: Workspace, incoming: DataFrame) -> None:
     """Export the incoming bars with their indicators, and store their validation reports."""
-    bars = with_indicators(incoming)
-    run_together(
-        workspace.spark,
-        lambda: write_csv(bars, workspace.path("exports", "incoming_indicators"), bom=True),
-        lambda: workspace.save(build_reports(bars), "reports", "incoming_validation"),
-    )
+    with cached(with_indicators(incoming)) as bars:
+        run_together(
+            workspace.spark,
+            lambda: write_csv(bars, workspace.path("exports", "incoming_indicators"), bom=True),
+            lambda: workspace.save(build_reports(bars), "reports", "incoming_validation"),
+        )
+
+
+def load_bars(table: StoredTable, bars: DataFrame) -> DataFrame:
+    """Insert bars or replace all their values, and return the whole table.
+
+    A bar that is stored already keeps its note of the streamed record that last set it.
+    """
+    set_values = partial(upsert_columns, keys=BAR_KEY, columns=BAR_VALUES)
+    table.upsert_differences(bars, set_values if table.exists() else None)
+    return table.read().select(*DAILY_BARS.columns)
 
 
 def latest_updates(workspace: Workspace, data_dir: str, key: Sequence[str]) -> DataFrame:

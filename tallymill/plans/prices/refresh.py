@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.actions import cached
 from tallymill.jobs import job
+from tallymill.operators.ranking import top_k_per_key
 from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SERIES, rolling_indicators
 from tallymill.plans.prices.loads import latest_updates
 from tallymill.sources.inputs import DAILY_BARS, read_history
+from tallymill.sources.scratch import Snapshot
+from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 
 _INDICATOR_INPUTS = DAILY_BARS.pick(*BAR_KEY, "close_price", "volume", "change_rate")
@@ -18,9 +23,15 @@ _INDICATORS = dict.fromkeys(("ma_5", "ma_20", "volatility_20", "volume_ma_5"), "
 
 # The inputs are stored beside the indicators, so that one merge keeps both in step.
 BAR_INDICATORS = replace(
-    DAILY_BARS, name="bar_indicators", columns={**_INDICATOR_INPUTS, **_INDICATORS}
+    DAILY_BARS,
+    name="bar_indicators",
+    columns={**_INDICATOR_INPUTS, **_INDICATORS},
+    defers_merges=True,
 )
 
+# The bars that a frame looks back on usually lie within this many calendar days.
+USUAL_FRAME_DAYS = 45
+
 
 @job
 def indicator_refresh(
@@ -35,10 +46,34 @@ def indicator_refresh(
     before = read_history(spark, data_dir, DAILY_BARS).withColumns(rolling_indicators())
     table = workspace.table(BAR_INDICATORS, starts_as=before)
     table.create_if_absent()
-    table.upsert(affected_indicators(table.read(), latest_updates(workspace, data_dir, BAR_KEY)))
+    with cached(latest_updates(workspace, data_dir, BAR_KEY)) as updates:
+        table.upsert(affected_indicators(history_for(table, updates), updates))
     return table.read().select(*BAR_KEY, "close_price", *_INDICATORS)
 
 
+def history_for(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Each updated symbol's stored bars from its first updated day on, and the 19 before that.
+
+    Older months are opened only if a symbol has too few bars in the usual span, as after a long
+    gap, and then only that symbol's bars are taken from them.
+    """
+    first_days = updates.groupBy("symbol").agg(F.min("trade_date").alias("first_day"))
+    firsts = Snapshot(first_days, "first-days", earliest=F.min("first_day"))
+    if not firsts.count:
+        return table.read().limit(0)
+    start = date.fromordinal(max(firsts.figures["earliest"].toordinal() - USUAL_FRAME_DAYS, 1))
+    is_earlier = F.col("trade_date") < F.col("first_day")
+
+    bars = table.read((start, date.max)).join(firsts.rows, "symbol")
+    covered = bars.where(is_earlier).groupBy("symbol").count().where(f"count >= {LONG_FRAME - 1}")
+    lacking = Snapshot(firsts.rows.join(covered, "symbol", "anti"), "lacking-symbols")
+    if lacking.count:
+        older = table.read((date.min, start)).where(F.col("trade_date") < start)
+        bars = bars.union(older.join(lacking.rows, "symbol"))
+    before = top_k_per_key(bars.where(is_earlier), ["symbol"], [F.desc("trade_date")], LONG_FRAME - 1)
+    return before.drop("place").union(bars.where(~is_earlier)).drop("first_day")
+
+
 def affected_indicators(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The new indicator rows of the changed bars and of the later bars whose frames reach them.
 
@@ -60,9 +95,8 @@ def affected_indicators(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _merged_series(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The current bars of the updated symbols. ``is_changed`` marks the new and different ones."""
-    history = stored.join(updates.select("symbol").distinct(), "symbol", "semi")
-    versions = history.select(*_INDICATOR_INPUTS, F.lit(False).alias("is_update")).union(
+    """The bars as they are after the updates. ``is_changed`` marks the new and different ones."""
+    versions = stored.select(*_INDICATOR_INPUTS, F.lit(False).alias("is_update")).union(
         updates.select(*_INDICATOR_INPUTS, F.lit(True))
     )
     in_order = SERIES.whole().orderBy("trade_date", "is_update")

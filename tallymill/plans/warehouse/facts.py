@@ -12,10 +12,10 @@ from tallymill.functions.dates import wall_clock
 from tallymill.jobs import job
 from tallymill.operators.conform import fill_defaults, union_all
 from tallymill.operators.joins import flag_parents
-from tallymill.operators.merge import after_mark, split_by_key
+from tallymill.operators.merge import after_mark, high_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
-from tallymill.plans.warehouse.star import VIEWING_OUTCOMES, calendar_period
+from tallymill.plans.warehouse.star import STORED_VIEWINGS, VIEWING_OUTCOMES, calendar_period
 from tallymill.sources.inputs import (
     MOVIES,
     VIEW_LOGS,
@@ -25,6 +25,7 @@ from tallymill.sources.inputs import (
     read_tables,
 )
 from tallymill.sources.ledger import INSERTED, insert_with_ledger
+from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 
 REQUIRED_VALUES = ("view_id", "movie_id", "user_id", "view_date")
@@ -64,7 +65,7 @@ def load_view_facts(
     workspace = Workspace(spark, out_dir)
     updates = read_table(spark, data_dir, VIEW_UPDATES)
     movies, viewers = (workspace.read_current(spec, data_dir) for spec in (MOVIES, VIEWERS))
-    table = workspace.continued_table(VIEW_LOGS, data_dir)
+    table = workspace.continued_table(STORED_VIEWINGS, data_dir)
     ledger = workspace.table(VIEWING_OUTCOMES)
 
     defaults = {"view_count": F.lit(1), "created_at": wall_clock(load_time)}
@@ -88,28 +89,34 @@ def incremental_view_facts(
     A row that is stamped at or before that mark never loads; ``stream_view_merge`` keeps those too.
 
     The model starts as all stored viewings. In each run the newest row of a view id is inserted or
-    replaces the stored one, and rows without an id are set aside. Returns the whole model.
+    replaces the stored one, and rows without an id are set aside. A run stores only the rows that
+    it takes. Returns the whole model.
     """
-    stored, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)
-    workspace = Workspace(spark, out_dir)
-    table = model_table(workspace, FACT_VIEWLOG, starts_as=stored)
+    logged, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)
+    return merge_update_runs(Workspace(spark, out_dir), logged, updates).read()
+
+
+def merge_update_runs(workspace: Workspace, logged: DataFrame, updates: DataFrame) -> StoredTable:
+    """Merge each run's newer rows into the fact model, which starts as ``logged`` if absent."""
+    table = model_table(workspace, FACT_VIEWLOG, starts_as=logged)
     table.create_if_absent()
 
     pending, keyless = split_by_key(updates, VIEW_LOGS.key)
     without_id = workspace.set_aside("incremental_view_facts", keyless)
-    runs = []
+    runs, mark = [], high_mark(table.read(), "created_at")
     # Each mark depends on the run before, so runs take turns. One with nothing new is passed over.
     while True:
-        fresh = after_mark(table.read(), pending, "created_at")
+        fresh = after_mark(pending, "created_at", mark)
         (run_no,) = fresh.agg(F.min("run_no")).first()
         if run_no is None:
             break
         taken = fresh.where(F.col("run_no") == run_no)
         table.upsert(latest_per_key(taken, VIEW_LOGS.key, VERSION_ORDER))
-        pending = pending.where(F.col("run_no") > run_no)
+        # The rows just stored are the model's newest, so it need not be scanned again.
+        pending, mark = pending.where(F.col("run_no") > run_no), high_mark(taken, "created_at")
         runs.append(run_no)
     workspace.report("incremental_view_facts", runs=runs, without_id=without_id)
-    return table.read()
+    return table
 
 
 @job

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from tallymill.functions.numbers import band
 from tallymill.jobs import job
 from tallymill.operators.conform import conform, union_all
 from tallymill.operators.joins import star_join
-from tallymill.operators.merge import after_mark
+from tallymill.operators.merge import after_mark, high_mark
 from tallymill.operators.statistics import null_counts
 from tallymill.plans.warehouse.star import CALENDAR, read_star
 from tallymill.sources.csv_files import read_export, read_header, write_csv
@@ -53,6 +53,7 @@ COPIED_MODELS = (
     (DIM_USER, VIEWERS),
     (FACT_VIEWLOG, VIEW_LOGS),
 )
+MODELS = {spec.name: spec for spec in (*(spec for spec, _ in COPIED_MODELS), MOVIE_WITH_GENRE)}
 
 
 def movie_mart(movies: DataFrame, bridge: DataFrame, genres: DataFrame) -> DataFrame:
@@ -88,6 +89,33 @@ def model_table(
     return workspace.table(spec, area="models", starts_as=starts_as)
 
 
+def stored_models(workspace: Workspace, required: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """The models that are stored, by name. Fails if one of the ``required`` is not."""
+    found = {name: workspace.stored(spec, area="models") for name, spec in MODELS.items()}
+    if absent := [name for name in required if found[name] is None]:
+        raise FileNotFoundError(f"Models are not stored in {workspace.root}: {', '.join(absent)}")
+    return {name: rows for name, rows in found.items() if rows is not None}
+
+
+def current_models(workspace: Workspace, data_dir: str) -> dict[str, DataFrame]:
+    """Every model as it is stored. Only for those that are not, the sources are read."""
+    stored = stored_models(workspace)
+    if len(stored) == len(MODELS):
+        return stored
+    return define_models(read_star(workspace.spark, data_dir)) | stored
+
+
+def write_exports(workspace: Workspace, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace each model's CSV export, and return the exports by name as they read back."""
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        write_csv(rows, workspace.path("exports", name))
+        return read_export(workspace.spark, workspace.path("exports", name), rows.schema)
+
+    steps = (partial(export, *model) for model in models.items())
+    return dict(zip(models, run_together(workspace.spark, *steps)))
+
+
 def store_models(
     workspace: Workspace,
     star: Mapping[str, DataFrame],
@@ -111,7 +139,7 @@ def store_models(
             return workspace.spark.table(spec.name)
         table = model_table(workspace, spec)
         if spec is FACT_VIEWLOG and table.exists() and not reloaded:
-            table.upsert(after_mark(table.read(), rows, "created_at"))
+            table.upsert(after_mark(rows, "created_at", high_mark(table.read(), "created_at")))
         else:
             table.replace(rows, shuffle=not reloaded)
         return table.read()
@@ -156,20 +184,21 @@ def export_models(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
     The files are plain UTF-8 in the form that databases copy from: quotes are doubled, null is an
     empty field, the empty string is quoted, and booleans are t and f.
+
+    A model that is stored in ``out_dir`` is exported as it stands, merged viewings included. The
+    others are computed from ``data_dir``, which is not opened if all are stored.
     """
     workspace = Workspace(spark, out_dir)
 
-    def export(name: str, rows: DataFrame) -> DataFrame:
-        path = workspace.path("exports", name)
-        write_csv(rows, path)
-        return read_export(spark, path, rows.schema).select(
+    def summary(name: str, exported: DataFrame) -> DataFrame:
+        return exported.select(
             F.lit(name).alias("model"),
-            F.lit(read_header(spark, path)).alias("header_line"),
+            F.lit(read_header(spark, workspace.path("exports", name))).alias("header_line"),
             F.count("*").alias("record_count"),
         )
 
-    models = define_models(read_star(spark, data_dir))
-    return union_all(run_together(spark, *(partial(export, *model) for model in models.items())))
+    exports = write_exports(workspace, current_models(workspace, data_dir))
+    return union_all(run_together(spark, *(partial(summary, *pair) for pair in exports.items())))
 
 
 def _mart_of(models: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,13 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import job
-from tallymill.operators.checks import AcceptedValues, NotNull, Unique, orphan_keys, run_checks
+from tallymill.operators.checks import (
+    AcceptedValues,
+    NotNull,
+    Unique,
+    failing_ids,
+    orphan_keys,
+    run_checks,
+)
 from tallymill.operators.conform import union_all
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.facts import REQUIRED_VALUES
-from tallymill.plans.warehouse.models import LOWEST_CATEGORY, RATING_CATEGORIES, define_models
+from tallymill.plans.warehouse.models import (
+    LOWEST_CATEGORY,
+    MODELS,
+    RATING_CATEGORIES,
+    current_models,
+    stored_models,
+)
 from tallymill.plans.warehouse.star import FOREIGN_KEYS, ForeignKey, read_star
 from tallymill.sources.inputs import VIEW_UPDATES, read_table
+from tallymill.sources.workspace import Workspace
 
 DATA_TESTS = {
     "dim_movie": (
@@ -44,13 +58,32 @@ def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 @job
-def warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_data_tests(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Run the declared data tests on the models and count the failures of each.
 
+    A model that is stored in ``out_dir`` is tested as it stands, and any other as it would be built
+    from ``data_dir``.
+
     Keys must be unique and present, names and ratings present, and rating categories among the four
     known ones. Returns a row for each of the fifteen tests, passed or not.
     """
-    return run_data_tests(define_models(read_star(spark, data_dir)))
+    return run_data_tests(current_models(Workspace(spark, out_dir), data_dir))
+
+
+@job
+def check_stored_models(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List the ids that fail each declared data test in the models as they are stored.
+
+    This catches a bad build. It needs no sources and changes nothing, and it fails only if a tested
+    model is not stored. Returns a row for each test and id, with its number of ``failing_rows``.
+    """
+    models = stored_models(Workspace(spark, out_dir), required=DATA_TESTS)
+    return union_all(
+        failing_ids(models[name], checks, *MODELS[name].key).select(F.lit(name).alias("model"), "*")
+        for name, checks in DATA_TESTS.items()
+    )
 
 
 @job

@@ -35,6 +35,8 @@ CALENDAR = TableSpec(
     key=("date_id",),
 )
 STORED_VIEWERS = replace(VIEWERS, columns={**VIEWERS.columns, "source_user_id": "bigint"})
+# A row that no update has set has a null ``update_id`` and so loses a tie on ``created_at``.
+STORED_VIEWINGS = VIEW_LOGS.with_optional({"update_id": "bigint"})
 
 # What became of each record that was offered to a table. A ledger is emptied with its table.
 MOVIE_OUTCOMES = TableSpec(

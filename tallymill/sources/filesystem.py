@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the entries of a folder; none if it does not exist."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` in the absolute form in which Spark lists files."""
     system, location = _locate(spark, path)

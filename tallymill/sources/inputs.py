@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.actions import run_together
-from tallymill.operators.conform import empty_table
+from tallymill.operators.conform import conform, empty_table
 from tallymill.sources import filesystem
 from tallymill.sources.schema import Period, TableSpec, by_month
 from tallymill.sources.stored_table import StoredTable
@@ -134,6 +134,7 @@ VIEW_LOGS = TableSpec(
     },
     key=("view_id",),
     partitioning=by_month("view_date"),
+    defers_merges=True,
 )
 VIEW_UPDATES = TableSpec(
     "view_updates",
@@ -172,20 +173,19 @@ def read_table(
     """An input table, or a period of one that has a date, under its declared types.
 
     The files' own schema is read first. Imposing the declared one would turn a column that the
-    files lack into nulls, whereas this way the job that needs the column fails.
+    files lack into nulls, whereas this way the job that needs the column fails. A table that
+    other jobs maintain is read with all their merges applied.
     """
     path = f"{data_dir}/{spec.name}.parquet"
     rows = spark.read.parquet(path)
     is_maintained = spec.partitioning and spec.partitioning.is_layout_of(rows)
-    if is_maintained and StoredTable(spark, spec, path).has_pending_merge():
-        raise RuntimeError(f"{path} is in the middle of a merge: finish or rerun that job first")
     if period:
         rows = spec.partitioning.within(rows, period)
     found = dict(rows.dtypes)
     declared = {name: kind for name, kind in spec.columns.items() if name in found}
-    if list(found.items()) == list(declared.items()):
-        return rows
-    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in declared.items()))
+    if list(found.items()) != list(declared.items()):
+        rows = conform(rows, declared)
+    return StoredTable(spark, spec, path).current(rows, period) if is_maintained else rows
 
 
 def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -56,20 +56,21 @@ def by_day(column: str) -> Partitioning:
     return Partitioning(column, {"year": "year({0})", "month": "month({0})", "day": "day({0})"})
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of folders, for tables that have no date."""
-    return Partitioning(column, {"bucket": f"pmod(xxhash64({{0}}), {buckets})"})
-
-
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their SQL types, its key and how it is stored."""
+    """A table's name, its columns with their SQL types, its key and how it is stored.
+
+    ``defers_merges`` suits a table whose changes fall into all partitions: they are kept beside it
+    until it is compacted. The ``optional`` columns are null for a writer that does not give them.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
+    defers_merges: bool = False
+    optional: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.partitioning and set(self.partitioning.levels) & set(self.columns):
@@ -80,6 +81,10 @@ class TableSpec:
         """The schema as Spark's readers take it."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def with_optional(self, columns: Mapping[str, str]) -> TableSpec:
+        """The same table with further, optional columns."""
+        return replace(self, columns={**self.columns, **columns}, optional=tuple(columns))
+
     def pick(self, *names: str) -> dict[str, str]:
         """Some of the columns, to declare another table from."""
         return {name: self.columns[name] for name in names}

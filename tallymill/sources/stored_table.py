@@ -9,23 +9,30 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.actions import cached, count_while
-from tallymill.operators.conform import conform, empty_table
+from tallymill.operators.conform import conform, empty_table, fill_defaults
 from tallymill.operators.merge import by_changed_key, unseen, upsert
 from tallymill.operators.sizes import estimated_bytes, is_small
 from tallymill.sources import filesystem
+from tallymill.sources.change_folders import ChangeFolders
 from tallymill.sources.schema import Period, TableSpec
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Partitions are compacted once they have this many surplus files, of less than this mean size.
+# Partitions are rewritten once they have this many surplus files, of less than this mean size.
 MOST_SMALL_FILES, SMALL_FILE_BYTES = 200, 1024**2
 
 # Spark would cut the timestamps in JSON to milliseconds.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
+def edition_of(spark: SparkSession, path: str) -> str:
+    """A mark that changes whenever a job replaces files of the table at ``path``."""
+    return filesystem.read_text(spark, f"{path}/_edition")
+
+
 class StoredTable:
     """A declared table at a path, which any Spark reader can open.
 
@@ -34,7 +41,10 @@ class StoredTable:
 
     A later merge rewrites only the partitions that it touches. Spark replaces a partition by
     dropping it first, so the new content is staged and noted as pending before anything is
-    replaced. If the job stops in between, the next use of the table finishes from the staged copy.
+    replaced. If the job stops in between, the next write finishes from the staged copy.
+
+    A table that defers its merges stores just the changed rows, in folders of their own. Reading it
+    through this library applies them; other readers see them after :meth:`compact`.
     """
 
     def __init__(
@@ -47,6 +57,7 @@ class StoredTable:
         self._levels = spec.partitioning.folder_values() if spec.partitioning else {}
         self._options = _FORMAT_OPTIONS[spec.file_format]
         self._staging = f"{path}/_staging"
+        self._changes = ChangeFolders(spark, spec, path)
         # Present once the table is complete, and empty except while a merge is being published.
         self._pending_note = f"{path}/_pending"
 
@@ -60,20 +71,41 @@ class StoredTable:
             raise ValueError(f"{self.path} is not partitioned by {', '.join(self._levels)}")
         return True
 
-    def has_pending_merge(self) -> bool:
-        """Whether a merge is being published, or was stopped while it was."""
-        return bool(filesystem.read_text(self.spark, self._pending_note))
-
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows of the table, or those of a period if it is partitioned by a date."""
-        if self.exists():
-            self._publish_pending()
+        exists = self.exists()
+        if exists:
             rows = self._open([self.path])
         else:
             rows = self._open([]) if self._starts_as is None else self._starts_as
         if period:
             rows = self.spec.partitioning.within(rows, period)
-        return conform(rows, self.spec.columns)
+        return self.current(self._conform(rows), period) if exists else self._conform(rows)
+
+    def current(self, rows: DataFrame, period: Period | None = None) -> DataFrame:
+        """Apply the deferred merges to ``rows``, which are those in the table's files or a period.
+
+        Fails while a merge is being published, or if one was stopped while it was.
+        """
+        if filesystem.read_text(self.spark, self._pending_note):
+            raise RuntimeError(f"{self.path} is in the middle of a merge: finish or rerun that job")
+        if not (batches := self._deferred_batches()):
+            return rows
+        changes = self._changes.read(batches)
+        _, unchanged = by_changed_key(rows, changes, self.spec.key)
+        return unchanged.union(self.spec.partitioning.within(changes, period) if period else changes)
+
+    def recover(self) -> None:
+        """Publish the staged merge, if there is one. Only the table's writer may call this."""
+        note = json.loads(filesystem.read_text(self.spark, self._pending_note) or "null")
+        if not note:
+            return
+        self._start_new_edition()
+        staged = self._arrange(self._open([f"{self._staging}/{note['staged']}"]), shuffle=False)
+        self._writer(staged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for partition in note["emptied"]:
+            self._write_empty(partition)
+        filesystem.write_text(self.spark, self._pending_note, "")
 
     def create_if_absent(self) -> None:
         """Store the rows that the table starts as, unless it exists."""
@@ -99,6 +131,7 @@ class StoredTable:
         if self._levels and not count:
             # Without a file, readers could not tell the table's columns.
             self._write_empty("/".join(f"{name}=0" for name in self._levels))
+        self._start_new_edition()
         filesystem.write_text(self.spark, self._pending_note, "")
         return count
 
@@ -110,9 +143,9 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, leaving the stored ones untouched."""
         if not self.exists():
-            self.replace(self.read().unionByName(conform(rows, self.spec.columns)))
+            self.replace(self.read().unionByName(self._conform(rows)))
             return
-        self._publish_pending()
+        self.recover()
         # Under the default attempt id, this write would also commit the files of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(self._arrange(rows)).save(self.path, mode="append", **attempt)
@@ -120,14 +153,15 @@ class StoredTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which holds each key once, whose key is not stored yet.
 
-        A stream adds small files with every batch, so fragmented partitions are compacted first.
+        A stream adds small files with every batch, so fragmented partitions are rewritten first.
         """
         if not self.exists():
             self.append(unseen(self.read(), rows, self.spec.key))
             return
+        self.recover()
         with cached(rows):
             if self._levels:
-                self._compact(self._partitions_of(rows))
+                self._join_small_files(self._partitions_of(rows))
             self.append(unseen(self._read_around(rows), rows, self.spec.key))
 
     def upsert(self, changes: DataFrame, combine: Combine | None = None) -> None:
@@ -138,23 +172,18 @@ class StoredTable:
         """
         if not self._levels:
             raise ValueError(f"Table {self.spec.name} needs a partitioning to be merged into")
-        key = list(self.spec.key)
-        merge = combine or partial(upsert, keys=key)
+        changes = changes if combine else self._conform(changes)
         with cached(changes):
             if not self.exists():
+                merge = combine or partial(upsert, keys=self.spec.key)
                 self.replace(merge(self.read(), changes))
                 return
-            touched = self._partitions_touched_by(changes)
-            if not touched:
-                return
-            stored = self._read(touched)
-            if is_small(changes.select(key)) and not is_small(stored):
-                # The keys are broadcast, so unchanged rows go from file to file without a shuffle.
-                old, unchanged = by_changed_key(stored, changes, key)
-                new = self._arrange(combine(old, changes) if combine else changes)
-                self._rewrite(self._arrange(unchanged, shuffle=False).union(new), touched)
-            else:
-                self._rewrite(self._arrange(merge(stored, changes)), touched)
+            self.recover()
+            if not self.spec.defers_merges:
+                self._merge_into_files(changes, combine)
+            elif not changes.isEmpty():
+                new = combine(self._rows_changed_by(changes), changes) if combine else changes
+                self._changes.add(self._conform(new))
 
     def upsert_differences(self, changes: DataFrame, combine: Combine | None = None) -> None:
         """Like :meth:`upsert`, but first drop the changes that leave their row as it is.
@@ -165,34 +194,72 @@ class StoredTable:
         if not self.exists():
             self.upsert(changes, combine)
             return
+        self.recover()
         with cached(changes):
-            old, _ = by_changed_key(self._read_around(changes), changes, self.spec.key)
-            new = conform(combine(old, changes) if combine else changes, self.spec.columns)
-            self.upsert(new.subtract(old))
+            old = self._rows_changed_by(changes)
+            self.upsert(self._conform(combine(old, changes) if combine else changes).subtract(old))
+
+    def compact(self) -> int:
+        """Merge the deferred batches into the partitions that they touch, and count the batches."""
+        self.recover()
+        if batches := self._deferred_batches():
+            with cached(self._changes.read(batches)) as changes:
+                self._merge_into_files(changes)
+            self._changes.mark_compacted(batches)
+        return len(batches)
 
     def replace_partition(self, day: date, rows: DataFrame) -> None:
         """Make ``rows``, even none, the content of the partition that ``day`` falls in."""
         self.create_if_absent()
-        self._publish_pending()
+        self.recover()
         member = self.spark.sql(f"SELECT ? AS `{self.spec.partitioning.column}`", [day])
         evenly_spread = self._arrange(rows, shuffle=False).hint("rebalance")
         self._rewrite(evenly_spread, self._partitions_of(member))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they fall in."""
+        self.create_if_absent()
+        self.recover()
+        if partitions := self._partitions_of(rows):
+            self._rewrite(self._arrange(rows), partitions)
+
+    def _deferred_batches(self) -> list[int]:
+        return self._changes.batches() if self.spec.defers_merges else []
+
+    def _merge_into_files(self, changes: DataFrame, combine: Combine | None = None) -> None:
+        key, touched = list(self.spec.key), self._partitions_touched_by(changes)
+        if not touched:
+            return
+        stored = self._read(touched)
+        if is_small(changes.select(key)) and not is_small(stored):
+            # The keys are broadcast, so unchanged rows go from file to file without a shuffle.
+            old, unchanged = by_changed_key(stored, changes, key)
+            new = self._arrange(combine(old, changes) if combine else changes)
+            self._rewrite(self._arrange(unchanged, shuffle=False).union(new), touched)
+        else:
+            merged = combine(stored, changes) if combine else upsert(stored, changes, key)
+            self._rewrite(self._arrange(merged), touched)
+
     def _key_fixes_partition(self) -> bool:
         """Whether all versions of a row belong in the same partition."""
         return bool(self._levels) and self.spec.partitioning.column in self.spec.key
 
     def _read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every partition that may hold one of the keys of ``rows``."""
-        return self._read(self._partitions_of(rows)) if self._key_fixes_partition() else self.read()
+        """At least the stored rows of every partition that may hold one of the keys of ``rows``."""
+        if self._key_fixes_partition():
+            return self.current(self._read(self._partitions_of(rows)))
+        return self.read()
+
+    def _rows_changed_by(self, changes: DataFrame) -> DataFrame:
+        return by_changed_key(self._read_around(changes), changes, self.spec.key)[0]
 
     def _partitions_touched_by(self, changes: DataFrame) -> list[str]:
         if self._key_fixes_partition():
             return self._partitions_of(changes)
-        superseded, _ = by_changed_key(self.read(), changes, self.spec.key)
+        superseded, _ = by_changed_key(self._open([self.path]), changes, self.spec.key)
         return self._partitions_of(superseded.unionByName(changes, allowMissingColumns=True))
 
-    def _compact(self, partitions: list[str]) -> None:
+    def _join_small_files(self, partitions: list[str]) -> None:
         stored = self._read(partitions)
         files = len(stored.inputFiles())
         is_fragmented = files - len(partitions) >= MOST_SMALL_FILES
@@ -205,24 +272,17 @@ class StoredTable:
         emptied = set(partitions) - set(self._present(staged.path, partitions))
         note = {"staged": staged.name, "emptied": sorted(emptied)}
         filesystem.write_text(self.spark, self._pending_note, json.dumps(note))
-        self._publish_pending()
+        self.recover()
         staged.remove()
 
-    def _publish_pending(self) -> None:
-        note = json.loads(filesystem.read_text(self.spark, self._pending_note) or "null")
-        if not note:
-            return
-        staged = self._arrange(self._open([f"{self._staging}/{note['staged']}"]), shuffle=False)
-        self._writer(staged).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        for partition in note["emptied"]:
-            self._write_empty(partition)
-        filesystem.write_text(self.spark, self._pending_note, "")
+    def _start_new_edition(self) -> None:
+        filesystem.write_text(self.spark, f"{self.path}/_edition", secrets.token_hex(16))
 
     def _write_empty(self, partition: str) -> None:
         self._open([]).write.save(f"{self.path}/{partition}", self.spec.file_format, "overwrite")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """Relative folders of ``rows``. The calendar or the bucket count bounds their number."""
+        """Relative folders of ``rows``. The calendar bounds their number."""
         levels = [value.alias(name) for name, value in self._levels.items()]
         found = rows.select(*levels).distinct().collect()
         return sorted("/".join(f"{name}={row[name]}" for name in self._levels) for row in found)
@@ -231,8 +291,7 @@ class StoredTable:
         return [name for name in partitions if filesystem.exists(self.spark, f"{root}/{name}")]
 
     def _read(self, partitions: Iterable[str]) -> DataFrame:
-        """The rows of some partitions, without listing the files of the others."""
-        self._publish_pending()
+        """The rows in the files of some partitions, without listing those of the others."""
         return self._open([f"{self.path}/{name}" for name in self._present(self.path, partitions)])
 
     def _open(self, paths: list[str]) -> DataFrame:
@@ -241,9 +300,14 @@ class StoredTable:
             return empty_table(self.spark, self.spec.columns)
         return self.spark.read.load(paths, self.spec.file_format, self.spec.ddl, **self._options)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        if self.spec.optional:
+            rows = fill_defaults(rows, dict.fromkeys(self.spec.optional, F.lit(None)))
+        return conform(rows, self.spec.columns)
+
     def _arrange(self, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
         """Add the folder levels. The shuffle makes well-sized files, splitting large partitions."""
-        rows = conform(rows, self.spec.columns)
+        rows = self._conform(rows)
         if not self._levels:
             return rows
         rows = rows.withColumns(self._levels)

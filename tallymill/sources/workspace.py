@@ -40,9 +40,18 @@ class Workspace:
     def table(
         self, spec: TableSpec, *, area: str = "tables", starts_as: DataFrame | None = None
     ) -> StoredTable:
-        """A stored table. It is named like an input table, so an area can feed other jobs."""
-        path = self.path(area, f"{spec.name}.{spec.file_format}")
-        return StoredTable(self.spark, spec, path, starts_as)
+        """A table that this job writes, after finishing any merge that a stopped run left.
+
+        It is named like an input table, so an area can feed other jobs.
+        """
+        table = self._locate(spec, area, starts_as)
+        table.recover()
+        return table
+
+    def stored(self, spec: TableSpec, *, area: str = "tables") -> DataFrame | None:
+        """The rows of a table that another job writes, which stays untouched; None if absent."""
+        table = self._locate(spec, area)
+        return table.read() if table.exists() else None
 
     def continued_table(self, spec: TableSpec, data_dir: str) -> StoredTable:
         """The stored successor of an input table. The input is read only until that one exists."""
@@ -53,8 +62,8 @@ class Workspace:
 
     def read_current(self, spec: TableSpec, data_dir: str) -> DataFrame:
         """A table as it is stored here, or else as the input has it."""
-        table = self.table(spec)
-        return table.read() if table.exists() else read_table(self.spark, data_dir, spec)
+        stored = self.stored(spec)
+        return read_table(self.spark, data_dir, spec) if stored is None else stored
 
     def save(self, rows: DataFrame, *parts: str) -> DataFrame:
         """Replace a Parquet result of this run and return it as stored."""
@@ -76,3 +85,7 @@ class Workspace:
         """The figures that were last reported under ``name``; empty if there are none."""
         text = filesystem.read_text(self.spark, self.path("reports", f"{name}.json"))
         return json.loads(text or "{}")
+
+    def _locate(self, spec: TableSpec, area: str, starts_as: DataFrame | None = None) -> StoredTable:
+        path = self.path(area, f"{spec.name}.{spec.file_format}")
+        return StoredTable(self.spark, spec, path, starts_as)

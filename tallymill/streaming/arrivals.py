@@ -13,13 +13,14 @@ from tallymill.operators.joins import star_join
 from tallymill.operators.merge import upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.files.profiles import build_manifests
-from tallymill.plans.prices.bars import BAR_KEY, PRICES_AND_VOLUME, prices_csv
+from tallymill.plans.prices.bars import BAR_KEY, PRICES_AND_VOLUME, STORED_BARS, prices_csv
+from tallymill.plans.prices.extracts import monthly_bars
 from tallymill.sources import landed
-from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_history
+from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES
 from tallymill.sources.landed import RECORD_ORDER
 from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.workspace import Workspace
-from tallymill.streaming.runner import read_stream, run_stream
+from tallymill.streaming.runner import TableStream
 
 # Copies of a notice share their time. Having it in the key confines the search for an earlier
 # copy to the folder of that date.
@@ -45,13 +46,6 @@ MANIFESTS = TableSpec(
     file_format="json",
 )
 
-# Each bar remembers the record that set it, so a file that is read late cannot undo a newer one.
-STREAMED_BARS = replace(
-    DAILY_BARS,
-    name="streamed_bars",
-    columns={**DAILY_BARS.columns, **LANDED_FILES.pick(*landed.ARRIVAL_ORDER), "record_no": "int"},
-)
-
 _STREAMED_COLUMNS = (*BAR_KEY, *PRICES_AND_VOLUME, *RECORD_ORDER)
 
 
@@ -90,8 +84,8 @@ def stream_file_manifest(
     def write_batch(notices: DataFrame, _: int) -> None:
         table.insert_new(build_manifests(notices))
 
-    arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)
-    run_stream(arrivals, workspace, "file_manifest", write_batch, every)
+    arrivals = TableStream(spark, data_dir, LANDED_FILES, files_per_batch)
+    arrivals.run(arrivals.rows, workspace, "file_manifest", write_batch, every)
     return table.read()
 
 
@@ -117,8 +111,9 @@ def stream_audit_log(
     def write_batch(notices: DataFrame, _: int) -> None:
         table.insert_new(audit_files(landed.parse_records(notices, prices_csv(symbol_pattern))))
 
-    arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)
-    run_stream(landed.under_prefix(arrivals, prefix), workspace, "audit_log", write_batch, every)
+    arrivals = TableStream(spark, data_dir, LANDED_FILES, files_per_batch)
+    bar_files = landed.under_prefix(arrivals.rows, prefix)
+    arrivals.run(bar_files, workspace, "audit_log", write_batch, every)
     return table.read()
 
 
@@ -138,12 +133,11 @@ def stream_bar_upsert(
     Stored change rates stay. A file is logged only after its bars are stored, so the load log never
     claims a load that did not happen. Failed files are set aside with their first bad record.
 
-    The record that landed last wins, in whatever order files are read. Returns the whole table.
+    The record that landed last wins, in whatever order files are read. The table is the one that
+    the batch price jobs maintain, ``tables/daily_bars``. Returns all of it.
     """
     workspace = Workspace(spark, out_dir)
-    history = read_history(spark, data_dir, DAILY_BARS)
-    before = history.withColumns(dict.fromkeys(RECORD_ORDER, F.lit(None)))
-    table, load_log = workspace.table(STREAMED_BARS, starts_as=before), workspace.table(LOAD_LOG)
+    table, load_log = workspace.continued_table(STORED_BARS, data_dir), workspace.table(LOAD_LOG)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return upsert_columns(stored, changes, BAR_KEY, PRICES_AND_VOLUME, version=RECORD_ORDER)
@@ -158,6 +152,26 @@ def stream_bar_upsert(
             table.upsert(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_newer)
             load_log.insert_new(audit.where("status = 'success'"))
 
-    arrivals = read_stream(spark, data_dir, LANDED_FILES, files_per_batch)
-    run_stream(landed.under_prefix(arrivals, prefix), workspace, "bar_upsert", write_batch, every)
+    arrivals = TableStream(spark, data_dir, LANDED_FILES, files_per_batch)
+    bar_files = landed.under_prefix(arrivals.rows, prefix)
+    arrivals.run(bar_files, workspace, "bar_upsert", write_batch, every)
+    table.create_if_absent()
     return table.read().select(*DAILY_BARS.columns)
+
+
+@job
+def stream_monthly_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the bar files that have arrived into the bar table, then query it for monthly bars.
+
+    This is ``stream_bar_upsert`` followed by ``monthly_bars`` on the stored tables, each of which
+    can also run alone. Returns one row per symbol and month.
+    """
+    workspace = Workspace(spark, out_dir)
+    stream_bar_upsert(spark, data_dir, out_dir=workspace.root, files_per_batch=files_per_batch)
+    return monthly_bars(spark, workspace.path("tables"))

@@ -11,9 +11,9 @@ from tallymill.operators.ranking import latest_per_key, top_k_per_key
 from tallymill.plans.prices.anomalies import move_direction
 from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SHORT_FRAME, UPDATE_ORDER
 from tallymill.sources.inputs import BAR_UPDATES, DAILY_BARS, read_history
-from tallymill.sources.schema import TableSpec, by_hash
+from tallymill.sources.schema import TableSpec, by_month
 from tallymill.sources.workspace import Workspace
-from tallymill.streaming.runner import read_stream, run_stream
+from tallymill.streaming.runner import TableStream
 
 _RECENT_BAR = BAR_UPDATES.pick("trade_date", "close_price", "change_rate", *UPDATE_ORDER)
 _VERSIONED_BAR = {"symbol": "string", **_RECENT_BAR}
@@ -30,7 +30,8 @@ LATEST_INDICATORS = TableSpec(
         "recent_bars": f"array<struct<{', '.join(map(': '.join, _RECENT_BAR.items()))}>>",
     },
     key=("symbol",),
-    partitioning=by_hash("symbol", buckets=16),
+    partitioning=by_month("trade_date"),
+    defers_merges=True,
 )
 
 
@@ -74,8 +75,8 @@ def stream_latest_indicators(
     """Keep each symbol's latest close, moving averages and sharp-move alert current.
 
     History starts as the stored bars, and corrections of earlier days count however late they come.
-    The ``alert`` is rise or fall if the latest bar moved by 5% or more, and otherwise none. Returns
-    one row per symbol.
+    The ``alert`` is rise or fall if the latest bar moved by 5% or more, and otherwise none. A batch
+    stores only the symbols that it updates. Returns one row per symbol.
     """
     workspace = Workspace(spark, out_dir)
     unversioned = dict.fromkeys(UPDATE_ORDER, F.lit(None))
@@ -87,6 +88,6 @@ def stream_latest_indicators(
         keyed = updates.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
         table.upsert(keyed.select(*_VERSIONED_BAR), apply_updates)
 
-    arrivals = read_stream(spark, data_dir, BAR_UPDATES, files_per_batch)
-    run_stream(arrivals, workspace, "latest_indicators", write_batch, every)
+    arrivals = TableStream(spark, data_dir, BAR_UPDATES, files_per_batch)
+    arrivals.run(arrivals.rows, workspace, "latest_indicators", write_batch, every)
     return table.read().drop("recent_bars")

@@ -7,55 +7,72 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import SHUFFLE_PARTITIONS, briefly, shuffle_partitions
+from tallymill.sources import filesystem
 from tallymill.sources.inputs import has_table
 from tallymill.sources.schema import TableSpec
+from tallymill.sources.stored_table import edition_of
 from tallymill.sources.workspace import Workspace
 
 # A backlog is worked off in batches of this size, so that a restart never has to redo all of it.
 BYTES_PER_BATCH = 256 * 1024**3
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of its files, under its declared schema."""
-    if not has_table(spark, data_dir, spec):
-        raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
-    # By default, a file that turns up with a week-old modification time would be passed over.
-    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # A plain path has to be a folder, whereas a pattern matches a single file as well.
-    rows = reader.option("recursiveFileLookup", True).parquet(f"{data_dir}/{{{spec.name}.parquet}}")
-    return rows.select(*spec.columns)
-
-
-def run_stream(
-    rows: DataFrame,
-    workspace: Workspace,
-    name: str,
-    write_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    state_partitions: int | None = None,
-) -> None:
-    """Pass each batch of new or changed rows to ``write_batch``, from where ``name`` stopped.
-
-    A stream that has state commits every partition of it in every batch, and keeps the number that
-    it first started with. ``state_partitions`` holds that number down where the state is small.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", workspace.path("checkpoints", name))
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-    )
-    usual = shuffle_partitions(workspace.spark)
-    with briefly(workspace.spark, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class TableStream:
+    """An input table as a stream of its files. ``rows`` has the table's declared schema."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
+    ) -> None:
+        if not has_table(spark, data_dir, spec):
+            raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
+        self._spark, self._path = spark, f"{data_dir}/{spec.name}.parquet"
+        # By default, a file that turns up with a week-old modification time would be passed over.
+        reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        # A plain path has to be a folder, whereas a pattern matches a single file as well.
+        pattern = f"{data_dir}/{{{spec.name}.parquet}}"
+        self.rows = reader.option("recursiveFileLookup", True).parquet(pattern).select(*spec.columns)
+
+    def run(
+        self,
+        rows: DataFrame,
+        workspace: Workspace,
+        name: str,
+        write_batch: Callable[[DataFrame, int], None],
+        every: str | None = None,
+        state_partitions: int | None = None,
+    ) -> None:
+        """Pass each batch of new or changed ``rows`` to ``write_batch``, from where ``name`` stopped.
+
+        A stream that has state commits every partition of it in every batch, and keeps the number
+        that it first started with. ``state_partitions`` holds that down where the state is small.
+
+        The stream fails once a job has replaced files of its input, whose rows would count twice.
+        """
+        checkpoint = workspace.path("checkpoints", name)
+        first_edition = f"{checkpoint}/input_edition"
+        if not filesystem.exists(self._spark, first_edition):
+            filesystem.write_text(self._spark, first_edition, edition_of(self._spark, self._path))
+
+        def check_and_write(batch: DataFrame, batch_id: int) -> None:
+            if edition_of(self._spark, self._path) != filesystem.read_text(self._spark, first_edition):
+                raise RuntimeError(f"{self._path} has been replaced: start anew in another out_dir")
+            write_batch(batch, batch_id)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(check_and_write)
+            .trigger(**trigger)
+        )
+        usual = shuffle_partitions(self._spark)
+        with briefly(self._spark, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -14,7 +14,7 @@ from tallymill.plans.sales.daily import DAILY_REPORTS, summarize_days
 from tallymill.sources.inputs import SHOP_SALES, USER_LOGS
 from tallymill.sources.schema import TableSpec, by_month
 from tallymill.sources.workspace import Workspace
-from tallymill.streaming.runner import read_stream, run_stream
+from tallymill.streaming.runner import TableStream
 
 STATE_PARTITIONS = 32
 
@@ -40,8 +40,9 @@ def stream_daily_sales(
     Each batch upserts only the days and categories that it changed. Returns the whole report table,
     with the figures of ``daily_category_report`` for every day.
     """
-    report = summarize_days(read_stream(spark, data_dir, SHOP_SALES, files_per_batch))
-    return _keep_current(report, Workspace(spark, out_dir), DAILY_REPORTS, every)
+    lines = TableStream(spark, data_dir, SHOP_SALES, files_per_batch)
+    report = summarize_days(lines.rows)
+    return _keep_current(lines, report, Workspace(spark, out_dir), DAILY_REPORTS, every)
 
 
 @job
@@ -58,18 +59,18 @@ def stream_hourly_activity(
     A late event counts in its own hour. Events without a time are left out, and a missing action is
     counted as an action of its own. Returns the whole table of counts.
     """
+    events = TableStream(spark, data_dir, USER_LOGS, files_per_batch)
     counts = (
-        read_stream(spark, data_dir, USER_LOGS, files_per_batch)
-        .where(F.isnotnull("created_at"))
+        events.rows.where(F.isnotnull("created_at"))
         .select(F.window("created_at", "1 hour")["start"].alias("hour_start"), "action_name")
         .groupBy("hour_start", "action_name")
         .agg(F.count("*").alias("event_count"))
     )
-    return _keep_current(counts, Workspace(spark, out_dir), HOURLY_ACTIVITY, every)
+    return _keep_current(events, counts, Workspace(spark, out_dir), HOURLY_ACTIVITY, every)
 
 
 def _keep_current(
-    totals: DataFrame, workspace: Workspace, spec: TableSpec, every: str | None
+    source: TableStream, totals: DataFrame, workspace: Workspace, spec: TableSpec, every: str | None
 ) -> DataFrame:
     """Upsert the totals that each batch changed. They are whole totals, so a replay is harmless."""
     table = workspace.table(spec)
@@ -77,5 +78,5 @@ def _keep_current(
     def write_batch(changed: DataFrame, _: int) -> None:
         table.upsert(changed)
 
-    run_stream(totals, workspace, spec.name, write_batch, every, STATE_PARTITIONS)
+    source.run(totals, workspace, spec.name, write_batch, every, STATE_PARTITIONS)
     return table.read()

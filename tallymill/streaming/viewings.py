@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.jobs import job
 from tallymill.operators.merge import split_by_key, upsert_columns
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.facts import VERSION_ORDER
-from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES, read_history
+from tallymill.plans.warehouse.star import STORED_VIEWINGS
+from tallymill.sources.inputs import VIEW_LOGS, VIEW_UPDATES
 from tallymill.sources.workspace import Workspace
-from tallymill.streaming.runner import read_stream, run_stream
-
-# A row that no update has set has a null ``update_id`` and so loses a tie on ``created_at``.
-STREAMED_VIEWINGS = replace(
-    VIEW_LOGS, name="streamed_viewings", columns={**VIEW_LOGS.columns, "update_id": "bigint"}
-)
+from tallymill.streaming.runner import TableStream
 
 
 @job
@@ -32,12 +25,12 @@ def stream_view_merge(
 ) -> DataFrame:
     """Keep the newest version of every viewing. A late row loads but never replaces a newer one.
 
-    The table starts as the stored viewings. Versions are ordered by load time and then by arrival,
-    and updates without a view id are set aside. Returns the whole table.
+    The table is the star's fact, ``tables/view_logs``, and starts as the input's viewings. Versions
+    are ordered by load time and then by arrival, and updates without a view id are set aside. Each
+    batch stores only the rows that it changes. Returns the whole table.
     """
     workspace = Workspace(spark, out_dir)
-    before = read_history(spark, data_dir, VIEW_LOGS).withColumn("update_id", F.lit(None))
-    table = workspace.table(STREAMED_VIEWINGS, starts_as=before)
+    table = workspace.continued_table(STORED_VIEWINGS, data_dir)
 
     def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
         values = list(VIEW_LOGS.without(*VIEW_LOGS.key))
@@ -48,6 +41,6 @@ def stream_view_merge(
         workspace.set_aside(f"streamed_viewings/batch={batch_id}", keyless)
         table.upsert(latest_per_key(keyed, VIEW_LOGS.key, VERSION_ORDER), keep_newer)
 
-    arrivals = read_stream(spark, data_dir, VIEW_UPDATES, files_per_batch)
-    run_stream(arrivals, workspace, "view_merge", write_batch, every)
+    arrivals = TableStream(spark, data_dir, VIEW_UPDATES, files_per_batch)
+    arrivals.run(arrivals.rows, workspace, "view_merge", write_batch, every)
     return table.read().select(*VIEW_LOGS.columns)

@@ -57,7 +57,9 @@ def test_every_exact_result_over_the_input_tables_has_a_statement():
         "adjusted_movie_ratings",
         "approx_bar_quartiles",
         "approx_movie_audience",
+        "check_stored_models",
         "collect_landed_files",
+        "compact_tables",
         "import_csv_files",
         "import_database_table",
         "movie_recommendations",

@@ -21,7 +21,7 @@ from tallymill.plans.prices.extracts import (
     price_indicators,
 )
 from tallymill.plans.prices.loads import bar_column_upsert, price_bar_upsert, price_etl_run
-from tallymill.plans.prices.refresh import affected_indicators, indicator_refresh
+from tallymill.plans.prices.refresh import affected_indicators, history_for, indicator_refresh
 from tallymill.plans.prices.validation import approx_bar_quartiles, price_validation_report
 from tallymill.sources.inputs import DAILY_BARS
 from tallymill.sources.stored_table import StoredTable
@@ -133,6 +133,56 @@ def test_the_caller_chooses_which_columns_are_merged(spark, inputs):
     assert rows_of(bar_column_upsert(spark, inputs.path, columns=["volume"])) == [bar(0, volume=77)]
 
 
+def test_a_key_must_identify_the_stored_bars(spark, inputs, out):
+    inputs.add("daily_bars", [bar(0), bar(1)])
+    price_bar_upsert(spark, inputs.path, out_dir=out)
+    inputs.add("bar_updates", [(1, *bar(1, "other", close=5), "2025-12-01")])
+    before = set(out.rglob("*"))
+    with pytest.raises(ValueError, match="does not identify a stored bar"):
+        bar_column_upsert(spark, inputs.path, out_dir=out, key=["symbol"])
+    assert set(out.rglob("*")) == before
+    by_day = bar_column_upsert(spark, inputs.path, out_dir=out, key=["trade_date"])
+    assert rows_of(by_day) == [bar(0), bar(1, close=5)]
+
+
+def test_streamed_and_downloaded_bars_share_one_table(spark, inputs, out):
+    def land(arrival_id, landed_at, close):
+        text = f"Symbol,Date,Open,High,Low,Close,Volume\n007,{day(0)},1,1,1,{close},1"
+        inputs.add("landed_files", [(arrival_id, "bars/a.csv", landed_at, text)])
+        stream_bar_upsert(spark, inputs.path, out_dir=out)
+
+    land(2, "2025-12-02", close=7)
+    inputs.add("bar_updates", [(1, *bar(1, close=8), "2025-12-03")])
+    price_bar_upsert(spark, inputs.path, out_dir=out)
+    land(1, "2025-12-01", close=6)
+    assert rows_of(price_indicators(spark, str(out / "tables")), "close_price") == [(7,), (8,)]
+    by_sql = spark.sql(f"SELECT close_price FROM parquet.`{out}/tables/daily_bars.parquet`")
+    assert rows_of(by_sql) == [(7,), (8,)]
+
+
+def test_a_new_day_needs_nineteen_bars_and_old_months_only_after_a_gap(spark, inputs, out):
+    inputs.add("daily_bars", [*map(bar, range(300)), *(bar(n, "halted") for n in (*range(30), 299))])
+    table = StoredTable(spark, DAILY_BARS, str(out), read_bars(spark, inputs.path))
+    table.create_if_absent()
+
+    def days_needed(symbol):
+        needed = history_for(table, spark.createDataFrame([bar(300, symbol)], DAILY_BARS.ddl))
+        return [(own - day(0)).days for (own,) in rows_of(needed, "trade_date")]
+
+    assert days_needed("halted") == [*range(12, 30), 299]
+    for path in data_files(out / "trade_date_month=202502", ".parquet"):
+        path.write_text("Made unreadable for the test.")
+    assert days_needed("007") == list(range(281, 300))
+
+
+def test_refreshed_indicators_equal_a_full_computation_across_long_gaps(spark, inputs, out):
+    inputs.add("daily_bars", [bar(n * n, close=n, rate=n / 100) for n in range(25)])
+    for update_id, offset in enumerate([700, 577, 701]):
+        inputs.add("bar_updates", [(update_id, *bar(offset, close=offset), "2025-12-01")])
+        refreshed = indicator_refresh(spark, inputs.path, out_dir=out)
+        assert_as_stated(refreshed, "indicator_refresh", inputs.path)
+
+
 def test_a_correction_affects_its_bar_and_the_nineteen_after_it(spark, inputs):
     inputs.add("daily_bars", [bar(n, symbol) for n in range(70) for symbol in ("007", "other")])
     correction = spark.createDataFrame([bar(30, close=120)], DAILY_BARS.ddl)

@@ -140,14 +140,14 @@ def test_a_csv_load_sets_faults_aside_and_repeats_its_ids(spark, inputs, out):
     assert read_report(out, "sales_csv_load") == counts
 
 
-def test_reloading_a_day_replaces_only_its_folder(spark, shop, out):
+def test_a_later_run_lands_new_days_and_replaces_only_the_reloaded_one(spark, shop, out):
     sales_dated_folders(spark, shop.path, out_dir=out)
     other_day = out / "tables/dated_sales.parquet/year=2025/month=11/day=10"
     before = data_files(other_day, ".parquet")
-    shop.add("shop_sales", [(7, DAY, "toys", "late", 1, 1)])
+    shop.add("shop_sales", [(7, DAY, "toys", "late", 1, 1), (8, "2025-11-12")])
 
     days = sales_dated_folders(spark, shop.path, out_dir=out)
-    assert rows_of(days) == [(date(2025, 11, 10), 1, 1), (DAY, 2, 5)]
+    assert rows_of(days) == [(date(2025, 11, 10), 1, 1), (DAY, 2, 5), (date(2025, 11, 12), 3, 1)]
     assert before and data_files(other_day, ".parquet") == before
     assert rows_of(spark.read.parquet(str(out / "rejects/undated_sales")), "sale_id") == [(6,)]
 
@@ -172,6 +172,19 @@ def test_the_pivot_export_has_a_column_per_spelling_and_is_replaced(spark, shop,
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pivot_export_takes_any_number_and_spelling_of_categories(spark, inputs, out):
+    sales_pivot_export(spark, inputs.path, out_dir=out)
+    assert read_csv_export(out / "exports/sales_pivot") == (["date"], [])
+
+    names = sorted(['a,"b"', "c\r\nd ", *map(str, range(9_999))])
+    inputs.add("shop_sales", [(n, OCTOBER[n % 3], name, "", 1, n) for n, name in enumerate(names)])
+    assert sales_pivot_export(spark, inputs.path, out_dir=out).count() == 3 * 10_001
+    lines = [[OCTOBER[day], *(n * (n % 3 == day) for n in range(10_001))] for day in range(3)]
+    header, records = read_csv_export(out / "exports/sales_pivot")
+    assert header == ["date", *names] and records == [list(map(str, line)) for line in lines]
+
+
 def test_discounts_start_at_five_and_ten_units(spark, inputs):
     inputs.add("shop_sales", [(units, DAY, "toys", "kite", units, 100) for units in (4, 5, 9, 10)])
     prices = rows_of(tiered_discount(spark, inputs.path), "sale_id", "final_price")

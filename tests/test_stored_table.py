@@ -12,11 +12,13 @@ from pyspark.sql import DataFrameWriter
 from tallymill.jobs import all_jobs
 from tallymill.operators.merge import upsert_columns
 from tallymill.sources import stored_table
+from tallymill.sources.change_folders import ChangeFolders
 from tallymill.sources.schema import TableSpec, by_day, by_month
 from tallymill.sources.stored_table import StoredTable
 from tests.support import InputFolder, Stop, data_files, plan_of, rows_of, stopping_at
 
 SPEC = TableSpec("things", {"id": "bigint", "day": "date", "v": "string"}, ("id",), by_month("day"))
+DEFERRING = replace(SPEC, defers_merges=True)
 JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
 STORED = [(1, JAN, "old"), (2, FEB, "old"), (3, FEB, "old"), (4, None, "old")]
 
@@ -80,10 +82,40 @@ def test_a_stop_after_a_partition_was_dropped_loses_no_row(spark, table, things,
         patched.setattr(DataFrameWriter, "save", drop_partition_and_stop)
         table.upsert(things((1, FEB, "new")))
 
-    reopened = StoredTable(spark, SPEC, str(out))
+    reopened, left_behind = StoredTable(spark, SPEC, str(out)), set(out.rglob("*"))
+    with pytest.raises(RuntimeError, match="middle of a merge"):
+        reopened.read()
+    assert set(out.rglob("*")) == left_behind
+    reopened.recover()
     assert rows_of(reopened.read()) == [(1, FEB, "new"), *STORED[1:]]
 
 
+def test_deferred_merges_leave_the_files_alone_until_they_are_compacted(spark, table, things, out):
+    table, before = StoredTable(spark, DEFERRING, str(out)), data_files(out, ".parquet")
+    table.upsert(things((1, MAR, "moved"), (2, FEB, "new")))
+    table.upsert(things((2, JAN, "newer"), (5, None, "new")))
+    merged = [(1, MAR, "moved"), (2, JAN, "newer"), *STORED[2:], (5, None, "new")]
+    assert rows_of(table.read()) == merged and rows_of(table.read((JAN, JAN))) == [merged[1]]
+    assert data_files(out, ".parquet") == before
+
+    with stopping_at(ChangeFolders, "mark_compacted"):
+        table.compact()
+    assert rows_of(table.read()) == merged
+    assert [table.compact(), table.compact()] == [2, 0]
+    assert rows_of(spark.read.parquet(str(out)), *SPEC.columns) == merged
+    assert "Join" not in plan_of(table.read())
+
+
+def test_a_batch_of_changes_that_was_not_finished_is_ignored(spark, things, out):
+    table = StoredTable(spark, DEFERRING, str(out), starts_as=things(*STORED))
+    table.create_if_absent()
+    table.upsert(things((1, JAN, "half written")))
+    (out / "_changes/1/_SUCCESS").unlink()
+    table.upsert(things((5, JAN, "new")))
+    table.insert_new(things((5, FEB, "ignored")))
+    assert rows_of(table.read()) == [*STORED, (5, JAN, "new")]
+
+
 def test_inserting_adds_unseen_keys_once_and_leaves_stored_files_alone(table, things, out):
     before = set(data_files(out, ".parquet"))
     for _ in range(2):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.jobs import all_jobs
+from tallymill.plans.sales.loads import sales_csv_load
 from tallymill.sources.stored_table import StoredTable
 from tallymill.streaming.arrivals import stream_bar_upsert, stream_file_manifest
-from tallymill.streaming.totals import STATE_PARTITIONS, stream_hourly_activity
+from tallymill.streaming.totals import STATE_PARTITIONS, stream_daily_sales, stream_hourly_activity
 from tallymill.streaming.viewings import stream_view_merge
 from tests.support import Stop, assert_as_stated, data_files, rows_of, stopping_at
 
@@ -68,6 +69,18 @@ def test_a_stream_fails_without_its_input(spark, tmp_path):
         stream_hourly_activity(spark, str(tmp_path))
 
 
+def test_a_stream_refuses_an_input_that_a_job_has_replaced(spark, inputs, tmp_path, out):
+    text = "date,category,product,quantity,price\n2025-12-01,toys,kite,1,100"
+    inputs.add("landed_files", [(1, "sales/a.csv", "2025-12-08", text)])
+    lake = tmp_path / "lake"
+    sales_csv_load(spark, inputs.path, out_dir=lake)
+    report = stream_daily_sales(spark, str(lake / "tables"), out_dir=out)
+    sales_csv_load(spark, inputs.path, out_dir=lake)
+    with pytest.raises(Exception, match="has been replaced"):
+        stream_daily_sales(spark, str(lake / "tables"), out_dir=out)
+    assert rows_of(report, "total_sales") == [(100,)]
+
+
 def test_manifests_are_json_under_their_day(spark, inputs, out):
     for _ in range(2):
         inputs.add("landed_files", [(1, "misc/a.csv", "2025-12-08 10:00", 'a,b\n"1\n1",2\n\n')])

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallymill.plans.compaction import compact_tables
 from tallymill.plans.warehouse import reload
 from tallymill.plans.warehouse.dimensions import (
     load_genres,
@@ -25,6 +26,7 @@ from tallymill.plans.warehouse.viewing_reports import (
     approx_movie_audience,
     first_viewings,
 )
+from tallymill.sources.change_folders import ChangeFolders
 from tallymill.sources.inputs import MOVIE_GENRES, VIEW_LOGS, read_table
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
@@ -189,14 +191,8 @@ def test_without_a_mark_a_run_takes_all_rows_that_have_an_id(spark, inputs):
 
 
 def test_incremental_runs_resume_after_a_stop_in_the_middle_of_one(spark, odd_dir, out):
-    note = out / "models/fact_viewlog.parquet/_pending"
-    staged_merges = set()
-
-    def is_second_merge(_):
-        staged_merges.add(note.read_text())
-        return len(staged_merges - {""}) == 2
-
-    with stopping_at(StoredTable, "_publish_pending", is_second_merge):
+    first_batch = out / "models/fact_viewlog.parquet/_changes/1"
+    with stopping_at(ChangeFolders, "add", lambda *_: first_batch.exists()):
         incremental_view_facts(spark, odd_dir, out_dir=out)
     resumed = incremental_view_facts(spark, odd_dir, out_dir=out)
     assert_as_stated(resumed, "incremental_view_facts", odd_dir)
@@ -210,6 +206,7 @@ def test_a_second_model_build_adds_only_newer_facts(spark, sources, out, stored)
 
     sources.add("view_logs", [(n + 1, 1, 5, "2025-01-01", 7.0, 1, f"2025-01-0{n}") for n in (2, 3)])
     warehouse_models(spark, sources.path, out_dir=out)
+    compact_tables(spark, out)
     assert stored("models/fact_viewlog.parquet", "view_id") == [(1,), (2,), (4,)]
 
 
