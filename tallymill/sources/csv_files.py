@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallymill.functions.csv_text import BYTE_ORDER_MARK
 from tallymill.operators.conform import without_nan
 from tallymill.operators.numbering import position_in_partition
+from tallymill.sources import filesystem
 
 # Spark's own defaults escape with a backslash, trim padding and cut timestamps to milliseconds.
 _DIALECT = {
@@ -61,11 +62,16 @@ def write_csv_lines(header: Column, lines: DataFrame, order: str, path: str) ->
 
     Every part file starts with ``header``. A row without a line makes sure that there is one.
     """
-    blank = lines.sparkSession.range(1).drop("id")
+    spark = lines.sparkSession
+    blank = spark.range(0, 1, numPartitions=1).drop("id")
     in_order = lines.unionByName(blank, allowMissingColumns=True).orderBy(order)
     placed = in_order.withColumn("position", position_in_partition())
     text = F.concat_ws("\n", F.when(F.col("position") == 0, header), "line")
     placed.select(text).write.mode("overwrite").text(path)
+    # Spark's text writer has no option for the ending of its files.
+    for name in filesystem.names_in(spark, path):
+        if name.endswith(".txt"):
+            filesystem.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('txt')}csv")
 
 
 def read_csv(

@@ -37,13 +37,13 @@ class Partitioning:
 
     def within(self, rows: DataFrame, period: Period) -> DataFrame:
         """The rows of a period. If they are read from these folders, the others stay unopened."""
-        first, last = period
+        first, last = (F.expr(f"DATE '{day}'") for day in period)
         require_columns(rows, [self.column])
         if self.is_layout_of(rows):
             lowest, highest = (F.array(*self.folder_values(day).values()) for day in period)
             rows = rows.where(F.array(*self.levels).between(lowest, highest))
         day = F.col(self.column).cast("date")
-        return rows.where(day == first if first == last else day.between(first, last))
+        return rows.where(day == first if period[0] == period[1] else day.between(first, last))
 
 
 def by_month(column: str) -> Partitioning:
