@@ -70,7 +70,8 @@ class BacktrackingEncoder:
             tokens = self._search_alone(longest[start:end].tolist())
             ending_at[start + np.cumsum(self._lengths[tokens])] = tokens
         is_end = ending_at != _NONE
-        return pa.ListArray.from_arrays(np.cumsum(is_end, dtype=np.int32)[bounds], ending_at[is_end])
+        offsets = np.cumsum(is_end, dtype=np.int32)[bounds]
+        return pa.ListArray.from_arrays(offsets, ending_at[is_end])
 
     def _longest_matches(self, data: bytes) -> np.ndarray:
         """The longest token that starts at each place, and a stand-in at the end."""
@@ -101,9 +102,12 @@ class BacktrackingEncoder:
                 place -= length_of(token)
         return tokens
 
-    def _search_together(self, longest: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The same search for many chunks in step. Gives the token, if any, that ends at a place."""
-        ending_at, is_dead_end = np.full(len(longest), _NONE, np.int32), np.zeros(len(longest), bool)
+    def _search_together(
+        self, longest: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """The same search for many chunks in step. Gives any token that ends at each place."""
+        ending_at = np.full(len(longest), _NONE, np.int32)
+        is_dead_end = np.zeros(len(longest), bool)
         place, token = start, longest[start]
         while len(place):
             reach = place + self._lengths[token]

@@ -58,7 +58,9 @@ class BytePairCodec:
 
         def there_and_back(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
             ids = vocabulary.encode(texts)
-            return struct_of(token_ids=_pack(ids) if packed else ids, decoded=vocabulary.decode(ids))
+            return struct_of(
+                token_ids=_pack(ids) if packed else ids, decoded=vocabulary.decode(ids)
+            )
 
         fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
         return self._column(there_and_back, as_text(text), fields)

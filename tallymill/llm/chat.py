@@ -51,8 +51,8 @@ def format_chats(
     """One row per ``conv_id`` and ``part`` of ``part_turns`` turns, whose texts join up in order.
 
     A row has the rendered ``text``, the ``reply_spans`` in it (code points, end excluded) that the
-    closing role wrote, ``n_turns``, and the ``merges``, ``relabels``, ``insertions`` and ``cost`` of
-    the repair. No turn is dropped, moved or cut.
+    closing role wrote, ``n_turns``, and the ``merges``, ``relabels``, ``insertions`` and ``cost``
+    of the repair. No turn is dropped, moved or cut.
 
     Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Roles are trimmed and lower-cased,
     and a null or unknown one is relabelled. A null text is empty. Turns without a number come last,
@@ -73,7 +73,9 @@ def format_chats(
     )
     # Joins match a struct even when its field is null.
     turns = conversations.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
-    long = checkpoint(turns.groupBy("chat").count().where(F.col("count") > part_turns), "long-chats")
+    long = checkpoint(
+        turns.groupBy("chat").count().where(F.col("count") > part_turns), "long-chats"
+    )
 
     parts = (
         spread_join(turns, long.rows, "chat", "left_anti")

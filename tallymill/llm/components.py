@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Links may be repeated and point either way.
     """
-    given = links.toDF("node", "other")
-    ends = [F.struct("node", "other"), F.struct(given.other.alias("node"), given.node.alias("other"))]
-    edges = checkpoint(given.select(F.inline(F.array(*ends))), "edges")
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = F.inline(F.array(F.struct("node", "other"), backwards))
+    edges = checkpoint(links.toDF("node", "other").select(both_ways), "edges")
     steps: list[DataFrame] = []
     while edges.count or not steps:
         steps.append(checkpoint(_new_names(edges.rows, seed=len(steps)), "names").rows)

@@ -1,10 +1,10 @@
 """Auditing replicas of a WARC archive with Merkle trees.
 
 Each replica is read once, where it lies, and leaves a small tree of hashes. The leaves are its
-records. Above them come ranges of offsets, sections of a file, files, shelves of files and the root.
-The nodes cover fixed offsets rather than fixed numbers of records, so the trees of two replicas stay
-aligned around a record that is lost or unreadable. An audit compares the roots and then looks only
-beneath the nodes that differ.
+records. Above them come ranges of offsets, sections of a file, files, shelves of files and the
+root. The nodes cover fixed offsets rather than fixed numbers of records, so the trees of two
+replicas stay aligned around a record that is lost or unreadable. An audit compares the roots and
+then looks only beneath the nodes that differ.
 """
 
 from __future__ import annotations
@@ -76,11 +76,11 @@ def locate_damage(first: MerkleTree, second: MerkleTree) -> DataFrame:
     """A row for each ``file`` and ``offset`` at which the replicas differ; none if they are equal.
 
     The ``verdict`` is ``altered`` if both have other bytes there, ``missing`` if only the first has
-    a span, ``extra`` if only the second, and ``moved`` if the second has the same bytes elsewhere in
-    the file, as after an insertion. ``length``, ``record_id`` and ``url`` are the first replica's
-    if it knows them. ``readable_in_first`` and ``readable_in_second`` tell which copy to restore
-    from; they are null where a replica has no span. An empty file counts as absent, and repeated
-    records are told apart by their offsets.
+    a span, ``extra`` if only the second, and ``moved`` if the second has the same bytes elsewhere
+    in the file, as after an insertion. ``length``, ``record_id`` and ``url`` are the first
+    replica's if it knows them. ``readable_in_first`` and ``readable_in_second`` tell which copy to
+    restore from; they are null where a replica has no span. An empty file counts as absent, and
+    repeated records are told apart by their offsets.
     """
     if first.root() == second.root():
         return first.spark.createDataFrame([], _FINDINGS)

@@ -8,6 +8,7 @@ in short stretches, because a long one would soon draw on itself instead of on t
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 2_000
 
 _STRETCH_BYTES = 512
-# Scripts that are written without spaces enter a dictionary in runs of this many letters.
-_LONGEST_ENTRY = 24
+# What enters a dictionary: a word, or a run of letters where a script has no spaces.
+_ENTRY = "[^ ]{1,24}"
 
 
 def learn_dictionaries(
@@ -43,7 +44,8 @@ def learn_dictionaries(
 
     # Thinning to about twice the sample first keeps a large language out of the shuffle.
     draw = F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5
-    rates = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, 2 * sample_size / size)))
+    thinning = [(lang, 2 * sample_size / size) for lang, size in sizes]
+    rates = F.create_map(*map(F.lit, chain.from_iterable(thinning)))
     sample = (
         labelled.where(draw <= rates[F.col("lang")])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
@@ -51,7 +53,7 @@ def learn_dictionaries(
         .select("lang", _letters("text").alias("text"))
         .distinct()
     )
-    entries = F.array_distinct(F.regexp_extract_all("text", F.lit(f"[^ ]{{1,{_LONGEST_ENTRY}}}"), 0))
+    entries = F.array_distinct(F.regexp_extract_all("text", F.lit(_ENTRY), 0))
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("entry"), "entry")
     chosen = (
         sample.select("lang", F.explode(entries).alias("entry"))
@@ -110,7 +112,9 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
 
-def _compressed_sizes(texts: pa.Array, compressors: Sequence[Callable[[bytes], bytes]]) -> np.ndarray:
+def _compressed_sizes(
+    texts: pa.Array, compressors: Sequence[Callable[[bytes], bytes]]
+) -> np.ndarray:
     """The bytes that each text takes under each compressor; 0 for an empty text."""
     sizes = np.zeros((len(texts), len(compressors)), np.int64)
     for row, text in zip(sizes, texts.cast(pa.large_binary()).to_pylist()):

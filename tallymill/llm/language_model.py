@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallymill.functions.numbers import sum_or_zero
 from tallymill.llm.frames import checkpoint, freeing_shuffle_files
 from tallymill.llm.ngram_trie import END_HASH, RARE, Lexicon, Settings, Shard, trigram_keys
 from tallymill.llm.tasks import as_text, pieces, prepare_workers, task_uri
@@ -96,7 +97,7 @@ class LanguageModel:
             totals = counted.groupBy("word").agg(F.sum("count").alias("count"))
             totals.write.parquet(f"{folder}/vocabulary")
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        tokens, distinct = vocabulary.agg(sum_or_zero("count"), F.count("*")).first()
 
         shards = max(ceil(tokens / tokens_per_shard), spark.sparkContext.defaultParallelism)
         model = cls(spark, folder, Settings(tokens, distinct, pair_prior, triple_prior, shards))

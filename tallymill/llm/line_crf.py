@@ -75,4 +75,6 @@ class LineCrf:
         content = np.exp(forward + backward)[..., 1]
         pairs = np.exp(forward[:, :-1, :, None] + steps + backward[:, 1:, None, :]).sum(axis=(0, 1))
         seen_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
-        return np.concatenate([np.tensordot(labels - content, features), seen_pairs - pairs.ravel()])
+        return np.concatenate(
+            [np.tensordot(labels - content, features), seen_pairs - pairs.ravel()]
+        )

@@ -50,7 +50,8 @@ class Mixer:
         """Deal out ``weights`` again and again to the sources, by code point with null last."""
         names = self._sources.rows.select("origin.source")
         ranked = with_row_number(names, [F.asc_nulls_last("source")], "place", start=0)
-        weight = F.get(F.lit(list(map(float, weights))), (F.col("place") % len(weights)).cast("int"))
+        turn = (F.col("place") % len(weights)).cast("int")
+        weight = F.get(F.lit(list(map(float, weights))), turn)
         return ranked.select("source", weight.alias("weight"))
 
     def plan(
@@ -67,7 +68,9 @@ class Mixer:
         """
         if isinstance(weights, Mapping):
             pairs = [(source, float(weight)) for source, weight in weights.items()]
-            weights = self._sizes.sparkSession.createDataFrame(pairs, "source string, weight double")
+            weights = self._sizes.sparkSession.createDataFrame(
+                pairs, "source string, weight double"
+            )
         listed = weights.groupBy(self._origin.alias("origin")).agg(F.sum("weight").alias("weight"))
         sources = self._sources.rows.join(listed, "origin", "left").withColumns(
             {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * max_epochs}
@@ -79,7 +82,7 @@ class Mixer:
         return self._with_cutoffs(sources.select("origin", "source_size", target.alias("target")))
 
     def takings(self, plan: DataFrame) -> DataFrame:
-        """For each row its ``size``, its source's figures, its ``copies`` and the words ``taken``."""
+        """Each row's ``size``, its source's figures, its ``copies`` and the words ``taken``."""
         copies = _copies(F.col("draw"), F.col("epochs"), F.col("cutoff"))
         return spread_join(self._sizes, plan.withColumn("origin", self._origin), "origin").select(
             "doc_id",
@@ -108,7 +111,9 @@ class Mixer:
         """
         wanted, size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
         epochs = F.call_function("div", wanted, size).alias("epochs")
-        search = targets.select("*", epochs, (wanted % size).alias("missing"), F.lit(0).alias("prefix"))
+        search = targets.select(
+            "*", epochs, (wanted % size).alias("missing"), F.lit(0).alias("prefix")
+        )
         known = [*targets.columns, "epochs", "missing"]
         so_far = Window.partitionBy("origin").orderBy("prefix")
         for shift in reversed(range(0, DIGITS * DIGIT_BITS, DIGIT_BITS)):

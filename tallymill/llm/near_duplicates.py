@@ -174,7 +174,8 @@ def _compare_with_pivots(
         (size + F.size("pivot_shingles")).alias("sizes"),
         F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint").alias("common"),
     ).withColumn("alike", similarity.reaches(F.col("common"), F.col("sizes") - F.col("common")))
-    best = F.max(F.when(F.col("alike"), F.struct("crowd", "pivot"))).over(Window.partitionBy("node"))
+    linked_pivot = F.when(F.col("alike"), F.struct("crowd", "pivot"))
+    best = F.max(linked_pivot).over(Window.partitionBy("node"))
     family = F.coalesce(best["pivot"], F.col("node"))
     return compared.select("pivot", "node", "alike", "weight", family.alias("family"))
 
@@ -195,15 +196,11 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarit
     core, outer = F.col("core_blocks"), F.col("outer_blocks")
     block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+    tile = F.struct("pivot", F.least(block, "partner"), F.greatest(block, "partner"))
     seats = (
         salted_join(members, unsettled.where(outer > 0), "pivot")
         .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .select(
-            F.struct("pivot", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
-            "node",
-            "family",
-            in_core.alias("in_core"),
-        )
+        .select(tile.alias("tile"), "node", "family", in_core.alias("in_core"))
     )
     tiles = seats.join(sets.hint("merge"), "node").groupBy("tile")
     return tiles.applyInArrow(

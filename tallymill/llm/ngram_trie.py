@@ -1,8 +1,9 @@
 """One shard of a trigram model, as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
 The three levels hold the previous word, the words that followed it, and the words that came before
-each such pair. A node's children are stored as their symbols plus the last value of the node before,
-which makes each level one rising sequence. A child is found by a successor search from that base.
+each such pair. A node's children are stored as their symbols plus the last value of the node
+before, which makes each level one rising sequence. A child is found by a successor search from that
+base.
 
 Each order is smoothed towards the one below with a Dirichlet prior (MacKay and Peto, 1995)::
 
@@ -54,7 +55,7 @@ class Settings:
 
 
 class Lexicon:
-    """The symbols, which every task knows: the frequent words' hashes and counts, commonest first."""
+    """The symbols that all tasks know, from the frequent words' hashes, commonest first."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, settings: Settings) -> None:
         self.settings = settings
@@ -67,7 +68,7 @@ class Lexicon:
         self.probabilities = weights / settings.denominator
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's text, its trigram as rows of (previous, own, earlier), and the rare words."""
+        """Each token's text, its trigram in rows (previous, own, earlier), and the rare words."""
         words = Words(pc.ascii_lower(texts))
         hashes = words.vocabulary_hashes().view(np.int64)
         symbols = pc.index_in(hashes, pa.array(self._hashes)).fill_null(RARE - 2).to_numpy() + 2
@@ -97,7 +98,8 @@ class Shard:
         self._lexicon = lexicon
         self._levels = [_Level(*buffers[start : start + 4]) for start in (0, 4, 8)]
         self._pair_logs, self._context_logs, self._triple_logs = map(PackedInts, buffers[12:15])
-        self._rare_words, self._rare_counts = np.frombuffer(buffers[15], "<i8"), PackedInts(buffers[16])
+        self._rare_words = np.frombuffer(buffers[15], "<i8")
+        self._rare_counts = PackedInts(buffers[16])
 
     @staticmethod
     def write(
@@ -143,10 +145,12 @@ class Shard:
         pairs = self._levels[1].find(self._levels[0].find(root, contexts)[context_of], words)
         triples = self._levels[2].find(pairs[pair_of], earlier)
 
-        unseen = prior * lexicon.probabilities[words] / (lexicon.counts[contexts[context_of]] + prior)
+        backoff = prior / (lexicon.counts[contexts] + prior)
+        unseen = backoff[context_of] * lexicon.probabilities[words]
         of_pair = _logs_at(self._pair_logs, pairs, np.log10(unseen))
         as_context = _logs_at(self._context_logs, pairs, np.zeros(len(pairs)))
-        return (_logs_at(self._triple_logs, triples, of_pair[pair_of]) + as_context[pair_of])[key_of]
+        of_triple = _logs_at(self._triple_logs, triples, of_pair[pair_of])
+        return (of_triple + as_context[pair_of])[key_of]
 
     def rare_counts(self, words: np.ndarray) -> np.ndarray:
         """How often each of these hashes was seen in training."""

@@ -59,8 +59,9 @@ def train_line_labeller(
     )
     lines = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
     lines = lines.withColumn("lines", map_texts(_line_features, "text", "array<array<double>>"))
+    starts = F.sequence(F.lit(0), F.size("lines"), F.lit(_RUN_LINES))
     runs = (
-        lines.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("lines"), F.lit(_RUN_LINES))))
+        lines.withColumn("start", F.explode(starts))
         .withColumn("run", F.slice("lines", F.col("start") + 1, _RUN_LINES))
         .select(F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw"), "run", "label")
         .orderBy("draw", "run")
@@ -93,7 +94,8 @@ def judge_quality(
     - ``kept``: the base rules are passed and the share is reached; a tie passes.
 
     Only ``text`` is looked at, all of it. Lines without a word are not labelled. A null or empty
-    text has zero counts and fails. Rows are judged one by one, so repeated ones get the same answer.
+    text has zero counts and fails. Rows are judged one by one, so repeated ones get the same
+    answer.
     """
     fields = [*(f"{name} bigint" for name in COUNTS), "content_chars bigint", "lines array<int>"]
     found = map_texts(lambda texts: _examine(texts, labeller), "text", ", ".join(fields))

@@ -28,7 +28,8 @@ def default_tokenizer() -> str:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 80% of their word pairs."""
-    return near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS), Similarity(shingle_words=2))
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    return near_duplicate_groups(documents, Similarity(shingle_words=2))
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

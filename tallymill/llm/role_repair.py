@@ -30,7 +30,7 @@ class Edit(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class TurnRules:
-    """Which roles may open a conversation, follow each other and close it, and what repairs cost."""
+    """Which roles may open a chat, follow each other and close it, and what repairs cost."""
 
     opening: Sequence[str] = ("system", "user")
     following: Mapping[str, Sequence[str]] = field(
@@ -49,7 +49,7 @@ class TurnRules:
     def repair(
         self, roles: Sequence[str | None], start: int = OUTSIDE, end: int = OUTSIDE
     ) -> list[tuple[str | None, Edit]]:
-        """Each turn's new role and edit. Ending outside adds an entry for closing, without a role."""
+        """Each turn's new role and edit. Ending outside adds a closing entry without a role."""
         tables = self._tables(roles, closes=end == OUTSIDE)
         path = cheapest_path([costs for costs, _ in tables], start, end)
         steps = zip(tables, path, path[1:])

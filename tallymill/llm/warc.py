@@ -78,7 +78,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, level: int
     records = pages.select(F.concat(header, html, F.lit("\r\n\r\n")).cast("binary").alias("record"))
 
     prepare_workers(spark)
-    receipts = checkpoint(records.mapInArrow(write_partition, "file string, records bigint"), "warc")
+    receipts = checkpoint(
+        records.mapInArrow(write_partition, "file string, records bigint"), "warc"
+    )
     filesystem.write_text(spark, f"{folder}/_SUCCESS", "")
     return receipts.rows
 

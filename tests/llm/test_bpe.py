@@ -20,7 +20,9 @@ from tallymill.llm.queries import default_tokenizer, token_report
 from tests.llm.support import ODD_DOCUMENTS, documents_of, sample_table, with_clashing_columns
 from tests.support import plan_of, rows_of, sample_dir
 
-FRAGMENTS = ("'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\u00a0", "\u2028", "<|endoftext|>", "<|")
+FRAGMENTS = (
+    "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\u00a0", "\u2028", "<|endoftext|>", "<|"
+)
 FRAGMENTS += ("a", "the", "ing", "é", "한", "😀", "0", "00", "½", "-", "=", ".", "\0", "\u0301")
 
 
@@ -68,7 +70,8 @@ def test_a_token_that_no_merging_reaches_is_never_used(tmp_path):
     config["model"]["vocab"] = {text: n for n, text in enumerate("abc bc ab aa aab a b c".split())}
     config["model"]["merges"] = ["b c", "a b", "a a", "ab c", "a ab"]
     (tmp_path / "small.json").write_text(json.dumps(config))
-    small, library = Vocabulary(str(tmp_path / "small.json")), Tokenizer.from_str(json.dumps(config))
+    small = Vocabulary(str(tmp_path / "small.json"))
+    library = Tokenizer.from_str(json.dumps(config))
     assert_same_ids(small, library, *map("".join, product("abc", repeat=7)))
     with pytest.raises(ValueError, match="lacks a byte"):
         small.encode(pa.array(["d"]))
@@ -84,7 +87,9 @@ def test_the_report_digests_the_librarys_ids_and_encodes_once(spark, library):
     expected = []
     for row in sample_table("documents", "sf0.001").to_pylist():
         ids, text = packed(library, row["text"]), row["text"].encode()
-        expected.append((row["doc_id"], len(ids) // 4, *(sha256(x).hexdigest() for x in (ids, text))))
+        expected.append(
+            (row["doc_id"], len(ids) // 4, *(sha256(x).hexdigest() for x in (ids, text)))
+        )
     assert plan_of(report).count("convert_pieces") == 1 and "Exchange" not in plan_of(report)
     assert rows_of(report) == sorted(expected)
 
@@ -100,7 +105,9 @@ def test_odd_rows_survive_the_round_trip(spark):
 def test_decoding_repairs_broken_characters_and_skips_unknown_ids(spark, library):
     random = Random(2)
     broken = [[random.randrange(400) for _ in range(8)] + [50_256] for _ in range(200)]
-    rows = spark.createDataFrame(zip([*broken, [64, None, -1, 50_257, 10**6, 65], None]), "ids array<int>")
+    rows = spark.createDataFrame(
+        zip([*broken, [64, None, -1, 50_257, 10**6, 65], None]), "ids array<int>"
+    )
     decoded = rows.select(BytePairCodec(spark, default_tokenizer()).decode("ids")).collect()
     expected = library.decode_batch(broken, skip_special_tokens=False)
     assert [text for (text,) in decoded] == [*expected, "ab", ""]

@@ -87,7 +87,9 @@ def test_a_conversation_in_parts_is_repaired_as_cheaply_as_whole(spark):
     rows = [t for n, size in lengths.items() for t in turns_of(n, random.choices("suuaa?", k=size))]
     chats = chats_of(spark, rows + rows[:20])
     whole = {row.conv_id: row.cost for row in format_chats(chats).collect()}
-    parts = rows_of(format_chats(chats, template=BRIEF, part_turns=4), "conv_id", "part", "text", "cost")
+    parts = rows_of(
+        format_chats(chats, template=BRIEF, part_turns=4), "conv_id", "part", "text", "cost"
+    )
     for conv_id, size in lengths.items():
         _, numbers, texts, costs = zip(*(part for part in parts if part[0] == conv_id))
         assert numbers == tuple(range(-(-size // 4))) and sum(costs) == whole[conv_id]
@@ -114,7 +116,9 @@ def test_odd_turns(spark):
 
 
 def test_every_sample_conversation_becomes_legal_and_keeps_its_turns(spark):
-    chats = {row.conv_id: row.text for row in chat_transcripts(spark, sample_dir("sf0.01")).collect()}
+    chats = {
+        row.conv_id: row.text for row in chat_transcripts(spark, sample_dir("sf0.01")).collect()
+    }
     for turn in sample_table("conversations").to_pylist():
         assert turn["text"] in chats[turn["conv_id"]]
     for text in chats.values():

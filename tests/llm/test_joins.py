@@ -24,7 +24,9 @@ def skewed(spark):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one_in_even_tasks(spark, skewed, how):
-    table = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    table = spark.range(0, 30_000, 2).select(
+        F.col("id").alias("key"), (-F.col("id")).alias("value")
+    )
     joined = salted_join(skewed, table, "key", how)
     assert rows_of(joined) == rows_of(skewed.join(table, "key", how), *joined.columns)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

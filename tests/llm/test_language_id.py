@@ -23,7 +23,9 @@ from tests.support import rows_of, sample_dir
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return documents_of(spark, [(n, prose(n, 100, lang), lang) for lang in SYLLABLES for n in range(30)])
+    return documents_of(
+        spark, [(n, prose(n, 100, lang), lang) for lang in SYLLABLES for n in range(30)]
+    )
 
 
 @pytest.fixture(scope="module")

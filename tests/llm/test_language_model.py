@@ -64,7 +64,8 @@ class PlainModel:
         of_class = self.rare_weight if symbol == RARE else own
         chance = of_class / self.total
         for context, prior in zip(self.contexts_of(history), self.priors):
-            chance = (self.seen[context, symbol] + prior * chance) / (self.contexts[context] + prior)
+            weight = self.seen[context, symbol] + prior * chance
+            chance = weight / (self.contexts[context] + prior)
         return chance * own / of_class
 
     def assert_scored(self, row, text):
@@ -88,7 +89,10 @@ def rambling(seed, count):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(0, 40) | st.integers(0, 2**45), min_size=1), st.lists(st.integers(0, 2**46)))
+@given(
+    st.lists(st.integers(0, 40) | st.integers(0, 2**45), min_size=1),
+    st.lists(st.integers(0, 2**46)),
+)
 def test_elias_fano_gives_back_its_values_and_their_successors(values, others):
     values.sort()
     sequence = EliasFano(*EliasFano.encode(np.array(values)))
@@ -124,7 +128,9 @@ def test_a_stored_model_of_many_shards_scores_like_the_plain_one(spark, out):
     for row, text in zip(scored, texts, strict=True):
         plain.assert_scored(row, text)
 
-    forwards, backwards = (sum(row.score for row in rows) for rows in (scored[:100], scored[100:200]))
+    forwards, backwards = (
+        sum(row.score for row in rows) for rows in (scored[:100], scored[100:200])
+    )
     assert backwards < sum(row.base_score for row in scored[:100]) < 1.3 * forwards
     shards = json.loads((out / "model.json").read_text())["settings"]["shards"]
     assert len(list(out.glob("shards/*.arrow"))) == shards > 40
@@ -138,7 +144,9 @@ def test_odd_rows_are_learned_from_and_scored_one_by_one(spark):
     def base_of(text):
         return sum(log10(plain.words[token] + 1) for token in plain.tokens(text))
 
-    given = sorted(ODD_DOCUMENTS, key=lambda row: (row[0] or 0, len(words_of(row[1])), base_of(row[1])))
+    given = sorted(
+        ODD_DOCUMENTS, key=lambda row: (row[0] or 0, len(words_of(row[1])), base_of(row[1]))
+    )
     scored.sort(key=lambda row: (row.doc_id or 0, row.n_tokens, row.base_score))
     for row, (doc_id, text, *_) in zip(scored, given, strict=True):
         assert row.doc_id == doc_id

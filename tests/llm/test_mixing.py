@@ -43,7 +43,9 @@ def mixer(documents):
 )
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(mixer, weights, budget, targets):
     takings = mixer.takings(mixer.plan(weights, budget))
-    totals = takings.groupBy("source", "target").agg(F.sum("taken"), F.max("copies"), F.min("copies"))
+    totals = takings.groupBy("source", "target").agg(
+        F.sum("taken"), F.max("copies"), F.min("copies")
+    )
     totals = totals.collect()
     assert_same_rows([row[:2] for row in totals], zip(SIZES, map(float, targets)))
     for _, target, taken, most, fewest in totals:

@@ -109,7 +109,10 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_pairs_of_half_keys_find_as_many_pairs_as_predicted(spark):
     similarity = Similarity(shingle_words=1, half_keys=6)
-    texts = [run_of(100 * (n // 2) + 5 * (n % 2), 100 * (n // 2) + 45 + 5 * (n % 2)) for n in range(2_000)]
+    texts = [
+        run_of(100 * (n // 2) + 5 * (n % 2), 100 * (n // 2) + 45 + 5 * (n % 2))
+        for n in range(2_000)
+    ]
     keys = table_keys(F.sort_array("halves"))
     sketched = numbered(spark, texts).withColumn("halves", similarity.sketch("text")["half_keys"])
     tables = [set(own) for _, own in rows_of(sketched.select("doc_id", keys))]

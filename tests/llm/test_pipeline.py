@@ -46,7 +46,8 @@ def test_every_stage_takes_effect_although_executors_keep_being_lost(spark, data
     monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
     rows = corpus_pipeline.run(spark, data_dir).collect()
     copies = Counter((row.source, row.doc_id) for row in rows)
-    assert sorted((source, n) for (source, _), n in copies.items()) == [("a", 1)] * 10 + [("b", 2)] * 10
+    kinds = Counter((source, count) for (source, _), count in copies.items())
+    assert kinds == {("a", 1): 10, ("b", 2): 10}
     library = Tokenizer.from_file(default_tokenizer())
     for row in rows:
         assert row.token_ids == library.encode(CLEAN[row.doc_id][1]).ids

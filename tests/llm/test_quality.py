@@ -45,11 +45,14 @@ def score_of(model, features, labels):
 
 def test_the_counts_equal_those_of_plain_loops(spark):
     random = Random(4)
-    # Made-up junk, with few distinct pieces so that lines and windows repeat within and across texts.
+    # Made-up junk, with few distinct pieces so that lines and windows repeat within and across
+    # texts.
     pieces = ["a", "a ", "a ", "A ", "b ", "é😀#|", "\n", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(random.choices(pieces, k=random.randrange(120))) for _ in range(400)]
     texts += [f"{prose(1, 5)} {prose(1, 5)} {prose(2, rest)}" for rest in (39, 40)]
-    judged = rows_of(judge_quality(numbered(spark, texts), UNTRAINED), "doc_id", *COUNTS, "base_failed")
+    judged = rows_of(
+        judge_quality(numbered(spark, texts), UNTRAINED), "doc_id", *COUNTS, "base_failed"
+    )
     assert [row[1:] for row in judged] == list(map(counts_of, texts))
     assert [row[-1] for row in judged[-2:]] == [True, False]
 
@@ -75,7 +78,9 @@ def test_the_gradient_is_the_slope_of_the_enumerated_likelihood():
         model = LineCrf(values[:2], values[2:].reshape(2, 2))
         return sum(
             score_of(model, lines, own)
-            - np.logaddexp.reduce([score_of(model, lines, way) for way in product((0, 1), repeat=5)])
+            - np.logaddexp.reduce(
+                [score_of(model, lines, way) for way in product((0, 1), repeat=5)]
+            )
             for lines, own in zip(features, labels)
         )
 
@@ -119,7 +124,9 @@ def test_held_out_sample_labels_are_predicted(spark):
 
 
 def test_the_report_has_the_counts_of_every_sample_document(spark):
-    report = rows_of(quality_report(spark, sample_dir("sf0.001")), "doc_id", *COUNTS, "base_failed", "kept")
+    report = rows_of(
+        quality_report(spark, sample_dir("sf0.001")), "doc_id", *COUNTS, "base_failed", "kept"
+    )
     documents = sample_table("documents", "sf0.001").sort_by("doc_id").to_pylist()
     assert [row[:-1] for row in report] == [(d["doc_id"], *counts_of(d["text"])) for d in documents]
     assert not any(failed and kept for *_, failed, kept in report)
@@ -128,7 +135,9 @@ def test_the_report_has_the_counts_of_every_sample_document(spark):
 def test_odd_rows_and_labels(spark):
     documents = with_clashing_columns(documents_of(spark, ODD_DOCUMENTS))
     rows = [(None, 1, 0), (1, 0, 0), (2, None, None), (4, 1, 0), (4, 0, 0), (7, 1, 0), (7, 1, 0)]
-    labeller = train_line_labeller(documents, spark.createDataFrame(rows, LABELS.ddl), sample_size=50)
+    labeller = train_line_labeller(
+        documents, spark.createDataFrame(rows, LABELS.ddl), sample_size=50
+    )
     judged = judge_quality(documents, labeller).select(*COUNTS, "base_failed", "kept").collect()
     expected = [counts_of(row[1]) for row in ODD_DOCUMENTS]
     assert list(map(tuple, judged)) == [(*counts, not counts[-1]) for counts in expected]

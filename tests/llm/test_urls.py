@@ -18,7 +18,8 @@ def urls_of(spark, urls):
 
 def test_canonical_forms(spark):
     cases = {
-        "HTTPS://user@WWW.Example.com.:443/A/b//?z=1&utm_source=x&&a=2#top": "example.com/A/b?a=2&z=1",
+        "HTTPS://user@WWW.Example.com.:443/A/b//": "example.com/A/b",
+        "http://example.com/a?z=1&utm_source=x&&a=2#top": "example.com/a?a=2&z=1",
         "http://example.com": "example.com",
         "http://example.com/?ref=feed": "example.com",
         "http://example.com:8080/?refresh": "example.com:8080?refresh",
@@ -34,7 +35,9 @@ def test_canonical_forms(spark):
 def test_the_longest_rule_wins_over_the_list(spark):
     cases = {
         "http://A.Example.COM/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/listed": ("example.com", "/EN/listed", "com/", "allow"),
         "http://example.com?to=b://c/en/": ("example.com", "", None, "allow"),
@@ -43,7 +46,9 @@ def test_the_longest_rule_wins_over_the_list(spark):
         "example.org/listed": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = ["ftp://example.org/listed", "http://example.com/EN/listed", "example.org/listed", None]
+    listed = [
+        "ftp://example.org/listed", "http://example.com/EN/listed", "example.org/listed", None
+    ]
     judged = filter_urls(urls_of(spark, cases), urls_of(spark, listed * 2), RULES)
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == list(cases.values())

@@ -87,7 +87,9 @@ def test_the_audit_finds_each_kind_of_damage_and_looks_nowhere_else(spark, tmp_p
         for side in (0, 1)
     )
     compared, compare = [], fixity._compare_spans
-    monkeypatch.setattr(fixity, "_compare_spans", lambda *two: compared.extend(two) or compare(*two))
+    monkeypatch.setattr(
+        fixity, "_compare_spans", lambda *two: compared.extend(two) or compare(*two)
+    )
     findings = locate_damage(first, second)
     assert rows_of(findings, "file", "offset", "verdict", "url", "readable_in_second") == [
         ("cut.warc.gz", len(a), "missing", "u0", None),
