@@ -112,7 +112,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def failing_ids(rows: DataFrame, checks: Sequence[Check], id_column: str) -> DataFrame:
-    """``column_name``, ``test_name``, ``row_id`` and ``failing_rows`` for each check and id that fail.
+    """``column_name``, ``test_name``, ``row_id`` and ``failing_rows`` per failed check and id.
 
     All rows that share an id fail its uniqueness, and no other column can be checked for that here.
     """

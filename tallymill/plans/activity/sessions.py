@@ -23,8 +23,9 @@ def activity_sessions(spark: SparkSession, data_dir: str, *, gap_minutes: float
     moment = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '0001-01-01'"), "created_at")
     event = F.struct("moment", "log_id", "created_at", "action_name")
 
-    # Events in one slot of the gap's length always share a session. Totalling the slots first leaves
-    # the windows a number of rows per user that the calendar bounds, however busy the user is.
+    # Events in one slot of the gap's length always share a session. Totalling the slots first
+    # leaves the windows a number of rows per user that the calendar bounds, however busy the user
+    # is.
     slots = (
         read_table(spark, data_dir, USER_LOGS)
         .where(F.isnotnull("created_at"))

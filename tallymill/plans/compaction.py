@@ -17,11 +17,14 @@ def compact_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     """Fold the deferred merges of the facts and the indicator tables into their own files.
 
     Run it now and then, while no other job writes these tables. It keeps reading them cheap, and
-    lets programs that open the Parquet files directly see the changes. No row changes, and a stopped
-    run can be repeated. Returns each stored table with the number of batches that were folded in.
+    lets programs that open the Parquet files directly see the changes. No row changes, and a
+    stopped run can be repeated. Returns each stored table with the number of batches that were
+    folded in.
     """
     workspace = Workspace(spark, out_dir)
-    tables = [workspace.table(spec) for spec in (STORED_VIEWINGS, BAR_INDICATORS, LATEST_INDICATORS)]
+    tables = [
+        workspace.table(spec) for spec in (STORED_VIEWINGS, BAR_INDICATORS, LATEST_INDICATORS)
+    ]
     tables.append(model_table(workspace, FACT_VIEWLOG))
     folded = [(table.spec.name, table.compact()) for table in tables if table.exists()]
     return spark.createDataFrame(folded, "table_name string, batches int")

@@ -70,7 +70,9 @@ def history_for(table: StoredTable, updates: DataFrame) -> DataFrame:
     if lacking.count:
         older = table.read((date.min, start)).where(F.col("trade_date") < start)
         bars = bars.union(older.join(lacking.rows, "symbol"))
-    before = top_k_per_key(bars.where(is_earlier), ["symbol"], [F.desc("trade_date")], LONG_FRAME - 1)
+    before = top_k_per_key(
+        bars.where(is_earlier), ["symbol"], [F.desc("trade_date")], LONG_FRAME - 1
+    )
     return before.drop("place").union(bars.where(~is_earlier)).drop("first_day")
 
 

@@ -1,9 +1,9 @@
 """Each viewer's best movies under their own taste, without scoring every movie for every viewer.
 
 The space of tastes is cut into ever smaller cubes. Within a cube, each movie's score has a lowest
-and a highest possible value. A movie whose highest is below the lowest of enough others is among the
-best for nobody in there, and is not passed on to the smaller cubes. Viewers then score only their
-own cube's shortlist, and no candidate is missed.
+and a highest possible value. A movie whose highest is below the lowest of enough others is among
+the best for nobody in there, and is not passed on to the smaller cubes. Viewers then score only
+their own cube's shortlist, and no candidate is missed.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ def best_unwatched(
 
     cube = SaltedKey.measure(occupied, "cube")
     seated = cube.spread(occupied.select("user_id", "taste", "cube"), ["user_id"])
-    scored = cube.join(seated, listed).select(*PAIR, (F.col("movie_effect") + appeal()).alias("score"))
+    score = F.col("movie_effect") + appeal()
+    scored = cube.join(seated, listed).select(*PAIR, score.alias("score"))
     unwatched = scored.join(watched, list(PAIR), "anti")
     return top_k_per_key(unwatched, ["user_id"], [F.desc("score"), "movie_id"], count)
 
@@ -83,8 +84,8 @@ def _in_smaller_cubes(listed: DataFrame, occupied: DataFrame, side: float) -> Da
     centre = F.array(
         *(F.col("centre")[n] + (F.bit_get(corner, F.lit(n)) - 0.5) * side for n in DIMENSIONS)
     )
-    parts = listed.withColumn("corner", F.explode(F.lit(list(range(8))))).withColumn("centre", centre)
-    named = parts.drop("corner").withColumn("cube", _cube())
+    parts = listed.withColumn("corner", F.explode(F.lit(list(range(8)))))
+    named = parts.withColumn("centre", centre).drop("corner").withColumn("cube", _cube())
     return star_join(named, {"cube": occupied.select("cube").distinct()}, "semi")
 
 
@@ -104,6 +105,7 @@ def _shortened(listed: DataFrame, side: float) -> DataFrame:
         .withColumn("place", F.row_number().over(Window.partitionBy("cube").orderBy(F.desc("bar"))))
         .where(F.col("place") == F.col("needed"))
     )
-    measured = star_join(listed, {"cube": Snapshot(bars.select("cube", "bar"), "bars").rows}, "left")
+    stored_bars = Snapshot(bars.select("cube", "bar"), "bars").rows
+    measured = star_join(listed, {"cube": stored_bars}, "left")
     kept = measured.where(F.isnull("bar") | (rank(middle + slack) >= F.col("bar")))
     return Snapshot(kept.drop("bar").hint("rebalance"), "shortlists").rows

@@ -76,7 +76,7 @@ def on_grid(value: Column, step: float = FACTOR_STEP) -> Column:
 
 
 def _normal_equations(given: str) -> list[Column]:
-    """Aggregates: the matrix ``a<i><j>`` and the right side ``b<i>`` of one id's ridge regression."""
+    """Aggregates: the matrix ``a<i><j>`` and the right side ``b<i>`` of one id's regression."""
     factor, ridge = F.col(given), RIDGE + RIDGE_PER_RATING * F.count("*")
     matrix = [
         (F.sum(factor[i] * factor[j]) + (ridge if i == j else 0)).alias(f"a{i}{j}")
@@ -92,7 +92,9 @@ def _solution() -> Column:
         def cell(row: int, column: int) -> Column:
             return F.col(f"b{row}" if column % 3 == replaced else f"a{row}{column % 3}")
 
-        minors = [cell(1, n + 1) * cell(2, n + 2) - cell(1, n + 2) * cell(2, n + 1) for n in DIMENSIONS]
+        minors = [
+            cell(1, n + 1) * cell(2, n + 2) - cell(1, n + 2) * cell(2, n + 1) for n in DIMENSIONS
+        ]
         return sum(cell(0, n) * minors[n] for n in DIMENSIONS)
 
     whole = determinant()

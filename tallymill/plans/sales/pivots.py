@@ -48,7 +48,8 @@ def sales_pivot_export(
 ) -> DataFrame:
     """Export the zero-filled matrix of all categories as CSV, and return it cell by cell.
 
-    The cells stay rows and each line is assembled as text, so there may be any number of categories.
+    The cells stay rows and each line is assembled as text, so there may be any number of
+    categories.
 
     The export has a line per day, and a column per category in code point order. The result has a
     row for every cell, with the category's ``column_no`` from 1.
@@ -69,7 +70,9 @@ def sales_pivot_export(
         return F.concat_ws(",", first, in_order["field"]).alias("line")
 
     header = categories.agg(line(F.lit("date"), as_field(F.col("category"))))
-    lines = cells.groupBy("sale_date").agg(line(F.col("sale_date"), cells.total_sales.cast("string")))
+    lines = cells.groupBy("sale_date").agg(
+        line(F.col("sale_date"), cells.total_sales.cast("string"))
+    )
     path = Workspace(spark, out_dir).path("exports", "sales_pivot")
     write_csv_lines(header.scalar(), lines, "sale_date", path)
     return cells

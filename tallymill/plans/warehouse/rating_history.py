@@ -92,7 +92,9 @@ def rating_versions(observations: DataFrame) -> DataFrame:
         neighbours = rows.select("movie_id", number, F.col(column).alias(name))
         return rows.join(neighbours, ["movie_id", "number"], "left")
 
-    values = observations.select("movie_id", "vote_average", F.col("fetched_at").alias("valid_from"))
+    values = observations.select(
+        "movie_id", "vote_average", F.col("fetched_at").alias("valid_from")
+    )
     order = ["movie_id", "valid_from"]
     compared = beside(with_row_number(values, order, "number"), -1, "vote_average", "previous")
     changes = compared.where("vote_average IS DISTINCT FROM previous").select(values.columns)

@@ -60,9 +60,8 @@ def warehouse_refresh_run(
         return conform(fill_defaults(exported.agg(*figures), nulls), _EXPORT_SUMMARY)
 
     exports = write_exports(workspace, models)
-    return union_all(map(summary, exports, exports.values())).join(failures, "model", "left").fillna(
-        {"test_failures": 0}
-    )
+    summaries = union_all(map(summary, exports, exports.values()))
+    return summaries.join(failures, "model", "left").fillna({"test_failures": 0})
 
 
 @job
@@ -75,8 +74,8 @@ def view_fact_reconciliation(
     version of each viewing in the sources. A viewing is ``missing`` if the model lacks it, and
     ``stale`` if the ``changed_columns`` differ.
 
-    The findings are stored under ``reports/fact_findings`` and counted before the model is repaired,
-    which changes no other row. Returns them; a second run has none.
+    The findings are stored under ``reports/fact_findings`` and counted before the model is
+    repaired, which changes no other row. Returns them; a second run has none.
     """
     workspace = Workspace(spark, out_dir)
     logged, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)

@@ -24,7 +24,9 @@ class ChangeFolders:
         """The numbers of the batches that the table's own files do not reflect yet."""
         names, compacted = filesystem.names_in(self._spark, self._root), self._compacted()
         later = (int(name) for name in names if name.isdigit() and int(name) > compacted)
-        return sorted(n for n in later if filesystem.exists(self._spark, f"{self._root}/{n}/_SUCCESS"))
+        return sorted(
+            n for n in later if filesystem.exists(self._spark, f"{self._root}/{n}/_SUCCESS")
+        )
 
     def read(self, batches: list[int]) -> DataFrame:
         """The latest row of each key in one or more batches."""

@@ -18,11 +18,11 @@ _LONGEST_LOCAL_PATH_BYTES, _LONGEST_REMOTE_PATH_BYTES = 4_095, 1_024
 def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame:
     """Have the executors store each row's ``text`` as the UTF-8 file ``<root>/<key>``.
 
-    Returns a receipt per file: the row without its text, plus the ``stored_path`` below the root and
-    the ``stored_bytes`` and ``stored_first_line`` as read back. Files are written when the receipts
-    are computed, so save these once. A file that already has the right content is left alone, so a
-    retried task or a rerun writes only what is missing. ``root`` is a URI that both Spark and Arrow
-    understand.
+    Returns a receipt per file: the row without its text, plus the ``stored_path`` below the root
+    and the ``stored_bytes`` and ``stored_first_line`` as read back. Files are written when the
+    receipts are computed, so save these once. A file that already has the right content is left
+    alone, so a retried task or a rerun writes only what is missing. ``root`` is a URI that both
+    Spark and Arrow understand.
 
     The stored path is the key, unless a file system cannot hold that. A name that is empty, ``.``
     or ``..``, has a NUL, is too long, or would be both a file and a folder gets a stand-in: its
@@ -67,7 +67,8 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
             path = f"{folders[-1]}/{names[-1]}"
             if len(folders) == len(names) and is_legal(names[-1]) and fits(path):
                 found = system.get_file_info(path).type
-                if found == fs.FileType.File or (found == fs.FileType.NotFound and not is_also_folder):
+                is_free = found == fs.FileType.NotFound and not is_also_folder
+                if is_free or found == fs.FileType.File:
                     return path
             rests = ("/".join(names[depth:]) for depth in range(len(folders)))
             return list(filter(fits, map(posixpath.join, folders, map(stand_in, rests))))[-1]
@@ -111,7 +112,9 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
 def _folders_of(files: DataFrame, key: str) -> DataFrame:
     """The folders that the keys need, known in advance so that no task puts a file there."""
     depths = F.sequence(F.lit(0), F.regexp_count(key, F.lit("/")))
-    folders = F.transform(depths, lambda n: F.call_function("substring_index", F.col(key), F.lit("/"), n))
+    folders = F.transform(
+        depths, lambda n: F.call_function("substring_index", F.col(key), F.lit("/"), n)
+    )
     return files.select(F.explode(folders).alias(key), F.lit(True).alias("_is_folder")).distinct()
 
 

@@ -41,7 +41,7 @@ class Feed:
 
 
 def with_document(responses: DataFrame, fields: str) -> DataFrame:
-    """Replace each body by its ``document``, a struct of these fields, or by null if it is unusable.
+    """Replace each body by its ``document``, a struct of these fields, or null if unusable.
 
     A response is usable if the call succeeded and its body is one well-formed JSON object. Such a
     body is never passed over: if Spark cannot hold it, the job fails and names the response.

@@ -93,7 +93,9 @@ class StoredTable:
             return rows
         changes = self._changes.read(batches)
         _, unchanged = by_changed_key(rows, changes, self.spec.key)
-        return unchanged.union(self.spec.partitioning.within(changes, period) if period else changes)
+        return unchanged.union(
+            self.spec.partitioning.within(changes, period) if period else changes
+        )
 
     def recover(self) -> None:
         """Publish the staged merge, if there is one. Only the table's writer may call this."""

@@ -86,6 +86,8 @@ class Workspace:
         text = filesystem.read_text(self.spark, self.path("reports", f"{name}.json"))
         return json.loads(text or "{}")
 
-    def _locate(self, spec: TableSpec, area: str, starts_as: DataFrame | None = None) -> StoredTable:
+    def _locate(
+        self, spec: TableSpec, area: str, starts_as: DataFrame | None = None
+    ) -> StoredTable:
         path = self.path(area, f"{spec.name}.{spec.file_format}")
         return StoredTable(self.spark, spec, path, starts_as)

@@ -21,7 +21,11 @@ class TableStream:
     """An input table as a stream of its files. ``rows`` has the table's declared schema."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        spec: TableSpec,
+        files_per_batch: int | None = None,
     ) -> None:
         if not has_table(spark, data_dir, spec):
             raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
@@ -34,7 +38,8 @@ class TableStream:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A plain path has to be a folder, whereas a pattern matches a single file as well.
         pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-        self.rows = reader.option("recursiveFileLookup", True).parquet(pattern).select(*spec.columns)
+        files = reader.option("recursiveFileLookup", True).parquet(pattern)
+        self.rows = files.select(*spec.columns)
 
     def run(
         self,
@@ -45,7 +50,7 @@ class TableStream:
         every: str | None = None,
         state_partitions: int | None = None,
     ) -> None:
-        """Pass each batch of new or changed ``rows`` to ``write_batch``, from where ``name`` stopped.
+        """Pass each batch of ``rows`` to ``write_batch``, from where the stream ``name`` stopped.
 
         A stream that has state commits every partition of it in every batch, and keeps the number
         that it first started with. ``state_partitions`` holds that down where the state is small.
@@ -53,12 +58,13 @@ class TableStream:
         The stream fails once a job has replaced files of its input, whose rows would count twice.
         """
         checkpoint = workspace.path("checkpoints", name)
-        first_edition = f"{checkpoint}/input_edition"
-        if not filesystem.exists(self._spark, first_edition):
-            filesystem.write_text(self._spark, first_edition, edition_of(self._spark, self._path))
+        note = f"{checkpoint}/input_edition"
+        if not filesystem.exists(self._spark, note):
+            filesystem.write_text(self._spark, note, edition_of(self._spark, self._path))
+        first_edition = filesystem.read_text(self._spark, note)
 
         def check_and_write(batch: DataFrame, batch_id: int) -> None:
-            if edition_of(self._spark, self._path) != filesystem.read_text(self._spark, first_edition):
+            if edition_of(self._spark, self._path) != first_edition:
                 raise RuntimeError(f"{self._path} has been replaced: start anew in another out_dir")
             write_batch(batch, batch_id)
 

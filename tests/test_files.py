@@ -46,10 +46,15 @@ def test_a_landing_key_opens_its_file_and_others_stay_in_their_dated_folder(spar
     arrivals = [(n, key, "2025-12-08", key) for n, key in enumerate(legal + impossible)]
     inputs.add("landed_files", arrivals)
     for _ in range(2):
-        filed = rows_of(dated_folder_landing(spark, inputs.path, out_dir=out), "arrival_id", "landing_key")
+        filed = rows_of(
+            dated_folder_landing(spark, inputs.path, out_dir=out), "arrival_id", "landing_key"
+        )
         assert [(out / "files" / key).read_text() for _, key in filed[: len(legal)]] == legal
-        assert sorted(contents(out / "files/raw/2025/12/08_월").values()) == sorted(legal + impossible)
-    receipts = rows_of(spark.read.parquet(str(out / "reports/filed_arrivals")), "arrival_id", "stored_path")
+        of_the_day = contents(out / "files/raw/2025/12/08_월")
+        assert sorted(of_the_day.values()) == sorted(legal + impossible)
+    receipts = rows_of(
+        spark.read.parquet(str(out / "reports/filed_arrivals")), "arrival_id", "stored_path"
+    )
     assert [(out / "files" / path).read_text() for _, path in receipts] == legal + impossible
 
 

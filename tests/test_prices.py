@@ -161,7 +161,9 @@ def test_streamed_and_downloaded_bars_share_one_table(spark, inputs, out):
 
 
 def test_a_new_day_needs_nineteen_bars_and_old_months_only_after_a_gap(spark, inputs, out):
-    inputs.add("daily_bars", [*map(bar, range(300)), *(bar(n, "halted") for n in (*range(30), 299))])
+    inputs.add(
+        "daily_bars", [*map(bar, range(300)), *(bar(n, "halted") for n in (*range(30), 299))]
+    )
     table = StoredTable(spark, DAILY_BARS, str(out), read_bars(spark, inputs.path))
     table.create_if_absent()
 

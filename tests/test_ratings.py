@@ -107,9 +107,12 @@ def test_the_picks_equal_those_from_scoring_every_movie(spark, monkeypatch):
     picks = best_unwatched(
         spark.createDataFrame(list(tastes.items()), "user_id long, taste array<double>"),
         spark.createDataFrame(
-            [(n, *movies[n]) for n in movies], "movie_id long, movie_effect double, traits array<double>"
+            [(n, *movies[n]) for n in movies],
+            "movie_id long, movie_effect double, traits array<double>",
+        ),
+        spark.createDataFrame(
+            [(m, u) for u in watched for m in watched[u]], "movie_id long, user_id long"
         ),
-        spark.createDataFrame([(m, u) for u in watched for m in watched[u]], "movie_id long, user_id long"),
         count=5,
     )
     assert rows_of(picks, "user_id", "place", "movie_id") == [
@@ -158,7 +161,9 @@ def test_personal_tastes_beat_one_ranking_for_all_on_held_out_ratings(spark, out
     assert figures["personal_top_rating"] > figures["common_top_rating"]
 
 
-def test_recommendations_do_not_depend_on_broadcasts_or_partitions(request, spark, configure, odd_dir):
+def test_recommendations_do_not_depend_on_broadcasts_or_partitions(
+    request, spark, configure, odd_dir
+):
     usual = assert_recommends_unseen_known_movies(spark, odd_dir)
     request.getfixturevalue("as_if_large")
     configure("spark.sql.shuffle.partitions", "3")

@@ -78,10 +78,13 @@ def things_in(spark, inputs, *bodies):
 
 
 @pytest.mark.parametrize("allowed", ["true", "false"])
-def test_the_last_value_of_a_repeated_json_key_counts_on_any_session(spark, configure, inputs, allowed):
+def test_the_last_value_of_a_repeated_json_key_counts_on_any_session(
+    spark, configure, inputs, allowed
+):
     configure("spark.sql.variant.allowDuplicateKeys", allowed)
     entries = things_in(spark, inputs, '{"list": [{"id": 1, "id": 2}, {"id": null}, {}]}')
-    assert rows_of(entries.selectExpr("entry_no", "to_json(entry.id)")) == [(1, "2"), (2, "null"), (3, None)]
+    ids = entries.selectExpr("entry_no", "to_json(entry.id)")
+    assert rows_of(ids) == [(1, "2"), (2, "null"), (3, None)]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == allowed
 
 
@@ -102,7 +105,9 @@ def test_a_well_formed_response_that_cannot_be_parsed_fails_by_name(spark, input
 def test_nothing_may_follow_or_loosen_a_responses_object(spark, inputs):
     # Deliberately malformed bodies, some of which imitate the parser's end mark.
     good = '{"list": [{"id": 1}]}'
-    tails = [" x", "]", f",{good}", ',{"end_of_body": 0}] <html>', ',"end of response body"] <html>']
+    tails = [
+        " x", "]", f",{good}", ',{"end_of_body": 0}] <html>', ',"end of response body"] <html>'
+    ]
     loose = ["{'list': [{'id': 1}]}", '{"list": [{"id": NaN}]}', f"[{good}]", good[:-1], None]
     entries = things_in(spark, inputs, f" \n{good}\n", *(good + tail for tail in tails), *loose)
     assert rows_of(entries, "response_id") == [(1,)]

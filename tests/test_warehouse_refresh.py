@@ -107,7 +107,9 @@ def test_each_kind_of_data_test_catches_a_bad_stored_build(spark, sources, out):
 
 
 def test_findings_are_stored_before_a_repair_that_a_rerun_completes(spark, sources, out):
-    sources.add("view_updates", [(8, 2, *viewing(1, None, 20, month=6)), (9, 2, *viewing(4, 1.0, 1))])
+    sources.add(
+        "view_updates", [(8, 2, *viewing(1, None, 20, month=6)), (9, 2, *viewing(4, 1.0, 1))]
+    )
     incremental_view_facts(spark, sources.path, out_dir=out)
     with stopping_at(ChangeFolders, "add"):
         view_fact_reconciliation(spark, sources.path, out_dir=out)
@@ -125,7 +127,9 @@ def test_findings_are_stored_before_a_repair_that_a_rerun_completes(spark, sourc
 def test_a_late_response_splits_a_stored_version_of_a_rating(spark, tmp_path, out):
     def page(response_id, day, *votes):
         results = [{"id": 7, "vote_average": vote} for vote in votes]
-        return response(response_id, "movie_page", {"results": results}, fetched_at=f"2025-10-0{day}")
+        return response(
+            response_id, "movie_page", {"results": results}, fetched_at=f"2025-10-0{day}"
+        )
 
     def history_after(name, *pages):
         folder = InputFolder(tmp_path / name)

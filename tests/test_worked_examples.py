@@ -72,10 +72,19 @@ TABLES = {
     ],
     "api_responses": [
         response(1, "standings", {"table": [team("N", "2", 3), team("S", 1, "x")]}, league_id=4),
-        response(2, "standings", {"table": [team("N", 1, "6"), team("N", 9, 9), team("S", 2, 4), team("W", 3, 0)]}, league_id=4),
+        response(
+            2,
+            "standings",
+            {"table": [team("N", 1, "6"), team("N", 9, 9), team("S", 2, 4), team("W", 3, 0)]},
+            league_id=4,
+        ),
         response(3, "standings", {"table": []}, league_id=4),
-        response(4, "leagues", {"countries": [{"idLeague": "4", "strLeague": "Old", "strSport": "S"}]}),
-        response(5, "leagues", {"countries": [{"idLeague": 4, "strLeague": "New"}, {"idLeague": "x"}]}),
+        response(
+            4, "leagues", {"countries": [{"idLeague": "4", "strLeague": "Old", "strSport": "S"}]}
+        ),
+        response(
+            5, "leagues", {"countries": [{"idLeague": 4, "strLeague": "New"}, {"idLeague": "x"}]}
+        ),
         response(6, "leagues", {"countries": [{"idLeague": 5}]}, http_status=500),
         response(7, "leagues", '{"countries": [{"idLeague": 6}]} <html>'),
     ],
@@ -100,8 +109,12 @@ TABLES = {
 # Each job, optionally with the columns to compare, and the rows that it must return.
 EXAMPLES = {
     "category_sales": [("", 10**10, 1e10), ("Toys", 0, None), ("toys", 2_000, 500.0)],
-    "weekday_sales": [("Monday", 0, 2_020, 1_010.0), ("Tuesday", 1, -44, -22.0), ("Wednesday", 2, 30, 30.0)],
-    "date_category_sales": [(MON, "Toys", 0), (MON, "toys", 2_020), (TUE, "toys", -50), (WED, "toys", 30)],
+    "weekday_sales": [
+        ("Monday", 0, 2_020, 1_010.0), ("Tuesday", 1, -44, -22.0), ("Wednesday", 2, 30, 30.0)
+    ],
+    "date_category_sales": [
+        (MON, "Toys", 0), (MON, "toys", 2_020), (TUE, "toys", -50), (WED, "toys", 30)
+    ],
     "distinct_dates": [(MON,), (TUE,), (WED,)],
     "sales_describe column_name value_count min_value q1 q2 q3": [
         ("quantity", 6, 1.0, 2.75, 7.5, 10.0),
@@ -113,7 +126,9 @@ EXAMPLES = {
         ("toys", TUE, -50, None, None, False),
         ("toys", WED, 30, None, None, False),
     ],
-    "sales_pivot_filled sale_date toys pets unlisted": [(MON, 2_020, 0, 0), (TUE, -50, 0, 0), (WED, 30, 0, 0)],
+    "sales_pivot_filled sale_date toys pets unlisted": [
+        (MON, 2_020, 0, 0), (TUE, -50, 0, 0), (WED, 30, 0, 0)
+    ],
     "monthly_discount_impact": [(MARCH, "toys", 4, 3, 2_000, Decimal("199.5"), Decimal("1800.5"))],
     "late_sales_lines": [(0, 4, 966, False), (10, 1, 1_010, True), (None, 1, 30, None)],
     "repeated_sales_impact": [(MON, "toys", 1, 1_010, 2_020)],
@@ -131,7 +146,10 @@ EXAMPLES = {
         (2000, 1, at("23:50:00"), datetime(2025, 3, 4, 0, 10), "login", "", 2, 0),
     ],
     "bar_rule_violations": [
-        *(("A", TUE, rule) for rule in ("high_below_low", "close_out_of_range", "volume_not_positive")),
+        *(
+            ("A", TUE, rule)
+            for rule in ("high_below_low", "close_out_of_range", "volume_not_positive")
+        ),
         ("A", THU, "close_out_of_range"),
         ("A", FRI, "negative_price"),
     ],
@@ -170,14 +188,20 @@ EXAMPLES = {
         (2, "bars/bad.csv", NOON, 2, 7, "failed"),
         (3, "bars/empty.csv", NOON, 0, 0, "failed"),
     ],
-    "stream_monthly_bars": [("A", MARCH, 4, 100, 105, -1, 60, 6_000), ("B", MARCH, 5, 10, 12, 9, 11, 15)],
-    "csv_file_profile arrival_id row_count column_count": [(1, 2, 7), (2, 2, 7), (3, 0, 0), (4, 2, 5)],
+    "stream_monthly_bars": [
+        ("A", MARCH, 4, 100, 105, -1, 60, 6_000), ("B", MARCH, 5, 10, 12, 9, 11, 15)
+    ],
+    "csv_file_profile arrival_id row_count column_count": [
+        (1, 2, 7), (2, 2, 7), (3, 0, 0), (4, 2, 5)
+    ],
     "response_health endpoint state response_count entry_count": [
         *[("standings", "usable", 2, 6), ("standings", "empty", 1, 0)],
         *[("leagues", "usable", 2, 3), ("leagues", "failed", 1, 0), ("leagues", "malformed", 1, 0)],
     ],
     "football_leagues": [(4, "New", None)],
-    "standings_movement": [(4, "N", 1, 6, 1, 3), (4, "S", 2, 4, -1, None), (4, "W", 3, 0, None, None)],
+    "standings_movement": [
+        (4, "N", 1, 6, 1, 3), (4, "S", 2, 4, -1, None), (4, "W", 3, 0, None, None)
+    ],
     "view_history_union origin view_id": [
         *(("stored", view_id) for view_id in range(1, 6)),
         *(("update", view_id) for view_id in (1, None, None)),
@@ -234,8 +258,16 @@ def test_the_result_is_as_worked_out(spark, data_dir, example):
             ],
         ),
         ("weekend_viewing", "quarter = 1", [(2024, 1, 26, 65, 0, 0), (2025, 1, 26, 64, 1, 3)]),
-        ("viewing_calendar", "is_weekend AND view_rows > 0", [(SAT, 2025, 3, 8, 1, 5, "Saturday", True, 1)]),
-        ("indicator_null_profile", "column_name IN ('change_rate', 'ma_5')", [("change_rate", 8, 3), ("ma_5", 8, 8)]),
+        (
+            "viewing_calendar",
+            "is_weekend AND view_rows > 0",
+            [(SAT, 2025, 3, 8, 1, 5, "Saturday", True, 1)],
+        ),
+        (
+            "indicator_null_profile",
+            "column_name IN ('change_rate', 'ma_5')",
+            [("change_rate", 8, 3), ("ma_5", 8, 8)],
+        ),
         (
             "describe_bars",
             "column_name = 'change_rate'",
