@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.sizes import estimated_bytes, is_small
 from tallymill.session import shuffle_partitions
+from tallymill.sources.scratch import Snapshot
 
 # No key with a smaller share of the rows counts as hot, so there are at most 1,000 hot keys.
 SMALLEST_HOT_SHARE = 0.001
@@ -93,7 +94,20 @@ def star_join(
 
 
 def flag_parents(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``has_<key>`` for each key: whether the table listed under it has the row's value."""
-    flags = {key: f"has_{key}" for key in parents}
-    known = {key: rows.select(key, F.lit(True).alias(flags[key])) for key, rows in parents.items()}
-    return star_join(facts, known, "left").fillna(False, list(flags.values()))
+    """Add ``has_<key>`` for each key: whether the table listed under it has the row's value.
+
+    Of a large table, the values that it lacks are found first, from the facts' distinct ones. They
+    are usually few enough to be broadcast, and the facts then stay where they are.
+    """
+    marks, flags = {}, {}
+    for key, parent in parents.items():
+        flag, is_listed = f"has_{key}", F.isnotnull(f"has_{key}")
+        listed = parent.select(key)
+        if is_small(listed):
+            flags[flag] = is_listed
+        else:
+            orphans = facts.select(key).distinct().join(listed, key, "anti")
+            listed = Snapshot(orphans, "orphans").rows
+            flags[flag] = ~is_listed & F.isnotnull(key)
+        marks[key] = listed.withColumn(flag, F.lit(True))
+    return star_join(facts, marks, "left").withColumns(flags)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallymill.actions import run_together
 from tallymill.jobs import job
-from tallymill.operators.sizes import is_small
 from tallymill.operators.statistics import count_tables
 from tallymill.plans.warehouse.catalogue import genre_records, movie_records
 from tallymill.plans.warehouse.dimensions import reload_bridge, reload_dimension
@@ -24,7 +23,6 @@ from tallymill.plans.warehouse.star import (
     clear_dependents,
 )
 from tallymill.sources.inputs import API_RESPONSES, GENRES, MOVIES, VIEW_LOGS, VIEWERS, read_tables
-from tallymill.sources.scratch import Snapshot
 from tallymill.sources.workspace import Workspace
 
 
@@ -77,9 +75,6 @@ def reload_fact(
 ) -> None:
     """Replace the fact table by the viewings that have all their parents; set the others aside."""
     checked = check_viewings(viewings, movies, viewers)
-    if not (is_small(movies.select("movie_id")) and is_small(viewers.select("user_id"))):
-        # Joins that shuffle cost more to repeat for the second output than to keep.
-        checked = Snapshot(checked, "checked-viewings").rows
     inserted, rejected = run_together(
         workspace.spark,
         lambda: workspace.table(VIEW_LOGS).replace(checked.where(F.isnull("reject_reason"))),
