@@ -15,7 +15,7 @@ from tallymill.llm.minhash import Similarity
 from tallymill.llm.mixing import Mixer
 from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.quality import judge_quality, train_line_labeller
-from tallymill.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, in_fold
+from tallymill.llm.tables import CONVERSATIONS, DOCUMENTS, in_fold, read_labels
 from tallymill.sources.inputs import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -85,7 +85,7 @@ def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document, with a line labeller that is trained on ``labels``."""
     documents = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    labeller = train_line_labeller(documents, read_table(spark, data_dir, LABELS))
+    labeller = train_line_labeller(documents, read_labels(spark, data_dir))
     judged = judge_quality(documents, labeller)
     counted = judged.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("bigint"))
     return counted.drop("text", "boilerplate_lines")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.conform import empty_table
+from tallymill.sources.inputs import has_table, read_table
 from tallymill.sources.schema import TableSpec
 
 DOCUMENTS = TableSpec(
@@ -31,6 +33,13 @@ CONVERSATIONS = TableSpec(
 )
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels; no rows for a corpus that nobody has labelled yet."""
+    if has_table(spark, data_dir, LABELS):
+        return read_table(spark, data_dir, LABELS)
+    return empty_table(spark, LABELS.columns)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. False without an id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

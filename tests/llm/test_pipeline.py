@@ -71,7 +71,6 @@ def test_a_stage_on_odd_rows(spark, data_dir, name, doc_ids):
     assert Counter(row.doc_id for row in result.collect()) == Counter(doc_ids)
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    for spec in (DOCUMENTS, LABELS):
-        spark.createDataFrame([], spec.ddl).write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+def test_an_empty_corpus_without_labels_passes_through_every_stage(spark, tmp_path):
+    documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
