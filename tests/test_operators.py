@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tallymill.operators.checks import AcceptedValues, NotNull, Unique, run_checks
 from tallymill.operators.conform import MissingColumnsError, conform, fill_defaults
 from tallymill.operators.joins import SaltedKey, star_join
-from tallymill.operators.merge import after_mark, flag_inserts, upsert, upsert_columns
+from tallymill.operators.merge import (
+    after_mark,
+    flag_inserts,
+    high_mark,
+    upsert,
+    upsert_columns,
+)
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import earliest_per_key, latest_per_key, top_k
 from tallymill.operators.rolling import DailySeries
@@ -159,8 +165,8 @@ def test_the_first_sound_record_of_a_new_key_is_inserted(spark):
 
 def test_only_rows_strictly_after_the_mark_pass_unless_there_is_none(spark):
     rows = spark.createDataFrame([(4,), (5,), (6,), (None,)], "t int")
-    assert rows_of(after_mark(rows.where("t <= 5"), rows, "t")) == [(6,)]
-    assert rows_of(after_mark(rows.where("t IS NULL"), rows, "t")) == rows_of(rows)
+    assert rows_of(after_mark(rows, "t", high_mark(rows.where("t <= 5"), "t"))) == [(6,)]
+    assert rows_of(after_mark(rows, "t", high_mark(rows.where("t IS NULL"), "t"))) == rows_of(rows)
 
 
 def test_each_kind_of_check_counts_its_own_failures(spark):
