@@ -12,8 +12,6 @@ Texts are never shuffled. They are read again to list the full sets of the candi
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +25,9 @@ from tallymill.llm.frames import (
     with_group_figures,
 )
 from tallymill.llm.minhash import Similarity, table_keys
-from tallymill.llm.tasks import offsets_of
+from tallymill.llm.tiles import links_between_families
 from tallymill.sources.scratch import Snapshot
 
-# A tile holds two blocks. A node weighs its shingles plus a constant, which bounds the nodes too.
-BLOCK_WEIGHT = 250_000
-NODE_WEIGHT = 100
-
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -98,7 +92,7 @@ def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _full_sets(documents, nodes, candidates.rows, similarity)
     members = checkpoint(_compare_with_pivots(candidates.rows, sets.rows, similarity), "members")
     star_links = members.rows.where("alike").select("pivot", "node")
-    links = star_links.union(_compare_in_tiles(members.rows, sets.rows, similarity))
+    links = star_links.union(links_between_families(members.rows, sets.rows, similarity))
     linked = checkpoint(
         connected_components(links).join(nodes.drop("half_keys"), "node"), "linked"
     ).rows
@@ -160,7 +154,7 @@ def _full_sets(
 def _compare_with_pivots(
     candidates: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Whether each candidate is ``alike``, with the node's ``weight`` and its ``family``.
+    """Whether each candidate is ``alike``, with the node's ``size`` and its ``family``.
 
     The family is the most typical pivot that the node is alike to, or else the node itself, so
     nodes of one family are known to be connected. A node has at most one pivot per table.
@@ -170,65 +164,11 @@ def _compare_with_pivots(
     size = F.size("shingles").cast("bigint")
     compared = both.select(
         *candidates.columns,
-        (size + NODE_WEIGHT).alias("weight"),
+        size.alias("size"),
         (size + F.size("pivot_shingles")).alias("sizes"),
         F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint").alias("common"),
     ).withColumn("alike", similarity.reaches(F.col("common"), F.col("sizes") - F.col("common")))
     linked_pivot = F.when(F.col("alike"), F.struct("crowd", "pivot"))
     best = F.max(linked_pivot).over(Window.partitionBy("node"))
     family = F.coalesce(best["pivot"], F.col("node"))
-    return compared.select("pivot", "node", "alike", "weight", family.alias("family"))
-
-
-def _compare_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the families that meet under a pivot.
-
-    The heaviest family is the core, whose members need not be compared with each other. The core
-    and the outer members are each cut into blocks, and every outer block meets every other block.
-    """
-    families = members.groupBy("pivot", "family").agg(F.sum("weight").alias("weight"))
-    unsettled = families.groupBy("pivot").agg(
-        F.max(F.struct("weight", "family"))["family"].alias("core"),
-        F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("outer_blocks"),
-    )
-    in_core, draw = F.col("family") == F.col("core"), F.xxhash64("node")
-    core, outer = F.col("core_blocks"), F.col("outer_blocks")
-    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tile = F.struct("pivot", F.least(block, "partner"), F.greatest(block, "partner"))
-    seats = (
-        salted_join(members, unsettled.where(outer > 0), "pivot")
-        .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .select(tile.alias("tile"), "node", "family", in_core.alias("in_core"))
-    )
-    tiles = seats.join(sets.hint("merge"), "node").groupBy("tile")
-    return tiles.applyInArrow(
-        lambda tile: _link_families(tile, similarity), "family bigint, other bigint"
-    )
-
-
-def _link_families(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Just enough links to connect all families in a tile that have alike members."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    starts = offsets_of(sizes)
-    codes = sets.flatten().dictionary_encode().indices.to_numpy()
-    uses = np.bincount(codes)
-    # A set with too many shingles that no other has, such as one that quotes a common passage.
-    has_chance = similarity.reaches(np.add.reduceat(uses[codes] > 1, starts[:-1]), sizes)
-
-    given = tile["family"].to_numpy()
-    merged = given.copy()
-    for member in np.flatnonzero(has_chance & ~tile["in_core"].to_numpy()):
-        size = sizes[member]
-        fits = similarity.reaches(np.minimum(sizes, size), np.maximum(sizes, size))
-        rivals = has_chance & fits & (merged != merged[member])
-        if rivals.any():
-            is_own = np.zeros(len(uses), bool)
-            is_own[codes[starts[member] : starts[member + 1]]] = True
-            common = np.add.reduceat(is_own[codes], starts[:-1])
-            alike = rivals & similarity.reaches(common, sizes + size - common)
-            merged[np.isin(merged, merged[alike])] = merged[member]
-    links = np.unique(np.column_stack([merged, given])[merged != given], axis=0)
-    return pa.table({"family": links[:, 0], "other": links[:, 1]})
+    return compared.select("pivot", "node", "alike", "size", family.alias("family"))

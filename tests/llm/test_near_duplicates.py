@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.expected import expected_sql
-from tallymill.llm import near_duplicates
+from tallymill.llm import tiles
 from tallymill.llm.minhash import Similarity, table_keys
 from tallymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallymill.llm.queries import near_duplicate_report
@@ -57,7 +57,7 @@ def test_the_report_on_the_sample_equals_its_statement(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_no_link_is_lost_in_crowds_around_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 3_000)
+    monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 10_000)
     random, original = Random(3), run_of(0, 60).split()
 
     def variant(changes):
@@ -75,6 +75,21 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark, monkeypatch):
     assert rows_of(found) == groups_by_all_pairs(texts, 2)
 
 
+def test_texts_that_only_quote_one_passage_never_reach_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 10_000)
+    lay_out, crowds = tiles._layouts, []
+
+    def lay_out_and_note(members):
+        layouts = lay_out(members)
+        crowds.append(layouts.figures["crowds"])
+        return layouts
+
+    monkeypatch.setattr(tiles, "_layouts", lay_out_and_note)
+    texts = [f"{run_of(0, 60)} {prose(n, 20)}" for n in range(300)]
+    assert near_duplicate_groups(numbered(spark, texts)).where("kept").count() == 300
+    assert crowds[0] > 0 == crowds[1]
+
+
 def test_the_threshold_is_met_exactly_and_short_texts_are_one_shingle(spark):
     at_threshold, below = [run_of(0, 13), run_of(1, 14)], [run_of(20, 32), run_of(21, 33)]
     texts = [*at_threshold, *below, "One two", " one\tTWO\n", "two one", "É", "é", "a a a a a a"]
