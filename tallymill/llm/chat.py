@@ -16,15 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallymill.llm.frames import checkpoint, spread_join, with_group_figures
 from tallymill.llm.role_repair import OUTSIDE, Edit, TurnRules, chained, cheapest_path
 from tallymill.llm.tasks import as_text, prepare_workers
 from tallymill.operators.numbering import with_row_number
 
-_RENDERED = (
-    "text string, reply_spans array<struct<start:bigint,end:bigint>>, n_turns bigint, "
-    "merges bigint, relabels bigint, insertions bigint, cost double"
+_RENDERED = pa.struct(
+    {
+        "text": pa.string(),
+        "reply_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        **dict.fromkeys(("n_turns", "merges", "relabels", "insertions"), pa.int64()),
+        "cost": pa.float64(),
+    }
 )
 
 
@@ -93,10 +98,11 @@ def format_chats(
         for own, (start, end) in zip(turns.to_pylist(), ends.to_pylist()):
             edits = repair(tuple(turn["role"] for turn in own), start, end)
             rows.append(_render([t["text"] for t in own], edits, start, rules.closing, template))
-        return pa.array(rows)
+        return pa.array(rows, _RENDERED)
 
-    rendered = F.arrow_udf(render_all, _RENDERED)("turns", "ends").alias("rendered")
-    return parts.select("chat.conv_id", "part", rendered).select("conv_id", "part", "rendered.*")
+    render = F.arrow_udf(render_all, from_arrow_type(_RENDERED))
+    rendered = parts.withColumn("rendered", render("turns", "ends"))
+    return rendered.select("chat.conv_id", "part", "rendered.*")
 
 
 def _parts_of_long_chats(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
