@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallymill.functions.parsing import computed_once
 from tallymill.operators.sizes import is_small
 from tallymill.session import briefly
 from tallymill.sources.scratch import Snapshot
@@ -37,6 +38,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_results(
+    rows: DataFrame, call: Column, columns_of: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Add the columns that follow from a Python call, which a later filter must not repeat."""
+    result = unused_name(rows, "result")
+    called = rows.withColumn(result, computed_once(call))
+    return called.withColumns(columns_of(F.col(result))).drop(result)
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:

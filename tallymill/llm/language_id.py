@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.llm.frames import with_results
 from tallymill.llm.tasks import map_texts, struct_of
 
 UNDETERMINED = "und"
@@ -90,11 +91,12 @@ def identify_language(
         lang = pa.array(np.where(best > 0, names[winner], UNDETERMINED), pa.string())
         return struct_of(lang=lang, margin=(runner_up - best) / np.maximum(runner_up, 1))
 
-    verdict = map_texts(classify, _letters("text"), "lang string, margin double")
-    is_clear = (verdict["margin"] >= min_margin) & (verdict["lang"] != UNDETERMINED)
-    return documents.withColumns(
-        {"lang_pred": verdict["lang"], "score": verdict["margin"], "accepted": is_clear}
-    )
+    def columns_of(verdict: Column) -> dict[str, Column]:
+        is_clear = (verdict["margin"] >= min_margin) & (verdict["lang"] != UNDETERMINED)
+        return {"lang_pred": verdict["lang"], "score": verdict["margin"], "accepted": is_clear}
+
+    call = map_texts(classify, _letters("text"), "lang string, margin double")
+    return with_results(documents, call, columns_of)
 
 
 def _letters(text: str) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.parsing import computed_once
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.components import connected_components
 from tallymill.llm.frames import (
@@ -144,7 +145,7 @@ def _full_sets(
     wanted = checkpoint(nodes.drop("half_keys").join(involved, "node", "left_semi"), "wanted")
     screen = BlockedBloomFilter(wanted.rows, "identity", wanted.count)
     texts = screen.possible_hits(documents.select(_identity().alias("identity"), "text"))
-    sets = texts.select(similarity.full_set("text").alias("s")).select("s.*")
+    sets = texts.select(computed_once(similarity.full_set("text")).alias("s")).select("s.*")
     named = sets.dropDuplicates(["digest"]).join(wanted.rows.hint("merge"), "digest")
     result = checkpoint(named.select("node", "shingles"), "sets")
     wanted.discard()

@@ -8,9 +8,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.frames import with_results
 from tallymill.llm.line_crf import LineCrf
 from tallymill.llm.tasks import lists_of, map_texts, struct_of
 from tallymill.llm.words import Words, scramble
@@ -97,20 +98,22 @@ def judge_quality(
     text has zero counts and fails. Rows are judged one by one, so repeated ones get the same
     answer.
     """
-    fields = [*(f"{name} bigint" for name in COUNTS), "content_chars bigint", "lines array<int>"]
-    found = map_texts(lambda texts: _examine(texts, labeller), "text", ", ".join(fields))
-    words = found["n_words"]
-    failed = (words < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * words)
-    share = found["content_chars"] / F.greatest(found["word_chars"], F.lit(1))
-    return documents.withColumns(
-        {
+
+    def columns_of(found: Column) -> dict[str, Column]:
+        words = found["n_words"]
+        failed = (words < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * words)
+        share = found["content_chars"] / F.greatest(found["word_chars"], F.lit(1))
+        return {
             **{name: found[name] for name in COUNTS},
             "base_failed": failed,
             "kept": ~failed & (share >= min_content_share),
             "content_share": share,
             "boilerplate_lines": found["lines"],
         }
-    )
+
+    fields = [*(f"{name} bigint" for name in COUNTS), "content_chars bigint", "lines array<int>"]
+    call = map_texts(lambda texts: _examine(texts, labeller), "text", ", ".join(fields))
+    return with_results(documents, call, columns_of)
 
 
 class _Lines:

@@ -21,12 +21,20 @@ from tallymill.sources import filesystem
 
 # Working arrays are many times larger than the text that they are made from.
 PIECE_BYTES = 2 * 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY_HOME = str(Path(__file__).parents[2])
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let a local session's Python workers import the library, even where it is not installed."""
+    """Ready a session for tasks that run this package's code.
+
+    Spark's usual 64 MB per Arrow batch are held several times over outside the heap. Unless the
+    session has its own limit, it gets a lower one, which has to outlast this call because results
+    are lazy. A local session's workers are also shown the library, which need not be installed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * PIECE_BYTES)
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if is_local(spark) and _LIBRARY_HOME not in paths:
@@ -41,7 +49,7 @@ def as_text(column: Column | str) -> Column:
 def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, or arrays, of about ``size`` bytes, or elements."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    piece = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // size
+    piece = offsets_of(length(values).fill_null(0).to_numpy())[:-1] // size
     cuts = np.flatnonzero(np.diff(piece)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 

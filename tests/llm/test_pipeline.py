@@ -12,7 +12,7 @@ import corpus_pipeline
 from tallymill.llm.queries import default_tokenizer
 from tallymill.llm.tables import DOCUMENTS, LABELS
 from tests.llm.support import ODD_DOCUMENTS, documents_of, prose, with_clashing_columns
-from tests.support import lose_what_executors_hold
+from tests.support import lose_what_executors_hold, plan_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -68,6 +68,7 @@ def test_a_stage_on_odd_rows(spark, data_dir, name, doc_ids):
     documents = with_clashing_columns(documents_of(spark, ODD_DOCUMENTS[:-1]))
     result = STAGES[name](spark, documents, data_dir)
     assert name == "bpe_encoding" or result.dtypes == list(DOCUMENTS.columns.items())
+    assert plan_of(result).count("ArrowEvalPython") <= 1
     assert Counter(row.doc_id for row in result.collect()) == Counter(doc_ids)
 
 

@@ -102,7 +102,7 @@ def test_a_doubtful_line_goes_with_its_neighbours_and_the_content_share_decides(
         ([0, 1, 2], False, True),
         (list(range(1, 10)), False, False),
     ]
-    assert plan_of(judged).count("piece_by_piece") == 1
+    assert plan_of(judged.where("kept")).count("piece_by_piece") == 1
 
 
 def test_training_overrules_the_prior(spark):
