@@ -2,7 +2,7 @@
 
 The model grows with the corpus, so it is cut into shards and never broadcast. Instead each block of
 texts sends its trigrams to the shards that hold them and gets a sum per text back. They travel as
-one compressed parcel per block and shard, which takes about four bytes a token.
+one compressed parcel per block and shard, which takes about five bytes a token.
 
 A word has a symbol of its own if it makes up about a millionth of the tokens, which bounds the
 lexicon that tasks share. The others form one class in the trigrams, and within that class each has
@@ -29,7 +29,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.llm.frames import checkpoint, freeing_shuffle_files
-from tallymill.llm.ngram_trie import END_HASH, RARE, Lexicon, Settings, Shard, trigram_keys
+from tallymill.llm.ngram_trie import (
+    END_HASH,
+    RARE,
+    Lexicon,
+    Settings,
+    Shard,
+    trigram_keys,
+    trigrams_of,
+)
 from tallymill.llm.tasks import as_text, pieces, prepare_workers, task_uri
 from tallymill.llm.words import Words
 from tallymill.sources import filesystem
@@ -179,8 +187,9 @@ def _count_words(batches: Batches) -> Batches:
 def _count_trigrams(batches: Batches, lexicon: Lexicon) -> Batches:
     for block in _blocks(batches):
         _, trigrams, _ = lexicon.tokenize(block["text"])
-        _, first, counts = np.unique(trigram_keys(trigrams), return_index=True, return_counts=True)
-        parcels = _parcels(lexicon.shard_of(trigrams[:, first]), *trigrams[:, first], counts)
+        keys, counts = np.unique(trigram_keys(trigrams), return_counts=True)
+        distinct = trigrams_of(keys)
+        parcels = _parcels(lexicon.shard_of(distinct), *distinct, counts)
         yield pa.record_batch({"shard": list(parcels), "trigrams": list(parcels.values())})
 
 
@@ -288,8 +297,8 @@ def _bundles(parcels: Iterable[dict]) -> Iterator[list[dict]]:
 
 def _pack(rows: np.ndarray) -> bytes:
     """Compress 64-bit integers, with the bytes of equal weight next to each other."""
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(*rows.shape, 8)
-    return zstandard.compress(planes.transpose(2, 0, 1).tobytes(), 1)
+    as_bytes = rows.astype("<i8", copy=False).ravel().view(np.uint8).reshape(-1, 8)
+    return zstandard.compress(as_bytes.T.ravel(), 1)
 
 
 def _unpack(packed: bytes | None, rows: int) -> np.ndarray:

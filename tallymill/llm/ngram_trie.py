@@ -91,6 +91,11 @@ def trigram_keys(trigrams: np.ndarray) -> np.ndarray:
     return (trigrams[0] << SYMBOL_BITS | trigrams[1]) << SYMBOL_BITS | trigrams[2]
 
 
+def trigrams_of(keys: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`trigram_keys`."""
+    return np.stack([keys >> 2 * SYMBOL_BITS, keys >> SYMBOL_BITS, keys]) & (2**SYMBOL_BITS - 1)
+
+
 class Shard:
     """A range of the trigrams, and the counts of a share of the rare words."""
 
