@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.actions import cached
 from tallymill.jobs import job
-from tallymill.operators.merge import split_by_key, upsert_columns
+from tallymill.operators.merge import by_changed_key, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.facts import VERSION_ORDER
 from tallymill.plans.warehouse.star import STORED_VIEWINGS
@@ -32,15 +34,29 @@ def stream_view_merge(
     workspace = Workspace(spark, out_dir)
     table = workspace.continued_table(STORED_VIEWINGS, data_dir)
 
-    def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        values = list(VIEW_LOGS.without(*VIEW_LOGS.key))
-        return upsert_columns(stored, changes, VIEW_LOGS.key, values, version=VERSION_ORDER)
-
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         keyed, keyless = split_by_key(updates, VIEW_LOGS.key)
         workspace.set_aside(f"streamed_viewings/batch={batch_id}", keyless)
-        table.upsert(latest_per_key(keyed, VIEW_LOGS.key, VERSION_ORDER), keep_newer)
+        with cached(latest_per_key(keyed, VIEW_LOGS.key, VERSION_ORDER)) as changes:
+            table.upsert(not_outdated(table.read(), changes))
 
     arrivals = TableStream(spark, data_dir, VIEW_UPDATES, files_per_batch)
     arrivals.run(arrivals.rows, workspace, "view_merge", write_batch, every)
     return table.read().select(*VIEW_LOGS.columns)
+
+
+def not_outdated(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes whose version is at least the stored one.
+
+    Only a row that was loaded no earlier than some change can outdate it. That filter reaches the
+    scan, which skips the older parts of the table and reads just ids and versions of the rest.
+    """
+    loaded, version = F.col("created_at"), F.struct(*VERSION_ORDER)
+    # Inside a struct, null counts as the lowest value.
+    (earliest,) = changes.agg(F.min(version)["created_at"].cast("string")).first()
+    if earliest:
+        stored = stored.where(loaded >= F.lit(earliest).cast("timestamp_ntz"))
+    versions = stored.select("view_id", version.alias("rival"))
+    rivals, _ = by_changed_key(versions, changes, VIEW_LOGS.key)
+    compared = changes.join(rivals, "view_id", "left")
+    return compared.where(F.isnull("rival") | (version >= F.col("rival")))
