@@ -23,7 +23,7 @@ from tallymill.llm.tasks import offsets_of
 
 _NONE = -1
 # The whole compatibility table has billions of cells, so only this many, a prime, are remembered.
-_KNOWN_PAIRS = 2_097_143
+_KNOWN_PAIRS = 1_048_573
 # Chunks take their steps together, which a longer one than this would drag out.
 _LONG_CHUNK_BYTES = 100
 

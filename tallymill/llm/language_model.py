@@ -38,14 +38,13 @@ from tallymill.llm.ngram_trie import (
     trigram_keys,
     trigrams_of,
 )
-from tallymill.llm.tasks import as_text, pieces, prepare_workers, task_uri
+from tallymill.llm.tasks import BATCH_BYTES, as_text, pieces, prepare_workers, task_uri
 from tallymill.llm.words import Words
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import scratch_folder
 
 MOST_SYMBOLS = 2**20
 
-_BLOCK_BYTES = 4 * 1024**2
 _BUNDLE_BYTES = 16 * 1024**2
 _PARCELS = pa.schema(
     {
@@ -173,7 +172,7 @@ def _read_settings(spark: SparkSession, folder: str) -> Settings:
 
 
 def _blocks(batches: Batches) -> Batches:
-    return (batch[piece] for batch in batches for piece in pieces(batch["text"], _BLOCK_BYTES))
+    return (batch[piece] for batch in batches for piece in pieces(batch["text"], BATCH_BYTES))
 
 
 def _count_words(batches: Batches) -> Batches:

@@ -20,7 +20,8 @@ from tallymill.session import is_local
 from tallymill.sources import filesystem
 
 # Working arrays are many times larger than the text that they are made from.
-PIECE_BYTES = 2 * 1024**2
+PIECE_BYTES = 1024**2
+BATCH_BYTES = 4 * PIECE_BYTES
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY_HOME = str(Path(__file__).parents[2])
@@ -34,7 +35,7 @@ def prepare_workers(spark: SparkSession) -> None:
     are lazy. A local session's workers are also shown the library, which need not be installed.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 2 * PIECE_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if is_local(spark) and _LIBRARY_HOME not in paths:
@@ -47,11 +48,15 @@ def as_text(column: Column | str) -> Column:
 
 
 def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, or arrays, of about ``size`` bytes, or elements."""
+    """Cut a batch into runs of whole texts, or arrays, of about ``size`` bytes, or elements.
+
+    Once all are worked off, the memory that Arrow kept for reuse goes back to the system.
+    """
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     piece = offsets_of(length(values).fill_null(0).to_numpy())[:-1] // size
     cuts = np.flatnonzero(np.diff(piece)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
