@@ -12,7 +12,7 @@ the probability that its exact count gives it. No word and no n-gram is left out
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict
 from itertools import chain, groupby
 from math import ceil, log10
@@ -21,7 +21,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,7 @@ from tallymill.llm.ngram_trie import (
     trigram_keys,
     trigrams_of,
 )
+from tallymill.llm.parcels import bundles, deal, pack, unpack
 from tallymill.llm.tasks import BATCH_BYTES, as_text, pieces, prepare_workers, task_uri
 from tallymill.llm.words import Words
 from tallymill.sources import filesystem
@@ -45,7 +45,7 @@ from tallymill.sources.scratch import scratch_folder
 
 MOST_SYMBOLS = 2**20
 
-_BUNDLE_BYTES = 16 * 1024**2
+# A block's questions to a shard, or sums for its texts. Its own sums and ids go to shard -1.
 _PARCELS = pa.schema(
     {
         "shard": pa.int64(),
@@ -56,6 +56,7 @@ _PARCELS = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
     }
 )
+# What is added up for each text. The gain is by how much the trigrams raise its base score.
 _SUMS = ("n_tokens", "n_known", "base_score", "gain")
 
 Batches = Iterator[pa.RecordBatch]
@@ -188,7 +189,7 @@ def _count_trigrams(batches: Batches, lexicon: Lexicon) -> Batches:
         _, trigrams, _ = lexicon.tokenize(block["text"])
         keys, counts = np.unique(trigram_keys(trigrams), return_counts=True)
         distinct = trigrams_of(keys)
-        parcels = _parcels(lexicon.shard_of(distinct), *distinct, counts)
+        parcels = deal(lexicon.shard_of(distinct), *distinct, counts)
         yield pa.record_batch({"shard": list(parcels), "trigrams": list(parcels.values())})
 
 
@@ -203,8 +204,8 @@ def _merge_counts(batches: Batches) -> tuple[tuple[np.ndarray, np.ndarray], ...]
     rare = []
     for batch in batches:
         rare.append(batch.select(["word", "count"]).drop_null())
-        for bundle in _bundles(batch.select(["trigrams"]).drop_null().to_pylist()):
-            rows = np.hstack([_unpack(parcel["trigrams"], 4) for parcel in bundle])
+        for bundle in bundles(batch.select(["trigrams"]).drop_null().to_pylist()):
+            rows = np.hstack([unpack(parcel["trigrams"], 4) for parcel in bundle])
             trigrams = added(trigrams, trigram_keys(rows), rows[3])
     words = pa.Table.from_batches(rare)
     return trigrams, added(nothing, words["word"].to_numpy(), words["count"].to_numpy())
@@ -221,13 +222,13 @@ def _ask_shards(batches: Batches, lexicon: Lexicon) -> Batches:
         base = np.where(is_rare, -log10(lexicon.settings.denominator), logs[symbols])
         sums = _sums(owners, n_tokens=None, n_known=is_known, base_score=base, gain=-logs[symbols])
 
-        of_trigrams = _parcels(lexicon.shard_of(trigrams), *trigrams, owners)
-        of_rare = _parcels(rare % shards, rare, owners[is_rare])
+        of_trigrams = deal(lexicon.shard_of(trigrams), *trigrams, owners)
+        of_rare = deal(rare % shards, rare, owners[is_rare])
         rows = [
             {"shard": shard, "trigrams": of_trigrams.get(shard), "rare": of_rare.get(shard)}
             for shard in of_trigrams | of_rare
         ]
-        rows.append({"shard": -1, "sums": _pack(sums), "doc_ids": block["doc_id"].to_pylist()})
+        rows.append({"shard": -1, "sums": pack(sums), "doc_ids": block["doc_id"].to_pylist()})
         yield pa.RecordBatch.from_pylist([row | {"block": number} for row in rows], _PARCELS)
 
 
@@ -236,29 +237,29 @@ def _answer(batches: Batches, uri: str, lexicon: Lexicon) -> Batches:
     parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
     for number, asking in groupby(parcels, itemgetter("shard")):
         shard = Shard.open(uri, number, lexicon) if number >= 0 else None
-        for bundle in _bundles(asking):
+        for bundle in bundles(asking):
             yield pa.RecordBatch.from_pylist(_replies(bundle, shard) if shard else bundle, _PARCELS)
 
 
 def _replies(parcels: list[dict], shard: Shard) -> list[dict]:
-    questions = [_unpack(parcel["trigrams"], 4) for parcel in parcels]
+    questions = [unpack(parcel["trigrams"], 4) for parcel in parcels]
     ends = np.cumsum([rows.shape[1] for rows in questions])
     answers = np.split(shard.log_probabilities(np.hstack(questions)), ends)
     replies = []
     for parcel, rows, logs in zip(parcels, questions, answers):
-        words, owners = _unpack(parcel["rare"], 2)
+        words, owners = unpack(parcel["rare"], 2)
         counts = shard.rare_counts(words)
         of_words = _sums(owners, n_known=counts > 0, base_score=np.log10(counts + 1))
-        sums = _pack(np.hstack([_sums(rows[3], gain=logs), of_words]))
+        sums = pack(np.hstack([_sums(rows[3], gain=logs), of_words]))
         replies.append({"shard": parcel["shard"], "block": parcel["block"], "sums": sums})
     return replies
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
-    """A block's result. The shards are added in their order, so that reruns round alike."""
+    """A block's result. The shards are added in their order, so that reruns agree exactly."""
     doc_ids = pc.list_flatten(parcels["doc_ids"])
     packed = parcels.sort_by("shard")["sums"].to_pylist()
-    owners, *columns = np.hstack([_unpack(sums, len(_SUMS) + 1) for sums in packed])
+    owners, *columns = np.hstack([unpack(sums, len(_SUMS) + 1) for sums in packed])
     totals = [np.bincount(owners, column.view(np.float64), len(doc_ids)) for column in columns]
     return pa.table([doc_ids, *totals], ["doc_id", *_SUMS])
 
@@ -270,37 +271,3 @@ def _sums(owners: np.ndarray, **values: np.ndarray | None) -> np.ndarray:
     for name, addends in values.items():
         rows[_SUMS.index(name)] = np.bincount(owners, addends)[texts]
     return np.vstack([texts, rows.view(np.int64)])
-
-
-def _parcels(shards: np.ndarray, *rows: np.ndarray) -> dict[int, bytes]:
-    """Deal the columns of ``rows`` out to their shards, in order, and pack each shard's."""
-    order = pc.sort_indices(pa.array(shards)).to_numpy()
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    dealt = np.split(np.stack([row[order] for row in rows]), starts[1:], axis=1)
-    return dict(zip(shards[order[starts]].tolist(), map(_pack, dealt)))
-
-
-def _bundles(parcels: Iterable[dict]) -> Iterator[list[dict]]:
-    """Group parcels so that each group is worth a call but bounded in size."""
-    bundle, size = [], 0
-    for parcel in parcels:
-        bundle.append(parcel)
-        packed = (value for value in parcel.values() if isinstance(value, bytes))
-        size += sum(map(zstandard.frame_content_size, packed))
-        if size >= _BUNDLE_BYTES:
-            yield bundle
-            bundle, size = [], 0
-    if bundle:
-        yield bundle
-
-
-def _pack(rows: np.ndarray) -> bytes:
-    """Compress 64-bit integers, with the bytes of equal weight next to each other."""
-    as_bytes = rows.astype("<i8", copy=False).ravel().view(np.uint8).reshape(-1, 8)
-    return zstandard.compress(as_bytes.T.ravel(), 1)
-
-
-def _unpack(packed: bytes | None, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed) if packed else b"", np.uint8)
-    values = np.ascontiguousarray(planes.reshape(8, -1).T).ravel().view("<i8")
-    return values.reshape(rows, -1)
