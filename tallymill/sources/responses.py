@@ -49,7 +49,7 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     # Spark's parser stops after the first value. A mark behind the body exposes trailing junk, and
     # since it is the body's own hash, no body can imitate it.
     mark = F.xxhash64("body")
-    framed = F.format_string(f'[%s,{{"{_END_MARK}":%d}}]', "body", mark)
+    framed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
     is_candidate = (F.col("http_status") == HTTP_OK) & F.col("body").rlike(r"\A\s*\{")
 
     def parse(element: str, **options: str) -> Column:
