@@ -10,17 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.backtracking import BacktrackingEncoder
+from tallymill.llm.chunks import Chunker
 from tallymill.llm.tasks import as_text, lists_of, offsets_of, pieces, prepare_workers, struct_of
 
-# How byte-level BPE cuts a text into chunks, across which nothing is merged.
-_CHUNK = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
 # Vocabulary files spell these bytes as themselves, and the others as U+0100 and up.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -95,12 +91,11 @@ class Vocabulary:
         self._spellings = [spellings.get(token, b"") for token in range(max(spellings) + 1)]
         pairs = (p.split(" ") if isinstance(p, str) else p for p in config["model"]["merges"])
         self._merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        choices = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
-        self._at_special = regex.compile(f"({choices})" if choices else "(?!)")
+        self._chunker = Chunker(self._special)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A chunk that occurs several times is encoded once."""
-        chunks = pa.array(map(self._chunks_of, texts.to_pylist()), pa.list_(pa.string()))
+        chunks = self._chunker.cut(texts)
         distinct = chunks.flatten().dictionary_encode()
         special = pa.array([[token] for token in self._special.values()], pa.list_(pa.int32()))
         special_place = pc.index_in(distinct.dictionary, pa.array(list(self._special), pa.string()))
@@ -117,12 +112,6 @@ class Vocabulary:
         texts = pc.binary_join(spelled, table[-1]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _chunks_of(self, text: str) -> list[str]:
-        chunks = []
-        for part in self._at_special.split(text):
-            chunks += [part] if part in self._special else _CHUNK.findall(part)
-        return chunks
-
     @cached_property
     def _encoder(self) -> BacktrackingEncoder:
         """Built where it is first used, and so once in each Python worker."""

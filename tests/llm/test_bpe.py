@@ -11,6 +11,7 @@ from struct import pack
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -24,6 +25,8 @@ FRAGMENTS = (
     "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\u00a0", "\u2028", "<|endoftext|>", "<|"
 )
 FRAGMENTS += ("a", "the", "ing", "é", "한", "😀", "0", "00", "½", "-", "=", ".", "\0", "\u0301")
+# A letter and a digit that came with Unicode 17.
+FRAGMENTS += ("\ua7ce", "\U00011de0")
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +62,13 @@ def test_neighbouring_tokens_that_tempt_a_greedy_encoder(vocabulary, library):
     assert_same_ids(vocabulary, library, text, "", text.replace(" ", ""), letters)
 
 
+def test_every_assigned_character_is_cut_off_where_the_library_does(vocabulary, library):
+    # A contraction stays whole only after a letter, a digit or white space.
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    runs = (assigned[start : start + 50] for start in range(0, len(assigned), 50))
+    assert_same_ids(vocabulary, library, *("'s".join([*run, "1"]) for run in runs))
+
+
 @pytest.mark.parametrize("unit", ["a", "-", " ", "\n", "0", "ab", "é", "a \n "])
 def test_very_long_runs(vocabulary, library, unit):
     assert_same_ids(vocabulary, library, unit * 100_001)
