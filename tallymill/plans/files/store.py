@@ -12,6 +12,7 @@ from tallymill.functions.csv_text import has_bom, strip_bom
 from tallymill.functions.numbers import kilobytes
 from tallymill.functions.paths import file_name, landing_key
 from tallymill.jobs import job
+from tallymill.operators.ranking import latest_per_key
 from tallymill.sources.inputs import LANDED_FILES, read_table
 from tallymill.sources.landed import ARRIVAL_ORDER, current_files
 from tallymill.sources.objects import write_objects
@@ -39,7 +40,7 @@ def file_inventory(
     sizes = notices.select(
         "object_key", *ARRIVAL_ORDER, F.octet_length("csv_text").cast("bigint").alias("size_bytes")
     )
-    return current_files(sizes).select(
+    return latest_per_key(sizes, ["object_key"], ARRIVAL_ORDER).select(
         "object_key",
         file_name("object_key").alias("file_name"),
         "size_bytes",

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv_text import split_fields, split_records
 from tallymill.functions.parsing import parse_strict
 from tallymill.operators.ranking import latest_per_key
+from tallymill.operators.sizes import is_small
+from tallymill.sources.scratch import Snapshot
 
 ARRIVAL_ORDER = ("landed_at", "arrival_id")
 RECORD_ORDER = (*ARRIVAL_ORDER, "record_no")
@@ -44,8 +46,22 @@ def under_prefix(notices: DataFrame, prefix: str) -> DataFrame:
 
 
 def current_files(notices: DataFrame, path: str = "object_key") -> DataFrame:
-    """What the store holds now: the latest arrival of each ``path``."""
-    return latest_per_key(notices, [path], ARRIVAL_ORDER)
+    """What the store holds now: the latest arrival of each ``path``.
+
+    The paths with several notices are found from the small columns. As long as they can be
+    broadcast, only the texts of their latest arrivals are shuffled, to drop repeated deliveries.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    per_path = notices.groupBy(F.col(path).alias("_path")).agg(
+        F.max(arrival).alias("_latest"), F.count("*").alias("_notices")
+    )
+    repeated = Snapshot(per_path.where("_notices > 1").drop("_notices"), "repeated-paths").rows
+    if not is_small(repeated):
+        return latest_per_key(notices, [path], ARRIVAL_ORDER)
+    same_path = F.col(path).eqNullSafe(F.col("_path"))
+    landed_once = notices.join(repeated, same_path, "anti")
+    latest = notices.join(repeated, same_path & (arrival == F.col("_latest")), "semi")
+    return landed_once.union(latest_per_key(latest, [path], ARRIVAL_ORDER))
 
 
 def record_chunks(notices: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import wall_clock
 from tallymill.sources import filesystem
+from tallymill.sources.scratch import Snapshot
 
 _LONGEST_NAME_BYTES = 255
 # The longest path on a mounted file system, and in an object store.
@@ -102,8 +103,10 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
 
     columns = [f"`{name}` {data_type}" for name, data_type in carried.dtypes]
     receipt = [*columns, "stored_path string", "stored_bytes bigint", "stored_first_line string"]
+    # Once stored, the few clashing keys have a known size, so the texts need not move to meet them.
+    clashes = Snapshot(_folders_of(files, key).join(files, key, "semi"), "clashing-keys").rows
     return (
-        files.join(_folders_of(files, key), key, "left")
+        files.join(clashes, key, "left")
         .select(*carried.columns, "_is_folder", F.col(text).cast("binary").alias("_content"))
         .mapInArrow(store, ", ".join(receipt))
     )

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tallymill.plans.files.store import csv_strip_bom, dated_folder_landing, file_inventory
 from tallymill.plans.football.feeds import football_fixtures_export, football_standings_export
-from tests.support import BOM, read_csv_export, read_report, response, rows_of
+from tallymill.sources.inputs import LANDED_FILES, read_table
+from tallymill.sources.landed import current_files
+from tallymill.sources.objects import write_objects
+from tests.support import BOM, plan_of, read_csv_export, read_report, response, rows_of
 
 
 def contents(root):
@@ -14,6 +19,25 @@ def contents(root):
     return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_latest_arrival_of_each_path_is_current_once(spark, configure, inputs, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    twice = [(2, "twice", "2025-12-01", "b"), (3, "late", "2025-12-02", "c")]
+    inputs.add("landed_files", [(1, "once", "2025-12-01", "a"), *twice])
+    inputs.add("landed_files", [(4, "late", "2025-12-01", "old"), *twice])
+    inputs.add("landed_files", [(6, "tied", "2025-12-01", "d"), (5, "tied", "2025-12-01", "old")])
+    files = current_files(read_table(spark, inputs.path, LANDED_FILES))
+    assert rows_of(files, "arrival_id", "csv_text") == [(1, "a"), (2, "b"), (3, "c"), (6, "d")]
+
+
+def test_files_that_landed_once_are_stored_without_a_shuffle(spark, inputs, out):
+    inputs.add("landed_files", [(n, key, "2025-12-01", "text") for n, key in enumerate("aab")])
+    files = current_files(read_table(spark, inputs.path, LANDED_FILES))
+    plan = plan_of(write_objects(files, str(out), "object_key", "csv_text"))
+    above_the_scan, found, _ = plan.partition("FileScan")
+    assert found and "LeftAnti" in above_the_scan and "Exchange" not in above_the_scan
+
+
 def test_clean_files_lose_one_mark_and_nothing_else(spark, inputs, out):
     texts = {"a/한 글.csv": ' a,"b"\r\n\r\n1,2', "empty.csv": "", "twice.csv": f"{BOM}x"}
     inputs.add("landed_files", [(0, "empty.csv", "2025-12-01", "an earlier, longer version")])
