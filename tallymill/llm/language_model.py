@@ -2,11 +2,11 @@
 
 The model grows with the corpus, so it is cut into shards and never broadcast. Instead each block of
 texts sends its trigrams to the shards that hold them and gets a sum per text back. They travel as
-one compressed parcel per block and shard, which takes about five bytes a token.
+one compressed parcel per block and shard.
 
-A word has a symbol of its own if it makes up about a millionth of the tokens, which bounds the
-lexicon that tasks share. The others form one class in the trigrams, and within that class each has
-the probability that its exact count gives it. No word and no n-gram is left out.
+Every word and every n-gram is counted on its own. A word that makes up about a millionth of the
+tokens is in the lexicon that tasks share, and travels as a short symbol. The other, rare words
+travel as their hashes and get their symbols from the shard. The lexicon's size changes no score.
 """
 
 from __future__ import annotations
@@ -15,36 +15,34 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict
 from itertools import chain, groupby
-from math import ceil, log10
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.llm.frames import checkpoint, freeing_shuffle_files
-from tallymill.llm.ngram_trie import (
-    END_HASH,
-    RARE,
-    Lexicon,
-    Settings,
-    Shard,
-    trigram_keys,
-    trigrams_of,
-)
+from tallymill.llm.ngram_trie import END_HASH, RARE, Lexicon, Settings, Shard, distinct_trigrams
 from tallymill.llm.parcels import bundles, deal, pack, unpack
-from tallymill.llm.tasks import BATCH_BYTES, as_text, pieces, prepare_workers, task_uri
+from tallymill.llm.tasks import BATCH_BYTES, as_text, new_file, pieces, prepare_workers, task_uri
 from tallymill.llm.words import Words
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import scratch_folder
 
+# Bounds the broadcast lexicon, not the vocabulary.
 MOST_SYMBOLS = 2**20
+# Stored with a model, because shards of another format would give wrong scores without an error.
+_FORMAT = 2
 
+# A block's counted trigrams for a shard, and the hashes of the rare words that fill their blanks.
+_COUNTS = pa.schema({"shard": pa.int64(), "trigrams": pa.binary(), "rare": pa.binary()})
 # A block's questions to a shard, or sums for its texts. Its own sums and ids go to shard -1.
 _PARCELS = pa.schema(
     {
@@ -77,7 +75,7 @@ class LanguageModel:
         frequent = vocabulary.where(is_frequent | (F.col("word") == END_HASH)).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         lexicon = Lexicon(frequent["word"].to_numpy(), frequent["count"].to_numpy(), self.settings)
-        self._rare_words = vocabulary.where(~is_frequent)
+        self._vocabulary = vocabulary
         self._lexicon = spark.sparkContext.broadcast(lexicon)
         self._shards_uri = task_uri(spark, f"{folder}/shards")
         prepare_workers(spark)
@@ -110,7 +108,7 @@ class LanguageModel:
         shards = max(ceil(tokens / tokens_per_shard), spark.sparkContext.defaultParallelism)
         model = cls(spark, folder, Settings(tokens, distinct, pair_prior, triple_prior, shards))
         sizes = model._write_shards(texts)
-        description = json.dumps({"settings": asdict(model.settings), **sizes})
+        description = json.dumps({"format": _FORMAT, "settings": asdict(model.settings), **sizes})
         filesystem.write_text(spark, f"{folder}/model.json", description)
         return model
 
@@ -145,22 +143,36 @@ class LanguageModel:
         )
 
     def _write_shards(self, texts: DataFrame) -> dict[str, int]:
+        """Count each shard's trigrams into a draft, join the word counts it lacks, and store it."""
+        spark = texts.sparkSession
         lexicon, uri, shards = self._lexicon, self._shards_uri, self.settings.shards
+        drafts = filesystem.FreshFolder(spark, self.folder, "drafts")
+        drafts_uri = task_uri(spark, drafts.path)
+
+        def draft(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
+            yield _draft_shard(batches, key[0].as_py(), drafts_uri, lexicon.value)
 
         def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
-            trigrams, rare = _merge_counts(batches)
-            size = Shard.write(uri, key[0].as_py(), trigrams, rare, lexicon.value)
-            yield pa.record_batch({"trigrams": [len(trigrams[0])], "bytes": [size]})
+            yield _finish_shard(batches, key[0].as_py(), drafts_uri, uri, lexicon.value)
+
+        def by_shard(rows: DataFrame) -> GroupedData:
+            rows = rows.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
+            # A shard is much work even if few rows reach it, so Spark must not merge the tasks.
+            return rows.repartition(shards, "shard").groupBy("shard")
 
         parcels = texts.mapInArrow(
-            lambda batches: _count_trigrams(batches, lexicon.value), "shard bigint, trigrams binary"
+            lambda batches: _count_trigrams(batches, lexicon.value), from_arrow_schema(_COUNTS)
         )
-        rare = self._rare_words.withColumn("shard", F.pmod("word", F.lit(shards)))
-        every_shard = texts.sparkSession.range(shards).toDF("shard")
-        for more in (rare, every_shard):
-            parcels = parcels.unionByName(more, allowMissingColumns=True)
-        receipts = parcels.groupBy("shard").applyInArrow(write, "trigrams bigint, bytes bigint")
-        written = checkpoint(receipts, "shards", trigrams=F.sum("trigrams"), bytes=F.sum("bytes"))
+        try:
+            drafted = by_shard(parcels).applyInArrow(draft, "shard bigint, word bigint")
+            lacking = checkpoint(drafted, "uncounted-words")
+            counted = lacking.rows.join(self._vocabulary, "word")
+            receipts = by_shard(counted).applyInArrow(write, "trigrams bigint, bytes bigint")
+            sizes = {name: F.sum(name) for name in receipts.columns}
+            written = checkpoint(receipts, "shards", **sizes)
+        finally:
+            drafts.remove()
+        lacking.discard()
         written.discard()
         return written.figures
 
@@ -169,7 +181,10 @@ def _read_settings(spark: SparkSession, folder: str) -> Settings:
     description = filesystem.read_text(spark, f"{folder}/model.json")
     if not description:
         raise FileNotFoundError(f"{folder} holds no finished model")
-    return Settings(**json.loads(description)["settings"])
+    stored = json.loads(description)
+    if stored.get("format") != _FORMAT:
+        raise ValueError(f"{folder} holds a model of another format: train it again")
+    return Settings(**stored["settings"])
 
 
 def _blocks(batches: Batches) -> Batches:
@@ -184,50 +199,96 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": hashes, "count": counts})
 
 
-def _count_trigrams(batches: Batches, lexicon: Lexicon) -> Batches:
-    for block in _blocks(batches):
-        _, trigrams, _ = lexicon.tokenize(block["text"])
-        keys, counts = np.unique(trigram_keys(trigrams), return_counts=True)
-        distinct = trigrams_of(keys)
-        parcels = deal(lexicon.shard_of(distinct), *distinct, counts)
-        yield pa.record_batch({"shard": list(parcels), "trigrams": list(parcels.values())})
+def _parcels(
+    trigrams: np.ndarray, rare: np.ndarray, values: np.ndarray, lexicon: Lexicon
+) -> list[dict]:
+    """Each shard's trigrams with a value each. Rare words become blanks and follow as hashes."""
+    shards, is_rare = lexicon.shard_of(trigrams, rare), trigrams >= len(lexicon)
+    of_trigrams = deal(shards, *np.where(is_rare, RARE, trigrams), values)
+    blanks = np.flatnonzero(is_rare)
+    of_rare = deal(shards[blanks % len(shards)], rare[trigrams.take(blanks) - len(lexicon)])
+    return [
+        {"shard": shard, "trigrams": packed, "rare": of_rare.get(shard)}
+        for shard, packed in of_trigrams.items()
+    ]
 
 
-def _merge_counts(batches: Batches) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
-    """The sorted keys and the counts of a shard's trigrams, and the same of its rare words."""
+def _contents(parcels: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parcels' rows side by side, the hashes of their blanks row by row, and where they end."""
+    tables, hashes = [unpack(parcel["trigrams"], 4) for parcel in parcels], []
+    for parcel, rows in zip(parcels, tables):
+        blanks = [np.count_nonzero(row == RARE) for row in rows[:2]]
+        hashes.append(np.split(unpack(parcel["rare"], 1)[0], np.cumsum(blanks)))
+    ends = np.cumsum([rows.shape[1] for rows in tables])
+    return np.hstack(tables), np.concatenate(list(chain(*zip(*hashes)))), ends
 
-    def added(totals: tuple, keys: np.ndarray, counts: np.ndarray) -> tuple:
-        distinct, place = np.unique(np.append(totals[0], keys), return_inverse=True)
-        return distinct, np.bincount(place, np.append(totals[1], counts)).astype(np.int64)
 
-    trigrams = nothing = (np.empty(0, np.int64), np.empty(0, np.int64))
-    rare = []
+def _count_trigrams(batches: Batches, lexicon: Lexicon) -> Batches:
+    for block in _blocks(batches):
+        _, trigrams, rare = lexicon.tokenize(block["text"])
+        trigrams, places = distinct_trigrams(trigrams)
+        parcels = _parcels(trigrams, rare, np.bincount(places), lexicon)
+        yield pa.RecordBatch.from_pylist(parcels, _COUNTS)
+
+
+def _merge_counts(batches: Batches, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's sorted trigrams, their counts, and the sorted hashes of their rare words."""
+    trigrams, counts, rare = np.empty((3, 0), np.int64), *np.empty((2, 0), np.int64)
+    parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for bundle in bundles(filter(itemgetter("trigrams"), parcels)):
+        rows, hashes, _ = _contents(bundle)
+        known = len(rare)
+        rare, places = np.unique(np.append(rare, hashes), return_inverse=True)
+        renumbered = np.append(np.arange(len(lexicon)), len(lexicon) + places[:known])
+        rows.put(np.flatnonzero(rows[:3] == RARE), len(lexicon) + places[known:])
+        trigrams, places = distinct_trigrams(np.hstack([renumbered[trigrams], rows[:3]]))
+        counts = np.bincount(places, np.append(counts, rows[3])).astype(np.int64)
+    return trigrams, counts, rare
+
+
+def _draft_shard(batches: Batches, number: int, uri: str, lexicon: Lexicon) -> pa.RecordBatch:
+    """Store a shard's counts, and return the words that start its pairs but have no count here."""
+    trigrams, counts, rare = _merge_counts(batches, lexicon)
+    first = len(lexicon)
+    rare_counts = np.bincount(trigrams[1], counts, first + len(rare))[first:].astype(np.int64)
+    for name, rows in (("trigrams", [trigrams, counts]), ("rare", [rare, rare_counts])):
+        with new_file(uri, f"{name}-{number}") as sink:
+            sink.write(pack(np.vstack(rows)))
+    is_context = np.bincount(trigrams[0], minlength=first + len(rare))[first:] > 0
+    lacking = rare[is_context & (rare_counts == 0)]
+    return pa.record_batch({"shard": np.full(len(lacking), number), "word": lacking})
+
+
+def _finish_shard(
+    batches: Batches, number: int, drafts_uri: str, uri: str, lexicon: Lexicon
+) -> pa.RecordBatch:
+    """Store a shard from its draft and the word counts that it lacked, and return its sizes."""
+    system, drafts = fs.FileSystem.from_uri(drafts_uri)
+
+    def read(name: str, rows: int) -> np.ndarray:
+        with system.open_input_file(f"{drafts}/{name}-{number}") as source:
+            return unpack(source.read(), rows)
+
+    rows, (rare, rare_counts) = read("trigrams", 4), read("rare", 2).copy()
     for batch in batches:
-        rare.append(batch.select(["word", "count"]).drop_null())
-        for bundle in bundles(batch.select(["trigrams"]).drop_null().to_pylist()):
-            rows = np.hstack([unpack(parcel["trigrams"], 4) for parcel in bundle])
-            trigrams = added(trigrams, trigram_keys(rows), rows[3])
-    words = pa.Table.from_batches(rare)
-    return trigrams, added(nothing, words["word"].to_numpy(), words["count"].to_numpy())
+        found = batch.drop_null()
+        rare_counts[np.searchsorted(rare, found["word"].to_numpy())] = found["count"].to_numpy()
+    size = Shard.write(uri, number, (rows[:3], rows[3]), (rare, rare_counts), lexicon)
+    return pa.record_batch({"trigrams": [rows.shape[1]], "bytes": [size]})
 
 
 def _ask_shards(batches: Batches, lexicon: Lexicon) -> Batches:
     """Each block's questions, and a parcel with its ids and the sums that it can make itself."""
-    shards, logs = lexicon.settings.shards, np.log10(lexicon.probabilities)
+    logs = np.log10((lexicon.counts + 1) / lexicon.settings.denominator)
     first_number = TaskContext.get().partitionId() << 32
     for number, block in enumerate(_blocks(batches), first_number):
         owners, trigrams, rare = lexicon.tokenize(block["text"])
-        symbols, is_rare = trigrams[1], trigrams[1] == RARE
-        is_known = ~is_rare & (lexicon.counts[symbols] > 0)
-        base = np.where(is_rare, -log10(lexicon.settings.denominator), logs[symbols])
-        sums = _sums(owners, n_tokens=None, n_known=is_known, base_score=base, gain=-logs[symbols])
-
-        of_trigrams = deal(lexicon.shard_of(trigrams), *trigrams, owners)
-        of_rare = deal(rare % shards, rare, owners[is_rare])
-        rows = [
-            {"shard": shard, "trigrams": of_trigrams.get(shard), "rare": of_rare.get(shard)}
-            for shard in of_trigrams | of_rare
-        ]
+        # Rare words count as unknown here, and their shards add the difference.
+        symbols = np.where(trigrams[1] < len(lexicon), trigrams[1], RARE)
+        is_known = lexicon.counts[symbols] > 0
+        sums = _sums(owners, n_tokens=None, n_known=is_known, base_score=logs[symbols])
+
+        rows = _parcels(trigrams, rare, owners, lexicon)
         rows.append({"shard": -1, "sums": pack(sums), "doc_ids": block["doc_id"].to_pylist()})
         yield pa.RecordBatch.from_pylist([row | {"block": number} for row in rows], _PARCELS)
 
@@ -242,15 +303,15 @@ def _answer(batches: Batches, uri: str, lexicon: Lexicon) -> Batches:
 
 
 def _replies(parcels: list[dict], shard: Shard) -> list[dict]:
-    questions = [unpack(parcel["trigrams"], 4) for parcel in parcels]
-    ends = np.cumsum([rows.shape[1] for rows in questions])
-    answers = np.split(shard.log_probabilities(np.hstack(questions)), ends)
+    rows, rare, ends = _contents(parcels)
+    is_rare = rows[1] == RARE
+    rows.put(np.flatnonzero(rows[:3] == RARE), shard.symbols_of(rare))
+    columns = (np.split(row, ends) for row in (rows[1], rows[3], is_rare, shard.gains(rows[:3])))
     replies = []
-    for parcel, rows, logs in zip(parcels, questions, answers):
-        words, owners = unpack(parcel["rare"], 2)
-        counts = shard.rare_counts(words)
-        of_words = _sums(owners, n_known=counts > 0, base_score=np.log10(counts + 1))
-        sums = pack(np.hstack([_sums(rows[3], gain=logs), of_words]))
+    for parcel, words, owners, is_rare, gains in zip(parcels, *columns):
+        counts = shard.counts_of(words[is_rare])
+        of_words = _sums(owners[is_rare], n_known=counts > 0, base_score=np.log10(counts + 1))
+        sums = pack(np.hstack([_sums(owners, gain=gains), of_words]))
         replies.append({"shard": parcel["shard"], "block": parcel["block"], "sums": sums})
     return replies
 

@@ -11,7 +11,12 @@ Each order is smoothed towards the one below with a Dirichlet prior (MacKay and
     P(w | g h)  = (P(w | h) + c(g h w) / triple_prior) * triple_prior / (c(g h) + triple_prior)
 
 The last factor depends on the context alone, so it is charged one token early, where ``g h`` is the
-pair at hand. Every token then needs only the shard that has its pair ``h w``.
+pair at hand. So is the backoff ``pair_prior / (c(h) + pair_prior)``, and the trie stores by how
+much an n-gram raises the backoff times ``P(w)``. Every token then needs only the shard that has its
+pair ``h w``.
+
+Frequent words have the lexicon's symbols. A shard numbers its other words after those, in the order
+of their hashes, so every word has a symbol of its own however small the lexicon is.
 """
 
 from __future__ import annotations
@@ -29,12 +34,12 @@ from tallymill.llm.elias_fano import Buffer, EliasFano, PackedInts
 from tallymill.llm.tasks import new_file, offsets_of
 from tallymill.llm.words import Words
 
-# The symbols that stand for the end of a text, which is also its start, and for any rare word.
+# The symbol for the end of a text, which is also its start, and the blank for a word that is known
+# only by its hash. No trie holds the blank, and its count is 0.
 END, RARE = 0, 1
 # The end is counted under the hash of the empty word, which no text contains.
 END_HASH = xxh3_64_intdigest(b"")
-SYMBOL_BITS = 21
-# Log10 probabilities are stored as whole multiples of this, in about ten bits.
+# Log10 factors are stored as whole multiples of this, in about ten bits.
 QUANTUM = 1 / 128
 
 
@@ -61,43 +66,59 @@ class Lexicon:
         self.settings = settings
         is_word = hashes != END_HASH
         self._hashes = hashes[is_word]
-        ends, rare = counts[~is_word].sum(), settings.tokens - counts.sum()
-        self.counts = np.concatenate([[ends, rare], counts[is_word]])
-        weights = self.counts + 1
-        weights[RARE] += max(settings.denominator - weights.sum(), 0)
-        self.probabilities = weights / settings.denominator
+        self.counts = np.concatenate([[counts[~is_word].sum(), 0], counts[is_word]])
+
+    def __len__(self) -> int:
+        return len(self.counts)
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's text, its trigram in rows (previous, own, earlier), and the rare words."""
+        """Each token's text, its trigram in rows (previous, own, earlier), and the rare words.
+
+        The symbols after the lexicon's stand for the rare words, which are given as their hashes.
+        """
         words = Words(pc.ascii_lower(texts))
         hashes = words.vocabulary_hashes().view(np.int64)
         symbols = pc.index_in(hashes, pa.array(self._hashes)).fill_null(RARE - 2).to_numpy() + 2
-        of_words = symbols[words.codes].astype(np.int64)
-        own = np.insert(of_words, np.cumsum(words.counts), END)
+        is_rare = symbols == RARE
+        symbols[is_rare] = len(self) + np.arange(is_rare.sum())
+        own = np.insert(symbols[words.codes].astype(np.int64), np.cumsum(words.counts), END)
         previous = np.roll(own, 1)
         earlier = np.where(previous == END, END, np.roll(own, 2))
         owners = np.repeat(np.arange(len(texts)), words.counts + 1)
-        return owners, np.stack([previous, own, earlier]), hashes[words.codes[of_words == RARE]]
-
-    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        """Cut the pairs, in order, into ranges of equal probability. That splits a hot context."""
-        below = np.cumsum(self.probabilities) - self.probabilities
-        place = below[trigrams[0]] + self.probabilities[trigrams[0]] * below[trigrams[1]]
-        return np.minimum(place * self.settings.shards, self.settings.shards - 1).astype(np.int64)
-
-
-def trigram_keys(trigrams: np.ndarray) -> np.ndarray:
-    """Each trigram as one number that sorts like its path in the trie."""
-    return (trigrams[0] << SYMBOL_BITS | trigrams[1]) << SYMBOL_BITS | trigrams[2]
-
-
-def trigrams_of(keys: np.ndarray) -> np.ndarray:
-    """The inverse of :func:`trigram_keys`."""
-    return np.stack([keys >> 2 * SYMBOL_BITS, keys >> SYMBOL_BITS, keys]) & (2**SYMBOL_BITS - 1)
+        return owners, np.stack([previous, own, earlier]), hashes[is_rare]
+
+    def shard_of(self, trigrams: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The shard of each trigram's pair.
+
+        Pairs of frequent words are cut, in order, into ranges of equal probability, which splits a
+        hot context. Any other pair goes by the hash of its last rare word, so one shard sees every
+        use of a rare word and knows its count.
+        """
+        shards, shares = self.settings.shards, (self.counts + 1) / (self.counts + 1).sum()
+        # A rare word's range is a point in the middle of its shard.
+        starts = np.append((np.cumsum(shares) - shares) * shards, rare % shards + 0.5)
+        shares = np.append(shares, np.zeros(len(rare)))
+        previous, own = trigrams[:2]
+        place = starts[own]
+        place = np.where(own < len(self), starts[previous] + shares[previous] * place, place)
+        return np.minimum(place, shards - 1).astype(np.int64)
+
+
+def distinct_trigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams in the order of their paths, and each given one's place among them."""
+    symbols = int(trigrams.max(initial=0)) + 1
+    pairs = np.ravel_multi_index(trigrams[:2], (symbols, symbols))
+    if symbols**3 > 2**63:
+        # Three symbols do not fit into one key, but the rank of a pair sorts as the pair does.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    keys, places = np.unique(pairs * symbols + trigrams[2], return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    return trigrams.take(examples, axis=1), places
 
 
 class Shard:
-    """A range of the trigrams, and the counts of a share of the rare words."""
+    """A share of the trigrams, and the rare words that they contain."""
 
     def __init__(self, buffers: Sequence[Buffer], lexicon: Lexicon) -> None:
         self._lexicon = lexicon
@@ -114,18 +135,23 @@ class Shard:
         rare: tuple[np.ndarray, np.ndarray],
         lexicon: Lexicon,
     ) -> int:
-        """Store a shard, given sorted keys with their counts, and return its size in bytes."""
-        settings, (keys, counts) = lexicon.settings, trigrams
-        levels = (_, contexts), (context_of, words), (pair_of, _) = _paths(keys)
+        """Store sorted trigrams and rare words, both with counts, and return the size in bytes.
+
+        A rare word needs its count only if it is part of a pair.
+        """
+        settings, (paths, counts) = lexicon.settings, trigrams
+        word_counts = np.append(lexicon.counts, rare[1])
+        levels = (_, contexts), (context_of, words), (pair_of, _) = _levels_of(paths)
         previous, pair_counts = contexts[context_of], np.bincount(pair_of, counts)
-        expected = settings.pair_prior * lexicon.probabilities[words]
-        of_pair = (pair_counts + expected) / (lexicon.counts[previous] + settings.pair_prior)
+        expected = settings.pair_prior * (word_counts[words] + 1) / settings.denominator
+        weights = word_counts[previous] + settings.pair_prior
+        unseen, of_pair = expected / weights, (pair_counts + expected) / weights
         as_context = settings.triple_prior / (pair_counts * (words != END) + settings.triple_prior)
         of_triple = of_pair[pair_of] + counts * (previous[pair_of] != END) / settings.triple_prior
 
         buffers = [buffer for level in levels for buffer in _Level.encode(*level)]
-        for probabilities in (of_pair, as_context, of_triple):
-            buffers.append(PackedInts.encode(np.rint(np.log10(probabilities) / QUANTUM)))
+        for factors in (of_pair / unseen, as_context, of_triple / unseen[pair_of]):
+            buffers.append(PackedInts.encode(np.rint(np.log10(factors) / QUANTUM)))
         buffers += [rare[0].astype("<i8").tobytes(), PackedInts.encode(rare[1])]
         batch = pa.record_batch({"buffer": pa.array(buffers, pa.large_binary())})
         with new_file(folder_uri, _file_name(number)) as sink:
@@ -142,27 +168,33 @@ class Shard:
             buffers = pa.ipc.open_file(source).get_batch(0)["buffer"]
         return cls([memoryview(buffer.as_buffer()) for buffer in buffers], lexicon)
 
-    def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """What each token adds to the log10 probability of its text's symbols."""
-        lexicon, prior = self._lexicon, self._lexicon.settings.pair_prior
-        keys, key_of = np.unique(trigram_keys(trigrams), return_inverse=True)
-        (root, contexts), (context_of, words), (pair_of, earlier) = _paths(keys)
+    def symbols_of(self, rare: np.ndarray) -> np.ndarray:
+        """This shard's symbol for each hash, or the blank if none of its trigrams has the word."""
+        if not len(self._rare_words):
+            return np.full(len(rare), RARE)
+        places = np.minimum(np.searchsorted(self._rare_words, rare), len(self._rare_words) - 1)
+        return np.where(self._rare_words[places] == rare, len(self._lexicon) + places, RARE)
+
+    def counts_of(self, symbols: np.ndarray) -> np.ndarray:
+        """How often training saw each word, which has to end a pair that is sent to this shard."""
+        is_rare = symbols >= len(self._lexicon)
+        counts = self._lexicon.counts[np.where(is_rare, RARE, symbols)]
+        counts[is_rare] = self._rare_counts[symbols[is_rare] - len(self._lexicon)]
+        return counts
+
+    def gains(self, trigrams: np.ndarray) -> np.ndarray:
+        """What each token adds to the log10 probability that its text has under word counts."""
+        prior = self._lexicon.settings.pair_prior
+        paths, path_of = distinct_trigrams(trigrams)
+        (root, contexts), (context_of, words), (pair_of, earlier) = _levels_of(paths)
         pairs = self._levels[1].find(self._levels[0].find(root, contexts)[context_of], words)
         triples = self._levels[2].find(pairs[pair_of], earlier)
 
-        backoff = prior / (lexicon.counts[contexts] + prior)
-        unseen = backoff[context_of] * lexicon.probabilities[words]
-        of_pair = _logs_at(self._pair_logs, pairs, np.log10(unseen))
-        as_context = _logs_at(self._context_logs, pairs, np.zeros(len(pairs)))
+        backoff = np.log10(prior / (self.counts_of(words) + prior))
+        of_pair = _logs_at(self._pair_logs, pairs, np.zeros(len(pairs)))
+        as_context = _logs_at(self._context_logs, pairs, np.zeros(len(pairs))) + backoff
         of_triple = _logs_at(self._triple_logs, triples, of_pair[pair_of])
-        return (of_triple + as_context[pair_of])[key_of]
-
-    def rare_counts(self, words: np.ndarray) -> np.ndarray:
-        """How often each of these hashes was seen in training."""
-        if not len(self._rare_words):
-            return np.zeros_like(words)
-        places = np.minimum(np.searchsorted(self._rare_words, words), len(self._rare_words) - 1)
-        return self._rare_counts[places] * (self._rare_words[places] == words)
+        return (of_triple + as_context[pair_of])[path_of]
 
 
 class _Level:
@@ -188,15 +220,14 @@ class _Level:
         return nodes
 
 
-def _paths(keys: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For sorted distinct keys, each level's nodes as the number of the parent and the symbol."""
+def _levels_of(paths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For sorted distinct trigrams, each level's nodes as the parent's number and the symbol."""
     levels = []
-    for _ in range(3):
-        prefixes = keys >> SYMBOL_BITS
-        is_first = np.diff(prefixes, prepend=-1) > 0
-        levels.append((np.cumsum(is_first) - 1, keys & (2**SYMBOL_BITS - 1)))
-        keys = prefixes[is_first]
-    return levels[::-1]
+    for depth in (2, 1):
+        is_first = np.diff(paths[:depth], prepend=-1).any(axis=0)
+        levels.append((np.cumsum(is_first) - 1, paths[depth]))
+        paths = paths[:depth].compress(is_first, axis=1)
+    return [(np.zeros_like(paths[0]), paths[0]), *levels[::-1]]
 
 
 def _logs_at(stored: PackedInts, nodes: np.ndarray, logs: np.ndarray) -> np.ndarray:

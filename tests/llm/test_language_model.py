@@ -10,10 +10,12 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymill.llm import language_model, ngram_trie
 from tallymill.llm.elias_fano import EliasFano, PackedInts
 from tallymill.llm.language_model import LanguageModel
 from tallymill.llm.ngram_trie import QUANTUM
@@ -28,7 +30,7 @@ from tests.llm.support import (
 )
 from tests.support import rows_of, sample_dir
 
-END, RARE = "", " "
+END = ""
 
 
 class PlainModel:
@@ -38,35 +40,29 @@ class PlainModel:
         self.priors = pair_prior, triple_prior
         self.words = Counter(token for text in texts for token in self.tokens(text))
         self.total = self.words.total() + len(self.words) + 1
-        self.rare_weight = 1 + sum(2 for word in self.words if self.symbol(word) == RARE)
         self.seen, self.contexts = Counter(), Counter()
         for text in texts:
             for history, token in self.events(text):
                 for context in self.contexts_of(history):
-                    self.seen[context, self.symbol(token)] += 1
+                    self.seen[context, token] += 1
                     self.contexts[context] += 1
 
     def tokens(self, text):
         return [*words_of(text, lower=True), END]
 
-    def symbol(self, token):
-        return token if token == END or self.words[token] > 1 else RARE
-
     def events(self, text):
         tokens = [END, *self.tokens(text)]
         return [(tokens[max(n - 2, 0) : n], tokens[n]) for n in range(1, len(tokens))]
 
     def contexts_of(self, history):
-        return [tuple(map(self.symbol, history[-n:])) for n in range(1, len(history) + 1)]
+        return [tuple(history[-n:]) for n in range(1, len(history) + 1)]
 
     def probability(self, history, token):
-        own, symbol = self.words[token] + 1, self.symbol(token)
-        of_class = self.rare_weight if symbol == RARE else own
-        chance = of_class / self.total
+        chance = (self.words[token] + 1) / self.total
         for context, prior in zip(self.contexts_of(history), self.priors):
-            weight = self.seen[context, symbol] + prior * chance
+            weight = self.seen[context, token] + prior * chance
             chance = weight / (self.contexts[context] + prior)
-        return chance * own / of_class
+        return chance
 
     def assert_scored(self, row, text):
         tokens = self.tokens(text)
@@ -134,6 +130,55 @@ def test_a_stored_model_of_many_shards_scores_like_the_plain_one(spark, out):
     assert backwards < sum(row.base_score for row in scored[:100]) < 1.3 * forwards
     shards = json.loads((out / "model.json").read_text())["settings"]["shards"]
     assert len(list(out.glob("shards/*.arrow"))) == shards > 40
+    assert not list(out.glob("drafts*"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_size_of_the_lexicon_changes_no_score(spark, monkeypatch):
+    training = [*rambling(1, 300), *["red green blue"] * 9, "said just once"]
+    phrases = ["red green blue", "blue green red", "said just once", "once just said"]
+    texts = [*phrases, "red new blue", *training[:30], *rambling(2, 30)]
+    plain, scores = PlainModel(training, 5, 2), []
+    for most_symbols in (1, 40, language_model.MOST_SYMBOLS):
+        monkeypatch.setattr(language_model, "MOST_SYMBOLS", most_symbols)
+        model = LanguageModel.train(numbered(spark, training), None, 5, 2, tokens_per_shard=1_000)
+        scored = model.score(numbered(spark, texts)).sort("doc_id").collect()
+        assert scored[0].score > scored[1].score + 5 and scored[2].score > scored[3].score + 5
+        for row, text in zip(scored, texts, strict=True):
+            plain.assert_scored(row, text)
+        scores.append([row.score for row in scored])
+        assert scores[-1] == pytest.approx(scores[0], abs=1e-9)
+
+
+def test_counts_that_are_merged_in_many_steps_keep_rare_words_apart(monkeypatch):
+    monkeypatch.setattr("tallymill.llm.parcels._BUNDLE_BYTES", 1)
+    nothing = np.empty(0, np.int64)
+    lexicon = ngram_trie.Lexicon(nothing, nothing, ngram_trie.Settings(0, 0, 5, 2, shards=1))
+    texts = list(rambling(1, 60))
+
+    def merged(blocks):
+        batches = (pa.record_batch({"text": block}) for block in blocks)
+        parcels = language_model._count_trigrams(batches, lexicon)
+        return [part.tolist() for part in language_model._merge_counts(parcels, lexicon)]
+
+    plain = PlainModel(texts)
+    events = Counter((*history, token) for text in texts for history, token in plain.events(text))
+    assert merged([text] for text in texts) == merged([texts])
+    assert sorted(merged([texts])[1]) == sorted(events.values())
+
+
+@pytest.mark.parametrize("largest", [2**21 - 1, 2**21, 2**31])
+def test_trigrams_of_large_symbols_stay_apart_and_in_order(largest):
+    trigrams = np.random.default_rng(1).choice([0, 2, largest - 1, largest], (3, 500))
+    distinct, places = ngram_trie.distinct_trigrams(trigrams)
+    assert list(zip(*distinct)) == sorted(set(zip(*trigrams)))
+    assert (distinct[:, places] == trigrams).all()
+
+
+def test_a_model_of_another_format_is_refused(spark, tmp_path):
+    (tmp_path / "model.json").write_text('{"settings": {}}')
+    with pytest.raises(ValueError, match="another format"):
+        LanguageModel(spark, str(tmp_path))
 
 
 def test_odd_rows_are_learned_from_and_scored_one_by_one(spark):
