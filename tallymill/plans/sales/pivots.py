@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import job
 from tallymill.operators.numbering import with_row_number
 from tallymill.plans.sales.lines import daily_totals, read_lines
-from tallymill.sources.csv_files import as_field, write_csv_lines
+from tallymill.sources.csv_files import as_field, write_csv_fields
 from tallymill.sources.scratch import Snapshot
 from tallymill.sources.workspace import Workspace
 
@@ -48,8 +48,8 @@ def sales_pivot_export(
 ) -> DataFrame:
     """Export the zero-filled matrix of all categories as CSV, and return it cell by cell.
 
-    The cells stay rows and each line is assembled as text, so there may be any number of
-    categories.
+    The header's fields and the cells stay rows until they are streamed into the files, so there may
+    be any number of categories.
 
     The export has a line per day, and a column per category in code point order. The result has a
     row for every cell, with the category's ``column_no`` from 1.
@@ -57,22 +57,19 @@ def sales_pivot_export(
     totals = Snapshot(daily_totals(read_lines(spark, data_dir)), "daily-totals").rows
     categories = with_row_number(totals.select("category").distinct(), ["category"], "column_no")
     # The calendar bounds this list.
-    days = totals.agg(F.collect_set("sale_date")).scalar()
+    days = totals.agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
+    each_day = F.posexplode("days").alias("line_no", "sale_date")
     cells = (
-        categories.withColumn("days", days)
-        .select(F.explode("days").alias("sale_date"), "category", F.col("column_no").cast("int"))
+        categories.withColumn("days", days.scalar())
+        .select(each_day, "category", F.col("column_no").cast("int"))
         .join(totals, ["sale_date", "category"], "left")
         .fillna({"total_sales": 0})
     )
 
-    def line(first: Column, field: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("column_no", field.alias("field"))))
-        return F.concat_ws(",", first, in_order["field"]).alias("line")
-
-    header = categories.agg(line(F.lit("date"), as_field(F.col("category"))))
-    lines = cells.groupBy("sale_date").agg(
-        line(F.col("sale_date"), cells.total_sales.cast("string"))
-    )
+    corner = spark.range(1, numPartitions=1).selectExpr("0 AS column_no", "'date' AS field")
+    names = categories.select("column_no", as_field(F.col("category")).alias("field"))
+    dates = days.select(each_day).selectExpr("line_no", "0 AS column_no", "string(sale_date) field")
+    amounts = cells.selectExpr("line_no", "column_no", "string(total_sales) field")
     path = Workspace(spark, out_dir).path("exports", "sales_pivot")
-    write_csv_lines(header.scalar(), lines, "sale_date", path)
-    return cells
+    write_csv_fields(corner.unionByName(names), dates.unionByName(amounts), dates.count(), path)
+    return cells.drop("line_no")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallymill.functions.csv_text import BYTE_ORDER_MARK
 from tallymill.operators.conform import without_nan
-from tallymill.operators.numbering import position_in_partition
+from tallymill.session import shuffle_partitions
 from tallymill.sources import filesystem
 
 # Spark's own defaults escape with a backslash, trim padding and cut timestamps to milliseconds.
@@ -27,6 +28,8 @@ _NULL_TEXT = "\U0000ffff"
 
 # Quoted line breaks make a file unsplittable, so files stay small enough for one task to read.
 RECORDS_PER_FILE = 2_000_000
+# Up to so many fields are not worth a second task and file.
+FIELDS_PER_TASK = 2_000_000
 
 
 def write_csv(
@@ -57,21 +60,47 @@ def as_field(text: Column) -> Column:
     return F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text)
 
 
-def write_csv_lines(header: Column, lines: DataFrame, order: str, path: str) -> None:
-    """Replace an export by records that are already text, in the column ``line``.
+def write_csv_fields(header: DataFrame, fields: DataFrame, lines: int, path: str) -> None:
+    """Replace an export by fields that are already text, without ever holding a whole line.
 
-    Every part file starts with ``header``. A row without a line makes sure that there is one.
+    Both tables have a ``field`` for each ``column_no``, and ``fields`` has that for the ``line_no``
+    of each of the ``lines``. Both count from 0. Every part file starts with the header. ``path``
+    has to be one that both Spark and Arrow reach.
     """
-    spark = lines.sparkSession
-    blank = spark.range(0, 1, numPartitions=1).drop("id")
-    in_order = lines.unionByName(blank, allowMissingColumns=True).orderBy(order)
-    placed = in_order.withColumn("position", position_in_partition())
-    text = F.concat_ws("\n", F.when(F.col("position") == 0, header), "line")
-    placed.select(text).write.mode("overwrite").text(path)
-    # Spark's text writer has no option for the ending of its files.
-    for name in filesystem.names_in(spark, path):
-        if name.endswith(".txt"):
-            filesystem.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('txt')}csv")
+    spark, width = header.sparkSession, header.count()
+    uri = filesystem.as_uri(spark, path).replace("s3a://", "s3://", 1)
+    parts = max(min(ceil(lines * width / FIELDS_PER_TASK), lines, shuffle_partitions(spark)), 1)
+
+    # Nested and self-contained, so that executors need not have this package installed.
+    def store(batches):
+        from uuid import uuid4
+
+        from pyarrow import fs
+        from pyspark import TaskContext
+
+        system, folder = fs.FileSystem.from_uri(uri)
+        name = f"part-{TaskContext.get().partitionId():05d}.csv"
+        unfinished = f"{folder}/.{name}.{uuid4().hex}"
+        with system.open_output_stream(unfinished, compression=None) as sink:
+            for batch in batches:
+                sink.write(b"".join(batch["text"].to_numpy(zero_copy_only=False)))
+        system.move(unfinished, f"{folder}/{name}")
+        yield from ()
+
+    headers = header.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.col("line_no").cast("bigint") * parts / max(lines, 1)
+    text = F.concat("field", F.when(F.col("column_no") == width - 1, "\n").otherwise(","))
+    in_order = (
+        fields.withColumn("part", part.cast("int"))
+        .unionByName(headers.withColumn("line_no", F.lit(-1)))
+        .repartitionById(parts, "part")
+        .sortWithinPartitions("line_no", "column_no")
+        .select(text.cast("binary").alias("text"))
+    )
+    # Spark's writers end every row with a separator, so the tasks write the files themselves. The
+    # writer gets no rows and, being partitioned, adds no empty file; it marks the export as whole.
+    stored = in_order.mapInArrow(store, "part int, text string")
+    stored.write.mode("overwrite").partitionBy("part").text(path)
 
 
 def read_csv(

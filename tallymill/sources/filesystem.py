@@ -22,13 +22,6 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not taken yet."""
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"{path} could not be renamed to {new_path}")
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` in the absolute form in which Spark lists files."""
     system, location = _locate(spark, path)

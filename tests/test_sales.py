@@ -185,6 +185,30 @@ def test_the_pivot_export_takes_any_number_and_spelling_of_categories(spark, inp
     assert header == ["date", *names] and records == [list(map(str, line)) for line in lines]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pivot_export_streams_its_lines_in_order_without_gathering_one(
+    spark, configure, monkeypatch, inputs, out
+):
+    names = [f"c{n:02d}" for n in range(20)]
+    inputs.add("shop_sales", [(n, OCTOBER[n % 3], name, "", 1, n) for n, name in enumerate(names)])
+    records = [[OCTOBER[day], *(n * (n % 3 == day) for n in range(20))] for day in range(3)]
+    header, *lines = (",".join(map(str, record)) + "\n" for record in [["date", *names], *records])
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    monkeypatch.setattr(
+        "pyspark.sql.functions.collect_list", lambda _: pytest.fail("A line is gathered in a list")
+    )
+
+    def exported():
+        sales_pivot_export(spark, inputs.path, out_dir=out)
+        return [path.read_text() for path in data_files(out / "exports/sales_pivot", "")]
+
+    assert exported() == [header + "".join(lines)]
+    with monkeypatch.context() as smaller:
+        smaller.setattr("tallymill.sources.csv_files.FIELDS_PER_TASK", 5)
+        assert exported() == [header + line for line in lines]
+    assert exported() == [header + "".join(lines)]
+
+
 def test_discounts_start_at_five_and_ten_units(spark, inputs):
     inputs.add("shop_sales", [(units, DAY, "toys", "kite", units, 100) for units in (4, 5, 9, 10)])
     prices = rows_of(tiered_discount(spark, inputs.path), "sale_id", "final_price")
