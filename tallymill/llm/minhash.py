@@ -14,13 +14,12 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallymill.llm.tasks import lists_of, map_texts, offsets_of, struct_of
-from tallymill.llm.words import Words, scramble
+from tallymill.llm.words import scramble, shingle_sets
 
 _Numbers = TypeVar("_Numbers", Column, np.ndarray)
 
@@ -60,7 +59,7 @@ class Similarity:
         """A struct of the set's ``digest``, its size ``n_shingles`` and its ``half_keys``."""
 
         def sketch_all(texts: pa.Array) -> pa.Array:
-            sets = self._sets(texts)
+            sets = shingle_sets(texts, self.shingle_words)
             sizes = np.array([len(shingles) for shingles in sets])
             keys = self._half_keys(np.concatenate(sets), offsets_of(sizes)[:-1][sizes > 0])
             half_keys = lists_of((sizes > 0) * self.half_keys, keys.ravel().view(np.int64))
@@ -73,21 +72,12 @@ class Similarity:
         """A struct of the set's ``digest`` and all its ``shingles``."""
 
         def list_all(texts: pa.Array) -> pa.Array:
-            sets = self._sets(texts)
+            sets = shingle_sets(texts, self.shingle_words)
             shingles = lists_of(list(map(len, sets)), np.concatenate(sets).view(np.int64))
             return struct_of(digest=_digests(sets), shingles=shingles)
 
         return map_texts(list_all, text, "digest binary, shingles array<bigint>")
 
-    def _sets(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words(pc.ascii_lower(texts))
-        hashes = words.window_hashes(words.vocabulary_hashes()[words.codes], self.shingle_words)
-        sets = []
-        for own in np.split(hashes, offsets_of(words.counts)[1:-1]):
-            shingles = np.sort(own[: max(len(own) - self.shingle_words + 1, 1)])
-            sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
-        return sets
-
     def _half_keys(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of half keys for each of the sets that start at these places in ``shingles``."""
         count = self.half_keys * self.minima_per_half_key

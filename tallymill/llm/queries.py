@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with a row of findings per input row."""
+"""Each operator applied to a whole table of a data folder, with its findings as rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.bpe import BytePairCodec
 from tallymill.llm.chat import format_chats
+from tallymill.llm.divergence import source_divergence
+from tallymill.llm.jaccard_join import jaccard_join
 from tallymill.llm.language_id import identify_language, learn_dictionaries
 from tallymill.llm.language_model import LanguageModel
 from tallymill.llm.minhash import Similarity
@@ -89,3 +91,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(documents, labeller)
     counted = judged.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("bigint"))
     return counted.drop("text", "boilerplate_lines")
+
+
+def jaccard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents that share at least 80% of their five-word shingles, and group them."""
+    return jaccard_join(read_table(spark, data_dir, DOCUMENTS))
+
+
+def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source, the other sources of its language and its 50 most overused terms."""
+    return source_divergence(read_table(spark, data_dir, DOCUMENTS))

@@ -56,6 +56,20 @@ class Words:
         return np.bincount(self.owners, values, len(self.counts)).astype(np.int64)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's distinct runs of ``width`` words, with A-Z in lower case, as sorted hashes.
+
+    A shorter text has its whole sequence as one shingle, and a text without words has none.
+    """
+    words = Words(pc.ascii_lower(texts))
+    hashes = words.window_hashes(words.vocabulary_hashes()[words.codes], width)
+    sets = []
+    for own in np.split(hashes, np.cumsum(words.counts)[:-1]):
+        shingles = np.sort(own[: max(len(own) - width + 1, 1)])
+        sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
+    return sets
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """SplitMix64's finalizer: a one-to-one mixing of unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.expected import expected_sql
 from tallymill.llm.tables import DOCUMENTS
-from tests.support import sample_dir
+from tests.support import assert_same_rows, rows_of, sample_dir
 
 # The syllables of three made-up languages.
 SYLLABLES = {
@@ -71,6 +73,18 @@ def sample_table(name: str, scale: str = "sf0.01") -> pa.Table:
     return pq.read_table(f"{sample_dir(scale)}/{name}.parquet")
 
 
+def assert_as_stated_on_documents(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame]
+) -> None:
+    """Hold a query over the sample documents against the SQL statement of its name."""
+    connection = duckdb.connect()
+    connection.register("documents", sample_table("documents"))
+    expected = connection.sql(expected_sql(query.__name__))
+    result = query(spark, sample_dir("sf0.01"))
+    assert result.columns == expected.columns
+    assert_same_rows(rows_of(result), expected.fetchall())
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     """A text's words, with A-Z in lower case if asked for."""
     text = (text or "").encode().lower().decode() if lower else text or ""
