@@ -23,6 +23,11 @@ _HELP = {
     "symbol_pattern": "a regular expression whose first group finds the symbol in a file's path",
     "files_per_batch": "the most input files that one batch takes",
     "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "drop_folder": "the folder in which the files land",
+    "history_dir": "the folder with the daily_bars that the stored table starts as",
+    "pattern": "a glob for the names of the files in question",
+    "database": "the catalog's database; by default it is named after the output folder",
+    "buckets": "into how many buckets a new fact table is cut; by default one per 2 GB",
     "url": "the database's JDBC address",
     "properties": "JDBC connection properties, such as user and password",
 }

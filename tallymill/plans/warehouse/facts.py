@@ -16,6 +16,7 @@ from tallymill.operators.merge import after_mark, high_mark, split_by_key
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.models import FACT_VIEWLOG, model_table
 from tallymill.plans.warehouse.star import STORED_VIEWINGS, VIEWING_OUTCOMES, calendar_period
+from tallymill.sources.catalog import BucketedTable
 from tallymill.sources.inputs import (
     MOVIES,
     VIEW_LOGS,
@@ -100,9 +101,16 @@ def merge_update_runs(workspace: Workspace, logged: DataFrame, updates: DataFram
     """Merge each run's newer rows into the fact model, which starts as ``logged`` if absent."""
     table = model_table(workspace, FACT_VIEWLOG, starts_as=logged)
     table.create_if_absent()
+    apply_update_runs(workspace, table, updates, "incremental_view_facts")
+    return table
+
 
+def apply_update_runs(
+    workspace: Workspace, table: StoredTable | BucketedTable, updates: DataFrame, name: str
+) -> None:
+    """Upsert each run's rows that are newer than the table's, and report that under ``name``."""
     pending, keyless = split_by_key(updates, VIEW_LOGS.key)
-    without_id = workspace.set_aside("incremental_view_facts", keyless)
+    without_id = workspace.set_aside(name, keyless)
     runs, mark = [], high_mark(table.read(), "created_at")
     # Each mark depends on the run before, so runs take turns. One with nothing new is passed over.
     while True:
@@ -115,8 +123,7 @@ def merge_update_runs(workspace: Workspace, logged: DataFrame, updates: DataFram
         # The rows just stored are the model's newest, so it need not be scanned again.
         pending, mark = pending.where(F.col("run_no") > run_no), high_mark(taken, "created_at")
         runs.append(run_no)
-    workspace.report("incremental_view_facts", runs=runs, without_id=without_id)
-    return table
+    workspace.report(name, runs=runs, without_id=without_id)
 
 
 @job

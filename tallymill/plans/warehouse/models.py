@@ -76,10 +76,15 @@ def movie_mart(movies: DataFrame, bridge: DataFrame, genres: DataFrame) -> DataF
     )
 
 
+def mart_of(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The movie mart of the models that are given by name."""
+    return movie_mart(models[DIM_MOVIE.name], models[MOVIE_GENRE.name], models[DIM_GENRE.name])
+
+
 def define_models(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """All models by name, as queries on the tables of the star."""
     models = {spec.name: conform(star[source.name], spec.columns) for spec, source in COPIED_MODELS}
-    return {**models, MOVIE_WITH_GENRE.name: _mart_of(models)}
+    return {**models, MOVIE_WITH_GENRE.name: mart_of(models)}
 
 
 def model_table(
@@ -146,7 +151,7 @@ def store_models(
 
     steps = {spec.name: partial(store, spec, models[spec.name]) for spec, _ in COPIED_MODELS}
     stored = dict(zip(steps, run_together(workspace.spark, *steps.values())))
-    return {**stored, MOVIE_WITH_GENRE.name: store(MOVIE_WITH_GENRE, _mart_of(stored))}
+    return {**stored, MOVIE_WITH_GENRE.name: store(MOVIE_WITH_GENRE, mart_of(stored))}
 
 
 @job
@@ -199,7 +204,3 @@ def export_models(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
     exports = write_exports(workspace, current_models(workspace, data_dir))
     return union_all(run_together(spark, *(partial(summary, *pair) for pair in exports.items())))
-
-
-def _mart_of(models: Mapping[str, DataFrame]) -> DataFrame:
-    return movie_mart(models[DIM_MOVIE.name], models[MOVIE_GENRE.name], models[DIM_GENRE.name])
