@@ -15,6 +15,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
+_LEFT_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def has_bom(text: Column) -> Column:
@@ -32,6 +33,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(strip_bom(text), F.lit(_RECORD), 1)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the record that starts with this line goes on in the next one."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields, unquoted and not trimmed."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

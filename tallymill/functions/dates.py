@@ -17,6 +17,12 @@ def wall_clock(moment: datetime | None = None) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """An instant, such as a file's modification time, as a timestamp without zone in UTC."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def day_name(day: Column | str) -> Column:
     """The full English weekday name."""
     return F.date_format(day, "EEEE")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.csv_text import split_fields, split_records
 from tallymill.functions.parsing import INTEGER, NUMBER, parse_strict
 from tallymill.functions.paths import manifest_key
 from tallymill.jobs import job
+from tallymill.sources.csv_records import profile_records, read_records, scan_lines
+from tallymill.sources.folders import CSV_FILES, as_pattern, lookup_of, name_below
 from tallymill.sources.inputs import LANDED_FILES, read_table
 from tallymill.sources.landed import record_chunks
 
@@ -47,6 +49,33 @@ def csv_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_manifests(read_table(spark, data_dir, LANDED_FILES)).drop("manifest_key")
 
 
+@job
+def profile_csv_folder(
+    spark: SparkSession, drop_folder: str, *, pattern: str = CSV_FILES
+) -> DataFrame:
+    """Give the rows and columns of every CSV file under a folder, however large it is.
+
+    The counts are those of ``csv_file_profile``, but a file is never held whole and a large one is
+    read by many tasks. Returns each ``file`` by its path below the folder, together with its
+    ``header`` and its ``record_count``, which both leave empty lines out.
+    """
+    scan = scan_lines(spark, as_pattern(drop_folder), **lookup_of(pattern))
+    # An empty file has no line, so only the scan's own list of files knows of it.
+    listed = spark.createDataFrame(zip(scan.inputFiles()), "path string")
+    name = name_below(spark, drop_folder, "path")
+    files = with_profiles(listed.select(name.alias("file")), read_records(scan), name)
+    return files.select("file", "row_count", "column_count", "header", "record_count")
+
+
+def with_profiles(files: DataFrame, records: DataFrame, name: Column) -> DataFrame:
+    """Give each ``file`` the profile of the records of that ``name``; zeros if there are none."""
+    return (
+        files.join(profile_records(records).withColumn("file", name), "file", "left")
+        .fillna(0, ["row_count", "column_count", "record_count"])
+        .withColumn("header", F.coalesce("header", F.array()))
+    )
+
+
 @job
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every landed file, and count its missing values.

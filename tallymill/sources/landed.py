@@ -95,23 +95,37 @@ def parse_records(notices: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
 
     Cache or store the result before filtering on it, or Spark repeats the parsing in the filter.
     """
-    places = F.array(*(F.array_position("header", c.header).cast("int") - 1 for c in layout))
-    lacking = F.array_except(F.lit([c.header for c in layout if not c.path_pattern]), "header")
-    of_file = (*_NOTICE, "column_count", "lacking")
     records = (
-        record_chunks(notices)
-        .withColumns({"column_count": F.size("header"), "places": places, "lacking": lacking})
-        .select(*of_file, "places", "chunk_no", F.posexplode_outer("records").alias("n", "record"))
+        locate_columns(record_chunks(notices), layout)
+        .select("*", F.posexplode_outer("records").alias("n", "record"))
         .withColumn("record_no", F.col("chunk_no") * RECORDS_PER_CHUNK + F.col("n") + 1)
-        .withColumn("fields", split_fields(F.col("record")))
     )
+    return bind_records(records, layout)
+
+
+def locate_columns(files: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
+    """Replace ``header`` by its ``column_count``, the layout's ``places`` in it and ``lacking``."""
+    places = F.array(*(F.array_position("header", c.header).cast("int") - 1 for c in layout))
+    lacking = F.array_except(F.lit([c.header for c in layout if not c.path_pattern]), "header")
+    located = {"column_count": F.size("header"), "places": places, "lacking": lacking}
+    return files.withColumns(located).drop("header")
+
+
+def header_fault() -> Column:
+    """Why a file of :func:`locate_columns` cannot be read against the layout; null if it can."""
+    reason = F.concat(F.lit("header_lacks_"), F.array_join("lacking", "_"))
+    return F.when(F.size("lacking") > 0, reason)
+
+
+def bind_records(records: DataFrame, layout: Sequence[CsvColumn]) -> DataFrame:
+    """Type each ``record``, given with its ``record_no``, its notice and its located columns."""
     texts = {c.name: _text(c, F.col("places")[n]) for n, c in enumerate(layout)}
     values = {_value_of(c): parse_strict(F.col(c.name), c.data_type) for c in layout}
     has_layout = F.size("lacking") == 0
-    bad_header = F.concat(F.lit("header_lacks_"), F.array_join("lacking", "_"))
-    reason = F.coalesce(F.when(~has_layout, bad_header), *map(_fault, layout))
+    reason = F.coalesce(header_fault(), *map(_fault, layout))
     return (
-        records.withColumns(texts)
+        records.withColumn("fields", split_fields(F.col("record")))
+        .withColumns(texts)
         .withColumns(values)
         .withColumn("reject_reason", reason)
         .select(

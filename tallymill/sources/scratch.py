@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallymill.sources.filesystem import FreshFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_spaces: list[FreshFolder] = []
+_own_space: ContextVar[FreshFolder | None] = ContextVar("own_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     """A new folder for working files."""
-    parent = _open_spaces[-1].path if _open_spaces else f"{shared_folder(spark)}/tallymill"
-    return FreshFolder(spark, parent, label)
+    space = _own_space.get() or (_open_spaces[-1] if _open_spaces else None)
+    return FreshFolder(spark, space.path if space else f"{shared_folder(spark)}/tallymill", label)
 
 
 @contextmanager
@@ -49,6 +51,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         _open_spaces.pop().remove()
 
 
+@contextmanager
+def own_scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`scratch_space`, but for this thread alone, so other jobs may run beside it."""
+    space = scratch_folder(spark, "step")
+    before = _own_space.set(space)
+    try:
+        yield
+    finally:
+        _own_space.reset(before)
+        space.remove()
+
+
 class Snapshot:
     """Rows written to the shared folder, which cuts their lineage and fixes their values.
 

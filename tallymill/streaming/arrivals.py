@@ -64,6 +64,11 @@ def audit_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def keep_last_landed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Set the prices and volume of the changed bars, unless a record that landed later has."""
+    return upsert_columns(stored, changes, BAR_KEY, PRICES_AND_VOLUME, version=RECORD_ORDER)
+
+
 @job
 def stream_file_manifest(
     spark: SparkSession,
@@ -139,9 +144,6 @@ def stream_bar_upsert(
     workspace = Workspace(spark, out_dir)
     table, load_log = workspace.continued_table(STORED_BARS, data_dir), workspace.table(LOAD_LOG)
 
-    def keep_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return upsert_columns(stored, changes, BAR_KEY, PRICES_AND_VOLUME, version=RECORD_ORDER)
-
     def write_batch(notices: DataFrame, batch_id: int) -> None:
         parsed = landed.parse_records(notices, prices_csv(symbol_pattern)).drop("record")
         with cached(parsed), cached(audit_files(parsed)) as audit:
@@ -149,7 +151,7 @@ def stream_bar_upsert(
             workspace.set_aside(f"streamed_bar_files/batch={batch_id}", failed)
             records = landed.accepted_records(parsed).select(*_STREAMED_COLUMNS)
             loadable = star_join(records, {"arrival_id": failed.select("arrival_id")}, "anti")
-            table.upsert(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_newer)
+            table.upsert(latest_per_key(loadable, BAR_KEY, RECORD_ORDER), keep_last_landed)
             load_log.insert_new(audit.where("status = 'success'"))
 
     arrivals = TableStream(spark, data_dir, LANDED_FILES, files_per_batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.session import SHUFFLE_PARTITIONS, briefly, shuffle_partitions
 from tallymill.sources import filesystem
@@ -30,15 +31,9 @@ class TableStream:
         if not has_table(spark, data_dir, spec):
             raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}")
         self._spark, self._path = spark, f"{data_dir}/{spec.name}.parquet"
-        # By default, a file that turns up with a week-old modification time would be passed over.
-        reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A plain path has to be a folder, whereas a pattern matches a single file as well.
         pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-        files = reader.option("recursiveFileLookup", True).parquet(pattern)
+        files = file_stream_reader(spark, spec.ddl, files_per_batch).parquet(pattern)
         self.rows = files.select(*spec.columns)
 
     def run(
@@ -68,17 +63,39 @@ class TableStream:
                 raise RuntimeError(f"{self._path} has been replaced: start anew in another out_dir")
             write_batch(batch, batch_id)
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(check_and_write)
-            .trigger(**trigger)
-        )
-        usual = shuffle_partitions(self._spark)
-        with briefly(self._spark, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        run_batches(rows, checkpoint, check_and_write, every, state_partitions)
+
+
+def file_stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of all files under a folder, in batches of bounded size."""
+    # By default, a file that turns up with a week-old modification time would be passed over.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def run_batches(
+    rows: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Run a stream until what has arrived is worked off or, with ``every``, until it is stopped."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(**trigger)
+    )
+    usual = shuffle_partitions(rows.sparkSession)
+    with briefly(rows.sparkSession, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
