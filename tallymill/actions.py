@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallymill.session import briefly
 
+MOST_ACTIONS_AT_ONCE = 16
+
 # Without this, a few cached rows keep all shuffle partitions and are written as as many files.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -42,7 +44,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. Every step runs to its end before the first error is raised.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

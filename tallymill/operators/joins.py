@@ -93,6 +93,18 @@ def star_join(
     return joined
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is among ``ids``, a single column of distinct integers.
+
+    Their range reaches the scan as a filter. Where ids grow with time, the older files of a wide
+    table are then skipped.
+    """
+    (name,) = ids.columns
+    wanted = Snapshot(ids, "wanted-ids", first=F.min(name), last=F.max(name))
+    in_range = rows.where(F.col(name).between(wanted.figures["first"], wanted.figures["last"]))
+    return star_join(in_range, {name: wanted.rows}, "semi")
+
+
 def flag_parents(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``has_<key>`` for each key: whether the table listed under it has the row's value.
 
