@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +71,7 @@ class TableSpec:
     file_format: str = "parquet"
     defers_merges: bool = False
     optional: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.partitioning and set(self.partitioning.levels) & set(self.columns):
