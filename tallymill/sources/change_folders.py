@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +24,22 @@ class ChangeFolders:
 
     def batches(self) -> list[int]:
         """The numbers of the batches that the table's own files do not reflect yet."""
-        names, compacted = filesystem.names_in(self._spark, self._root), self._compacted()
-        later = (int(name) for name in names if name.isdigit() and int(name) > compacted)
-        return sorted(
-            n for n in later if filesystem.exists(self._spark, f"{self._root}/{n}/_SUCCESS")
-        )
+        return [number for number in self._started() if self._has(f"{number}/_SUCCESS")]
 
     def read(self, batches: list[int]) -> DataFrame:
         """The latest row of each key in one or more batches."""
-        reader = self._spark.read.schema(f"{self._spec.ddl}, _batch bigint")
-        rows = reader.parquet(*(f"{self._root}/{number}" for number in batches))
+        rows = self.versions(batches)
         latest = latest_per_key(rows, self._spec.key, ["_batch"]) if len(batches) > 1 else rows
         return latest.drop("_batch")
 
+    def versions(self, batches: list[int]) -> DataFrame:
+        """All rows of one or more batches, each with the number of its ``_batch``."""
+        reader = self._spark.read.schema(f"{self._spec.ddl}, _batch bigint")
+        return reader.parquet(*(f"{self._root}/{number}" for number in batches))
+
     def add(self, rows: DataFrame) -> None:
         """Store ``rows``, which holds each key once, as the next batch."""
-        names = filesystem.names_in(self._spark, self._root)
-        number = max([self._compacted(), *map(int, filter(str.isdigit, names))]) + 1
+        number = self._started().stop
         numbered = rows.withColumn("_batch", F.lit(number).cast("bigint"))
         numbered.hint("rebalance").write.save(f"{self._root}/{number}", "parquet")
 
@@ -46,5 +47,13 @@ class ChangeFolders:
         """Stop reading these batches. Their folders stay, for readers that still use them."""
         filesystem.write_text(self._spark, self._compacted_note, str(max(batches)))
 
+    def _started(self) -> range:
+        """Folders are numbered without gaps, so those that are done with need not be listed."""
+        first = self._compacted() + 1
+        return range(first, next(number for number in count(first) if not self._has(number)))
+
+    def _has(self, name: str | int) -> bool:
+        return filesystem.exists(self._spark, f"{self._root}/{name}")
+
     def _compacted(self) -> int:
         return int(filesystem.read_text(self._spark, self._compacted_note) or 0)

@@ -23,6 +23,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Partitions are rewritten once they have this many surplus files, of less than this mean size.
 MOST_SMALL_FILES, SMALL_FILE_BYTES = 200, 1024**2
+# So many folders of deferred changes are tidied up: into the table from this share of its size on.
+MOST_CHANGE_FOLDERS, LARGEST_DEFERRED_SHARE = 16, 0.1
 
 # Spark would cut the timestamps in JSON to milliseconds.
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
@@ -44,7 +46,8 @@ class StoredTable:
     replaced. If the job stops in between, the next write finishes from the staged copy.
 
     A table that defers its merges stores just the changed rows, in folders of their own. Reading it
-    through this library applies them; other readers see them after :meth:`compact`.
+    through this library applies them; other readers see them after :meth:`compact`. The writer
+    keeps the number of those folders bounded, and compacts when the changes have grown large.
     """
 
     def __init__(
@@ -186,6 +189,7 @@ class StoredTable:
             elif not changes.isEmpty():
                 new = combine(self._rows_changed_by(changes), changes) if combine else changes
                 self._changes.add(self._conform(new))
+                self._bound_change_folders()
 
     def upsert_differences(self, changes: DataFrame, combine: Combine | None = None) -> None:
         """Like :meth:`upsert`, but first drop the changes that leave their row as it is.
@@ -228,6 +232,17 @@ class StoredTable:
     def _deferred_batches(self) -> list[int]:
         return self._changes.batches() if self.spec.defers_merges else []
 
+    def _bound_change_folders(self) -> None:
+        """Join piled-up batches into one, or into the table once they are worth rewriting it."""
+        if len(batches := self._deferred_batches()) < MOST_CHANGE_FOLDERS:
+            return
+        deferred = estimated_bytes(self._changes.versions(batches))
+        if deferred >= LARGEST_DEFERRED_SHARE * estimated_bytes(self._open([self.path])):
+            self.compact()
+        else:
+            self._changes.add(self._changes.read(batches))
+            self._changes.mark_compacted(batches)
+
     def _merge_into_files(self, changes: DataFrame, combine: Combine | None = None) -> None:
         key, touched = list(self.spec.key), self._partitions_touched_by(changes)
         if not touched:
@@ -317,4 +332,5 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.spec.file_format).partitionBy(*self._levels)
-        return writer.options(**self._options, partitionOverwriteMode="static")
+        options = {**self._options, **self.spec.write_options}
+        return writer.options(**options, partitionOverwriteMode="static")

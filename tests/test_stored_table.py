@@ -106,6 +106,23 @@ def test_deferred_merges_leave_the_files_alone_until_they_are_compacted(spark, t
     assert "Join" not in plan_of(table.read())
 
 
+@pytest.mark.parametrize(("share", "is_compacted"), [(0.1, True), (100, False)])
+def test_the_writer_keeps_the_folders_of_changes_few(
+    spark, things, out, monkeypatch, share, is_compacted
+):
+    monkeypatch.setattr(stored_table, "MOST_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(stored_table, "LARGEST_DEFERRED_SHARE", share)
+    table = StoredTable(spark, DEFERRING, str(out), starts_as=things(*STORED))
+    table.create_if_absent()
+    before, expected = data_files(out, ".parquet"), {row[0]: row for row in STORED}
+    for batch in range(7):
+        expected[batch % 5] = (batch % 5, MAR, f"batch {batch}")
+        table.upsert(things(expected[batch % 5]))
+        assert len(ChangeFolders(spark, DEFERRING, str(out)).batches()) < 3
+    assert rows_of(table.read()) == sorted(expected.values())
+    assert (data_files(out, ".parquet") != before) == is_compacted
+
+
 def test_a_batch_of_changes_that_was_not_finished_is_ignored(spark, things, out):
     table = StoredTable(spark, DEFERRING, str(out), starts_as=things(*STORED))
     table.create_if_absent()
