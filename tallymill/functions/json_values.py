@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import parse_strict
 
+# The text up to and including the next bracket that is not inside a string.
+_TO_BRACKET = r'\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]'
+
 
 def json_text(value: Column) -> Column:
     """Any value as text; null if it is absent or null."""
@@ -46,3 +49,29 @@ def is_absent(value: Column) -> Column:
 def has_value(value: Column) -> Column:
     """Whether the key is present and not ``null``."""
     return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def within_depth(text: Column, levels: int) -> Column:
+    """Well-formed JSON with nothing left inside the lists and objects at that level of nesting.
+
+    Spark builds a variant by recursion, so deeper values would overflow an executor's stack.
+    """
+    encoded = text.cast("binary")
+
+    def after(state: Column, piece: Column) -> Column:
+        opens, end = F.right(piece, F.lit(1)).isin("[", "{"), state.end + F.octet_length(piece)
+        depth = state.depth + F.when(opens, 1).otherwise(-1)
+        so_far = F.concat(state.kept, F.substr(encoded, state.start, end - state.start + 1))
+        return F.struct(
+            depth.alias("depth"),
+            end.alias("end"),
+            F.when(~opens & (state.depth == levels), end).otherwise(state.start).alias("start"),
+            F.when(opens & (depth == levels), so_far).otherwise(state.kept).alias("kept"),
+        )
+
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(_TO_BRACKET), 0),
+        F.expr("struct(0 AS depth, 0 AS `end`, 1 AS start, X'' AS kept)"),
+        after,
+        lambda state: F.concat(state.kept, F.substr(encoded, state.start)).cast("string"),
+    )

@@ -13,9 +13,12 @@ from tallymill.sources.responses import (
     ENTRY_ORDER,
     RESPONSE_ORDER,
     Feed,
+    explode_entries,
     parse_responses,
     read_entries,
 )
+from tallymill.sources.saved_responses import read_saved_responses
+from tallymill.sources.workspace import Workspace
 
 # The longest texts that the dimensions take, in characters.
 TITLE_LIMIT, GENRE_NAME_LIMIT = 255, 50
@@ -39,6 +42,11 @@ GENRE_LISTS = Feed("genre_list", "genres", ("id", "name"))
 
 def movie_records(responses: DataFrame) -> DataFrame:
     """Every record of the movie pages, typed, with its arrival order and any ``reject_reason``."""
+    return typed_movies(read_entries(responses, MOVIE_PAGES))
+
+
+def typed_movies(entries: DataFrame) -> DataFrame:
+    """The entries of movie pages as records, with the defaults for the keys that they leave out."""
     raw = {name: F.col(f"entry.{key}") for name, key in _MOVIE_KEYS.items()}
     typed = {name: json_typed(raw[name], kind) for name, kind in _MOVIE_COLUMNS.items()}
     for name, default in MOVIE_DEFAULTS.items():
@@ -54,11 +62,7 @@ def movie_records(responses: DataFrame) -> DataFrame:
         **{f"bad_{name}": is_given[name] & F.isnull(name) for name in typed},
         **{f"long_{name}": F.length(name) > TITLE_LIMIT for name in ("title", "original_title")},
     }
-    return (
-        read_entries(responses, MOVIE_PAGES)
-        .withColumns(typed)
-        .select(*ENTRY_ORDER, "page_no", *typed, _first_fault(faults))
-    )
+    return entries.withColumns(typed).select(*ENTRY_ORDER, "page_no", *typed, _first_fault(faults))
 
 
 def genre_records(responses: DataFrame) -> DataFrame:
@@ -95,6 +99,24 @@ def movie_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_records(read_table(spark, data_dir, API_RESPONSES))
 
 
+@job
+def read_saved_pages(
+    spark: SparkSession, page_folder: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Flatten movie listings that were saved as JSON files, one page in each, to typed records.
+
+    Records and reasons for refusal are those of ``movie_page_records``. A name such as
+    ``page-3_id-17_at-20251001T093000.json`` gives the page's number, id and time of fetching. Each
+    part may be absent; the id is then a hash of the path, and the time that of the file. Files that
+    are not one well-formed JSON object are listed under ``rejects/saved_pages``.
+    """
+    pages = read_saved_responses(spark, page_folder, MOVIE_PAGES)
+    workspace = Workspace(spark, out_dir)
+    malformed = workspace.set_aside("saved_pages", pages.where("NOT is_usable").select("file"))
+    workspace.report("read_saved_pages", malformed=malformed)
+    return typed_movies(explode_entries(pages))
+
+
 def _first_fault(faults: dict[str, Column]) -> Column:
     reasons = (F.when(applies, reason) for reason, applies in faults.items())
     return F.coalesce(*reasons).alias("reject_reason")

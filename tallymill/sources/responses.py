@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.json_values import within_depth
 from tallymill.functions.parsing import computed_once
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -14,10 +15,11 @@ ENTRY_ORDER = (*RESPONSE_ORDER, "entry_no")
 
 HTTP_OK = 200
 
-_END_MARK = "end_of_body"
+_STARTS_AS_OBJECT, _END_MARK = r"\A\s*\{", "end_of_body"
+_DEEPEST = 1_000
 # Standard JSON only, with texts and numbers of any length.
 _NO_LIMIT = str(2**31 - 1)
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": _NO_LIMIT,
@@ -44,34 +46,33 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     """Replace each body by its ``document``, a struct of these fields, or null if unusable.
 
     A response is usable if the call succeeded and its body is one well-formed JSON object. Such a
-    body is never passed over: if Spark cannot hold it, the job fails and names the response.
+    body is never passed over, however deep it is nested: a field keeps its first thousand levels.
+    If Spark cannot hold a field's value at all, the job fails and names the response.
     """
-    # Spark's parser stops after the first value. A mark behind the body exposes trailing junk, and
-    # since it is the body's own hash, no body can imitate it.
-    mark = F.xxhash64("body")
-    framed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
-    is_candidate = (F.col("http_status") == HTTP_OK) & F.col("body").rlike(r"\A\s*\{")
-
-    def parse(element: str, **options: str) -> Column:
-        return F.from_json(framed, f"array<{element}>", _JSON_OPTIONS | options)
-
-    ends_cleanly = F.try_variant_get(F.get("parsed", 1), f"$.{_END_MARK}", "bigint") == mark
-    skimmed = parse(f"struct<{_END_MARK}: bigint>", maxNestingDepth=_NO_LIMIT)
+    is_candidate = (F.col("http_status") == HTTP_OK) & F.col("body").rlike(_STARTS_AS_OBJECT)
+    ends_cleanly = F.try_variant_get(F.get("parsed", 1), f"$.{_END_MARK}", "bigint") == _mark()
     # A variant holds at most 128 MB, and on most sessions no key twice. Field by field, both work.
-    by_fields = F.get(parse(f"struct<{fields}>"), 0)
+    shallow = within_depth(F.col("body"), _DEEPEST)
+    by_fields = F.from_json(shallow, f"struct<{fields}>", JSON_OPTIONS)
     failure = F.format_string("Response %d is well-formed but cannot be parsed", "response_id")
     document = (
         F.when(~is_candidate.eqNullSafe(True), None)
         .when(ends_cleanly, F.get("parsed", 0).try_cast(f"struct<{fields}>"))
-        .when(F.get(skimmed, 1)[_END_MARK] == mark, F.coalesce(by_fields, F.raise_error(failure)))
+        .when(is_one_object(), F.coalesce(by_fields, F.raise_error(failure)))
     )
     return (
-        responses.withColumn("parsed", F.when(is_candidate, parse("variant")))
+        responses.withColumn("parsed", F.when(is_candidate, _parse("variant")))
         .withColumn("document", computed_once(document))
         .drop("body", "parsed")
     )
 
 
+def is_one_object() -> Column:
+    """Whether ``body`` is one well-formed JSON object, found without building any of its values."""
+    skimmed = _parse(f"struct<{_END_MARK}: bigint>", maxNestingDepth=_NO_LIMIT)
+    return F.col("body").rlike(_STARTS_AS_OBJECT) & F.get(skimmed, 1)[_END_MARK].eqNullSafe(_mark())
+
+
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The feed's usable responses, with the list's ``entries`` (or null) in place of the body."""
     is_candidate = (F.col("endpoint") == feed.endpoint) & (F.col("http_status") == HTTP_OK)
@@ -92,3 +93,14 @@ def explode_entries(parsed: DataFrame) -> DataFrame:
 def read_entries(responses: DataFrame, feed: Feed) -> DataFrame:
     """The list elements of all of the feed's usable responses."""
     return explode_entries(parse_responses(responses, feed))
+
+
+def _parse(element: str, **options: str) -> Column:
+    """The body and a mark behind it, which exposes junk that Spark's parser would stop before."""
+    framed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END_MARK}":'), _mark(), F.lit("}]"))
+    return F.from_json(framed, f"array<{element}>", JSON_OPTIONS | options)
+
+
+def _mark() -> Column:
+    """The body's own hash, which no body can imitate."""
+    return F.xxhash64("body")

@@ -63,6 +63,10 @@ def test_every_exact_result_over_the_input_tables_has_a_statement():
         "import_csv_files",
         "import_database_table",
         "movie_recommendations",
+        "profile_csv_folder",
         "rating_prediction",
+        "read_saved_pages",
         "sales_demand_forecast",
+        "trace_incident",
+        "watch_drop_folder",
     }

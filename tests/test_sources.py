@@ -10,7 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallymill.functions.json_values import has_value, json_typed, within_depth
 from tallymill.sources import jdbc, landed, scratch
 from tallymill.sources.csv_files import read_csv, read_export, write_csv
 from tallymill.sources.inputs import API_RESPONSES, LANDED_FILES, read_table
@@ -96,10 +98,25 @@ def test_a_response_with_a_very_long_text_or_number_loads(spark, inputs):
     ]
 
 
-def test_a_well_formed_response_that_cannot_be_parsed_fails_by_name(spark, inputs):
-    deep = '{"list": [{"id": 1}], "other": ' + "[" * 5_000 + "]" * 5_000 + "}"
-    with pytest.raises(Exception, match="Response 2 is well-formed"):
-        things_in(spark, inputs, {}, deep).collect()
+@pytest.mark.parametrize("depth", [1_001, 5_000, 200_000])
+def test_a_response_loads_however_deep_its_other_values_are_nested(spark, inputs, depth):
+    nested = "[" * depth + "]" * depth
+    deep = f'{{"list": [{{"more": {nested}, "id": 1}}], "other": {nested}}}'
+    assert rows_of(things_in(spark, inputs, {}, deep).selectExpr("int(entry.id)")) == [(1,)]
+
+
+@pytest.mark.parametrize("depth", [1_001, 5_000, 200_000])
+def test_a_deeply_nested_value_of_a_declared_key_spoils_only_itself(spark, inputs, depth):
+    deep = f'{{"list": [{{"id": {"[" * depth + "]" * depth}}}, {{"id": 2}}, {{"id": "3"}}]}}'
+    ids = things_in(spark, inputs, deep).withColumn("id", F.col("entry.id"))
+    found = ids.select("entry_no", has_value(ids.id), json_typed(ids.id, "bigint"))
+    assert rows_of(found) == [(1, True, None), (2, True, 2), (3, True, None)]
+
+
+def test_only_what_lies_below_a_level_is_left_out(spark):
+    text = r'{"é[": [1, {"a": "]\"[{"}, [[2]], []], "b\\": {"c": [3]}} '
+    shallow = spark.range(1).select(*(within_depth(F.lit(text), levels) for levels in (3, 5)))
+    assert tuple(shallow.first()) == (r'{"é[": [1, {}, [], []], "b\\": {"c": []}} ', text)
 
 
 def test_nothing_may_follow_or_loosen_a_responses_object(spark, inputs):
