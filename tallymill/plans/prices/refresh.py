@@ -14,6 +14,7 @@ from tallymill.operators.ranking import top_k_per_key
 from tallymill.plans.prices.bars import BAR_KEY, LONG_FRAME, SERIES, rolling_indicators
 from tallymill.plans.prices.loads import latest_updates
 from tallymill.sources.inputs import DAILY_BARS, read_history
+from tallymill.sources.schema import TableSpec, by_month
 from tallymill.sources.scratch import Snapshot
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
@@ -29,6 +30,14 @@ BAR_INDICATORS = replace(
     defers_merges=True,
 )
 
+# No stored bar of a symbol lies before its day here.
+SERIES_STARTS = TableSpec(
+    "indicator_series_starts",
+    {"symbol": "string", "series_start": "date"},
+    key=("symbol",),
+    partitioning=by_month("series_start"),
+)
+
 # The bars that a frame looks back on usually lie within this many calendar days.
 USUAL_FRAME_DAYS = 45
 
@@ -47,15 +56,29 @@ def indicator_refresh(
     table = workspace.table(BAR_INDICATORS, starts_as=before)
     table.create_if_absent()
     with cached(latest_updates(workspace, data_dir, BAR_KEY)) as updates:
-        table.upsert(affected_indicators(history_for(table, updates), updates))
+        starts = series_starts(workspace, table, updates)
+        table.upsert(affected_indicators(history_for(table, updates, starts), updates))
     return table.read().select(*BAR_KEY, "close_price", *_INDICATORS)
 
 
-def history_for(table: StoredTable, updates: DataFrame) -> DataFrame:
+def series_starts(workspace: Workspace, table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Each symbol's first day. It is noted before the bars are stored, so it is never too late."""
+
+    def earliest(days: DataFrame) -> DataFrame:
+        first_day = F.min("trade_date").alias("series_start")
+        return days.toDF(*BAR_KEY).groupBy("symbol").agg(first_day)
+
+    starts = workspace.table(SERIES_STARTS, starts_as=earliest(table.read().select(*BAR_KEY)))
+    updated = earliest(updates.select(*BAR_KEY))
+    starts.upsert_differences(updated, lambda stored, new: earliest(stored.union(new)))
+    return starts.read()
+
+
+def history_for(table: StoredTable, updates: DataFrame, starts: DataFrame) -> DataFrame:
     """Each updated symbol's stored bars from its first updated day on, and the 19 before that.
 
-    Older months are opened only if a symbol has too few bars in the usual span, as after a long
-    gap, and then only that symbol's bars are taken from them.
+    Older months are opened only if a symbol has too few bars in the usual span although its series
+    starts before that, as after a long gap. Only that symbol's bars are then taken from them.
     """
     first_days = updates.groupBy("symbol").agg(F.min("trade_date").alias("first_day"))
     firsts = Snapshot(first_days, "first-days", earliest=F.min("first_day"))
@@ -66,10 +89,11 @@ def history_for(table: StoredTable, updates: DataFrame) -> DataFrame:
 
     bars = table.read((start, date.max)).join(firsts.rows, "symbol")
     covered = bars.where(is_earlier).groupBy("symbol").count().where(f"count >= {LONG_FRAME - 1}")
-    lacking = Snapshot(firsts.rows.join(covered, "symbol", "anti"), "lacking-symbols")
+    longer = firsts.rows.join(starts.where(F.col("series_start") < start), "symbol")
+    lacking = Snapshot(longer.join(covered, "symbol", "anti"), "gaps", since=F.min("series_start"))
     if lacking.count:
-        older = table.read((date.min, start)).where(F.col("trade_date") < start)
-        bars = bars.union(older.join(lacking.rows, "symbol"))
+        older = table.read((lacking.figures["since"], start)).where(F.col("trade_date") < start)
+        bars = bars.union(older.join(lacking.rows.drop("series_start"), "symbol"))
     before = top_k_per_key(
         bars.where(is_earlier), ["symbol"], [F.desc("trade_date")], LONG_FRAME - 1
     )

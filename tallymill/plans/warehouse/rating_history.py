@@ -7,16 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.actions import cached
 from tallymill.functions.json_values import json_typed
 from tallymill.jobs import job
-from tallymill.operators.joins import star_join
-from tallymill.operators.merge import upsert_columns
+from tallymill.operators.conform import conform
+from tallymill.operators.joins import rows_with_ids, star_join
+from tallymill.operators.merge import unseen, upsert, upsert_columns
 from tallymill.operators.numbering import with_row_number
 from tallymill.operators.ranking import latest_per_key
 from tallymill.plans.warehouse.catalogue import MOVIE_PAGES
 from tallymill.sources.inputs import API_RESPONSES, MOVIES, read_table
 from tallymill.sources.responses import ENTRY_ORDER, read_entries
 from tallymill.sources.schema import TableSpec, by_month
+from tallymill.sources.scratch import Snapshot
+from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 
 # A late response can split a version in two, so what was seen in between has to be remembered.
@@ -40,6 +44,14 @@ RATING_HISTORY = TableSpec(
         "valid_to": "timestamp_ntz",
     },
     key=("movie_id", "version_no"),
+    partitioning=by_month("valid_from"),
+)
+# The responses that the history reflects. They are noted last, so a stopped run takes them again.
+APPLIED_PAGES = TableSpec(
+    "movie_rating_pages",
+    API_RESPONSES.pick("response_id", "fetched_at"),
+    key=("response_id", "fetched_at"),
+    partitioning=by_month("fetched_at"),
 )
 
 _WITHIN_MOMENT = ("response_id", "entry_no")
@@ -55,16 +67,25 @@ def movie_rating_history(
     integer id and a vote average from 0 to 10, and of those fetched at one moment the last. A
     version is valid from its first fetch until the next version's; the latest has no end.
 
-    Responses may come in any run, however late, and again. Returns the whole history.
+    Responses may come in any run, however late, and again. A run parses only the new ones, and
+    rebuilds only the movies that they list. Returns the whole history.
     """
     workspace = Workspace(spark, out_dir)
-    observations, history = workspace.table(OBSERVATIONS), workspace.table(RATING_HISTORY)
+    tables = map(workspace.table, (APPLIED_PAGES, OBSERVATIONS, RATING_HISTORY))
+    applied, observations, history = tables
+    pages = read_table(spark, data_dir, API_RESPONSES).where(f"endpoint = '{MOVIE_PAGES.endpoint}'")
+    keys = pages.select(*APPLIED_PAGES.key)
+    new = Snapshot(unseen(applied.read(), keys, APPLIED_PAGES.key), "new-pages").rows
+
     keep_later = partial(
         upsert_columns, keys=OBSERVATIONS.key, columns=["vote_average"], version=_WITHIN_MOMENT
     )
-    observed = observed_ratings(read_table(spark, data_dir, API_RESPONSES))
-    observations.upsert_differences(observed, keep_later)
-    history.replace(rating_versions(observations.read()))
+    with cached(observed_ratings(rows_with_ids(pages, new.select("response_id")))) as observed:
+        observations.upsert_differences(observed, keep_later)
+        movies = Snapshot(observed.select("movie_id").distinct(), "listed-movies").rows
+    listed = star_join(observations.read(), {"movie_id": movies}, "semi")
+    _replace_versions(history, movies, rating_versions(listed))
+    applied.insert_new(new)
     return history.read()
 
 
@@ -102,3 +123,14 @@ def rating_versions(observations: DataFrame) -> DataFrame:
     firsts = versions.groupBy("movie_id").agg(F.min("number").alias("first"))
     closed = star_join(beside(versions, 1, "valid_from", "valid_to"), {"movie_id": firsts})
     return closed.withColumn("version_no", F.col("number") - F.col("first") + 1)
+
+
+def _replace_versions(history: StoredTable, movies: DataFrame, versions: DataFrame) -> None:
+    """Store the versions of these movies that differ. One that is gone is sent without a vote."""
+    old = star_join(history.read(), {"movie_id": movies}, "semi")
+    new, key = conform(versions, RATING_HISTORY.columns), list(RATING_HISTORY.key)
+    gone = old.join(new, key, "anti").withColumn("vote_average", F.lit(None))
+    history.upsert(
+        new.subtract(old).unionByName(gone),
+        lambda stored, changes: upsert(stored, changes, key).dropna(subset="vote_average"),
+    )

@@ -21,11 +21,17 @@ from tallymill.plans.prices.extracts import (
     price_indicators,
 )
 from tallymill.plans.prices.loads import bar_column_upsert, price_bar_upsert, price_etl_run
-from tallymill.plans.prices.refresh import affected_indicators, history_for, indicator_refresh
+from tallymill.plans.prices.refresh import (
+    affected_indicators,
+    history_for,
+    indicator_refresh,
+    series_starts,
+)
 from tallymill.plans.prices.validation import approx_bar_quartiles, price_validation_report
 from tallymill.sources.inputs import DAILY_BARS
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
+from tallymill.sources.workspace import Workspace
 from tallymill.streaming.arrivals import stream_bar_upsert
 from tests.support import (
     BOM,
@@ -164,17 +170,21 @@ def test_a_new_day_needs_nineteen_bars_and_old_months_only_after_a_gap(spark, in
     inputs.add(
         "daily_bars", [*map(bar, range(300)), *(bar(n, "halted") for n in (*range(30), 299))]
     )
+    inputs.add("daily_bars", [bar(298, "young"), bar(299, "young")])
     table = StoredTable(spark, DAILY_BARS, str(out), read_bars(spark, inputs.path))
     table.create_if_absent()
+    workspace = Workspace(spark)
 
     def days_needed(symbol):
-        needed = history_for(table, spark.createDataFrame([bar(300, symbol)], DAILY_BARS.ddl))
+        updates = spark.createDataFrame([bar(300, symbol)], DAILY_BARS.ddl)
+        needed = history_for(table, updates, series_starts(workspace, table, updates))
         return [(own - day(0)).days for (own,) in rows_of(needed, "trade_date")]
 
     assert days_needed("halted") == [*range(12, 30), 299]
     for path in data_files(out / "trade_date_month=202502", ".parquet"):
         path.write_text("Made unreadable for the test.")
     assert days_needed("007") == list(range(281, 300))
+    assert days_needed("young") == [298, 299] and days_needed("newly listed") == []
 
 
 def test_refreshed_indicators_equal_a_full_computation_across_long_gaps(spark, inputs, out):

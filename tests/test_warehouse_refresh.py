@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallymill.plans.compaction import compact_tables
-from tallymill.plans.warehouse import models
+from tallymill.plans.warehouse import rating_history, models
 from tallymill.plans.warehouse.facts import incremental_view_facts, load_view_facts
 from tallymill.plans.warehouse.models import export_models, model_table, warehouse_models
 from tallymill.plans.warehouse.quality import check_stored_models, warehouse_data_tests
@@ -20,6 +20,7 @@ from tallymill.sources.workspace import Workspace
 from tallymill.streaming.viewings import stream_view_merge
 from tests.support import (
     InputFolder,
+    assert_as_stated,
     data_files,
     read_csv_export,
     read_report,
@@ -145,3 +146,38 @@ def test_a_late_response_splits_a_stored_version_of_a_rating(spark, tmp_path, ou
             (2, Decimal("7.9"), 2, 3),
             (3, 8, 3, None),
         ]
+    with stopping_at(rating_history, "_replace_versions"):
+        history_after("stopped", page(4, 2, 8))
+    assert history_after("corrected", page(4, 2, 8)) == [(1, 8, 1, None)]
+
+
+def test_a_new_page_is_the_only_one_parsed_and_rebuilds_only_its_movies(
+    spark, inputs, out, monkeypatch
+):
+    def add_page(month, votes):
+        body = {"results": [{"id": n, "vote_average": vote} for n, vote in votes.items()]}
+        fetched_at = f"2025-{month:02}-01"
+        inputs.add("api_responses", [response(month, "movie_page", body, fetched_at=fetched_at)])
+
+    def noting(step, column):
+        run = getattr(rating_history, step)
+
+        def note_and_run(rows):
+            given[column] = rows_of(rows.select(column).distinct())
+            return run(rows)
+
+        monkeypatch.setattr(rating_history, step, note_and_run)
+
+    add_page(1, {1: 5, 2: 5, 3: 5})
+    add_page(2, {1: 6, 2: 6})
+    movie_rating_history(spark, inputs.path, out_dir=out)
+    january = out / "tables/movie_rating_history.parquet/valid_from_month=202501"
+    given, before = {}, data_files(january, ".parquet")
+    noting("observed_ratings", "response_id")
+    noting("rating_versions", "movie_id")
+
+    add_page(3, {2: 7, 4: 7})
+    history = movie_rating_history(spark, inputs.path, out_dir=out)
+    assert_as_stated(history, "movie_rating_history", inputs.path)
+    assert given == {"response_id": [(3,)], "movie_id": [(2,), (4,)]}
+    assert before and data_files(january, ".parquet") == before
