@@ -1,7 +1,7 @@
 """Chat formatting: repair each conversation's roles at the least cost, then render it.
 
 A conversation is shuffled once and repaired in one step. One that is too long for that is cut into
-parts, which exchange only small cost matrices to agree on the repair that is cheapest overall.
+parts, which exchange only small matrices to agree on the repair that is cheapest overall.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,12 +23,13 @@ from tallymill.llm.role_repair import OUTSIDE, Edit, TurnRules, chained, cheapes
 from tallymill.llm.tasks import as_text, prepare_workers
 from tallymill.operators.numbering import with_row_number
 
+_STEP = "array<array<array<double>>>"
+_COUNTS = ("n_turns", "merges", "relabels", "insertions")
 _RENDERED = pa.struct(
     {
         "text": pa.string(),
         "reply_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-        **dict.fromkeys(("n_turns", "merges", "relabels", "insertions"), pa.int64()),
-        "cost": pa.float64(),
+        **dict.fromkeys(_COUNTS, pa.int64()),
     }
 )
 
@@ -52,12 +53,18 @@ def format_chats(
     rules: TurnRules = TurnRules(),
     template: ChatTemplate = ChatTemplate(),
     part_turns: int = 1_000,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``part`` of ``part_turns`` turns, whose texts join up in order.
+    """One row per ``conv_id``, with its rendered ``text``.
 
-    A row has the rendered ``text``, the ``reply_spans`` in it (code points, end excluded) that the
-    closing role wrote, ``n_turns``, and the ``merges``, ``relabels``, ``insertions`` and ``cost``
-    of the repair. No turn is dropped, moved or cut.
+    A row also has the ``reply_spans`` in the text (code points, end excluded) that the closing role
+    wrote, ``n_turns``, and the ``merges``, ``relabels``, ``insertions`` and ``cost`` of the repair.
+    No turn is dropped, moved or cut. Of equally cheap repairs, the one wins that first gives a turn
+    the role which ``rules`` lists earlier.
+
+    No task repairs more than ``part_turns`` turns, and that number never changes the result. For
+    conversations too long for one value, ``in_parts`` gives a row for each ``part`` instead; their
+    texts join up in order.
 
     Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Roles are trimmed and lower-cased,
     and a null or unknown one is relabelled. A null text is empty. Turns without a number come last,
@@ -82,16 +89,13 @@ def format_chats(
         turns.groupBy("chat").count().where(F.col("count") > part_turns), "long-chats"
     )
 
-    parts = (
+    whole = (
         spread_join(turns, long.rows, "chat", "left_anti")
         .repartition("chat")
         .groupBy("chat")
         .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
         .withColumns({"part": F.lit(0).cast("bigint"), "ends": F.lit([OUTSIDE, OUTSIDE])})
     )
-    if long.count:
-        of_long = spread_join(turns, long.rows, "chat", "left_semi")
-        parts = parts.unionByName(_parts_of_long_chats(of_long, rules, part_turns))
 
     def render_all(turns: pa.Array, ends: pa.Array) -> pa.Array:
         repair, rows = lru_cache(rules.repair), []
@@ -101,8 +105,39 @@ def format_chats(
         return pa.array(rows, _RENDERED)
 
     render = F.arrow_udf(render_all, from_arrow_type(_RENDERED))
-    rendered = parts.withColumn("rendered", render("turns", "ends"))
-    return rendered.select("chat.conv_id", "part", "rendered.*")
+
+    def rendered(parts: DataFrame) -> DataFrame:
+        called = parts.withColumn("rendered", render("turns", "ends"))
+        return called.select("chat.conv_id", "part", "rendered.*")
+
+    chats = rendered(whole) if in_parts else rendered(whole).drop("part")
+    if long.count:
+        of_long = spread_join(turns, long.rows, "chat", "left_semi")
+        parts = rendered(_parts_of_long_chats(of_long, rules, part_turns))
+        chats = chats.unionByName(parts if in_parts else _joined(parts))
+    prices = zip(_COUNTS[1:], (rules.merge_cost, rules.relabel_cost, rules.insert_cost))
+    return chats.withColumn("cost", sum(F.col(name) * float(price) for name, price in prices))
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Each conversation from its rendered parts."""
+    length = F.length("text")
+    offset = F.sum(length).over(Window.partitionBy("conv_id").orderBy("part")) - length
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[end] + F.col("offset")).alias(end) for end in ("start", "end")))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "reply_spans")))
+    return (
+        parts.withColumn("offset", offset)
+        .withColumn("reply_spans", F.transform("reply_spans", moved))
+        .groupBy("conv_id")
+        .agg(
+            F.array_join(in_order["text"], "").alias("text"),
+            F.flatten(in_order["reply_spans"]).alias("reply_spans"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+        )
+    )
 
 
 def _parts_of_long_chats(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
@@ -119,12 +154,12 @@ def _parts_of_long_chats(turns: DataFrame, rules: TurnRules, part_turns: int) ->
         last_part=F.max("part"),
     )
 
-    def costs_of_all(roles: pa.Array, closes: pa.Array) -> pa.Array:
+    def step_of_all(roles: pa.Array, closes: pa.Array) -> pa.Array:
         runs = zip(roles.to_pylist(), closes.to_pylist())
-        return pa.array([rules.costs(*run).tolist() for run in runs])
+        return pa.array([rules.step(*run).tolist() for run in runs])
 
-    costs = F.arrow_udf(costs_of_all, "array<array<double>>")("turns.role", "closes")
-    summaries = parts.rows.select("chat", "part", costs.alias("costs"))
+    step = F.arrow_udf(step_of_all, _STEP)("turns.role", "closes")
+    summaries = parts.rows.select("chat", "part", step.alias("step"))
     ends = _best_ends(summaries, parts.figures["last_part"], part_turns)
     return parts.rows.drop("closes").join(ends, ["chat", "part"])
 
@@ -141,11 +176,11 @@ def _best_ends(parts: DataFrame, last_part: int, width: int) -> DataFrame:
         runs = zip(steps.to_pylist(), ends.to_pylist())
         return pa.array([list(pairwise(cheapest_path(np.array(own), *at))) for own, at in runs])
 
-    steps = F.sort_array(F.collect_list(F.struct("part", "costs")))["costs"].alias("steps")
+    steps = F.sort_array(F.collect_list(F.struct("part", "step")))["step"].alias("steps")
     grouped = parts.groupBy("chat", F.floor(F.col("part") / width).alias("run")).agg(steps)
     runs = checkpoint(grouped.withColumnRenamed("run", "part"), "chat-runs").rows
-    costs = F.arrow_udf(chain_all, "array<array<double>>")("steps")
-    outer = _best_ends(runs.withColumn("costs", costs), last_part // width, width)
+    step = F.arrow_udf(chain_all, _STEP)("steps")
+    outer = _best_ends(runs.withColumn("step", step), last_part // width, width)
     inner = F.arrow_udf(settle_all, "array<array<int>>")("steps", "ends")
     return (
         runs.join(outer, ["chat", "part"])
@@ -182,5 +217,4 @@ def _render(
         "merges": sum(edit.merged for edit in edits),
         "relabels": sum(edit.relabelled for edit in edits),
         "insertions": sum(len(edit.inserted) for edit in edits),
-        "cost": float(sum(edit.cost for edit in edits)),
     }

@@ -1,15 +1,17 @@
 """The cheapest way to make a sequence of chat roles legal, by dynamic programming.
 
-A state of the automaton is the role of the open message. Each turn is a matrix of what it costs to
-get from one state to another, and a run of turns is the min-plus product of theirs. So the same
-search serves for the turns of a conversation and for the parts of a very long one.
+A state of the automaton is the role of the open message. Each turn is a step of two matrices: what
+it costs to get from one state to another, and that move's rank in a tie. A run of turns is such a
+step too. So the same search serves for the turns of a conversation and for the parts of a very long
+one, and finds the same repair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -17,6 +19,8 @@ import numpy as np
 
 # The state before the first message, to which the end of the conversation returns.
 OUTSIDE = 0
+# Costs are compared in whole units, whose sums do not depend on the order of adding.
+_UNITS_PER_COST = 10_000
 
 
 class Edit(NamedTuple):
@@ -51,13 +55,13 @@ class TurnRules:
     ) -> list[tuple[str | None, Edit]]:
         """Each turn's new role and edit. Ending outside adds a closing entry without a role."""
         tables = self._tables(roles, closes=end == OUTSIDE)
-        path = cheapest_path([costs for costs, _ in tables], start, end)
+        path = cheapest_path([step for step, _ in tables], start, end)
         steps = zip(tables, path, path[1:])
         return [(self.states[after], edits[before][after]) for (_, edits), before, after in steps]
 
-    def costs(self, roles: Sequence[str | None], closes: bool) -> np.ndarray:
-        """The least cost of a run of turns, from each state to each state."""
-        return chained([costs for costs, _ in self._tables(roles, closes)])
+    def step(self, roles: Sequence[str | None], closes: bool) -> np.ndarray:
+        """The one step that stands for a run of turns."""
+        return chained([step for step, _ in self._tables(roles, closes)])
 
     def _tables(self, roles: Sequence[str | None], closes: bool) -> list[tuple[np.ndarray, list]]:
         *for_roles, for_closing = self._all_tables
@@ -66,11 +70,11 @@ class TurnRules:
 
     @cached_property
     def _all_tables(self) -> list[tuple[np.ndarray, list]]:
-        """Costs and edits by pair of states: for an unknown role, each known one, and the end."""
+        """Steps and edits by pair of states: for an unknown role, each known one, and the end."""
         states = self.states
         tables = [[[self._edit(a, b, role) for b in states] for a in states] for role in states]
         tables.append([[self._close(a), *[Edit(inf)] * len(self.following)] for a in states])
-        return [(np.array([[edit.cost for edit in row] for row in t], float), t) for t in tables]
+        return [(_step_of(edits), edits) for edits in tables]
 
     def _edit(self, before: str | None, after: str | None, role: str | None) -> Edit:
         relabelling = self.relabel_cost * (after != role)
@@ -97,19 +101,43 @@ class TurnRules:
 
 
 def chained(steps: Sequence[np.ndarray]) -> np.ndarray:
-    """The min-plus product of cost matrices."""
-    return reduce(lambda so_far, step: (so_far[:, :, None] + step).min(axis=1), steps)
+    """One step that stands for a run of steps, and in its place leads to the very same repair."""
+    states = range(steps[0].shape[1])
+    costs, choices = np.zeros((len(states), len(states))), [[[]] * len(states) for _ in states]
+    for end in states:
+        to_go = _costs_to_go(steps, end)
+        costs[:, end] = to_go[0]
+        for start in np.flatnonzero(to_go[0] < inf):
+            moves = pairwise(_follow(steps, to_go, start))
+            choices[start][end] = [ranks[move] for (_, ranks), move in zip(steps, moves)]
+    return np.array([costs, [[sorted(own).index(way) for way in own] for own in choices]])
 
 
 def cheapest_path(steps: Sequence[np.ndarray], start: int, end: int) -> list[int]:
-    """The states around the steps, from ``start`` to ``end``. Ties go to the earlier state."""
-    to_go = [np.where(np.arange(len(steps[0])) == end, 0, inf)]
-    for step in steps[:0:-1]:
-        to_go.append((step + to_go[-1]).min(axis=1))
+    """The states around the steps, from ``start`` to ``end``. Ties go to the lower rank."""
+    to_go = _costs_to_go(steps, end)
+    if to_go[0][start] == inf:
+        raise ValueError("The rules allow no conversation of this many turns")
+    return _follow(steps, to_go, start)
+
+
+def _costs_to_go(steps: Sequence[np.ndarray], end: int) -> list[np.ndarray]:
+    """The least cost from each state to ``end``, before each step and after the last."""
+    to_go = [np.where(np.arange(steps[0].shape[1]) == end, 0, inf)]
+    for step in steps[::-1]:
+        to_go.append((step[0] + to_go[-1]).min(axis=1))
+    return to_go[::-1]
+
+
+def _follow(steps: Sequence[np.ndarray], to_go: Sequence[np.ndarray], start: int) -> list[int]:
     path = [start]
-    for step, rest in zip(steps, reversed(to_go)):
-        totals = step[path[-1]] + rest
-        path.append(int(totals.argmin()))
-        if totals[path[-1]] == inf:
-            raise ValueError("The rules allow no conversation of this many turns")
+    for step, rest in zip(steps, to_go[1:]):
+        costs, ranks = step[:, path[-1]]
+        path.append(int(np.lexsort((ranks, costs + rest))[0]))
     return path
+
+
+def _step_of(edits: Sequence[Sequence[Edit]]) -> np.ndarray:
+    """A turn's step, in which the earlier state wins a tie."""
+    costs = np.rint(np.array([[edit.cost for edit in row] for row in edits]) * _UNITS_PER_COST)
+    return np.array([costs, np.indices(costs.shape)[1]])

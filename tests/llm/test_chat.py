@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 from random import Random
 
 import pytest
 
 from tallymill.llm.chat import ChatTemplate, format_chats
 from tallymill.llm.queries import chat_transcripts
-from tallymill.llm.role_repair import TurnRules
+from tallymill.llm.role_repair import OUTSIDE, TurnRules, chained, cheapest_path
 from tallymill.llm.tables import CONVERSATIONS
 from tests.llm.support import sample_table, with_clashing_columns
 from tests.support import rows_of, sample_dir
@@ -51,6 +51,40 @@ def test_the_repair_is_the_cheapest_of_all(costs):
         assert sum(edit.cost for _, edit in repair) == least_cost_by_trial(letters, rules), letters
 
 
+@pytest.mark.parametrize("costs", [(1, 2, 3), (1, 1, 1), (0.1, 0.2, 0.3)])
+def test_runs_of_turns_break_ties_as_single_turns_do(costs):
+    rules = TurnRules(merge_cost=costs[0], insert_cost=costs[1], relabel_cost=costs[2])
+    random = Random(7)
+    for _ in range(100):
+        roles = random.choices(list(ROLES.values()), k=12)
+        runs = [rules.step(roles[n : n + 2], closes=n == 10) for n in range(0, 12, 2)]
+        path = cheapest_path([chained(runs[n : n + 2]) for n in (0, 2, 4)], OUTSIDE, OUTSIDE)
+        whole = [role for role, _ in rules.repair(roles)]
+        assert [rules.states[state] for state in path[1:3]] == [whole[3], whole[7]]
+
+
+def test_every_short_conversation_is_rendered_as_by_trying_all_labellings(spark):
+    # What has to come between two messages, and after the last.
+    fillers = {"a": "u()", "sa": "u()", "s.": "u()a()", "u.": "a()"}
+
+    def rendering(letters, labels):
+        text, cost = "", 3 * sum(own != label for own, label in zip(letters, labels))
+        for n, (before, label) in enumerate(pairwise(["", *labels, "."])):
+            filler = fillers.get(before + label, "")
+            cost += 1 if label == before else 2 * filler.count("(")
+            text += f"+{n}" if label == before else f"){filler}{label}({n}"
+        return cost, text[1 : text.index(".")]
+
+    words = ["".join(word) for length in (1, 2, 3, 4) for word in product("sua?", repeat=length)]
+    expected = []
+    for conv_id, letters in enumerate(words):
+        labellings = map("".join, product("sua", repeat=len(letters)))
+        tried = [rendering(letters, own) for own in labellings if re.fullmatch("s*[ua]*", own)]
+        expected.append((conv_id, *min(tried, key=lambda option: option[0])))
+    chats = chats_of(spark, (turn for n, word in enumerate(words) for turn in turns_of(n, word)))
+    assert rows_of(format_chats(chats, template=BRIEF), "conv_id", "cost", "text") == expected
+
+
 def test_each_kind_of_repair_is_rendered(spark):
     cases = {
         "sua": ("s(0)u(1)a(2)", 0, 0, 0, 0),
@@ -81,15 +115,17 @@ def test_chatml_cannot_be_forged_and_spans_mark_the_replies(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_conversation_in_parts_is_repaired_as_cheaply_as_whole(spark):
+def test_a_conversation_is_repaired_in_parts_exactly_as_it_is_whole(spark):
     random = Random(2)
     lengths = {1: 3, 2: 4, 3: 5, 4: 16, 5: 17, None: 60}
     rows = [t for n, size in lengths.items() for t in turns_of(n, random.choices("suuaa?", k=size))]
     chats = chats_of(spark, rows + rows[:20])
-    whole = {row.conv_id: row.cost for row in format_chats(chats).collect()}
-    parts = rows_of(
-        format_chats(chats, template=BRIEF, part_turns=4), "conv_id", "part", "text", "cost"
-    )
+    at_once = rows_of(format_chats(chats))
+    assert rows_of(format_chats(chats, part_turns=4)) == at_once and len(at_once) == len(lengths)
+
+    whole = {conv_id: cost for conv_id, *_, cost in at_once}
+    in_parts = format_chats(chats, template=BRIEF, part_turns=4, in_parts=True)
+    parts = rows_of(in_parts, "conv_id", "part", "text", "cost")
     for conv_id, size in lengths.items():
         _, numbers, texts, costs = zip(*(part for part in parts if part[0] == conv_id))
         assert numbers == tuple(range(-(-size // 4))) and sum(costs) == whole[conv_id]
