@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.frames import checkpoint
 from tallymill.llm.warc import read_warc
-from tallymill.sources.scratch import scratch_folder
+from tallymill.sources.scratch import Snapshot, scratch_folder
 
 # A node at depth d is addressed by the first d of these.
 PATH = ("shelf", "file", "section", "range", "offset")
@@ -40,7 +40,8 @@ class MerkleTree:
         folder to audit the same replica against its past. By default it is scratch space.
         """
         tree = cls(spark, folder or scratch_folder(spark, "merkle").path)
-        nodes = read_warc(spark, archive, with_content=False).select(
+        spans = read_warc(spark, archive, with_content=False).where("place = 0")
+        nodes = spans.select(
             F.pmod(F.xxhash64("file"), F.lit(SHELVES)).alias("shelf"),
             "file",
             F.floor(F.col("offset") / SECTION_BYTES).alias("section"),
@@ -59,13 +60,19 @@ class MerkleTree:
         """The hash of the whole replica, in hexadecimal. An archive without files has one too."""
         return self.level(0).first()["digest"].hex()
 
-    def level(self, depth: int, parents: DataFrame | None = None) -> DataFrame:
-        """The nodes at a depth, or only those beneath the addresses in ``parents``."""
+    def level(self, depth: int, parents: Snapshot | None = None) -> DataFrame:
+        """The nodes at a depth, or only those beneath the addresses in ``parents``.
+
+        Nodes are stored in the order of their addresses, so the scan skips all other ``shelves``.
+        """
         nodes = self.spark.read.parquet(self._path(depth))
-        return nodes if parents is None else nodes.join(parents, parents.columns, "left_semi")
+        if parents is None:
+            return nodes
+        shelved = nodes.where(F.col("shelf").isin(parents.figures["shelves"]))
+        return shelved.join(parents.rows, parents.rows.columns, "left_semi")
 
     def _store(self, depth: int, nodes: DataFrame) -> DataFrame:
-        nodes.write.parquet(self._path(depth))
+        nodes.sortWithinPartitions(*PATH[:depth], "digest").write.parquet(self._path(depth))
         return self.spark.read.schema(nodes.schema).parquet(self._path(depth))
 
     def _path(self, depth: int) -> str:
@@ -80,7 +87,7 @@ def locate_damage(first: MerkleTree, second: MerkleTree) -> DataFrame:
     in the file, as after an insertion. ``length``, ``record_id`` and ``url`` are the first
     replica's if it knows them. ``readable_in_first`` and ``readable_in_second`` tell which copy to
     restore from; they are null where a replica has no span. An empty file counts as absent, and
-    repeated records are told apart by their offsets.
+    repeated records are told apart by their offsets. Records that share a gzip member are one span.
     """
     if first.root() == second.root():
         return first.spark.createDataFrame([], _FINDINGS)
@@ -91,7 +98,7 @@ def locate_damage(first: MerkleTree, second: MerkleTree) -> DataFrame:
         ours = first.level(depth, suspects)
         theirs = second.level(depth, suspects).withColumnRenamed("digest", "other")
         differing = ours.join(theirs, address, "full").where("digest IS DISTINCT FROM other")
-        suspects = checkpoint(differing.select(address), "suspects").rows
+        suspects = checkpoint(differing.select(address), "suspects", shelves=F.collect_set("shelf"))
     return _compare_spans(first.level(len(PATH), suspects), second.level(len(PATH), suspects))
 
 

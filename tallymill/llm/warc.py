@@ -6,19 +6,22 @@ offset in the file. Folders must be on a file system that both Spark and Arrow c
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
-from io import BufferedReader
+from io import BufferedReader, BytesIO
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.frames import checkpoint
 from tallymill.llm.tasks import new_file, prepare_workers, task_uri
@@ -28,13 +31,14 @@ from tallymill.sources import filesystem
 SPLIT_BYTES = 64 * 1024**2
 
 _GZIP, _GZIP_START, _RECORD_START, _BLANK_LINE = 31, b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
-_READ_BYTES, _LONGEST_HEADER, _BATCH_BYTES = 2**14, 2**20, 2**23
+_READ_BYTES, _BATCH_BYTES = 2**14, 2**23
 _SPANS = pa.schema(
     {
         "file": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "digest": pa.binary(),
+        "place": pa.int64(),
         "header": pa.string(),
         "content": pa.binary(),
     }
@@ -100,8 +104,11 @@ def read_warc(
 
     A span has its ``file``, ``offset``, ``length`` and the SHA-256 ``digest`` of its stored bytes.
     If it is a ``readable`` record it also has its ``record_id``, ``record_type``, ``url``, whole
-    ``header`` and ``content``. Bytes that form no record are one span up to the next record, so
-    damage hides nothing behind it. A large file is read by several tasks.
+    ``header`` and ``content``, all of any length. Bytes that form no record are one span up to the
+    next record, so damage hides nothing behind it. A large file is read by several tasks.
+
+    A gzip member with several records, such as a file that was compressed as a whole, gives a row
+    for each. These share the member's span and are numbered by ``place``, which is otherwise 0.
     """
     uri = task_uri(spark, folder)
 
@@ -115,10 +122,8 @@ def read_warc(
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
     splits = list_warc(spark, folder).select("file", F.explode(starts).alias("start"))
     prepare_workers(spark)
-    spans = splits.repartition(shuffle_partitions(spark), "file", "start").mapInArrow(
-        read_splits,
-        "file string, offset bigint, length bigint, digest binary, header string, content binary",
-    )
+    spread = splits.repartition(shuffle_partitions(spark), "file", "start")
+    spans = spread.mapInArrow(read_splits, from_arrow_schema(_SPANS))
     fields = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "url": "WARC-Target-URI"}
     return spans.withColumns(
         {
@@ -132,26 +137,28 @@ def read_warc(
 
 
 class _FileReader:
-    """Finds the records of one file. Without content, it holds none of them whole."""
+    """Finds the records of one file. Without content, it holds no more of one than its header."""
 
     def __init__(self, name: str, source: pa.NativeFile, with_content: bool) -> None:
         self._name, self._size = name, source.size()
-        self._source = BufferedReader(source, 2**20)
+        self._file, self._source = source, BufferedReader(source, 2**20)
         self._is_gzipped, self._with_content = name.endswith(".gz"), with_content
 
     def spans(self, start: int, end: int) -> Iterator[dict]:
         """The records that begin in a range, each followed by any unreadable bytes behind it."""
         offset = self._next_record(start, end) if start else 0
         while offset < self._size:
-            record = self._record_at(offset)
-            if record and offset >= end:
+            found = self._records_at(offset)
+            if found and offset >= end:
                 return
-            span = record or {"length": self._next_record(offset + 1, self._size) - offset}
+            length, records = found or (self._next_record(offset + 1, self._size) - offset, [{}])
             digest = hashlib.sha256()
-            for block in self._blocks(offset, span["length"]):
+            for block in self._stored(offset, length):
                 digest.update(block)
-            yield {"file": self._name, "offset": offset, "digest": digest.digest(), **span}
-            offset += span["length"]
+            span = {"file": self._name, "offset": offset, "length": length}
+            for place, record in enumerate(records):
+                yield {**span, "digest": digest.digest(), "place": place, **record}
+            offset += length
 
     def _next_record(self, start: int, end: int) -> int:
         """Where the first record in a range begins; the file's size if there is none."""
@@ -159,62 +166,88 @@ class _FileReader:
         for base in range(start, min(end, self._size), _READ_BYTES):
             self._source.seek(base)
             for hit in re.finditer(re.escape(mark), self._source.read(_READ_BYTES + len(mark) - 1)):
-                if self._record_at(base + hit.start()):
+                if self._records_at(base + hit.start()):
                     return base + hit.start()
         return self._size
 
-    def _record_at(self, offset: int) -> dict | None:
+    def _records_at(self, offset: int) -> tuple[int, Iterable[dict]] | None:
+        """The length of the span that begins here and its records, unless none does."""
         try:
-            length, data = (self._gzip_member if self._is_gzipped else self._plain_record)(offset)
-            header, content = _layout(data)
+            return (self._gzip_member if self._is_gzipped else self._plain_record)(offset)
         except (ValueError, zlib.error):
             return None
-        content = bytes(data[content]) if self._with_content else None
-        return {"length": length, "header": header, "content": content}
 
-    def _gzip_member(self, offset: int) -> tuple[int, bytes]:
+    def _gzip_member(self, offset: int) -> tuple[int, Iterable[dict]]:
+        """A member counts only if its checksum fits. A large one is then inflated a second time."""
         inflater, data, length = zlib.decompressobj(_GZIP), bytearray(), 0
-        for block in self._blocks(offset, self._size - offset):
+        for block in self._stored(offset, self._size - offset):
             inflated = inflater.decompress(block)
-            if self._with_content or len(data) < _LONGEST_HEADER:
+            if len(data) < _BATCH_BYTES:
                 data += inflated
             length += len(block) - len(inflater.unused_data)
             if inflater.eof:
-                return length, data
-        raise ValueError("The gzip member is cut off")
-
-    def _plain_record(self, offset: int) -> tuple[int, bytes]:
-        data = b""
-        for block in self._blocks(offset, _LONGEST_HEADER):
-            if _BLANK_LINE in (data := data + block):
                 break
-        length = _layout(data)[1].stop
-        self._source.seek(min(offset + length, self._size))
+        if not (inflater.eof and data.startswith(_RECORD_START)):
+            raise ValueError("The gzip member is cut off, or holds no record")
+        is_held = len(data) < _BATCH_BYTES
+        member = BytesIO(data) if is_held else gzip.open(self._file.get_stream(offset, length))
+        return length, _records_in(member, self._with_content)
+
+    def _plain_record(self, offset: int) -> tuple[int, Iterable[dict]]:
+        self._source.seek(offset)
+        header, size = _read_header(self._source.read(len(_RECORD_START)), self._source)
+        start = self._source.tell()
+        self._source.seek(min(start + size, self._size))
         if self._source.read(len(_BLANK_LINE)) != _BLANK_LINE:
             raise ValueError("The record does not end where its header says")
-        data = b"".join(self._blocks(offset, length)) if self._with_content else data
-        return length + len(_BLANK_LINE), data
+        content = b"".join(self._stored(start, size)) if self._with_content else None
+        return start + size + len(_BLANK_LINE) - offset, [{"header": header, "content": content}]
 
-    def _blocks(self, offset: int, length: int) -> Iterator[bytes]:
+    def _stored(self, offset: int, length: int) -> Iterator[bytes]:
         self._source.seek(offset)
-        for left in range(min(length, self._size - offset), 0, -_READ_BYTES):
-            yield self._source.read(min(left, _READ_BYTES))
+        return _blocks(self._source, length)
 
 
-def _layout(data: bytes) -> tuple[str, slice]:
-    """A record's header, and where its content lies."""
-    start = data.index(_BLANK_LINE, 0, _LONGEST_HEADER) + len(_BLANK_LINE)
-    length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", data[:start])
-    if not (length and data.startswith(_RECORD_START)):
+def _records_in(member: BinaryIO, with_content: bool) -> Iterator[dict]:
+    """All records of an inflated member, and an empty entry for each stretch of other bytes."""
+    has_other = False
+    for line in filter(bytes.strip, iter(member.readline, b"")):
+        try:
+            header, size = _read_header(line, member)
+        except ValueError:
+            has_other = True
+            continue
+        content = b"".join(block for block in _blocks(member, size) if with_content)
+        yield from [{}] * has_other
+        yield {"header": header, "content": content if with_content else None}
+        has_other = False
+    yield from [{}] * has_other
+
+
+def _read_header(beginning: bytes, rest: BinaryIO) -> tuple[str, int]:
+    """The header that goes on to the next blank line, and the length of content that it states."""
+    header = bytearray(beginning)
+    while header.startswith(_RECORD_START) and not header.endswith(_BLANK_LINE):
+        if not (line := rest.readline()):
+            raise ValueError("The header is cut off")
+        header += line
+    length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", header)
+    if not length:
         raise ValueError("These bytes are no WARC header")
-    return data[:start].decode(errors="replace"), slice(start, start + int(length[1]))
+    return header.decode(errors="replace"), int(length[1])
+
+
+def _blocks(source: BinaryIO, length: int) -> Iterator[bytes]:
+    while length and (block := source.read(min(length, _READ_BYTES))):
+        length -= len(block)
+        yield block
 
 
 def _in_batches(spans: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     batch, held = [], 0
     for span in spans:
         batch.append(span)
-        held += span["length"] + len(span.get("content") or b"")
+        held += sum(len(span.get(name) or "") for name in ("digest", "header", "content"))
         if held >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(batch, _SPANS)
             batch, held = [], 0

@@ -15,7 +15,7 @@ from tallymill.llm.fixity import MerkleTree, locate_damage
 from tallymill.llm.tables import PAGES
 from tallymill.llm.warc import read_warc, write_warc
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 CAPTURED_AT = datetime(2025, 1, 2, 3, 4, 5)
 
@@ -69,6 +69,25 @@ def test_spans_cover_every_byte_however_a_file_is_split(spark, tmp_path, name, s
     ]
 
 
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_a_header_may_have_any_length(spark, tmp_path, name):
+    long = "9" * 2_000_000
+    folder = store(tmp_path / "a", {name: [record(n, name.endswith("gz")) for n in (1, long, 2)]})
+    found = rows_of(read_warc(spark, folder), "url", "content")
+    assert found == [(f"u{n}", prose(n, 30).encode()) for n in (1, 2, long)]
+
+
+@pytest.mark.parametrize("count", [5, 30_000])
+def test_every_record_of_a_gzip_member_is_read(spark, tmp_path, count):
+    plain = [record(n, zipped=False) for n in range(count)]
+    member = gzip.compress(b"".join([*plain[:2], b"two lines\nof junk\n", *plain[2:]]), 1)
+    folder = store(tmp_path / "a", {"a.warc.gz": [member, record(count)]})
+    found = read_warc(spark, folder, split_bytes=len(member) // 3)
+    expected = [(f"u{n}", prose(n, 30).encode()) for n in range(count + 1)]
+    rows = rows_of(found, "offset", "place", "url", "content")
+    assert [row[2:] for row in rows] == [*expected[:2], (None, None), *expected[2:]]
+
+
 def test_the_audit_finds_each_kind_of_damage_and_looks_nowhere_else(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fixity, "RANGE_BYTES", 1_000)
     monkeypatch.setattr(fixity, "SECTION_BYTES", 8_000)
@@ -100,7 +119,7 @@ def test_the_audit_finds_each_kind_of_damage_and_looks_nowhere_else(spark, tmp_p
         ("shifted.warc.gz", len(a), "extra", None, False),
         ("shifted.warc.gz", len(a), "moved", "u1", True),
     ]
-    assert compared[0].count() < 15
+    assert compared[0].count() < 15 and "PushedFilters: [In(shelf" in plan_of(compared[0])
 
 
 def test_equal_replicas_are_settled_by_their_roots_alone(spark, tmp_path):
