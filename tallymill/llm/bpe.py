@@ -24,7 +24,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 class BytePairCodec:
     """Column functions for the vocabulary file at ``path``, which only this process has to see.
 
-    They work row by row and shuffle nothing, so other columns and repeated rows do not matter.
+    They work row by row and shuffle nothing, so other columns and repeated rows do not matter, and
+    an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -8,15 +8,18 @@ of ``k + window - 1`` code points therefore share a fingerprint inside it, and s
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallymill.llm.tasks import lists_of, map_texts, struct_of
+from tallymill.llm.tasks import as_text, lists_of, map_texts, prepare_workers, struct_of
 from tallymill.llm.words import scramble
 
 _BASE = 0x9E3779B97F4A7C15
@@ -25,6 +28,12 @@ _INVERSE = pow(_BASE, -1, 2**64)
 # a hash's lowest 16 bits give way to its place in the stretch.
 _STRETCH = 2**16
 
+# As a string, a fingerprint is the Base64 of these records: 16 characters for each.
+_PACKED = np.dtype([("hash", "<i8"), ("position", "<i4")])
+_COMPARED = pa.list_(
+    pa.struct({"fingerprint": pa.string(), "size": pa.int64(), "likeness": pa.float64()})
+)
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -59,6 +68,30 @@ class Winnowing:
 
         return map_texts(winnow_all, text, "array<struct<hash:bigint,position:int>>")
 
+    def compare(self, text: Column | str, *others: Column | str) -> Column:
+        """For ``text`` and then each other: its ``fingerprint``, ``size`` and ``likeness`` to it.
+
+        The fingerprint is all ``size`` hashes and positions as one string, which
+        :func:`decode_fingerprint` reads. Likeness is measured as by :func:`likeness`.
+        """
+
+        def compare_row(row: Sequence[pa.Scalar]) -> list[tuple]:
+            winnowed = [self._winnow(own.as_py()) for own in row]
+            sets = [set(hashes.tolist()) for hashes, _ in winnowed]
+            entries = []
+            for (hashes, positions), own in zip(winnowed, sets):
+                packed, common = np.empty(len(hashes), _PACKED), len(own & sets[0])
+                packed["hash"], packed["position"] = hashes.view(np.int64), positions
+                either = len(own) + len(sets[0]) - common
+                entries.append((b64encode(packed), len(packed), common / either if either else 1.0))
+            return entries
+
+        def compare_all(*columns: pa.Array) -> pa.Array:
+            return pa.array(map(compare_row, zip(*columns)), _COMPARED)
+
+        prepare_workers(SparkSession.active())
+        return F.arrow_udf(compare_all, from_arrow_type(_COMPARED))(*map(as_text, (text, *others)))
+
     def _winnow(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         if not text:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -93,6 +126,11 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))
 
 
+def decode_fingerprint(fingerprint: str) -> np.ndarray:
+    """The records of ``hash`` and ``position`` in a string of :meth:`Winnowing.compare`."""
+    return np.frombuffer(b64decode(fingerprint), _PACKED)
+
+
 def rolling_hashes(points: np.ndarray, k: int) -> np.ndarray:
     """A hash of each run of ``k`` code points: the difference of two polynomial prefix sums."""
     sums = np.zeros(len(points) + 1, np.uint64)

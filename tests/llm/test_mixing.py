@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +99,30 @@ def test_on_the_sample_each_source_comes_within_half_a_document_of_its_target(sp
     assert sources.target.sum() == pytest.approx(words) and report["size"].sum() == words
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2 + 1).all()
     assert (report.taken <= 3 * report["size"]).all()
+
+
+def test_every_row_is_taken_as_by_filling_and_drawing_in_plain_loops(spark):
+    random, weights = Random(8), {"a": 3, "b": 1, "c": 2, "d": 5, None: 1}
+    sources = random.choices(list(weights), [3, 40, 9, 1, 20], k=500)
+    sizes = [random.randrange(1, 30) for _ in sources]
+    documents = documents_of(spark, [(n, "w " * sizes[n], None, s) for n, s in enumerate(sources)])
+    totals = {own: sum(n for n, s in zip(sizes, sources) if s == own) for own in weights}
+
+    clamped = {}
+    for _ in weights:
+        free = {source: weight for source, weight in weights.items() if source not in clamped}
+        level = Fraction(sum(sizes) - sum(clamped.values()), sum(free.values()))
+        clamped |= {own: 3 * totals[own] for own in free if free[own] * level > 3 * totals[own]}
+    targets = {source: clamped.get(source, weight * level) for source, weight in weights.items()}
+
+    missing, expected = {s: round(targets[s]) % totals[s] for s in weights}, []
+    draws = documents.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    for n, _ in sorted(draws, key=lambda row: row[1] % 2**64):
+        source = sources[n]
+        copies = round(targets[source]) // totals[source] + (2 * missing[source] > sizes[n])
+        missing[source] -= sizes[n]
+        expected.append((n, sizes[n], totals[source], float(targets[source]), copies * sizes[n]))
+
+    mixer = Mixer(documents)
+    assert_same_rows([row[:5] for row in mixer.takings(mixer.plan(weights)).collect()], expected)
+    assert len(clamped) >= 2

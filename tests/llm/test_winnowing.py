@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.winnowing import Winnowing, likeness, rolling_hashes, with_fingerprints
+from tallymill.llm.winnowing import (
+    Winnowing,
+    decode_fingerprint,
+    likeness,
+    rolling_hashes,
+    with_fingerprints,
+)
 from tests.llm.support import ODD_DOCUMENTS, documents_of, numbered, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
 
@@ -61,6 +67,20 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert [row[2] for row in found] == [1] * 4
 
 
+def test_compared_texts_give_their_fingerprints_as_strings_and_their_likeness(spark):
+    random = Random(2)
+    texts = [None, "", *("".join(random.choices("abé😀", k=length)) for length in range(1, 80, 3))]
+    pairs = [(n, text, texts[n // 2]) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(pairs, "n int, text string, other string")
+    for n, compared in rows.select("n", Winnowing(3, 4).compare("text", "other")).collect():
+        expected = [winnow_slowly(text or "", 3, 4) for text in pairs[n][1:]]
+        decoded = (decode_fingerprint(entry.fingerprint).tolist() for entry in compared)
+        assert [[(value % 2**64, at) for value, at in own] for own in decoded] == expected
+        one, other = ({value for value, _ in own} for own in expected)
+        share = len(one & other) / len(one | other) if one | other else 1
+        assert [entry.likeness for entry in compared] == [1, share]
+
+
 def test_odd_rows_pass_without_a_shuffle(spark):
     documents = with_clashing_columns(documents_of(spark, ODD_DOCUMENTS))
     rows = with_fingerprints(documents.withColumn("FINGERPRINTS", F.lit(1)))
