@@ -8,20 +8,19 @@ in short stretches, because a long one would soon draw on itself instead of on t
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import with_results
+from tallymill.llm.frames import checkpoint, spread_join, with_results
 from tallymill.llm.tasks import map_texts, struct_of
 
 UNDETERMINED = "und"
-# Together with the size of a dictionary, this bounds what is collected and broadcast.
-MOST_LANGUAGES = 2_000
+# A smaller share of saved bytes is never taken for a clear win.
+LEAST_MARGIN = 0.01
 
 _STRETCH_BYTES = 512
 # What enters a dictionary: a word, or a run of letters where a script has no spaces.
@@ -29,31 +28,21 @@ _ENTRY = "[^ ]{1,24}"
 
 
 def learn_dictionaries(
-    examples: DataFrame, sample_size: int = 1_000, dictionary_bytes: int = 32_768, seed: int = 0
+    examples: DataFrame,
+    sample_size: int = 1_000,
+    dictionary_bytes: int = 32_768,
+    seed: int = 0,
+    most_languages: int | None = None,
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from a seeded sample of at most ``sample_size`` texts each.
 
     ``doc_id`` only helps to draw the sample. Rows without a language or without a letter teach
     nothing, and a text that the sample repeats counts once. No examples give no dictionaries.
-    """
-    labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"The examples name more than {MOST_LANGUAGES} languages")
-    if not sizes:
-        return {}
 
-    # Thinning to about twice the sample first keeps a large language out of the shuffle.
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5
-    thinning = [(lang, 2 * sample_size / size) for lang, size in sizes]
-    rates = F.create_map(*map(F.lit, chain.from_iterable(thinning)))
-    sample = (
-        labelled.where(draw <= rates[F.col("lang")])
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
-        .where(F.col("place") <= sample_size)
-        .select("lang", _letters("text").alias("text"))
-        .distinct()
-    )
+    Each language adds ``dictionary_bytes`` to the model that every task holds. If ``lang`` may hold
+    junk, set ``most_languages`` to fail early on more values than that.
+    """
+    sample = _sample_of(examples, sample_size, seed, most_languages)
     entries = F.array_distinct(F.regexp_extract_all("text", F.lit(_ENTRY), 0))
     by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("entry"), "entry")
     chosen = (
@@ -69,8 +58,37 @@ def learn_dictionaries(
     return {lang: f" {' '.join(words)} ".encode() for lang, words in sorted(chosen.collect())}
 
 
+def calibrate_margin(
+    examples: DataFrame,
+    dictionaries: Mapping[str, bytes],
+    rejection: float = 0.95,
+    sample_size: int = 200,
+    seed: int = 1,
+) -> float:
+    """The ``min_margin`` that rejects about this share of the texts of an unknown language.
+
+    At most ``sample_size`` examples of each language are judged as if it had no dictionary, which
+    takes three languages or more. To spare the known ones, the result is never above a quarter of
+    their usual margin, unless ``LEAST_MARGIN`` is.
+    """
+
+    def both_margins(sizes: np.ndarray, _: Sequence[str]) -> pa.Array:
+        first, second, third = np.sort(np.hstack([sizes, sizes.max(axis=1, keepdims=True)])).T[:3]
+        return struct_of(known=_margin(first, second), unknown=_margin(second, third))
+
+    margins = _judged(both_margins, dictionaries, "known double, unknown double").alias("margins")
+    unknown, known = (
+        _sample_of(examples, sample_size, seed)
+        .dropna()
+        .select(margins)
+        .agg(F.percentile("margins.unknown", rejection), F.median("margins.known"))
+        .first()
+    )
+    return max(min(unknown or 0, (known or 0) / 4), LEAST_MARGIN)
+
+
 def identify_language(
-    documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01
+    documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = LEAST_MARGIN
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted``, replacing any columns of these names.
 
@@ -78,27 +96,65 @@ def identify_language(
     against the runner-up, and a row is accepted if that reaches ``min_margin``. A single language
     competes against having no dictionary. A tie goes to the first name and scores 0. A text that
     is null or has no letter is ``und``, as is every text if there are no dictionaries; it scores 0
-    and is not accepted. Rows are judged one by one, so repeated ones get the same answer.
+    and is not accepted. Rows are judged one by one, so repeated ones get the same answer, and an
+    empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
 
-    def classify(texts: pa.Array) -> pa.Array:
-        names = np.array([*shared.value, UNDETERMINED], dtype=object)
-        contents = [*shared.value.values(), b"", b""][: max(len(shared.value), 2)]
-        sizes = _compressed_sizes(texts, [_compressor(content) for content in contents])
-        winner = sizes[:, : max(len(shared.value), 1)].argmin(axis=1)
+    def classify(sizes: np.ndarray, languages: Sequence[str]) -> pa.Array:
+        names = np.array([*languages, UNDETERMINED], dtype=object)
+        winner = sizes[:, : max(len(languages), 1)].argmin(axis=1)
         best, runner_up = sizes[np.arange(len(sizes)), winner], np.sort(sizes, axis=1)[:, 1]
         lang = pa.array(np.where(best > 0, names[winner], UNDETERMINED), pa.string())
-        return struct_of(lang=lang, margin=(runner_up - best) / np.maximum(runner_up, 1))
+        return struct_of(lang=lang, margin=_margin(best, runner_up))
 
     def columns_of(verdict: Column) -> dict[str, Column]:
         is_clear = (verdict["margin"] >= min_margin) & (verdict["lang"] != UNDETERMINED)
         return {"lang_pred": verdict["lang"], "score": verdict["margin"], "accepted": is_clear}
 
-    call = map_texts(classify, _letters("text"), "lang string, margin double")
+    call = _judged(classify, dictionaries, "lang string, margin double")
     return with_results(documents, call, columns_of)
 
 
+def _sample_of(
+    examples: DataFrame, size: int, seed: int, most_languages: int | None = None
+) -> DataFrame:
+    """``lang`` and the letters of a ``text``, for at most ``size`` distinct texts of each."""
+    labelled = examples.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
+    languages = checkpoint(labelled.groupBy("lang").count(), "languages")
+    if most_languages is not None and languages.count > most_languages:
+        raise ValueError(f"The examples name more than {most_languages} languages")
+
+    # Thinning to about twice the sample first keeps a large language out of the shuffle.
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5
+    return (
+        spread_join(labelled, languages.rows, "lang")
+        .where(draw <= 2 * size / F.col("count"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
+        .where(F.col("place") <= size)
+        .select("lang", _letters("text").alias("text"))
+        .distinct()
+    )
+
+
+def _judged(
+    judge: Callable[[np.ndarray, Sequence[str]], pa.Array],
+    dictionaries: Mapping[str, bytes],
+    returns: str,
+) -> Column:
+    """What ``judge`` makes of the texts' sizes, which empty dictionaries fill up to two each."""
+    shared = SparkSession.active().sparkContext.broadcast(dict(sorted(dictionaries.items())))
+
+    def judge_all(texts: pa.Array) -> pa.Array:
+        contents = [*shared.value.values(), b"", b""][: max(len(shared.value), 2)]
+        return judge(_compressed_sizes(texts, list(map(_compressor, contents))), list(shared.value))
+
+    return map_texts(judge_all, _letters("text"), returns)
+
+
+def _margin(best: np.ndarray, runner_up: np.ndarray) -> np.ndarray:
+    return (runner_up - best) / np.maximum(runner_up, 1)
+
+
 def _letters(text: str) -> Column:
     """The text's runs of letters, in lower case between single spaces; null if it has none."""
     spaced = F.concat(F.lit(" "), F.lower(text), F.lit(" "))

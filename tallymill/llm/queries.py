@@ -11,7 +11,7 @@ from tallymill.llm.bpe import BytePairCodec
 from tallymill.llm.chat import format_chats
 from tallymill.llm.divergence import source_divergence
 from tallymill.llm.jaccard_join import jaccard_join
-from tallymill.llm.language_id import identify_language, learn_dictionaries
+from tallymill.llm.language_id import calibrate_margin, identify_language, learn_dictionaries
 from tallymill.llm.language_model import LanguageModel
 from tallymill.llm.minhash import Similarity
 from tallymill.llm.mixing import Mixer
@@ -25,6 +25,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -51,8 +53,9 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language. A third is ``held_out`` from learning, to measure by."""
     documents = read_table(spark, data_dir, DOCUMENTS).withColumn("held_out", in_fold(1, 3))
-    dictionaries = learn_dictionaries(documents.where(~F.col("held_out")))
-    judged = identify_language(documents, dictionaries)
+    examples = documents.where(~F.col("held_out"))
+    dictionaries = learn_dictionaries(examples)
+    judged = identify_language(documents, dictionaries, calibrate_margin(examples, dictionaries))
     return judged.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from zlib import crc32
 
 import pytest
+import regex
 
 from tallymill.llm import language_id
-from tallymill.llm.language_id import identify_language, learn_dictionaries
+from tallymill.llm.language_id import calibrate_margin, identify_language, learn_dictionaries
 from tallymill.llm.queries import language_report
+from tallymill.llm.tables import DOCUMENTS
+from tallymill.sources.inputs import read_table
 from tests.llm.support import (
     ODD_DOCUMENTS,
     SYLLABLES,
@@ -47,6 +50,31 @@ def test_held_out_sample_documents_are_identified(spark):
     assert sum(right) / len(right) > 0.98
 
 
+def test_a_language_that_was_never_learned_is_rejected(spark):
+    documents = read_table(spark, sample_dir("sf0.01"), DOCUMENTS)
+    learned = learn_dictionaries(documents.where("doc_id % 2 = 0"))
+    for unseen in learned:
+        known = {lang: content for lang, content in learned.items() if lang != unseen}
+        margin = calibrate_margin(documents.where(documents.lang != unseen), known)
+        judged = identify_language(documents, known, margin).selectExpr("*", "int(accepted) taken")
+        taken = dict(judged.groupBy(judged.lang == unseen).avg("taken").collect())
+        assert taken[True] < 0.1 and taken[False] > 0.98, (unseen, margin, taken)
+
+
+def test_each_verdict_is_that_of_compressing_the_text_plainly(spark, dictionaries):
+    def verdict(text):
+        letters = " ".join(["", *regex.findall(r"\p{L}+", text.lower()), ""]).encode()
+        stretches = [letters[n : n + 512].ljust(512, b"\0") for n in range(0, len(letters), 512)]
+        (best, lang), (second, _), _ = sorted(
+            (sum(len(language_id._compressor(content)(part)) for part in stretches), lang)
+            for lang, content in dictionaries.items()
+        )
+        return lang, (second - best) / second, 100 * (second - best) >= second
+
+    texts = [f"{prose(n, n, 'ka')} 7! {prose(n, 90 - n, 'or')}" for n in range(90)]
+    assert verdicts(spark, texts, dictionaries) == list(map(verdict, texts))
+
+
 def test_the_whole_text_decides_whatever_its_case(spark, dictionaries):
     texts = [prose(99, 20, "жи").upper(), prose(99, 3_000, "or") + prose(99, 9_000, "ka")]
     assert [(lang, ok) for lang, _, ok in verdicts(spark, texts, dictionaries)] == [
@@ -77,13 +105,12 @@ def test_one_language_competes_against_none_and_no_language_finds_nothing(spark,
     assert verdicts(spark, [], dictionaries) == []
 
 
-def test_learning_is_bounded_and_does_not_depend_on_partitions(examples, monkeypatch):
+def test_learning_is_bounded_and_does_not_depend_on_partitions(examples):
     small = learn_dictionaries(examples, sample_size=3, dictionary_bytes=500)
     assert set(small) == set(SYLLABLES) and all(450 < len(own) <= 500 for own in small.values())
     assert learn_dictionaries(examples.repartition(5), sample_size=3, dictionary_bytes=500) == small
-    monkeypatch.setattr(language_id, "MOST_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2 languages"):
-        learn_dictionaries(examples)
+        learn_dictionaries(examples, most_languages=2)
 
 
 def test_odd_rows_teach_and_are_judged(spark):

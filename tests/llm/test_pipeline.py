@@ -72,6 +72,19 @@ def test_a_stage_on_odd_rows(spark, data_dir, name, doc_ids):
     assert Counter(row.doc_id for row in result.collect()) == Counter(doc_ids)
 
 
+def test_a_corpus_that_names_no_language_is_not_emptied(spark, tmp_path, caplog):
+    documents = documents_of(spark, [row[:2] for row in CLEAN])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    assert STAGES["language_id"](spark, documents, str(tmp_path)).count() == len(CLEAN)
+    assert "none is dropped for its language" in caplog.text
+
+
+def test_a_missing_tokenizer_is_reported_before_any_work(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(RuntimeError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+
 def test_an_empty_corpus_without_labels_passes_through_every_stage(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
