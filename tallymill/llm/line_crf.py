@@ -6,7 +6,9 @@ label ``b`` follows label ``a`` (Lafferty, McCallum and Pereira, 2001).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 
@@ -41,17 +43,19 @@ class LineCrf:
         return np.array(labels[::-1], bool)
 
     def fitted(
-        self, features: np.ndarray, labels: np.ndarray, stiffness: float = 0.5, steps: int = 300
+        self, sequences: Sequence[np.ndarray], stiffness: float = 0.5, steps: int = 200
     ) -> LineCrf:
-        """The most probable model given sequences of equal length, found by AdaGrad.
+        """The most probable model given these sequences, found by AdaGrad.
 
-        ``labels`` has a row per sequence, and ``features`` a further axis. This model is the centre
-        of a Gaussian prior of precision ``stiffness``, so it decides where the data is silent.
+        A sequence has a row for each line: its features and then its label. This model is the
+        centre of a Gaussian prior of precision ``stiffness``, so it decides where data is silent.
         """
+        alike = (np.array(list(own)) for _, own in groupby(sorted(sequences, key=len), len))
+        batches = [(batch[..., :-1].copy(), batch[..., -1].astype(int)) for batch in alike]
         centre = np.concatenate([self.weights, self.transitions.ravel()])
         values, squares, model = centre, np.full(len(centre), 1e-12), self
         for _ in range(steps):
-            slope = model.gradient(features, labels) - stiffness * (values - centre)
+            slope = sum(model.gradient(*batch) for batch in batches) - stiffness * (values - centre)
             squares += slope**2
             values = values + slope / np.sqrt(squares)
             model = LineCrf(values[:-4], values[-4:].reshape(2, 2))
@@ -61,6 +65,7 @@ class LineCrf:
         """The log-likelihood's slope by the weights and then by the transitions.
 
         That is the observed minus the expected counts, which the forward-backward algorithm gives.
+        ``labels`` has a row for each sequence, all of one length, and ``features`` a further axis.
         """
         scores = (features @ self.weights)[..., None] * np.array([0.0, 1.0])
         steps = self.transitions + scores[:, 1:, None, :]

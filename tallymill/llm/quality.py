@@ -5,22 +5,27 @@ A document is kept if it passes the counts and enough of its characters lie in c
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import with_results
+from tallymill.llm.common_lines import CommonLines, Spreads
 from tallymill.llm.line_crf import LineCrf
-from tallymill.llm.tasks import lists_of, map_texts, struct_of
+from tallymill.llm.tasks import lists_of, struct_of
 from tallymill.llm.words import Words, scramble
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
 # The features of a line, with the weights that hold before any label is seen. Those named after
-# a kind of word are the share of the line's words that are of that kind.
+# a kind of word are the share of the line's words that are of that kind. A fragment is a few words
+# that end no sentence. Site phrases count up to one in twenty words. The spread is the number of
+# documents that have the line, if it is a common one.
 PRIOR_WEIGHTS = {
     "constant": 1.0,
     "log_words": 0.3,
@@ -31,24 +36,58 @@ PRIOR_WEIGHTS = {
     "upper_case_words": -5.0,
     "exclaimed_words": -4.0,
     "stuttered_words": -8.0,
+    "is_fragment": -2.0,
+    "site_phrases": -8.0,
+    "near_edge": -0.5,
+    "log_spread": -3.0,
 }
-UNTRAINED = LineCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.0, -1.0], [-1.0, 0.0]]))
+PRIOR = LineCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.0, -1.0], [-1.0, 0.0]]))
+
+# What the notices and footers of web sites say.
+SITE_PHRASE = (
+    r"(?i)all rights reserved|©|privacy policy|terms (of (use|service)|and conditions)"
+    r"|cookie (policy|settings)|(uses?|use of|accept|accept all) cookies|our newsletter"
+    r"|skip to (main )?content|enable javascript|follow us on"
+)
+# A made-up page of nothing but boilerplate. Every fit includes it, since labels often lack one.
+FURNITURE = """Home
+About us
+Products
+Contact
+Log in
+Search this site
+This site uses cookies to improve your experience.
+Sign up for our newsletter and never miss an offer.
+Copyright 2020 Example Ltd. All rights reserved.
+Back to top"""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_RUN_LINES, _SEQUENCE_LINES = 4, 16
+_SEQUENCE_LINES, _FRAGMENT_WORDS = 16, 5
+
+
+@dataclass(frozen=True)
+class LineLabeller:
+    """A conditional random field, and the lines that are common in the corpus that it is for."""
+
+    crf: LineCrf = PRIOR
+    common: CommonLines = CommonLines()
+
+
+UNTRAINED = LineLabeller()
 
 
 def train_line_labeller(
     documents: DataFrame, labels: DataFrame, sample_size: int = 4_000, seed: int = 0
-) -> LineCrf:
-    """Fit the line labeller to documents whose ``quality`` in ``labels`` is 1 (good) or 0 (junk).
+) -> LineLabeller:
+    """Count the common lines of all ``documents``, and fit the labeller to those with ``labels``.
 
-    Lines inherit their document's label. Runs of up to four lines are strung together in a seeded
-    order, so that the model also sees one kind give way to the other. ``sample_size`` bounds both
-    the documents that are read and the runs that are collected. Null and contradicting labels are
-    ignored, and without any the result is ``UNTRAINED``.
+    A line is taken for boilerplate if it is common or if its document's ``quality`` is 0, and for
+    content otherwise. The model learns from runs of up to 16 lines as they follow each other in a
+    document. ``sample_size`` bounds both the documents and the runs that it is fitted to. Null and
+    contradicting labels are ignored, and without any the prior weights stay.
     """
+    common = CommonLines.find(documents)
     sampled = (
         labels.select("doc_id", (F.col("quality") > 0).cast("int").alias("label"))
         .dropna()
@@ -58,28 +97,34 @@ def train_line_labeller(
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
         .limit(sample_size)
     )
-    lines = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
-    lines = lines.withColumn("lines", map_texts(_line_features, "text", "array<array<double>>"))
-    starts = F.sequence(F.lit(0), F.size("lines"), F.lit(_RUN_LINES))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
+    starts = F.sequence(F.lit(0), F.size("lines"), F.lit(_SEQUENCE_LINES))
     runs = (
-        lines.withColumn("start", F.explode(starts))
-        .withColumn("run", F.slice("lines", F.col("start") + 1, _RUN_LINES))
+        common.examine(labelled, _line_features, "array<array<double>>", lambda it: {"lines": it})
+        .withColumn("start", F.explode(starts))
+        .where(F.col("start") < F.size("lines"))
+        .withColumn("run", F.slice("lines", F.col("start") + 1, _SEQUENCE_LINES))
         .select(F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw"), "run", "label")
         .orderBy("draw", "run")
         .limit(sample_size)
         .collect()
     )
-    rows = np.array([[*line, run.label] for run in runs for line in run.run])
-    if not len(rows):
-        return UNTRAINED
-    length = min(len(rows), _SEQUENCE_LINES)
-    sequences = rows[: len(rows) // length * length].reshape(-1, length, rows.shape[1])
-    return UNTRAINED.fitted(sequences[..., :-1], sequences[..., -1].astype(int))
+    if not runs:
+        return LineLabeller(PRIOR, common) if common.count else UNTRAINED
+
+    def with_labels(features: np.ndarray, label: int) -> np.ndarray:
+        is_common = features[:, list(PRIOR_WEIGHTS).index("log_spread")] > 0
+        return np.column_stack([features, label * ~is_common])
+
+    furniture = _Lines(pa.array([FURNITURE]), lambda lines: np.ones(len(lines))).features()
+    sequences = [with_labels(np.array(run), label) for _, run, label in runs]
+    singly = [with_labels(line[None], 0) for line in furniture]
+    return LineLabeller(PRIOR.fitted(sequences + singly), common)
 
 
 def judge_quality(
     documents: DataFrame,
-    labeller: LineCrf,
+    labeller: LineLabeller,
     min_words: int = 10,
     max_repeat_percent: int = 20,
     min_content_share: float = 0.5,
@@ -96,7 +141,7 @@ def judge_quality(
 
     Only ``text`` is looked at, all of it. Lines without a word are not labelled. A null or empty
     text has zero counts and fails. Rows are judged one by one, so repeated ones get the same
-    answer.
+    answer, and an empty table gives no rows.
     """
 
     def columns_of(found: Column) -> dict[str, Column]:
@@ -112,21 +157,22 @@ def judge_quality(
         }
 
     fields = [*(f"{name} bigint" for name in COUNTS), "content_chars bigint", "lines array<int>"]
-    call = map_texts(lambda texts: _examine(texts, labeller), "text", ", ".join(fields))
-    return with_results(documents, call, columns_of)
+    examine = partial(_examine, crf=labeller.crf)
+    return labeller.common.examine(documents, examine, ", ".join(fields), columns_of)
 
 
 class _Lines:
     """The lines that have a word, of several texts, with the number of the text that owns each."""
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, spread_of: Spreads) -> None:
         split = pc.split_pattern(texts, "\n")
         every_line = split.flatten()
         places = np.flatnonzero(pc.binary_length(pc.ascii_trim_whitespace(every_line)))
         lines = every_line.take(places)
         self.owners = pc.list_parent_indices(split).to_numpy()[places]
         self.numbers = places - split.offsets.to_numpy()[self.owners]
-        self.words = Words(lines)
+        self.words, self.spreads = Words(lines), spread_of(pc.ascii_trim_whitespace(lines))
+        self.site_phrases = pc.count_substring_regex(lines, SITE_PHRASE).to_numpy()
         self.symbols = self.of_words(pc.count_substring_regex(self.words.vocabulary, SYMBOL))
 
         within_text = self.owners * len(lines) + lines.dictionary_encode().indices.to_numpy()
@@ -146,16 +192,24 @@ class _Lines:
 
         last_words = vocabulary.take(words.codes[np.cumsum(words.counts) - 1])
         is_stutter = (np.diff(words.codes, prepend=-1) | np.diff(words.owners, prepend=-1)) == 0
+        ends_sentence = pc.match_substring_regex(last_words, r"[.!?。][\p{Pe}\p{Pf}\"']?$")
+        places = np.arange(len(self.owners))
+        before = places - np.searchsorted(self.owners, self.owners)
+        after = np.searchsorted(self.owners, self.owners, "right") - 1 - places
         columns = {
             "constant": np.ones(len(self.owners)),
             "log_words": np.log(words.counts),
-            "ends_sentence": pc.match_substring_regex(last_words, r"[.!?。][\p{Pe}\p{Pf}\"']?$"),
+            "ends_sentence": ends_sentence,
             "repeats_line": self.is_repeat,
             "symbol_words": share(self.symbols > 0),
             "digit_words": share(self.of_words(pc.match_substring_regex(vocabulary, "[0-9]"))),
             "upper_case_words": share(self.of_words(pc.utf8_is_upper(vocabulary))),
             "exclaimed_words": share(self.of_words(pc.ends_with(vocabulary, "!"))),
             "stuttered_words": share(is_stutter),
+            "is_fragment": (words.counts <= _FRAGMENT_WORDS) & ~np.asarray(ends_sentence, bool),
+            "site_phrases": np.minimum(20 * self.site_phrases / words.counts, 1),
+            "near_edge": 1 / (1 + np.minimum(before, after)),
+            "log_spread": np.log(self.spreads),
         }
         return np.column_stack([np.asarray(columns[name], float) for name in PRIOR_WEIGHTS])
 
@@ -173,16 +227,16 @@ class _Lines:
         return covered
 
 
-def _line_features(texts: pa.Array) -> pa.Array:
-    lines = _Lines(texts)
+def _line_features(texts: pa.Array, spread_of: Spreads) -> pa.Array:
+    lines = _Lines(texts, spread_of)
     rows = lists_of(np.full(len(lines.owners), len(PRIOR_WEIGHTS)), lines.features().ravel())
     return lists_of(np.bincount(lines.owners, minlength=len(texts)), rows)
 
 
-def _examine(texts: pa.Array, labeller: LineCrf) -> pa.Array:
-    lines = _Lines(texts)
+def _examine(texts: pa.Array, spread_of: Spreads, crf: LineCrf) -> pa.Array:
+    lines = _Lines(texts, spread_of)
     words = lines.words
-    is_content = labeller.decode(lines.features(), np.diff(lines.owners, prepend=-1) > 0)
+    is_content = crf.decode(lines.features(), np.diff(lines.owners, prepend=-1) > 0)
     chars = words.total(lines.of_words(pc.utf8_length(words.vocabulary)))
 
     def per_text(per_line: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tallymill.llm import common_lines
 from tallymill.llm.line_crf import LineCrf
 from tallymill.llm.quality import COUNTS, UNTRAINED, judge_quality, train_line_labeller
 from tallymill.llm.queries import quality_report
@@ -114,6 +115,42 @@ def test_training_overrules_the_prior(spark):
     assert rows_of(judged, "doc_id", "kept") == [(n, n % 2 == 1) for n in range(60, 80)]
 
 
+def test_a_page_of_furniture_is_dropped_and_an_article_inside_it_is_kept(spark):
+    # Made-up page furniture, which the sample corpus has never seen.
+    top = "Start\nLatest news\nOur team\nShop\nMy account"
+    bottom = "By staying here you agree that we use cookies.\n© 2031 Nobody Inc. Privacy Policy."
+    labeller = train_line_labeller(*read_tables(spark, sample_dir("sf0.01"), DOCUMENTS, LABELS))
+    pages = numbered(spark, [f"{top}\n{bottom}", f"{top}\n{prose(1, 80)}\n{bottom}"])
+    assert rows_of(judge_quality(pages, labeller), "doc_id", "boilerplate_lines", "kept") == [
+        (0, list(range(7)), False),
+        (1, [*range(5), 13, 14], True),
+    ]
+
+
+@pytest.mark.parametrize("most_shared", [3, 1_000])
+def test_planted_lines_are_found_in_held_out_documents_and_copies_are_spared(
+    spark, monkeypatch, most_shared
+):
+    monkeypatch.setattr(common_lines, "MOST_SHARED_LINES", most_shared)
+    random, texts, planted = Random(9), [], set()
+    # The planted lines look like any other, and those of the held-out half occur only there.
+    for n in range(300):
+        lines = prose(n, 90).split("\n")
+        for place in random.sample(range(len(lines)), 2):
+            lines[place] = " " * (n % 3) + prose(1_000 + 2 * random.randrange(6) + n % 2, 10)
+            planted |= {(n, place)} if n % 2 else set()
+        texts.append("\n".join(lines))
+    texts += [prose(2_000, 200)] * 40 + [f"{prose(2_001, 200)} {prose(n, 3)}" for n in range(40)]
+    documents = numbered(spark, texts)
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(0, 300, 2)], LABELS.ddl)
+
+    held_out = with_clashing_columns(documents.where("doc_id % 2 = 1"))
+    judged = judge_quality(held_out, train_line_labeller(documents, labels))
+    marked = set(rows_of(judged.selectExpr("doc_id", "explode(boilerplate_lines)")))
+    assert len(marked & planted) >= 0.98 * max(len(marked), len(planted))
+    assert all(doc_id < 300 for doc_id, _ in marked)
+
+
 def test_held_out_sample_labels_are_predicted(spark):
     documents, labels = read_tables(spark, sample_dir("sf0.01"), DOCUMENTS, LABELS)
     labeller = train_line_labeller(documents, labels.where("doc_id % 2 = 0"))
