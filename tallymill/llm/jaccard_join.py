@@ -19,19 +19,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallymill.functions.parsing import computed_once
-from tallymill.llm.bitmaps import Tile, signature
+from tallymill.llm.bitmaps import signature
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.components import connected_components
 from tallymill.llm.frames import checkpoint, spread_join, with_group_figures
-from tallymill.llm.size_bands import tile_seats
+from tallymill.llm.size_bands import links_in_tiles
 from tallymill.llm.tasks import lists_of, map_texts, struct_of
 from tallymill.llm.words import shingle_sets
-from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import Snapshot
 
 # By this share of a set, its head is longer than what it may have that an alike set lacks.
@@ -73,7 +72,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
     sketches.discard()
 
     sets = _full_sets(documents, _suspects(nodes.rows), shingle_words)
-    links = _links(sets.rows, least)
+    links = links_in_tiles(sets.rows, least)
     sets.discard()
     groups = checkpoint(_groups(nodes.rows, links.rows), "groups").rows
     for snapshot in (nodes, links):
@@ -153,27 +152,6 @@ def _full_sets(documents: DataFrame, suspects: Snapshot, shingle_words: int) ->
     )
 
 
-def _links(sets: DataFrame, least: Fraction) -> Snapshot:
-    """``node``, ``root`` and ``n_links`` for each node and each tile in which it has a link."""
-
-    def in_tiles(seats: DataFrame, *columns: str) -> GroupedData:
-        members = seats.join(sets.select("node", "size", *columns).hint("merge"), "node")
-        # A tile's work is far above its bytes, so its partitions must not be merged by size.
-        spread = members.repartition(shuffle_partitions(sets.sparkSession), "low", "high")
-        return spread.groupBy("low", "high")
-
-    seats = tile_seats(sets, least)
-    hopefuls = in_tiles(seats.rows, "signature").applyInArrow(
-        lambda rows: Tile(rows, least).hopefuls(), "low long, high long, node long, block long"
-    )
-    found = in_tiles(hopefuls, "signature", "shingles", "copies").applyInArrow(
-        lambda rows: Tile(rows, least).links(), "node long, root long, n_links long"
-    )
-    links = checkpoint(found, "links")
-    seats.discard()
-    return links
-
-
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the rows with each ``digest``."""
     components = connected_components(links.where("node != root").select("node", "root"))

@@ -4,7 +4,7 @@
 2. Nodes that share a table key form a bucket. Its most typical node is its pivot, and each member
    is compared with the pivot only. That settles a bucket of near copies in linear time.
 3. Where a pivot's members are not all connected after that, the rest is compared with all other
-   members, in tiles of bounded size. No bucket is capped and no candidate is skipped.
+   members that could be alike, in tiles of bounded size. No bucket is capped.
 4. The confirmed links are closed into connected components.
 
 Texts are never shuffled. They are read again to list the full sets of the candidates alone.

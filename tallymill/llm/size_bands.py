@@ -13,10 +13,13 @@ from __future__ import annotations
 from fractions import Fraction
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import checkpoint, salted_join, with_group_figures
+from tallymill.llm.bitmaps import Tile
+from tallymill.llm.frames import checkpoint, salted_join, spread_join, with_group_figures
+from tallymill.operators.conform import fill_defaults
+from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import Snapshot
 
 # A set weighs its shingles plus a constant, so that a block bounds the number of sets too.
@@ -24,22 +27,50 @@ BLOCK_WEIGHT = 1_000_000
 SET_WEIGHT = 2_000
 
 
+def links_in_tiles(sets: DataFrame, threshold: Fraction) -> Snapshot:
+    """``node``, ``root`` and ``n_links`` for each node and each tile in which it has a link.
+
+    Besides what :func:`tile_seats` needs, ``sets`` has each node's ``signature`` and the number of
+    ``copies`` that it stands for. Shingles go only to the tiles in which the signature leaves hope.
+    """
+
+    def in_tiles(seats: DataFrame, *columns: str) -> GroupedData:
+        members = seats.join(sets.select("node", "size", *columns).hint("merge"), "node")
+        # A tile's work is far above its bytes, so its partitions must not be merged by size.
+        spread = members.repartition(shuffle_partitions(sets.sparkSession), "low", "high")
+        return spread.groupBy("low", "high")
+
+    seats = tile_seats(sets, threshold)
+    hopefuls = in_tiles(seats.rows, "signature").applyInArrow(
+        lambda rows: Tile(rows, threshold).hopefuls(), "low long, high long, node long, block long"
+    )
+    found = in_tiles(hopefuls, "signature", "shingles", "copies").applyInArrow(
+        lambda rows: Tile(rows, threshold).links(), "node long, root long, n_links long"
+    )
+    links = checkpoint(found, "links")
+    seats.discard()
+    return links
+
+
 def tile_seats(sets: DataFrame, threshold: Fraction) -> Snapshot:
     """A row for each ``node`` and tile: the node's ``block``, and the tile's ``low`` and ``high``.
 
-    ``sets`` has each ``node`` with its ``shingles`` and their number, ``size``.
+    ``sets`` has each ``node`` with its ``shingles`` and their number, ``size``. It may have a
+    ``kin``: nodes with the same one, other than null, are known to be connected and need not meet.
     """
+    sets = fill_defaults(sets, {"kin": F.lit(None).cast("bigint")})
     rarest = checkpoint(_rarest_cohorts(sets, threshold), "rarest")
     entries = checkpoint(_with_blocks(rarest.rows, threshold), "blocks")
     rarest.discard()
 
-    present = entries.rows.groupBy("cohort", "band", "block").agg(F.bool_or("leads").alias("leads"))
+    by_block = entries.rows.groupBy("cohort", "band", "block", "kin")
+    present = by_block.agg(F.bool_or("leads").alias("leads"))
     neighbouring = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))
-    partners = present.toDF("cohort", "band", "partner", "partner_leads")
+    partners = present.toDF("cohort", "band", "partner", "partner_kin", "partner_leads")
     meetings = present.withColumn("band", neighbouring).join(partners, ["cohort", "band"])
     seats = checkpoint(
-        meetings.where("leads OR partner_leads")
-        .drop("leads", "band")
+        meetings.where("(leads OR partner_leads) AND (kin = partner_kin) IS NOT TRUE")
+        .select("cohort", "block", "partner", "partner_leads")
         .join(entries.rows, ["cohort", "block"])
         .where("leads OR partner_leads")
         .select(
@@ -62,7 +93,7 @@ def _rarest_cohorts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     rarer shingles before it are lost to the overlap, and a set can afford only so many of those.
     The smaller of two alike sets can afford fewer still; a cohort within that limit ``leads``.
     """
-    uses = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    uses = sets.select("node", "size", "kin", F.explode("shingles").alias("shingle"))
     cohorts = uses.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("cohort")
     )
@@ -70,35 +101,43 @@ def _rarest_cohorts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     left, size, (part, whole) = F.col("left"), F.col("size"), threshold.as_integer_ratio()
     return (
         salted_join(uses, cohorts.where("holders > 1"), "shingle")
-        .groupBy("node", "size", "holders", "cohort")
+        .groupBy("node", "size", "kin", "holders", "cohort")
         .count()
         .withColumn("left", F.sum("count").over(from_commonest))
         .where(left * whole >= size * part)
-        .select("node", "size", "cohort", (left * (whole + part) >= size * 2 * part).alias("leads"))
+        .withColumn("leads", left * (whole + part) >= size * 2 * part)
+        .select("node", "size", "kin", "cohort", "leads")
     )
 
 
 def _with_blocks(rarest: DataFrame, threshold: Fraction) -> DataFrame:
     """The entries that can meet another, each with its node's ``band`` and ``block``.
 
-    A node is blocked with those whose busiest cohort is the same, which keeps near copies together
-    and so the number of tiles low.
+    The nodes of a band whose busiest cohort is the same form a home, which keeps near copies
+    together. A heavy home is cut into blocks, and light ones share blocks, so tiles stay few.
     """
     counted = with_group_figures(rarest, "cohort", nodes=F.count("*"), is_led=F.bool_or("leads"))
     # The bands are a little wider than they have to be, so that rounding cannot skip one.
     band = F.floor(F.log("size") / (1e-6 - log(threshold)))
     homed = checkpoint(
         counted.where("nodes > 1 AND is_led")
-        .groupBy("node", "size", band.alias("band"))
+        .groupBy("node", "size", "kin", band.alias("band"))
         .agg(
             F.max(F.struct("nodes", "cohort")).alias("busiest"),
             F.collect_list(F.struct("cohort", "leads")).alias("entries"),
         )
-        .withColumn("home", F.xxhash64("busiest.cohort", "band")),
+        .withColumn("home", F.xxhash64("busiest.cohort", "band", "kin")),
         "homes",
     ).rows
-    blocks = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / BLOCK_WEIGHT)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return with_group_figures(homed, "home", blocks=blocks).select(
-        "node", "band", block.alias("block"), F.inline("entries")
+    is_heavy = F.col("weight") > BLOCK_WEIGHT / 4
+    homes = (
+        homed.groupBy("home", F.xxhash64("band", "kin").alias("pool"))
+        .agg(F.sum(F.col("size") + SET_WEIGHT).alias("weight"))
+        .withColumn("pool", F.when(is_heavy, F.col("home")).otherwise(F.col("pool")))
+    )
+    pooled = with_group_figures(homes, "pool", blocks=F.ceil(F.sum("weight") / BLOCK_WEIGHT))
+    draw = F.xxhash64(F.when(is_heavy, F.col("node")).otherwise(F.col("home")))
+    block = F.xxhash64("pool", F.pmod(draw, F.col("blocks")))
+    return spread_join(homed, checkpoint(pooled, "pools").rows, "home").select(
+        "node", "band", "kin", block.alias("block"), F.inline("entries")
     )

@@ -1,20 +1,28 @@
 """The exact comparison of the candidates that a comparison with their pivot left unconnected.
 
 A pivot's members fall into families, whose nodes are known to be connected. The heaviest family is
-the core, and its members need not meet each other. The core and the outer members are each cut into
-blocks of bounded size, and every outer block meets every other block in a tile. A tile gives only
-as many links as it takes to connect its families, never all alike pairs.
+the core, and its members need not meet each other. It is cut into blocks of bounded size, each of
+which meets the outer members in a tile. A tile gives only as many links as it takes to connect its
+families, never all alike pairs.
+
+Outer members that outweigh a block are a crowd, as comes from a template or a much quoted passage.
+The same texts then crowd around many pivots, so they are searched once for all of these, by their
+rarest shingles and their bitmap signatures (``size_bands``).
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import checkpoint, salted_join
+from tallymill.llm.bitmaps import signature
+from tallymill.llm.frames import checkpoint, salted_join, with_group_figures
 from tallymill.llm.minhash import Similarity
+from tallymill.llm.size_bands import links_in_tiles
 from tallymill.llm.tasks import offsets_of
 from tallymill.sources.scratch import Snapshot
 
@@ -32,25 +40,21 @@ def links_between_families(
     ``shingles``.
     """
     layouts = _layouts(members)
-    if layouts.figures["crowds"]:
-        crowds = salted_join(members, layouts.rows.where("outer_blocks > 1"), "pivot", "left_semi")
-        loners = _loners(checkpoint(crowds, "crowds").rows, sets, similarity)
-        members = checkpoint(members.join(loners, ["pivot", "node"], "left_anti"), "members").rows
-        layouts = _layouts(members)
-
-    in_core, draw = F.col("family") == F.col("core"), F.xxhash64("node")
-    core, outer = F.col("core_blocks"), F.col("outer_blocks")
-    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tile = F.struct("pivot", F.least(block, "partner"), F.greatest(block, "partner"))
-    return (
-        salted_join(members, layouts.rows, "pivot")
-        .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .select(tile.alias("tile"), "node", "family", in_core.alias("in_core"))
+    in_core, core_blocks = F.col("family") == F.col("core"), F.col("core_blocks")
+    own_block = F.array(F.pmod(F.xxhash64("node"), core_blocks))
+    blocks = F.when(in_core, own_block).otherwise(F.sequence(F.lit(0), core_blocks - 1))
+    links = (
+        salted_join(members, layouts.rows.where("outer_blocks = 1"), "pivot")
+        .withColumn("block", F.explode(blocks))
+        .select("pivot", "block", "node", "family", in_core.alias("in_core"))
         .join(sets.hint("merge"), "node")
-        .groupBy("tile")
+        .groupBy("pivot", "block")
         .applyInArrow(lambda rows: _link_within_tile(rows, similarity), "family long, other long")
     )
+    if not layouts.figures["crowds"]:
+        return links
+    crowds = salted_join(members, layouts.rows.where("outer_blocks > 1"), "pivot", "left_semi")
+    return links.union(_links_in_crowds(crowds, sets, similarity))
 
 
 def _layouts(members: DataFrame) -> Snapshot:
@@ -70,19 +74,24 @@ def _layouts(members: DataFrame) -> Snapshot:
     return checkpoint(layouts, "layouts", crowds=F.count_if(F.col("outer_blocks") > 1))
 
 
-def _loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share too few shingles with all other families together to be alike to any.
+def _links_in_crowds(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links among the members of all crowds together. A heavy family need not meet itself."""
 
-    The tiles of a crowd grow with the square of its outer members. Such a crowd mostly comes from a
-    long passage in otherwise different texts, and this test clears it in linear time.
-    """
-    nodes = crowds.select("node", "family", "size").distinct().join(sets.hint("merge"), "node")
-    uses = nodes.select("node", "family", "size", F.explode("shingles").alias("shingle"))
-    is_shared = (F.min("family") != F.max("family")).alias("is_shared")
-    shared = uses.groupBy("shingle").agg(is_shared).where("is_shared")
-    counts = salted_join(uses, shared, "shingle", "left_semi").groupBy("node", "size").count()
-    hopeful = counts.where(similarity.reaches(F.col("count"), F.col("size")))
-    return crowds.join(hopeful, "node", "left_anti")
+    def sign_all(shingles: pa.Array) -> pa.Array:
+        return pa.array([signature(own.values.to_numpy()) for own in shingles], pa.binary())
+
+    nodes = checkpoint(crowds.select("node", "family", "size").distinct(), "crowds").rows
+    signed = checkpoint(
+        with_group_figures(nodes, "family", weight=F.sum(F.col("size") + NODE_WEIGHT))
+        .join(sets.hint("merge"), "node")
+        .withColumn("kin", F.when(F.col("weight") > BLOCK_WEIGHT, F.col("family")))
+        .withColumn("signature", F.arrow_udf(sign_all, "binary")("shingles"))
+        .withColumn("copies", F.lit(1)),
+        "crowd-sets",
+    )
+    links = links_in_tiles(signed.rows, Fraction(similarity.threshold).limit_denominator())
+    signed.discard()
+    return links.rows.where("node != root").select("node", "root")
 
 
 def _link_within_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

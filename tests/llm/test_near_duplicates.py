@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.expected import expected_sql
-from tallymill.llm import tiles
+from tallymill.llm import size_bands, tiles
 from tallymill.llm.minhash import Similarity, table_keys
 from tallymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallymill.llm.queries import near_duplicate_report
@@ -37,7 +37,8 @@ def groups_by_all_pairs(texts, width):
     links = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        if (common := len(sets[a] & sets[b]))
+        and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common)
     ]
     least = smallest_reachable(range(len(sets)), links)
     return [(n, len(sets[n]), least[n], least[n] == n) for n in range(len(sets))]
@@ -75,19 +76,37 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark, monkeypatch):
     assert rows_of(found) == groups_by_all_pairs(texts, 2)
 
 
-def test_texts_that_only_quote_one_passage_never_reach_the_tiles(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch):
+    """The number of seats in the tiles of each run's crowds."""
     monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 10_000)
-    lay_out, crowds = tiles._layouts, []
+    lay_out, counts = size_bands.tile_seats, []
 
-    def lay_out_and_note(members):
-        layouts = lay_out(members)
-        crowds.append(layouts.figures["crowds"])
-        return layouts
+    def lay_out_and_note(*arguments):
+        laid_out = lay_out(*arguments)
+        counts.append(laid_out.count)
+        return laid_out
 
-    monkeypatch.setattr(tiles, "_layouts", lay_out_and_note)
+    monkeypatch.setattr(size_bands, "tile_seats", lay_out_and_note)
+    return counts
+
+
+def test_texts_that_only_quote_one_passage_never_reach_the_tiles(spark, seats):
     texts = [f"{run_of(0, 60)} {prose(n, 20)}" for n in range(300)]
     assert near_duplicate_groups(numbered(spark, texts)).where("kept").count() == 300
-    assert crowds[0] > 0 == crowds[1]
+    assert seats == [0]
+
+
+def test_filled_in_forms_meet_in_a_few_tiles_for_all_their_pivots(spark, seats):
+    random = Random(5)
+    forms = [
+        " ".join(f"{run_of(7 * n, 7 * n + 7)} v{n}-{random.randrange(20)}" for n in range(25))
+        for _ in range(1_000)
+    ]
+    forms[::100] = [f"{form} signed" for form in forms[1::100]]
+    found = near_duplicate_groups(numbered(spark, forms), Similarity(shingle_words=2))
+    assert rows_of(found) == groups_by_all_pairs(forms, 2)
+    assert 0 < seats[0] <= 3 * len(forms)
 
 
 def test_the_threshold_is_met_exactly_and_short_texts_are_one_shingle(spark):
