@@ -59,10 +59,10 @@ def warehouse_catalog_run(
 ) -> DataFrame:
     """Publish the models and the view monthly_viewing in the catalog, and merge new viewings.
 
-    Every session of the catalog can then query them as ``<database>.<name>``. Dimensions and mart
-    are rebuilt, and the fact is kept current as by ``publish_view_facts``. The data tests run on
-    the published tables, with their results in ``reports/data_tests``. A stopped run can be
-    repeated.
+    Every session of the catalog can then query them as ``<database>.<name>``, and any other after
+    it has run ``catalog/definitions.sql``. Dimensions and mart are rebuilt, and the fact is kept
+    current as by ``publish_view_facts``. The data tests run on the published tables, with their
+    results in ``reports/data_tests``. A stopped run can be repeated.
 
     The view stores no rows. It totals all viewings by month, the viewer's region and the movie's
     rating category, the last two being null for an unknown viewer or movie. Returns it as a new
@@ -77,6 +77,7 @@ def warehouse_catalog_run(
     dimensions = {spec.name: catalog.read(spec.name) for spec, _ in copies}
     catalog.replace_table(MOVIE_WITH_GENRE, mart_of(dimensions))
     catalog.define_view("monthly_viewing", MONTHLY_VIEWING)
+    catalog.write_definitions([*MODELS, "monthly_viewing"])
 
     apply_update_runs(workspace, fact, read_table(spark, data_dir, VIEW_UPDATES), "published_facts")
     results = run_data_tests({name: catalog.read(name) for name in MODELS})

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import logging
 import re
+from collections.abc import Iterable
 from hashlib import sha256
 from math import ceil
 from urllib.parse import unquote
@@ -18,20 +18,17 @@ from tallymill.operators.sizes import estimated_bytes
 from tallymill.sources import filesystem
 from tallymill.sources.schema import TableSpec
 
-logger = logging.getLogger(__name__)
-
 # A bucket is one task of a merge. Spark allows no more buckets than the most given here.
 BYTES_PER_BUCKET = 2 * 1024**3
 FEWEST_BUCKETS, MOST_BUCKETS = 4, 100_000
 
-_PENDING_PROPERTY = "tallymill.pendingMerge"
-
 
 class Catalog:
     """A database in Spark's catalog, with its files in ``folder``. By default it is named after it.
 
-    All tables are external, so dropping one removes no file. A database of the same name that lies
-    elsewhere is refused, since its tables are someone else's.
+    All tables are external and lie beside the database's own folder, so dropping a table or the
+    database removes none of their files. A database of the same name that lies elsewhere is
+    refused, since its tables are someone else's.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
@@ -39,12 +36,11 @@ class Catalog:
         self.database = database or f"warehouse_{sha256(self.folder.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"A database's name takes letters, digits and _, unlike {database}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION ?", [self.folder])
+        self._home = f"{self.folder}/database"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION ?", [self._home])
         location = unquote(spark.catalog.getDatabase(f"`{self.database}`").locationUri)
-        if filesystem.qualify(spark, location) != self.folder:
+        if filesystem.qualify(spark, location) != self._home:
             raise ValueError(f"Database {self.database} lies in {location}, not in {self.folder}")
-        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            logger.info("Without a metastore, %s lasts only as long as this process", self.database)
 
     def name_of(self, table: str) -> str:
         """The name under which SQL finds a table or view of this database."""
@@ -66,6 +62,17 @@ class Catalog:
         verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {name} AS {query}")
 
+    def write_definitions(self, names: Iterable[str]) -> None:
+        """Keep, as ``definitions.sql``, the statements that give another catalog these names."""
+        location = re.sub(r"['\\]", r"\\\g<0>", self._home)
+        statements = [f"CREATE DATABASE `{self.database}` LOCATION '{location}'"]
+        for name in map(self.name_of, names):
+            statements.append(self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0].strip())
+            if "\nPARTITIONED BY" in statements[-1]:
+                statements.append(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        script = "".join(f"{statement};\n" for statement in statements)
+        filesystem.write_text(self.spark, f"{self.folder}/definitions.sql", script)
+
 
 class BucketedTable:
     """A catalog table with one level of partitions, each bucketed and sorted by a one-column key.
@@ -74,26 +81,28 @@ class BucketedTable:
     the changes to the buckets and rewrites the partitions that they touch, so the stored rows are
     never shuffled, however large the batch is.
 
-    Spark replaces partitions one by one. Their new content is therefore staged as a second table,
-    and marked as pending in a table property, before any is replaced.
+    Spark replaces partitions one by one. Their new content is therefore staged, and noted as
+    pending, before any is replaced. All that the table knows lies in its folder, so a catalog that
+    has forgotten it, as one without a metastore does, takes it up again where it was.
     """
 
     def __init__(self, catalog: Catalog, spec: TableSpec) -> None:
         self.spec, self.name = spec, catalog.name_of(spec.name)
+        self.path = f"{catalog.folder}/{spec.name}"
         self._catalog, self._spark = catalog, catalog.spark
-        self._staged_name = catalog.name_of(f"{spec.name}_staged")
         (self._key,), (self._level,) = spec.key, spec.partitioning.levels
+        self._buckets_note, self._pending_note = f"{self.path}/_buckets", f"{self.path}/_pending"
 
     def exists(self) -> bool:
-        """Whether the catalog has the table, which it gets only once it is written in full."""
-        return self._spark.catalog.tableExists(self.name)
+        """Whether the table has been written in full."""
+        return self._bucket_count() > 0
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store the first rows. The number of buckets is final; by default it suits their size."""
         fitting = ceil(estimated_bytes(rows) / BYTES_PER_BUCKET)
         buckets = buckets or min(max(fitting, FEWEST_BUCKETS), MOST_BUCKETS)
-        path = f"{self._catalog.folder}/{self.spec.name}"
-        self._save(self._in_buckets(rows, buckets), buckets, self.name, path)
+        self._save(self._in_buckets(rows, buckets), buckets, self.name, self.path)
+        filesystem.write_text(self._spark, self._buckets_note, str(buckets))
 
     def read(self) -> DataFrame:
         """The rows under their declared columns, without that of the partitions."""
@@ -103,6 +112,9 @@ class BucketedTable:
         """Insert or wholly replace the rows of ``changes``, whose keys are unique and not null."""
         self.recover()
         stored, buckets = self._catalog.read(self.spec.name), self._bucket_count()
+        # Spark writes buckets only for a table, so the staged files are one for a moment.
+        staged_name = self._catalog.name_of(f"{self.spec.name}_staged")
+        staged = filesystem.FreshFolder(self._spark, self._catalog.folder, "_merge")
         with cached(conform(changes, self.spec.columns), eager=True) as conformed:
             new, keys = self._in_buckets(conformed, buckets), conformed.select(self._key)
             concerned = stored.join(keys, self._key, "semi").unionByName(new)
@@ -111,36 +123,50 @@ class BucketedTable:
             if not touched:
                 return
             unchanged = stored.where(F.col(self._level).isin(touched)).join(keys, self._key, "anti")
-            folder = filesystem.FreshFolder(self._spark, self._catalog.folder, "_merge")
-            self._save(unchanged.unionByName(new), buckets, self._staged_name, folder.path)
+            self._save(unchanged.unionByName(new), buckets, staged_name, staged.path)
+        self._spark.sql(f"DROP TABLE {staged_name}")
 
-        filled = filesystem.names_in(self._spark, folder.path)
+        filled = filesystem.names_in(self._spark, staged.path)
         emptied = [value for value in touched if f"{self._level}={value}" not in filled]
-        self._alter(f"SET TBLPROPERTIES ('{_PENDING_PROPERTY}' = '{json.dumps(emptied)}')")
+        note = {"staged": staged.name, "emptied": emptied}
+        filesystem.write_text(self._spark, self._pending_note, json.dumps(note))
         self.recover()
-        folder.remove()
+        staged.remove()
 
     def recover(self) -> None:
-        """Publish the staged merge, if there is one. Only the table's writer may call this."""
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _PENDING_PROPERTY not in properties:
+        """Name the table if the catalog lacks it, and publish any staged merge. For the writer."""
+        if not self._spark.catalog.tableExists(self.name):
+            self._attach()
+        note = json.loads(filesystem.read_text(self._spark, self._pending_note) or "null")
+        if not note:
             return
-        self._alter("SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
-        self._spark.table(self._staged_name).write.insertInto(self.name, overwrite=True)
-        for value in json.loads(properties[_PENDING_PROPERTY]):
+        only_those_written = "SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')"
+        self._spark.sql(f"ALTER TABLE {self.name} SET {only_those_written}")
+        reader = self._spark.read.schema(self.spec.ddl)
+        staged = reader.load(f"{self._catalog.folder}/{note['staged']}", self.spec.file_format)
+        staged.write.insertInto(self.name, overwrite=True)
+        for value in note["emptied"]:
             self._spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({self._level} = {value}) TABLE {{none}}",
                 none=empty_table(self._spark, self.spec.columns),
             )
-        self._alter(f"UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
-        self._spark.sql(f"DROP TABLE {self._staged_name}")
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} {change}")
+        filesystem.write_text(self._spark, self._pending_note, "")
+
+    def _attach(self) -> None:
+        """The table gets its name only once it has its partitions, so it never looks empty."""
+        draft = self._catalog.name_of(f"{self.spec.name}_attached")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {draft} ({self.spec.ddl}, {self._level} int)"
+            f" USING {self.spec.file_format} PARTITIONED BY ({self._level})"
+            f" CLUSTERED BY ({self._key}) SORTED BY ({self._key})"
+            f" INTO {self._bucket_count()} BUCKETS LOCATION ?",
+            [self.path],
+        )
+        self._spark.catalog.recoverPartitions(draft)
+        self._spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
 
     def _bucket_count(self) -> int:
-        (description,) = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
-        return json.loads(description)["num_buckets"]
+        return int(filesystem.read_text(self._spark, self._buckets_note) or 0)
 
     def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
         """One task for each bucket, which then writes one file in each partition."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallymill.plans.warehouse.models import MODELS
 from tallymill.plans.warehouse.publishing import publish_view_facts, warehouse_catalog_run
+from tallymill.sources import filesystem
 from tallymill.sources.catalog import BucketedTable, Catalog
 from tallymill.sources.schema import TableSpec, by_month
 from tests.support import assert_as_stated, data_files, plan_of, read_report, rows_of, stopping_at
@@ -72,6 +73,11 @@ def test_another_session_reads_every_model_and_the_view_follows_later_runs(spark
     assert data_files(out / "catalog/fact_viewlog", ".parquet") == facts
     assert read_report(out, "published_facts")["runs"] == []
 
+    spark.sql("DROP DATABASE movies_and_more CASCADE")
+    for statement in (out / "catalog/definitions.sql").read_text().split(";\n")[:-1]:
+        spark.newSession().sql(statement)
+    assert_as_stated(reader().table("monthly_viewing"), "warehouse_catalog_run", inputs.path)
+
 
 def test_a_rerun_completes_the_run_that_was_stopped_and_takes_the_later_ones(spark, odd_dir, out):
     with stopping_at(DataFrameWriter, "insertInto"):
@@ -101,21 +107,19 @@ def test_a_batch_too_large_to_broadcast_never_shuffles_the_stored_rows(
     assert [path.name for path in january.parents[1].iterdir()] == ["things"]
 
 
-@pytest.mark.parametrize(
-    ("change", "is_staged"), [("SET TBL", False), ("SET SERDE", True), ("UNSET TBL", True)]
-)
-def test_a_stopped_merge_applies_whole_or_not_at_all(spark, table, things, change, is_staged):
-    with stopping_at(BucketedTable, "_alter", lambda _, statement: statement.startswith(change)):
+@pytest.mark.parametrize("is_forgotten", [False, True])
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_a_stopped_merge_applies_whole_or_not_at_all_even_in_a_new_catalog(
+    spark, table, things, is_staged, is_forgotten
+):
+    stop = (DataFrameWriter, "insertInto") if is_staged else (filesystem, "write_text")
+    with stopping_at(*stop):
         table.upsert(things(CHANGES))
-    table.upsert(things([(6, JAN, "later")]))
-    assert by_plain_sql(spark, table) == [*(MERGED if is_staged else STORED), (6, JAN, "later")]
-
-
-def test_a_table_that_the_catalog_has_lost_starts_without_its_old_partitions(spark, table, things):
-    table.upsert(things(CHANGES))
-    spark.sql(f"DROP TABLE {table.name}")
-    table.create(things(STORED), buckets=2)
-    assert by_plain_sql(spark, table) == STORED
+    if is_forgotten:
+        spark.sql(f"DROP TABLE {table.name}")
+    table.upsert(things([(3, JAN, "later")]))
+    others = [row for row in (MERGED if is_staged else STORED) if row[0] != 3]
+    assert by_plain_sql(spark, table) == sorted([*others, (3, JAN, "later")])
 
 
 def test_a_database_that_lies_elsewhere_or_has_an_odd_name_is_refused(spark, out):
