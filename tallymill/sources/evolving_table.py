@@ -12,17 +12,19 @@ from tallymill.sources import filesystem
 
 # The columns that a row's source had. It tells a delivered null from a column that was absent.
 DELIVERED = "_delivered"
+# The folders' column has no underscore in front, since some readers would take them for hidden.
+RUN = "load_run"
 
 
 def stored_name(name: str) -> str:
     """The name under which a column is stored; ``urllib.parse.unquote`` gives back its own.
 
     Most names stay as they are. Escaped are the characters that Spark would take for another case
-    of a letter or for part of a path, and a leading underscore, which marks a table's own columns.
+    of a letter or for part of a path, and the first of a name that looks like the table's own.
     """
 
     def spelled(place: int, character: str) -> str:
-        is_special = character in "%.`*" or (place, character) == (0, "_")
+        is_special = character in "%.`*" or (place == 0 and _is_own(name))
         if is_special or character.upper().lower() != character:
             return "".join(f"%{byte:02x}" for byte in character.encode())
         return character
@@ -32,11 +34,11 @@ def stored_name(name: str) -> str:
 
 def given_names(rows: DataFrame) -> dict[str, str]:
     """The stored name of each of a table's evolving columns, with the name that it was given."""
-    return {name: unquote(name) for name in rows.columns if not name.startswith("_")}
+    return {name: unquote(name) for name in rows.columns if not _is_own(name)}
 
 
 class EvolvingTable:
-    """One folder ``_run=<number>`` for each append, which holds just the columns that came with it.
+    """One folder ``load_run=<number>`` for each append, with just the columns that came with it.
 
     Any Spark reader sees all columns with the option ``mergeSchema``. A run counts once Spark has
     marked its folder as complete.
@@ -68,7 +70,7 @@ class EvolvingTable:
         Defaults are applied here rather than stored, so they hold for the oldest rows too.
         """
         names = filesystem.names_in(self.spark, self.path)
-        *earlier, last = sorted(int(name[5:]) for name in names if name.startswith("_run="))
+        *earlier, last = sorted(int(name.split("=")[1]) for name in names if name.startswith(RUN))
         runs = earlier + [last] * self.has_run(last)
         reader = self.spark.read.options(mergeSchema=True, basePath=self.path)
         rows = reader.parquet(*map(self._folder, runs))
@@ -81,4 +83,8 @@ class EvolvingTable:
         return rows.withColumns(filled).drop(DELIVERED)
 
     def _folder(self, run_no: int) -> str:
-        return f"{self.path}/_run={run_no}"
+        return f"{self.path}/{RUN}={run_no}"
+
+
+def _is_own(name: str) -> bool:
+    return name.startswith("_") or name == RUN

@@ -14,6 +14,10 @@ from tallymill.sources.workspace import Workspace
 from tests.support import assert_as_stated, data_files, read_report, rows_of, stopping_at
 
 
+def feed_files(out):
+    return {path: path.stat().st_mtime_ns for path in data_files(out / "feeds", ".parquet")}
+
+
 @pytest.fixture
 def load(spark, inputs, out):
     def add_and_load(*notices):
@@ -26,13 +30,13 @@ def load(spark, inputs, out):
 
 def test_a_new_column_rewrites_nothing_and_its_default_spares_delivered_nulls(spark, load, out):
     load((1, "shop/a.csv", "2025-12-01", "Item\npen\npen"))
-    before = {path: path.stat().st_mtime_ns for path in data_files_of(out)}
+    before = feed_files(out)
     load(
         (2, "shop/b.csv", "2025-12-02", "NOTE,item,note\n,ink,ignored\nred,cap"),
         (3, "shop/c.csv", "2025-12-02", "item,price\nmug,3"),
         (4, "shop/d.csv", "2025-12-02", "only,a,header\n\n"),
     )
-    assert before.items() < {path: path.stat().st_mtime_ns for path in data_files_of(out)}.items()
+    assert before.items() < feed_files(out).items()
 
     table = Feeds(Workspace(spark, out)).table("shop").read({"note": "none", "price": "0"})
     assert rows_of(table, "_arrival_id", "_record_no", "item", "note", "price") == [
@@ -46,27 +50,23 @@ def test_a_new_column_rewrites_nothing_and_its_default_spares_delivered_nulls(sp
     assert rows_of(plain.where("price IS NOT NULL"), "item") == [("mug",)]
 
 
-def data_files_of(out):
-    return [path for run in out.glob("feeds/*/*") for path in data_files(run, ".parquet")]
-
-
 def test_a_stopped_run_is_completed_before_later_arrivals_and_nothing_comes_twice(load, out):
     notices = [(n, f"{'ab'[n % 2]}/x", f"2025-12-{n:02}", f"c{n}\n{n}") for n in (1, 2, 21, 22)]
     with stopping_at(EvolvingTable, "append", lambda t, run, *_: (t.path[-1], run) == ("b", 2)):
         load(*notices)
     # What a write leaves that is killed while it commits.
-    (out / "feeds/b/_run=2").mkdir()
-    (out / "feeds/b/_run=2/part-0.parquet").write_text("Made unreadable for the test.")
+    (out / "feeds/b/load_run=2").mkdir()
+    (out / "feeds/b/load_run=2/part-0.parquet").write_text("Made unreadable for the test.")
     load((5, "b/late", "2025-12-21", "c21\n5"))
     assert read_report(out, "feed_schema_evolution") == {"runs": 1, "arrivals": 1}
 
-    before = data_files_of(out)
+    before = feed_files(out)
     load(notices[0])
-    assert data_files_of(out) == before
+    assert feed_files(out) == before
 
 
 def test_any_text_can_name_a_feed_or_a_column(load):
-    header = 'É,é,ı,i,_run,_arrival_id,a.b,`,*,%c3%89, ,,"x,""y""\nz",fields,places'
+    header = 'É,é,ı,i,load_run,_arrival_id,a.b,`,*,%c3%89, ,,"x,""y""\nz",fields,places'
     load(
         (1, "../Feed=1/a", "2025-12-01", f"{header}\n{','.join('abcdefghijklmnopq')}"),
         (2, "/a", "2025-12-01", ",\n1,2"),
