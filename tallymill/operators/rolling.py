@@ -1,14 +1,16 @@
-"""Rolling measures over many daily series at once."""
+"""Rolling measures over many series at once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import nan_to_null
+from tallymill.operators.groups import with_trailing_measures
 
 
 def day_number(day: str) -> Column:
@@ -16,25 +18,12 @@ def day_number(day: str) -> Column:
     return F.row_number().over(Window.orderBy(day))
 
 
-@dataclass(frozen=True)
-class DailySeries:
-    """Series identified by ``key`` that have at most one row per ``day``.
-
-    The calendar bounds such a series at 366 rows a year, however large the table grows, so no key
-    can be hot and one shuffle serves all windows. Reduce raw events to one row per key and day
-    first. Frames count rows, not calendar days.
-    """
-
-    key: str
-    day: str
-
-    def whole(self) -> WindowSpec:
-        """A window over all rows of the series."""
-        return Window.partitionBy(self.key)
+class Series(ABC):
+    """Measures over the rows of each series in their order. Frames count rows, not time."""
 
+    @abstractmethod
     def in_order(self) -> WindowSpec:
-        """A window over the series from its first day on."""
-        return self.whole().orderBy(self.day)
+        """A window over the series from its first row on."""
 
     def frame(self, size: int) -> WindowSpec:
         """A window over a row and up to ``size - 1`` rows before it."""
@@ -64,3 +53,48 @@ class DailySeries:
         value = F.expr(f"coalesce(double(`{column}`), double('NaN'))")
         is_full = F.row_number().over(self.in_order()) >= size
         return F.when(is_full, nan_to_null(aggregate(value).over(self.frame(size))))
+
+
+@dataclass(frozen=True)
+class DailySeries(Series):
+    """Series identified by ``key`` that have at most one row per ``day``.
+
+    The calendar bounds such a series at 366 rows a year, however large the table grows, so no key
+    can be hot and one shuffle serves all windows. Reduce raw events to one row per key and day
+    first, or use :func:`over_long_series`.
+    """
+
+    key: str
+    day: str
+
+    def whole(self) -> WindowSpec:
+        """A window over all rows of the series."""
+        return Window.partitionBy(self.key)
+
+    def in_order(self) -> WindowSpec:
+        """A window over the series from its first day on."""
+        return self.whole().orderBy(self.day)
+
+
+def over_long_series(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    longest_frame: int,
+    measures: Callable[[Series], Mapping[str, Column]],
+) -> DataFrame:
+    """Add rolling ``measures`` to series of any length. ``order`` must end in a unique column.
+
+    A long series is shared by many tasks, whose stretches overlap by a frame less one row.
+    """
+    return with_trailing_measures(
+        rows, key, order, longest_frame - 1, lambda window: measures(_Stretch(window))
+    )
+
+
+@dataclass(frozen=True)
+class _Stretch(Series):
+    window: WindowSpec
+
+    def in_order(self) -> WindowSpec:
+        return self.window

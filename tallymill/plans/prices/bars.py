@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import percent_of
 from tallymill.operators.conform import without_nan
-from tallymill.operators.rolling import DailySeries
+from tallymill.operators.rolling import DailySeries, Series
 from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_table
 from tallymill.sources.landed import ARRIVAL_ORDER, CsvColumn
 from tallymill.sources.schema import Period
@@ -60,13 +60,13 @@ def price_range_pct() -> Column:
     return percent_of(price_range(), "close_price")
 
 
-def rolling_indicators() -> dict[str, Column]:
+def rolling_indicators(series: Series = SERIES) -> dict[str, Column]:
     """Moving averages and volatility, each null until its frame is full of values."""
     return {
-        "ma_5": SERIES.moving_average("close_price", SHORT_FRAME),
-        "ma_20": SERIES.moving_average("close_price", LONG_FRAME),
-        "volatility_20": SERIES.moving_deviation("change_rate", LONG_FRAME),
-        "volume_ma_5": SERIES.moving_average("volume", SHORT_FRAME),
+        "ma_5": series.moving_average("close_price", SHORT_FRAME),
+        "ma_20": series.moving_average("close_price", LONG_FRAME),
+        "volatility_20": series.moving_deviation("change_rate", LONG_FRAME),
+        "volume_ma_5": series.moving_average("volume", SHORT_FRAME),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from statistics import mean, stdev
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import groups
 from tallymill.operators.groups import with_place_in_group, with_trailing_measures
+from tallymill.plans.prices.quotes import quote_indicators
 from tallymill.plans.sales.price_checks import product_price_outliers
 from tests.support import assert_as_stated, assert_same_rows, rows_of
 
@@ -56,6 +58,16 @@ def test_a_product_with_most_of_the_lines_keeps_whole_frames(spark, inputs):
     assert_as_stated(outliers, "product_price_outliers", inputs.path)
 
 
+def test_a_symbol_with_most_of_the_quotes_keeps_whole_frames(spark, inputs):
+    def quote(n):
+        close, rate = n * n % 50 if n % 97 else None, n % 7 / 100 if n % 89 else math.nan
+        symbol, received_at = "hot" if n % 10 else "other", f"2025-12-{n % 5 + 1:02}"
+        return n, symbol, None, None, None, None, close, n, rate, received_at
+
+    inputs.add("bar_updates", map(quote, [*range(4_000), *range(50)]))
+    assert_as_stated(quote_indicators(spark, inputs.path), "quote_indicators", inputs.path)
+
+
 def test_only_a_price_strictly_beyond_the_limit_is_an_outlier(spark, inputs):
     cases = {"at": [9, 10, 11, 12], "beyond": [9, 10, 11, 7], "same": [5] * 4, "up": [5, 5, 5, 6]}
     lines = [(product, 1, price) for product, prices in cases.items() for price in prices]
