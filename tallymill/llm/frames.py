@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,36 @@ from pyspark.sql.types import IntegralType
 
 from tallymill.functions.parsing import computed_once
 from tallymill.operators.sizes import is_small
-from tallymill.session import briefly
 from tallymill.sources.scratch import Snapshot
 
 ROWS_PER_SALT = 200
 # Any other key holds less than a ten-thousandth of the rows, and is joined without salt.
 MOST_HOT_KEYS = 10_000
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_blocks: dict[SparkSession, tuple[int, str]] = {}
+_counting_blocks = Lock()
 
-def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark frees a query's shuffle files as soon as the query ends."""
-    return briefly(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    Blocks of several threads may overlap. The last one to end puts the setting back.
+    """
+    with _counting_blocks:
+        blocks, usual = _open_blocks.get(spark) or (0, spark.conf.get(_CLEANUP_SETTING))
+        _open_blocks[spark] = blocks + 1, usual
+        spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _counting_blocks:
+            blocks, _ = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = blocks - 1, usual
+            else:
+                spark.conf.set(_CLEANUP_SETTING, usual)
 
 
 def checkpoint(rows: DataFrame, label: str, **aggregates: Column) -> Snapshot:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import bloom
 from tallymill.llm.bloom import BlockedBloomFilter
 from tallymill.llm.components import connected_components
-from tallymill.llm.frames import salted_join, with_group_figures
+from tallymill.llm.frames import checkpoint, freeing_shuffle_files, salted_join, with_group_figures
 from tests.llm.support import smallest_reachable
 from tests.support import plan_of, rows_of
 
@@ -63,3 +64,11 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     expected = smallest_reachable({node for link in links for node in link}, links)
     assert {node: expected[component] for node, component in found.items()} == expected
     assert len(set(found.values())) == len(set(expected.values()))
+
+
+def test_a_checkpoint_does_not_wait_for_another_and_the_last_restores_the_session(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ThreadPoolExecutor(1) as pool, freeing_shuffle_files(spark):
+        assert pool.submit(checkpoint, spark.range(3), "beside").result(timeout=60).count == 3
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
