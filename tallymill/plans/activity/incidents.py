@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,13 @@ CLUSTERED_LOG = TableSpec(
     write_options={
         "parquet.bloom.filter.enabled#user_id": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
-        # Row groups and pages are what a lookup skips, so both are smaller than usual.
-        "parquet.block.size": str(32 * 1024**2),
         "parquet.page.row.count.limit": "2000",
     },
 )
 CLUSTERED_AREA = "clustered"
+# Row groups and pages are what a lookup skips. So even a modest log gets about so many row groups,
+# as far as their sizes stay within these numbers of rows.
+ROW_GROUPS, SMALLEST_ROW_GROUP, LARGEST_ROW_GROUP = 256, 4_000, 2_000_000
 
 # Up to so many users are named in the scan's filter, where statistics and Bloom filters apply.
 MOST_NAMED_USERS = 1_000
@@ -69,7 +71,10 @@ def cluster_activity_log(
     logs = read_table(spark, data_dir, USER_LOGS)
     seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "created_at")
     clustered = in_z_order(logs, [seconds, F.col("user_id")], tie="log_id")
-    copy = Workspace(spark, out_dir).table(CLUSTERED_LOG, area=CLUSTERED_AREA)
+    rows = min(max(logs.count() // ROW_GROUPS, SMALLEST_ROW_GROUP), LARGEST_ROW_GROUP)
+    options = {**CLUSTERED_LOG.write_options, "parquet.block.row.count.limit": str(rows)}
+    spec = replace(CLUSTERED_LOG, write_options=options)
+    copy = Workspace(spark, out_dir).table(spec, area=CLUSTERED_AREA)
     copy.replace(clustered.withColumn("created_on", F.col("created_at").cast("date")))
     return copy.read().drop("created_on")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.operators.clustering import interleaved
@@ -49,8 +49,9 @@ def test_lookups_by_day_and_by_user_each_read_a_small_part_of_one_copy(spark, tm
         of_known, of_unknown = map(rows_read, lookups)
         assert 0 < of_known < ROWS / 6 and of_unknown == 0
 
-    sizes = [duckdb.read_parquet(str(path)).shape[0] for path in data_files(out, ".parquet")]
-    assert max(sizes) < 0.3 * ROWS
+    files = list(map(pq.read_metadata, data_files(out, ".parquet")))
+    assert max(file.num_rows for file in files) < 0.3 * ROWS
+    assert sum(file.num_row_groups for file in files) > 100
 
 
 @pytest.mark.parametrize("most_named", [0, 1_000])
