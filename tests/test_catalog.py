@@ -104,7 +104,7 @@ def test_a_batch_too_large_to_broadcast_never_shuffles_the_stored_rows(
     assert "Exchange" not in plans[0][: stored_side.end()] and "Bucketed: true" in stored_side[2]
     assert by_plain_sql(spark, table) == MERGED
     assert before and data_files(january, ".parquet") == before
-    assert [path.name for path in january.parents[1].iterdir()] == ["things"]
+    assert {path.name for path in january.parents[1].iterdir()} == {"database", "things"}
 
 
 @pytest.mark.parametrize("is_forgotten", [False, True])
