@@ -58,7 +58,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
     sketched = documents.select("doc_id", _row_hash().alias("row_hash"), sketch)
     sketches = checkpoint(sketched.select("doc_id", "row_hash", "sketch.*"), "sketches")
     rows = checkpoint(sketches.rows.select("doc_id", "digest", "size"), "rows").rows
-    nodes = checkpoint(
+    heads = checkpoint(
         sketches.rows.where("size > 0")
         .groupBy("digest")
         .agg(
@@ -67,11 +67,13 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
             *(F.first(name).alias(name) for name in ("row_hash", "head", "most_private")),
         )
         .withColumn("node", F.monotonically_increasing_id()),
-        "nodes",
+        "heads",
     )
     sketches.discard()
+    nodes = checkpoint(_screened(heads.rows), "nodes", suspects=F.count_if("is_suspect"))
+    heads.discard()
 
-    sets = _full_sets(documents, _suspects(nodes.rows), shingle_words)
+    sets = _full_sets(documents, nodes, shingle_words)
     links = links_in_tiles(sets.rows, least)
     sets.discard()
     groups = checkpoint(_groups(nodes.rows, links.rows), "groups").rows
@@ -115,8 +117,8 @@ def _sketch(shingle_words: int, least: Fraction) -> Column:
     return map_texts(sketch_all, "text", fields)
 
 
-def _suspects(nodes: DataFrame) -> Snapshot:
-    """The nodes that share enough of their head with other heads to have a link."""
+def _screened(nodes: DataFrame) -> DataFrame:
+    """Replace each head by ``is_suspect``: whether other heads have enough of it for a link."""
     private = (
         nodes.select("node", F.explode("head").alias("shingle"))
         .groupBy("shingle")
@@ -126,11 +128,11 @@ def _suspects(nodes: DataFrame) -> Snapshot:
         .count()
     )
     counted = nodes.drop("head").join(private, "node", "left")
-    suspects = counted.where(F.zeroifnull("count") <= F.col("most_private"))
-    return checkpoint(suspects.select("digest", "row_hash", "node", "copies"), "suspects")
+    is_suspect = F.zeroifnull("count") <= F.col("most_private")
+    return counted.withColumn("is_suspect", is_suspect).drop("count", "most_private")
 
 
-def _full_sets(documents: DataFrame, suspects: Snapshot, shingle_words: int) -> Snapshot:
+def _full_sets(documents: DataFrame, nodes: Snapshot, shingle_words: int) -> Snapshot:
     """Each suspect's ``shingles``, ``size`` and ``signature``, from a second read of its text."""
 
     def list_all(texts: pa.Array) -> pa.Array:
@@ -138,14 +140,15 @@ def _full_sets(documents: DataFrame, suspects: Snapshot, shingle_words: int) ->
         signatures = pa.array(map(signature, sets), pa.binary())
         return struct_of(digest=_digests(sets), shingles=_as_lists(sets), signature=signatures)
 
-    screen = BlockedBloomFilter(suspects.rows, "row_hash", suspects.count)
+    suspects = nodes.rows.where("is_suspect").select("digest", "row_hash", "node", "copies")
+    screen = BlockedBloomFilter(suspects, "row_hash", nodes.figures["suspects"])
     full_set = map_texts(list_all, "text", "digest binary, shingles array<long>, signature binary")
     return checkpoint(
         screen.possible_hits(documents.select(_row_hash().alias("row_hash"), "text"))
         .select(computed_once(full_set).alias("set"))
         .select("set.*")
         .dropDuplicates(["digest"])
-        .join(suspects.rows.hint("merge"), "digest")
+        .join(suspects.hint("merge"), "digest")
         .withColumn("size", F.size("shingles").cast("bigint"))
         .drop("digest", "row_hash"),
         "sets",
