@@ -2,7 +2,7 @@
 
 The model grows with the corpus, so it is cut into shards and never broadcast. Instead each block of
 texts sends its trigrams to the shards that hold them and gets a sum per text back. They travel as
-one compressed parcel per block and shard.
+compressed parcels (``trigram_routes``).
 
 Every word and every n-gram is counted on its own. A word that makes up about a millionth of the
 tokens is in the lexicon that tasks share, and travels as a short symbol. The other, rare words
@@ -12,10 +12,11 @@ travel as their hashes and get their symbols from the shard. The lexicon's size
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
-from itertools import chain, groupby
-from math import ceil
+from functools import partial
+from itertools import groupby
+from math import ceil, sqrt
 from operator import itemgetter
 
 import numpy as np
@@ -30,34 +31,42 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallymill.functions.numbers import sum_or_zero
 from tallymill.llm.frames import checkpoint, freeing_shuffle_files
 from tallymill.llm.ngram_trie import END_HASH, RARE, Lexicon, Settings, Shard, distinct_trigrams
-from tallymill.llm.parcels import bundles, deal, pack, unpack
-from tallymill.llm.tasks import BATCH_BYTES, as_text, new_file, pieces, prepare_workers, task_uri
+from tallymill.llm.parcels import bundles, pack, unpack
+from tallymill.llm.tasks import (
+    BATCH_BYTES,
+    as_text,
+    new_file,
+    offsets_of,
+    pieces,
+    prepare_workers,
+    task_uri,
+)
+from tallymill.llm.trigram_routes import (
+    COUNTS,
+    QUESTIONS,
+    SUMS,
+    Batches,
+    contents_of,
+    parcels_in,
+    parcels_of,
+    relay_counts,
+    relay_questions,
+    return_sums,
+    totals_of,
+)
 from tallymill.llm.words import Words
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import scratch_folder
 
 # Bounds the broadcast lexicon, not the vocabulary.
 MOST_SYMBOLS = 2**20
+# With more shards than this, parcels go through relays. That changes no score either.
+MOST_DIRECT_SHARDS = 8_192
 # Stored with a model, because shards of another format would give wrong scores without an error.
-_FORMAT = 2
-
-# A block's counted trigrams for a shard, and the hashes of the rare words that fill their blanks.
-_COUNTS = pa.schema({"shard": pa.int64(), "trigrams": pa.binary(), "rare": pa.binary()})
-# A block's questions to a shard, or sums for its texts. Its own sums and ids go to shard -1.
-_PARCELS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "block": pa.int64(),
-        "trigrams": pa.binary(),
-        "rare": pa.binary(),
-        "sums": pa.binary(),
-        "doc_ids": pa.list_(pa.int64()),
-    }
-)
-# What is added up for each text. The gain is by how much the trigrams raise its base score.
-_SUMS = ("n_tokens", "n_known", "base_score", "gain")
+_FORMAT = 3
 
-Batches = Iterator[pa.RecordBatch]
+# A word whose count a shard lacks, or its part of the count of a pair that is in ``width`` shards.
+_LACKING = pa.schema(dict.fromkeys(("shard", "word", "pair", "width", "count"), pa.int64()))
 
 
 class LanguageModel:
@@ -75,6 +84,8 @@ class LanguageModel:
         frequent = vocabulary.where(is_frequent | (F.col("word") == END_HASH)).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         lexicon = Lexicon(frequent["word"].to_numpy(), frequent["count"].to_numpy(), self.settings)
+        shards = self.settings.shards
+        self._group = 1 if shards <= MOST_DIRECT_SHARDS else ceil(sqrt(shards))
         self._vocabulary = vocabulary
         self._lexicon = spark.sparkContext.broadcast(lexicon)
         self._shards_uri = task_uri(spark, f"{folder}/shards")
@@ -120,19 +131,28 @@ class LanguageModel:
         ``doc_id`` and ``text`` are read. A null text is empty. Every row is scored on its own, also
         if its id is null or repeated. An empty table gives no rows.
         """
-        lexicon, uri = self._lexicon, self._shards_uri
-        parcels = from_arrow_schema(_PARCELS)
-        return (
+        lexicon, uri, group = self._lexicon, self._shards_uri, self._group
+        parcels = from_arrow_schema(QUESTIONS)
+
+        def delivered(rows: DataFrame, step: Callable[[Batches, Lexicon], Batches]) -> DataFrame:
+            # Any number of tasks can serve one shard, so those in great demand are split.
+            in_order = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "block")
+            return in_order.mapInArrow(lambda batches: step(batches, lexicon.value), parcels)
+
+        questions = (
             documents.select(F.col("doc_id").cast("bigint"), as_text("text").alias("text"))
             # A repeated task must cut the same blocks, in whatever order its rows reach it.
             .sortWithinPartitions("doc_id", "text")
-            .mapInArrow(lambda batches: _ask_shards(batches, lexicon.value), parcels)
-            # Any number of tasks can read one shard, so those in great demand are split.
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(lambda batches: _answer(batches, uri, lexicon.value), parcels)
-            .groupBy("block")
-            .applyInArrow(_add_up, ", ".join(["doc_id bigint", *(f"{n} double" for n in _SUMS)]))
+            .mapInArrow(lambda batches: _ask_shards(batches, lexicon.value, group), parcels)
+        )
+        if group == 1:
+            replies = delivered(questions, partial(_answer, uri=uri))
+        else:
+            to_relays = delivered(delivered(questions, relay_questions), partial(_answer, uri=uri))
+            replies = to_relays.groupBy("block").applyInArrow(return_sums, parcels)
+        return (
+            replies.groupBy("block")
+            .applyInArrow(_add_up, ", ".join(["doc_id bigint", *(f"{n} double" for n in SUMS)]))
             .select(
                 "doc_id",
                 F.col("n_tokens").cast("bigint"),
@@ -143,30 +163,33 @@ class LanguageModel:
         )
 
     def _write_shards(self, texts: DataFrame) -> dict[str, int]:
-        """Count each shard's trigrams into a draft, join the word counts it lacks, and store it."""
-        spark = texts.sparkSession
+        """Count each shard's trigrams into a draft, send it the counts it lacks, and store it."""
+        spark, group = texts.sparkSession, self._group
         lexicon, uri, shards = self._lexicon, self._shards_uri, self.settings.shards
         drafts = filesystem.FreshFolder(spark, self.folder, "drafts")
         drafts_uri = task_uri(spark, drafts.path)
 
         def draft(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
-            yield _draft_shard(batches, key[0].as_py(), drafts_uri, lexicon.value)
+            yield from _draft_shard(batches, key[0].as_py(), drafts_uri, lexicon.value)
 
         def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
             yield _finish_shard(batches, key[0].as_py(), drafts_uri, uri, lexicon.value)
 
         def by_shard(rows: DataFrame) -> GroupedData:
             rows = rows.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
-            # A shard is much work even if few rows reach it, so Spark must not merge the tasks.
-            return rows.repartition(shards, "shard").groupBy("shard")
-
-        parcels = texts.mapInArrow(
-            lambda batches: _count_trigrams(batches, lexicon.value), from_arrow_schema(_COUNTS)
-        )
+            # A shard is much work even if few rows reach it, so each gets a task of its own.
+            numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+            return numbered.repartitionById(shards, "shard").groupBy("shard")
+
+        counts = from_arrow_schema(COUNTS)
+        parcels = texts.mapInArrow(lambda own: _count_trigrams(own, lexicon.value, group), counts)
+        if group > 1:
+            at_relays = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+            parcels = at_relays.mapInArrow(lambda own: relay_counts(own, lexicon.value), counts)
         try:
-            drafted = by_shard(parcels).applyInArrow(draft, "shard bigint, word bigint")
-            lacking = checkpoint(drafted, "uncounted-words")
-            counted = lacking.rows.join(self._vocabulary, "word")
+            drafted = by_shard(parcels).applyInArrow(draft, from_arrow_schema(_LACKING))
+            lacking = checkpoint(drafted, "lacking-counts")
+            counted = self._whole_counts(lacking.rows)
             receipts = by_shard(counted).applyInArrow(write, "trigrams bigint, bytes bigint")
             sizes = {name: F.sum(name) for name in receipts.columns}
             written = checkpoint(receipts, "shards", **sizes)
@@ -176,6 +199,18 @@ class LanguageModel:
         written.discard()
         return written.figures
 
+    def _whole_counts(self, lacking: DataFrame) -> DataFrame:
+        """The ``count`` of each ``word`` that a shard lacks, and of each ``pair`` it shares."""
+        words = lacking.select("shard", "word").join(self._vocabulary, "word")
+        pairs = (
+            lacking.dropna(subset="pair")
+            .groupBy("pair", "shard", "width")
+            .agg(F.sum("count").alias("count"))
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+            .withColumn("shard", (F.col("shard") + F.col("step")) % self.settings.shards)
+        )
+        return words.unionByName(pairs.drop("width", "step"), allowMissingColumns=True)
+
 
 def _read_settings(spark: SparkSession, folder: str) -> Settings:
     description = filesystem.read_text(spark, f"{folder}/model.json")
@@ -199,44 +234,19 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": hashes, "count": counts})
 
 
-def _parcels(
-    trigrams: np.ndarray, rare: np.ndarray, values: np.ndarray, lexicon: Lexicon
-) -> list[dict]:
-    """Each shard's trigrams with a value each. Rare words become blanks and follow as hashes."""
-    shards, is_rare = lexicon.shard_of(trigrams, rare), trigrams >= len(lexicon)
-    of_trigrams = deal(shards, *np.where(is_rare, RARE, trigrams), values)
-    blanks = np.flatnonzero(is_rare)
-    of_rare = deal(shards[blanks % len(shards)], rare[trigrams.take(blanks) - len(lexicon)])
-    return [
-        {"shard": shard, "trigrams": packed, "rare": of_rare.get(shard)}
-        for shard, packed in of_trigrams.items()
-    ]
-
-
-def _contents(parcels: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The parcels' rows side by side, the hashes of their blanks row by row, and where they end."""
-    tables, hashes = [unpack(parcel["trigrams"], 4) for parcel in parcels], []
-    for parcel, rows in zip(parcels, tables):
-        blanks = [np.count_nonzero(row == RARE) for row in rows[:2]]
-        hashes.append(np.split(unpack(parcel["rare"], 1)[0], np.cumsum(blanks)))
-    ends = np.cumsum([rows.shape[1] for rows in tables])
-    return np.hstack(tables), np.concatenate(list(chain(*zip(*hashes)))), ends
-
-
-def _count_trigrams(batches: Batches, lexicon: Lexicon) -> Batches:
+def _count_trigrams(batches: Batches, lexicon: Lexicon, group: int = 1) -> Batches:
     for block in _blocks(batches):
         _, trigrams, rare = lexicon.tokenize(block["text"])
         trigrams, places = distinct_trigrams(trigrams)
-        parcels = _parcels(trigrams, rare, np.bincount(places), lexicon)
-        yield pa.RecordBatch.from_pylist(parcels, _COUNTS)
+        parcels = parcels_of(trigrams, rare, np.bincount(places), lexicon, group)
+        yield pa.RecordBatch.from_pylist(parcels, COUNTS)
 
 
 def _merge_counts(batches: Batches, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's sorted trigrams, their counts, and the sorted hashes of their rare words."""
     trigrams, counts, rare = np.empty((3, 0), np.int64), *np.empty((2, 0), np.int64)
-    parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for bundle in bundles(filter(itemgetter("trigrams"), parcels)):
-        rows, hashes, _ = _contents(bundle)
+    for bundle in bundles(filter(itemgetter("trigrams"), parcels_in(batches))):
+        rows, hashes, _ = contents_of(bundle)
         known = len(rare)
         rare, places = np.unique(np.append(rare, hashes), return_inverse=True)
         renumbered = np.append(np.arange(len(lexicon)), len(lexicon) + places[:known])
@@ -246,8 +256,8 @@ def _merge_counts(batches: Batches, lexicon: Lexicon) -> tuple[np.ndarray, np.nd
     return trigrams, counts, rare
 
 
-def _draft_shard(batches: Batches, number: int, uri: str, lexicon: Lexicon) -> pa.RecordBatch:
-    """Store a shard's counts, and return the words that start its pairs but have no count here."""
+def _draft_shard(batches: Batches, number: int, uri: str, lexicon: Lexicon) -> Batches:
+    """Store a shard's counts, and report the words and pairs that it cannot count alone."""
     trigrams, counts, rare = _merge_counts(batches, lexicon)
     first = len(lexicon)
     rare_counts = np.bincount(trigrams[1], counts, first + len(rare))[first:].astype(np.int64)
@@ -256,13 +266,26 @@ def _draft_shard(batches: Batches, number: int, uri: str, lexicon: Lexicon) -> p
             sink.write(pack(np.vstack(rows)))
     is_context = np.bincount(trigrams[0], minlength=first + len(rare))[first:] > 0
     lacking = rare[is_context & (rare_counts == 0)]
-    return pa.record_batch({"shard": np.full(len(lacking), number), "word": lacking})
+    words = pa.table({"shard": np.full(len(lacking), number), "word": lacking})
+
+    is_hot = lexicon.widths_of(trigrams) > 1
+    keys, places = np.unique(trigrams[0, is_hot] * first + trigrams[1, is_hot], return_inverse=True)
+    hot = np.array(np.divmod(keys, first))
+    pairs = pa.table(
+        {
+            "shard": lexicon.first_shard_of(hot, rare),
+            "pair": keys,
+            "width": lexicon.widths_of(hot).astype(np.int64),
+            "count": np.bincount(places, counts[is_hot]).astype(np.int64),
+        }
+    )
+    return iter(pa.concat_tables([words, pairs], promote_options="default").to_batches())
 
 
 def _finish_shard(
     batches: Batches, number: int, drafts_uri: str, uri: str, lexicon: Lexicon
 ) -> pa.RecordBatch:
-    """Store a shard from its draft and the word counts that it lacked, and return its sizes."""
+    """Store a shard from its draft and the counts that it lacked, and return its sizes."""
     system, drafts = fs.FileSystem.from_uri(drafts_uri)
 
     def read(name: str, rows: int) -> np.ndarray:
@@ -270,14 +293,26 @@ def _finish_shard(
             return unpack(source.read(), rows)
 
     rows, (rare, rare_counts) = read("trigrams", 4), read("rare", 2).copy()
-    for batch in batches:
-        found = batch.drop_null()
-        rare_counts[np.searchsorted(rare, found["word"].to_numpy())] = found["count"].to_numpy()
-    size = Shard.write(uri, number, (rows[:3], rows[3]), (rare, rare_counts), lexicon)
+    sent = pa.Table.from_batches(batches)
+    words, pairs = (sent.select([name, "count"]).drop_null() for name in ("word", "pair"))
+    rare_counts[np.searchsorted(rare, words["word"].to_numpy())] = words["count"].to_numpy()
+    trigrams = _with_whole_pairs(rows, pairs.sort_by("pair"), len(lexicon), len(rare))
+    size = Shard.write(uri, number, (trigrams[:3], trigrams[3]), (rare, rare_counts), lexicon)
     return pa.record_batch({"trigrams": [rows.shape[1]], "bytes": [size]})
 
 
-def _ask_shards(batches: Batches, lexicon: Lexicon) -> Batches:
+def _with_whole_pairs(rows: np.ndarray, pairs: pa.Table, frequent: int, rare: int) -> np.ndarray:
+    """Add the uses that each pair has in other shards, after a symbol that stands for no word."""
+    previous, own = np.divmod(pairs["pair"].to_numpy(), frequent)
+    unused = frequent + rare
+    keys, wanted = rows[0] * unused + rows[1], previous * unused + own
+    starts, ends = (np.searchsorted(keys, wanted, side) for side in ("left", "right"))
+    so_far = offsets_of(rows[3])
+    elsewhere = pairs["count"].to_numpy() - (so_far[ends] - so_far[starts])
+    return np.insert(rows, ends, [previous, own, np.full(len(own), unused), elsewhere], axis=1)
+
+
+def _ask_shards(batches: Batches, lexicon: Lexicon, group: int) -> Batches:
     """Each block's questions, and a parcel with its ids and the sums that it can make itself."""
     logs = np.log10((lexicon.counts + 1) / lexicon.settings.denominator)
     first_number = TaskContext.get().partitionId() << 32
@@ -288,22 +323,22 @@ def _ask_shards(batches: Batches, lexicon: Lexicon) -> Batches:
         is_known = lexicon.counts[symbols] > 0
         sums = _sums(owners, n_tokens=None, n_known=is_known, base_score=logs[symbols])
 
-        rows = _parcels(trigrams, rare, owners, lexicon)
+        rows = parcels_of(trigrams, rare, owners, lexicon, group)
         rows.append({"shard": -1, "sums": pack(sums), "doc_ids": block["doc_id"].to_pylist()})
-        yield pa.RecordBatch.from_pylist([row | {"block": number} for row in rows], _PARCELS)
+        yield pa.RecordBatch.from_pylist([row | {"block": number} for row in rows], QUESTIONS)
 
 
-def _answer(batches: Batches, uri: str, lexicon: Lexicon) -> Batches:
+def _answer(batches: Batches, lexicon: Lexicon, uri: str) -> Batches:
     """Turn each parcel of questions into one of sums. They come sorted by shard."""
-    parcels = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for number, asking in groupby(parcels, itemgetter("shard")):
+    for number, asking in groupby(parcels_in(batches), itemgetter("shard")):
         shard = Shard.open(uri, number, lexicon) if number >= 0 else None
         for bundle in bundles(asking):
-            yield pa.RecordBatch.from_pylist(_replies(bundle, shard) if shard else bundle, _PARCELS)
+            replies = _replies(bundle, shard) if shard else bundle
+            yield pa.RecordBatch.from_pylist(replies, QUESTIONS)
 
 
 def _replies(parcels: list[dict], shard: Shard) -> list[dict]:
-    rows, rare, ends = _contents(parcels)
+    rows, rare, ends = contents_of(parcels)
     is_rare = rows[1] == RARE
     rows.put(np.flatnonzero(rows[:3] == RARE), shard.symbols_of(rare))
     columns = (np.split(row, ends) for row in (rows[1], rows[3], is_rare, shard.gains(rows[:3])))
@@ -317,18 +352,14 @@ def _replies(parcels: list[dict], shard: Shard) -> list[dict]:
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
-    """A block's result. The shards are added in their order, so that reruns agree exactly."""
     doc_ids = pc.list_flatten(parcels["doc_ids"])
-    packed = parcels.sort_by("shard")["sums"].to_pylist()
-    owners, *columns = np.hstack([unpack(sums, len(_SUMS) + 1) for sums in packed])
-    totals = [np.bincount(owners, column.view(np.float64), len(doc_ids)) for column in columns]
-    return pa.table([doc_ids, *totals], ["doc_id", *_SUMS])
+    return pa.table([doc_ids, *totals_of(parcels, len(doc_ids))], ["doc_id", *SUMS])
 
 
 def _sums(owners: np.ndarray, **values: np.ndarray | None) -> np.ndarray:
     """The texts among ``owners``, then the bits of a row of floats for each sum. None counts."""
     texts = np.flatnonzero(np.bincount(owners))
-    rows = np.zeros((len(_SUMS), len(texts)))
+    rows = np.zeros((len(SUMS), len(texts)))
     for name, addends in values.items():
-        rows[_SUMS.index(name)] = np.bincount(owners, addends)[texts]
+        rows[SUMS.index(name)] = np.bincount(owners, addends)[texts]
     return np.vstack([texts, rows.view(np.int64)])

@@ -13,7 +13,8 @@ Each order is smoothed towards the one below with a Dirichlet prior (MacKay and
 The last factor depends on the context alone, so it is charged one token early, where ``g h`` is the
 pair at hand. So is the backoff ``pair_prior / (c(h) + pair_prior)``, and the trie stores by how
 much an n-gram raises the backoff times ``P(w)``. Every token then needs only the shard that has its
-pair ``h w``.
+pair ``h w``. A pair of two very common words is in several shards, which each have its whole count
+and a share of the words ``g``.
 
 Frequent words have the lexicon's symbols. A shard numbers its other words after those, in the order
 of their hashes, so every word has a symbol of its own however small the lexicon is.
@@ -88,7 +89,21 @@ class Lexicon:
         return owners, np.stack([previous, own, earlier]), hashes[is_rare]
 
     def shard_of(self, trigrams: np.ndarray, rare: np.ndarray) -> np.ndarray:
-        """The shard of each trigram's pair.
+        """The shard of each trigram's pair. If that has several, the earlier word picks one."""
+        shards, widths = self.first_shard_of(trigrams, rare), self.widths_of(trigrams)
+        hot = np.flatnonzero(widths > 1)
+        earlier = np.append(np.arange(len(self)), rare)[trigrams[2, hot]]
+        shards[hot] = (shards[hot] + earlier % widths[hot]) % self.settings.shards
+        return shards
+
+    def widths_of(self, pairs: np.ndarray) -> np.ndarray:
+        """Over how many shards each pair is spread: as many as its rarer word's uses would fill."""
+        filled = self.counts * (self.settings.shards / max(self.settings.tokens, 1))
+        widths = np.append(np.ceil(filled), 1).clip(1, self.settings.shards).astype(np.int32)
+        return widths.take(pairs[:2], mode="clip").min(axis=0)
+
+    def first_shard_of(self, trigrams: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The first shard of each trigram's pair.
 
         Pairs of frequent words are cut, in order, into ranges of equal probability, which splits a
         hot context. Any other pair goes by the hash of its last rare word, so one shard sees every

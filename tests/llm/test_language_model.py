@@ -28,7 +28,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of, sample_dir
+from tests.support import assert_same_rows, rows_of, sample_dir
 
 END = ""
 
@@ -150,6 +150,27 @@ def test_the_size_of_the_lexicon_changes_no_score(spark, monkeypatch):
         assert scores[-1] == pytest.approx(scores[0], abs=1e-9)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_neither_a_split_hot_pair_nor_relays_change_a_score(spark, tmp_path, monkeypatch):
+    training = [*rambling(1, 100), *(f"w{n % 2_500} hot pair" for n in range(3_000))]
+    texts = [*training[90:130], *(f"new{n} hot pair" for n in range(20)), "", "pair hot hot"]
+
+    def scores(name, tokens_per_shard):
+        folder = str(tmp_path / name)
+        model = LanguageModel.train(numbered(spark, training), folder, 5, 2, tokens_per_shard)
+        return model.score(numbered(spark, texts)).sort("doc_id").collect()
+
+    in_few = scores("few", 10**6)
+    monkeypatch.setattr(language_model, "MOST_DIRECT_SHARDS", 4)
+    in_many = scores("many", 600)
+    assert_same_rows(in_many, in_few)
+    plain = PlainModel(training, 5, 2)
+    for row, text in zip(in_many, texts, strict=True):
+        plain.assert_scored(row, text)
+    sizes = [path.stat().st_size for path in tmp_path.glob("many/shards/*.arrow")]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_counts_that_are_merged_in_many_steps_keep_rare_words_apart(monkeypatch):
     monkeypatch.setattr("tallymill.llm.parcels._BUNDLE_BYTES", 1)
     nothing = np.empty(0, np.int64)
