@@ -51,27 +51,27 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def within_depth(text: Column, levels: int) -> Column:
+def within_depth(column: str, levels: int) -> Column:
     """Well-formed JSON with nothing left inside the lists and objects at that level of nesting.
 
     Spark builds a variant by recursion, so deeper values would overflow an executor's stack.
     """
-    encoded = text.cast("binary")
-
-    def after(state: Column, piece: Column) -> Column:
-        opens, end = F.right(piece, F.lit(1)).isin("[", "{"), state.end + F.octet_length(piece)
-        depth = state.depth + F.when(opens, 1).otherwise(-1)
-        so_far = F.concat(state.kept, F.substr(encoded, state.start, end - state.start + 1))
-        return F.struct(
-            depth.alias("depth"),
-            end.alias("end"),
-            F.when(~opens & (state.depth == levels), end).otherwise(state.start).alias("start"),
-            F.when(opens & (depth == levels), so_far).otherwise(state.kept).alias("kept"),
+    encoded = f"binary(`{column}`)"
+    opens, upto = "right(piece, 1) IN ('[', '{')", "state.upto + octet_length(piece)"
+    return F.expr(f"""
+        aggregate(
+            regexp_extract_all(`{column}`, r'{_TO_BRACKET}', 0),
+            struct(0 AS depth, 0 AS upto, 1 AS start, X'' AS kept),
+            (state, piece) -> struct(
+                state.depth + if({opens}, 1, -1) AS depth,
+                {upto} AS upto,
+                if(NOT {opens} AND state.depth = {levels}, {upto}, state.start) AS start,
+                if(
+                    {opens} AND state.depth + 1 = {levels},
+                    state.kept || substr({encoded}, state.start, {upto} - state.start + 1),
+                    state.kept
+                ) AS kept
+            ),
+            state -> string(state.kept || substr({encoded}, state.start))
         )
-
-    return F.aggregate(
-        F.regexp_extract_all(text, F.lit(_TO_BRACKET), 0),
-        F.expr("struct(0 AS depth, 0 AS `end`, 1 AS start, X'' AS kept)"),
-        after,
-        lambda state: F.concat(state.kept, F.substr(encoded, state.start)).cast("string"),
-    )
+    """)

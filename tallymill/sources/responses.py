@@ -16,6 +16,8 @@ ENTRY_ORDER = (*RESPONSE_ORDER, "entry_no")
 HTTP_OK = 200
 
 _STARTS_AS_OBJECT, _END_MARK = r"\A\s*\{", "end_of_body"
+# The body's own hash, which no body can imitate.
+_MARK = "xxhash64(body)"
 _DEEPEST = 1_000
 # Standard JSON only, with texts and numbers of any length.
 _NO_LIMIT = str(2**31 - 1)
@@ -50,10 +52,9 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
     If Spark cannot hold a field's value at all, the job fails and names the response.
     """
     is_candidate = (F.col("http_status") == HTTP_OK) & F.col("body").rlike(_STARTS_AS_OBJECT)
-    ends_cleanly = F.try_variant_get(F.get("parsed", 1), f"$.{_END_MARK}", "bigint") == _mark()
+    ends_cleanly = F.expr(f"try_variant_get(get(parsed, 1), '$.{_END_MARK}', 'bigint') = {_MARK}")
     # A variant holds at most 128 MB, and on most sessions no key twice. Field by field, both work.
-    shallow = within_depth(F.col("body"), _DEEPEST)
-    by_fields = F.from_json(shallow, f"struct<{fields}>", JSON_OPTIONS)
+    by_fields = F.from_json(within_depth("body", _DEEPEST), f"struct<{fields}>", JSON_OPTIONS)
     failure = F.format_string("Response %d is well-formed but cannot be parsed", "response_id")
     document = (
         F.when(~is_candidate.eqNullSafe(True), None)
@@ -70,7 +71,8 @@ def with_document(responses: DataFrame, fields: str) -> DataFrame:
 def is_one_object() -> Column:
     """Whether ``body`` is one well-formed JSON object, found without building any of its values."""
     skimmed = _parse(f"struct<{_END_MARK}: bigint>", maxNestingDepth=_NO_LIMIT)
-    return F.col("body").rlike(_STARTS_AS_OBJECT) & F.get(skimmed, 1)[_END_MARK].eqNullSafe(_mark())
+    ends_cleanly = F.get(skimmed, 1)[_END_MARK].eqNullSafe(F.expr(_MARK))
+    return F.col("body").rlike(_STARTS_AS_OBJECT) & ends_cleanly
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -97,10 +99,5 @@ def read_entries(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def _parse(element: str, **options: str) -> Column:
     """The body and a mark behind it, which exposes junk that Spark's parser would stop before."""
-    framed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END_MARK}":'), _mark(), F.lit("}]"))
+    framed = F.expr(f"""concat('[', body, ',{{"{_END_MARK}":', {_MARK}, '}}]')""")
     return F.from_json(framed, f"array<{element}>", JSON_OPTIONS | options)
-
-
-def _mark() -> Column:
-    """The body's own hash, which no body can imitate."""
-    return F.xxhash64("body")

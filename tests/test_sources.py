@@ -115,7 +115,8 @@ def test_a_deeply_nested_value_of_a_declared_key_spoils_only_itself(spark, input
 
 def test_only_what_lies_below_a_level_is_left_out(spark):
     text = r'{"é[": [1, {"a": "]\"[{"}, [[2]], []], "b\\": {"c": [3]}} '
-    shallow = spark.range(1).select(*(within_depth(F.lit(text), levels) for levels in (3, 5)))
+    given = spark.range(1).select(F.lit(text).alias("text"))
+    shallow = given.select(*(within_depth("text", levels) for levels in (3, 5)))
     assert tuple(shallow.first()) == (r'{"é[": [1, {}, [], []], "b\\": {"c": []}} ', text)
 
 
