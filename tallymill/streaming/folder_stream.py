@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_utc
+from tallymill.session import briefly, shuffle_partitions
 from tallymill.sources import filesystem
 from tallymill.sources.csv_records import read_records, scan_lines
 from tallymill.sources.folders import CSV_FILES, as_pattern, lookup_of, name_below
@@ -19,6 +20,7 @@ from tallymill.streaming.runner import file_stream_reader, run_batches
 # A batch's paths are handed to a scan as a list, so their number has to be bounded.
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -67,7 +69,10 @@ class FolderStream:
         """The CSV records of some files of a batch."""
         names = files.where("is_readable AND size > 0").select("file").collect()
         paths = [as_pattern(f"{self.folder}/{name}") for (name,) in names]
-        return read_records(scan_lines(self.spark, paths))
+        # Spark would otherwise start a task for each path, just to look it up.
+        with briefly(self.spark, {_LISTING_TASKS: shuffle_partitions(self.spark)}):
+            scan = scan_lines(self.spark, paths)
+        return read_records(scan)
 
     def name_of(self, uri: str) -> Column:
         """The ``file`` that a column of URIs names."""
