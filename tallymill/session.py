@@ -26,6 +26,8 @@ SETTINGS = {
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _changing_settings = RLock()
+# For each setting that is being held: by how many blocks, and its usual value.
+_held: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 
 
 def build_session(
@@ -58,3 +60,24 @@ def briefly(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[
         finally:
             for name, value in usual.items():
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def holding(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Keep a setting at ``value`` during long work, without making other threads wait.
+
+    Blocks of several threads may overlap. The last one to end puts the setting back.
+    """
+    with _changing_settings:
+        blocks, usual = _held.get((spark, name)) or (0, spark.conf.get(name))
+        spark.conf.set(name, value)
+        _held[spark, name] = blocks + 1, usual
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            blocks, _ = _held.pop((spark, name))
+            if blocks > 1:
+                _held[spark, name] = blocks - 1, usual
+            else:
+                spark.conf.set(name, usual)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_utc
-from tallymill.session import briefly, shuffle_partitions
+from tallymill.session import shuffle_partitions
 from tallymill.sources import filesystem
 from tallymill.sources.csv_records import read_records, scan_lines
 from tallymill.sources.folders import CSV_FILES, as_pattern, lookup_of, name_below
@@ -19,8 +20,8 @@ from tallymill.streaming.runner import file_stream_reader, run_batches
 
 # A batch's paths are handed to a scan as a list, so their number has to be bounded.
 FILES_PER_BATCH = 10_000
+BYTES_PER_TASK = 64 * 1024**2
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -67,12 +68,11 @@ class FolderStream:
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The CSV records of some files of a batch."""
-        names = files.where("is_readable AND size > 0").select("file").collect()
-        paths = [as_pattern(f"{self.folder}/{name}") for (name,) in names]
-        # Spark would otherwise start a task for each path, just to look it up.
-        with briefly(self.spark, {_LISTING_TASKS: shuffle_partitions(self.spark)}):
-            scan = scan_lines(self.spark, paths)
-        return read_records(scan)
+        sizes = dict(files.where("is_readable AND size > 0").select("file", "size").collect())
+        scan = scan_lines(self.spark, [as_pattern(f"{self.folder}/{name}") for name in sizes])
+        # Spark counts every file as megabytes, which leaves the tasks of tiny ones nearly empty.
+        tasks = max(ceil(sum(sizes.values()) / BYTES_PER_TASK), shuffle_partitions(self.spark))
+        return read_records(scan.coalesce(tasks))
 
     def name_of(self, uri: str) -> Column:
         """The ``file`` that a column of URIs names."""
@@ -92,7 +92,7 @@ class FolderStream:
             taken.where(F.col("batchId") >= entries.start)
             .select(self.name_of("path"), F.timestamp_millis("timestamp").alias("modified"))
             .distinct()
-            .join(listed, "file", "left"),
+            .join(listed.coalesce(shuffle_partitions(self.spark)), "file", "left"),
             "taken",
         ).rows
         rowless = [name for (name,) in files.where(F.isnull("size")).select("file").collect()]

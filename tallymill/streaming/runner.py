@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.session import SHUFFLE_PARTITIONS, briefly, shuffle_partitions
+from tallymill.session import SHUFFLE_PARTITIONS, briefly, holding, shuffle_partitions
 from tallymill.sources import filesystem
 from tallymill.sources.inputs import has_table
 from tallymill.sources.schema import TableSpec
@@ -16,6 +16,7 @@ from tallymill.sources.workspace import Workspace
 
 # A backlog is worked off in batches of this size, so that a restart never has to redo all of it.
 BYTES_PER_BATCH = 256 * 1024**3
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class TableStream:
@@ -92,10 +93,14 @@ def run_batches(
         .foreachBatch(write_batch)
         .trigger(**trigger)
     )
-    usual = shuffle_partitions(rows.sparkSession)
-    with briefly(rows.sparkSession, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = rows.sparkSession
+    usual = shuffle_partitions(spark)
+    # The file source would start a task for each file of a batch, just to look it up. It takes the
+    # limit from this session with every batch, not from the copy that the stream makes of it.
+    with holding(spark, LISTING_TASKS, min(usual, int(spark.conf.get(LISTING_TASKS)))):
+        with briefly(spark, {SHUFFLE_PARTITIONS: min(usual, state_partitions or usual)}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

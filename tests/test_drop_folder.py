@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.expected import expected_sql
 from tallymill.plans.files.profiles import profile_csv_folder
 from tallymill.plans.prices.bars import STORED_BARS, read_bars
+from tallymill.session import shuffle_partitions
 from tallymill.sources.csv_records import read_records, scan_lines
 from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_table
 from tallymill.sources.stored_table import StoredTable
@@ -22,6 +23,7 @@ from tallymill.sources.workspace import Workspace
 from tallymill.streaming.arrivals import LOAD_LOG, MANIFESTS
 from tallymill.streaming.drop_folder import WATCHED_FILES, FolderIngest, watch_drop_folder
 from tallymill.streaming.folder_stream import FolderStream
+from tallymill.streaming.runner import LISTING_TASKS
 from tests.support import BOM, assert_as_stated, plan_of, rows_of, run_sql, stopping_at
 
 HEADER = "Symbol,Date,Open,High,Low,Close,Volume\n"
@@ -154,3 +156,21 @@ def test_every_file_is_in_exactly_one_batch_even_if_empty_or_gone(spark, drop, o
         land(drop, f"{n}.csv", "x" * (n % 3), day=n + 1)
     FolderStream(spark, str(drop), files_per_batch=1).run(str(out), note)
     assert batches == [*([(f"{n}.csv", n % 3, True)] for n in range(11)), [("11.csv", 0, False)]]
+
+
+def test_the_tasks_of_a_batch_do_not_grow_with_its_number_of_tiny_files(spark, drop, out):
+    def count_records(files, _):
+        seen["records"] = stream.records_of(files).count()
+        seen["group"] = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+
+    for n in range(400):
+        land(drop, f"{n}.csv", bars(only=n))
+    stream, seen, usual = FolderStream(spark, str(drop)), {}, spark.conf.get(LISTING_TASKS)
+    stream.run(str(out), count_records)
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(seen["group"]))
+    stages = filter(None, (tracker.getStageInfo(n) for job in jobs for n in job.stageIds))
+    assert seen["records"] == 800
+    assert max(stage.numTasks for stage in stages) <= shuffle_partitions(spark)
+    assert spark.conf.get(LISTING_TASKS) == usual
