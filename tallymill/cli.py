@@ -28,6 +28,7 @@ _HELP = {
     "pattern": "a glob for the names of the files in question",
     "database": "the catalog's database; by default it is named after the output folder",
     "buckets": "into how many buckets a new fact table is cut; by default one per 2 GB",
+    "defer": "leave merged rows beside the table, where only this library's jobs see them",
     "url": "the database's JDBC address",
     "properties": "JDBC connection properties, such as user and password",
 }
@@ -103,6 +104,8 @@ def _parsing_of(hint: Any) -> dict[str, Any]:
     """How argparse reads a value of this type."""
     if isinstance(hint, UnionType):
         hint = get_args(hint)[0]
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(hint) is Sequence:
         return {"nargs": "+", **_parsing_of(get_args(hint)[0])}
     if get_origin(hint) is Mapping:

@@ -83,7 +83,7 @@ def load_view_facts(
 
 @job
 def incremental_view_facts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, defer: bool = False
 ) -> DataFrame:
     """Keep the fact model current run by run, taking only rows newer than its latest load time.
 
@@ -91,10 +91,17 @@ def incremental_view_facts(
 
     The model starts as all stored viewings. In each run the newest row of a view id is inserted or
     replaces the stored one, and rows without an id are set aside. A run stores only the rows that
-    it takes. Returns the whole model.
+    it takes.
+
+    At the end all runs are folded into the model's files at once, so that any program that reads
+    them sees the merged rows. With ``defer`` that is left to a later job, which suits frequent
+    small loads. Returns the whole model.
     """
     logged, updates = read_tables(spark, data_dir, VIEW_LOGS, VIEW_UPDATES)
-    return merge_update_runs(Workspace(spark, out_dir), logged, updates).read()
+    fact = merge_update_runs(Workspace(spark, out_dir), logged, updates)
+    if not defer:
+        fact.compact()
+    return fact.read()
 
 
 def merge_update_runs(workspace: Workspace, logged: DataFrame, updates: DataFrame) -> StoredTable:

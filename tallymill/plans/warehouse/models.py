@@ -145,6 +145,7 @@ def store_models(
         table = model_table(workspace, spec)
         if spec is FACT_VIEWLOG and table.exists() and not reloaded:
             table.upsert(after_mark(rows, "created_at", high_mark(table.read(), "created_at")))
+            table.compact()
         else:
             table.replace(rows, shuffle=not reloaded)
         return table.read()

@@ -43,6 +43,7 @@ def warehouse_refresh_run(
     star, updates = read_star(spark, data_dir), read_table(spark, data_dir, VIEW_UPDATES)
     models = store_models(workspace, star)
     fact = merge_update_runs(workspace, star[VIEW_LOGS.name], updates)
+    fact.compact()
     models[fact.spec.name] = fact.read()
 
     tests = workspace.save(run_data_tests(models), "reports", "data_tests")
@@ -88,6 +89,7 @@ def view_fact_reconciliation(
     workspace.report("view_fact_reconciliation", **counts.first().asDict())
 
     fact.upsert(findings.select("view_id", "source.*"))
+    fact.compact()
     return findings.drop("source")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.actions import cached, count_while
@@ -185,7 +185,7 @@ class StoredTable:
                 return
             self.recover()
             if not self.spec.defers_merges:
-                self._merge_into_files(changes, combine)
+                self._merge_into_files(changes, self._partitions_touched_by(changes), combine)
             elif not changes.isEmpty():
                 new = combine(self._rows_changed_by(changes), changes) if combine else changes
                 self._changes.add(self._conform(new))
@@ -206,11 +206,21 @@ class StoredTable:
             self.upsert(self._conform(combine(old, changes) if combine else changes).subtract(old))
 
     def compact(self) -> int:
-        """Merge the deferred batches into the partitions that they touch, and count the batches."""
+        """Merge the deferred batches into the table's own files, and count the batches.
+
+        Only a partition that holds a superseded row is rewritten; any other just gains files. Rows
+        that a stopped try has already added count as superseded in the next, so none is doubled.
+        """
         self.recover()
         if batches := self._deferred_batches():
-            with cached(self._changes.read(batches)) as changes:
-                self._merge_into_files(changes)
+            with cached(self._changes.read(batches), eager=True) as changes:
+                superseded, _ = by_changed_key(self._files_around(changes), changes, self.spec.key)
+                outdated = self._partitions_of(superseded)
+                self._merge_into_files(changes, outdated, keep=self._lies_in(outdated))
+                added = changes.where(~self._lies_in(outdated))
+                if extended := self._partitions_of(added):
+                    self._join_small_files(extended)
+                    self.append(added)
             self._changes.mark_compacted(batches)
         return len(batches)
 
@@ -243,19 +253,25 @@ class StoredTable:
             self._changes.add(self._changes.read(batches))
             self._changes.mark_compacted(batches)
 
-    def _merge_into_files(self, changes: DataFrame, combine: Combine | None = None) -> None:
-        key, touched = list(self.spec.key), self._partitions_touched_by(changes)
+    def _merge_into_files(
+        self,
+        changes: DataFrame,
+        touched: list[str],
+        combine: Combine | None = None,
+        keep: Column | str = "true",
+    ) -> None:
+        """Rewrite the ``touched`` partitions, without those changed rows that fail ``keep``."""
         if not touched:
             return
-        stored = self._read(touched)
+        key, stored = list(self.spec.key), self._read(touched)
         if is_small(changes.select(key)) and not is_small(stored):
             # The keys are broadcast, so unchanged rows go from file to file without a shuffle.
             old, unchanged = by_changed_key(stored, changes, key)
-            new = self._arrange(combine(old, changes) if combine else changes)
+            new = self._arrange((combine(old, changes) if combine else changes).where(keep))
             self._rewrite(self._arrange(unchanged, shuffle=False).union(new), touched)
         else:
             merged = combine(stored, changes) if combine else upsert(stored, changes, key)
-            self._rewrite(self._arrange(merged), touched)
+            self._rewrite(self._arrange(merged.where(keep)), touched)
 
     def _key_fixes_partition(self) -> bool:
         """Whether all versions of a row belong in the same partition."""
@@ -267,6 +283,12 @@ class StoredTable:
             return self.current(self._read(self._partitions_of(rows)))
         return self.read()
 
+    def _files_around(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`_read_around`, but as the files have them, without the deferred merges."""
+        if self._key_fixes_partition():
+            return self._read(self._partitions_of(rows))
+        return self._open([self.path])
+
     def _rows_changed_by(self, changes: DataFrame) -> DataFrame:
         return by_changed_key(self._read_around(changes), changes, self.spec.key)[0]
 
@@ -304,6 +326,10 @@ class StoredTable:
         found = rows.select(*levels).distinct().collect()
         return sorted("/".join(f"{name}={row[name]}" for name in self._levels) for row in found)
 
+    def _lies_in(self, partitions: list[str]) -> Column:
+        levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._levels.items())
+        return F.concat_ws("/", *levels).isin(partitions)
+
     def _present(self, root: str, partitions: Iterable[str]) -> list[str]:
         return [name for name in partitions if filesystem.exists(self.spark, f"{root}/{name}")]
 

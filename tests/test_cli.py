@@ -24,6 +24,8 @@ JANUARY = "--first-day 2025-01-01 --last-day 2025-01-31"
         (f"price_history_slice d {JANUARY} --symbols 007 08", "symbols", ["007", "08"]),
         ('tiered_discount d --tiers {"3":20}', "tiers", {3: 20}),
         ("top_genres d", "count", 5),
+        ("incremental_view_facts d --out-dir o", "defer", False),
+        ("incremental_view_facts d --out-dir o --defer", "defer", True),
     ],
 )
 def test_options_get_the_types_of_the_jobs_parameters(line, name, value):

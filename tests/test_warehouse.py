@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from tallymill.plans.compaction import compact_tables
 from tallymill.plans.warehouse import reload
 from tallymill.plans.warehouse.dimensions import (
     load_genres,
@@ -206,7 +205,6 @@ def test_a_second_model_build_adds_only_newer_facts(spark, sources, out, stored)
 
     sources.add("view_logs", [(n + 1, 1, 5, "2025-01-01", 7.0, 1, f"2025-01-0{n}") for n in (2, 3)])
     warehouse_models(spark, sources.path, out_dir=out)
-    compact_tables(spark, out)
     assert stored("models/fact_viewlog.parquet", "view_id") == [(1,), (2,), (4,)]
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from tallymill.plans.compaction import compact_tables
-from tallymill.plans.warehouse import rating_history, models
+from tallymill.plans.warehouse import models, rating_history
 from tallymill.plans.warehouse.facts import incremental_view_facts, load_view_facts
 from tallymill.plans.warehouse.models import export_models, model_table, warehouse_models
 from tallymill.plans.warehouse.quality import check_stored_models, warehouse_data_tests
@@ -16,11 +17,13 @@ from tallymill.plans.warehouse.rating_history import movie_rating_history
 from tallymill.plans.warehouse.refresh import view_fact_reconciliation, warehouse_refresh_run
 from tallymill.plans.warehouse.viewing_reports import rating_stats
 from tallymill.sources.change_folders import ChangeFolders
+from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
 from tallymill.streaming.viewings import stream_view_merge
 from tests.support import (
     InputFolder,
     assert_as_stated,
+    assert_same_rows,
     data_files,
     read_csv_export,
     read_report,
@@ -47,11 +50,12 @@ def sources(inputs):
     return inputs
 
 
-def test_a_correction_in_every_month_leaves_the_models_files_alone(spark, sources, out):
+def test_deferred_corrections_in_every_month_leave_the_models_files_alone(spark, sources, out):
     warehouse_models(spark, sources.path, out_dir=out)
     fact = out / "models/fact_viewlog.parquet"
     before = data_files(fact, ".parquet")
-    assert rows_of(incremental_view_facts(spark, sources.path, out_dir=out), "rating") == [(9,)] * 3
+    merged = incremental_view_facts(spark, sources.path, out_dir=out, defer=True)
+    assert rows_of(merged, "rating") == [(9,)] * 3
     assert data_files(fact, ".parquet") == before
 
     export_models(spark, "no such folder", out_dir=out)
@@ -60,6 +64,53 @@ def test_a_correction_in_every_month_leaves_the_models_files_alone(spark, source
     assert rows_of(spark.read.parquet(str(fact)), "rating") == [(9,)] * 3
 
 
+def fact_by_plain_sql(out):
+    files = data_files(out / "models/fact_viewlog.parquet", ".parquet")
+    return duckdb.read_parquet(list(map(str, files)), hive_partitioning=False).fetchall()
+
+
+@pytest.mark.parametrize(
+    "run", [incremental_view_facts, warehouse_refresh_run, view_fact_reconciliation]
+)
+def test_another_program_finds_the_merged_rows_in_the_models_files(spark, odd_dir, out, run):
+    run(spark, odd_dir, out_dir=out)
+    merged = model_table(Workspace(spark, out), models.FACT_VIEWLOG).read()
+    assert_same_rows(fact_by_plain_sql(out), rows_of(merged))
+    if run is not view_fact_reconciliation:
+        assert_as_stated(merged, "incremental_view_facts", odd_dir)
+
+
+@pytest.mark.parametrize("stop", [(StoredTable, "append"), (ChangeFolders, "mark_compacted")])
+def test_a_rerun_finishes_folding_without_losing_or_doubling_a_row(spark, sources, out, stop):
+    moved, new = viewing(1, 2.0, loaded=21, month=6), viewing(7, 1.0, loaded=21)
+    sources.add("view_updates", [(8, 2, *moved), (9, 2, *new)])
+    with stopping_at(*stop):
+        incremental_view_facts(spark, sources.path, out_dir=out)
+    stopped = model_table(Workspace(spark, out), models.FACT_VIEWLOG).read()
+    assert_as_stated(stopped, "incremental_view_facts", sources.path)
+
+    finished = incremental_view_facts(spark, sources.path, out_dir=out)
+    assert_as_stated(finished, "incremental_view_facts", sources.path)
+    assert_same_rows(fact_by_plain_sql(out), rows_of(finished))
+
+
+def test_a_month_that_only_gains_viewings_keeps_its_files(spark, inputs, out):
+    def files_of(month):
+        return set(data_files(fact / f"view_date_month=2025{month:02}", ".parquet"))
+
+    fact = out / "models/fact_viewlog.parquet"
+    inputs.add("view_logs", [viewing(n, 5.0, loaded=10) for n in MONTHS])
+    incremental_view_facts(spark, inputs.path, out_dir=out)
+    january, february, march = map(files_of, MONTHS)
+
+    moved, new = viewing(1, 2.0, loaded=20, month=2), viewing(9, 1.0, loaded=20, month=2)
+    inputs.add("view_updates", [(1, 1, *moved), (2, 1, *new)])
+    merged = incremental_view_facts(spark, inputs.path, out_dir=out)
+    assert rows_of(merged, "view_id", "rating") == [(1, 2), (2, 5), (3, 5), (9, 1)]
+    assert_same_rows(fact_by_plain_sql(out), rows_of(merged))
+    assert january.isdisjoint(files_of(1)) and february < files_of(2) and march == files_of(3)
+
+
 def test_streamed_viewings_are_seen_by_reports_and_by_the_fact_load(spark, sources, out):
     stream_view_merge(spark, sources.path, out_dir=out)
     before = data_files(out / "tables/view_logs.parquet", ".parquet")
