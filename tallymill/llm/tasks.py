@@ -16,13 +16,12 @@ from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.session import is_local
+from tallymill.session import is_local, limit_arrow_batches
 from tallymill.sources import filesystem
 
 # Working arrays are many times larger than the text that they are made from.
 PIECE_BYTES = 1024**2
 BATCH_BYTES = 4 * PIECE_BYTES
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY_HOME = str(Path(__file__).parents[2])
 
@@ -30,12 +29,10 @@ _LIBRARY_HOME = str(Path(__file__).parents[2])
 def prepare_workers(spark: SparkSession) -> None:
     """Ready a session for tasks that run this package's code.
 
-    Spark's usual 64 MB per Arrow batch are held several times over outside the heap. Unless the
-    session has its own limit, it gets a lower one, which has to outlast this call because results
-    are lazy. A local session's workers are also shown the library, which need not be installed.
+    Its Arrow batches are kept small. A local session's workers are also shown the library, which
+    need not be installed.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_arrow_batches(spark)
     environment = spark.sparkContext.environment
     paths = environment.get("PYTHONPATH", "").split(os.pathsep)
     if is_local(spark) and _LIBRARY_HOME not in paths:

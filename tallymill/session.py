@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
 
 _changing_settings = RLock()
 # For each setting that is being held: by how many blocks, and its usual value.
@@ -48,6 +49,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches that tasks hand to Python small, however wide the rows are.
+
+    Spark's usual 64 MB per Arrow batch are held several times over outside the heap. Unless the
+    session has its own limit, it gets a lower one, which has to outlast this call because results
+    are lazy.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def briefly(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings for one quick call that copies them, such as starting a stream."""

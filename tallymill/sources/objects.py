@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import wall_clock
+from tallymill.session import limit_arrow_batches
 from tallymill.sources import filesystem
 from tallymill.sources.scratch import Snapshot
 
@@ -29,7 +30,10 @@ def write_objects(files: DataFrame, root: str, key: str, text: str) -> DataFrame
     or ``..``, has a NUL, is too long, or would be both a file and a folder gets a stand-in: its
     start, a tilde and a hash. The end of a path that is too long gets one too. The folders before
     such a name always stay as they are.
+
+    A task holds a few megabytes of texts at a time, or one text if that is larger.
     """
+    limit_arrow_batches(files.sparkSession)
     root_uri = filesystem.as_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
     is_mounted = root_uri.startswith("file:")
     longest_path = _LONGEST_LOCAL_PATH_BYTES if is_mounted else _LONGEST_REMOTE_PATH_BYTES

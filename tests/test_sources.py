@@ -201,3 +201,22 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors can reach"):
         shared_folder(spark)
+
+
+def test_objects_reach_their_writer_a_few_megabytes_at_a_time(spark, configure, monkeypatch, out):
+    def measuring(rows, store, schema):
+        def batch_sizes(batches):
+            for receipts in store(batches):
+                total = sum(receipts["stored_bytes"].to_pylist())
+                yield type(receipts).from_pydict({"total": [total]})
+
+        return map_in_arrow(rows, batch_sizes, "total bigint")
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(setting, 1)
+    spark.conf.unset(setting)
+    files = spark.range(0, 200, 1, 1).selectExpr("string(id) k", "rpad(id, 100000, 'x') t")
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", measuring)
+    totals = [total for (total,) in write_objects(files, str(out), "k", "t").collect()]
+    assert sum(totals) == 200 * 100_000 and max(totals) < 5 * 1024**2
