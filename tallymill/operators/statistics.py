@@ -62,11 +62,13 @@ def value_distribution(rows: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("share_pct", percent_of("record_count", total))
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of each column.
+def describe(
+    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact interpolated quantiles of each column.
 
     Spark's ``percentile`` gathers all distinct values in one task. Here the values are counted, the
-    counts are accumulated in order across the cluster, and the quartiles are read off by position.
+    counts are accumulated in order across the cluster, and the quantiles are read off by position.
     """
     as_double = [nan_to_null(F.col(name).cast("double")).alias(name) for name in columns]
     values = rows.select(*as_double).unpivot([], list(columns), "column_name", "value").dropna()
@@ -99,7 +101,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("mean").alias("mean_value"),
             F.sqrt(F.try_divide(squares, F.sum(times) - 1)).alias("std_value"),
             F.min(value).alias("min_value"),
-            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
             F.max(value).alias("max_value"),
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from zlib import crc32
 
+import numpy as np
 import pytest
 import regex
 
@@ -118,3 +119,31 @@ def test_odd_rows_teach_and_are_judged(spark):
     judged = identify_language(documents, learn_dictionaries(documents))
     expected = ["und"] * 3 + ["ka"] * 4 + ["und", "ka"]
     assert [row.lang_pred for row in judged.drop("text").collect()][:9] == expected
+
+
+def test_the_margin_is_the_exact_quantile_over_every_distinct_example(spark, dictionaries):
+    rows = [(n, prose(n, 10 + n % 20, lang), lang) for lang in SYLLABLES for n in range(500)]
+    # Two dictionaries that know a part of every language make the runner-up's margin vary.
+    for name, size in (("little", 300), ("more", 900)):
+        dictionaries = dictionaries | {name: b"".join(dictionaries[n][-size:] for n in SYLLABLES)}
+    compressors = list(map(language_id._compressor, dictionaries.values()))
+
+    def sizes(text):
+        letters = " ".join(["", *regex.findall(r"\p{L}+", text.lower()), ""]).encode()
+        stretches = [letters[n : n + 512].ljust(512, b"\0") for n in range(0, len(letters), 512)]
+        return sorted(sum(len(compress(part)) for part in stretches) for compress in compressors)
+
+    first, second, third = np.array([sizes(text) for _, text, _ in rows]).T[:3]
+    expected = min(np.quantile(1 - second / third, 0.95), np.median(1 - first / second) / 4)
+    assert expected > language_id.LEAST_MARGIN
+    examples = documents_of(spark, rows + rows[:1] * 400 + [(1, "12", "ka"), (2, prose(2), None)])
+    assert calibrate_margin(examples, dictionaries) == pytest.approx(expected, rel=1e-12)
+
+
+def test_dictionaries_hold_the_most_widespread_words_of_all_examples(spark):
+    words = ["".join(chr(ord("a") + int(digit)) for digit in f"{n:04}") for n in range(3_000)]
+    texts = [*words, *(f"{word} {word}" for word in words[::30]), *[words[1]] * 9]
+    examples = documents_of(spark, [(n, text, "ka") for n, text in enumerate(texts)])
+    assert sorted(learn_dictionaries(examples)["ka"].decode().split()) == words
+    small = learn_dictionaries(examples, dictionary_bytes=501)
+    assert sorted(small["ka"].decode().split()) == words[::30]
