@@ -79,17 +79,26 @@ class SaltedKey:
 
 
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner"
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "inner",
+    *,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join each dimension on the column that it is listed under, in which it must be unique.
 
     ``how`` is inner, left, semi or anti. Hot keys are spread by a hash of the whole fact row, so
     pass only the columns that are needed, and an id among them.
+
+    Every broadcast passes through the driver. Turn ``broadcast`` off where a job joins many tables
+    that grow with its input.
     """
     joined = facts
     for name, dimension in dimensions.items():
-        key = SaltedKey(name) if is_small(dimension) else SaltedKey.measure(facts, name)
-        joined = key.join(key.spread(joined, facts.columns), dimension, how)
+        stays_put = broadcast and is_small(dimension)
+        key = SaltedKey(name) if stays_put else SaltedKey.measure(facts, name)
+        hinted = dimension if broadcast else dimension.hint("merge")
+        joined = key.join(key.spread(joined, facts.columns), hinted, how)
     return joined
 
 

@@ -46,7 +46,8 @@ class Effects:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add both effects to rows that name a movie and a viewer; an unknown effect is null."""
-        return star_join(rows, {"movie_id": self.movies, "user_id": self.viewers}, "left")
+        effects = {"movie_id": self.movies, "user_id": self.viewers}
+        return star_join(rows, effects, "left", broadcast=False)
 
 
 def summarize_history(viewings: DataFrame) -> History:
@@ -78,9 +79,9 @@ def estimate_effects(history: History, shrinkage: float = PREDICTION_SHRINKAGE)
         return Snapshot(pairs.groupBy(key).agg(effect), "effects").rows
 
     movies = effects_of("movie_id", "movie_effect", history.rated, F.lit(0))
-    with_movies = star_join(history.rated, {"movie_id": movies})
+    with_movies = star_join(history.rated, {"movie_id": movies}, broadcast=False)
     viewers = effects_of("user_id", "viewer_effect", with_movies, F.col("movie_effect"))
-    with_viewers = star_join(history.rated, {"user_id": viewers})
+    with_viewers = star_join(history.rated, {"user_id": viewers}, broadcast=False)
     movies = effects_of("movie_id", "movie_effect", with_viewers, F.col("viewer_effect"))
     return Effects(movies, viewers)
 

@@ -53,13 +53,14 @@ def movie_recommendations(
 
     effects = estimate_effects(history)
     tastes = learn_tastes(_surprises(history.rated, effects), FINAL_SWEEPS, start=tastes)
-    catalogue = movies.join(effects.movies.join(tastes.movies, "movie_id"), "movie_id", "left")
+    learned = effects.movies.join(tastes.movies.hint("merge"), "movie_id")
+    catalogue = movies.join(learned.hint("merge"), "movie_id", "left")
     picks = best_unwatched(
-        viewers.join(tastes.viewers, "user_id", "left"),
+        viewers.join(tastes.viewers.hint("merge"), "user_id", "left"),
         catalogue.withColumn("movie_effect", on_grid(F.col("movie_effect"), FACTOR_STEP**2)),
         history.watched,
         count,
-    ).join(effects.viewers, "user_id", "left")
+    ).join(effects.viewers.hint("merge"), "user_id", "left")
     predicted = on_rating_scale(history.mean, "score", "viewer_effect").alias("predicted_rating")
     rated = Snapshot(picks.select("user_id", "place", "movie_id", predicted), "picks").rows
     titled = star_join(rated, {"movie_id": movies.select("movie_id", "title")})

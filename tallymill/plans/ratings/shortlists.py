@@ -38,8 +38,9 @@ def best_unwatched(
     # Someone who has watched w movies finds their best k others among their best w + k. Rounding
     # that up to a power of two leaves at most 64 different needs.
     needed = F.pow(2, F.ceil(F.log2(F.zeroifnull("seen") + count))).cast("bigint")
+    seen = count_by(watched, ["user_id"], "seen")
     members = Snapshot(
-        viewers.join(count_by(watched, ["user_id"], "seen"), "user_id", "left").select(
+        viewers.join(seen.hint("merge"), "user_id", "left").select(
             "user_id", F.coalesce("taste", zeros).alias("taste"), needed.alias("needed")
         ),
         "tastes",
@@ -64,7 +65,7 @@ def best_unwatched(
     cube = SaltedKey.measure(occupied, "cube")
     seated = cube.spread(occupied.select("user_id", "taste", "cube"), ["user_id"])
     score = F.col("movie_effect") + appeal()
-    scored = cube.join(seated, listed).select(*PAIR, score.alias("score"))
+    scored = cube.join(seated, listed.hint("merge")).select(*PAIR, score.alias("score"))
     unwatched = scored.join(watched, list(PAIR), "anti")
     return top_k_per_key(unwatched, ["user_id"], [F.desc("score"), "movie_id"], count)
 

@@ -14,8 +14,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.actions import cached
 from tallymill.operators.joins import SaltedKey, star_join
-from tallymill.plans.ratings.effects import PAIR
+from tallymill.plans.ratings.effects import PAIR, tasks_for
 from tallymill.sources.scratch import Snapshot
 
 # A dozen ratings per viewer support only a few dimensions of taste.
@@ -34,34 +35,44 @@ class Tastes:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add both to rows that name a movie and a viewer; unknown factors are null."""
-        return star_join(rows, {"movie_id": self.movies, "user_id": self.viewers}, "left")
+        factors = {"movie_id": self.movies, "user_id": self.viewers}
+        return star_join(rows, factors, "left", broadcast=False)
 
 
 def learn_tastes(surprises: DataFrame, sweeps: int, start: Tastes | None = None) -> Tastes:
     """Solve for the viewers and then for the movies, ``sweeps`` times.
 
     Movies begin with their traits in ``start``, or else with a hash of their id.
+
+    The ratings are laid out once by movie and once by viewer. Each sweep sends the factors straight
+    to the tasks that hold their ratings, so none of them pass through the driver.
     """
     rounded = surprises.select(*PAIR, on_grid(F.col("surprise")).alias("surprise"))
-    pairs = Snapshot(rounded, "rating-surprises").rows
+    stored = Snapshot(rounded, "rating-surprises")
+    pairs, tasks = stored.rows, tasks_for(surprises.sparkSession, stored.count)
     keys = {name: SaltedKey.measure(pairs, name) for name in PAIR}
+    laid_out = {
+        name: key.spread(pairs, PAIR).repartition(tasks, *key.columns) for name, key in keys.items()
+    }
     sums = {given: _normal_equations(given) for given in ("traits", "taste")}
     solution = _solution()
 
     def solve(name: str, result: str, others: DataFrame) -> DataFrame:
-        other_key, given = keys[others.columns[0]], others.columns[1]
-        joined = other_key.join(other_key.spread(pairs, PAIR), others)
+        other, given = others.columns
+        joined = keys[other].join(laid_out[other], others.hint("shuffle_hash"))
         equations = joined.groupBy(name).agg(*sums[given])
         return Snapshot(equations.select(name, solution.alias(result)), "factors").rows
 
     draws = (F.xxhash64("movie_id", F.lit(n)) / 2.0**63 for n in DIMENSIONS)
     traits, movies = F.array(*map(on_grid, draws)), pairs.select("movie_id").distinct()
     if start:
-        traits, movies = F.coalesce("traits", traits), movies.join(start.movies, "movie_id", "left")
+        traits = F.coalesce("traits", traits)
+        movies = movies.join(start.movies.hint("merge"), "movie_id", "left")
     movies = movies.withColumn("traits", traits)
-    for _ in range(sweeps):
-        viewers = solve("user_id", "taste", movies)
-        movies = solve("movie_id", "traits", viewers)
+    with cached(laid_out["movie_id"], eager=True), cached(laid_out["user_id"], eager=True):
+        for _ in range(sweeps):
+            viewers = solve("user_id", "taste", movies)
+            movies = solve("movie_id", "traits", viewers)
     return Tastes(movies, viewers)
 
 

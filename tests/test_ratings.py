@@ -9,10 +9,21 @@ import numpy as np
 import pytest
 
 from tallymill.plans.ratings import shortlists
+from tallymill.plans.ratings.effects import estimate_effects, summarize_history
 from tallymill.plans.ratings.estimates import adjusted_movie_ratings, rating_prediction
 from tallymill.plans.ratings.recommendations import movie_recommendations
 from tallymill.plans.ratings.shortlists import best_unwatched
-from tests.support import InputFolder, assert_same_rows, read_report, rows_of, run_sql, sample_dir
+from tallymill.plans.ratings.tastes import learn_tastes
+from tallymill.sources.scratch import Snapshot
+from tests.support import (
+    InputFolder,
+    assert_same_rows,
+    plan_of,
+    read_report,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 
 def assert_solves_the_equations(spark, data_dir):
@@ -177,3 +188,20 @@ def test_recommendations_with_next_to_nothing_to_learn_from(spark, inputs, movie
     inputs.add("viewers", [(1, "watcher"), (2, "newcomer")])
     inputs.add("view_logs", [(1, 0, 1, "2025-01-01", rating)])
     assert_recommends_unseen_known_movies(spark, inputs.path)
+
+
+def test_no_effects_or_factors_are_broadcast(spark, monkeypatch):
+    def noting(snapshot, rows):
+        plans.append(plan_of(rows))
+        write(snapshot, rows)
+
+    plans, write = [], Snapshot._write
+    monkeypatch.setattr(Snapshot, "_write", noting)
+    viewings = spark.range(200).selectExpr("id % 13 movie_id", "id % 17 user_id", "id % 9 rating")
+    history = summarize_history(viewings)
+    explained = estimate_effects(history).attach(history.rated)
+    surprises = explained.selectExpr("*", "excess - movie_effect - viewer_effect surprise")
+    attached = Snapshot(learn_tastes(surprises, sweeps=2).attach(history.rated), "attached")
+    assert attached.rows.dropna().count() == 200
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
