@@ -4,7 +4,7 @@ Spark's CSV reader wants one header for all files, drops empty lines, and gives
 line breaks to a single task. So the files are scanned as lines instead, which splits them over many
 tasks, and told apart by ``_metadata.file_path``. In most files each line is a record. Only those
 with a line break inside quotes are shuffled, to put their records together. No task ever holds more
-of a file than one record.
+of a scanned file than one record.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv_text import ends_inside_quotes, split_fields
+from tallymill.functions.csv_text import ends_inside_quotes, split_fields, strip_bom
 from tallymill.operators.joins import star_join
 from tallymill.sources.scratch import Snapshot
 
@@ -31,19 +31,35 @@ def read_records(scan: DataFrame) -> DataFrame:
     Empty lines are kept as empty records. A leading byte-order mark is dropped, and bytes that are
     not UTF-8 are replaced. Positions may differ between two evaluations, unless these are cached.
     """
-    ended = F.concat(F.make_valid_utf8("value"), F.lit("\n"))
-    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
-    pieces = F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    lines = scan.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.explode(pieces).alias("text"),
+    return records_in(lines_of_scan(scan))
+
+
+def lines_of_scan(scan: DataFrame) -> DataFrame:
+    """The lines that :func:`records_in` takes, from files that are scanned block by block."""
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    value = F.make_valid_utf8("value").alias("value")
+    return _placed(scan.select(path.alias("path"), block.alias("block"), value))
+
+
+def lines_of_contents(files: DataFrame) -> DataFrame:
+    """The same lines, from the whole ``content`` of each small ``path``. Other columns stay.
+
+    A file without any line gives one row with a null ``text``.
+    """
+    text = strip_bom(F.make_valid_utf8(F.col("content").cast("string")))
+    unended = F.left("content", F.length("content") - F.col("content").endswith("\n").cast("int"))
+    values = F.when(F.col("content") != "", F.split(unended, "\n"))
+    return _placed(
+        files.withColumns({"content": text, "block": F.lit(0).cast("bigint")})
+        .withColumn("value", F.explode_outer(values))
+        .drop("content")
     )
+
+
+def records_in(lines: DataFrame) -> DataFrame:
+    """The records that these lines make up, as :func:`read_records` gives them."""
     opening = lines.where(ends_inside_quotes(F.col("text")))
     wrapping = Snapshot(opening.select("path").distinct(), "wrapping-files")
-
-    position = F.struct("block", F.monotonically_increasing_id().alias("line"))
-    lines = lines.withColumn("position", position)
     records = lines.select("path", "position", "text")
     if wrapping.count:
         wrapped = _joined_lines(star_join(lines, {"path": wrapping.rows}, "semi"))
@@ -69,6 +85,16 @@ def profile_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _placed(values: DataFrame) -> DataFrame:
+    """Replace each ``value`` between two line feeds by its lines' ``text`` and ``position``."""
+    ended = F.concat("value", F.lit("\n"))
+    has_lone_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    pieces = F.when(has_lone_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    position = F.struct("block", F.monotonically_increasing_id().alias("line"))
+    lines = values.withColumn("text", F.explode(pieces)).drop("value")
+    return lines.withColumn("position", position)
+
+
 def _joined_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of each record together.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,20 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def sizes_in(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, int]:
+    """The bytes of each of these files below a folder, leaving out those that do not exist."""
+    system, _ = _locate(spark, folder)
+    path_of, sizes = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), {}
+    for name in names:
+        location = path_of(f"{folder}/{name}")
+        try:
+            sizes[name] = system.getFileStatus(location).getLen()
+        except Py4JJavaError:
+            if system.exists(location):
+                raise
+    return sizes
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` in the absolute form in which Spark lists files."""
     system, location = _locate(spark, path)

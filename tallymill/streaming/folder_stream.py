@@ -4,28 +4,34 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_utc
+from tallymill.operators.joins import star_join
 from tallymill.session import shuffle_partitions
 from tallymill.sources import filesystem
-from tallymill.sources.csv_records import read_records, scan_lines
+from tallymill.sources.csv_records import lines_of_contents, lines_of_scan, records_in, scan_lines
 from tallymill.sources.folders import CSV_FILES, as_pattern, lookup_of, name_below
 from tallymill.sources.scratch import Snapshot, own_scratch_space
 from tallymill.streaming.runner import file_stream_reader, run_batches
 
-# A batch's paths are handed to a scan as a list, so their number has to be bounded.
-FILES_PER_BATCH = 10_000
+# Spark's file source holds a batch's paths on the driver, so their number has to be bounded. Each
+# batch also costs its writer a merge into the stored tables, so a backlog should take few of them.
+FILES_PER_BATCH = 500_000
 BYTES_PER_TASK = 64 * 1024**2
+# Setting up a scan for a file of up to this size takes longer than reading it in one piece.
+SMALL_FILE_BYTES = 1024**2
 
+# The names of files that Hadoop can open, and that it would not decompress.
+_PLAIN_NAME = r"(?i)\A[^:]*\.(csv|txt)\z"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderStream:
     """The files under ``folder`` whose names fit ``pattern``, each taken once.
 
@@ -42,6 +48,9 @@ class FolderStream:
     pattern: str = CSV_FILES
     files_per_batch: int = FILES_PER_BATCH
     notices: DataFrame | None = None
+    # The small files of the current batch, and their lines.
+    _listed: DataFrame | None = field(default=None, init=False, repr=False)
+    _lines: DataFrame | None = field(default=None, init=False, repr=False)
 
     def run(
         self,
@@ -52,34 +61,49 @@ class FolderStream:
         """Pass each batch of new files to ``write_batch``, from where the stream stopped.
 
         A batch has a row with the notice of each ``file``, its ``size``, and whether it
-        ``is_readable``. The stream itself opens no file. A batch's working files go when it ends.
+        ``is_readable``. A small file ``is_read`` once, by the stream itself; any other is opened
+        only by :meth:`records_of`. A batch's working files go when it ends.
         """
 
-        def describe_and_write(listed: DataFrame, batch_id: int) -> None:
+        def describe_and_write(contents: DataFrame, batch_id: int) -> None:
             with own_scratch_space(self.spark):
-                files = self._with_notices(self._files_of(listed, checkpoint, batch_id))
+                # Spark counts every file as megabytes, which leaves tasks of tiny ones nearly idle.
+                lines = lines_of_contents(contents.coalesce(shuffle_partitions(self.spark)))
+                stored = Snapshot(lines, "lines").rows
+                self._lines = stored.dropna(subset="text")
+                self._listed = Snapshot(stored.select("file", "size").distinct(), "sizes").rows
+                files = self._with_notices(self._files_of(self._listed, checkpoint, batch_id))
                 write_batch(Snapshot(files, "landed").rows, batch_id)
 
         reader = file_stream_reader(self.spark, _BINARY_FILES, self.files_per_batch)
         reader = reader.options(**lookup_of(self.pattern), ignoreMissingFiles=True)
-        listing = reader.load(as_pattern(self.folder), "binaryFile")
-        sizes = listing.select(self.name_of("_metadata.file_path"), F.col("length").alias("size"))
-        run_batches(sizes, checkpoint, describe_and_write, every)
+        uri, size = "_metadata.file_path", F.col("length")
+        small = (
+            reader.load(as_pattern(self.folder), "binaryFile")
+            .where((size <= SMALL_FILE_BYTES) & F.col("_metadata.file_name").rlike(_PLAIN_NAME))
+            .select(self.name_of(uri), F.col(uri).alias("path"), size.alias("size"), "content")
+        )
+        run_batches(small, checkpoint, describe_and_write, every)
 
     def records_of(self, files: DataFrame) -> DataFrame:
-        """The CSV records of some files of a batch."""
-        sizes = dict(files.where("is_readable AND size > 0").select("file", "size").collect())
-        scan = scan_lines(self.spark, [as_pattern(f"{self.folder}/{name}") for name in sizes])
-        # Spark counts every file as megabytes, which leaves the tasks of tiny ones nearly empty.
-        tasks = max(ceil(sum(sizes.values()) / BYTES_PER_TASK), shuffle_partitions(self.spark))
-        return read_records(scan.coalesce(tasks))
+        """The CSV records of some files of the batch that is being written."""
+        readable = files.where("is_readable AND size > 0")
+        # The files that are not asked for are usually few, and the lines then stay where they are.
+        others = self._listed.select("file").join(readable, "file", "anti")
+        lines = star_join(self._lines, {"file": Snapshot(others, "other-files").rows}, "anti")
+        lines = lines.drop("file", "size")
+        if sizes := dict(readable.where("NOT is_read").select("file", "size").collect()):
+            scan = scan_lines(self.spark, [as_pattern(f"{self.folder}/{name}") for name in sizes])
+            tasks = max(ceil(sum(sizes.values()) / BYTES_PER_TASK), shuffle_partitions(self.spark))
+            lines = lines.unionByName(lines_of_scan(scan.coalesce(tasks)))
+        return records_in(lines)
 
     def name_of(self, uri: str) -> Column:
         """The ``file`` that a column of URIs names."""
         return name_below(self.spark, self.folder, uri).alias("file")
 
     def _files_of(self, listed: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
-        """A batch has no row for an empty file, but the checkpoint lists all that it has taken."""
+        """A batch has no row for an empty or large file, but the checkpoint lists all it took."""
 
         def last_entry(batch: int) -> int:
             offsets = filesystem.read_text(self.spark, f"{checkpoint}/offsets/{batch}")
@@ -92,13 +116,17 @@ class FolderStream:
             taken.where(F.col("batchId") >= entries.start)
             .select(self.name_of("path"), F.timestamp_millis("timestamp").alias("modified"))
             .distinct()
-            .join(listed.coalesce(shuffle_partitions(self.spark)), "file", "left"),
+            .join(listed, "file", "left"),
             "taken",
         ).rows
         rowless = [name for (name,) in files.where(F.isnull("size")).select("file").collect()]
-        gone = [n for n in rowless if not filesystem.exists(self.spark, f"{self.folder}/{n}")]
+        files = files.withColumn("is_read", F.isnotnull("size"))
+        if sizes := filesystem.sizes_in(self.spark, str(self.folder), rowless):
+            found = self.spark.createDataFrame(list(sizes.items()), "file string, found bigint")
+            files = files.join(found, "file", "left")
+            files = files.withColumn("size", F.coalesce("size", "found")).drop("found")
         # Hadoop takes what precedes a colon in a name for a scheme, and cannot open such a file.
-        is_readable = ~F.col("file").isin(gone) & ~F.col("file").contains(":")
+        is_readable = F.isnotnull("size") & ~F.col("file").contains(":")
         return files.withColumns({"size": F.zeroifnull("size"), "is_readable": is_readable})
 
     def _with_notices(self, files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import os
 from datetime import datetime, timezone
@@ -20,6 +21,7 @@ from tallymill.sources.csv_records import read_records, scan_lines
 from tallymill.sources.inputs import DAILY_BARS, LANDED_FILES, read_table
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.workspace import Workspace
+from tallymill.streaming import folder_stream
 from tallymill.streaming.arrivals import LOAD_LOG, MANIFESTS
 from tallymill.streaming.drop_folder import WATCHED_FILES, FolderIngest, watch_drop_folder
 from tallymill.streaming.folder_stream import FolderStream
@@ -174,3 +176,41 @@ def test_the_tasks_of_a_batch_do_not_grow_with_its_number_of_tiny_files(spark, d
     assert seen["records"] == 800
     assert max(stage.numTasks for stage in stages) <= shuffle_partitions(spark)
     assert spark.conf.get(LISTING_TASKS) == usual
+
+
+def test_small_files_are_opened_once_and_give_the_records_of_a_scan(
+    spark, monkeypatch, tmp_path, out
+):
+    def in_order(records):
+        found = rows_of(records.select(stream.name_of("path"), "position", "record"))
+        return [(name, record) for name, _, record in found]
+
+    def note(files, _):
+        for path in folder.glob("small*"):
+            path.unlink()
+        seen.append(in_order(stream.records_of(files)))
+        seen.append(in_order(stream.records_of(files.where("file = 'small4.csv'"))))
+
+    monkeypatch.setattr(folder_stream, "SMALL_FILE_BYTES", 1_000, raising=False)
+    folder, random, seen = tmp_path / "drop", Random(3), []
+    pieces = [b"a", b",", b'"', b"\n", b"\r\n", b"\r", b"\xe9", b"\xe2\x82", BOM.encode()]
+    contents = ["", BOM, "\n", BOM + "\n", "a\n\n", BOM * 2, "a\r"]
+    contents += [b"".join(random.choices(pieces, k=n)) for n in range(80)]
+    for n, content in enumerate(contents):
+        land(folder, f"small{n}.csv", content)
+    land(folder, "large.csv", 'a,"b\nc"\n' * 200)
+    land(folder, "packed.csv.gz", gzip.compress(b"a\nb"))
+    stream = FolderStream(spark, str(folder), "*")
+    expected = in_order(read_records(scan_lines(spark, str(folder))))
+    stream.run(str(out), note)
+    assert seen == [expected, [("small4.csv", "a"), ("small4.csv", "")]]
+
+
+def test_a_backlog_of_tiny_files_is_one_batch(spark, tmp_path, out):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for n in range(10_001):
+        (drop / f"{n}.csv").write_text("a")
+    batches = []
+    FolderStream(spark, str(drop)).run(str(out), lambda files, _: batches.append(files.count()))
+    assert batches == [10_001]
