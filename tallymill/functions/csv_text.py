@@ -47,5 +47,7 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
+    after = F.regexp_replace(field, rf'\A"{_QUOTED_TEXT}"?', "")
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

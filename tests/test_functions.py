@@ -38,6 +38,12 @@ def test_any_text_splits_as_in_pythons_csv_reader(spark, texts):
     assert evaluate(spark, split_file, texts) == expected
 
 
+def test_doubled_quotes_after_the_closing_quote_stay_doubled(spark):
+    # Deliberately malformed records, made up for the test.
+    records = ['""a""', '"a""b"c""d,"e""f"', '"a\nb" ""']
+    assert evaluate(spark, split_fields, records) == [['a""'], ['a"bc""d', 'e"f'], ['a\nb ""']]
+
+
 def test_very_long_fields_and_records_are_split_whole(spark):
     long_field = 'a "quote"\n' * 100_000
     text = BOM + '"' + long_field.replace('"', '""') + '",end\n' + '"x",' * 50_000
